@@ -1,0 +1,57 @@
+"""Checking, completing and cleaning the columns of a table."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from casewatch.errors import MissingColumnError
+from casewatch.functions.text import present_sql
+from casewatch.layout import REQUIRED_COLUMNS
+
+
+def absent_columns(table: DataFrame, wanted: Collection[str]) -> list[str]:
+    """The wanted lower-case names that the table has in no letter case, in the order given."""
+    available = {name.lower() for name in table.columns}
+    return [name for name in wanted if name not in available]
+
+
+def require_columns(table: DataFrame, required: Collection[str] = REQUIRED_COLUMNS, source: str = "The table") -> None:
+    """Fail, naming the first required column that the table lacks."""
+    if absent := absent_columns(table, required):
+        raise MissingColumnError(f"{source} lacks the required column {absent[0]}.")
+
+
+def with_optional_columns(table: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Add each wanted column that the table lacks, as null text."""
+    absent = absent_columns(table, wanted)
+    return table.selectExpr("*", *(f"CAST(NULL AS string) AS {name}" for name in absent)) if absent else table
+
+
+def blank_missing(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn the missing-value tokens in these columns into nulls."""
+    return table.selectExpr(
+        *(f"{present_sql(f'`{name}`')} AS `{name}`" if name in columns else f"`{name}`" for name in table.columns)
+    )
+
+
+def with_computed_once(table: DataFrame, **columns: Column) -> DataFrame:
+    """Like `withColumns`, for expressions that are costly to evaluate.
+
+    Catalyst copies a projected expression into every filter that mentions it. It cannot push a
+    filter through a generator, so these are evaluated once per row.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return table.select("*", F.inline(F.array(values)))
+
+
+def one_row_per(label: str, rows: dict[str, dict[str, Column]]) -> Column:
+    """A generator that turns each input row into these labelled rows: an unpivot of several values at once."""
+    return F.inline(
+        F.array(
+            *(
+                F.struct(F.lit(name).alias(label), *(value.alias(field) for field, value in values.items()))
+                for name, values in rows.items()
+            )
+        )
+    )

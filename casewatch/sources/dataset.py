@@ -1,0 +1,91 @@
+"""The Parquet tables of one surveillance system, opened by name from a data folder."""
+
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casewatch.layout import CASE_SCHEMA
+from casewatch.operators.timeline import StudyPeriod, snapshot_date
+from casewatch.sources.dimensions import CATALOG_COLUMNS, MEMBER_COLUMNS, POPULATION_COLUMNS
+
+PACKED_FILE_SCHEMA = "file_id bigint, folder_id bigint, file_name string, csv_text string"
+PACKED_ARCHIVE_SCHEMA = (
+    "archive_id bigint, folder_id bigint, file_year int, file_name string, fetched_at timestamp_ntz, zip_data binary"
+)
+
+
+class Dataset:
+    """Each table is the file or folder `<data_dir>/<name>.parquet` and is opened on first use."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    @cached_property
+    def cases(self) -> DataFrame:
+        """The national case table, all text."""
+        return self.spark.read.parquet(self._path("notifications"))
+
+    @cached_property
+    def refresh(self) -> DataFrame:
+        """Some yearly files of the case table, downloaded again."""
+        return self.spark.read.parquet(self._path("notifications_refresh"))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The municipalities of the region."""
+        return self._dimension("region_members", MEMBER_COLUMNS)
+
+    @cached_property
+    def population(self) -> DataFrame:
+        """Every known municipality, with its state and inhabitants."""
+        return self._dimension("municipal_population", POPULATION_COLUMNS)
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """The members of many, possibly overlapping, regions."""
+        return self._dimension("region_catalog", CATALOG_COLUMNS)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """Extracted files, packed one per row, as a file table."""
+        packed = self.spark.read.schema(PACKED_FILE_SCHEMA).parquet(self._path("yearly_files"))
+        return packed.withColumn("content", F.col("csv_text").cast("binary")).drop("csv_text")
+
+    @cached_property
+    def archives(self) -> DataFrame:
+        """Downloaded archives, packed one per row, as a file table."""
+        packed = self.spark.read.schema(PACKED_ARCHIVE_SCHEMA).parquet(self._path("yearly_archives"))
+        return packed.withColumnRenamed("zip_data", "content")
+
+    @cached_property
+    def snapshot(self) -> date | None:
+        """The latest entry date of the case table."""
+        return snapshot_date(self.cases)
+
+    @cached_property
+    def period(self) -> StudyPeriod:
+        """The epi weeks from the start of surveillance to the snapshot."""
+        return StudyPeriod(self.snapshot)
+
+    def case_stream(self, table: str = "notifications") -> DataFrame:
+        """A case table as a stream of the Parquet files that it has and that are added to it."""
+        return self.spark.readStream.schema(CASE_SCHEMA).parquet(self._pattern(table))
+
+    def archive_stream(self) -> DataFrame:
+        """The packed archives as a streaming file table."""
+        packed = self.spark.readStream.schema(PACKED_ARCHIVE_SCHEMA).parquet(self._pattern("yearly_archives"))
+        return packed.withColumnRenamed("zip_data", "content")
+
+    def _dimension(self, table: str, columns: dict[str, str]) -> DataFrame:
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        return self.spark.read.schema(schema).parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.data_dir}/{table}.parquet"
+
+    def _pattern(self, table: str) -> str:
+        """The table's path as a glob, the only form in which a file stream also accepts a single file."""
+        return self._path(f"{{{table}}}")
