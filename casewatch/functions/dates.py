@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 EARLIEST_DATE = "1677-09-22"
 LATEST_DATE = "2262-04-11"
 
+# The other ways in which exports write a date: the shape of the text, and its parts in the usual order.
+DATE_FORMATS = {
+    "YYYYMMDD": (r"(\d{4})(\d{2})(\d{2})", "$1-$2-$3"),
+    "DD/MM/YYYY": (r"(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1"),
+    "YYYY-MM-DDThh:mm:ss": (r"(\d{4}-\d{2}-\d{2})[T ]\d{2}:\d{2}:\d{2}", "$1"),
+}
+
 
 def looks_like_date(text: Column) -> Column:
     """Whether the text has the shape YYYY-MM-DD, be it a real day or not."""
@@ -21,6 +28,13 @@ def valid_date(text: Column) -> Column:
     return F.when(looks_like_date(text) & text.between(EARLIEST_DATE, LATEST_DATE), text.try_cast("date"))
 
 
+def parse_date(text: Column, date_format: str) -> Column:
+    """The valid date that the text names in one of the `DATE_FORMATS`, or null."""
+    shape, as_iso = DATE_FORMATS[date_format]
+    whole = rf"\A{shape}\z"
+    return F.when(text.rlike(whole), valid_date(F.regexp_replace(text, whole, as_iso)))
+
+
 def date_literal(day: date | None) -> Column:
     """A constant date column, null for None."""
     return F.lit(day and day.isoformat()).cast("date")

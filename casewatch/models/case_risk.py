@@ -5,6 +5,7 @@ iterates over those cells, and the case table is read once to train and once to
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,15 @@ from casewatch.operators.timeline import StudyPeriod
 
 
 def confirmation_scores(cases: DataFrame, period: StudyPeriod, from_week: str) -> DataFrame:
-    """The chance that each notification from `from_week` on is confirmed, given its symptoms and the season."""
+    """The chance that each notification from `from_week` on is confirmed, from symptoms, their pairs and the season."""
     described = with_computed_once(
         study_cases(cases, period),
         symptom_bits=codes.answer_bits(SYMPTOMS),
         week_no=week_number(F.col("sem_pri")),
         label=(codes.final_verdict() == "confirmed").cast("int"),
     )
-    features = [*_each_bit("symptom_bits", SYMPTOMS), "symptom_bits = 0", *seasonal_features("week_no")]
+    singles = _each_bit("symptom_bits", SYMPTOMS)
+    features = [*singles, *map(" AND ".join, combinations(singles, 2)), *seasonal_features("week_no")]
     is_recent = F.col("sem_pri") >= from_week
     chance = _learn_chance(described.where(~is_recent), ["symptom_bits", "week_no"], features)
     symptoms = codes.bits_as_digits(F.col("symptom_bits"), SYMPTOMS)

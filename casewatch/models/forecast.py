@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.epiweeks import first_sunday, week_number
@@ -11,38 +11,44 @@ from casewatch.operators.incidence import state_weeks
 from casewatch.operators.timeline import StudyPeriod
 from casewatch.workspace import materialize
 
-N_LAGS = 4
-LEVEL_WEEKS = 52
+# The model sees a state's cases summed over this many of its latest known weeks.
+SPANS = (1, 2, 4, 8, 16)
 
 
 def forecast_year(cases: DataFrame, population: DataFrame, period: StudyPeriod, year: int, lead: int = 2) -> DataFrame:
     """Forecast every week of an epi year `lead` weeks ahead, beside the actual and the last known count.
 
-    One Poisson regression serves all states. It sees the latest known weeks of the state and of the
-    nation, the state's level over a year, and the season. It is trained only on weeks that were
-    known when the year's first forecast was due.
+    One Poisson regression serves all states. It sees a state's latest known weeks, its share of the
+    nation's cases so far, and the season, which also decides how far a recent rise carries on. It
+    is trained only on weeks that were known when the year's first forecast was due.
     """
     calendar = StudyPeriod(first_sunday(year + 1) - timedelta(days=1), period.first_year)
     history = Window.partitionBy("uf").orderBy("week_index")
-    known = {
-        f"{series}_{lag}": F.lag(series, lag, 0).over(history)
-        for series in ("n_cases", "n_nation")
-        for lag in range(lead, lead + N_LAGS)
-    }
-    known["level"] = F.coalesce(F.avg("n_cases").over(history.rowsBetween(1 - lead - LEVEL_WEEKS, -lead)), F.lit(0))
+
+    def known_since(first: int) -> Column:
+        return F.coalesce(F.sum("n_cases").over(history.rowsBetween(first, -lead)), F.lit(0))
+
     weeks = materialize(
         state_weeks(cases, population, period, calendar)
-        .withColumn("n_nation", F.sum("n_cases").over(Window.partitionBy("week_index")))
-        .withColumns({**known, "week_no": week_number(F.col("epi_week"))})
+        .withColumns({f"latest_{span}": known_since(1 - lead - span) for span in SPANS})
+        .withColumns({"so_far": known_since(Window.unboundedPreceding), "week_no": week_number(F.col("epi_week"))})
+        .withColumn("log_share", F.log1p("so_far") - F.log1p(F.sum("so_far").over(Window.partitionBy("week_index"))))
     )
-    training = weeks.where(F.col("week_index").between(lead + N_LAGS, calendar.weeks.index(f"{year}01") - lead))
-    features = [*(f"log1p({name})" for name in known), *seasonal_features("week_no", harmonics=3)]
-    expected = fit_regression(training.selectExpr("*", "n_cases AS label", "1 AS weight"), features, "poisson")
-    last_known = F.col(f"n_cases_{lead}")
+    waves = seasonal_features("week_no", harmonics=3)
+    features = [
+        *(f"log1p(latest_{span})" for span in SPANS),
+        "log_share",
+        *waves,
+        *(f"{wave} * (log1p(latest_{span}) - log_share)" for wave in waves[:2] for span in (2, 8)),
+    ]
+    training = weeks.where(F.col("week_index").between(lead + 4, calendar.weeks.index(f"{year}01") - lead))
+    mean = fit_regression(training.selectExpr("*", "n_cases AS label", "1 AS weight"), features, "poisson")
+    # The median has the least absolute error, and a Poisson count's lies a third above its mean, rounded down.
+    median = F.col("latest_1") if mean is None else F.floor(mean + 1 / 3)
     return weeks.where(F.col("epi_week").startswith(str(year))).select(
         "uf",
         "epi_week",
         F.col("n_cases").alias("n_actual"),
-        last_known.alias("n_naive"),
-        (last_known.cast("double") if expected is None else expected).alias("forecast"),
+        F.col("latest_1").alias("n_naive"),
+        median.cast("double").alias("forecast"),
     )

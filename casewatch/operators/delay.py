@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.dates import date_literal, iso_date
 from casewatch.functions.measures import counts_where, percent
+from casewatch.operators.columns import one_row_per
 from casewatch.operators.timeline import cohort_age, with_delay
 
 CHECKPOINT_DAYS = (7, 14, 21, 28, 42)
@@ -43,6 +44,10 @@ class CurveRules:
         """Whether a row of `with_delay` belongs to the curve's base."""
         return self.is_timed() & (cohort_age(snapshot) >= self.maturity)
 
+    def joins_base(self) -> Column:
+        """The day from which a timed row is both entered and mature."""
+        return F.greatest("entry", F.date_add("onset", self.maturity))
+
     def horizon(self, snapshot: date | None) -> Column:
         """The longest delay in range that a row's cohort could have shown by the snapshot."""
         return F.least(cohort_age(snapshot), F.lit(self.max_delay))
@@ -134,6 +139,28 @@ def base_funnel(cases: DataFrame, snapshot: date | None, rules: CurveRules = DEF
     return per_file.withColumns({"snapshot": date_literal(snapshot), "base_status": status})
 
 
+def snapshot_candidates(cases: DataFrame, rules: CurveRules = DEFAULT_RULES) -> DataFrame:
+    """Every entry day as if it were the snapshot: its entries, the days since the one before, and the base it gives.
+
+    One mistyped future entry date makes immature cohorts look mature. It shows here as a last day
+    with few entries, a long gap and a leap in n_base. The window runs over calendar days.
+    """
+    joins_base = F.when(rules.is_timed(), rules.joins_base())
+    events = one_row_per("event", {"entered": {"day": F.col("entry")}, "matured": {"day": joins_base}})
+    by_day = Window.orderBy("day")
+    return (
+        with_delay(cases)
+        .select(events)
+        .where("day IS NOT NULL")
+        .groupBy("day")
+        .agg(F.expr("count_if(event = 'entered') AS n_entered"), F.expr("count_if(event = 'matured') AS n_matured"))
+        .withColumn("n_base", F.sum("n_matured").over(by_day))
+        .where("n_entered > 0")
+        .withColumn("gap_days", F.datediff("day", F.lag("day").over(by_day)))
+        .selectExpr("day AS entry_date", "n_entered", "gap_days", "n_base")
+    )
+
+
 def _as_published(counts: DataFrame, snapshot: date | None, rules: CurveRules) -> DataFrame:
     stamp = iso_date(date_literal(snapshot))
     return cumulate(counts, rules=rules).select("dias", "f", "n_base", stamp.alias("snapshot"))

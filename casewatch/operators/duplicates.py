@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.operators.columns import blank_missing
+from casewatch.operators.columns import as_record, blank_missing, record_fields
 from casewatch.operators.graphs import connected_components
 from casewatch.operators.timeline import with_dates
 from casewatch.workspace import materialize
@@ -21,13 +21,12 @@ def first_deliveries(cases: DataFrame) -> DataFrame:
     """
     fields = [name for name in cases.columns if name not in ("src_file", "n_copies")]
     return (
-        blank_missing(cases, fields)
-        .groupBy("src_file", *fields)
+        cases.groupBy("src_file", as_record(fields))
         .agg(F.count("*").alias("n_copies"))
         # The minimum of a text is found by sorting, and a leading hash settles almost every comparison.
-        .groupBy(F.xxhash64(*fields), *fields)
+        .groupBy(F.xxhash64("record"), "record")
         .agg(F.min(F.struct("src_file", "n_copies")).alias("first"))
-        .selectExpr("first.src_file", *fields, "first.n_copies")
+        .selectExpr("first.src_file", *record_fields(fields), "first.n_copies")
     )
 
 

@@ -10,7 +10,7 @@ from casewatch.functions.measures import totals
 from casewatch.functions.text import crosses_municipalities
 from casewatch.layout import LISTED_COLUMNS
 from casewatch.operators.columns import blank_missing, one_row_per, require_columns, with_optional_columns
-from casewatch.operators.places import NOTIFIER, RESIDENCE, by_code
+from casewatch.operators.places import NOTIFIER, RESIDENCE, distinct_members
 
 LABEL_COLUMNS = ("ano_epi", "se", "mun_notif_nome", "mun_resi_nome", "mun_resi_uf", "fora_do_mun")
 EXTRACT_COLUMNS = LISTED_COLUMNS + LABEL_COLUMNS
@@ -23,7 +23,7 @@ def regional_extract(cases: DataFrame, members: DataFrame, keep: Sequence[str] =
     comes from the supplied onset week: the notification year would misplace cases around New Year.
     """
     require_columns(cases)
-    places = by_code(members, "nome", "uf")
+    places = distinct_members(members, "nome", "uf")
     notifiers = places.toDF("notifier", "mun_notif_nome", "mun_notif_uf")
     residences = places.toDF("residence", "mun_resi_nome", "mun_resi_uf")
     labels = {
@@ -64,8 +64,8 @@ def catalog_extracts(cases: DataFrame, catalog: DataFrame) -> DataFrame:
         with_optional_columns(cases, LISTED_COLUMNS)
         .join(regions.toDF(NOTIFIER, "notified_in"), NOTIFIER, "left")
         .join(regions.toDF(RESIDENCE, "lives_in"), RESIDENCE, "left")
-        .selectExpr(f"explode({touched}) AS regiao", *LISTED_COLUMNS)
         .transform(blank_missing, LISTED_COLUMNS)
+        .selectExpr(f"explode({touched}) AS regiao", *LISTED_COLUMNS)
     )
 
 

@@ -11,7 +11,7 @@ from casewatch.functions.codes import case_class, died_of_disease, is_confirmed,
 from casewatch.functions.epiweeks import epi_year, is_valid_week
 from casewatch.functions.measures import counts_where, first_to_reach, per_100k, totals
 from casewatch.layout import LAB_CRITERION
-from casewatch.operators.places import RESIDENCE, by_code, states, with_state
+from casewatch.operators.places import RESIDENCE, distinct_members, states, with_state
 from casewatch.operators.timeline import StudyPeriod, with_dates
 
 
@@ -50,7 +50,7 @@ def weekly_counts(cases: DataFrame, population: DataFrame) -> DataFrame:
     """Cases, incidence and latest entry per known municipality and valid week. It also works on a stream."""
     return (
         with_dates(cases.where(is_valid_week(F.col("sem_pri"))), "entry")
-        .join(by_code(population, "populacao"), F.col(RESIDENCE) == F.col("cod6"))
+        .join(population.select("cod6", "populacao"), F.col(RESIDENCE) == F.col("cod6"))
         .groupBy("cod6", F.col("sem_pri").alias("epi_week"))
         .agg(
             F.count("*").alias("n_notified"),
@@ -67,13 +67,13 @@ def weekly_incidence(cases: DataFrame, members: DataFrame, population: DataFrame
     """The epidemic curve of each member: cases, incidence and incidence so far that year, for every study week."""
     counts = (
         study_cases(cases, period)
-        .join(by_code(members), F.col(RESIDENCE) == F.col("cod6"))
+        .join(distinct_members(members), F.col(RESIDENCE) == F.col("cod6"))
         .groupBy("cod6", "epi_week")
         .agg(*counts_where(n_probable=is_probable(), n_confirmed=is_confirmed()))
     )
     year_to_date = Window.partitionBy("cod6", epi_year(F.col("epi_week"))).orderBy("epi_week")
     return (
-        period.each_week(by_code(members, "nome").join(by_code(population, "populacao"), "cod6", "left"))
+        period.each_week(distinct_members(members, "nome").join(population.select("cod6", "populacao"), "cod6", "left"))
         .join(counts, ["cod6", "epi_week"], "left")
         .fillna({"n_probable": 0, "n_confirmed": 0})
         .withColumn("n_so_far", F.sum("n_probable").over(year_to_date))
@@ -89,7 +89,7 @@ def municipal_years(cases: DataFrame, population: DataFrame, period: StudyPeriod
         .groupBy(F.col(RESIDENCE).alias("cod6"), "epi_year")
         .agg(F.count("*").alias("n_cases"), F.count_if(died_of_disease()).alias("n_deaths"))
     )
-    grid = period.each_year(by_code(population, "nome", "uf", "populacao"))
+    grid = period.each_year(population.select("cod6", "nome", "uf", "populacao"))
     return grid.join(counts, ["cod6", "epi_year"], "left").fillna({"n_cases": 0, "n_deaths": 0})
 
 

@@ -1,21 +1,20 @@
 """Following a case from one download to the next, although it has no key and its fields get corrected."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.codes import case_class
 from casewatch.functions.text import sql_strings
 from casewatch.layout import FORM_COLUMNS
-from casewatch.operators.columns import blank_missing
+from casewatch.operators.columns import record_fields
 from casewatch.operators.duplicates import IDENTITY
 from casewatch.operators.revisions import files_of, occurrences, superseded
 from casewatch.workspace import materialize
 
-RECORD = ("src_file", *FORM_COLUMNS)
 # Filled in when a form is first typed, and rarely changed by the investigation.
 MATCH_FIELDS = (*IDENTITY, "id_mn_resi", "dt_digita")
-# Forms that agree in fewer filled fields than this may well describe different people.
-MIN_AGREEING_FIELDS = 5
+# A form with fewer of them filled says too little about its patient to be linked.
+MIN_FILLED_FIELDS = 6
 
 
 def link_versions(cases: DataFrame, refresh: DataFrame) -> DataFrame:
@@ -25,110 +24,99 @@ def link_versions(cases: DataFrame, refresh: DataFrame) -> DataFrame:
     that agrees with it in all `MATCH_FIELDS`, or else in all but one. Where that is ambiguous the
     records stay unlinked, since a wrong history is worse than none.
 
-    There is one row per pair of distinct records, named by the fingerprints old_record and
-    new_record, and `n_cases` says how many cases it stands for. `link_kind` is 'unchanged',
-    'revised', 'added' or 'removed'. Every row of the new download, and of the files it replaces,
-    is counted exactly once.
+    There is one row per pair of distinct records, and `n_cases` says how many cases it stands for.
+    `link_kind` is 'unchanged', 'revised', 'added' or 'removed'. Every row of the new download, and
+    of the files it replaces, is counted exactly once. old_record and new_record are fingerprints of
+    content, so the links of successive downloads chain into a history.
     """
-    old, new = (
-        blank_missing(rows.selectExpr(*RECORD), FORM_COLUMNS) for rows in (superseded(cases, files_of(refresh)), refresh)
+    shown = F.struct(
+        F.expr("sha2(to_json(struct(src_file, record)), 224) AS fingerprint"),
+        "src_file",
+        "sem_pri",
+        "id_mn_resi",
+        case_class().alias("case_class"),
+        F.expr("IF(n_old <> n_new, record, NULL) AS record"),
     )
+    # The ids are safe to join on because they are stored with the rows.
     records = materialize(
-        occurrences(old, new, RECORD)
-        .withColumn("fields", F.array(*RECORD))
-        .select(
-            F.expr("sha2(to_json(fields), 256) AS record"),
-            F.struct("src_file", "sem_pri", "id_mn_resi", case_class().alias("case_class")).alias("shown"),
-            F.expr("IF(n_old <> n_new, fields, NULL) AS fields"),
-            "n_old",
-            "n_new",
-        )
+        occurrences(superseded(cases, files_of(refresh)), refresh, "src_file", FORM_COLUMNS)
+        .selectExpr("*", *record_fields(FORM_COLUMNS))
+        .select(F.monotonically_increasing_id().alias("id"), shown.alias("form"), "n_old", "n_new")
     )
-    lost, gained = _surplus(records, "old", "new"), _surplus(records, "new", "old")
+    lost = records.where("n_old > n_new").selectExpr("id AS old_id", "form AS old", "n_old - n_new AS old_copies")
+    gained = records.where("n_new > n_old").selectExpr("id AS new_id", "form AS new", "n_new - n_old AS new_copies")
     links = materialize(_match(lost, gained))
-    unchanged = records.where("n_old > 0 AND n_new > 0").selectExpr(
-        "record AS old_record",
-        "record AS new_record",
-        "shown AS old_shown",
-        "shown AS new_shown",
-        "least(n_old, n_new) AS n_cases",
-        "'unchanged' AS link_kind",
-    )
-    revised = links.join(lost, "old_record").join(gained, "new_record").withColumn("link_kind", F.lit("revised"))
-    pairs = unchanged
-    for more in (revised, _unlinked(lost, links, "old", "removed"), _unlinked(gained, links, "new", "added")):
-        pairs = pairs.unionByName(more, allowMissingColumns=True)
-    differing = f"filter(array({sql_strings(RECORD)}), (name, at) -> NOT old_fields[at] <=> new_fields[at])"
-    return pairs.withColumn("latest", F.coalesce("new_shown", "old_shown")).selectExpr(
+
+    unchanged = records.selectExpr("'unchanged' AS link_kind", "form AS old", "form AS new", "least(n_old, n_new) AS n")
+    revised = links.join(lost, "old_id").join(gained, "new_id").selectExpr("'revised'", "old", "new", "n_linked")
+    removed = _with_linked(lost, links, "old_id").selectExpr("'removed'", "old", "NULL", "old_copies - n_linked")
+    added = _with_linked(gained, links, "new_id").selectExpr("'added'", "NULL", "new", "new_copies - n_linked")
+    pairs = unchanged.union(revised).union(removed).union(added).where("n > 0")
+    differing = f"filter(array({sql_strings(FORM_COLUMNS)}), (name, at) -> NOT old.record[at] <=> new.record[at])"
+    return pairs.selectExpr(
         "link_kind",
-        "old_record",
-        "new_record",
-        "n_cases",
-        "latest.src_file",
-        "latest.sem_pri",
-        "latest.id_mn_resi",
-        "old_shown.case_class AS class_before",
-        "new_shown.case_class AS class_after",
-        "coalesce(old_shown.case_class <> new_shown.case_class, false) AS reclassified",
+        "old.fingerprint AS old_record",
+        "new.fingerprint AS new_record",
+        "n AS n_cases",
+        *(f"IF(new IS NULL, old.{name}, new.{name}) AS {name}" for name in ("src_file", "sem_pri", "id_mn_resi")),
+        "old.case_class AS class_before",
+        "new.case_class AS class_after",
+        "coalesce(old.case_class <> new.case_class, false) AS reclassified",
         f"IF(link_kind = 'revised', array_join({differing}, ', '), NULL) AS changed_columns",
     )
 
 
-def _surplus(records: DataFrame, side: str, other: str) -> DataFrame:
-    """The records that one side holds more often than the other, under that side's column names."""
-    return records.where(f"n_{side} > n_{other}").selectExpr(
-        *(f"{name} AS {side}_{name}" for name in ("record", "shown", "fields")), f"n_{side} - n_{other} AS {side}_copies"
-    )
-
-
-def _match_keys(surplus: DataFrame, side: str) -> DataFrame:
-    """A record's keys: all match fields (looseness 0), and all but each one of them (looseness 1)."""
-    values = [f"{side}_fields[{RECORD.index(name)}]" for name in MATCH_FIELDS]
-    keys = [values, *(values[:index] + values[index + 1 :] for index in range(len(values)))]
-    arrays = ", ".join(f"array({', '.join(key)})" for key in keys)
-    return (
-        surplus.selectExpr(f"{side}_record", f"{side}_copies", f"posexplode(array({arrays})) AS (variant, key)")
-        .where(f"size(array_compact(key)) >= {MIN_AGREEING_FIELDS}")
-        .withColumn("looseness", F.expr("least(variant, 1)"))
-    )
-
-
 def _match(lost: DataFrame, gained: DataFrame) -> DataFrame:
-    """old_record, new_record and n_cases. Old records are reduced to one row per key, so no block is ever paired out."""
-    key = ["looseness", "variant", "key"]
-    blocks = _match_keys(lost, "old").groupBy(*key).agg(F.min("old_record").alias("low"), F.max("old_record").alias("high"))
+    """old_id, new_id and n_linked. Old records are reduced to one row per key, so a key never gives all its pairs."""
+    blocks = (
+        lost.select("old_id", _match_keys("old"))
+        .groupBy("looseness", "key")
+        .agg(F.min("old_id").alias("lowest"), F.max("old_id").alias("highest"))
+    )
     claims = (
-        _match_keys(gained, "new")
-        .join(blocks, key)
-        .groupBy("new_record", "new_copies")
+        gained.select("new_id", "new_copies", _match_keys("new"))
+        .join(blocks, ["looseness", "key"])
+        .groupBy("new_id", "new_copies")
         .agg(
             F.min("looseness").alias("looseness"),
-            F.expr("min_by(low, (looseness, low)) AS old_record"),
-            F.expr("max_by(high, (-looseness, high)) AS rival"),
+            _of_closest("min(lowest)").alias("old_id"),
+            _of_closest("max(highest)").alias("rival_id"),
         )
-        .where("old_record = rival")
+        .where("old_id = rival_id")
+        .transform(materialize)
     )
-    # An old record goes to its closest claimants, provided that there is one or that it has a copy for each.
+    # An old record goes to its closest claimants, provided that there is only one or that it has a copy for each.
     granted = (
-        claims.groupBy("old_record", "looseness")
-        .agg(F.count("*").alias("n_claims"), F.sum("new_copies").alias("n_claimed"))
-        .groupBy("old_record")
-        .agg(F.expr("min((looseness, n_claims, n_claimed)) AS closest"))
-        .join(lost.select("old_record", "old_copies"), "old_record")
-        .where("closest.n_claims = 1 OR closest.n_claimed <= old_copies")
-        .select("old_record", "closest.looseness", "old_copies")
-    )
-    return claims.join(granted, ["old_record", "looseness"]).selectExpr(
-        "old_record", "new_record", "least(old_copies, new_copies) AS n_cases"
+        claims.groupBy("old_id")
+        .agg(
+            F.min("looseness").alias("looseness"),
+            _of_closest("sum(1)").alias("n_claims"),
+            _of_closest("sum(new_copies)").alias("n_claimed"),
+        )
+        .join(lost.drop("old"), "old_id")
+        .where("n_claims = 1 OR n_claimed <= old_copies")
     )
+    linked = claims.join(granted, ["old_id", "looseness"])
+    return linked.selectExpr("old_id", "new_id", "least(old_copies, new_copies) AS n_linked")
 
 
-def _unlinked(surplus: DataFrame, links: DataFrame, side: str, kind: str) -> DataFrame:
-    linked = links.groupBy(f"{side}_record").agg(F.sum("n_cases").alias("n_linked"))
-    return (
-        surplus.join(linked, f"{side}_record", "left")
-        .selectExpr(
-            f"{side}_record", f"{side}_shown", f"{side}_copies - coalesce(n_linked, 0) AS n_cases", f"'{kind}' AS link_kind"
-        )
-        .where("n_cases > 0")
-    )
+def _match_keys(form: str) -> Column:
+    """A generator of a form's keys: one over all match fields (looseness 0), and one without each (looseness 1).
+
+    A key is the XOR of its fields' hashes, so one more XOR takes a field out again.
+    """
+    values = f"array({', '.join(f'{form}.record[{FORM_COLUMNS.index(name)}]' for name in MATCH_FIELDS)})"
+    hashes = f"transform({values}, (value, at) -> xxhash64(at, value))"
+    variants = f"transform(array_prepend({hashes}, 0L), (out, at) -> (least(at, 1) AS looseness, whole ^ out AS key))"
+    keys = f"aggregate({hashes}, 0L, (so_far, next) -> so_far ^ next, whole -> {variants})"
+    return F.inline(F.expr(f"IF(size(array_compact({values})) >= {MIN_FILLED_FIELDS}, {keys}, NULL)"))
+
+
+def _of_closest(aggregate: str) -> Column:
+    """An aggregate over a group's exact matches if it has any, else over its loose ones."""
+    return F.expr(f"coalesce({aggregate} FILTER (WHERE looseness = 0), {aggregate})")
+
+
+def _with_linked(records: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    linked = links.groupBy(key).agg(F.sum("n_linked").alias("n_linked"))
+    return records.join(linked, key, "left").fillna({"n_linked": 0})

@@ -14,7 +14,7 @@ from casewatch.functions.dates import date_literal, month_ends
 from casewatch.functions.epiweeks import weeks_of_year
 from casewatch.functions.measures import counts_where, per_100k, totals
 from casewatch.operators.delay import DEFAULT_RULES, CurveRules, delay_curve, timed_cases
-from casewatch.operators.places import RESIDENCE, by_code, each_scope, regional_cases, with_roles
+from casewatch.operators.places import RESIDENCE, distinct_members, each_scope, regional_cases, with_roles
 from casewatch.operators.timeline import StudyPeriod, cohort_age, lies_in, with_delay
 from casewatch.operators.timeliness import curve_as_of
 
@@ -58,7 +58,7 @@ def municipal_weekly(
         .join(F.broadcast(_share_by_age(cases, period.snapshot, rules)), "age_days", "left")
         .groupBy("cod6", F.col("sem_pri").alias("epi_week"))
         .agg(*totals("n_reported"), _scaled_up("n_reported").alias("nowcast"))
-        .join(by_code(population, "populacao"), "cod6")
+        .join(population.select("cod6", "populacao"), "cod6")
         .select("cod6", "epi_week", "n_reported", "nowcast", per_100k("nowcast").alias("nowcast_incidence"))
     )
 
@@ -105,7 +105,7 @@ def situation_report(
     }
     age = cohort_age(period.snapshot)
     per_member = (
-        with_delay(cases.where(is_probable()).join(by_code(members), F.col(RESIDENCE) == F.col("cod6")))
+        with_delay(cases.where(is_probable()).join(distinct_members(members), F.col(RESIDENCE) == F.col("cod6")))
         .withColumn("this_year", lies_in(period.current_weeks))
         .withColumn("age_days", F.when((F.col("delay") >= 0) & (age < RECENT_DAYS), age))
         .groupBy("cod6", "age_days")
@@ -113,8 +113,8 @@ def situation_report(
         .join(F.broadcast(_share_by_age(cases, period.snapshot, rules)), "age_days", "left")
     )
     return (
-        by_code(members, "nome")
-        .join(by_code(population, "populacao"), "cod6", "left")
+        distinct_members(members, "nome")
+        .join(population.select("cod6", "populacao"), "cod6", "left")
         .join(per_member, "cod6", "left")
         .groupBy("cod6", "nome", "populacao")
         .agg(*totals(*counts), _scaled_up("n_recent").alias("recent_nowcast"))

@@ -11,7 +11,7 @@ from casewatch.functions.epiweeks import epi_year, week_number, week_start, week
 from casewatch.functions.measures import totals
 from casewatch.functions.text import string_array
 from casewatch.operators.incidence import probable_cases
-from casewatch.operators.places import RESIDENCE, by_code
+from casewatch.operators.places import RESIDENCE
 from casewatch.operators.timeline import StudyPeriod, with_dates
 
 SPELL_SCHEMA = "cod6 string, first_onset date, last_onset date, n_cases bigint, n_confirmed bigint"
@@ -38,7 +38,7 @@ def endemic_channel(cases: DataFrame, population: DataFrame, period: StudyPeriod
         " WHEN n_cases >= q1 THEN 'usual' WHEN n_cases < q1 THEN 'low' END"
     )
     return (
-        by_code(population)
+        population.select("cod6")
         .withColumn("epi_week", F.explode(string_array(period.current_weeks)))
         .withColumn("week_no", week_number(week))
         .join(observed, ["cod6", "week_no"], "left")
@@ -63,7 +63,7 @@ def outbreak_episodes(
     n_cases = F.col("n_cases")
     return (
         _municipal_weeks(cases, period)
-        .join(by_code(population), "cod6")
+        .join(population.select("cod6"), "cod6")
         .withColumn("week_index", period.week_index(week_start(F.col("epi_week"))))
         .withColumn("is_high", (n_cases >= min_cases) & (n_cases * baseline_weeks > baseline * factor))
         .where(F.col("is_high") & (F.col("week_index") >= baseline_weeks))
@@ -88,7 +88,7 @@ def onset_days(cases: DataFrame, population: DataFrame) -> DataFrame:
         .where("onset IS NOT NULL")
         .groupBy(F.col(RESIDENCE).alias("cod6"), "onset")
         .agg(F.count("*").alias("n_cases"), F.count_if(is_confirmed()).alias("n_confirmed"))
-        .join(by_code(population), "cod6")
+        .join(population.select("cod6"), "cod6")
         .selectExpr("cod6", "onset AS first_onset", "onset AS last_onset", "n_cases", "n_confirmed")
     )
 

@@ -1,4 +1,8 @@
-"""Placing cases on the map. A case has two places: where it was notified and where the patient lives."""
+"""Placing cases on the map. A case has two places: where it was notified and where the patient lives.
+
+`members` lists a region's municipalities by their official seven-digit code, cod7. Case files drop
+its check digit, which gives cod6. `population` has one row per cod6 of the whole country.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +16,14 @@ NOTIFIER = "id_municip"
 RESIDENCE = "id_mn_resi"
 
 
-def by_code(dimension: DataFrame, *attributes: str) -> DataFrame:
+def distinct_members(members: DataFrame, *attributes: str) -> DataFrame:
     """cod6 and these attributes, one row per code, so that a lookup can never multiply cases.
 
     Should two official codes share their first six digits, the smaller one counts.
     """
     if not attributes:
-        return dimension.select("cod6").distinct()
-    return dimension.groupBy("cod6").agg(*(F.min_by(name, "cod7").alias(name) for name in attributes))
+        return members.select("cod6").distinct()
+    return members.groupBy("cod6").agg(*(F.min_by(name, "cod7").alias(name) for name in attributes))
 
 
 def states(population: DataFrame) -> DataFrame:
@@ -29,7 +33,7 @@ def states(population: DataFrame) -> DataFrame:
 
 def with_state(rows: DataFrame, population: DataFrame, code_column: str, unknown: str | None = None) -> DataFrame:
     """Add `uf`, the state of a municipality. A row with no known one is dropped, or labelled `unknown`."""
-    lookup = by_code(population, "uf").withColumnRenamed("cod6", code_column)
+    lookup = population.select("cod6", "uf").withColumnRenamed("cod6", code_column)
     if unknown is None:
         return rows.join(lookup, code_column)
     return rows.join(lookup, code_column, "left").fillna({"uf": unknown})
@@ -37,7 +41,7 @@ def with_state(rows: DataFrame, population: DataFrame, code_column: str, unknown
 
 def with_membership(rows: DataFrame, members: DataFrame, code_column: str, flag: str) -> DataFrame:
     """Add `flag`, true where the code equals a member's cod6 exactly and never null."""
-    lookup = by_code(members).selectExpr(f"cod6 AS {code_column}", f"true AS {flag}")
+    lookup = distinct_members(members).selectExpr(f"cod6 AS {code_column}", f"true AS {flag}")
     return rows.join(lookup, code_column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
@@ -81,20 +85,18 @@ def lenient_matches(cases: DataFrame, members: DataFrame) -> DataFrame:
     )
     return (
         spellings.withColumn("cod6", normalize_code(F.col("raw_code")))
-        .join(by_code(members), "cod6")
+        .join(distinct_members(members), "cod6")
         .selectExpr("place_role", "raw_code", "cod6", "raw_code = cod6 AS exact_match", "n_rows", "n_lost")
     )
 
 
 def unknown_codes(cases: DataFrame, population: DataFrame) -> DataFrame:
     """Place codes that match no municipality, with a repair where one is merely padded or too long."""
-    known = by_code(population, "nome").toDF("repaired_cod6", "repaired_nome")
+    known = population.select("cod6", "nome").toDF("repaired_cod6", "repaired_nome")
     return (
         code_mentions(cases)
         .withColumnRenamed("code", "raw_code")
-        .transform(with_membership, population, "raw_code", "is_known")
-        .where("NOT is_known")
-        .drop("is_known")
+        .join(population, F.col("raw_code") == F.col("cod6"), "left_anti")
         .join(known, normalize_code(F.col("raw_code")) == F.col("repaired_cod6"), "left")
     )
 

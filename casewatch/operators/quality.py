@@ -12,6 +12,7 @@ from casewatch.layout import CODE_LISTS, DATE_COLUMNS, DEATH_OUTCOMES, LISTED_CO
 from casewatch.operators.columns import one_row_per, with_computed_once
 from casewatch.operators.places import NOTIFIER, RESIDENCE, with_state
 from casewatch.operators.timeline import with_dates, with_delay
+from casewatch.workspace import materialize
 
 
 def quarantine_reason() -> Column:
@@ -104,7 +105,7 @@ def field_completeness(cases: DataFrame, population: DataFrame) -> DataFrame:
 
 def coded_value_profile(cases: DataFrame) -> DataFrame:
     """Every value found in each coded column, with its share and whether the code list allows it."""
-    values = (
+    values = materialize(
         _value_counts(cases, list(CODE_LISTS))
         .where(present("raw_value").isNotNull())
         .groupBy("column_name", "raw_value")
@@ -160,8 +161,12 @@ def _judged(cases: DataFrame, rules: dict[str, Column]) -> DataFrame:
 
 def _value_counts(cases: DataFrame, columns: list[str]) -> DataFrame:
     """Rows per file, column and distinct value, so that each value is judged once however often it occurs."""
-    values = cases.unpivot("src_file", columns, "column_name", "raw_value")
-    return values.groupBy("src_file", "column_name", "raw_value").agg(F.count("*").alias("n_rows"))
+    return (
+        cases.selectExpr("src_file", f"posexplode(array({', '.join(columns)})) AS (position, raw_value)")
+        .groupBy("src_file", "position", "raw_value")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("column_name", F.get(string_array(columns), "position"))
+    )
 
 
 def _rows_by_verdict(*verdicts: str) -> list[Column]:

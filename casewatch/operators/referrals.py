@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.measures import totals
 from casewatch.operators.graphs import connected_components, page_rank
-from casewatch.operators.places import NOTIFIER, RESIDENCE, by_code, with_roles
+from casewatch.operators.places import NOTIFIER, RESIDENCE, with_roles
 from casewatch.workspace import materialize
 
 
@@ -40,7 +40,7 @@ def catchments(cases: DataFrame, population: DataFrame) -> DataFrame:
     )
     labels = connected_components(main.selectExpr("cod6 AS a", "main_destination AS b")).toDF("cod6", "component")
     return (
-        by_code(population)
+        population.select("cod6")
         .join(main, "cod6", "left")
         .join(labels, "cod6", "left")
         .fillna({"n_trips": 0})
@@ -52,7 +52,7 @@ def catchments(cases: DataFrame, population: DataFrame) -> DataFrame:
 def hub_rank(cases: DataFrame, population: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each municipality's incoming and outgoing patients, and its PageRank in the graph of their trips."""
     trips = materialize(_trips(cases, population))
-    scores = page_rank(by_code(population).toDF("node"), trips, damping).toDF("cod6", "hub_score")
+    scores = page_rank(population.select("cod6").toDF("node"), trips, damping).toDF("cod6", "hub_score")
     return (
         trips.selectExpr("stack(2, destination, weight, 0L, origin, 0L, weight) AS (cod6, n_in, n_out)")
         .unionByName(scores, allowMissingColumns=True)
@@ -62,7 +62,7 @@ def hub_rank(cases: DataFrame, population: DataFrame, damping: float = 0.85) ->
 
 
 def _flows(cases: DataFrame, population: DataFrame) -> DataFrame:
-    known = by_code(population)
+    known = population.select("cod6")
     counts = cases.groupBy(RESIDENCE, NOTIFIER).agg(F.count("*").alias("n_rows"))
     return counts.join(known.toDF(RESIDENCE), RESIDENCE).join(known.toDF(NOTIFIER), NOTIFIER)
 

@@ -9,7 +9,7 @@ from casewatch.functions.codes import is_confirmed, is_probable
 from casewatch.functions.epiweeks import is_valid_week
 from casewatch.functions.measures import totals
 from casewatch.layout import LISTED_COLUMNS
-from casewatch.operators.columns import blank_missing
+from casewatch.operators.columns import as_record, record_fields
 from casewatch.operators.extract import EXTRACT_COLUMNS
 from casewatch.operators.places import RESIDENCE, with_state
 from casewatch.operators.timeline import with_dates
@@ -26,20 +26,20 @@ def superseded(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(files, "src_file", "left_semi")
 
 
-def occurrences(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct value of `columns`, nulls equal, with how often each side holds it: n_old and n_new."""
-    sides = old.selectExpr(*columns, "1 AS n_old", "0 AS n_new").union(new.selectExpr(*columns, "0", "1"))
-    return sides.groupBy(*columns).agg(*totals("n_old", "n_new"))
+def occurrences(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each distinct `key` and `record` of these columns, with how often each side holds it: n_old and n_new."""
+    old, new = (side.select(key, as_record(columns)) for side in (old, new))
+    sides = old.selectExpr("*", "1 AS n_old", "0 AS n_new").union(new.selectExpr("*", "0", "1"))
+    return sides.groupBy(key, "record").agg(*totals("n_old", "n_new"))
 
 
 def refresh_diff(cases: DataFrame, refresh: DataFrame) -> DataFrame:
     """The change feed: the records that the new download holds more or less often than the old one."""
-    record = ("src_file", *LISTED_COLUMNS)
-    old, new = (
-        blank_missing(rows.selectExpr(*record), LISTED_COLUMNS)
-        for rows in (superseded(cases, files_of(refresh)), refresh)
+    return (
+        occurrences(superseded(cases, files_of(refresh)), refresh, "src_file", LISTED_COLUMNS)
+        .where("n_old <> n_new")
+        .selectExpr("src_file", *record_fields(LISTED_COLUMNS), "n_old", "n_new")
     )
-    return occurrences(old, new, record).where("n_old <> n_new")
 
 
 def weekly_revisions(cases: DataFrame, refresh: DataFrame, population: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def extract_changes(stored: DataFrame, incoming: DataFrame, files: DataFrame) ->
 
     Rows of other files are on both sides and cancel, so only the replaced files are compared.
     """
-    changed = occurrences(superseded(stored, files), incoming, EXTRACT_COLUMNS).selectExpr(
+    changed = occurrences(superseded(stored, files), incoming, "ano_epi", EXTRACT_COLUMNS).selectExpr(
         "ano_epi", "greatest(n_old - n_new, 0) AS n_removed", "greatest(n_new - n_old, 0) AS n_added"
     )
     return (

@@ -10,7 +10,7 @@ from casewatch.functions.epiweeks import epi_year, week_start
 from casewatch.functions.measures import first_to_reach, totals
 from casewatch.operators.columns import one_row_per
 from casewatch.operators.delay import DEFAULT_RULES, CurveRules, cumulate, histogram, mature_cases, timed_cases
-from casewatch.operators.places import NOTIFIER, by_code, with_state
+from casewatch.operators.places import NOTIFIER, with_state
 from casewatch.operators.timeline import StudyPeriod, with_dates, with_delay
 
 
@@ -40,7 +40,7 @@ def curve_by_state(
     cases: DataFrame, population: DataFrame, snapshot: date | None, rules: CurveRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each notifying state's delay curve beside the national one, flagged where its base is small."""
-    states = by_code(population, "uf").withColumnRenamed("cod6", NOTIFIER)
+    states = population.select("cod6", "uf").withColumnRenamed("cod6", NOTIFIER)
     counts = histogram(mature_cases(cases, snapshot, rules).join(states, NOTIFIER, "left"), "uf")
     return (
         curves_with_national(counts, "uf", rules)
@@ -73,9 +73,9 @@ def curve_as_of(cases: DataFrame, first: date, last: date | None, rules: CurveRu
     A case joins the base once it is both entered and mature and never leaves it. So cases are
     counted once, by the month in which they join, and only those counts are repeated per month.
     """
-    joins_base = F.last_day(F.greatest("entry", F.date_add("onset", rules.maturity), date_literal(first)))
+    since = F.last_day(F.greatest(rules.joins_base(), date_literal(first)))
     counts = (
-        histogram(timed_cases(cases, rules), joins_base.alias("since"))
+        histogram(timed_cases(cases, rules), since.alias("since"))
         .withColumn("as_of", F.explode(month_ends(F.col("since"), last)))
         .groupBy("as_of", "delay")
         .agg(F.sum("n").alias("n"))
@@ -129,7 +129,7 @@ def notifier_timeliness(cases: DataFrame, population: DataFrame, rules: CurveRul
     lengths = (
         with_delay(cases, "notified")
         .where(rules.is_timed() & F.col("notified").between(F.col("onset"), F.col("entry")))
-        .join(by_code(population), F.col(NOTIFIER) == F.col("cod6"))
+        .join(population.select("cod6"), F.col(NOTIFIER) == F.col("cod6"))
         .select("cod6", one_row_per("stage", stages))
     )
     group = Window.partitionBy("cod6", "stage")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from casewatch.operators import duplicates, quality
+from casewatch.operators import duplicates, quality, repairs
 from casewatch.sources.stored_tables import clustered, read_table, write_table
 
 
@@ -20,6 +20,13 @@ def store_violations(cases: DataFrame, path: str) -> DataFrame:
     return quality.violation_counts(cases)
 
 
+def store_repaired(cases: DataFrame, path: str) -> DataFrame:
+    """Store the case table with its dates, weeks and places respelled, and count the repairs per file and column."""
+    repaired = repairs.repair_cases(cases)
+    write_table(repaired, path)
+    return repairs.repair_counts(read_table(cases.sparkSession, path, repaired.schema))
+
+
 def store_deduplicated(cases: DataFrame, path: str) -> DataFrame:
     """Store one copy of every record, and account per file for the rows that were dropped."""
     kept = duplicates.first_deliveries(cases)

@@ -11,14 +11,16 @@ from casewatch.operators.delay import CURVE_SCHEMA, DEFAULT_RULES, CurveRules, d
 from casewatch.operators.extract import EXTRACT_COLUMNS, regional_extract, sort_by_epi_week
 from casewatch.operators.timeline import snapshot_date
 from casewatch.sources.published_csv import read_csv, write_csv
-from casewatch.workspace import materialize
+from casewatch.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
 
 def publish_extract(cases: DataFrame, members: DataFrame, folder: str) -> DataFrame:
     """Overwrite the published extract, unless it would be empty, and return it as it was written."""
-    write_extract(checked_extract(regional_extract(cases, members)), folder)
+    # Sorting samples its input first, which would otherwise scan the national table a second time.
+    with cached(regional_extract(cases, members)) as extract:
+        write_extract(checked_extract(extract), folder)
     return read_extract(cases.sparkSession, folder)
 
 

@@ -14,6 +14,7 @@ from casewatch.operators import run_report
 from casewatch.operators.delay import CHECKPOINT_DAYS, DEFAULT_RULES, CurveRules, delay_curve
 from casewatch.operators.extract import regional_extract
 from casewatch.operators.places import with_roles
+from casewatch.operators.repairs import repaired_date
 from casewatch.operators.timeline import with_delay
 from casewatch.plans.ingest import Ingestion, ingest_archives
 from casewatch.plans.publish import checked_curve, checked_extract, write_curve, write_extract
@@ -30,7 +31,8 @@ class RunOptions:
     """How a run treats its input.
 
     `strict` turns a rejected file or an absent year from a warning into a failure. `multiline` is
-    that of `read_yearly_files`. `snapshot` overrides the latest entry date.
+    that of `read_yearly_files`. `snapshot` overrides the latest entry date. `date_format` names one
+    of the `DATE_FORMATS` that the curve accepts beside YYYY-MM-DD; the extract keeps dates as written.
     """
 
     strict: bool = False
@@ -38,6 +40,7 @@ class RunOptions:
     years: Sequence[int] = EXPECTED_YEARS
     rules: CurveRules = DEFAULT_RULES
     snapshot: date | None = None
+    date_format: str | None = None
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,7 @@ def run_from_files(
     """
     yearly = read_yearly_files(spark, input_folder, options.strict, options.multiline)
     with scratch_folder(spark, "cases") as scratch:
-        national = _stage(yearly.cases, members, f"{scratch}/national")
+        national = _stage(yearly.cases, members, options.date_format, f"{scratch}/national")
         regional = national.where("regional").select("src_file", "form.*")
         extract = checked_extract(regional_extract(regional, members))
         per_file = materialize(_file_counts(national, options.rules))
@@ -94,7 +97,7 @@ def run_from_archives(
         return ingestion, run_from_files(spark, landing, output_folder, members, options)
 
 
-def _stage(cases: DataFrame, members: DataFrame, path: str) -> DataFrame:
+def _stage(cases: DataFrame, members: DataFrame, date_format: str | None, path: str) -> DataFrame:
     """Parse the CSV once, storing two dates of every case and the whole form of regional cases only."""
     needed = with_roles(cases, members).selectExpr(
         "concat(folder_id, '/', src_file) AS src_file",
@@ -103,6 +106,8 @@ def _stage(cases: DataFrame, members: DataFrame, path: str) -> DataFrame:
         "regional",
         f"IF(regional, struct({', '.join(LISTED_COLUMNS)}), NULL) AS form",
     )
+    if date_format:
+        needed = needed.withColumns({name: repaired_date(name, [date_format]) for name in ("dt_sin_pri", "dt_digita")})
     write_table(needed, path)
     return read_table(cases.sparkSession, path, needed.schema)
 

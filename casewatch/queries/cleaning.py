@@ -46,6 +46,11 @@ def unknown_municipality_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.unknown_codes(data.cases, data.population)
 
 
+def repair_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cases with misspelt dates, weeks and place codes put right, and count the repairs."""
+    return curate.store_repaired(Dataset(spark, data_dir).cases, new_folder(spark, "repaired"))
+
+
 def deduplicate_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one copy of every record, and count the copies dropped per file."""
     return curate.store_deduplicated(Dataset(spark, data_dir).cases, new_folder(spark, "deduplicated"))

@@ -19,6 +19,11 @@ def delay_base_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay.base_funnel(data.cases, data.snapshot)
 
 
+def snapshot_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base that each entry day would give as the snapshot, which exposes mistyped future dates."""
+    return delay.snapshot_candidates(Dataset(spark, data_dir).cases)
+
+
 def delay_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of cases entered within one, two, three, four and six weeks."""
     data = Dataset(spark, data_dir)

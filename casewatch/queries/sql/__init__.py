@@ -12,8 +12,15 @@ SAME_RESULT = {"stream_regional_extract": "regional_extract", "stream_delay_curv
 
 def statements() -> dict[str, str]:
     """A complete statement for every query that has one, by query name."""
-    files = [file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql")]
-    bodies = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
-    terms = bodies.pop("_terms")
-    bodies |= {stream: bodies[batch] for stream, batch in SAME_RESULT.items()}
-    return {name: f"{terms}SELECT * FROM (\n{body})" for name, body in sorted(bodies.items())}
+    files = (file.name for file in resources.files(__name__).iterdir() if not file.name.startswith("_"))
+    sources = {name: name for name in (file.removesuffix(".sql") for file in files)} | SAME_RESULT
+    return {name: with_terms(_read(source)) for name, source in sorted(sources.items())}
+
+
+def with_terms(statement: str) -> str:
+    """The statement with the shared common table expressions in scope."""
+    return f"{_read('_terms')}SELECT * FROM (\n{statement}\n)"
+
+
+def _read(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

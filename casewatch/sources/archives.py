@@ -98,10 +98,12 @@ def recency() -> Column:
     return F.struct("fetched_at", "archive_id")
 
 
-def read_zipped_cases(archives: DataFrame, keys: Sequence[str] = ("archive_id", "src_file")) -> DataFrame:
+def read_zipped_cases(
+    archives: DataFrame, keys: Sequence[str] = ("archive_id", "src_file"), placeholders: bool = False
+) -> DataFrame:
     """The case records of every archive that passes the audit, each with its archive's `keys`."""
     named = archives.withColumn("src_file", yearly_file_name(F.col("file_year")))
-    return decode_cases(named, keys, unwrap=_open_csv_if_good)
+    return decode_cases(named, keys, unwrap=_open_csv_if_good, placeholders=placeholders)
 
 
 def extract_archives(archives: DataFrame, staging: str) -> DataFrame:

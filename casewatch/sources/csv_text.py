@@ -10,16 +10,19 @@ import io
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, nullcontext
-from itertools import islice, zip_longest
+from itertools import batched, chain, repeat
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from casewatch.layout import LISTED_COLUMNS, text_schema
+from casewatch.layout import LISTED_COLUMNS
 from casewatch.operators.columns import blank_missing
 from casewatch.sources.files import beside, inspect_files, open_each, spread
+from casewatch.sources.stored_tables import PLACEHOLDER, without_placeholders
 
 RECORDS_PER_BATCH = 5_000
 
@@ -62,30 +65,32 @@ def decode_cases(
     keys: Sequence[str],
     columns: Sequence[str] = LISTED_COLUMNS,
     unwrap: Callable[[BinaryIO], AbstractContextManager[BinaryIO]] = nullcontext,
+    placeholders: bool = False,
 ) -> DataFrame:
     """One row per record of each file: the file's `keys`, then `columns` as its own header places them.
 
-    `unwrap` opens the CSV within a file's bytes. Absent fields and missing values are null.
+    Absent fields and missing values are null. `unwrap` opens the CSV within a file's bytes. With
+    `placeholders`, a file without records gives one row that is marked as a `PLACEHOLDER`.
     """
     source = files.select(*keys, "content" if "content" in files.columns else "path")
+    decoded = pa.schema({**dict.fromkeys(columns, pa.string()), PLACEHOLDER: pa.bool_()})
+    placeholder = (*[None] * len(columns), True)
+
+    def numbered_rows(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+        for number, stream in enumerate(open_each(batch)):
+            with unwrap(stream) as text:
+                rows = _rows(text, [*(name.upper() for name in columns), None])
+                yield from zip(repeat(number), chain([next(rows, placeholder)], rows))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            file_numbers, values = [], {name: [] for name in columns}
-            for number, stream in enumerate(open_each(batch)):
-                with unwrap(stream) as text:
-                    for n_records, chunk in _column_chunks(text, columns):
-                        file_numbers += [number] * n_records
-                        for name in columns:
-                            values[name] += chunk[name]
-                        if len(file_numbers) >= RECORDS_PER_BATCH:
-                            yield _as_batch(batch.select(keys).take(file_numbers), values)
-                            file_numbers, values = [], {name: [] for name in columns}
-            if file_numbers:
-                yield _as_batch(batch.select(keys).take(file_numbers), values)
-
-    schema = StructType(source.schema.fields[:-1] + text_schema(columns).fields)
-    return blank_missing(spread(source).mapInArrow(decode, schema), columns)
+            for chunk in batched(numbered_rows(batch), RECORDS_PER_BATCH):
+                numbers, rows = zip(*chunk)
+                yield beside(batch.select(keys).take(list(numbers)), pa.record_batch(list(zip(*rows)), schema=decoded))
+
+    schema = StructType(source.schema.fields[:-1] + from_arrow_schema(decoded).fields)
+    cases = blank_missing(spread(source).mapInArrow(decode, schema), columns)
+    return cases if placeholders else without_placeholders(cases)
 
 
 def _records(stream: BinaryIO) -> Iterator[list[str]]:
@@ -94,15 +99,10 @@ def _records(stream: BinaryIO) -> Iterator[list[str]]:
     return filter(None, csv.reader(text))
 
 
-def _column_chunks(stream: BinaryIO, columns: Sequence[str]) -> Iterator[tuple[int, dict[str, tuple]]]:
+def _rows(stream: BinaryIO, names: Sequence[str | None]) -> Iterator[tuple]:
+    """Each record's fields under these header names, with None where the header or the record has none."""
     records = _records(stream)
     header = next(records, [])
-    while chunk := list(islice(records, RECORDS_PER_BATCH)):
-        # Reversed, so that the first of two equal header names wins.
-        by_name = dict(reversed(list(zip(header, zip_longest(*chunk)))))
-        absent = (None,) * len(chunk)
-        yield len(chunk), {name: by_name.get(name.upper(), absent) for name in columns}
-
-
-def _as_batch(keys: pa.RecordBatch, values: dict[str, list]) -> pa.RecordBatch:
-    return beside(keys, pa.record_batch({name: pa.array(texts, pa.string()) for name, texts in values.items()}))
+    pick = itemgetter(*(header.index(name) if name in header else -1 for name in names))
+    padding = [None] * len(header)
+    return (pick(record + padding) for record in records)

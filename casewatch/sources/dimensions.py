@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.operators.columns import require_columns
+from casewatch.sources.published_csv import NULL_MARKER
 
 MEMBER_COLUMNS = {"cod7": "string", "cod6": "string", "nome": "string", "uf": "string"}
 POPULATION_COLUMNS = {
@@ -22,7 +23,7 @@ def read_dimension(spark: SparkSession, path: str, columns: dict[str, str]) -> D
     Other columns are ignored, so a population file can also serve as a member list. A value that
     does not fit its type fails the read.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=True, encoding="UTF-8", mode="FAILFAST")
+    reader = spark.read.options(header=True, escape='"', multiLine=True, nullValue=NULL_MARKER, mode="FAILFAST")
     as_text = reader.csv(str(path))
     require_columns(as_text, columns, source=str(path))
     schema = ", ".join(f"`{name}` {columns.get(name.lower(), 'string')}" for name in as_text.columns)

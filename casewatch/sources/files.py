@@ -63,9 +63,12 @@ def path_label(name: str) -> Column:
 
 def spread(files: DataFrame) -> DataFrame:
     """Deal listed files out to all cores. Their rows are so small that Spark would give one task all."""
-    if "content" in files.columns:
-        return files
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    return files if "content" in files.columns else files.repartition(task_count(files.sparkSession), "path")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread files over. The shuffle setting covers a cluster that has yet to scale up."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def open_each(batch: pa.RecordBatch) -> Iterator[BinaryIO]:

@@ -4,20 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# With a null marker that no text contains, an empty field is null and a quoted empty one stays text.
+NULL_MARKER = "\uffff"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Overwrite a folder with one CSV part per partition. The names of the parts keep the row order."""
-    rows.write.csv(
-        str(folder),
-        mode="overwrite",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
-    )
+    writer = rows.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.csv(str(folder), mode="overwrite", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV with a declared schema. A header that names other columns fails the read."""
-    return spark.read.csv(str(path), schema=schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    reader = spark.read.options(multiLine=True, nullValue=NULL_MARKER, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(str(path), schema=schema, **_DIALECT)

@@ -68,6 +68,13 @@ class StorageReadError(Exception):
 
 
 class _Reader(io.BufferedReader):
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Fail as an ordinary file does before its start, which is how `zipfile` probes short archives."""
+        try:
+            return super().seek(offset, whence)
+        except ValueError as error:
+            raise OSError(str(error)) from error
+
     def read(self, size: int | None = -1) -> bytes:
         try:
             return super().read(size)

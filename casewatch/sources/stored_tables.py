@@ -42,10 +42,14 @@ def with_placeholders(rows: DataFrame, partitions: DataFrame) -> DataFrame:
     return rows.unionByName(partitions.withColumn(PLACEHOLDER, F.lit(True)), allowMissingColumns=True)
 
 
+def without_placeholders(rows: DataFrame) -> DataFrame:
+    """Drop the placeholder rows and the column that marks them."""
+    return rows.where(F.col(PLACEHOLDER).isNull()).drop(PLACEHOLDER)
+
+
 def read_without_placeholders(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The real rows of a table that was written `with_placeholders`."""
-    stored = read_table(spark, path, StructType(list(schema)).add(PLACEHOLDER, "boolean"))
-    return stored.where(F.col(PLACEHOLDER).isNull()).drop(PLACEHOLDER)
+    return without_placeholders(read_table(spark, path, StructType(list(schema)).add(PLACEHOLDER, "boolean")))
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:

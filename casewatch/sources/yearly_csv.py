@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casewatch.errors import MissingColumnError, MissingInputError
 from casewatch.functions.text import is_yearly_file, present_sql, string_array
 from casewatch.layout import FILE_PREFIX, FILE_SUFFIX, LISTED_COLUMNS, REQUIRED_COLUMNS, text_schema
+from casewatch.operators.columns import record_fields
 from casewatch.sources.csv_text import with_headers
 from casewatch.sources.files import list_files, unpack_files
 from casewatch.workspace import broadcast_if_small, materialize
@@ -81,18 +82,17 @@ def read_yearly_files(spark: SparkSession, folder: str, strict: bool = False, mu
     )
     records = _scan_fields(spark, folder, found.width, found.depth + 1, multiline)
     # Spark may skip a leading empty line in place of the header, and then delivers the header as a record.
-    is_header = F.col("starts_blank") & F.get("fields", F.col("positions")[0]).eqNullSafe(LISTED_COLUMNS[0].upper())
+    is_header = F.expr(f"starts_blank AND {_value_at('positions[0]')} <=> '{LISTED_COLUMNS[0].upper()}'")
     placed = records.join(broadcast_if_small(layouts, found.n_files), "file_key").where(~is_header)
-    values = F.expr(f"transform(transform(positions, at -> get(fields, at)), text -> {present_sql('text')})")
-    cases = placed.withColumn("listed", values).selectExpr(
-        "folder_id", "src_file", *(f"listed[{index}] AS {name}" for index, name in enumerate(LISTED_COLUMNS))
-    )
+    record = F.expr(f"transform(transform(positions, at -> {_value_at('at')}), text -> {present_sql('text')})")
+    cases = placed.withColumn("record", record).selectExpr("folder_id", "src_file", *record_fields(LISTED_COLUMNS))
     return YearlyFiles(files, cases)
 
 
 def unpack_yearly_files(files: DataFrame, folder: str) -> None:
-    """Write a table of packed files out as the folder tree that `read_yearly_files` reads."""
-    unpack_files(files, folder, F.format_string("folder_id=%d", "folder_id"))
+    """Write the yearly files of a packed table out as a folder tree that `read_yearly_files` reads."""
+    yearly = files.where(is_yearly_file(F.col("file_name")))
+    unpack_files(yearly, folder, F.format_string("folder_id=%d/file_id=%d", "folder_id", "file_id"))
 
 
 def _positions(header: Column) -> Column:
@@ -101,11 +101,17 @@ def _positions(header: Column) -> Column:
     return F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
 
 
+def _value_at(position: str) -> str:
+    """SQL for one of a record's `fields`, without the line end that may cling to the last."""
+    field, following = f"get(fields, {position})", f"get(fields, {position} + 1)"
+    return rf"IF(endswith({field}, '\r') AND {following} IS NULL, left({field}, length({field}) - 1), {field})"
+
+
 def _scan_fields(spark: SparkSession, folder: str, width: int, key_parts: int, multiline: bool) -> DataFrame:
     """Each record after a header, as its file_key and an array of `fields`."""
     names = [f"field_{number}" for number in range(width + 1)]
     # Left to detect line ends, Spark rewrites those inside quotes and trips over files that mix
-    # them. So LF ends a record, and the CR of a CRLF is cut from the record's last field below.
+    # them. So LF ends a record, and `_value_at` cuts the CR of a CRLF from the record's last field.
     scan = spark.read.csv(
         str(folder),
         schema=text_schema(names),
@@ -116,12 +122,8 @@ def _scan_fields(spark: SparkSession, folder: str, width: int, key_parts: int, m
         recursiveFileLookup=True,
         pathGlobFilter=FILE_PATTERN,
     )
-    fields = ", ".join(
-        f"IF({following} IS NULL AND endswith({name}, '\\r'), left({name}, length({name}) - 1), {name})"
-        for name, following in zip(names, names[1:])
-    )
     encoded_key = F.substring_index("_metadata.file_path", "/", -key_parts)
     return scan.where("NOT field_0 <=> '\\r'").select(
         F.url_decode(F.replace(encoded_key, F.lit("+"), F.lit("%2B"))).alias("file_key"),
-        F.expr(f"CAST(array({fields}) AS array<string>) AS fields"),
+        F.expr(f"array({', '.join(names)}) AS fields"),
     )

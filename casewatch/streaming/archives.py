@@ -11,6 +11,7 @@ from casewatch.layout import LISTED_COLUMNS, text_schema
 from casewatch.operators.timeline import with_dates
 from casewatch.sources import stored_tables
 from casewatch.sources.archives import OK, audit_archives, read_zipped_cases, recency
+from casewatch.sources.files import task_count
 from casewatch.streaming.sinks import MergedTable, start
 from casewatch.workspace import broadcast_if_small, materialize
 
@@ -44,8 +45,10 @@ class LiveCaseTable:
         held = self._held.read(archives.sparkSession).drop("fetched_at")
         winners = materialize(held.join(audited, "archive_id", "left_semi"))
         won = archives.join(broadcast_if_small(winners), "archive_id", "left_semi")
-        rows = stored_tables.with_placeholders(read_zipped_cases(won, winners.columns), winners)
-        stored_tables.replace_partitions(stored_tables.clustered(rows, *SLOT), f"{self.path}/cases", SLOT)
+        # Archives are shuffled while still compressed, and the task that decodes one also writes its partition.
+        dealt = won.repartition(task_count(archives.sparkSession), "archive_id")
+        rows = read_zipped_cases(dealt, winners.columns, placeholders=True)
+        stored_tables.replace_partitions(rows, f"{self.path}/cases", SLOT)
 
     def cases(self, spark: SparkSession) -> DataFrame:
         """The records of the archives held."""

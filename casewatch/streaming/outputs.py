@@ -13,6 +13,7 @@ from casewatch.plans.publish import checked_curve, read_curve, write_curve
 from casewatch.sources import storage
 from casewatch.sources.stored_tables import read_table
 from casewatch.streaming.sinks import start
+from casewatch.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +36,11 @@ def start_curve(
     """Republish the curve after every batch. The state is one count per onset day and delay."""
 
     def republish(cohorts: DataFrame, batch_id: int) -> None:
-        cohorts.persist()
         try:
-            write_curve(checked_curve(curve_of_cohorts(cohorts, rules), rules), folder)
+            with cached(cohorts):
+                write_curve(checked_curve(curve_of_cohorts(cohorts, rules), rules), folder)
         except NoMatureCasesError:
             log.info("No case is mature after batch %d, so there is no curve yet.", batch_id)
-        finally:
-            cohorts.unpersist()
 
     writer = cohort_counts(cases, rules=rules).writeStream.outputMode("complete")
     return start(writer.foreachBatch(republish), checkpoint, every)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casewatch.sources import storage
 from casewatch.sources.stored_tables import clustered, read_table, replace_partitions, write_table
+from casewatch.workspace import cached
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -49,13 +50,14 @@ class MergedTable:
         spark = changes.sparkSession
         pending = storage.qualified(spark, f"{checkpoint}/pending")
         marker = f"{pending}/_batch-{batch_id}"
-        if not storage.exists(marker):
-            changes.persist()
-            try:
-                write_table(clustered(self._merged_partitions(changes), PART), pending)
-            finally:
-                changes.unpersist()
-            storage.touch(marker)
+        part = F.expr(self.partition).cast("string")
+        with cached(changes):
+            # This runs on a replay too, because reading a batch is what commits the query's state.
+            touched = changes.agg(F.collect_set(part)).first()[0]
+            if not storage.exists(marker):
+                stored = self._with_part(spark, self.path).where(F.col(PART).isin(touched)).drop(PART)
+                write_table(clustered(self.merge(stored, changes).withColumn(PART, part), PART), pending)
+                storage.touch(marker)
         replace_partitions(self._with_part(spark, pending), self.path, [PART])
 
     def follow(self, updates: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -63,11 +65,5 @@ class MergedTable:
         writer = updates.writeStream.outputMode("update")
         return start(writer.foreachBatch(lambda rows, batch_id: self.apply(rows, batch_id, checkpoint)), checkpoint, every)
 
-    def _merged_partitions(self, changes: DataFrame) -> DataFrame:
-        part = F.expr(self.partition).cast("string")
-        touched = changes.agg(F.collect_set(part)).first()[0]
-        stored = self._with_part(changes.sparkSession, self.path).where(F.col(PART).isin(touched)).drop(PART)
-        return self.merge(stored, changes).withColumn(PART, part)
-
     def _with_part(self, spark: SparkSession, path: str) -> DataFrame:
         return read_table(spark, path, f"{self.schema}, {PART} string")

@@ -48,6 +48,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark narrow, materialized rows for broadcast if they are few; otherwise joins shuffle them."""
     n_rows = rows.count() if n_rows is None else n_rows

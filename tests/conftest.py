@@ -1,9 +1,12 @@
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from casewatch.session import build_session
+from tests import builders
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Test jobs are too short for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone whose clocks have changed at midnight, to show that no result depends on the zone.
@@ -27,3 +32,24 @@ def spark(tmp_path_factory):
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> Path:
+    """Awkward tables whose snapshot lies in a week 53."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), 3000, date(2025, 12, 31))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, sample_data, odd_data) -> str:
+    return str(sample_data / "sf0.01" if request.param == "sample" else odd_data)
+
+
+@pytest.fixture(scope="session")
+def members(spark):
+    return spark.createDataFrame(builders.MEMBERS)
+
+
+@pytest.fixture(scope="session")
+def population(spark):
+    return spark.createDataFrame(builders.POPULATION)
