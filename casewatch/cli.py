@@ -22,7 +22,6 @@ from casewatch.queries.catalog import QUERIES
 from casewatch.session import build_session
 from casewatch.sources.dimensions import MEMBER_COLUMNS, read_dimension
 from casewatch.sources.files import list_files
-from casewatch.sources.stored_tables import write_table
 
 log = logging.getLogger("casewatch")
 
@@ -70,8 +69,7 @@ def publish(arguments: argparse.Namespace) -> None:
 def run(arguments: argparse.Namespace) -> None:
     """Do the whole scheduled run, from downloaded archives to the published outputs."""
     members, options = _members(arguments), _run_options(arguments)
-    ingestion, publication = run_from_archives(_spark(), arguments.archives, arguments.output, members, options)
-    _print_ingestion(ingestion)
+    publication = run_from_archives(_spark(), arguments.archives, arguments.output, members, options, _print_ingestion)
     _print_publication(publication)
 
 
@@ -79,7 +77,7 @@ def query(arguments: argparse.Namespace) -> None:
     """Run a named query over a folder of Parquet tables, and store its result or show the first rows."""
     result = QUERIES[arguments.name](_spark(), arguments.data_dir)
     if arguments.output:
-        write_table(result, arguments.output)
+        result.write.parquet(arguments.output)
     else:
         result.show(truncate=False)
 
@@ -125,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     named = add(query, [])
     named.add_argument("name", choices=QUERIES, metavar="name", help="one of those that `queries` lists")
     named.add_argument("data_dir", help="the folder that holds the tables")
-    named.add_argument("--output", help="overwrite this folder with the whole result, as Parquet")
+    named.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 

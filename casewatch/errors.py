@@ -13,6 +13,10 @@ class MissingColumnError(CaseDataError):
     """A file or table lacks a required column."""
 
 
+class OccupiedOutputError(CaseDataError):
+    """An output folder holds files that are not an earlier output, so it must not be overwritten."""
+
+
 class DuplicateCodeError(CaseDataError):
     """A municipality code occurs twice in a dimension."""
 

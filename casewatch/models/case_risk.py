@@ -70,7 +70,8 @@ def _each_bit(bits: str, names: Sequence[str]) -> list[str]:
 
 def _learn_chance(history: DataFrame, predictors: Sequence[str], features: Sequence[str]) -> Column:
     """The fitted chance of `label` 1. Where no cell differs from another it is their common rate."""
-    cells = history.dropna(subset="label").groupBy(*predictors).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    labelled = history.dropna(subset="label")
+    cells = labelled.groupBy(*predictors).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     chance = fit_regression(cells, features, "binomial")
     if chance is None:
         return F.lit(cells.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0])

@@ -39,7 +39,8 @@ def weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndar
     if len(points) <= k:
         return np.arange(len(points))
     place_values = 2 ** np.arange(math.ceil(math.log2(k)))
-    splits = (points[:, list(axes)] @ place_values % k for axes in combinations(range(points.shape[1]), len(place_values)))
+    choices = combinations(range(points.shape[1]), len(place_values))
+    splits = (points[:, list(axes)] @ place_values % k for axes in choices)
     _, labels = min((_settle(points, weights, split, k) for split in splits), key=lambda settled: settled[0])
     return labels
 

@@ -62,6 +62,7 @@ def nowcast_with_intervals(
         .fillna({"n_known": 0, "n_final": 0, "share": 1.0, "dispersion": 1.0})
     )
     z = NormalDist().inv_cdf((1 + coverage) / 2)
+    most_unreported = F.greatest("unreported", _unreported_quantile(z))
     return (
         _with_unreported(weeks)
         .where(F.col("weeks_back") < n_weeks)
@@ -72,7 +73,7 @@ def nowcast_with_intervals(
             "n_final",
             (F.col("n_known") + F.col("unreported")).alias("estimate"),
             (F.col("n_known") + F.floor(_unreported_quantile(-z))).cast("double").alias("band_low"),
-            (F.col("n_known") + F.ceil(F.greatest("unreported", _unreported_quantile(z)))).cast("double").alias("band_high"),
+            (F.col("n_known") + F.ceil(most_unreported)).cast("double").alias("band_high"),
         )
     )
 

@@ -1,7 +1,7 @@
 """The reporting-delay curve F(d): the share of cases entered within d days of symptom onset.
 
 Cases are reduced to a histogram inside each task, so a shuffle carries at most one row per day of
-delay, and every window runs over those days and never over cases.
+delay, and every window runs over days or yearly files and never over cases.
 """
 
 from collections.abc import Sequence

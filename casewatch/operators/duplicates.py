@@ -38,7 +38,11 @@ def deduplication_report(cases: DataFrame, kept: DataFrame) -> DataFrame:
         delivered.join(original, "src_file", "left")
         .fillna(0)
         .selectExpr(
-            "src_file", "n_rows", "n_kept", "n_rows - n_own AS n_in_earlier_file", "n_own - n_kept AS n_repeated_in_file"
+            "src_file",
+            "n_rows",
+            "n_kept",
+            "n_rows - n_own AS n_in_earlier_file",
+            "n_own - n_kept AS n_repeated_in_file",
         )
     )
 
@@ -65,7 +69,10 @@ def illness_clusters(cases: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
     )
     bridging_visits = (
-        forms.dropna().groupBy(*visit).agg(F.min("onset").alias("b"), F.count("*").alias("n_onsets")).where("n_onsets > 1")
+        forms.dropna()
+        .groupBy(*visit)
+        .agg(F.min("onset").alias("b"), F.count("*").alias("n_onsets"))
+        .where("n_onsets > 1")
     )
     edges = forms.join(bridging_visits, visit).withColumnRenamed("onset", "a")
     labels = connected_components(edges, within=PATIENT).withColumnRenamed("node", "onset")

@@ -95,7 +95,7 @@ def municipal_years(cases: DataFrame, population: DataFrame, period: StudyPeriod
 
 def incidence_rollup(cases: DataFrame, population: DataFrame, period: StudyPeriod) -> DataFrame:
     """Yearly cases, deaths and incidence for every municipality, every state and the nation."""
-    level = F.expr("CASE grouping(uf) + grouping(cod6) WHEN 0 THEN 'municipality' WHEN 1 THEN 'state' ELSE 'nation' END")
+    level = F.when(F.grouping("uf") == 1, "nation").when(F.grouping("cod6") == 1, "state").otherwise("municipality")
     return (
         municipal_years(cases, population, period)
         .groupingSets([["epi_year", "uf", "cod6"], ["epi_year", "uf"], ["epi_year"]], "epi_year", "uf", "cod6")
@@ -167,6 +167,6 @@ def season_summary(cases: DataFrame, population: DataFrame, period: StudyPeriod)
             F.count(RESIDENCE).alias("n_municipalities"),
             F.expr("min_by(epi_week, (-n_in_week, epi_week)) AS peak_week"),
             F.max("n_in_week").alias("peak_cases"),
-            *(first_to_reach(share, "epi_week", "running", "n_cases").alias(name) for name, share in milestones.items()),
+            *(first_to_reach(pct, "epi_week", "running", "n_cases").alias(name) for name, pct in milestones.items()),
         )
     )

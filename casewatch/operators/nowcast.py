@@ -26,7 +26,7 @@ def regional_daily(
 ) -> DataFrame:
     """The region's reported and expected cases for each onset day that the curve reaches back to."""
     earliest = F.date_sub(date_literal(snapshot), rules.max_delay)
-    # Valid dates sort as text, so old cohorts are skipped by the scan.
+    # Valid dates sort as text, so the scan skips old cohorts. That leaves one count per day of the curve.
     recent = cases.where(F.col("dt_sin_pri") >= earliest.cast("string"))
     reported = (
         timed_cases(regional_cases(recent, members), rules)

@@ -22,7 +22,8 @@ def endemic_channel(cases: DataFrame, population: DataFrame, period: StudyPeriod
     week, is_current = F.col("epi_week"), epi_year(F.col("epi_week")) == period.last_year
     # A past year's last week also stands for week 53, whether or not that year had one.
     year_ends = string_array(weeks_of_year(year)[-1] for year in period.years[:-1])
-    stands_for = F.sequence(week_number(week), F.when(F.array_contains(year_ends, week), 53).otherwise(week_number(week)))
+    own_number = week_number(week)
+    stands_for = F.sequence(own_number, F.when(F.array_contains(year_ends, week), 53).otherwise(own_number))
     observed = (
         _municipal_weeks(cases, period)
         .withColumn("week_no", F.explode(stands_for))
@@ -43,7 +44,7 @@ def endemic_channel(cases: DataFrame, population: DataFrame, period: StudyPeriod
         .withColumn("week_no", week_number(week))
         .join(observed, ["cod6", "week_no"], "left")
         .fillna({"n_cases": 0})
-        .select("cod6", "epi_week", "n_cases", *(_quartile(number, n_years).alias(f"q{number}") for number in (1, 2, 3)))
+        .select("cod6", "epi_week", "n_cases", *(_quartile(k, n_years).alias(f"q{k}") for k in (1, 2, 3)))
         .withColumn("channel_zone", zone)
     )
 

@@ -82,7 +82,8 @@ def epi_week_audit(cases: DataFrame) -> DataFrame:
     )
     return (
         with_dates(cases.groupBy("src_file", "dt_sin_pri", "sem_pri").agg(F.count("*").alias("n_rows")), "onset")
-        .withColumns({"verdict": verdict, "n_conventions_differ": F.when(~skipped & (expected != iso), F.col("n_rows"))})
+        .withColumn("verdict", verdict)
+        .withColumn("n_conventions_differ", F.when(~skipped & (expected != iso), F.col("n_rows")))
         .groupBy("src_file")
         .agg(
             *_rows_by_verdict("n_skipped", "n_agree", "n_iso", "n_other_week", "n_malformed"),
@@ -111,6 +112,7 @@ def coded_value_profile(cases: DataFrame) -> DataFrame:
         .groupBy("column_name", "raw_value")
         .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"))
     )
+    # One row per coded column, so it is safe to broadcast.
     column_totals = values.groupBy("column_name").agg(F.sum("n_rows").alias("n_filled"))
     allowed = string_array(f"{name}={code}" for name, code_list in CODE_LISTS.items() for code in code_list)
     return values.join(F.broadcast(column_totals), "column_name").select(

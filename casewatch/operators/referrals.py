@@ -36,7 +36,10 @@ def catchments(cases: DataFrame, population: DataFrame) -> DataFrame:
     main = materialize(
         _trips(cases, population)
         .groupBy(F.col("origin").alias("cod6"))
-        .agg(F.sum("weight").alias("n_trips"), F.expr("min_by(destination, (-weight, destination)) AS main_destination"))
+        .agg(
+            F.sum("weight").alias("n_trips"),
+            F.expr("min_by(destination, (-weight, destination)) AS main_destination"),
+        )
     )
     labels = connected_components(main.selectExpr("cod6 AS a", "main_destination AS b")).toDF("cod6", "component")
     return (

@@ -1,4 +1,7 @@
-"""The counts that tell whether a run read and kept what it should have."""
+"""The counts that tell whether a run read and kept what it should have.
+
+The windows without a partition run over a finished report: one row per epi year or per member.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -156,7 +156,11 @@ def entry_windows(
     return (
         with_delay(with_state(cases, population, NOTIFIER))
         .groupBy("uf", window)
-        .agg(F.count("*").alias("n_entered"), F.count(timed_delay).alias("n_timed"), F.avg(timed_delay).alias("mean_delay"))
+        .agg(
+            F.count("*").alias("n_entered"),
+            F.count(timed_delay).alias("n_timed"),
+            F.avg(timed_delay).alias("mean_delay"),
+        )
         .select("uf", _last_day(F.col("window")).alias("window_end"), "n_entered", "n_timed", "mean_delay")
     )
 

@@ -1,6 +1,6 @@
 """The scheduled run: from yearly files, or from their archives, to both published outputs and a report."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -18,6 +18,7 @@ from casewatch.operators.repairs import repaired_date
 from casewatch.operators.timeline import with_delay
 from casewatch.plans.ingest import Ingestion, ingest_archives
 from casewatch.plans.publish import checked_curve, checked_extract, write_curve, write_extract
+from casewatch.sources import storage
 from casewatch.sources.stored_tables import read_table, write_table
 from casewatch.sources.yearly_csv import YearlyFiles, read_yearly_files
 from casewatch.workspace import materialize, scratch_folder
@@ -69,6 +70,9 @@ def run_from_files(
     All checks, and the report, are finished before the first write, so a run that fails on its
     input leaves the earlier outputs in place.
     """
+    extract_folder, curve_folder = f"{output_folder}/{EXTRACT_FOLDER}", f"{output_folder}/{CURVE_FOLDER}"
+    for folder in (extract_folder, curve_folder):
+        storage.require_replaceable(spark, folder)
     yearly = read_yearly_files(spark, input_folder, options.strict, options.multiline)
     with scratch_folder(spark, "cases") as scratch:
         national = _stage(yearly.cases, members, options.date_format, f"{scratch}/national")
@@ -79,22 +83,30 @@ def run_from_files(
         curve = checked_curve(delay_curve(national, snapshot, options.rules), options.rules)
         metrics = [*_file_metrics(yearly, per_file, regional), *_run_metrics(per_file, regional, members, curve)]
         report = materialize(reduce(DataFrame.union, metrics))
-        write_extract(extract, f"{output_folder}/{EXTRACT_FOLDER}")
-        write_curve(curve, f"{output_folder}/{CURVE_FOLDER}")
+        write_extract(extract, extract_folder)
+        write_curve(curve, curve_folder)
     return Publication(curve, report, yearly.rejected)
 
 
 def run_from_archives(
-    spark: SparkSession, archive_folder: str, output_folder: str, members: DataFrame, options: RunOptions = RunOptions()
-) -> tuple[Ingestion, Publication]:
+    spark: SparkSession,
+    archive_folder: str,
+    output_folder: str,
+    members: DataFrame,
+    options: RunOptions = RunOptions(),
+    on_ingested: Callable[[Ingestion], None] | None = None,
+) -> Publication:
     """Validate and extract a folder of archives, then publish as `run_from_files` does.
 
     The files land in a folder of their own, so nothing left by an earlier or stopped run is read.
+    `on_ingested` is given the bad archives and absent years at once, since a later check may fail.
     """
     with scratch_folder(spark, "landing") as landing:
         ingestion = ingest_archives(spark, archive_folder, landing, options.years)
+        if on_ingested:
+            on_ingested(ingestion)
         ingestion.check_complete(options.strict)
-        return ingestion, run_from_files(spark, landing, output_folder, members, options)
+        return run_from_files(spark, landing, output_folder, members, options)
 
 
 def _stage(cases: DataFrame, members: DataFrame, date_format: str | None, path: str) -> DataFrame:
@@ -127,11 +139,12 @@ def _file_counts(national: DataFrame, rules: CurveRules) -> DataFrame:
 
 def _file_metrics(yearly: YearlyFiles, per_file: DataFrame, regional: DataFrame) -> list[DataFrame]:
     item = "concat(folder_id, '/', file_name)"
-    listed = sql_strings(name.upper() for name in LISTED_COLUMNS)
+    absent = f"array_except(array({sql_strings(name.upper() for name in LISTED_COLUMNS)}), header)"
     accepted = (
-        yearly.accepted.selectExpr(f"{item} AS src_file", f"size(array_except(array({listed}), header)) AS columns_absent")
+        yearly.accepted.selectExpr(f"{item} AS src_file", f"size({absent}) AS columns_absent")
         .join(per_file, "src_file", "left")
-        .join(run_report.modal_year_mismatch(regional).withColumnRenamed("n_mismatch", "year_mismatch"), "src_file", "left")
+        .join(run_report.modal_year_mismatch(regional), "src_file", "left")
+        .withColumnRenamed("n_mismatch", "year_mismatch")
         .unpivot("src_file", ["rows_read", "rows_regional", "year_mismatch", "columns_absent"], "name", "n")
     )
     return [

@@ -61,7 +61,7 @@ def publish_surveillance_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def archives_to_published_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the archives on, and return the published curve with the size of the run."""
     downloads, members = _archive_folder(spark, data_dir), Dataset(spark, data_dir).members
-    _, publication = surveillance_run.run_from_archives(spark, downloads, new_folder(spark, "published"), members)
+    publication = surveillance_run.run_from_archives(spark, downloads, new_folder(spark, "published"), members)
     return publication.curve_with_totals()
 
 

@@ -93,7 +93,8 @@ curve AS (
 states AS (SELECT DISTINCT uf FROM municipal_population),
 -- Probable cases of every municipality in every study week.
 municipal_weeks AS (
-    SELECT cod6, uf, populacao, study_weeks.*, count(src_file) AS n_cases, count(IF(evolucao = '2', 1, NULL)) AS n_deaths
+    SELECT cod6, uf, populacao, study_weeks.*, count(src_file) AS n_cases,
+           count(IF(evolucao = '2', 1, NULL)) AS n_deaths
     FROM municipal_population
     CROSS JOIN study_weeks
     LEFT JOIN (SELECT * FROM cases WHERE probable) ON id_mn_resi = cod6 AND sem_pri = epi_week
@@ -123,7 +124,8 @@ csv_cases AS (
         IF(list_contains(missing_tokens, value), NULL, value)
         FOR value IN [fields[list_position(header, upper(name))] FOR name IN listed]
     ]) AS form
-    FROM constants, (SELECT folder_id, file_name, header, unnest(body) AS fields FROM csv_files WHERE absent_column IS NULL)
+    FROM constants, (SELECT folder_id, file_name, header, unnest(body) AS fields
+                     FROM csv_files WHERE absent_column IS NULL)
 ),
 dated_csv_cases AS (
     SELECT

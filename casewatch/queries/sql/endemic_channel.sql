@@ -14,5 +14,6 @@ SELECT
         ELSE 'low'
     END AS channel_zone
 FROM (FROM municipal_weeks WHERE epi_year = (SELECT max(epi_year) FROM study_weeks)) now
-LEFT JOIN past ON past.cod6 = now.cod6 AND past.epi_year < now.epi_year AND past.week_no = least(now.week_no, weeks_in_year)
+LEFT JOIN past
+    ON past.cod6 = now.cod6 AND past.epi_year < now.epi_year AND past.week_no = least(now.week_no, weeks_in_year)
 GROUP BY now.cod6, now.epi_week, now.n_cases

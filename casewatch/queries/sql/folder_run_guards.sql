@@ -27,4 +27,5 @@ SELECT
         ELSE 'ok'
     END AS status,
     bad_file, bad_column, regional_rows AS n_regional, last_entry AS snapshot, mature_rows AS n_mature
-FROM (SELECT DISTINCT folder_id FROM yearly_files) LEFT JOIN headers USING (folder_id) LEFT JOIN counts USING (folder_id)
+FROM (SELECT DISTINCT folder_id FROM yearly_files)
+LEFT JOIN headers USING (folder_id) LEFT JOIN counts USING (folder_id)

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT cod6, epi_week, n_cases AS n, count(*) OVER earlier = 8 AND n >= 3 AND n > 2 * avg(n_cases) OVER earlier AS high
+    SELECT cod6, epi_week, n_cases AS n,
+           count(*) OVER earlier = 8 AND n >= 3 AND n > 2 * avg(n_cases) OVER earlier AS high
     FROM municipal_weeks
     WINDOW earlier AS (PARTITION BY cod6 ORDER BY epi_week ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
 )

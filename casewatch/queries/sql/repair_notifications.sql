@@ -5,7 +5,8 @@ WITH delivered AS (
     UNPIVOT (value FOR column_name IN (dt_notific, dt_sin_pri, dt_digita, dt_encerra, sem_pri, id_municip, id_mn_resi))
 ),
 spellings AS (
-    SELECT 'dt' AS kind, unnest([text, strftime(day, '%Y%m%d'), strftime(day, '%d/%m/%Y'), text || ' at some time']) AS spelt,
+    SELECT 'dt' AS kind,
+           unnest([text, strftime(day, '%Y%m%d'), strftime(day, '%d/%m/%Y'), text || ' at some time']) AS spelt,
            text AS meant
     FROM valid_days
     UNION ALL SELECT 'se', unnest([epi_week, epi_week[1:4] || '-' || epi_week[5:6]]), epi_week FROM valid_weeks

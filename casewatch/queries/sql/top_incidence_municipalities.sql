@@ -1,7 +1,8 @@
 SELECT
     uf,
     study_year AS epi_year,
-    (row_number() OVER (PARTITION BY uf, study_year ORDER BY count(*) / populacao DESC, count(*) DESC, cod6))::INT AS ranking,
+    (row_number() OVER (PARTITION BY uf, study_year
+                        ORDER BY count(*) / populacao DESC, count(*) DESC, cod6))::INT AS ranking,
     cod6,
     nome,
     count(*) AS n_cases,

@@ -24,9 +24,10 @@ _ENTRY = pa.schema({"relative_path": pa.string(), "is_file": pa.bool_(), "modifi
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder: path, relative_path, file_name, folder_id and modified_at.
+    """The files of a folder: path, relative_path, file_name, folder_id and modified_at.
 
-    Unlike Spark's `binaryFile` source this keeps zero-byte files. Sub-folders are walked by tasks.
+    Sub-folders named `name=value` belong to it and are walked by tasks; others, such as a backup,
+    do not. Unlike Spark's `binaryFile` source this keeps zero-byte files.
     """
     root = storage.qualified(spark, folder)
     if not storage.exists(root):
@@ -36,6 +37,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         return [
             {"relative_path": prefix + entry.base_name, "is_file": entry.is_file, "modified_at": entry.mtime}
             for entry in storage.children(f"{root}/{prefix}")
+            if entry.is_file or "=" in entry.base_name
         ]
 
     def files_among(found: list[dict]) -> Iterator[dict]:

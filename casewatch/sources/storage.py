@@ -16,6 +16,8 @@ from typing import BinaryIO
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from casewatch.errors import OccupiedOutputError
+
 BLOCK_BYTES = 1024 * 1024
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
@@ -63,6 +65,23 @@ def children(uri: str) -> list[fs.FileInfo]:
     return [entry for entry in entries if not entry.base_name.startswith((".", "_"))]
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless the path is unused or holds Spark's own part files, so that a mistyped output path loses nothing."""
+    uri = qualified(spark, path)
+    system, inner_path = locate(uri)
+    found = system.get_file_info(inner_path)
+    if found.is_file or (found.type == fs.FileType.Directory and not _holds_only_parts(uri)):
+        raise OccupiedOutputError(f"{path} holds something other than an earlier output.")
+
+
+def _holds_only_parts(uri: str) -> bool:
+    def is_part(entry: fs.FileInfo) -> bool:
+        name = entry.base_name
+        return name.startswith("part-") if entry.is_file else "=" in name and _holds_only_parts(f"{uri}/{name}")
+
+    return all(map(is_part, children(uri)))
+
+
 class StorageReadError(Exception):
     """The storage failed to deliver bytes. It is no OSError, so no decoder mistakes it for bad content."""
 

@@ -13,6 +13,7 @@ PLACEHOLDER = "is_placeholder"
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Store rows as a table, in place of any earlier one."""
+    storage.require_replaceable(rows.sparkSession, path)
     _overwrite(rows, path, partition_by, "static")
 
 

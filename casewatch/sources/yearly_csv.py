@@ -50,7 +50,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def read_yearly_files(spark: SparkSession, folder: str, strict: bool = False, multiline: bool = True) -> YearlyFiles:
-    """Read every yearly file below a folder into folder_id, src_file and the listed columns, all as text.
+    """Read every yearly file of a folder into folder_id, src_file and the listed columns, all as text.
 
     A file that lacks a required column gives no rows, or fails the read if `strict`. Pass
     `multiline=False` if no field holds a line break: Spark can then split one file over many tasks.

@@ -22,7 +22,8 @@ def start_extract(
     cases: DataFrame, members: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append arriving regional cases to a Parquet extract. It keeps no state."""
-    return start(regional_extract(cases, members).writeStream.format("parquet").option("path", str(path)), checkpoint, every)
+    writer = regional_extract(cases, members).writeStream.format("parquet").option("path", str(path))
+    return start(writer, checkpoint, every)
 
 
 def current_extract(spark: SparkSession, path: str) -> DataFrame:

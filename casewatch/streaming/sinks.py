@@ -62,8 +62,8 @@ class MergedTable:
 
     def follow(self, updates: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
         """Start merging the changed rows of a streaming aggregation."""
-        writer = updates.writeStream.outputMode("update")
-        return start(writer.foreachBatch(lambda rows, batch_id: self.apply(rows, batch_id, checkpoint)), checkpoint, every)
+        writer = updates.writeStream.foreachBatch(lambda rows, batch_id: self.apply(rows, batch_id, checkpoint))
+        return start(writer.outputMode("update"), checkpoint, every)
 
     def _with_part(self, spark: SparkSession, path: str) -> DataFrame:
         return read_table(spark, path, f"{self.schema}, {PART} string")

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 
 from casewatch.layout import CASE_SCHEMA, LISTED_COLUMNS
 
-CAPITAL, SUBURB, VILLAGE, SILENT_TOWN, SILENT_SPRING, UNCOUNTED = "110010", "120020", "120030", "120040", "120050", "130060"
+CAPITAL, SUBURB, VILLAGE = "110010", "120020", "120030"
+SILENT_TOWN, SILENT_SPRING, UNCOUNTED = "120040", "120050", "130060"
 FAR_CITY, FAR_TOWN, GHOST_TOWN, EMPTY_STATE_TOWN = "210010", "210020", "220030", "230040"
 
 _PLACES = [

@@ -14,7 +14,7 @@ from tests.builders import CAPITAL, FAR_CITY, FAR_TOWN, GHOST_TOWN, HEADER, SUBU
 PLACES = [CAPITAL] * 4 + [SUBURB, VILLAGE, UNCOUNTED, FAR_CITY, FAR_CITY, FAR_TOWN, GHOST_TOWN]
 ODD_PLACES = [f"{CAPITAL}7", f" {SUBURB}", f"\u00a0{builders.SILENT_TOWN}\n", f"{FAR_CITY}.0", "11001", "999999", " "]
 ODD_DATES = ["2025-02-30", "2025-1-05", "2025-01-5 ", "05/01/2025", "2025-01-05\n", "2925-01-05", "1677-09-21"]
-ODD_DATES += ["1677-09-22", "1950-06-01", "0000-00-00", "2025-01-05T10:00", "\uff12\uff10\uff12\uff15-01-05", "+025-01-05"]
+ODD_DATES += ["1677-09-22", "1950-06-01", "0000-00-00", "2025-01-05T10:00", "202５-01-05", "+025-01-05"]
 ODD_DATES += ["20250105", "20251305", "31/02/2025", "\t05/01/2025"]
 ODD_WEEKS = ["202453", "202053", "202500", "202554", "2025-7", "2025", "20251", "2025011", "202501\n", "167752", "20"]
 ODD_WEEKS += ["2025-07", "2024-53"]
@@ -96,7 +96,7 @@ def odd_files(cases: list[dict]) -> pa.Table:
             "CHIKBR26.csv": csv_of(cases[:50], [name for name in HEADER if name != "DT_DIGITA"]),
             "CHIKBR25 (1).csv": csv_of(cases[:20]),
         },
-        {"CHIKBR24.csv": csv_of(cases[:5], delimiter=";").partition("\n")[0], "CHIKBR23.csv": "", "CHIKBR25.csv": csv_of(cases[:5])},
+        {"CHIKBR24.csv": csv_of([], delimiter=";"), "CHIKBR23.csv": "", "CHIKBR25.csv": csv_of(cases[:5])},
         {"CHIKBR25.csv": csv_of(cases[:5]).replace("SEM_PRI", "sem_pri")},
         {"chikbr25.csv": csv_of(cases[:5]), "CHIKBR25.csv.part": '"cut', "notes.txt": "nothing"},
         {"CHIKBR25.csv": csv_of(elsewhere)},

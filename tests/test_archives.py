@@ -76,9 +76,9 @@ def test_the_latest_good_download_lands_and_a_rerun_changes_nothing(spark, tmp_p
 
 
 def test_plain_downloads_are_ordered_by_their_file_times(spark, tmp_path):
-    archives = write_files(tmp_path / "in", {f"{day}/CHIKBR25.csv.zip": zip_of({"a.csv": day}) for day in "abc"})
-    for day, seconds in zip("abc", [1e9, 1.2e9, 1.1e9]):
-        os.utime(archives / day / "CHIKBR25.csv.zip", (seconds, seconds))
+    archives = write_files(tmp_path / "in", {f"try={name}/CHIKBR25.csv.zip": zip_of({"a.csv": name}) for name in "abc"})
+    for name, seconds in zip("abc", [1e9, 1.2e9, 1.1e9]):
+        os.utime(archives / f"try={name}" / "CHIKBR25.csv.zip", (seconds, seconds))
     ingest_archives(spark, archives, tmp_path / "out", [2025]).check_complete()
     assert files_in(tmp_path / "out") == {"folder_id=0/CHIKBR25.csv": b"b"}
 

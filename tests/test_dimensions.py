@@ -37,7 +37,8 @@ def test_members_are_checked_against_a_population_file(spark, tmp_path):
 
 def test_a_population_file_serves_as_a_member_list_but_not_the_reverse(spark, tmp_path):
     write_files(tmp_path, {"figures.csv": FIGURES, "members.csv": "cod7,cod6,nome,uf\n"})
-    assert rows_of(read_dimension(spark, tmp_path / "figures.csv", MEMBER_COLUMNS))[1] == ("0100207", "010020", "Agua", "AA")
+    members = read_dimension(spark, tmp_path / "figures.csv", MEMBER_COLUMNS)
+    assert rows_of(members)[1] == ("0100207", "010020", "Agua", "AA")
     with pytest.raises(MissingColumnError, match="populacao"):
         read_dimension(spark, tmp_path / "members.csv", POPULATION_COLUMNS)
 

@@ -48,7 +48,8 @@ def test_study_period_ends_in_the_week_of_the_snapshot(snapshot, n_weeks, last):
 
 
 def test_month_ends_include_both_limits(evaluate):
-    ends = evaluate(lambda first: dates.month_ends(first, date(2024, 3, 31)), [date(2024, 1, 31), date(2024, 4, 1)], "date")
+    firsts = [date(2024, 1, 31), date(2024, 4, 1)]
+    ends = evaluate(lambda first: dates.month_ends(first, date(2024, 3, 31)), firsts, "date")
     assert list(ends.values()) == [[date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)], None]
 
 

@@ -25,7 +25,8 @@ def solved_page_rank(nodes: list, edges: list[tuple], damping: float = 0.85) ->
         flows[position[origin], position[destination]] += weight
     flows[flows.sum(axis=1) == 0] = 1
     moves = (flows / flows.sum(axis=1, keepdims=True)).T
-    return np.linalg.solve(np.eye(len(nodes)) - damping * moves, np.full(len(nodes), (1 - damping) / len(nodes))).tolist()
+    jumps = np.full(len(nodes), (1 - damping) / len(nodes))
+    return np.linalg.solve(np.eye(len(nodes)) - damping * moves, jumps).tolist()
 
 
 def test_components_of_chains_cycles_hubs_and_random_graphs(spark):

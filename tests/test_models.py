@@ -181,7 +181,7 @@ def test_forecasts_beat_repeating_the_last_known_week(spark, realistic):
     weeks = """SELECT uf, epi_week, sum(n_cases), lag(sum(n_cases), 2) OVER (PARTITION BY uf ORDER BY epi_week)
                FROM municipal_weeks GROUP BY uf, epi_week QUALIFY epi_week LIKE '2025%'"""
     assert_same_rows(rows_of(result.drop("forecast")), ask(realistic, weeks).fetchall())
-    errors = result.selectExpr("sum(abs(forecast - n_actual)) AS model", "sum(abs(n_naive - n_actual)) AS naive").first()
+    errors = result.selectExpr("sum(abs(forecast - n_actual)) model", "sum(abs(n_naive - n_actual)) naive").first()
     assert errors.model < 0.9 * errors.naive
 
 

@@ -68,7 +68,8 @@ def test_cutting_the_extract_shuffles_no_case(data, plan_of):
 
 
 def test_study_weeks_are_pushed_down_to_the_scan(spark, data, plan_of):
-    assert re.search(r"PushedFilters: .*In\(sem_pri", plan_of(QUERIES["weekly_trend"](spark, data.data_dir), "formatted"))
+    plan = plan_of(QUERIES["weekly_trend"](spark, data.data_dir), "formatted")
+    assert re.search(r"PushedFilters: .*In\(sem_pri", plan)
 
 
 def test_copies_are_merged_before_they_are_shuffled(data, plan_of):

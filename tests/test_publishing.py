@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from casewatch.errors import EmptyExtractError, MissingColumnError, NoMatureCasesError
+from casewatch.errors import EmptyExtractError, MissingColumnError, NoMatureCasesError, OccupiedOutputError
 from casewatch.operators.delay import CurveRules
 from casewatch.operators.extract import EXTRACT_COLUMNS, regional_extract
 from casewatch.plans.publish import publish_curve, publish_extract
@@ -39,7 +39,7 @@ ID_MN_RESI,ID_MUNICIP,SEM_PRI,NU_ANO,DT_DIGITA,DT_SIN_PRI,CS_RACA
 
 @pytest.fixture(scope="module")
 def output(tmp_path_factory):
-    return write_files(tmp_path_factory.mktemp("out"), {f"{EXTRACT_FOLDER}/earlier.csv": "CS_RACA\nstale\n"})
+    return write_files(tmp_path_factory.mktemp("out"), {f"{EXTRACT_FOLDER}/part-earlier.csv": "CS_RACA\nstale\n"})
 
 
 @pytest.fixture(scope="module")
@@ -99,22 +99,32 @@ def test_the_report_accounts_for_every_file(publication):
     ],
 )
 def test_a_failed_check_leaves_the_old_outputs(spark, tmp_path, members, row, error):
-    old = {f"{EXTRACT_FOLDER}/old.csv": b"extract", f"{CURVE_FOLDER}/old.csv": b"curve"}
+    old = {f"{EXTRACT_FOLDER}/part-0.csv": b"extract", f"{CURVE_FOLDER}/part-0.csv": b"curve"}
     output = write_files(tmp_path / "out", old)
     with pytest.raises(error):
         run_from_files(spark, write_files(tmp_path / "in", {"CHIKBR25.csv": csv_of([row])}), output, members)
     assert files_in(output) == old
 
 
+@pytest.mark.parametrize("target", [".", "folder_id=1", "folder_id=1/CHIKBR25.csv"])
+def test_an_output_path_that_holds_other_files_is_not_overwritten(spark, tmp_path, target):
+    write_files(tmp_path, {"folder_id=1/CHIKBR25.csv": "precious"})
+    with pytest.raises(OccupiedOutputError):
+        publish_curve(cases_frame(spark, [case(delay=120)]), tmp_path / target)
+    assert files_in(tmp_path) == {"folder_id=1/CHIKBR25.csv": b"precious"}
+
+
 def test_published_values_read_back_unchanged(spark, tmp_path, members):
-    values = [" padded ", "a,b", '"', 'say "hi"', "\\", '\\"', "two\nlines", "two\r\nlines", "ends\r", "#", "São", "007"]
+    values = [" padded ", "a,b", '"', 'say "hi"', "\\", '\\"', "#", "São", "007"]
+    values += ["two\nlines", "two\r\nlines", "ends\r"]
     published = publish_extract(cases_frame(spark, [case(nu_ano=value) for value in values]), members, tmp_path)
     assert sorted(row["NU_ANO"] for row in read_published(tmp_path)) == sorted(values)
     assert rows_of(published, "nu_ano") == sorted(zip(values))
 
 
 def test_optional_columns_may_be_absent_and_required_ones_may_not(spark, members):
-    narrow = spark.createDataFrame([(CAPITAL, CAPITAL, "2025", "2025")], ["ID_MUNICIP", "ID_MN_RESI", "SEM_PRI", "NU_ANO"])
+    header = ["ID_MUNICIP", "ID_MN_RESI", "SEM_PRI", "NU_ANO"]
+    narrow = spark.createDataFrame([(CAPITAL, CAPITAL, "2025", "2025")], header)
     extract = regional_extract(narrow.withColumn("FEBRE", F.lit("NA")), members)
     assert extract.columns == list(EXTRACT_COLUMNS)
     assert rows_of(extract, "febre", "mialgia", "ano_epi", "se") == [(None, None, "2025", None)]

@@ -1,5 +1,6 @@
-"""Every query with an exact result equals its plain SQL statement."""
+"""Every query with an exact result equals its plain SQL statement, on sample, odd and nearly empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from tests.comparing import assert_matches_sql
 from tests.odd_tables import write_odd_tables
 
 STATEMENTS = sql.statements()
+WITHOUT_HISTORY = ["no cases", "five weeks"]
 # The queries that generate rows of their own, or that lean on a history or a curve.
 NEEDING_HISTORY = [
     "comorbidity_risk",
@@ -31,24 +33,42 @@ NEEDING_HISTORY = [
     "truncation_adjusted_curve",
     "weekly_trend",
 ]
+COMPARISONS = [
+    *((name, tables) for name in STATEMENTS for tables in ("sample", "odd")),
+    *((name, tables) for name in NEEDING_HISTORY for tables in WITHOUT_HISTORY),
+]
+
+
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory, sample_data, odd_data) -> dict:
+    return {
+        "sample": sample_data / "sf0.01",
+        "odd": odd_data,
+        "no cases": write_odd_tables(tmp_path_factory.mktemp("empty"), 0, date(2021, 2, 3)),
+        "five weeks": write_odd_tables(tmp_path_factory.mktemp("young"), 300, date(2021, 2, 3), max_age=40),
+    }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected comparisons, running side by side, since one small query keeps only one core busy."""
 
+    def compare(name: str, tables: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, str(folders[tables])), STATEMENTS[name], folders[tables])
 
-@pytest.fixture(scope="module", params=[0, 300], ids=["no cases", "five weeks"])
-def young_data(request, tmp_path_factory) -> str:
-    return str(write_odd_tables(tmp_path_factory.mktemp("young"), request.param, date(2021, 2, 3), max_age=40))
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(params["name"], params["tables"]): pool.submit(compare, **params) for params in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", NEEDING_HISTORY)
-def test_query_matches_its_statement_without_history(spark, young_data, name):
-    assert_matches_sql(QUERIES[name](spark, young_data), STATEMENTS[name], young_data)
+@pytest.mark.parametrize(("name", "tables"), COMPARISONS)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
+@pytest.mark.parametrize("tables", WITHOUT_HISTORY)
 @pytest.mark.parametrize("name", ["national_delay_curve", "update_delay_curve_after_refresh"])
-def test_publishing_a_curve_fails_without_history(spark, young_data, name):
+def test_publishing_a_curve_fails_without_history(spark, folders, name, tables):
     with pytest.raises(NoMatureCasesError):
-        QUERIES[name](spark, young_data)
+        QUERIES[name](spark, str(folders[tables]))

@@ -89,7 +89,8 @@ def test_whole_run(spark, tmp_path, folder, winners):
         pq.read_schema(folder / "notifications.parquet"),
     )
     members = pq.read_table(folder / "region_members.parquet")
-    database = connect(write_tables(tmp_path, notifications=cases, region_members=members, municipal_population=POPULATION))
+    write_tables(tmp_path, notifications=cases, region_members=members, municipal_population=POPULATION)
+    database = connect(tmp_path)
     curve, extract = (database.sql(sql.statements()[name]) for name in ("national_delay_curve", "regional_extract"))
     sizes = (len(accepted), len(records), len(extract.fetchall()))
     published = rows_of(ingestion.archives_to_published_outputs(spark, str(folder)))

@@ -61,9 +61,9 @@ def test_a_file_longer_than_one_batch_is_decoded_whole(spark, tmp_path):
     assert rows_of(counts) == [("1", n_records - 1), ("2", 1)]
 
 
-def test_only_yearly_names_are_read_wherever_they_lie(spark, tmp_path):
-    read = ["CHIKBR25.csv", "CHIKBR25 (1)+50%[é].csv", "folder_id=4/CHIKBR25.csv", "folder_id=5/old copy/CHIKBR25.csv"]
-    ignored = ["chikbr25.csv", "CHIKBR25.CSV", "CHIKBR25.csv.part", "_staging/CHIKBR25.csv"]
+def test_only_yearly_names_in_labelled_folders_are_read(spark, tmp_path):
+    read = ["CHIKBR25.csv", "CHIKBR25 (1)+50%[é].csv", "folder_id=4/CHIKBR25.csv", "folder_id=5/copy=a b/CHIKBR25.csv"]
+    ignored = ["chikbr25.csv", "CHIKBR25.CSV", "CHIKBR25.csv.part", "_staging/CHIKBR25.csv", "backup/CHIKBR25.csv"]
     write_files(tmp_path, {name: csv_of([case(febre=name)]) for name in read + ignored})
     assert rows_of(read_yearly_files(spark, tmp_path).cases, "febre", "folder_id") == sorted(zip(read, [0, 0, 4, 5]))
 
@@ -101,7 +101,8 @@ def test_landing_again_replaces_the_table_even_by_nothing(spark, tmp_path):
 
 def test_a_packed_name_cannot_leave_its_folder(spark, tmp_path):
     packed = spark.createDataFrame(
-        [(1, 1, "CHIKBR/../../../../outside.csv", b"x")], "file_id long, folder_id long, file_name string, content binary"
+        [(1, 1, "CHIKBR/../../../../outside.csv", b"x")],
+        "file_id long, folder_id long, file_name string, content binary"
     )
     with pytest.raises(Exception, match="not a file name"):
         unpack_yearly_files(packed, tmp_path / "inside")
