@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from casewatch.layout import LISTED_COLUMNS
 from casewatch.operators.columns import blank_missing
-from casewatch.sources.files import beside, inspect_files, open_each, spread
+from casewatch.sources.files import beside, inspect_files, open_each, source_columns, spread
 from casewatch.sources.stored_tables import PLACEHOLDER, without_placeholders
 
 RECORDS_PER_BATCH = 5_000
@@ -72,7 +72,7 @@ def decode_cases(
     Absent fields and missing values are null. `unwrap` opens the CSV within a file's bytes. With
     `placeholders`, a file without records gives one row that is marked as a `PLACEHOLDER`.
     """
-    source = files.select(*keys, "content" if "content" in files.columns else "path")
+    source = files.select(*keys, *source_columns(files.columns))
     decoded = pa.schema({**dict.fromkeys(columns, pa.string()), PLACEHOLDER: pa.bool_()})
     placeholder = (*[None] * len(columns), True)
 
@@ -88,7 +88,7 @@ def decode_cases(
                 numbers, rows = zip(*chunk)
                 yield beside(batch.select(keys).take(list(numbers)), pa.record_batch(list(zip(*rows)), schema=decoded))
 
-    schema = StructType(source.schema.fields[:-1] + from_arrow_schema(decoded).fields)
+    schema = StructType(source.schema.fields[: len(keys)] + from_arrow_schema(decoded).fields)
     cases = blank_missing(spread(source).mapInArrow(decode, schema), columns)
     return cases if placeholders else without_placeholders(cases)
 

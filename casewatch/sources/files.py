@@ -1,7 +1,8 @@
 """File tables: DataFrames with one row per file, whose bytes are opened inside tasks.
 
 A file table names its files in a `path` column, or carries them in a `content` column, as a table
-of packed downloads does. Everything that takes a file table accepts both.
+of packed downloads does. Everything that takes a file table accepts both. With `start`, `end` and
+`prefix` columns, a row stands for the prefix followed by that range of the file at its path.
 """
 
 import io
@@ -20,11 +21,12 @@ from casewatch.sources import storage
 # Files that lie in no folder_id=<n> folder belong to this one.
 DEFAULT_FOLDER_ID = 0
 
-_ENTRY = pa.schema({"relative_path": pa.string(), "is_file": pa.bool_(), "modified_at": pa.timestamp("us")})
+# A folder's entry has no size.
+_ENTRY = pa.schema({"relative_path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder: path, relative_path, file_name, folder_id and modified_at.
+    """The files of a folder: path, relative_path, file_name, folder_id, size and modified_at.
 
     Sub-folders named `name=value` belong to it and are walked by tasks; others, such as a backup,
     do not. Unlike Spark's `binaryFile` source this keeps zero-byte files.
@@ -35,14 +37,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def entries(prefix: str) -> list[dict]:
         return [
-            {"relative_path": prefix + entry.base_name, "is_file": entry.is_file, "modified_at": entry.mtime}
+            {"relative_path": prefix + entry.base_name, "size": entry.size, "modified_at": entry.mtime}
             for entry in storage.children(f"{root}/{prefix}")
             if entry.is_file or "=" in entry.base_name
         ]
 
     def files_among(found: list[dict]) -> Iterator[dict]:
         for entry in found:
-            yield from [entry] if entry["is_file"] else files_among(entries(entry["relative_path"] + "/"))
+            yield from files_among(entries(entry["relative_path"] + "/")) if entry["size"] is None else [entry]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,6 +56,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         "relative_path",
         F.substring_index("relative_path", "/", -1).alias("file_name"),
         F.coalesce(path_label("folder_id").try_cast("bigint"), F.lit(DEFAULT_FOLDER_ID)).alias("folder_id"),
+        "size",
         "modified_at",
     )
 
@@ -65,7 +68,7 @@ def path_label(name: str) -> Column:
 
 def spread(files: DataFrame) -> DataFrame:
     """Deal listed files out to all cores. Their rows are so small that Spark would give one task all."""
-    return files if "content" in files.columns else files.repartition(task_count(files.sparkSession), "path")
+    return files if "content" in files.columns else files.repartition(task_count(files.sparkSession))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -75,12 +78,29 @@ def task_count(spark: SparkSession) -> int:
 
 def open_each(batch: pa.RecordBatch) -> Iterator[BinaryIO]:
     """Inside a task: the bytes of each file in a batch of a file table, one open stream at a time."""
-    packed = "content" in batch.schema.names
-    for source in batch["content" if packed else "path"]:
-        with io.BytesIO(source.as_py()) if packed else storage.open_to_read(source.as_py()) as stream:
+    sources = batch.select(source_columns(batch.schema.names))
+    for index in range(batch.num_rows):
+        with _open(**sources.slice(index, 1).to_pylist()[0]) as stream:
             yield stream
 
 
+def source_columns(columns: list[str]) -> list[str]:
+    """Those columns of a file table that say where its bytes are."""
+    return [name for name in columns if name in ("content", "path", "start", "end", "prefix")]
+
+
+def _open(
+    content: bytes | None = None, path: str = "", start: int = 0, end: int | None = None, prefix: bytes = b""
+) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    if end is None:
+        return storage.open_to_read(path)
+    with storage.open_to_read(path) as stream:
+        stream.seek(start)
+        return io.BytesIO(prefix + stream.read(end - start))
+
+
 def inspect_files(files: DataFrame, inspect: Callable[[BinaryIO], dict], findings: pa.Schema) -> DataFrame:
     """Add to each file the `findings` columns that `inspect` reads from its bytes, and drop `content`."""
     kept = [field for field in files.schema if field.name != "content"]

@@ -15,11 +15,14 @@ from casewatch.errors import MissingColumnError, MissingInputError
 from casewatch.functions.text import is_yearly_file, present_sql, string_array
 from casewatch.layout import FILE_PREFIX, FILE_SUFFIX, LISTED_COLUMNS, REQUIRED_COLUMNS, text_schema
 from casewatch.operators.columns import record_fields
-from casewatch.sources.csv_text import with_headers
+from casewatch.sources.csv_pieces import split_into_pieces
+from casewatch.sources.csv_text import decode_cases, with_headers
 from casewatch.sources.files import list_files, unpack_files
 from casewatch.workspace import broadcast_if_small, materialize
 
 FILE_PATTERN = f"{FILE_PREFIX}*{FILE_SUFFIX}"
+SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
+PIECE_BYTES = 32 * 1024 * 1024
 
 log = logging.getLogger(__name__)
 
@@ -49,20 +52,24 @@ def check_headers(files: DataFrame) -> DataFrame:
     return headed.withColumn("absent_column", F.get(F.array_except(required, "header"), 0))
 
 
-def read_yearly_files(spark: SparkSession, folder: str, strict: bool = False, multiline: bool = True) -> YearlyFiles:
+def read_yearly_files(
+    spark: SparkSession, folder: str, strict: bool = False, multiline: bool = True, split_above: int = SPLIT_ABOVE_BYTES
+) -> YearlyFiles:
     """Read every yearly file of a folder into folder_id, src_file and the listed columns, all as text.
 
-    A file that lacks a required column gives no rows, or fails the read if `strict`. Pass
-    `multiline=False` if no field holds a line break: Spark can then split one file over many tasks.
+    A file that lacks a required column gives no rows, or fails the read if `strict`. A file larger
+    than `split_above` bytes is cut into pieces for many tasks. Pass `multiline=False` if no field
+    holds a line break: Spark then splits large files itself, which saves a pass over them.
     """
     files = materialize(check_headers(list_files(spark, folder)))
-    is_rejected = F.col("absent_column").isNotNull()
+    is_accepted = F.col("absent_column").isNull()
     found = files.agg(
         F.count("*").alias("n_files"),
-        F.count_if(is_rejected).alias("n_rejected"),
-        F.min(F.when(is_rejected, F.struct("relative_path", "absent_column"))).alias("first_rejected"),
-        F.max(F.when(is_rejected, 0).otherwise(F.size("header"))).alias("width"),
+        F.count("absent_column").alias("n_rejected"),
+        F.min(F.when(~is_accepted, F.struct("relative_path", "absent_column"))).alias("first_rejected"),
+        F.max(F.when(is_accepted, F.size("header")).otherwise(0)).alias("width"),
         F.max(F.size(F.split("relative_path", "/"))).alias("depth"),
+        F.max("size").alias("largest"),
     ).first()
     if found.n_files == 0:
         raise MissingInputError(f"No file in {folder} matches {FILE_PATTERN}.")
@@ -72,20 +79,13 @@ def read_yearly_files(spark: SparkSession, folder: str, strict: bool = False, mu
             raise MissingColumnError(f"{problem}.")
         log.warning("%d of %d files are rejected; for one, %s.", found.n_rejected, found.n_files, problem)
 
-    # The last parts of a path identify a file, however its storage spells the scheme and host.
-    layouts = files.where(~is_rejected).select(
-        F.substring_index("path", "/", -found.depth - 1).alias("file_key"),
-        "folder_id",
-        F.col("file_name").alias("src_file"),
-        _positions(F.col("header")).alias("positions"),
-        "starts_blank",
-    )
-    records = _scan_fields(spark, folder, found.width, found.depth + 1, multiline)
-    # Spark may skip a leading empty line in place of the header, and then delivers the header as a record.
-    is_header = F.expr(f"starts_blank AND {_value_at('positions[0]')} <=> '{LISTED_COLUMNS[0].upper()}'")
-    placed = records.join(broadcast_if_small(layouts, found.n_files), "file_key").where(~is_header)
-    record = F.expr(f"transform(transform(positions, at -> {_value_at('at')}), text -> {present_sql('text')})")
-    cases = placed.withColumn("record", record).selectExpr("folder_id", "src_file", *record_fields(LISTED_COLUMNS))
+    accepted = files.where(is_accepted).withColumnRenamed("file_name", "src_file")
+    scan_limit = split_above if multiline else found.largest
+    records = _scan_fields(spark, folder, found.width, multiline, scan_limit)
+    cases = _arrange(records, broadcast_if_small(accepted, found.n_files), found.depth)
+    if found.largest > scan_limit:
+        pieces = split_into_pieces(accepted.where(F.col("size") > scan_limit), min(split_above, PIECE_BYTES))
+        cases = cases.union(decode_cases(pieces, ["folder_id", "src_file"]))
     return YearlyFiles(files, cases)
 
 
@@ -95,20 +95,8 @@ def unpack_yearly_files(files: DataFrame, folder: str) -> None:
     unpack_files(yearly, folder, F.format_string("folder_id=%d/file_id=%d", "folder_id", "file_id"))
 
 
-def _positions(header: Column) -> Column:
-    """Where each listed column first stands in a header, counted from 0; -1 if nowhere."""
-    wanted = string_array(name.upper() for name in LISTED_COLUMNS)
-    return F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
-
-
-def _value_at(position: str) -> str:
-    """SQL for one of a record's `fields`, without the line end that may cling to the last."""
-    field, following = f"get(fields, {position})", f"get(fields, {position} + 1)"
-    return rf"IF(endswith({field}, '\r') AND {following} IS NULL, left({field}, length({field}) - 1), {field})"
-
-
-def _scan_fields(spark: SparkSession, folder: str, width: int, key_parts: int, multiline: bool) -> DataFrame:
-    """Each record after a header, as its file_key and an array of `fields`."""
+def _scan_fields(spark: SparkSession, folder: str, width: int, multiline: bool, max_bytes: int) -> DataFrame:
+    """Each record after the header of the files up to a size, as its file's `url` and an array of `fields`."""
     names = [f"field_{number}" for number in range(width + 1)]
     # Left to detect line ends, Spark rewrites those inside quotes and trips over files that mix
     # them. So LF ends a record, and `_value_at` cuts the CR of a CRLF from the record's last field.
@@ -122,8 +110,36 @@ def _scan_fields(spark: SparkSession, folder: str, width: int, key_parts: int, m
         recursiveFileLookup=True,
         pathGlobFilter=FILE_PATTERN,
     )
-    encoded_key = F.substring_index("_metadata.file_path", "/", -key_parts)
-    return scan.where("NOT field_0 <=> '\\r'").select(
-        F.url_decode(F.replace(encoded_key, F.lit("+"), F.lit("%2B"))).alias("file_key"),
-        F.expr(f"array({', '.join(names)}) AS fields"),
+    return (
+        scan.where(F.col("_metadata.file_size") <= max_bytes)
+        .where(~F.col("field_0").eqNullSafe("\r"))
+        .selectExpr("_metadata.file_path AS url", f"array({', '.join(names)}) AS fields")
+    )
+
+
+def _arrange(records: DataFrame, files: DataFrame, depth: int) -> DataFrame:
+    """Put the fields of each record in the order of the listed columns, by the header of its file."""
+    # The last parts of a path identify a file, however its storage spells the scheme and host.
+    listed_tail, scanned_tail = (F.substring_index(name, "/", -depth - 1) for name in ("path", "url"))
+    same_file = F.url_decode(F.replace(scanned_tail, F.lit("+"), F.lit("%2B"))) == listed_tail
+    # Spark may skip a leading empty line in place of the header, and then delivers the header as a record.
+    is_header = F.expr(f"starts_blank AND {_value_at('positions[0]')} <=> '{LISTED_COLUMNS[0].upper()}'")
+    record = F.expr(f"transform(transform(positions, at -> {_value_at('at')}), text -> {present_sql('text')})")
+    return (
+        records.join(files.withColumn("positions", _positions(F.col("header"))), same_file)
+        .where(~is_header)
+        .withColumn("record", record)
+        .selectExpr("folder_id", "src_file", *record_fields(LISTED_COLUMNS))
     )
+
+
+def _positions(header: Column) -> Column:
+    """Where each listed column first stands in a header, counted from 0; -1 if nowhere."""
+    wanted = string_array(name.upper() for name in LISTED_COLUMNS)
+    return F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
+
+
+def _value_at(position: str) -> str:
+    """SQL for one of a record's `fields`, without the line end that may cling to the last."""
+    field, following = f"get(fields, {position})", f"get(fields, {position} + 1)"
+    return rf"IF(endswith({field}, '\r') AND {following} IS NULL, left({field}, length({field}) - 1), {field})"

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from casewatch.errors import MissingColumnError, MissingInputError
 from casewatch.layout import MISSING_TOKENS, REQUIRED_COLUMNS
@@ -15,7 +16,7 @@ from tests.comparing import in_order, rows_of
 
 REQUIRED = [name.upper() for name in REQUIRED_COLUMNS]
 ONE_LINE_VALUES = ["007", " padded ", "a,b", 'say "hi"', '"', "\\", '\\"', "#", "São", "NA", "na", "", "\t", "null"]
-BROKEN_LINE_VALUES = ["two\nlines", "two\r\nlines", "\n", "gap\n\ngap", "cr\rinside"]
+BROKEN_LINE_VALUES = ["two\nlines", "two\r\nlines", "\n", "gap\n\ngap", "cr\rinside", ',\n",', '\n""\n']
 
 
 def random_file(draw: random.Random, values: list[str]) -> tuple[str, list[tuple]]:
@@ -40,18 +41,23 @@ def random_file(draw: random.Random, values: list[str]) -> tuple[str, list[tuple
     return draw.choice([text, text.rstrip("\r\n")]), expected
 
 
-@pytest.mark.parametrize("reader", ["whole files", "split files", "inside tasks"])
-def test_any_layout_and_dialect_reads_back_exactly(spark, tmp_path, reader):
+@pytest.mark.parametrize("options", [{}, {"multiline": False}, {"split_above": 900}, {"split_above": 11}], ids=str)
+def test_any_layout_and_dialect_reads_back_exactly(spark, tmp_path, options):
     draw, expected = random.Random(7), []
     for number in range(120):
-        text, records = random_file(draw, ONE_LINE_VALUES + ([] if reader == "split files" else BROKEN_LINE_VALUES))
+        text, records = random_file(draw, ONE_LINE_VALUES + ([] if "multiline" in options else BROKEN_LINE_VALUES))
         write_files(tmp_path, {f"folder_id={number % 3}/CHIKBR{number}.csv": text})
         expected += [(number % 3, f"CHIKBR{number}.csv", *record) for record in records]
-    if reader == "inside tasks":
-        cases = decode_cases(list_files(spark, tmp_path), ["folder_id", "file_name"])
-    else:
-        cases = read_yearly_files(spark, tmp_path, multiline=reader == "whole files").cases
-    assert rows_of(cases) == in_order(expected)
+    assert rows_of(read_yearly_files(spark, tmp_path, **options).cases) == in_order(expected)
+
+
+def test_one_large_file_is_shared_among_tasks_even_with_stray_quotes(spark, tmp_path):
+    spelt = {'5" tall': '5" tall', '"1,2,3,4,x\n1,2,3,4,""x"",\n"': '1,2,3,4,x\n1,2,3,4,"x",\n', "plain": "plain"}
+    fields = random.Random(2).choices(list(spelt), k=3000)
+    lines = [",".join([*REQUIRED, "FEBRE"]), *(f"{number},,,,{field}" for number, field in enumerate(fields))]
+    cases = read_yearly_files(spark, write_files(tmp_path, {"CHIKBR25.csv": "\n".join(lines)}), split_above=200).cases
+    assert rows_of(cases, "id_municip", "febre") == sorted((str(at), spelt[field]) for at, field in enumerate(fields))
+    assert cases.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(fields) / 3
 
 
 def test_a_file_longer_than_one_batch_is_decoded_whole(spark, tmp_path):
