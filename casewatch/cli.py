@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.errors import CaseDataError
-from casewatch.functions.dates import DATE_FORMATS
+from casewatch.functions.dates import checked_format
 from casewatch.functions.measures import mebibytes
-from casewatch.layout import EXPECTED_YEARS
+from casewatch.layout import EXPECTED_YEARS, FORM_COLUMNS
 from casewatch.operators import file_checks
 from casewatch.operators.delay import DEFAULT_RULES, CurveRules
 from casewatch.operators.places import require_unique_codes
@@ -55,8 +55,9 @@ def check(arguments: argparse.Namespace) -> None:
 
 
 def land(arguments: argparse.Namespace) -> None:
-    """Combine yearly CSV files into one Parquet case table."""
-    landed = land_cases(_spark(), arguments.landing, arguments.table, arguments.strict, arguments.multiline)
+    """Combine yearly CSV files into one Parquet case table, with all the columns that the named queries use."""
+    options = {"columns": FORM_COLUMNS, "strict": arguments.strict, "multiline": arguments.multiline}
+    landed = land_cases(_spark(), arguments.landing, arguments.table, **options)
     _print("Rejected files", landed.rejected)
 
 
@@ -102,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     curve.add_argument("--maturity", type=int, default=DEFAULT_RULES.maturity, help="days until a cohort counts")
     curve.add_argument("--max-delay", type=int, default=DEFAULT_RULES.max_delay, help="the longest delay, in days")
     curve.add_argument("--snapshot", type=date.fromisoformat, help="YYYY-MM-DD, in place of the latest entry")
-    curve.add_argument("--date-format", choices=DATE_FORMATS, help="a format to accept beside YYYY-MM-DD")
+    curve.add_argument("--date-format", type=checked_format, help="such as DD/MM/YYYY, accepted beside YYYY-MM-DD")
 
     parser = argparse.ArgumentParser(prog="casewatch", description=__doc__)
     commands = parser.add_subparsers(required=True)

@@ -1,5 +1,7 @@
 """Strict parsing of the form's dates."""
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -10,12 +12,7 @@ from pyspark.sql import functions as F
 EARLIEST_DATE = "1677-09-22"
 LATEST_DATE = "2262-04-11"
 
-# The other ways in which exports write a date: the shape of the text, and its parts in the usual order.
-DATE_FORMATS = {
-    "YYYYMMDD": (r"(\d{4})(\d{2})(\d{2})", "$1-$2-$3"),
-    "DD/MM/YYYY": (r"(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1"),
-    "YYYY-MM-DDThh:mm:ss": (r"(\d{4}-\d{2}-\d{2})[T ]\d{2}:\d{2}:\d{2}", "$1"),
-}
+ISO_FORMAT = "YYYY-MM-DD"
 
 
 def looks_like_date(text: Column) -> Column:
@@ -28,11 +25,29 @@ def valid_date(text: Column) -> Column:
     return F.when(looks_like_date(text) & text.between(EARLIEST_DATE, LATEST_DATE), text.try_cast("date"))
 
 
-def parse_date(text: Column, date_format: str) -> Column:
-    """The valid date that the text names in one of the `DATE_FORMATS`, or null."""
-    shape, as_iso = DATE_FORMATS[date_format]
-    whole = rf"\A{shape}\z"
-    return F.when(text.rlike(whole), valid_date(F.regexp_replace(text, whole, as_iso)))
+def parse_date(text: Column, formats: Sequence[str]) -> Column:
+    """The valid date that possibly padded text names in any of these formats, or null.
+
+    A format is spelt with YYYY, MM and DD, as in "DD/MM/YYYY". A time in it, spelt with hh, mm and ss, is ignored.
+    """
+    shapes = [re.sub("YYYY|MM|DD|hh|mm|ss", _digits, re.escape(checked_format(spelt))) for spelt in formats]
+    parts = [part for spelt in formats for part in re.findall("YYYY|MM|DD", spelt)]
+    # Only one format can match, and the groups of all the others are empty.
+    groups = ("".join(f"${at}" for at, part in enumerate(parts, 1) if part == name) for name in ISO_FORMAT.split("-"))
+    any_shape = rf"(?sU)\A\s*(?:{'|'.join(shapes)})\s*\z|\A.*"
+    return valid_date(F.regexp_replace(text, any_shape, "-".join(groups)))
+
+
+def checked_format(spelt: str) -> str:
+    """A format for `parse_date`, if it names the year, the month and the day once each."""
+    if sorted(re.findall("YYYY|MM|DD", spelt)) != ["DD", "MM", "YYYY"]:
+        raise ValueError(f"The date format {spelt} must hold YYYY, MM and DD once each.")
+    return spelt
+
+
+def _digits(part: re.Match) -> str:
+    digits = f"[0-9]{{{len(part[0])}}}"
+    return f"({digits})" if part[0].isupper() else digits
 
 
 def date_literal(day: date | None) -> Column:

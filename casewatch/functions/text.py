@@ -34,14 +34,11 @@ def is_digits(text: Column, length: int) -> Column:
     return text.rlike(rf"\A[0-9]{{{length}}}\z")
 
 
-def strip(text: Column) -> Column:
-    """The text without outer white space of any kind. Spark's `trim` removes only spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
-
-
 def normalize_code(code: Column) -> Column:
     """The six-character form of a municipality code given as text or number, padded or seven digits long."""
-    return F.substring(strip(code.cast("string")), 1, 6)
+    # Spark's `trim` would leave tabs, line breaks and no-break spaces.
+    stripped = F.regexp_replace(code.cast("string"), r"(?U)\A\s+|\s+\z", "")
+    return F.substring(stripped, 1, 6)
 
 
 def in_region(code: Column, member_codes: Iterable[str]) -> Column:

@@ -51,10 +51,18 @@ def fit_gamma_prior(counts: np.ndarray, people: np.ndarray) -> tuple[float, floa
     def log_likelihood(parameters: np.ndarray) -> float:
         shape, mean_risk = np.exp(parameters)
         odds = mean_risk * people / shape
-        arrangements = times @ [math.lgamma(n + shape) - math.lgamma(n + 1) - math.lgamma(shape) for n in distinct]
+        arrangements = times @ [_log_gamma_ratio(n + 1, shape - 1) - math.lgamma(shape) for n in distinct]
         return arrangements - shape * np.log1p(odds).sum() - counts @ np.log1p(1 / odds)
 
     low, high = np.log(SHAPE_RANGE)
     starts = [(log_shape, math.log(overall_risk)) for log_shape in np.linspace(low, high, 24)]
     shape, mean_risk = np.exp(maximize(log_likelihood, starts, (low, -np.inf), (high, np.inf)))
     return shape, shape / mean_risk
+
+
+def _log_gamma_ratio(base: float, step: float) -> float:
+    """lgamma(base + step) - lgamma(base). For a large base the two would cancel, so Stirling's series takes over."""
+    if base < 1000:
+        return math.lgamma(base + step) - math.lgamma(base)
+    top = base + step
+    return (top - 0.5) * math.log1p(step / base) + step * (math.log(base) - 1) + (1 / top - 1 / base) / 12

@@ -19,14 +19,15 @@ def first_deliveries(cases: DataFrame) -> DataFrame:
     Missing values are null in the result, since copies may spell them differently. Copies are
     merged inside each task, so a record repeated very often is shuffled only once per task.
     """
-    fields = [name for name in cases.columns if name not in ("src_file", "n_copies")]
+    origin = [name for name in ("src_file", "folder_id") if name in cases.columns]
+    fields = [name for name in cases.columns if name not in (*origin, "n_copies")]
     return (
-        cases.groupBy("src_file", as_record(fields))
+        cases.groupBy(*origin, as_record(fields))
         .agg(F.count("*").alias("n_copies"))
         # The minimum of a text is found by sorting, and a leading hash settles almost every comparison.
         .groupBy(F.xxhash64("record"), "record")
-        .agg(F.min(F.struct("src_file", "n_copies")).alias("first"))
-        .selectExpr("first.src_file", *record_fields(fields), "first.n_copies")
+        .agg(F.min(F.struct(*origin, "n_copies")).alias("first"))
+        .selectExpr(*(f"first.{name}" for name in origin), *record_fields(fields), "first.n_copies")
     )
 
 

@@ -1,36 +1,36 @@
 """Respelling the dates, weeks and place codes whose meaning is plain but which exact tests would lose."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.functions.dates import DATE_FORMATS, iso_date, looks_like_date, parse_date, valid_date
+from casewatch.functions.dates import ISO_FORMAT, iso_date, looks_like_date, parse_date
 from casewatch.functions.epiweeks import is_valid_week
-from casewatch.functions.text import strip
-from casewatch.operators.columns import with_computed_once
 from casewatch.operators.places import NOTIFIER, RESIDENCE
 
+# The other ways in which exports write a date. The day comes before the month.
+OTHER_DATE_FORMATS = ("YYYYMMDD", "DD/MM/YYYY", "YYYY-MM-DD hh:mm:ss", "YYYY-MM-DDThh:mm:ss")
 
-def repaired_date(name: str, formats: Iterable[str] = DATE_FORMATS) -> Column:
+
+def repaired_date(name: str, formats: Sequence[str] = OTHER_DATE_FORMATS) -> Column:
     """A date column with padded dates, and those in these formats, as YYYY-MM-DD. Other text stays."""
     text = F.col(name)
-    day = F.coalesce(valid_date(strip(text)), *(parse_date(strip(text), known) for known in formats))
-    return F.coalesce(F.when(~looks_like_date(text), iso_date(day)), text)
+    return F.coalesce(F.when(~looks_like_date(text), iso_date(parse_date(text, [ISO_FORMAT, *formats]))), text)
 
 
 def repaired_week(name: str) -> Column:
     """A week column with padded and hyphenated valid weeks as YYYYWW. Other text stays."""
     text = F.col(name)
-    joined = F.regexp_replace(strip(text), r"\A(\d{4})-(\d{2})\z", "$1$2")
+    joined = F.regexp_replace(text, r"(?U)\A\s*([0-9]{4})-?([0-9]{2})\s*\z", "$1$2")
     return F.when((F.length(text) > 6) & is_valid_week(joined), joined).otherwise(text)
 
 
 def repaired_place(name: str) -> Column:
     """A place column with six-digit codes freed of padding, a check digit and a trailing '.0'. Other text stays."""
     text = F.col(name)
-    code = F.regexp_extract(strip(text), r"\A(\d{6})\d?(?:\.0)?\z", 1)
-    return F.when((F.length(text) > 6) & (code != ""), code).otherwise(text)
+    bare = F.regexp_replace(text, r"(?U)\A\s*([0-9]{6})[0-9]?(?:\.0)?\s*\z", "$1")
+    return F.when(F.length(text) > 6, bare).otherwise(text)
 
 
 # The columns that decide whether a case reaches the extract, the curve and the indicators.
@@ -49,7 +49,7 @@ def repair_cases(cases: DataFrame) -> DataFrame:
     """The same rows with the `REPAIRS` made, and in `as_delivered` the earlier text of each column that changed."""
     fixes = {f"repaired_{name}": repair(name) for name, repair in REPAIRS.items()}
     originals = ", ".join(f"'{name}', nullif({name}, repaired_{name})" for name in REPAIRS)
-    return with_computed_once(cases, **fixes).selectExpr(
+    return cases.withColumns(fixes).selectExpr(
         *(f"repaired_{name} AS {name}" if name in REPAIRS else f"`{name}`" for name in cases.columns),
         f"map_filter(map({originals}), (name, text) -> text IS NOT NULL) AS as_delivered",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casewatch.errors import MissingInputError
 from casewatch.functions.text import yearly_file_name
 from casewatch.layout import EXPECTED_YEARS
-from casewatch.sources import storage
+from casewatch.sources import folders
 from casewatch.sources.archives import OK, audit_archives, extract_archives, list_archives, recency
 from casewatch.sources.stored_tables import read_table, write_table
 from casewatch.sources.yearly_csv import YearlyFiles, read_yearly_files
@@ -58,7 +58,7 @@ def ingest_archives(
     Every archive is audited before any is extracted, and a file is moved into place only when it is
     complete. So a bad download or a stopped run never harms a file that landed earlier.
     """
-    landing = storage.qualified(spark, landing_folder)
+    landing = folders.qualified(spark, landing_folder)
     audited = materialize(audit_archives(list_archives(spark, archive_folder)))
     is_good = F.col("status") == OK
     downloads = audited.groupBy("folder_id", "file_year").agg(
@@ -74,7 +74,7 @@ def ingest_archives(
         .withColumn("target", F.format_string("%s/folder_id=%d/%s", F.lit(landing), "folder_id", "csv_name"))
         .transform(materialize)
     )
-    with storage.temporary_folder(landing, "_staging") as staging:
+    with folders.temporary_folder(spark, landing, "_staging") as staging:
         landed = materialize(extract_archives(expected.select("winner.path", "target").dropna(), staging))
     report = expected.join(landed, "target", "left").selectExpr(
         "folder_id",
@@ -89,10 +89,8 @@ def ingest_archives(
     return Ingestion(audited, report)
 
 
-def land_cases(
-    spark: SparkSession, input_folder: str, table: str, strict: bool = False, multiline: bool = True
-) -> YearlyFiles:
-    """Replace the Parquet case table by the records of a folder of yearly files; `cases` is the new table."""
-    yearly = read_yearly_files(spark, input_folder, strict, multiline)
+def land_cases(spark: SparkSession, input_folder: str, table: str, **options) -> YearlyFiles:
+    """Replace a Parquet table by what `read_yearly_files` reads with these options; `cases` is the new table."""
+    yearly = read_yearly_files(spark, input_folder, **options)
     write_table(yearly.cases, table)
     return YearlyFiles(yearly.files, read_table(spark, table, yearly.cases.schema))

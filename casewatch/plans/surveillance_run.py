@@ -18,7 +18,7 @@ from casewatch.operators.repairs import repaired_date
 from casewatch.operators.timeline import with_delay
 from casewatch.plans.ingest import Ingestion, ingest_archives
 from casewatch.plans.publish import checked_curve, checked_extract, write_curve, write_extract
-from casewatch.sources import storage
+from casewatch.sources import folders
 from casewatch.sources.stored_tables import read_table, write_table
 from casewatch.sources.yearly_csv import YearlyFiles, read_yearly_files
 from casewatch.workspace import materialize, scratch_folder
@@ -32,8 +32,8 @@ class RunOptions:
     """How a run treats its input.
 
     `strict` turns a rejected file or an absent year from a warning into a failure. `multiline` is
-    that of `read_yearly_files`. `snapshot` overrides the latest entry date. `date_format` names one
-    of the `DATE_FORMATS` that the curve accepts beside YYYY-MM-DD; the extract keeps dates as written.
+    that of `read_yearly_files`. `snapshot` overrides the latest entry date. `date_format`, such as
+    "DD/MM/YYYY", is accepted for the curve beside YYYY-MM-DD; the extract keeps dates as written.
     """
 
     strict: bool = False
@@ -72,7 +72,7 @@ def run_from_files(
     """
     extract_folder, curve_folder = f"{output_folder}/{EXTRACT_FOLDER}", f"{output_folder}/{CURVE_FOLDER}"
     for folder in (extract_folder, curve_folder):
-        storage.require_replaceable(spark, folder)
+        folders.require_replaceable(spark, folder)
     yearly = read_yearly_files(spark, input_folder, options.strict, options.multiline)
     with scratch_folder(spark, "cases") as scratch:
         national = _stage(yearly.cases, members, options.date_format, f"{scratch}/national")

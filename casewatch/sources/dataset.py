@@ -70,14 +70,14 @@ class Dataset:
         """The epi weeks from the start of surveillance to the snapshot."""
         return StudyPeriod(self.snapshot)
 
-    def case_stream(self, table: str = "notifications") -> DataFrame:
-        """A case table as a stream of the Parquet files that it has and that are added to it."""
-        return self.spark.readStream.schema(CASE_SCHEMA).parquet(self._pattern(table))
+    def case_stream(self, table: str = "notifications", **options) -> DataFrame:
+        """A case table as a stream of its present and future files. Options such as `maxBytesPerTrigger` apply."""
+        return self.spark.readStream.schema(CASE_SCHEMA).options(**options).parquet(self._pattern(table))
 
-    def archive_stream(self) -> DataFrame:
+    def archive_stream(self, **options) -> DataFrame:
         """The packed archives as a streaming file table."""
-        packed = self.spark.readStream.schema(PACKED_ARCHIVE_SCHEMA).parquet(self._pattern("yearly_archives"))
-        return packed.withColumnRenamed("zip_data", "content")
+        reader = self.spark.readStream.schema(PACKED_ARCHIVE_SCHEMA).options(**options)
+        return reader.parquet(self._pattern("yearly_archives")).withColumnRenamed("zip_data", "content")
 
     def _dimension(self, table: str, columns: dict[str, str]) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())

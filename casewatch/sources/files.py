@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from casewatch.errors import MissingInputError
-from casewatch.sources import storage
+from casewatch.sources import folders, storage
 
 # Files that lie in no folder_id=<n> folder belong to this one.
 DEFAULT_FOLDER_ID = 0
@@ -31,8 +31,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     Sub-folders named `name=value` belong to it and are walked by tasks; others, such as a backup,
     do not. Unlike Spark's `binaryFile` source this keeps zero-byte files.
     """
-    root = storage.qualified(spark, folder)
-    if not storage.exists(root):
+    root = folders.qualified(spark, folder)
+    if not folders.exists(spark, root):
         raise MissingInputError(f"The input folder {folder} does not exist.")
 
     def entries(prefix: str) -> list[dict]:
@@ -120,7 +120,7 @@ def beside(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
 
 def unpack_files(files: DataFrame, folder: str, sub_folder: Column) -> None:
     """Write each row's `content` to `<folder>/<sub_folder>/<file_name>`."""
-    root = storage.qualified(files.sparkSession, folder)
+    root = folders.qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,6 +131,6 @@ def unpack_files(files: DataFrame, folder: str, sub_folder: Column) -> None:
                     target.write(content.as_buffer())
             yield batch.select(["file_name"])
 
-    with storage.temporary_folder(root, "_staging") as staging:
+    with folders.temporary_folder(files.sparkSession, root, "_staging") as staging:
         written = files.select(sub_folder, "file_name", "content").mapInArrow(write, "file_name string")
         written.write.format("noop").mode("append").save()

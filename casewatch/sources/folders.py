@@ -1,0 +1,70 @@
+"""Folder operations of the application, through the same Hadoop file systems and credentials as Spark's own."""
+
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+from casewatch.errors import OccupiedOutputError
+
+# Everything that Spark puts in an output folder: parts, partitions, checksums and markers.
+_OUTPUT_NAMES = "{part-*,*=*,.*,_*}"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme that Spark would assume for it, so that tasks open the same place."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless the path is unused or holds Spark's own output, so that a mistyped output path loses nothing."""
+    system, location = _locate(spark, path)
+    if system.exists(location) and (system.isFile(location) or _holds_other_files(spark, location.toString())):
+        raise OccupiedOutputError(f"{path} holds something other than an earlier output.")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a uniquely named folder in `parent`, and remove that folder when the block ends."""
+    folder = qualified(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _holds_other_files(spark: SparkSession, folder: str) -> bool:
+    def count(pattern: str) -> int:
+        system, location = _locate(spark, pattern)
+        return len(system.globStatus(location))
+
+    level = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
+    while n_entries := count(f"{level}/*"):
+        if count(f"{level}/{_OUTPUT_NAMES}") < n_entries:
+            return True
+        level += "/*=*"
+    return False

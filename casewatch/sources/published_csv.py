@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from casewatch.sources import storage
+from casewatch.sources import folders
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 # With a null marker that no text contains, an empty field is null and a quoted empty one stays text.
@@ -12,7 +12,7 @@ NULL_MARKER = "\uffff"
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Overwrite a folder with one CSV part per partition. The names of the parts keep the row order."""
-    storage.require_replaceable(rows.sparkSession, folder)
+    folders.require_replaceable(rows.sparkSession, folder)
     writer = rows.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.csv(str(folder), mode="overwrite", **_DIALECT)
 

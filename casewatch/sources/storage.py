@@ -1,11 +1,10 @@
-"""Access to single files on shared storage, from the application and from inside tasks.
+"""Access to single files on shared storage from inside tasks, by paths that `folders.qualified` gave.
 
 Spark has no reader for ZIP archives and no writer of verbatim files, so those steps open their
 files through Arrow's file systems (local or mounted disks, HDFS, S3, GCS and Azure).
 """
 
 import io
-import os
 import posixpath
 import re
 import uuid
@@ -14,9 +13,6 @@ from contextlib import contextmanager
 from typing import BinaryIO
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
-
-from casewatch.errors import OccupiedOutputError
 
 BLOCK_BYTES = 1024 * 1024
 
@@ -25,15 +21,6 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
-    """The path with the scheme that Spark would assume for it, so that tasks open the same place."""
-    path = os.fspath(path)
-    if _URI.fullmatch(path):
-        return path.rstrip("/")
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
-
-
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified path, and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).groups("")
@@ -46,18 +33,6 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
-def exists(uri: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    system, path = locate(uri)
-    return system.get_file_info(path).type != fs.FileType.NotFound
-
-
-def touch(uri: str) -> None:
-    """Create an empty marker file in an existing folder."""
-    system, path = locate(uri)
-    system.open_output_stream(path).close()
-
-
 def children(uri: str) -> list[fs.FileInfo]:
     """The entries of a folder. As in Spark, names that start with a dot or underscore are hidden."""
     system, path = locate(uri)
@@ -65,23 +40,6 @@ def children(uri: str) -> list[fs.FileInfo]:
     return [entry for entry in entries if not entry.base_name.startswith((".", "_"))]
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless the path is unused or holds Spark's own part files, so that a mistyped output path loses nothing."""
-    uri = qualified(spark, path)
-    system, inner_path = locate(uri)
-    found = system.get_file_info(inner_path)
-    if found.is_file or (found.type == fs.FileType.Directory and not _holds_only_parts(uri)):
-        raise OccupiedOutputError(f"{path} holds something other than an earlier output.")
-
-
-def _holds_only_parts(uri: str) -> bool:
-    def is_part(entry: fs.FileInfo) -> bool:
-        name = entry.base_name
-        return name.startswith("part-") if entry.is_file else "=" in name and _holds_only_parts(f"{uri}/{name}")
-
-    return all(map(is_part, children(uri)))
-
-
 class StorageReadError(Exception):
     """The storage failed to deliver bytes. It is no OSError, so no decoder mistakes it for bad content."""
 
@@ -119,15 +77,3 @@ def open_to_replace(uri: str, staging: str) -> Iterator[BinaryIO]:
         yield stream
     system.create_dir(posixpath.dirname(path))
     system.move(staged, path)
-
-
-@contextmanager
-def temporary_folder(parent: str, label: str) -> Iterator[str]:
-    """Create a uniquely named folder in `parent`, and remove that folder when the block ends."""
-    uri = f"{parent}/{label}-{uuid.uuid4().hex}"
-    system, path = locate(uri)
-    system.create_dir(path)
-    try:
-        yield uri
-    finally:
-        system.delete_dir(path)

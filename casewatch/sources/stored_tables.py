@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casewatch.sources import storage
+from casewatch.sources import folders
 
 PLACEHOLDER = "is_placeholder"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Store rows as a table, in place of any earlier one."""
-    storage.require_replaceable(rows.sparkSession, path)
+    folders.require_replaceable(rows.sparkSession, path)
     _overwrite(rows, path, partition_by, "static")
 
 
@@ -34,7 +34,7 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored table with its columns in declared order; empty if it has not been written yet."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    paths = [str(path)] if storage.exists(storage.qualified(spark, path)) else []
+    paths = [str(path)] if folders.exists(spark, path) else []
     return spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
 

@@ -6,6 +6,7 @@ then rearranged by the header of its own file. The plan is the same for any numb
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from casewatch.sources.files import list_files, unpack_files
 from casewatch.workspace import broadcast_if_small, materialize
 
 FILE_PATTERN = f"{FILE_PREFIX}*{FILE_SUFFIX}"
-SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
+SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
 PIECE_BYTES = 32 * 1024 * 1024
 
 log = logging.getLogger(__name__)
@@ -53,9 +54,14 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def read_yearly_files(
-    spark: SparkSession, folder: str, strict: bool = False, multiline: bool = True, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession,
+    folder: str,
+    strict: bool = False,
+    multiline: bool = True,
+    columns: Sequence[str] = LISTED_COLUMNS,
+    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> YearlyFiles:
-    """Read every yearly file of a folder into folder_id, src_file and the listed columns, all as text.
+    """Read every yearly file of a folder into folder_id, src_file and `columns`, all as text.
 
     A file that lacks a required column gives no rows, or fails the read if `strict`. A file larger
     than `split_above` bytes is cut into pieces for many tasks. Pass `multiline=False` if no field
@@ -67,7 +73,7 @@ def read_yearly_files(
         F.count("*").alias("n_files"),
         F.count("absent_column").alias("n_rejected"),
         F.min(F.when(~is_accepted, F.struct("relative_path", "absent_column"))).alias("first_rejected"),
-        F.max(F.when(is_accepted, F.size("header")).otherwise(0)).alias("width"),
+        F.max(F.when(is_accepted, F.size("header")).otherwise(1)).alias("width"),
         F.max(F.size(F.split("relative_path", "/"))).alias("depth"),
         F.max("size").alias("largest"),
     ).first()
@@ -82,10 +88,10 @@ def read_yearly_files(
     accepted = files.where(is_accepted).withColumnRenamed("file_name", "src_file")
     scan_limit = split_above if multiline else found.largest
     records = _scan_fields(spark, folder, found.width, multiline, scan_limit)
-    cases = _arrange(records, broadcast_if_small(accepted, found.n_files), found.depth)
+    cases = _arrange(records, broadcast_if_small(accepted, found.n_files), found.depth, columns)
     if found.largest > scan_limit:
         pieces = split_into_pieces(accepted.where(F.col("size") > scan_limit), min(split_above, PIECE_BYTES))
-        cases = cases.union(decode_cases(pieces, ["folder_id", "src_file"]))
+        cases = cases.union(decode_cases(pieces, ["folder_id", "src_file"], columns))
     return YearlyFiles(files, cases)
 
 
@@ -97,9 +103,10 @@ def unpack_yearly_files(files: DataFrame, folder: str) -> None:
 
 def _scan_fields(spark: SparkSession, folder: str, width: int, multiline: bool, max_bytes: int) -> DataFrame:
     """Each record after the header of the files up to a size, as its file's `url` and an array of `fields`."""
-    names = [f"field_{number}" for number in range(width + 1)]
+    names = [f"field_{number}" for number in range(width)]
     # Left to detect line ends, Spark rewrites those inside quotes and trips over files that mix
-    # them. So LF ends a record, and `_value_at` cuts the CR of a CRLF from the record's last field.
+    # them. So LF ends a record. The CR of a CRLF is then all that an empty line holds, and
+    # `_value_at` cuts it from the last field of any other.
     scan = spark.read.csv(
         str(folder),
         schema=text_schema(names),
@@ -112,31 +119,31 @@ def _scan_fields(spark: SparkSession, folder: str, width: int, multiline: bool,
     )
     return (
         scan.where(F.col("_metadata.file_size") <= max_bytes)
-        .where(~F.col("field_0").eqNullSafe("\r"))
         .selectExpr("_metadata.file_path AS url", f"array({', '.join(names)}) AS fields")
+        .where(r"NOT (fields[0] <=> '\r' AND get(fields, 1) IS NULL)")
     )
 
 
-def _arrange(records: DataFrame, files: DataFrame, depth: int) -> DataFrame:
-    """Put the fields of each record in the order of the listed columns, by the header of its file."""
+def _arrange(records: DataFrame, files: DataFrame, depth: int, columns: Sequence[str]) -> DataFrame:
+    """Put the fields of each record in the order of `columns`, by the header of its file."""
     # The last parts of a path identify a file, however its storage spells the scheme and host.
     listed_tail, scanned_tail = (F.substring_index(name, "/", -depth - 1) for name in ("path", "url"))
     same_file = F.url_decode(F.replace(scanned_tail, F.lit("+"), F.lit("%2B"))) == listed_tail
     # Spark may skip a leading empty line in place of the header, and then delivers the header as a record.
-    is_header = F.expr(f"starts_blank AND {_value_at('positions[0]')} <=> '{LISTED_COLUMNS[0].upper()}'")
+    repeats_header = f"forall(sequence(0, size(header) - 1), at -> coalesce({_value_at('at')}, '') = header[at])"
     record = F.expr(f"transform(transform(positions, at -> {_value_at('at')}), text -> {present_sql('text')})")
     return (
-        records.join(files.withColumn("positions", _positions(F.col("header"))), same_file)
-        .where(~is_header)
+        records.join(files.withColumn("positions", _positions(columns)), same_file)
+        .where(f"NOT (starts_blank AND {repeats_header})")
         .withColumn("record", record)
-        .selectExpr("folder_id", "src_file", *record_fields(LISTED_COLUMNS))
+        .selectExpr("folder_id", "src_file", *record_fields(columns))
     )
 
 
-def _positions(header: Column) -> Column:
-    """Where each listed column first stands in a header, counted from 0; -1 if nowhere."""
-    wanted = string_array(name.upper() for name in LISTED_COLUMNS)
-    return F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
+def _positions(columns: Sequence[str]) -> Column:
+    """Where each column first stands in a file's `header`, counted from 0; -1 if nowhere."""
+    wanted = string_array(name.upper() for name in columns)
+    return F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
 
 
 def _value_at(position: str) -> str:

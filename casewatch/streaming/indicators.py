@@ -69,4 +69,6 @@ def start_spells(
     def merge(batch: DataFrame, batch_id: int) -> None:
         spells_table(path).apply(onset_days(batch, population), batch_id, checkpoint)
 
-    return start(cases.writeStream.foreachBatch(merge), checkpoint, every)
+    # Columns are not pruned through `foreachBatch`, so the stream is narrowed first.
+    narrow = cases.select("id_mn_resi", "dt_sin_pri", "classi_fin")
+    return start(narrow.writeStream.foreachBatch(merge), checkpoint, every)

@@ -10,7 +10,7 @@ from casewatch.layout import text_schema
 from casewatch.operators.delay import CURVE_SCHEMA, DEFAULT_RULES, CurveRules, cohort_counts, curve_of_cohorts
 from casewatch.operators.extract import EXTRACT_COLUMNS, regional_extract
 from casewatch.plans.publish import checked_curve, read_curve, write_curve
-from casewatch.sources import storage
+from casewatch.sources import folders
 from casewatch.sources.stored_tables import read_table
 from casewatch.streaming.sinks import start
 from casewatch.workspace import cached
@@ -49,5 +49,5 @@ def start_curve(
 
 def current_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The curve that `start_curve` last published; no rows while there is none."""
-    is_published = storage.exists(storage.qualified(spark, folder))
+    is_published = folders.exists(spark, folder)
     return read_curve(spark, folder) if is_published else spark.createDataFrame([], CURVE_SCHEMA)

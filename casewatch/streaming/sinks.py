@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casewatch.sources import storage
+from casewatch.sources import folders
 from casewatch.sources.stored_tables import clustered, read_table, replace_partitions, write_table
 from casewatch.workspace import cached
 
@@ -48,16 +48,16 @@ class MergedTable:
     def apply(self, changes: DataFrame, batch_id: int, checkpoint: str) -> None:
         """Merge the changes of one micro-batch."""
         spark = changes.sparkSession
-        pending = storage.qualified(spark, f"{checkpoint}/pending")
+        pending = folders.qualified(spark, f"{checkpoint}/pending")
         marker = f"{pending}/_batch-{batch_id}"
         part = F.expr(self.partition).cast("string")
         with cached(changes):
             # This runs on a replay too, because reading a batch is what commits the query's state.
             touched = changes.agg(F.collect_set(part)).first()[0]
-            if not storage.exists(marker):
+            if not folders.exists(spark, marker):
                 stored = self._with_part(spark, self.path).where(F.col(PART).isin(touched)).drop(PART)
                 write_table(clustered(self.merge(stored, changes).withColumn(PART, part), PART), pending)
-                storage.touch(marker)
+                folders.touch(spark, marker)
         replace_partitions(self._with_part(spark, pending), self.path, [PART])
 
     def follow(self, updates: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.sources import storage
+from casewatch.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 250_000
@@ -32,13 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for results that the caller goes on reading."""
-    return storage.qualified(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    return folders.qualified(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder in the shared folder that is removed when the block ends."""
-    with storage.temporary_folder(storage.qualified(spark, shared_folder(spark)), label) as folder:
+    with folders.temporary_folder(spark, shared_folder(spark), label) as folder:
         yield folder
 
 

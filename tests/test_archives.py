@@ -8,7 +8,7 @@ import pytest
 
 from casewatch.errors import MissingInputError
 from casewatch.plans.ingest import ingest_archives
-from casewatch.sources import storage
+from casewatch.sources import folders, storage
 from casewatch.sources.archives import audit_archives, list_archives, read_zipped_cases
 from tests.builders import case, csv_of, files_in, write_files, zip_of
 from tests.comparing import rows_of
@@ -83,9 +83,9 @@ def test_plain_downloads_are_ordered_by_their_file_times(spark, tmp_path):
     assert files_in(tmp_path / "out") == {"folder_id=0/CHIKBR25.csv": b"b"}
 
 
-def test_a_failed_copy_leaves_the_old_file_and_no_partial_one(tmp_path):
+def test_a_failed_copy_leaves_the_old_file_and_no_partial_one(spark, tmp_path):
     write_files(tmp_path, {"CHIKBR25.csv": "old"})
-    with pytest.raises(OSError, match="disk full"), storage.temporary_folder(f"file:{tmp_path}", "_staging") as staging:
+    with pytest.raises(OSError, match="disk full"), folders.temporary_folder(spark, tmp_path, "_staging") as staging:
         with storage.open_to_replace(f"file:{tmp_path}/CHIKBR25.csv", staging) as target:
             target.write(b"half of the new")
             raise OSError("disk full")

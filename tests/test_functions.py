@@ -23,6 +23,15 @@ def test_only_exact_real_dates_in_range_are_valid(evaluate):
     assert {value: day for value, day in parsed.items() if day} == {value: date.fromisoformat(value) for value in valid}
 
 
+def test_other_formats_are_parsed_only_when_named(evaluate):
+    named = ["05.01.2025", " 05.01.2025\t", "20250105 23:59"]
+    others = ["2025-01-05", "05/01/2025", "31.02.2025", "05.01.2925", "x05.01.2025", "20250105", "", None]
+    parsed = evaluate(lambda value: dates.parse_date(value, ["DD.MM.YYYY", "YYYYMMDD hh:mm"]), named + others)
+    assert parsed == dict.fromkeys(named, date(2025, 1, 5)) | dict.fromkeys(others)
+    with pytest.raises(ValueError, match="once each"):
+        dates.checked_format("dd/MM/yyyy")
+
+
 def test_weeks_agree_with_the_calendar_on_every_day_of_forty_years(evaluate):
     days = [date(1995, 12, 20) + timedelta(days=offset) for offset in range(14_700)]
     assert evaluate(epiweeks.epi_week_of, days, "date") == {day: week_of(day) for day in days}

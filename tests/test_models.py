@@ -73,6 +73,13 @@ def test_the_prior_stops_at_its_limits(counts, limit):
     assert (shape, shape / rate) == pytest.approx((limit, np.mean(counts) / 1000), rel=1e-5)
 
 
+def test_the_prior_is_found_from_huge_counts():
+    risks, people = np.random.default_rng(1).gamma(2.0, 1.0, 2000), np.ones(2000)
+    large, huge = (fit_gamma_prior(np.rint(risks * scale), people)[0] for scale in (1e6, 1e12))
+    assert large == pytest.approx(2, rel=0.1)
+    assert huge == pytest.approx(large, rel=1e-4)
+
+
 def test_delay_fits_are_the_most_likely(spark, data_dir):
     observed = """SELECT notifying_uf, list([delay, least(200, snapshot - onset)]) FROM cases
                   WHERE timed AND notifying_uf IS NOT NULL

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from casewatch import workspace
-from casewatch.sources import storage
+from casewatch.sources import folders, storage
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -20,9 +20,9 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 
 def test_a_scratch_folder_is_removed_even_after_a_failure(spark):
     with pytest.raises(KeyError), workspace.scratch_folder(spark, "scratch") as folder:
-        storage.touch(f"{folder}/part")
+        folders.touch(spark, f"{folder}/part")
         raise KeyError
-    assert not storage.exists(folder)
+    assert not folders.exists(spark, folder)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -33,4 +33,4 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize("path", ["/data/50% off", "/data/50% off/", "file:/data/50% off", "file:///data/50% off/"])
 def test_every_spelling_of_a_path_names_the_same_place(spark, path):
-    assert storage.locate(storage.qualified(spark, path))[1] == "/data/50% off"
+    assert storage.locate(folders.qualified(spark, path))[1] == "/data/50% off"
