@@ -30,60 +30,63 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     arguments = _parser().parse_args(argv)
+    if arguments.command is queries:
+        queries()
+        return 0
     try:
-        arguments.command(arguments)
+        arguments.command(SparkSession.getActiveSession() or build_session(dict(arguments.conf)), arguments)
     except CaseDataError as error:
         log.error("%s", error)
         return 1
     return 0
 
 
-def ingest(arguments: argparse.Namespace) -> None:
+def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Validate downloaded archives and land each year's latest good CSV. Fails if a year did not land."""
-    ingestion = ingest_archives(_spark(), arguments.archives, arguments.landing, arguments.years)
+    ingestion = ingest_archives(spark, arguments.archives, arguments.landing, arguments.years)
     _print_ingestion(ingestion)
     ingestion.check_complete()
 
 
-def check(arguments: argparse.Namespace) -> None:
+def check(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Report absent years, changed layouts and ragged records, and whether each folder could be published."""
-    files = list_files(_spark(), arguments.landing)
+    files = list_files(spark, arguments.landing)
     _print("Missing years", file_checks.missing_years(files, arguments.years).where("NOT complete"))
     _print("Layout changes", file_checks.schema_drift(files, "relative_path").drop("file_name"))
     _print("Records", file_checks.record_audit(files, "relative_path"))
-    _print("Folders", file_checks.folder_guards(files, _members(arguments)))
+    _print("Folders", file_checks.folder_guards(files, _members(spark, arguments)))
 
 
-def land(arguments: argparse.Namespace) -> None:
+def land(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Combine yearly CSV files into one Parquet case table, with all the columns that the named queries use."""
     options = {"columns": FORM_COLUMNS, "strict": arguments.strict, "multiline": arguments.multiline}
-    landed = land_cases(_spark(), arguments.landing, arguments.table, **options)
+    landed = land_cases(spark, arguments.landing, arguments.table, **options)
     _print("Rejected files", landed.rejected)
 
 
-def publish(arguments: argparse.Namespace) -> None:
+def publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the regional extract and the national delay curve from yearly CSV files."""
-    members, options = _members(arguments), _run_options(arguments)
-    _print_publication(run_from_files(_spark(), arguments.landing, arguments.output, members, options))
+    members, options = _members(spark, arguments), _run_options(arguments)
+    _print_publication(run_from_files(spark, arguments.landing, arguments.output, members, options))
 
 
-def run(arguments: argparse.Namespace) -> None:
+def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Do the whole scheduled run, from downloaded archives to the published outputs."""
-    members, options = _members(arguments), _run_options(arguments)
-    publication = run_from_archives(_spark(), arguments.archives, arguments.output, members, options, _print_ingestion)
+    members, options = _members(spark, arguments), _run_options(arguments)
+    publication = run_from_archives(spark, arguments.archives, arguments.output, members, options, _print_ingestion)
     _print_publication(publication)
 
 
-def query(arguments: argparse.Namespace) -> None:
+def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query over a folder of Parquet tables, and store its result or show the first rows."""
-    result = QUERIES[arguments.name](_spark(), arguments.data_dir)
+    result = QUERIES[arguments.name](spark, arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=False)
 
 
-def queries(_: argparse.Namespace) -> None:
+def queries() -> None:
     """List the named queries."""
     for name, function in QUERIES.items():
         print(f"{name:34}{inspect.getdoc(function)}")
@@ -106,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     curve.add_argument("--date-format", type=checked_format, help="such as DD/MM/YYYY, accepted beside YYYY-MM-DD")
 
     parser = argparse.ArgumentParser(prog="casewatch", description=__doc__)
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True)
 
     def add(command: Callable, paths: Sequence[str], *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -128,15 +132,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
-def _members(arguments: argparse.Namespace) -> DataFrame:
+def _members(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.members.endswith(".parquet"):
-        members = _spark().read.parquet(arguments.members)
+        members = spark.read.parquet(arguments.members)
     else:
-        members = read_dimension(_spark(), arguments.members, MEMBER_COLUMNS)
+        members = read_dimension(spark, arguments.members, MEMBER_COLUMNS)
     require_unique_codes(members, "member list")
     return members
 

@@ -10,11 +10,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.columns import with_computed_once
 from casewatch.functions import codes
 from casewatch.functions.epiweeks import week_number
 from casewatch.layout import COMORBIDITIES, SYMPTOMS, TRIMESTERS
 from casewatch.models.fitting import fit_regression, seasonal_features
-from casewatch.operators.columns import with_computed_once
 from casewatch.operators.incidence import probable_cases, study_cases
 from casewatch.operators.timeline import StudyPeriod
 

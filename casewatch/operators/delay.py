@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewatch.columns import one_row_per
 from casewatch.functions.dates import date_literal, iso_date
 from casewatch.functions.measures import counts_where, percent
-from casewatch.operators.columns import one_row_per
 from casewatch.operators.timeline import cohort_age, with_delay
 
 CHECKPOINT_DAYS = (7, 14, 21, 28, 42)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.operators.columns import as_record, blank_missing, record_fields
+from casewatch.columns import as_record, blank_missing, record_fields
 from casewatch.operators.graphs import connected_components
 from casewatch.operators.timeline import with_dates
 from casewatch.workspace import materialize

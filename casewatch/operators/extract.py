@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.columns import blank_missing, one_row_per, require_columns, with_optional_columns
 from casewatch.functions.epiweeks import number_text, year_text
 from casewatch.functions.measures import totals
 from casewatch.functions.text import crosses_municipalities
 from casewatch.layout import LISTED_COLUMNS
-from casewatch.operators.columns import blank_missing, one_row_per, require_columns, with_optional_columns
 from casewatch.operators.places import NOTIFIER, RESIDENCE, distinct_members
 
 LABEL_COLUMNS = ("ano_epi", "se", "mun_notif_nome", "mun_resi_nome", "mun_resi_uf", "fora_do_mun")

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewatch.columns import one_row_per
 from casewatch.functions.measures import totals
-from casewatch.functions.text import is_yearly_file, join_names, string_array, yearly_file_name
+from casewatch.functions.text import join_names, string_array, yearly_file_name
 from casewatch.layout import EXPECTED_YEARS, LISTED_COLUMNS, REQUIRED_COLUMNS
-from casewatch.operators.columns import one_row_per
 from casewatch.operators.delay import DEFAULT_RULES, CurveRules
 from casewatch.operators.places import NOTIFIER, RESIDENCE, with_roles
 from casewatch.operators.timeline import with_delay
 from casewatch.sources.csv_text import decode_cases, with_record_shapes
-from casewatch.sources.yearly_csv import check_headers
+from casewatch.sources.yearly_csv import check_headers, yearly_pieces
 
 
 def missing_years(files: DataFrame, years: Sequence[int] = EXPECTED_YEARS) -> DataFrame:
@@ -50,8 +50,8 @@ def schema_drift(files: DataFrame, key: str = "file_id") -> DataFrame:
 
 def record_audit(files: DataFrame, key: str = "file_id") -> DataFrame:
     """Per yearly file, the records that do not fit its header, which a tolerant read pads or cuts silently."""
-    shapes = with_record_shapes(files.where(is_yearly_file(F.col("file_name"))))
-    return shapes.select(key, "n_columns", "n_records", "n_short", "n_long", "n_multiline")
+    per_file = with_record_shapes(yearly_pieces(files)).groupBy(key, "n_columns")
+    return per_file.agg(*totals("n_records", "n_short", "n_long", "n_multiline"))
 
 
 def folder_guards(files: DataFrame, members: DataFrame, rules: CurveRules = DEFAULT_RULES) -> DataFrame:
@@ -85,8 +85,7 @@ def folder_guards(files: DataFrame, members: DataFrame, rules: CurveRules = DEFA
 
 def _folder_counts(files: DataFrame, members: DataFrame, rules: CurveRules) -> DataFrame:
     """Each folder's regional rows, own snapshot and mature rows. Its window runs over onset days."""
-    yearly = files.where(is_yearly_file(F.col("file_name")))
-    cases = decode_cases(yearly, ["folder_id"], [NOTIFIER, RESIDENCE, "dt_sin_pri", "dt_digita"])
+    cases = decode_cases(yearly_pieces(files), ["folder_id"], [NOTIFIER, RESIDENCE, "dt_sin_pri", "dt_digita"])
     return (
         with_delay(with_roles(cases, members))
         .groupBy("folder_id", F.when(rules.is_timed(), F.col("onset")).alias("onset"))

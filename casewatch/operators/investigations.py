@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewatch.columns import one_row_per
 from casewatch.functions.dates import date_literal
 from casewatch.functions.measures import counts_where
-from casewatch.operators.columns import one_row_per
 from casewatch.operators.places import NOTIFIER, states, with_state
 from casewatch.operators.timeline import StudyPeriod, with_dates
 

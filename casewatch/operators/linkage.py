@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.columns import record_fields
 from casewatch.functions.codes import case_class
 from casewatch.functions.text import sql_strings
 from casewatch.layout import FORM_COLUMNS
-from casewatch.operators.columns import record_fields
 from casewatch.operators.duplicates import IDENTITY
 from casewatch.operators.revisions import files_of, occurrences, superseded
 from casewatch.workspace import materialize

@@ -7,10 +7,10 @@ its check digit, which gives cod6. `population` has one row per cod6 of the whol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.columns import one_row_per
 from casewatch.errors import DuplicateCodeError
 from casewatch.functions.measures import counts_where
 from casewatch.functions.text import is_digits, normalize_code, present
-from casewatch.operators.columns import one_row_per
 
 NOTIFIER = "id_municip"
 RESIDENCE = "id_mn_resi"

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.columns import one_row_per, with_computed_once
 from casewatch.functions import codes
 from casewatch.functions.dates import looks_like_date, valid_date
 from casewatch.functions.epiweeks import epi_week_of, epi_year, is_valid_week, iso_week_of, week_number
 from casewatch.functions.measures import totals
 from casewatch.functions.text import is_digits, present, present_sql, string_array
 from casewatch.layout import CODE_LISTS, DATE_COLUMNS, DEATH_OUTCOMES, LISTED_COLUMNS, TRIMESTERS
-from casewatch.operators.columns import one_row_per, with_computed_once
 from casewatch.operators.places import NOTIFIER, RESIDENCE, with_state
 from casewatch.operators.timeline import with_dates, with_delay
 from casewatch.workspace import materialize

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.columns import as_record, record_fields
 from casewatch.functions.codes import is_confirmed, is_probable
 from casewatch.functions.epiweeks import is_valid_week
 from casewatch.functions.measures import totals
 from casewatch.layout import LISTED_COLUMNS
-from casewatch.operators.columns import as_record, record_fields
 from casewatch.operators.extract import EXTRACT_COLUMNS
 from casewatch.operators.places import RESIDENCE, with_state
 from casewatch.operators.timeline import with_dates

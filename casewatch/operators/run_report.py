@@ -6,10 +6,10 @@ The windows without a partition run over a finished report: one row per epi year
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewatch.columns import one_row_per
 from casewatch.functions.epiweeks import year_text
 from casewatch.functions.measures import counts_where
 from casewatch.functions.text import join_names, present
-from casewatch.operators.columns import one_row_per
 from casewatch.operators.places import code_mentions, regional_cases, with_membership, with_roles
 
 

@@ -8,11 +8,11 @@ from itertools import chain, count, islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.columns import with_computed_once, with_optional_columns
 from casewatch.functions.dates import date_literal, valid_date
 from casewatch.functions.epiweeks import first_sunday, weeks_of_year
 from casewatch.functions.text import sql_strings, string_array
 from casewatch.layout import DATE_COLUMNS, EXPECTED_YEARS
-from casewatch.operators.columns import with_computed_once, with_optional_columns
 
 
 def with_dates(cases: DataFrame, *milestones: str) -> DataFrame:

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewatch.columns import one_row_per
 from casewatch.functions.dates import date_literal, month_ends
 from casewatch.functions.epiweeks import epi_year, week_start
 from casewatch.functions.measures import first_to_reach, totals
-from casewatch.operators.columns import one_row_per
 from casewatch.operators.delay import DEFAULT_RULES, CurveRules, cumulate, histogram, mature_cases, timed_cases
 from casewatch.operators.places import NOTIFIER, with_state
 from casewatch.operators.timeline import StudyPeriod, with_dates, with_delay

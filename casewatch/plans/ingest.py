@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewatch import folders
 from casewatch.errors import MissingInputError
 from casewatch.functions.text import yearly_file_name
 from casewatch.layout import EXPECTED_YEARS
-from casewatch.sources import folders
 from casewatch.sources.archives import OK, audit_archives, extract_archives, list_archives, recency
 from casewatch.sources.stored_tables import read_table, write_table
 from casewatch.sources.yearly_csv import YearlyFiles, read_yearly_files
@@ -62,7 +62,7 @@ def ingest_archives(
     audited = materialize(audit_archives(list_archives(spark, archive_folder)))
     is_good = F.col("status") == OK
     downloads = audited.groupBy("folder_id", "file_year").agg(
-        F.max_by(F.struct("archive_id", "path"), F.when(is_good, recency())).alias("winner"),
+        F.max_by(F.struct("archive_id", "path", "size"), F.when(is_good, recency())).alias("winner"),
         F.count_if(~is_good).alias("n_bad"),
     )
     expected = (
@@ -75,7 +75,7 @@ def ingest_archives(
         .transform(materialize)
     )
     with folders.temporary_folder(spark, landing, "_staging") as staging:
-        landed = materialize(extract_archives(expected.select("winner.path", "target").dropna(), staging))
+        landed = materialize(extract_archives(expected.select("winner.*", "target").dropna(), staging))
     report = expected.join(landed, "target", "left").selectExpr(
         "folder_id",
         "file_year",

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewatch.columns import require_columns
 from casewatch.layout import CASE_SCHEMA, text_schema
-from casewatch.operators.columns import require_columns
 from casewatch.operators.delay import DEFAULT_RULES, CurveRules, cohort_counts, curve_of_cohorts
 from casewatch.operators.extract import EXTRACT_COLUMNS, regional_extract
 from casewatch.operators.revisions import extract_changes, files_of, store_summary

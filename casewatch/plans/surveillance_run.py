@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewatch import folders
 from casewatch.functions.text import sql_strings
 from casewatch.layout import EXPECTED_YEARS, LISTED_COLUMNS
 from casewatch.operators import run_report
@@ -18,7 +19,6 @@ from casewatch.operators.repairs import repaired_date
 from casewatch.operators.timeline import with_delay
 from casewatch.plans.ingest import Ingestion, ingest_archives
 from casewatch.plans.publish import checked_curve, checked_extract, write_curve, write_extract
-from casewatch.sources import folders
 from casewatch.sources.stored_tables import read_table, write_table
 from casewatch.sources.yearly_csv import YearlyFiles, read_yearly_files
 from casewatch.workspace import materialize, scratch_folder

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewatch.dataset import Dataset
 from casewatch.operators import duplicates, places, quality
 from casewatch.plans import curate
-from casewatch.sources.dataset import Dataset
 from casewatch.workspace import new_folder
 
 

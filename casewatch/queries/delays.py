@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewatch.dataset import Dataset
 from casewatch.operators import delay, nowcast, timeliness
 from casewatch.plans.publish import publish_curve
-from casewatch.sources.dataset import Dataset
 from casewatch.workspace import new_folder
 
 

@@ -13,7 +13,7 @@ from casewatch.models import (
     interval_nowcast,
     smoothing,
 )
-from casewatch.sources.dataset import Dataset
+from casewatch.dataset import Dataset
 
 HOLD_OUT_YEAR = 2025
 NOWCAST_CUT_OFF = date(HOLD_OUT_YEAR, 4, 12)

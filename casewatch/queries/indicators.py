@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewatch.dataset import Dataset
 from casewatch.operators import clinical, health_units, incidence, investigations, outbreaks, referrals
-from casewatch.sources.dataset import Dataset
 
 
 def case_definition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

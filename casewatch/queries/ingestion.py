@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewatch.dataset import Dataset
 from casewatch.operators import file_checks
 from casewatch.plans import ingest, surveillance_run
 from casewatch.sources import archives
-from casewatch.sources.dataset import Dataset
 from casewatch.sources.yearly_csv import unpack_yearly_files
 from casewatch.workspace import new_folder
 

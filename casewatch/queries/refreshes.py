@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewatch.dataset import Dataset
 from casewatch.operators import linkage, revisions
 from casewatch.plans.refresh import CaseStore, CurveStore, ExtractStore
-from casewatch.sources.dataset import Dataset
 from casewatch.workspace import new_folder
 
 

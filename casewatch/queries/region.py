@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewatch.dataset import Dataset
 from casewatch.operators import places, run_report
 from casewatch.plans.publish import publish_extract
 from casewatch.plans.regions import publish_regions
-from casewatch.sources.dataset import Dataset
 from casewatch.sources.dimensions import POPULATION_COLUMNS, read_dimension
 from casewatch.sources.published_csv import write_csv
 from casewatch.workspace import new_folder

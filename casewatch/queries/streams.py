@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.sources.dataset import Dataset
+from casewatch.dataset import Dataset
 from casewatch.streaming import indicators, outputs, redelivery
 from casewatch.streaming.archives import LiveCaseTable
 from casewatch.workspace import new_folder

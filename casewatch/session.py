@@ -1,12 +1,12 @@
 """The Spark session that the command line runs on."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.app.name": "casewatch",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.log.level": "ERROR",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, and case rows are wide enough to generate one.
@@ -17,8 +17,5 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` and `spark-submit` options win over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. `settings` override the defaults, and both override `spark-submit` options."""
+    return SparkSession.builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()

@@ -51,7 +51,7 @@ _UNPACKING_ERRORS = (
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The yearly archives of a folder: archive_id, folder_id, file_year, fetched_at and path.
+    """The yearly archives of a folder: archive_id, folder_id, file_year, fetched_at, path and size.
 
     Each of the first four comes from a `name=value` folder in the path if there is one. Otherwise
     the id is a hash of the path, the year is that of the name, and the time is the file's own.
@@ -67,6 +67,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce(path_label("file_year").try_cast("int"), year_in_name).alias("file_year"),
             F.coalesce(fetched_at, "modified_at").alias("fetched_at"),
             "path",
+            "size",
         )
     )
 

@@ -7,7 +7,6 @@ under both assumptions, in parallel. A window over the blocks then settles which
 
 import codecs
 import io
-import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -17,12 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from casewatch.sources import storage
+from casewatch.sources.csv_text import ends_inside_quotes, first_record_length
 from casewatch.sources.files import spread
-
-# A quote is plain text unless it starts a field, and then it runs to the next quote that is not doubled.
-_QUOTING = rb'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
-_UP_TO_UNCLOSED_QUOTE = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTING)
-_FIRST_RECORD = re.compile(rb'(?:[^"\n]++|%s)*+\n' % _QUOTING)
+from casewatch.workspace import materialize
 
 _BLOCK = pa.schema(
     {
@@ -39,15 +35,15 @@ _BLOCK = pa.schema(
 def split_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     """Replace each listed file, given with its `size` and `header`, by pieces that read as files of their own.
 
-    A piece is the bytes from `start` to `end`, after a `prefix` that repeats the header.
+    A piece is `size` bytes from `start` on, after a `prefix` that repeats the header.
     """
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [block | _examine(**block, length=piece_bytes) for block in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(found, _BLOCK)
+            yield pa.RecordBatch.from_pylist([block | _examine(**block) for block in batch.to_pylist()], _BLOCK)
 
-    blocks = files.selectExpr("path", f"explode(sequence(0L, size - 1, {piece_bytes}L)) AS offset")
+    offsets = f"sequence(0L, greatest(size - 1, 0), {piece_bytes}L)"
+    blocks = files.selectExpr("path", f"explode({offsets}) AS offset", f"{piece_bytes}L AS size")
     in_order = Window.partitionBy("path").orderBy("offset")
     # A block that ends the same way under both assumptions settles the state. From there on, each
     # block that would end quoted after a plain start reverses the state, and any other keeps it.
@@ -63,24 +59,24 @@ def split_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
         .select("path", "start", F.lead("start").over(in_order).alias("end"))
     )
     header_line = """concat('"', array_join(transform(header, name -> replace(name, '"', '""')), '","'), '"\\n')"""
-    return files.join(pieces, "path").withColumns(
-        {"end": F.coalesce("end", "size"), "prefix": F.expr(f"binary(IF(start = 0, '', {header_line}))")}
+    return materialize(files.join(pieces, "path")).withColumns(
+        {"size": F.expr("coalesce(end, size) - start"), "prefix": F.expr(f"binary(IF(start = 0, '', {header_line}))")}
     )
 
 
-def _examine(path: str, offset: int, length: int) -> dict:
+def _examine(path: str, offset: int, size: int) -> dict:
     """For the lines that start in a block: where their first record starts, and whether they end inside quotes."""
     with storage.open_to_read(path) as stream:
-        end, start = _next_line_start(stream, offset + length), _next_line_start(stream, offset)
+        end, start = _next_line_start(stream, offset + size), _next_line_start(stream, offset)
         lines = stream.read(end - start)
     plain = lines.removeprefix(codecs.BOM_UTF8) if start == 0 else lines
     quoted = b'"' + lines
-    continued_record = _FIRST_RECORD.match(quoted)
+    continued_length = first_record_length(quoted)
     return {
         "start_if_plain": start,
-        "start_if_quoted": continued_record and start + continued_record.end() - 1,
-        "ends_quoted_if_plain": _UP_TO_UNCLOSED_QUOTE.match(plain).end() < len(plain),
-        "ends_quoted_if_quoted": _UP_TO_UNCLOSED_QUOTE.match(quoted).end() < len(quoted),
+        "start_if_quoted": continued_length and start + continued_length - 1,
+        "ends_quoted_if_plain": ends_inside_quotes(plain),
+        "ends_quoted_if_quoted": ends_inside_quotes(quoted),
     }
 
 

@@ -7,25 +7,31 @@ an empty last field from an absent one.
 import codecs
 import csv
 import io
+import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, nullcontext
-from itertools import batched, chain, repeat
-from operator import itemgetter
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from casewatch.layout import LISTED_COLUMNS
-from casewatch.operators.columns import blank_missing
-from casewatch.sources.files import beside, inspect_files, open_each, source_columns, spread
+from casewatch.layout import LISTED_COLUMNS, MISSING_TOKENS
+from casewatch.sources.files import inspect_files, open_each, source_columns, spread
 from casewatch.sources.stored_tables import PLACEHOLDER, without_placeholders
 
+BLOCK_BYTES = 2 * 1024 * 1024
 RECORDS_PER_BATCH = 5_000
 
+# A quote is plain text unless it starts a field, and then it runs to the next quote that is not doubled.
+_QUOTING = rb'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
+_UP_TO_UNCLOSED_QUOTE = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTING)
+_FIRST_RECORD = re.compile(rb'(?:[^"\n]++|%s)*+\n' % _QUOTING)
+
 _SHAPE_COUNTS = ("n_columns", "n_records", "n_short", "n_long", "n_multiline")
 
 
@@ -74,35 +80,100 @@ def decode_cases(
     """
     source = files.select(*keys, *source_columns(files.columns))
     decoded = pa.schema({**dict.fromkeys(columns, pa.string()), PLACEHOLDER: pa.bool_()})
-    placeholder = (*[None] * len(columns), True)
 
-    def numbered_rows(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+    def tables_of(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        placeholder = pa.Table.from_pylist([{PLACEHOLDER: True}], decoded)
         for number, stream in enumerate(open_each(batch)):
             with unwrap(stream) as text:
-                rows = _rows(text, [*(name.upper() for name in columns), None])
-                yield from zip(repeat(number), chain([next(rows, placeholder)], rows))
+                tables = filter(len, _tables(text, decoded))
+                for table in chain([next(tables, placeholder)], tables):
+                    labels = [pa.repeat(batch[key][number], len(table)) for key in keys]
+                    yield pa.table(labels + table.columns, names=[*keys, *decoded.names])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in batched(numbered_rows(batch), RECORDS_PER_BATCH):
-                numbers, rows = zip(*chunk)
-                yield beside(batch.select(keys).take(list(numbers)), pa.record_batch(list(zip(*rows)), schema=decoded))
+        return _full_batches(chain.from_iterable(map(tables_of, batches)))
 
     schema = StructType(source.schema.fields[: len(keys)] + from_arrow_schema(decoded).fields)
-    cases = blank_missing(spread(source).mapInArrow(decode, schema), columns)
+    cases = spread(source).mapInArrow(decode, schema)
     return cases if placeholders else without_placeholders(cases)
 
 
+def ends_inside_quotes(lines: bytes) -> bool:
+    """Whether lines that start a record stop in the middle of a quoted field."""
+    return _UP_TO_UNCLOSED_QUOTE.match(lines).end() < len(lines)
+
+
+def first_record_length(lines: bytes) -> int | None:
+    """The number of bytes up to the first line end outside quotes; None if there is none."""
+    record = _FIRST_RECORD.match(lines)
+    return record and record.end()
+
+
 def _records(stream: BinaryIO) -> Iterator[list[str]]:
     csv.field_size_limit(sys.maxsize)
     text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
     return filter(None, csv.reader(text))
 
 
-def _rows(stream: BinaryIO, names: Sequence[str | None]) -> Iterator[tuple]:
-    """Each record's fields under these header names, with None where the header or the record has none."""
-    records = _records(stream)
-    header = next(records, [])
-    pick = itemgetter(*(header.index(name) if name in header else -1 for name in names))
-    padding = [None] * len(header)
-    return (pick(record + padding) for record in records)
+def _blocks(stream: BinaryIO) -> Iterator[bytes]:
+    """A file as valid UTF-8 without a byte-order mark, in blocks of whole records."""
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    while block := stream.read(BLOCK_BYTES) + stream.readline():
+        lines, is_open = [block], ends_inside_quotes(block)
+        while is_open and (line := stream.readline()):
+            lines.append(line)
+            is_open = ends_inside_quotes(b'"' + line)
+        yield b"".join(lines).decode(errors="replace").encode()
+
+
+def _tables(stream: BinaryIO, wanted: pa.Schema) -> Iterator[pa.Table]:
+    """The wanted columns of a file. Arrow parses the records; those that do not fit the header are fitted first."""
+    blocks = _blocks(stream)
+    start = next(filter(None, (block.lstrip(b"\r\n") for block in blocks)), b"")
+    header_length = first_record_length(start) or len(start)
+    header = next(_records(io.BytesIO(start[:header_length])), [""])
+    misfits = []
+
+    def set_aside(record: arrow_csv.InvalidRow) -> str:
+        misfits.append(record.text)
+        return "skip"
+
+    def parse(records: bytes) -> pa.Table:
+        return arrow_csv.read_csv(
+            pa.BufferReader(b"\n" + records),
+            arrow_csv.ReadOptions(column_names=header, block_size=len(records) + 2, use_threads=False),
+            arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+            conversion,
+        )
+
+    types = {field.name.upper(): field.type for field in wanted}
+    conversion = arrow_csv.ConvertOptions(
+        column_types=types,
+        include_columns=list(types),
+        include_missing_columns=True,
+        null_values=MISSING_TOKENS,
+        strings_can_be_null=True,
+    )
+    for block in chain([start[header_length:]], blocks):
+        yield parse(block)
+        if misfits:
+            yield parse(_fitted(misfits, len(header)))
+            misfits.clear()
+
+
+def _fitted(records: list[str], width: int) -> bytes:
+    """The records, padded or cut to a number of fields."""
+    text = io.StringIO()
+    csv.writer(text).writerows((fields + [""] * width)[:width] for fields in csv.reader(records))
+    return text.getvalue().encode()
+
+
+def _full_batches(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Join the tables of small files, since every batch handed to Spark has a fixed cost."""
+    for first in tables:
+        joined, n_records = [first], len(first)
+        while n_records < RECORDS_PER_BATCH and (table := next(tables, None)):
+            joined.append(table)
+            n_records += len(table)
+        yield from pa.concat_tables(joined).combine_chunks().to_batches()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators.columns import require_columns
+from casewatch.columns import require_columns
 from casewatch.sources.published_csv import NULL_MARKER
 
 MEMBER_COLUMNS = {"cod7": "string", "cod6": "string", "nome": "string", "uf": "string"}

@@ -1,8 +1,8 @@
 """File tables: DataFrames with one row per file, whose bytes are opened inside tasks.
 
-A file table names its files in a `path` column, or carries them in a `content` column, as a table
-of packed downloads does. Everything that takes a file table accepts both. With `start`, `end` and
-`prefix` columns, a row stands for the prefix followed by that range of the file at its path.
+A file table lists its files by `path` and `size`, or carries them in a `content` column, as a table
+of packed downloads does. Everything that takes a file table accepts both. With `start` and `prefix`
+columns, a listed row stands for the prefix followed by `size` bytes from that point of the file.
 """
 
 import io
@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from casewatch import folders
 from casewatch.errors import MissingInputError
-from casewatch.sources import folders, storage
+from casewatch.functions.measures import totals
+from casewatch.sources import storage
+from casewatch.workspace import materialize
 
 # Files that lie in no folder_id=<n> folder belong to this one.
 DEFAULT_FOLDER_ID = 0
+BYTES_PER_TASK = 128 * 1024 * 1024
+MAX_TASKS = 200_000
 
 # A folder's entry has no size.
 _ENTRY = pa.schema({"relative_path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
@@ -29,7 +34,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder: path, relative_path, file_name, folder_id, size and modified_at.
 
     Sub-folders named `name=value` belong to it and are walked by tasks; others, such as a backup,
-    do not. Unlike Spark's `binaryFile` source this keeps zero-byte files.
+    do not. Unlike Spark's `binaryFile` source this keeps zero-byte files. The listing is taken
+    once, so files that land later do not change it.
     """
     root = folders.qualified(spark, folder)
     if not folders.exists(spark, root):
@@ -51,7 +57,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(files_among(batch.to_pylist())), _ENTRY)
 
     top_level = spark.createDataFrame(pa.Table.from_pylist(entries(""), _ENTRY), from_arrow_schema(_ENTRY, True))
-    return top_level.mapInArrow(walk, top_level.schema).select(
+    return materialize(top_level.mapInArrow(walk, top_level.schema)).select(
         F.concat(F.lit(f"{root}/"), "relative_path").alias("path"),
         "relative_path",
         F.substring_index("relative_path", "/", -1).alias("file_name"),
@@ -66,14 +72,21 @@ def path_label(name: str) -> Column:
     return F.regexp_extract("relative_path", f"(?:^|/){name}=([^/]*)/", 1)
 
 
+def is_packed(files: DataFrame) -> bool:
+    """Whether a file table carries its files' bytes."""
+    return "content" in files.columns
+
+
 def spread(files: DataFrame) -> DataFrame:
-    """Deal listed files out to all cores. Their rows are so small that Spark would give one task all."""
-    return files if "content" in files.columns else files.repartition(task_count(files.sparkSession))
+    """Deal listed files out to tasks by their `size`. Spark sees only their tiny rows, and would give one task all."""
+    return files if is_packed(files) else files.repartition(task_count(files, "size"))
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread files over. The shuffle setting covers a cluster that has yet to scale up."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(files: DataFrame, size: str) -> int:
+    """Enough tasks to use every core and to keep each one short, but no more than there are files."""
+    n_files, n_bytes = files.agg(F.count("*"), *totals(size)).first()
+    wanted = max(files.sparkSession.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
+    return max(1, min(wanted, n_files, MAX_TASKS))
 
 
 def open_each(batch: pa.RecordBatch) -> Iterator[BinaryIO]:
@@ -86,36 +99,32 @@ def open_each(batch: pa.RecordBatch) -> Iterator[BinaryIO]:
 
 def source_columns(columns: list[str]) -> list[str]:
     """Those columns of a file table that say where its bytes are."""
-    return [name for name in columns if name in ("content", "path", "start", "end", "prefix")]
+    return [name for name in columns if name in ("content", "path", "size", "start", "prefix")]
 
 
 def _open(
-    content: bytes | None = None, path: str = "", start: int = 0, end: int | None = None, prefix: bytes = b""
+    content: bytes | None = None, path: str = "", size: int = 0, start: int | None = None, prefix: bytes = b""
 ) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    if end is None:
+    if start is None:
         return storage.open_to_read(path)
     with storage.open_to_read(path) as stream:
         stream.seek(start)
-        return io.BytesIO(prefix + stream.read(end - start))
+        return io.BytesIO(prefix + stream.read(size))
 
 
 def inspect_files(files: DataFrame, inspect: Callable[[BinaryIO], dict], findings: pa.Schema) -> DataFrame:
     """Add to each file the `findings` columns that `inspect` reads from its bytes, and drop `content`."""
     kept = [field for field in files.schema if field.name != "content"]
+    schema = StructType(kept + from_arrow_schema(findings).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.RecordBatch.from_pylist([inspect(stream) for stream in open_each(batch)], findings)
-            yield beside(batch.select([field.name for field in kept]), found)
-
-    return spread(files).mapInArrow(run, StructType(kept + from_arrow_schema(findings).fields))
-
+            yield pa.record_batch([batch[field.name] for field in kept] + found.columns, names=schema.names)
 
-def beside(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
-    """The columns of two equally long batches, side by side."""
-    return pa.record_batch(left.columns + right.columns, names=left.schema.names + right.schema.names)
+    return spread(files).mapInArrow(run, schema)
 
 
 def unpack_files(files: DataFrame, folder: str, sub_folder: Column) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from casewatch.sources import folders
+from casewatch import folders
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 # With a null marker that no text contains, an empty field is null and a quoted empty one stays text.

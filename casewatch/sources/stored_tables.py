@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casewatch.sources import folders
+from casewatch import folders
 
 PLACEHOLDER = "is_placeholder"
 

@@ -3,6 +3,7 @@
 Spark binds the columns of a multi-file CSV scan by position, which silently swaps values when a
 year changes its column order. So the files are scanned once as numbered fields, and each row is
 then rearranged by the header of its own file. The plan is the same for any number of layouts.
+Files too large for one task are left out of that scan and decoded in pieces.
 """
 
 import logging
@@ -12,18 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewatch.columns import record_fields
 from casewatch.errors import MissingColumnError, MissingInputError
 from casewatch.functions.text import is_yearly_file, present_sql, string_array
 from casewatch.layout import FILE_PREFIX, FILE_SUFFIX, LISTED_COLUMNS, REQUIRED_COLUMNS, text_schema
-from casewatch.operators.columns import record_fields
 from casewatch.sources.csv_pieces import split_into_pieces
 from casewatch.sources.csv_text import decode_cases, with_headers
-from casewatch.sources.files import list_files, unpack_files
+from casewatch.sources.files import is_packed, list_files, unpack_files
 from casewatch.workspace import broadcast_if_small, materialize
 
 FILE_PATTERN = f"{FILE_PREFIX}*{FILE_SUFFIX}"
-SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
-PIECE_BYTES = 32 * 1024 * 1024
+SPLIT_ABOVE_BYTES = 16 * 1024 * 1024
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,13 @@ def check_headers(files: DataFrame) -> DataFrame:
     return headed.withColumn("absent_column", F.get(F.array_except(required, "header"), 0))
 
 
+def yearly_pieces(files: DataFrame, piece_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+    """The yearly files of a file table, listed ones cut into pieces that each fit one task."""
+    if is_packed(files):
+        return files.where(is_yearly_file(F.col("file_name")))
+    return split_into_pieces(materialize(check_headers(files)), piece_bytes)
+
+
 def read_yearly_files(
     spark: SparkSession,
     folder: str,
@@ -64,7 +71,7 @@ def read_yearly_files(
     """Read every yearly file of a folder into folder_id, src_file and `columns`, all as text.
 
     A file that lacks a required column gives no rows, or fails the read if `strict`. A file larger
-    than `split_above` bytes is cut into pieces for many tasks. Pass `multiline=False` if no field
+    than `split_above` bytes is cut into pieces of that size. Pass `multiline=False` if no field
     holds a line break: Spark then splits large files itself, which saves a pass over them.
     """
     files = materialize(check_headers(list_files(spark, folder)))
@@ -90,7 +97,7 @@ def read_yearly_files(
     records = _scan_fields(spark, folder, found.width, multiline, scan_limit)
     cases = _arrange(records, broadcast_if_small(accepted, found.n_files), found.depth, columns)
     if found.largest > scan_limit:
-        pieces = split_into_pieces(accepted.where(F.col("size") > scan_limit), min(split_above, PIECE_BYTES))
+        pieces = split_into_pieces(accepted.where(F.col("size") > scan_limit), split_above)
         cases = cases.union(decode_cases(pieces, ["folder_id", "src_file"], columns))
     return YearlyFiles(files, cases)
 
@@ -130,11 +137,12 @@ def _arrange(records: DataFrame, files: DataFrame, depth: int, columns: Sequence
     listed_tail, scanned_tail = (F.substring_index(name, "/", -depth - 1) for name in ("path", "url"))
     same_file = F.url_decode(F.replace(scanned_tail, F.lit("+"), F.lit("%2B"))) == listed_tail
     # Spark may skip a leading empty line in place of the header, and then delivers the header as a record.
-    repeats_header = f"forall(sequence(0, size(header) - 1), at -> coalesce({_value_at('at')}, '') = header[at])"
+    layouts = files.withColumns({"positions": _positions(columns), "stray": F.expr("IF(starts_blank, header, NULL)")})
+    is_header = f"stray IS NOT NULL AND stray = transform(stray, (name, at) -> coalesce({_value_at('at')}, ''))"
     record = F.expr(f"transform(transform(positions, at -> {_value_at('at')}), text -> {present_sql('text')})")
     return (
-        records.join(files.withColumn("positions", _positions(columns)), same_file)
-        .where(f"NOT (starts_blank AND {repeats_header})")
+        records.join(layouts, same_file)
+        .where(f"NOT ({is_header})")
         .withColumn("record", record)
         .selectExpr("folder_id", "src_file", *record_fields(columns))
     )

@@ -42,12 +42,12 @@ class LiveCaseTable:
         stored_tables.replace_partitions(bad, f"{self.path}/quarantine", ["batch_id"])
         self._held.apply(audited.where(is_good).select(*described), batch_id, checkpoint)
 
-        held = self._held.read(archives.sparkSession).drop("fetched_at")
-        winners = materialize(held.join(audited, "archive_id", "left_semi"))
+        held = self._held.read(archives.sparkSession)
+        winners = materialize(audited.select("archive_id", "zip_bytes").join(held, "archive_id", "left_semi"))
         won = archives.join(broadcast_if_small(winners), "archive_id", "left_semi")
         # Archives are shuffled while still compressed, and the task that decodes one also writes its partition.
-        dealt = won.repartition(task_count(archives.sparkSession), "archive_id")
-        rows = read_zipped_cases(dealt, winners.columns, placeholders=True)
+        dealt = won.repartition(task_count(winners, "zip_bytes"), "archive_id")
+        rows = read_zipped_cases(dealt, [*SLOT, "archive_id"], placeholders=True)
         stored_tables.replace_partitions(rows, f"{self.path}/cases", SLOT)
 
     def cases(self, spark: SparkSession) -> DataFrame:

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from casewatch import folders
 from casewatch.errors import NoMatureCasesError
 from casewatch.layout import text_schema
 from casewatch.operators.delay import CURVE_SCHEMA, DEFAULT_RULES, CurveRules, cohort_counts, curve_of_cohorts
 from casewatch.operators.extract import EXTRACT_COLUMNS, regional_extract
 from casewatch.plans.publish import checked_curve, read_curve, write_curve
-from casewatch.sources import folders
 from casewatch.sources.stored_tables import read_table
 from casewatch.streaming.sinks import start
 from casewatch.workspace import cached

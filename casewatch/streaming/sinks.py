@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casewatch.sources import folders
+from casewatch import folders
 from casewatch.sources.stored_tables import clustered, read_table, replace_partitions, write_table
 from casewatch.workspace import cached
 

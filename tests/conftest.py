@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Santiago",
         }
     )
-    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 

@@ -6,9 +6,10 @@ import zipfile
 
 import pytest
 
+from casewatch import folders
 from casewatch.errors import MissingInputError
 from casewatch.plans.ingest import ingest_archives
-from casewatch.sources import folders, storage
+from casewatch.sources import storage
 from casewatch.sources.archives import audit_archives, list_archives, read_zipped_cases
 from tests.builders import case, csv_of, files_in, write_files, zip_of
 from tests.comparing import rows_of

@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from casewatch.dataset import Dataset
 from casewatch.operators.linkage import link_versions
-from casewatch.sources.dataset import Dataset
 from tests.builders import SUBURB, case, cases_frame
 from tests.comparing import rows_of
 

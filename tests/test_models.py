@@ -9,12 +9,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from casewatch.dataset import Dataset
 from casewatch.models import delay_distribution, forecast, interval_nowcast
 from casewatch.models.clinical_pictures import weighted_k_means
 from casewatch.models.smoothing import fit_gamma_prior
 from casewatch.queries import estimates, sql
 from casewatch.queries.catalog import QUERIES
-from casewatch.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, connect, rows_of
 from tests.odd_tables import write_odd_tables
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewatch import workspace
+from casewatch.dataset import Dataset
 from casewatch.operators import delay, duplicates, extract
 from casewatch.queries.catalog import QUERIES
-from casewatch.sources.dataset import Dataset
 from tests.builders import case, cases_frame
 
 # Reports that need nothing but one pass over the cases once the snapshot is known.

@@ -35,7 +35,7 @@ NEEDING_HISTORY = [
 ]
 COMPARISONS = [
     *((name, tables) for name in STATEMENTS for tables in ("sample", "odd")),
-    *((name, tables) for name in NEEDING_HISTORY for tables in WITHOUT_HISTORY),
+    *((name, tables) for name in NEEDING_HISTORY for tables in (*WITHOUT_HISTORY, "far future")),
 ]
 
 
@@ -46,6 +46,7 @@ def folders(tmp_path_factory, sample_data, odd_data) -> dict:
         "odd": odd_data,
         "no cases": write_odd_tables(tmp_path_factory.mktemp("empty"), 0, date(2021, 2, 3)),
         "five weeks": write_odd_tables(tmp_path_factory.mktemp("young"), 300, date(2021, 2, 3), max_age=40),
+        "far future": write_odd_tables(tmp_path_factory.mktemp("future"), 300, date(2205, 3, 31)),
     }
 
 

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from casewatch.dataset import Dataset
 from casewatch.queries import sql
-from casewatch.sources.dataset import Dataset
 from casewatch.streaming import indicators, outputs, redelivery
 from casewatch.streaming.archives import LiveCaseTable
 from tests import builders

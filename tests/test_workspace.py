@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from casewatch import workspace
-from casewatch.sources import folders, storage
+from casewatch import folders, workspace
+from casewatch.sources import storage
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

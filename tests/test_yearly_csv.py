@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casewatch.errors import MissingColumnError, MissingInputError
 from casewatch.layout import MISSING_TOKENS, REQUIRED_COLUMNS
 from casewatch.plans.ingest import land_cases
-from casewatch.sources.csv_text import RECORDS_PER_BATCH, decode_cases
+from casewatch.sources.csv_text import BLOCK_BYTES, decode_cases
 from casewatch.sources.files import list_files
 from casewatch.sources.yearly_csv import read_yearly_files, unpack_yearly_files
 from tests.builders import HEADER, case, csv_of, files_in, write_files
@@ -60,11 +60,13 @@ def test_one_large_file_is_shared_among_tasks_even_with_stray_quotes(spark, tmp_
     assert cases.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(fields) / 3
 
 
-def test_a_file_longer_than_one_batch_is_decoded_whole(spark, tmp_path):
-    n_records = 2 * RECORDS_PER_BATCH + 1
-    write_files(tmp_path, {"long.csv": "NU_ANO,DS_OBS\n" + "1,\n" * (n_records - 1) + "2," + "x" * 200_000})
-    counts = decode_cases(list_files(spark, tmp_path), ["file_name"]).groupBy("nu_ano").count()
-    assert rows_of(counts) == [("1", n_records - 1), ("2", 1)]
+def test_a_quoted_field_may_span_blocks(spark, tmp_path):
+    remark = '1,""x""\n' * (BLOCK_BYTES // 6)
+    write_files(tmp_path, {"long.csv": "NU_ANO,DS_OBS\n" + ("1,\n" * 20_000 + f'2,"{remark}"\n3,"{remark}",\n') * 2})
+    cases = decode_cases(list_files(spark, tmp_path), ["file_name"], ["nu_ano", "ds_obs"])
+    length = len(remark.replace('""', '"'))
+    counts = cases.groupBy("nu_ano", F.length("ds_obs")).count()
+    assert rows_of(counts) == [("1", None, 40_000), ("2", length, 2), ("3", length, 2)]
 
 
 def test_only_yearly_names_in_labelled_folders_are_read(spark, tmp_path):
