@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewatch.dataset import Dataset
 from casewatch.errors import CaseDataError
 from casewatch.functions.dates import checked_format
 from casewatch.functions.measures import mebibytes
@@ -17,11 +18,26 @@ from casewatch.operators import file_checks
 from casewatch.operators.delay import DEFAULT_RULES, CurveRules
 from casewatch.operators.places import require_unique_codes
 from casewatch.plans.ingest import Ingestion, ingest_archives, land_cases
+from casewatch.plans.refresh import refresh_outputs
 from casewatch.plans.surveillance_run import Publication, RunOptions, run_from_archives, run_from_files
 from casewatch.queries.catalog import QUERIES
 from casewatch.session import build_session
 from casewatch.sources.dimensions import MEMBER_COLUMNS, read_dimension
 from casewatch.sources.files import list_files
+from casewatch.streaming.archives import LiveCaseTable
+from casewatch.streaming.indicators import start_entry_windows, start_spells, start_weekly_counts
+from casewatch.streaming.outputs import start_curve, start_extract
+from casewatch.streaming.redelivery import start_first_sightings
+
+STREAMS = {
+    "cases": lambda data, path, *rest: LiveCaseTable(path).start(data.archive_stream(), *rest),
+    "extract": lambda data, *rest: start_extract(data.case_stream(), data.members, *rest),
+    "curve": lambda data, *rest: start_curve(data.case_stream(), *rest),
+    "identities": lambda data, *rest: start_first_sightings(data.case_stream(), *rest),
+    "weekly-counts": lambda data, *rest: start_weekly_counts(data.case_stream(), data.population, *rest),
+    "entry-windows": lambda data, *rest: start_entry_windows(data.case_stream(), data.population, *rest),
+    "spells": lambda data, *rest: start_spells(data.case_stream(), data.population, *rest),
+}
 
 log = logging.getLogger("casewatch")
 
@@ -77,9 +93,21 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _print_publication(publication)
 
 
+def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Republish both outputs from a landed table of some yearly files, keeping what the other years gave before."""
+    download, members = spark.read.parquet(arguments.table), _members(spark, arguments)
+    _print("Extract changes", refresh_outputs(download, members, arguments.state, arguments.output))
+
+
+def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Keep one output current from the files added to a table, until caught up or, with --every, until stopped."""
+    data = Dataset(spark, arguments.data)
+    STREAMS[arguments.job](data, arguments.output, arguments.checkpoint, arguments.every).awaitTermination()
+
+
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query over a folder of Parquet tables, and store its result or show the first rows."""
-    result = QUERIES[arguments.name](spark, arguments.data_dir)
+    result = QUERIES[arguments.name](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -124,10 +152,14 @@ def _parser() -> argparse.ArgumentParser:
     add(land, ["landing", "table"], reading)
     add(publish, ["landing", "output"], region, reading, curve).set_defaults(years=EXPECTED_YEARS)
     add(run, ["archives", "output"], years, region, reading, curve)
+    add(refresh, ["table", "state", "output"], region)
+    following = add(stream, ["data", "output", "checkpoint"])
+    following.add_argument("--job", choices=STREAMS, required=True, help="what to keep current")
+    following.add_argument("--every", help='the interval between batches, such as "10 minutes"')
     add(queries, [])
     named = add(query, [])
     named.add_argument("name", choices=QUERIES, metavar="name", help="one of those that `queries` lists")
-    named.add_argument("data_dir", help="the folder that holds the tables")
+    named.add_argument("data", help="the folder that holds the tables")
     named.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 

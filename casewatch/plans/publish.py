@@ -13,6 +13,10 @@ from casewatch.operators.timeline import snapshot_date
 from casewatch.sources.published_csv import read_csv, write_csv
 from casewatch.workspace import cached, materialize
 
+# Where a run puts the two outputs within its output folder.
+EXTRACT_FOLDER = "regional_extract"
+CURVE_FOLDER = "delay_curve"
+
 log = logging.getLogger(__name__)
 
 

@@ -14,7 +14,14 @@ from casewatch.layout import CASE_SCHEMA, text_schema
 from casewatch.operators.delay import DEFAULT_RULES, CurveRules, cohort_counts, curve_of_cohorts
 from casewatch.operators.extract import EXTRACT_COLUMNS, regional_extract
 from casewatch.operators.revisions import extract_changes, files_of, store_summary
-from casewatch.plans.publish import checked_curve, checked_extract, write_curve, write_extract
+from casewatch.plans.publish import (
+    CURVE_FOLDER,
+    EXTRACT_FOLDER,
+    checked_curve,
+    checked_extract,
+    write_curve,
+    write_extract,
+)
 from casewatch.sources import stored_tables
 from casewatch.workspace import materialize
 
@@ -96,10 +103,13 @@ class CurveStore:
         write_curve(curve, self.folder)
         return curve
 
+    def read(self) -> DataFrame:
+        """The stored cohort counts."""
+        return _with_file_names(stored_tables.read_table(self.spark, self.path, COHORT_SCHEMA))
+
     def refresh(self, download: DataFrame) -> DataFrame:
         """Publish the curve after a new download, and return it beside the curve before."""
-        stored = _with_file_names(stored_tables.read_table(self.spark, self.path, COHORT_SCHEMA))
-        incoming = self._count(download)
+        stored, incoming = self.read(), self._count(download)
         before = self._curve(stored).selectExpr("dias", "f AS f_before", "n_base AS n_base_before")
         after = self._curve(stored.join(files_of(incoming), BY_FILE, "left_anti").unionByName(incoming))
         stored_tables.replace_partitions(stored_tables.clustered(incoming, *BY_FILE), self.path, BY_FILE)
@@ -113,6 +123,24 @@ class CurveStore:
         return checked_curve(curve_of_cohorts(cohorts, self.rules), self.rules)
 
 
+def refresh_outputs(download: DataFrame, members: DataFrame, state_folder: str, output_folder: str) -> DataFrame:
+    """Republish the curve and the extract after a download of some years, and report the extract's changes.
+
+    The first download starts the two stores in `state_folder`, so it should hold every year.
+    """
+    spark = download.sparkSession
+    require_columns(download)
+    curve = CurveStore(spark, f"{state_folder}/cohorts", f"{output_folder}/{CURVE_FOLDER}")
+    if curve.read().isEmpty():
+        curve.create(download)
+    else:
+        curve.refresh(download)
+    extract = ExtractStore(spark, f"{state_folder}/extract", members)
+    changes = extract.refresh(download)
+    extract.publish(f"{output_folder}/{EXTRACT_FOLDER}")
+    return changes
+
+
 def _with_file_names(stored: DataFrame) -> DataFrame:
     """Spark reads an empty partition value back as null, and a file name is never null."""
     return stored.fillna("", BY_FILE)

@@ -18,14 +18,18 @@ from casewatch.operators.places import with_roles
 from casewatch.operators.repairs import repaired_date
 from casewatch.operators.timeline import with_delay
 from casewatch.plans.ingest import Ingestion, ingest_archives
-from casewatch.plans.publish import checked_curve, checked_extract, write_curve, write_extract
+from casewatch.plans.publish import (
+    CURVE_FOLDER,
+    EXTRACT_FOLDER,
+    checked_curve,
+    checked_extract,
+    write_curve,
+    write_extract,
+)
 from casewatch.sources.stored_tables import read_table, write_table
 from casewatch.sources.yearly_csv import YearlyFiles, read_yearly_files
 from casewatch.workspace import materialize, scratch_folder
 
-EXTRACT_FOLDER = "regional_extract"
-CURVE_FOLDER = "delay_curve"
-
 
 @dataclass(frozen=True)
 class RunOptions:

@@ -2,5 +2,6 @@
 
 None has a watermark, because late notifications are the very thing being measured. Each `start_`
 function returns the running query. Given `every`, such as "10 minutes", it runs until stopped;
-otherwise it ends once it has caught up. Restarted on the same checkpoint, it resumes exactly.
+otherwise it ends once it has caught up. Restarted on the same checkpoint, it resumes exactly. An
+output and its checkpoint belong together: to start afresh, take new paths for both.
 """

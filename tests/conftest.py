@@ -8,6 +8,15 @@ from casewatch.session import build_session
 from tests import builders
 from tests.odd_tables import write_odd_tables
 
+# Test jobs are too short for the optimizing compiler or a concurrent collector to pay off.
+JVM_OPTIONS = [
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +24,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Test jobs are too short for the optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone whose clocks have changed at midnight, to show that no result depends on the zone.

@@ -4,7 +4,7 @@ import pyarrow.csv
 import pytest
 
 from casewatch.cli import main
-from casewatch.plans.surveillance_run import CURVE_FOLDER, EXTRACT_FOLDER
+from casewatch.plans.publish import CURVE_FOLDER, EXTRACT_FOLDER
 from tests.builders import MEMBERS, case, csv_of, read_published, write_files, zip_of
 
 
@@ -56,6 +56,22 @@ def test_the_whole_run_stops_only_when_strict(command, tmp_path):
     assert len(read_published(tmp_path / "out" / EXTRACT_FOLDER)) == 2
 
 
+def test_a_later_download_of_one_year_updates_the_outputs(command, tmp_path):
+    first = {"CHIKBR24.csv": csv_of([case("2024-01-01", 5)]), "CHIKBR25.csv": csv_of([case(febre="old")])}
+    for name, files in [("first", first), ("later", {"CHIKBR25.csv": csv_of([case(delay=130, febre="new")])})]:
+        write_files(tmp_path / name, files)
+        assert command(f"land @{name} @table")[0] == 0
+        status, printed = command("refresh @table @state @out --members @members.csv")
+    assert status == 0 and "2025\t2\t1\t1\t2" in printed
+    assert sorted(row["FEBRE"] for row in read_published(tmp_path / "out" / EXTRACT_FOLDER)) == ["", "new"]
+    assert read_published(tmp_path / "out" / CURVE_FOLDER)[0]["n_base"] == "2"
+
+
+def test_a_stream_runs_until_it_has_caught_up(command, tmp_path, odd_data):
+    assert command(f"stream {odd_data} @curve @checkpoint --job curve")[0] == 0
+    assert len(read_published(tmp_path / "curve")) == 201
+
+
 def test_named_queries_are_listed_and_run(command, spark, tmp_path, odd_data):
     assert "silent_municipalities" in command("queries")[1]
     assert command(f"query silent_municipalities {odd_data} --output @result")[0] == 0

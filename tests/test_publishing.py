@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from casewatch.errors import EmptyExtractError, MissingColumnError, NoMatureCasesError, OccupiedOutputError
 from casewatch.operators.delay import CurveRules
 from casewatch.operators.extract import EXTRACT_COLUMNS, regional_extract
-from casewatch.plans.publish import publish_curve, publish_extract
+from casewatch.plans.publish import CURVE_FOLDER, EXTRACT_FOLDER, publish_curve, publish_extract
 from casewatch.plans.regions import publish_regions, read_regions
-from casewatch.plans.surveillance_run import CURVE_FOLDER, EXTRACT_FOLDER, run_from_files
+from casewatch.plans.surveillance_run import run_from_files
 from tests.builders import CAPITAL, FAR_CITY, case, cases_frame, csv_of, files_in, read_published, write_files
 from tests.comparing import rows_of
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from casewatch.cli import STREAMS
 from casewatch.dataset import Dataset
 from casewatch.queries import sql
 from casewatch.streaming import indicators, outputs, redelivery
@@ -17,28 +18,14 @@ from tests.builders import CAPITAL, case, case_table, csv_of, zip_of
 from tests.comparing import assert_matches_sql, rows_of
 from tests.odd_tables import odd_cases
 
-STREAMS = {
-    "stream_regional_extract": (
-        lambda data, *paths: outputs.start_extract(data.case_stream(), data.members, *paths),
-        outputs.current_extract,
-    ),
-    "stream_delay_curve": (lambda data, *paths: outputs.start_curve(data.case_stream(), *paths), outputs.current_curve),
-    "stream_weekly_counts": (
-        lambda data, *paths: indicators.start_weekly_counts(data.case_stream(), data.population, *paths),
-        lambda spark, path: indicators.weekly_counts_table(path).read(spark),
-    ),
-    "stream_entry_windows": (
-        lambda data, *paths: indicators.start_entry_windows(data.case_stream(), data.population, *paths),
-        lambda spark, path: indicators.entry_windows_table(path).read(spark),
-    ),
-    "stream_transmission_spells": (
-        lambda data, *paths: indicators.start_spells(data.case_stream(), data.population, *paths),
-        lambda spark, path: indicators.spells_table(path).read(spark),
-    ),
-    "stream_drop_redelivered": (
-        lambda data, *paths: redelivery.start_first_sightings(data.case_stream(), *paths),
-        redelivery.seen_identities,
-    ),
+# For each query: its job on the command line, and how to read what it has stored.
+JOBS = {
+    "stream_regional_extract": ("extract", outputs.current_extract),
+    "stream_delay_curve": ("curve", outputs.current_curve),
+    "stream_drop_redelivered": ("identities", redelivery.seen_identities),
+    "stream_weekly_counts": ("weekly-counts", lambda spark, path: indicators.weekly_counts_table(path).read(spark)),
+    "stream_entry_windows": ("entry-windows", lambda spark, path: indicators.entry_windows_table(path).read(spark)),
+    "stream_transmission_spells": ("spells", lambda spark, path: indicators.spells_table(path).read(spark)),
 }
 
 
@@ -61,23 +48,23 @@ def data(spark, tmp_path) -> Dataset:
     return Dataset(spark, builders.write_tables(tmp_path / "data", notifications_refresh=case_table([]), **dimensions))
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", JOBS)
 def test_the_result_does_not_depend_on_batches_or_restarts(spark, tmp_path, data, name):
-    start, read = STREAMS[name]
+    job, read = JOBS[name]
     cases = odd_cases(600, date(2025, 12, 31))
     random.Random(1).shuffle(cases)
     for rows in ([case(delay=None, id_mn_resi=None)], cases[:590], cases[590:]):
         deliver(data.data_dir, "notifications", case_table(rows))
-        start(data, tmp_path / "out", tmp_path / "checkpoint").awaitTermination()
+        STREAMS[job](data, tmp_path / "out", tmp_path / "checkpoint").awaitTermination()
         forget_last_commit(tmp_path / "checkpoint")
     assert_matches_sql(read(spark, tmp_path / "out"), sql.statements()[name], data.data_dir)
 
 
 def test_a_late_case_joins_two_spells(spark, tmp_path, data):
-    start, read = STREAMS["stream_transmission_spells"]
+    job, read = JOBS["stream_transmission_spells"]
     for onsets, n_spells in [(["2025-01-01", "2025-01-29", "2025-02-13"], 3), (["2025-01-15"], 2)]:
         deliver(data.data_dir, "notifications", case_table([case(onset) for onset in onsets]))
-        start(data, tmp_path / "out", tmp_path / "checkpoint").awaitTermination()
+        STREAMS[job](data, tmp_path / "out", tmp_path / "checkpoint").awaitTermination()
         assert read(spark, tmp_path / "out").count() == n_spells
     assert rows_of(read(spark, tmp_path / "out"))[0] == (CAPITAL, date(2025, 1, 1), date(2025, 1, 29), 3, 0)
 
@@ -100,7 +87,7 @@ def test_only_a_newer_good_archive_replaces_its_year(spark, tmp_path, data):
     table = LiveCaseTable(str(tmp_path / "live"))
     for arrivals, held in steps:
         deliver(data.data_dir, "yearly_archives", pa.Table.from_pylist(arrivals))
-        table.start(data.archive_stream(), tmp_path / "checkpoint").awaitTermination()
+        STREAMS["cases"](data, table.path, tmp_path / "checkpoint").awaitTermination()
         forget_last_commit(tmp_path / "checkpoint")
         assert rows_of(table.summary(spark)) == [other_year, (1, 2025, *held)]
     assert rows_of(table.cases(spark), "archive_id") == [(2,)]
