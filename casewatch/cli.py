@@ -65,9 +65,10 @@ def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def check(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Report absent years, changed layouts and ragged records, and whether each folder could be published."""
+    """Report absent and stray files, changed layouts, ragged records, and whether each folder could be published."""
     files = list_files(spark, arguments.landing)
     _print("Missing years", file_checks.missing_years(files, arguments.years).where("NOT complete"))
+    _print("Stray files", file_checks.stray_files(files, arguments.years))
     _print("Layout changes", file_checks.schema_drift(files, "relative_path").drop("file_name"))
     _print("Records", file_checks.record_audit(files, "relative_path"))
     _print("Folders", file_checks.folder_guards(files, _members(spark, arguments)))

@@ -75,7 +75,8 @@ def illness_clusters(cases: DataFrame) -> DataFrame:
         .agg(F.min("onset").alias("b"), F.count("*").alias("n_onsets"))
         .where("n_onsets > 1")
     )
-    edges = forms.join(bridging_visits, visit).withColumnRenamed("onset", "a")
+    # Both sides grow with the cases, and Spark's estimate from compressed files could take one for small.
+    edges = forms.join(bridging_visits.hint("merge"), visit).withColumnRenamed("onset", "a")
     labels = connected_components(edges, within=PATIENT).withColumnRenamed("node", "onset")
     return (
         forms.join(labels, [*PATIENT, "onset"], "left")

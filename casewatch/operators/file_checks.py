@@ -1,24 +1,54 @@
-"""Checks on landed files, before their cases are trusted. All take a file table."""
+"""Checks on downloaded and landed files, before their cases are trusted. All take a file table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.columns import one_row_per
 from casewatch.functions.measures import totals
-from casewatch.functions.text import join_names, string_array, yearly_file_name
+from casewatch.functions.text import is_yearly_file, join_names, string_array, yearly_file_name
 from casewatch.layout import EXPECTED_YEARS, LISTED_COLUMNS, REQUIRED_COLUMNS
 from casewatch.operators.delay import DEFAULT_RULES, CurveRules
 from casewatch.operators.places import NOTIFIER, RESIDENCE, with_roles
-from casewatch.operators.timeline import with_delay
+from casewatch.operators.timeline import with_dates, with_delay
+from casewatch.sources.archives import OK, audit_archives, read_zipped_cases, recency
 from casewatch.sources.csv_text import decode_cases, with_record_shapes
+from casewatch.sources.files import with_digests
 from casewatch.sources.yearly_csv import check_headers, yearly_pieces
 
 
+def download_regressions(archives: DataFrame) -> DataFrame:
+    """Per folder and year, the good download that would land against the best that any good download offered.
+
+    A yearly file normally only grows. `regressed` marks a latest download with fewer records, or an
+    earlier last entry, than another: a sound archive of a cut export, which no checksum can reveal.
+    """
+    contents = (
+        with_dates(read_zipped_cases(archives, ["archive_id"], ["dt_digita"]), "entry")
+        .groupBy("archive_id")
+        .agg(F.count("*").alias("n_records"), F.max("entry").alias("last_entry"))
+    )
+    return (
+        audit_archives(archives)
+        .where(F.col("status") == OK)
+        .join(contents, "archive_id", "left")
+        .fillna({"n_records": 0})
+        .groupBy("folder_id", "file_year")
+        .agg(
+            F.count("*").alias("n_good"),
+            F.max_by(F.struct("archive_id", "n_records", "last_entry"), recency()).alias("latest"),
+            F.max("n_records").alias("most_records"),
+            F.max("last_entry").alias("furthest_entry"),
+        )
+        .select("folder_id", "file_year", "n_good", "latest.*", "most_records", "furthest_entry")
+        .withColumn("regressed", F.expr("n_records < most_records OR NOT last_entry <=> furthest_entry"))
+    )
+
+
 def missing_years(files: DataFrame, years: Sequence[int] = EXPECTED_YEARS) -> DataFrame:
     """Per folder, the expected yearly files that it lacks. Only the exact name counts, and content does not."""
-    expected = F.array(*(yearly_file_name(F.lit(year)) for year in years))
+    expected = _expected_names(years)
     found = F.collect_set(F.when(F.array_contains(expected, F.col("file_name")), F.col("file_name")))
     return (
         files.groupBy("folder_id")
@@ -32,6 +62,19 @@ def missing_years(files: DataFrame, years: Sequence[int] = EXPECTED_YEARS) -> Da
     )
 
 
+def stray_files(files: DataFrame, years: Sequence[int] = EXPECTED_YEARS) -> DataFrame:
+    """Files that a run reads although no expected year has their name, so that their cases may count twice.
+
+    `copy_of` names the expected file of the same folder that has the very same bytes, if there is one.
+    """
+    is_expected = F.array_contains(_expected_names(years), F.col("file_name"))
+    strays = with_digests(files.where(is_yearly_file(F.col("file_name")) & ~is_expected))
+    originals = with_digests(files.where(is_expected)).groupBy("folder_id", "sha256")
+    return strays.join(originals.agg(F.min("file_name").alias("copy_of")), ["folder_id", "sha256"], "left").select(
+        "folder_id", "file_name", "copy_of"
+    )
+
+
 def schema_drift(files: DataFrame, key: str = "file_id") -> DataFrame:
     """Per yearly file, each listed column that its header lacks and each other name that it brings."""
     required = string_array(name.upper() for name in REQUIRED_COLUMNS)
@@ -83,6 +126,10 @@ def folder_guards(files: DataFrame, members: DataFrame, rules: CurveRules = DEFA
     )
 
 
+def _expected_names(years: Sequence[int]) -> Column:
+    return F.array(*(yearly_file_name(F.lit(year)) for year in years))
+
+
 def _folder_counts(files: DataFrame, members: DataFrame, rules: CurveRules) -> DataFrame:
     """Each folder's regional rows, own snapshot and mature rows. Its window runs over onset days."""
     cases = decode_cases(yearly_pieces(files), ["folder_id"], [NOTIFIER, RESIDENCE, "dt_sin_pri", "dt_digita"])

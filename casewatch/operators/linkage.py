@@ -75,7 +75,7 @@ def _match(lost: DataFrame, gained: DataFrame) -> DataFrame:
     )
     claims = (
         gained.select("new_id", "new_copies", _match_keys("new"))
-        .join(blocks, ["looseness", "key"])
+        .join(blocks.hint("merge"), ["looseness", "key"])
         .groupBy("new_id", "new_copies")
         .agg(
             F.min("looseness").alias("looseness"),

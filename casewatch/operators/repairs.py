@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.columns import with_computed_once
 from casewatch.functions.dates import ISO_FORMAT, iso_date, looks_like_date, parse_date
 from casewatch.functions.epiweeks import is_valid_week
 from casewatch.operators.places import NOTIFIER, RESIDENCE
@@ -47,9 +48,11 @@ REPAIRS = {
 
 def repair_cases(cases: DataFrame) -> DataFrame:
     """The same rows with the `REPAIRS` made, and in `as_delivered` the earlier text of each column that changed."""
-    fixes = {f"repaired_{name}": repair(name) for name, repair in REPAIRS.items()}
+    both = cases
+    for name, repair in REPAIRS.items():
+        both = with_computed_once(both, **{f"repaired_{name}": repair(name)})
     originals = ", ".join(f"'{name}', nullif({name}, repaired_{name})" for name in REPAIRS)
-    return cases.withColumns(fixes).selectExpr(
+    return both.selectExpr(
         *(f"repaired_{name} AS {name}" if name in REPAIRS else f"`{name}`" for name in cases.columns),
         f"map_filter(map({originals}), (name, text) -> text IS NOT NULL) AS as_delivered",
     )

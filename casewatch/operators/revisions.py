@@ -15,6 +15,8 @@ from casewatch.operators.places import RESIDENCE, with_state
 from casewatch.operators.timeline import with_dates
 from casewatch.workspace import broadcast_if_small, materialize
 
+MAX_NAMES_IN_FILTER = 100
+
 
 def files_of(download: DataFrame) -> DataFrame:
     """The distinct `src_file` names of a download, computed once and ready to be joined to a large table."""
@@ -22,8 +24,11 @@ def files_of(download: DataFrame) -> DataFrame:
 
 
 def superseded(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows that came from one of these files."""
-    return rows.join(files, "src_file", "left_semi")
+    """The rows that came from one of these files. A few names become a filter, so the scan skips other years."""
+    names = [file.src_file for file in files.take(MAX_NAMES_IN_FILTER + 1)]
+    if len(names) > MAX_NAMES_IN_FILTER:
+        return rows.join(files, "src_file", "left_semi")
+    return rows.where(F.col("src_file").isin(names))
 
 
 def occurrences(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

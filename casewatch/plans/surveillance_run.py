@@ -145,7 +145,8 @@ def _file_metrics(yearly: YearlyFiles, per_file: DataFrame, regional: DataFrame)
     item = "concat(folder_id, '/', file_name)"
     absent = f"array_except(array({sql_strings(name.upper() for name in LISTED_COLUMNS)}), header)"
     accepted = (
-        yearly.accepted.selectExpr(f"{item} AS src_file", f"size({absent}) AS columns_absent")
+        yearly.accepted.groupBy(F.expr(item).alias("src_file"))
+        .agg(F.expr(f"max(size({absent})) AS columns_absent"))
         .join(per_file, "src_file", "left")
         .join(run_report.modal_year_mismatch(regional), "src_file", "left")
         .withColumnRenamed("n_mismatch", "year_mismatch")

@@ -26,6 +26,16 @@ def ingest_yearly_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_archives(spark, _archive_folder(spark, data_dir), new_folder(spark, "landing")).years
 
 
+def download_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each year's latest good download holds less than an earlier one did."""
+    return file_checks.download_regressions(Dataset(spark, data_dir).archives)
+
+
+def stray_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second copies and unexpected years that a run would read along with the expected files."""
+    return file_checks.stray_files(Dataset(spark, data_dir).files)
+
+
 def missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected yearly files that each folder lacks."""
     return file_checks.missing_years(Dataset(spark, data_dir).files)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.functions.text import yearly_file_name
-from casewatch.layout import FILE_PREFIX
+from casewatch.layout import FILE_PREFIX, LISTED_COLUMNS
 from casewatch.sources import storage
 from casewatch.sources.csv_text import decode_cases
 from casewatch.sources.files import inspect_files, list_files, open_each, path_label, spread, unpack_files
@@ -100,11 +100,14 @@ def recency() -> Column:
 
 
 def read_zipped_cases(
-    archives: DataFrame, keys: Sequence[str] = ("archive_id", "src_file"), placeholders: bool = False
+    archives: DataFrame,
+    keys: Sequence[str] = ("archive_id", "src_file"),
+    columns: Sequence[str] = LISTED_COLUMNS,
+    placeholders: bool = False,
 ) -> DataFrame:
     """The case records of every archive that passes the audit, each with its archive's `keys`."""
     named = archives.withColumn("src_file", yearly_file_name(F.col("file_year")))
-    return decode_cases(named, keys, unwrap=_open_csv_if_good, placeholders=placeholders)
+    return decode_cases(named, keys, columns, unwrap=_open_csv_if_good, placeholders=placeholders)
 
 
 def extract_archives(archives: DataFrame, staging: str) -> DataFrame:

@@ -5,6 +5,7 @@ of packed downloads does. Everything that takes a file table accepts both. With
 columns, a listed row stands for the prefix followed by `size` bytes from that point of the file.
 """
 
+import hashlib
 import io
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
@@ -127,6 +128,14 @@ def inspect_files(files: DataFrame, inspect: Callable[[BinaryIO], dict], finding
     return spread(files).mapInArrow(run, schema)
 
 
+def with_digests(files: DataFrame) -> DataFrame:
+    """Add `sha256`, the digest of each file's bytes in lower-case hex, and drop `content`."""
+    if is_packed(files):
+        return files.withColumn("sha256", F.sha2("content", 256)).drop("content")
+    findings = pa.schema({"sha256": pa.string()})
+    return inspect_files(files, lambda stream: {"sha256": hashlib.file_digest(stream, "sha256").hexdigest()}, findings)
+
+
 def unpack_files(files: DataFrame, folder: str, sub_folder: Column) -> None:
     """Write each row's `content` to `<folder>/<sub_folder>/<file_name>`."""
     root = folders.qualified(files.sparkSession, folder)

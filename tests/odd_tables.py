@@ -99,7 +99,7 @@ def odd_files(cases: list[dict]) -> pa.Table:
         {"CHIKBR24.csv": csv_of([], delimiter=";"), "CHIKBR23.csv": "", "CHIKBR25.csv": csv_of(cases[:5])},
         {"CHIKBR25.csv": csv_of(cases[:5]).replace("SEM_PRI", "sem_pri")},
         {"chikbr25.csv": csv_of(cases[:5]), "CHIKBR25.csv.part": '"cut', "notes.txt": "nothing"},
-        {"CHIKBR25.csv": csv_of(elsewhere)},
+        {"CHIKBR25.csv": csv_of(elsewhere), "CHIKBR25 copy.csv": csv_of(elsewhere)},
         {"CHIKBR25.csv": csv_of([])},
         {"CHIKBR25.csv": csv_of([builders.case(delay=119)])},
         {"CHIKBR25.csv": csv_of([builders.case(delay=120)])},

@@ -8,6 +8,7 @@ import pytest
 
 from casewatch import folders
 from casewatch.errors import MissingInputError
+from casewatch.operators.file_checks import download_regressions
 from casewatch.plans.ingest import ingest_archives
 from casewatch.sources import storage
 from casewatch.sources.archives import audit_archives, list_archives, read_zipped_cases
@@ -76,6 +77,23 @@ def test_the_latest_good_download_lands_and_a_rerun_changes_nothing(spark, tmp_p
         result.check_complete()
 
 
+def test_a_latest_download_that_holds_less_than_an_earlier_one_is_flagged(spark, tmp_path):
+    delays_by_download = {21: [[1], [1, 2]], 22: [[1, 2], [2]], 23: [[5], [1, 2]], 24: [[1], []], 25: [[]]}
+    for year, versions in delays_by_download.items():
+        for day, delays in enumerate(versions, 1):
+            table = csv_of([case(delay=delay) for delay in delays])
+            write_files(tmp_path, {download(10 * year + day, day, year): zip_of({"a.csv": table})})
+    write_files(tmp_path, {download(1, 9, year=21): b"broken", download(2, 9, year=26): b""})
+    report = download_regressions(list_archives(spark, tmp_path))
+    assert rows_of(report, "archive_id", "n_good", "n_records", "most_records", "regressed") == [
+        (212, 2, 2, 2, False),
+        (222, 2, 1, 2, True),
+        (232, 2, 2, 2, True),
+        (242, 2, 0, 1, True),
+        (251, 1, 0, 0, False),
+    ]
+
+
 def test_plain_downloads_are_ordered_by_their_file_times(spark, tmp_path):
     archives = write_files(tmp_path / "in", {f"try={name}/CHIKBR25.csv.zip": zip_of({"a.csv": name}) for name in "abc"})
     for name, seconds in zip("abc", [1e9, 1.2e9, 1.1e9]):

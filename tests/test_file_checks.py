@@ -21,7 +21,9 @@ def listed(spark, tmp_path_factory, packed):
     return list_files(spark, folder).withColumn("file_id", path_label("id").cast("bigint"))
 
 
-@pytest.mark.parametrize("check", [file_checks.missing_years, file_checks.schema_drift, file_checks.record_audit])
+@pytest.mark.parametrize(
+    "check", [file_checks.missing_years, file_checks.stray_files, file_checks.schema_drift, file_checks.record_audit]
+)
 def test_reports_per_file(packed, listed, check):
     assert rows_of(check(listed)) == rows_of(check(packed))
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewatch.errors import NoMatureCasesError
+from casewatch.operators.revisions import MAX_NAMES_IN_FILTER, refresh_diff
 from casewatch.plans.refresh import CaseStore, CurveStore, ExtractStore
 from tests.builders import FAR_CITY, case, cases_frame, files_in, read_published
 from tests.comparing import rows_of
@@ -54,3 +55,10 @@ def test_stored_cohorts_mature_as_the_snapshot_advances(spark, tmp_path):
     with pytest.raises(NoMatureCasesError):
         store.refresh(cases_frame(spark, [case(delay=None)]))
     assert files_in(tmp_path) == before
+
+
+@pytest.mark.parametrize("n_files", [0, 1, MAX_NAMES_IN_FILTER + 1])
+def test_a_download_of_any_number_of_files_is_compared_with_just_those(spark, n_files):
+    old = [case(src_file=f"CHIKBR{number}.csv") for number in range(n_files + 1)]
+    changes = refresh_diff(cases_frame(spark, old), cases_frame(spark, old[1:] * 2))
+    assert rows_of(changes, "n_old", "n_new") == [(1, 2)] * n_files

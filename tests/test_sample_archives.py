@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections import defaultdict
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -71,9 +72,15 @@ def test_ingest(spark, folder, downloads, winners):
     assert rows_of(ingestion.ingest_yearly_archives(spark, str(folder))) == in_order(expected)
 
 
-def test_stream(spark, folder, winners):
-    held = rows_of(streams.stream_archive_ingest(spark, str(folder)).drop("last_entry"))
-    assert held == sorted((*slot, row["archive_id"], len(row["records"])) for slot, row in winners.items())
+@pytest.mark.parametrize("query", [streams.stream_archive_ingest, ingestion.download_regressions])
+def test_latest_good_downloads(spark, folder, winners, query):
+    expected = []
+    for slot, row in winners.items():
+        texts = pd.Series([record.get("DT_DIGITA") for record in row["records"]], dtype=object)
+        entries = pd.to_datetime(texts, format="%Y-%m-%d", errors="coerce").dropna().dt.date
+        expected.append((*slot, row["archive_id"], len(texts), max(entries, default=None)))
+    held = rows_of(query(spark, str(folder)), "folder_id", "file_year", "archive_id", "n_records", "last_entry")
+    assert held == sorted(expected)
 
 
 def test_whole_run(spark, tmp_path, folder, winners):
