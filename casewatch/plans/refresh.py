@@ -126,16 +126,19 @@ class CurveStore:
 def refresh_outputs(download: DataFrame, members: DataFrame, state_folder: str, output_folder: str) -> DataFrame:
     """Republish the curve and the extract after a download of some years, and report the extract's changes.
 
-    The first download starts the two stores in `state_folder`, so it should hold every year.
+    The first download starts the two stores in `state_folder`, so it should hold every year. A
+    download that would leave either output empty fails before anything is written.
     """
     spark = download.sparkSession
-    require_columns(download)
+    extract = ExtractStore(spark, f"{state_folder}/extract", members)
+    incoming = regional_extract(download, members, BY_FILE)
+    checked_extract(incoming.union(extract.read().join(files_of(download), BY_FILE, "left_anti")))
+
     curve = CurveStore(spark, f"{state_folder}/cohorts", f"{output_folder}/{CURVE_FOLDER}")
     if curve.read().isEmpty():
         curve.create(download)
     else:
         curve.refresh(download)
-    extract = ExtractStore(spark, f"{state_folder}/extract", members)
     changes = extract.refresh(download)
     extract.publish(f"{output_folder}/{EXTRACT_FOLDER}")
     return changes

@@ -1,7 +1,7 @@
 """Downloaded ZIP archives, each meant to hold one yearly CSV file.
 
-An archive cannot be split, so the unit of parallel work is one archive. Members are streamed in
-blocks and never held whole.
+Compressed data can only be read from the start, so one task inflates each archive. Members are
+streamed in blocks and never held whole.
 """
 
 import hashlib
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from casewatch.functions.text import yearly_file_name
 from casewatch.layout import FILE_PREFIX, LISTED_COLUMNS
 from casewatch.sources import storage
-from casewatch.sources.csv_text import decode_cases
-from casewatch.sources.files import inspect_files, list_files, open_each, path_label, spread, unpack_files
+from casewatch.sources.csv_text import cut_into_blocks, decode_cases
+from casewatch.sources.files import inspect_files, is_packed, list_files, open_each, path_label, spread, unpack_files
 
 OK = "ok"
+SPLIT_ABOVE_BYTES = 4 * 1024 * 1024
 
 _ARCHIVE_NAME = rf"\A{FILE_PREFIX}([0-9]{{2}})\.csv\.zip\z"
 _AUDIT = pa.schema(
@@ -104,10 +105,20 @@ def read_zipped_cases(
     keys: Sequence[str] = ("archive_id", "src_file"),
     columns: Sequence[str] = LISTED_COLUMNS,
     placeholders: bool = False,
+    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
-    """The case records of every archive that passes the audit, each with its archive's `keys`."""
+    """The case records of every archive that passes the audit, each with its archive's `keys`.
+
+    The task that holds an archive larger than `split_above` bytes only inflates it; others parse it.
+    """
     named = archives.withColumn("src_file", yearly_file_name(F.col("file_year")))
-    return decode_cases(named, keys, columns, unwrap=_open_csv_if_good, placeholders=placeholders)
+    is_large = (F.length("content") if is_packed(archives) else F.col("size")) > split_above
+    small, large = named.where(~is_large), named.where(is_large)
+    cases = decode_cases(small, keys, columns, _open_csv_if_good, placeholders)
+    if large.isEmpty():
+        return cases
+    blocks = cut_into_blocks(large, keys, _open_csv_if_good)
+    return cases.union(decode_cases(blocks, keys, columns, placeholders=placeholders))
 
 
 def extract_archives(archives: DataFrame, staging: str) -> DataFrame:

@@ -24,6 +24,8 @@ from casewatch.layout import LISTED_COLUMNS, MISSING_TOKENS
 from casewatch.sources.files import inspect_files, open_each, source_columns, spread
 from casewatch.sources.stored_tables import PLACEHOLDER, without_placeholders
 
+Unwrap = Callable[[BinaryIO], AbstractContextManager[BinaryIO]]
+
 BLOCK_BYTES = 2 * 1024 * 1024
 RECORDS_PER_BATCH = 5_000
 
@@ -70,7 +72,7 @@ def decode_cases(
     files: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str] = LISTED_COLUMNS,
-    unwrap: Callable[[BinaryIO], AbstractContextManager[BinaryIO]] = nullcontext,
+    unwrap: Unwrap = nullcontext,
     placeholders: bool = False,
 ) -> DataFrame:
     """One row per record of each file: the file's `keys`, then `columns` as its own header places them.
@@ -98,6 +100,23 @@ def decode_cases(
     return cases if placeholders else without_placeholders(cases)
 
 
+def cut_into_blocks(files: DataFrame, keys: Sequence[str], unwrap: Unwrap = nullcontext) -> DataFrame:
+    """Stream each file's CSV into small packed files that repeat its header, and shuffle those to many tasks."""
+    source = files.select(*keys, *source_columns(files.columns))
+    schema = StructType(source.schema.fields[: len(keys)]).add("block_no", "long").add("content", "binary")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, stream in enumerate(open_each(batch)):
+                labels = batch.select(keys).slice(number, 1).columns
+                with unwrap(stream) as text:
+                    header_line, blocks = _header_and_body(text)
+                    for block_no, block in enumerate(blocks):
+                        yield pa.record_batch([*labels, [block_no], [header_line + block]], names=schema.names)
+
+    return spread(files).mapInArrow(cut, schema).repartition(*keys, "block_no").drop("block_no")
+
+
 def ends_inside_quotes(lines: bytes) -> bool:
     """Whether lines that start a record stop in the middle of a quoted field."""
     return _UP_TO_UNCLOSED_QUOTE.match(lines).end() < len(lines)
@@ -127,12 +146,17 @@ def _blocks(stream: BinaryIO) -> Iterator[bytes]:
         yield b"".join(lines).decode(errors="replace").encode()
 
 
-def _tables(stream: BinaryIO, wanted: pa.Schema) -> Iterator[pa.Table]:
-    """The wanted columns of a file. Arrow parses the records; those that do not fit the header are fitted first."""
+def _header_and_body(stream: BinaryIO) -> tuple[bytes, Iterator[bytes]]:
     blocks = _blocks(stream)
     start = next(filter(None, (block.lstrip(b"\r\n") for block in blocks)), b"")
     header_length = first_record_length(start) or len(start)
-    header = next(_records(io.BytesIO(start[:header_length])), [""])
+    return start[:header_length], chain([start[header_length:]], blocks)
+
+
+def _tables(stream: BinaryIO, wanted: pa.Schema) -> Iterator[pa.Table]:
+    """The wanted columns of a file. Arrow parses the records; those that do not fit the header are fitted first."""
+    header_line, blocks = _header_and_body(stream)
+    header = next(_records(io.BytesIO(header_line)), [""])
     misfits = []
 
     def set_aside(record: arrow_csv.InvalidRow) -> str:
@@ -155,7 +179,7 @@ def _tables(stream: BinaryIO, wanted: pa.Schema) -> Iterator[pa.Table]:
         null_values=MISSING_TOKENS,
         strings_can_be_null=True,
     )
-    for block in chain([start[header_length:]], blocks):
+    for block in blocks:
         yield parse(block)
         if misfits:
             yield parse(_fitted(misfits, len(header)))

@@ -18,7 +18,7 @@ from casewatch.errors import MissingColumnError, MissingInputError
 from casewatch.functions.text import is_yearly_file, present_sql, string_array
 from casewatch.layout import FILE_PREFIX, FILE_SUFFIX, LISTED_COLUMNS, REQUIRED_COLUMNS, text_schema
 from casewatch.sources.csv_pieces import split_into_pieces
-from casewatch.sources.csv_text import decode_cases, with_headers
+from casewatch.sources.csv_text import cut_into_blocks, decode_cases, with_headers
 from casewatch.sources.files import is_packed, list_files, unpack_files
 from casewatch.workspace import broadcast_if_small, materialize
 
@@ -54,10 +54,11 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def yearly_pieces(files: DataFrame, piece_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
-    """The yearly files of a file table, listed ones cut into pieces that each fit one task."""
-    if is_packed(files):
-        return files.where(is_yearly_file(F.col("file_name")))
-    return split_into_pieces(materialize(check_headers(files)), piece_bytes)
+    """The yearly files of a file table, with those above a size cut into pieces that each fit one task."""
+    if not is_packed(files):
+        return split_into_pieces(materialize(check_headers(files)), piece_bytes)
+    yearly, is_large = files.where(is_yearly_file(F.col("file_name"))), F.length("content") > piece_bytes
+    return yearly.where(~is_large).unionByName(cut_into_blocks(yearly.where(is_large), files.drop("content").columns))
 
 
 def read_yearly_files(

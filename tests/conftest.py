@@ -22,7 +22,8 @@ JVM_OPTIONS = [
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that a lost worker can be tested.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.codegen.cache.maxEntries": "2000",

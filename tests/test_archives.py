@@ -3,8 +3,10 @@
 import os
 import random
 import zipfile
+from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
 
 from casewatch import folders
 from casewatch.errors import MissingInputError
@@ -12,7 +14,7 @@ from casewatch.operators.file_checks import download_regressions
 from casewatch.plans.ingest import ingest_archives
 from casewatch.sources import storage
 from casewatch.sources.archives import audit_archives, list_archives, read_zipped_cases
-from tests.builders import case, csv_of, files_in, write_files, zip_of
+from tests.builders import HEADER, case, csv_of, files_in, write_files, zip_of
 from tests.comparing import rows_of
 
 TABLE = csv_of([case()])
@@ -54,6 +56,33 @@ def test_no_damaged_byte_stops_the_job_or_changes_a_record(spark, tmp_path):
     assert rows_of(read_zipped_cases(archives), "archive_id", "sem_pri") == [(*row, "202502") for row in good]
 
 
+def test_a_large_archive_is_parsed_in_blocks_with_the_same_result(spark, tmp_path):
+    wordy = [case(nu_ano=str(number), ds_obs="remark\n" * 5000) for number in range(200)]
+    contents = [*(audit[0] for audit in AUDITS), zip_of({"a.csv": csv_of(wordy, [*HEADER, "DS_OBS"])})]
+    write_files(tmp_path, {download(number, 1): content for number, content in enumerate(contents)})
+    archives = list_archives(spark, tmp_path)
+    whole = rows_of(read_zipped_cases(archives, placeholders=True))
+    assert len(whole) == len(AUDITS) + 200
+    assert rows_of(read_zipped_cases(archives, placeholders=True, split_above=20)) == whole
+
+
+def test_a_worker_that_dies_while_copying_leaves_no_trace(spark, tmp_path, monkeypatch):
+    open_to_replace = storage.open_to_replace
+
+    @contextmanager
+    def dying_at_first(uri, staging):
+        with open_to_replace(uri, staging) as stream:
+            yield stream
+            if TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "died").touch()
+                os._exit(1)
+
+    monkeypatch.setattr(storage, "open_to_replace", dying_at_first)
+    ingest_archives(spark, write_files(tmp_path / "in", {download(1, 1): GOOD}), tmp_path / "out", [2025])
+    assert (tmp_path / "died").exists()
+    assert files_in(tmp_path / "out") == {"folder_id=1/CHIKBR25.csv": TABLE.encode()}
+
+
 def test_the_latest_good_download_lands_and_a_rerun_changes_nothing(spark, tmp_path):
     downloads = {
         download(9, 1): zip_of({"a.csv": "oldest"}),

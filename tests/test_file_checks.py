@@ -4,7 +4,9 @@ import pytest
 
 from casewatch.dataset import Dataset
 from casewatch.operators import file_checks
+from casewatch.sources import csv_text
 from casewatch.sources.files import list_files, path_label
+from casewatch.sources.yearly_csv import yearly_pieces
 from tests.builders import write_files
 from tests.comparing import rows_of
 
@@ -30,3 +32,12 @@ def test_reports_per_file(packed, listed, check):
 
 def test_folder_guards(packed, listed, members):
     assert rows_of(file_checks.folder_guards(listed, members)) == rows_of(file_checks.folder_guards(packed, members))
+
+
+def test_cutting_files_into_pieces_changes_no_count(packed, listed, monkeypatch):
+    whole = rows_of(file_checks.record_audit(packed))
+    monkeypatch.setattr(csv_text, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(file_checks, "yearly_pieces", lambda files: yearly_pieces(files, piece_bytes=2000))
+    for files in (packed, listed):
+        assert file_checks.yearly_pieces(files).count() > 10 * len(whole)
+        assert rows_of(file_checks.record_audit(files)) == whole

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from casewatch.errors import NoMatureCasesError
+from casewatch.errors import EmptyExtractError, NoMatureCasesError
 from casewatch.operators.revisions import MAX_NAMES_IN_FILTER, refresh_diff
-from casewatch.plans.refresh import CaseStore, CurveStore, ExtractStore
+from casewatch.plans.refresh import CaseStore, CurveStore, ExtractStore, refresh_outputs
 from tests.builders import FAR_CITY, case, cases_frame, files_in, read_published
 from tests.comparing import rows_of
 
@@ -57,6 +57,15 @@ def test_stored_cohorts_mature_as_the_snapshot_advances(spark, tmp_path):
     assert files_in(tmp_path) == before
 
 
+def test_a_download_that_would_empty_the_extract_changes_nothing(spark, tmp_path, members):
+    refresh_outputs(cases_frame(spark, [case(delay=130)]), members, tmp_path / "state", tmp_path / "out")
+    before = files_in(tmp_path)
+    elsewhere = cases_frame(spark, [case(delay=140, id_municip=FAR_CITY, id_mn_resi=FAR_CITY)])
+    with pytest.raises(EmptyExtractError):
+        refresh_outputs(elsewhere, members, tmp_path / "state", tmp_path / "out")
+    assert files_in(tmp_path) == before
+
+
 @pytest.mark.parametrize("n_files", [0, 1, MAX_NAMES_IN_FILTER + 1])
 def test_a_download_of_any_number_of_files_is_compared_with_just_those(spark, n_files):
     old = [case(src_file=f"CHIKBR{number}.csv") for number in range(n_files + 1)]
