@@ -1,19 +1,18 @@
 """Cutting the extracts of a whole catalog of regions in one pass over the cases."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.layout import LISTED_COLUMNS, text_schema
 from casewatch.operators.extract import catalog_extracts, catalog_summary
 from casewatch.sources.stored_tables import clustered, read_table, write_table
 
-# Region names hold accents, which not every file system keeps, so folders carry them URL-encoded.
 FOLDER_KEY = "region_key"
 
 
 def publish_regions(cases: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
     """Replace the table of regional extracts, one partition per region, and summarize what was written."""
-    extracts = catalog_extracts(cases, catalog).withColumn(FOLDER_KEY, F.url_encode("regiao"))
+    extracts = catalog_extracts(cases, catalog).withColumn(FOLDER_KEY, _folder_key(F.col("regiao")))
     write_table(clustered(extracts, FOLDER_KEY), path, [FOLDER_KEY])
     return catalog_summary(read_regions(cases.sparkSession, path), catalog)
 
@@ -22,5 +21,11 @@ def read_regions(spark: SparkSession, path: str, region: str | None = None) -> D
     """The extracts of all regions, or of one. Only that region's folder is then read."""
     extracts = read_table(spark, path, text_schema(["regiao", *LISTED_COLUMNS, FOLDER_KEY]))
     if region is not None:
-        extracts = extracts.where(F.col(FOLDER_KEY) == F.url_encode(F.lit(region)))
+        extracts = extracts.where(F.col(FOLDER_KEY) == _folder_key(F.lit(region)))
     return extracts.drop(FOLDER_KEY)
+
+
+def _folder_key(name: Column) -> Column:
+    """A short ASCII form of a name, which any file system takes. A hash keeps altered names apart."""
+    plain = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]+", "-"), 1, 60)
+    return F.when((plain == name) & (name != ""), name).otherwise(F.concat_ws("_", plain, F.hex(F.xxhash64(name))))

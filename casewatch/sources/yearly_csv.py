@@ -7,6 +7,7 @@ Files too large for one task are left out of that scan and decoded in pieces.
 """
 
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -77,13 +78,15 @@ def read_yearly_files(
     """
     files = materialize(check_headers(list_files(spark, folder)))
     is_accepted = F.col("absent_column").isNull()
+    max_bytes = split_above if multiline else sys.maxsize
+    is_scanned = _fits_scan("file_name", "size", max_bytes)
     found = files.agg(
         F.count("*").alias("n_files"),
         F.count("absent_column").alias("n_rejected"),
         F.min(F.when(~is_accepted, F.struct("relative_path", "absent_column"))).alias("first_rejected"),
         F.max(F.when(is_accepted, F.size("header")).otherwise(1)).alias("width"),
         F.max(F.size(F.split("relative_path", "/"))).alias("depth"),
-        F.max("size").alias("largest"),
+        F.every(is_scanned).alias("all_scanned"),
     ).first()
     if found.n_files == 0:
         raise MissingInputError(f"No file in {folder} matches {FILE_PATTERN}.")
@@ -93,12 +96,11 @@ def read_yearly_files(
             raise MissingColumnError(f"{problem}.")
         log.warning("%d of %d files are rejected; for one, %s.", found.n_rejected, found.n_files, problem)
 
-    accepted = files.where(is_accepted).withColumnRenamed("file_name", "src_file")
-    scan_limit = split_above if multiline else found.largest
-    records = _scan_fields(spark, folder, found.width, multiline, scan_limit)
-    cases = _arrange(records, broadcast_if_small(accepted, found.n_files), found.depth, columns)
-    if found.largest > scan_limit:
-        pieces = split_into_pieces(accepted.where(F.col("size") > scan_limit), split_above)
+    accepted = files.where(is_accepted).withColumn("src_file", F.col("file_name"))
+    records = _scan_fields(spark, folder, found.width, multiline, max_bytes)
+    cases = _arrange(records, broadcast_if_small(accepted.where(is_scanned), found.n_files), found.depth, columns)
+    if not found.all_scanned:
+        pieces = split_into_pieces(accepted.where(~is_scanned), split_above)
         cases = cases.union(decode_cases(pieces, ["folder_id", "src_file"], columns))
     return YearlyFiles(files, cases)
 
@@ -109,6 +111,11 @@ def unpack_yearly_files(files: DataFrame, folder: str) -> None:
     unpack_files(yearly, folder, F.format_string("folder_id=%d/file_id=%d", "folder_id", "file_id"))
 
 
+def _fits_scan(name: str, size: str, max_bytes: int) -> Column:
+    """Whether Spark's own reader takes a file. Hadoop cannot open one with a colon in its name."""
+    return (F.col(size) <= max_bytes) & ~F.col(name).contains(":")
+
+
 def _scan_fields(spark: SparkSession, folder: str, width: int, multiline: bool, max_bytes: int) -> DataFrame:
     """Each record after the header of the files up to a size, as its file's `url` and an array of `fields`."""
     names = [f"field_{number}" for number in range(width)]
@@ -126,7 +133,7 @@ def _scan_fields(spark: SparkSession, folder: str, width: int, multiline: bool,
         pathGlobFilter=FILE_PATTERN,
     )
     return (
-        scan.where(F.col("_metadata.file_size") <= max_bytes)
+        scan.where(_fits_scan("_metadata.file_name", "_metadata.file_size", max_bytes))
         .selectExpr("_metadata.file_path AS url", f"array({', '.join(names)}) AS fields")
         .where(r"NOT (fields[0] <=> '\r' AND get(fields, 1) IS NULL)")
     )

@@ -115,6 +115,7 @@ def write_odd_tables(folder: Path, n_cases: int, last_entry: date, max_age: int
         "Núcleo/Centro": [CAPITAL, CAPITAL, SUBURB],
         "Oeste 100%": [SUBURB, FAR_CITY, builders.SILENT_TOWN],
         "007": [VILLAGE],
+        "Região " * 60: [VILLAGE],
         "": [FAR_TOWN],
         "Vazia": [builders.EMPTY_STATE_TOWN],
     }

@@ -31,6 +31,14 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_gets_a_folder_of_its_own():
+    given = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=given.append)
+    folder = workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert given == [folder]
+    assert Path(folder).is_dir()
+
+
 @pytest.mark.parametrize("path", ["/data/50% off", "/data/50% off/", "file:/data/50% off", "file:///data/50% off/"])
 def test_every_spelling_of_a_path_names_the_same_place(spark, path):
     assert storage.locate(folders.qualified(spark, path))[1] == "/data/50% off"

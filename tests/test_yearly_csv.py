@@ -70,7 +70,7 @@ def test_a_quoted_field_may_span_blocks(spark, tmp_path):
 
 
 def test_only_yearly_names_in_labelled_folders_are_read(spark, tmp_path):
-    read = ["CHIKBR25.csv", "CHIKBR25 (1)+50%[é].csv", "folder_id=4/CHIKBR25.csv", "folder_id=5/copy=a b/CHIKBR25.csv"]
+    read = ["CHIKBR25.csv", "CHIKBR25 (1)+50%[é].csv", "folder_id=4/CHIKBR9:30.csv", "folder_id=5/by=a b/CHIKBR25.csv"]
     ignored = ["chikbr25.csv", "CHIKBR25.CSV", "CHIKBR25.csv.part", "_staging/CHIKBR25.csv", "backup/CHIKBR25.csv"]
     write_files(tmp_path, {name: csv_of([case(febre=name)]) for name in read + ignored})
     assert rows_of(read_yearly_files(spark, tmp_path).cases, "febre", "folder_id") == sorted(zip(read, [0, 0, 4, 5]))
