@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from casewatch.layout import LISTED_COLUMNS, text_schema
+from casewatch.layout import LISTED_COLUMNS
 from casewatch.operators.timeline import with_dates
 from casewatch.sources import stored_tables
 from casewatch.sources.archives import OK, audit_archives, read_zipped_cases, recency
@@ -21,9 +20,14 @@ _ARCHIVE = "folder_id bigint, file_year int, archive_id bigint"
 
 @dataclass(frozen=True)
 class LiveCaseTable:
-    """Three tables under `path`: `cases`, the archive `held` for each folder and year, and a `quarantine`."""
+    """Three tables under `path`: `cases`, the archive `held` for each folder and year, and a `quarantine`.
+
+    A partition of `cases` holds one year of a range of folders, and is rewritten when any of them
+    changes. Choose `folders_per_partition` once: many for small folders, 1 for very large ones.
+    """
 
     path: str
+    folders_per_partition: int = 100
 
     def start(self, archives: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a streaming file table of archives, which may arrive in any order."""
@@ -40,20 +44,19 @@ class LiveCaseTable:
         described = [*SLOT, "archive_id", "fetched_at"]
         bad = audited.where(~is_good).select(*described, "status", F.lit(batch_id).alias("batch_id"))
         stored_tables.replace_partitions(bad, f"{self.path}/quarantine", ["batch_id"])
-        self._held.apply(audited.where(is_good).select(*described), batch_id, checkpoint)
+        self._held.apply(audited.where(is_good).select(*described), batch_id, f"{checkpoint}/held")
 
         held = self._held.read(archives.sparkSession)
         winners = materialize(audited.select("archive_id", "zip_bytes").join(held, "archive_id", "left_semi"))
         won = archives.join(broadcast_if_small(winners), "archive_id", "left_semi")
-        # Archives are shuffled while still compressed, and the task that decodes one also writes its partition.
+        # Archives are dealt out to tasks while they are still compressed.
         dealt = won.repartition(task_count(winners, "zip_bytes"), "archive_id")
         rows = read_zipped_cases(dealt, [*SLOT, "archive_id"], placeholders=True)
-        stored_tables.replace_partitions(rows, f"{self.path}/cases", SLOT)
+        self._cases.apply(rows, batch_id, f"{checkpoint}/cases")
 
     def cases(self, spark: SparkSession) -> DataFrame:
         """The records of the archives held."""
-        schema = StructType(StructType.fromDDL(_ARCHIVE).fields + text_schema(LISTED_COLUMNS).fields)
-        return stored_tables.read_without_placeholders(spark, f"{self.path}/cases", schema)
+        return stored_tables.without_placeholders(self._cases.read(spark))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """The archives that failed the audit, with their status."""
@@ -69,10 +72,21 @@ class LiveCaseTable:
         )
         return self._held.read(spark).drop("fetched_at").join(stored, SLOT, "left").fillna({"n_records": 0})
 
+    @property
+    def _cases(self) -> MergedTable:
+        columns = [_ARCHIVE, *(f"{name} string" for name in LISTED_COLUMNS), f"{stored_tables.PLACEHOLDER} boolean"]
+        partition = f"concat(file_year, '_', folder_id div {self.folders_per_partition})"
+        return MergedTable(f"{self.path}/cases", ", ".join(columns), partition, _replace_years)
+
     @property
     def _held(self) -> MergedTable:
         return MergedTable(f"{self.path}/held", f"{_ARCHIVE}, fetched_at timestamp_ntz", "file_year", _latest)
 
 
+def _replace_years(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    replaced = broadcast_if_small(materialize(arrived.select(*SLOT).distinct()))
+    return stored.join(replaced, SLOT, "left_anti").unionByName(arrived)
+
+
 def _latest(held: DataFrame, arrived: DataFrame) -> DataFrame:
     return held.unionByName(arrived).groupBy(*SLOT).agg(F.max(recency()).alias("latest")).select(*SLOT, "latest.*")

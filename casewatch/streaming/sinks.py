@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casewatch import folders
+from casewatch.functions.text import string_array
 from casewatch.sources.stored_tables import clustered, read_table, replace_partitions, write_table
 from casewatch.workspace import cached
 
@@ -31,7 +32,7 @@ def upsert_on(keys: Sequence[str]) -> Merge:
 class MergedTable:
     """A Parquet table into which micro-batches are merged, rewriting only the partitions they touch.
 
-    `partition` is a SQL expression with few distinct values, none of them null or empty. The merged
+    `partition` is a SQL expression for a row's partition, never null or empty. The merged
     partitions are first saved beside the checkpoint. A batch that is replayed after a stop copies
     them from there again instead of merging into a table that it may already have changed.
     """
@@ -55,7 +56,8 @@ class MergedTable:
             # This runs on a replay too, because reading a batch is what commits the query's state.
             touched = changes.agg(F.collect_set(part)).first()[0]
             if not folders.exists(spark, marker):
-                stored = self._with_part(spark, self.path).where(F.col(PART).isin(touched)).drop(PART)
+                is_touched = F.array_contains(string_array(touched), F.col(PART))
+                stored = self._with_part(spark, self.path).where(is_touched).drop(PART)
                 write_table(clustered(self.merge(stored, changes).withColumn(PART, part), PART), pending)
                 folders.touch(spark, marker)
         replace_partitions(self._with_part(spark, pending), self.path, [PART])

@@ -70,17 +70,18 @@ def test_a_late_case_joins_two_spells(spark, tmp_path, data):
 
 
 def test_only_a_newer_good_archive_replaces_its_year(spark, tmp_path, data):
-    def archive(archive_id: int, day: int, content: bytes, year: int = 2025) -> dict:
-        slot = {"folder_id": 1, "file_year": pa.scalar(year, pa.int32())}
+    def archive(archive_id: int, day: int, content: bytes, year: int = 2025, folder_id: int = 1) -> dict:
+        slot = {"folder_id": folder_id, "file_year": pa.scalar(year, pa.int32())}
         return slot | {"archive_id": archive_id, "fetched_at": datetime(2026, 5, day), "zip_data": content}
 
     def holding(*delays: int) -> bytes:
         return zip_of({"a.csv": csv_of([case(delay=delay) for delay in delays])})
 
-    other_year = (1, 2024, 2, 1, date(2025, 1, 5))
+    bystanders = [archive(7, 5, holding(0), folder_id=0), archive(2, 5, holding(0), year=2024)]
+    undisturbed = [(0, 2025, 7, 1, date(2025, 1, 5)), (1, 2024, 2, 1, date(2025, 1, 5))]
     # The broken download is made up for the test.
     steps = [
-        ([archive(1, 5, holding(1, 3)), archive(2, 5, holding(0), 2024)], (1, 2, date(2025, 1, 8))),
+        ([archive(1, 5, holding(1, 3)), *bystanders], (1, 2, date(2025, 1, 8))),
         ([archive(3, 4, holding(9)), archive(4, 6, b"broken")], (1, 2, date(2025, 1, 8))),
         ([archive(5, 5, holding(2)), archive(6, 5, holding())], (6, 0, None)),
     ]
@@ -89,6 +90,6 @@ def test_only_a_newer_good_archive_replaces_its_year(spark, tmp_path, data):
         deliver(data.data_dir, "yearly_archives", pa.Table.from_pylist(arrivals))
         STREAMS["cases"](data, table.path, tmp_path / "checkpoint").awaitTermination()
         forget_last_commit(tmp_path / "checkpoint")
-        assert rows_of(table.summary(spark)) == [other_year, (1, 2025, *held)]
-    assert rows_of(table.cases(spark), "archive_id") == [(2,)]
+        assert rows_of(table.summary(spark)) == [*undisturbed, (1, 2025, *held)]
+    assert rows_of(table.cases(spark), "archive_id") == [(2,), (7,)]
     assert rows_of(table.quarantine(spark), "archive_id", "status") == [(4, "corrupt")]
