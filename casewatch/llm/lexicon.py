@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from functools import lru_cache
 from typing import NamedTuple
 
-# A term that ends in this mark is a stem: it matches every word that begins like it.
+# A term that ends in this mark is a stem: it matches every longer word that begins like it.
 STEM_MARK = "*"
 # The lengths from which a term tolerates one edit, and two.
 LENGTHS_FOR_EDITS = (5, 9)
@@ -42,8 +42,9 @@ class _State:
     def __init__(self, reach: dict[_Node, int]):
         self.reach = reach
         self.moves: dict[str, _State] = {}
-        ending = [Match(edits, term) for node, edits in reach.items() for term in node.terms if edits <= allowed_edits(term)]
-        self.best = min(ending, default=None)
+        reached = (Match(edits, term) for node, edits in reach.items() for term in node.terms)
+        ending = [match for match in reached if match.edits <= allowed_edits(match.term)]
+        self.best_word = min((match for match in ending if not match.term.endswith(STEM_MARK)), default=None)
         self.best_stem = min((match for match in ending if match.term.endswith(STEM_MARK)), default=None)
 
 
@@ -72,13 +73,13 @@ class Lexicon:
             self._restart()
         state, found = self._start, []
         for letter in word if word.isalpha() else word.translate(_LOOKALIKES):
+            if state.best_stem:
+                found.append(state.best_stem)
             state = state.moves.get(letter) or self._move(state, letter)
             if not state.reach:
                 break
-            if state.best_stem:
-                found.append(state.best_stem)
-        if state.best:
-            found.append(state.best)
+        if state.best_word:
+            found.append(state.best_word)
         return min(found) if found else None
 
     def _restart(self) -> None:

@@ -17,6 +17,8 @@ from casewatch.llm.texts import of_each_text, once_per_worker, with_fields
 THRESHOLD = 0.5
 # The words on either side of a hit in which quotation marks are looked for, and cue words.
 QUOTE_WINDOW, CUE_WINDOW = 12, 5
+# Hits back each other up only within so many words, so that near misses do not add up over a long text.
+SUPPORT_WINDOW = 5
 
 # Everyday insults in English, German, French and Spanish, with which every lexicon starts.
 INSULTS = """
@@ -53,7 +55,7 @@ _SCORE = pa.struct({"score": pa.float64(), "toxic_terms": pa.list_(pa.string())}
 def prior_weights(terms: Iterable[str] = INSULTS) -> dict[str, tuple[float, ...]]:
     """Each term's chance of abuse by the number of edits, before any labels are seen."""
     return {
-        term: SHORT_PRIOR_WEIGHTS if len(term) < SHORT_TERM or term.endswith(STEM_MARK) else PRIOR_WEIGHTS
+        term: SHORT_PRIOR_WEIGHTS if len(term) <= SHORT_TERM or term.endswith(STEM_MARK) else PRIOR_WEIGHTS
         for term in terms
     }
 
@@ -74,6 +76,7 @@ class Hit(NamedTuple):
     term: str
     edits: int
     context: str
+    place: int
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -106,26 +109,29 @@ class Scanner:
     def hits(self, text: bytes) -> Iterator[Hit]:
         """Every use of a term or of a misspelling of one."""
         match, innocent = self._lexicon.match, self._model.innocent_words
-        suspects = {word for word in filter(match, set(words_of(text))) if word not in innocent or not match(word).edits}
+        matching = filter(match, set(words_of(text)))
+        suspects = {word for word in matching if word not in innocent or not match(word).edits}
         if suspects:
             marked = _WORDS_AND_MARKS.findall(text.decode(errors="replace").lower())
             tokens = [word or (_OPENING if opening else _CLOSING) for word, opening in marked]
             for at, token in enumerate(tokens):
                 if token in suspects:
-                    yield Hit(token, match(token).term, match(token).edits, _context(tokens, at))
+                    yield Hit(token, match(token).term, match(token).edits, _context(tokens, at), at)
 
     def score(self, text: bytes) -> tuple[float, list[str]]:
         """The chance that at least one term is used as abuse, and the terms that reach the threshold alone.
 
-        Each term counts once, or twice where it is aimed at the reader. A context weighs all terms in it
-        together, so that no number of quoted insults amounts to abuse.
+        The strongest cluster of hits decides. In it each term counts once, or twice where it is aimed at the
+        reader. A context weighs all its terms together, so that no number of quoted insults amounts to abuse.
         """
-        weights: dict[str, dict[str, float]] = {}
+        clusters: dict[tuple[int, str], dict[str, float]] = {}
+        start = end = 0
         for hit in self.hits(text):
-            found, doubt = weights.setdefault(hit.context, {}), 1 - self._model.weights[hit.term][hit.edits]
+            start, end = start if hit.place <= end else hit.place, hit.place + SUPPORT_WINDOW
+            found, doubt = clusters.setdefault((start, hit.context), {}), 1 - self._model.weights[hit.term][hit.edits]
             found[hit.term] = max(found.get(hit.term, 0), 1 - doubt ** (2 if hit.context == "addressed" else 1))
         score, terms = 0.0, set()
-        for context, found in weights.items():
+        for (_, context), found in clusters.items():
             factor = self._model.contexts[context]
             score = max(score, factor * (1 - math.prod(1 - weight for weight in found.values())))
             terms.update(term for term, weight in found.items() if factor * weight >= THRESHOLD)

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from casewatch.llm.labels import MAX_TRAINING_ROWS, sample_labels
 from casewatch.llm.lexicon import STEM_MARK
 from casewatch.llm.texts import of_each_text, once_per_worker, slices_by_bytes, text_bytes
-from casewatch.llm.toxicity import INSULTS, PRIOR_CONTEXTS, Scanner, ToxicityModel, prior_weights, words_of
+from casewatch.llm.toxicity import (
+    INSULTS,
+    PRIOR_CONTEXTS,
+    PRIOR_WEIGHTS,
+    Scanner,
+    ToxicityModel,
+    prior_weights,
+    words_of,
+)
 from casewatch.workspace import materialize
 
 STEM_LENGTHS = range(4, 9)
@@ -45,11 +53,12 @@ def learn_toxicity(
     candidates = _candidates(examples)
     base_rate = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
     learned = _choose_terms(candidates, _uses(examples, list(candidates)), base_rate)
-    return _weigh(examples, ToxicityModel(prior_weights(sorted({*seed_terms, *learned}))))
+    seeds = set(seed_terms)
+    return _weigh(examples, ToxicityModel(prior_weights(sorted(seeds | learned))), learned - seeds)
 
 
 def _forms(word: str) -> list[str]:
-    return [word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS if length <= len(word))]
+    return [word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(word))]
 
 
 def _candidates(examples: DataFrame) -> dict[str, int]:
@@ -61,10 +70,11 @@ def _candidates(examples: DataFrame) -> dict[str, int]:
             for text, label in zip(part["text"].to_pylist(), part["label"].to_pylist()):
                 counts[label].update(set(words_of(text)))
             for label, seen in counts.items():
-                columns = [pa.array(list(seen), pa.string()), pa.repeat(label, len(seen)), pa.array(seen.values(), pa.int64())]
+                words, totals = pa.array(list(seen), pa.string()), pa.array(seen.values(), pa.int64())
+                columns = [words, pa.repeat(label, len(seen)), totals]
                 yield pa.record_batch(columns, names=["word", "label", "n"])
 
-    stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS]
+    stems = [F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS]
     counted = examples.mapInArrow(count_words, "word string, label long, n long")
     forms = counted.withColumn("form", F.explode(F.array("word", *stems))).dropna()
     totals = forms.groupBy("form").agg(F.expr("sum(n * label) AS n_toxic"), F.expr("sum(n * (1 - label)) AS n_clean"))
@@ -127,10 +137,10 @@ def _log_likelihood_ratio(n_toxic: int, n_clean: int, base_rate: float) -> float
     return sum(count * math.log(count / (n_toxic + n_clean) / rate) for count, rate in outcomes if count)
 
 
-def _weigh(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
-    """Set each weight to the toxic share of the documents with such a hit, counting its prior as one document."""
+def _weigh(examples: DataFrame, model: ToxicityModel, learned: set[str]) -> ToxicityModel:
+    """Set each weight to the toxic share of the documents with such a hit."""
     scanner = once_per_worker(examples.sparkSession, Scanner, asdict(model))
-    found = of_each_text(lambda text: list(set(scanner().hits(text))), _HITS).alias("hits")
+    found = of_each_text(lambda text: list({hit[:-1] for hit in scanner().hits(text)}), _HITS).alias("hits")
     scanned = materialize(examples.select("doc_id", "label", found))
     spelled_right = F.filter("hits", lambda hit: hit["edits"] == 0)
     hits = scanned.select("doc_id", "label", (F.size(spelled_right) > 0).alias("has_term"), F.inline("hits"))
@@ -140,17 +150,29 @@ def _weigh(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
     usual = _tally(near, "word").where("n - n_toxic >= 2 AND n > 2 * n_toxic").orderBy(F.desc("n"), "word")
     innocent = materialize(usual.select("word").limit(MAX_INNOCENT_WORDS))
     telling = hits.where("edits = 0").unionByName(near.join(F.broadcast(innocent), "word", "left_anti"))
-    weights = {term: list(priors) for term, priors in model.weights.items()}
-    for term, edits, n, n_toxic in _tally(telling, "term", "edits").collect():
-        weights[term][edits] = (n_toxic + model.weights[term][edits]) / (n + 1)
+    counts = {(term, edits): (n, n_toxic) for term, edits, n, n_toxic in _tally(telling, "term", "edits").collect()}
+    # Nothing is known about the neighbours of a learned term, so its prior is what all learned terms show.
+    pooled = list(PRIOR_WEIGHTS)
+    for edits, prior in enumerate(PRIOR_WEIGHTS):
+        tallies = [(0, 0), *(counts.get((term, edits), (0, 0)) for term in learned)]
+        pooled[edits] = _toxic_share(*map(sum, zip(*tallies)), prior)
+    weights = {
+        term: tuple(_toxic_share(*counts.get((term, edits), (0, 0)), prior) for edits, prior in enumerate(priors))
+        for term, priors in (model.weights | dict.fromkeys(learned, pooled)).items()
+    }
 
     settings = F.array_distinct(spelled_right["context"])
     in_one_context = scanned.where(F.size(settings) == 1).withColumn("context", F.get(settings, 0))
     contexts = dict(PRIOR_CONTEXTS)
     for context, n, n_toxic in _tally(in_one_context, "context").collect():
-        contexts[context] = (n_toxic + PRIOR_CONTEXTS[context]) / (n + 1)
+        contexts[context] = _toxic_share(n, n_toxic, PRIOR_CONTEXTS[context])
     innocent_words = model.innocent_words | {row.word for row in innocent.collect()}
-    return ToxicityModel({term: tuple(each) for term, each in weights.items()}, contexts, innocent_words)
+    return ToxicityModel(weights, contexts, innocent_words)
+
+
+def _toxic_share(n: int, n_toxic: int, prior: float) -> float:
+    """The prior counts as one document."""
+    return (n_toxic + prior) / (n + 1)
 
 
 def _tally(rows: DataFrame, *keys: str) -> DataFrame:

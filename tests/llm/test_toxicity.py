@@ -11,13 +11,14 @@ from casewatch.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from casewatch.llm.toxicity_training import learn_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, with_clashes
 
-ABUSE = ["You are an idiot.", "what a MORRON", "such a st*pid l0ser", "you are worthlesss", 'He said "hi". Idiot. "Bye"']
+ABUSE = ["You are an idiot.", "what a MORRON you are", "such a st*pid l0ser", "worthlesss", 'He said "hi". Idiot. "No"']
 NO_ABUSE = [
     'She wrote "you stupid idiot, you worthless moron" in her novel.',
     "«Scum» stood on the wall.",
     "The word idiot comes from Greek.",
     "The crown came closer in a crash.",
     "a scam in the slum",
+    "Mr Moran came.",
 ]
 
 
@@ -41,7 +42,7 @@ def test_the_automaton_finds_what_comparing_with_every_term_finds():
         return "".join(generator.choices("abé", k=generator.randint(3, longest)))
 
     def distance(text: str, term: str) -> int:
-        beginnings = [text[:end] for end in range(len(text) + 1)] if term.endswith("*") else [text]
+        beginnings = [text[:end] for end in range(len(text))] if term.endswith("*") else [text]
         return min(edit_distance(beginning, term.rstrip("*")) for beginning in beginnings)
 
     terms = [word(11) for _ in range(14)] + ["abébabaéé*", "bbébb*", "éééé*"]
