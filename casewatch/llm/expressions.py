@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once. Spark would compute it anew for every element that a lambda visits."""
+    """`body(value)` with the value computed once. Inside a lambda, Spark would compute it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -16,7 +16,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def look_back(totals: Column, exponent: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), exponent)
-        return F.transform(totals, lambda own, at: F.when(at < stride, own).otherwise(combine(totals[at - stride], own)))
+        return F.transform(
+            totals, lambda own, at: F.when(at < stride, own).otherwise(combine(totals[at - stride], own))
+        )
 
     def all_passes(first: Column) -> Column:
         exponents = F.sequence(F.lit(0), F.log2(F.size(first) + 0.5).cast("int"))

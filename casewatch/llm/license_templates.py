@@ -37,7 +37,12 @@ _NAMES = {
     "cc-by-nc-sa": ["CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"],
     "cc-by-nc-nd": ["CC BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives"],
     "cc0": ["CC0 1.0", "CC0 Public Domain Dedication"],
-    "all-rights-reserved": ["All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"],
+    "all-rights-reserved": [
+        "All rights reserved",
+        "Alle Rechte vorbehalten",
+        "Tous droits réservés",
+        "Todos los derechos reservados",
+    ],
 }
 
 _GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}

@@ -39,7 +39,8 @@ class Packing:
         parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
         joined = F.unhex(F.array_join(F.transform("parts.token_ids", lambda ids: F.hex(ids)), "")).alias("token_ids")
         grouped = self.pieces.groupBy("sequence_id").agg(parts)
-        return grouped.select("sequence_id", F.expr("parts.doc_id AS doc_ids"), F.expr("parts.offset AS offsets"), joined)
+        lists = F.expr("parts.doc_id AS doc_ids"), F.expr("parts.offset AS offsets")
+        return grouped.select("sequence_id", *lists, joined)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

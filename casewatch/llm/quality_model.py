@@ -54,7 +54,8 @@ def fit_evidence(examples: np.ndarray, labels: np.ndarray, feature_column: Colum
     if len(np.unique(labels)) < 2:
         return F.lit(0.0), log_odds
     centres, scales = examples.mean(axis=0), np.maximum(examples.std(axis=0), 0.01)
-    *weights, intercept = _logistic_regression(np.column_stack([(examples - centres) / scales, np.ones(len(labels))]), labels)
+    design = np.column_stack([(examples - centres) / scales, np.ones(len(labels))])
+    *weights, intercept = _logistic_regression(design, labels)
     slopes = np.array(weights) / scales
     terms = (feature_column[index] * slope for index, slope in enumerate(slopes.tolist()))
     return sum(terms, F.lit(float(intercept - slopes @ centres - log_odds))), log_odds

@@ -90,7 +90,7 @@ def jensen_shannon(shares: np.ndarray, references: np.ndarray) -> np.ndarray:
 
 
 def _class_shares(docs: DataFrame) -> tuple[dict[str, list[float]], dict[str, int]]:
-    """Each language's median class shares and its number of words. Shares are rounded, which bounds the medians' state."""
+    """Each language's median class shares and its number of words. Rounding the shares bounds a median's state."""
     classes = once_per_worker(docs.sparkSession, CharacterClasses)
 
     def describe(value: bytes) -> tuple[int, list[float] | None]:
@@ -100,7 +100,9 @@ def _class_shares(docs: DataFrame) -> tuple[dict[str, list[float]], dict[str, in
     found = of_each_text(describe, pa.struct({"n_words": pa.int64(), "shares": pa.list_(pa.float64())}))
     shares = docs.select("lang", found.alias("found")).select("lang", "found.n_words", F.posexplode("found.shares"))
     medians, n_words = defaultdict(list), {}
-    for lang, _, median, n_words[lang] in sorted(shares.groupBy("lang", "pos").agg(F.median("col"), F.sum("n_words")).collect()):
+    by_class = shares.groupBy("lang", "pos").agg(F.median("col"), F.sum("n_words"))
+    for lang, _, median, total in sorted(by_class.collect()):
+        n_words[lang] = total
         medians[lang].append(median)
     return medians, n_words
 

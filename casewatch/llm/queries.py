@@ -25,7 +25,8 @@ WITH split AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
     SELECT id AS item_id, least(len(words), 13) AS size, array_to_string(words[start : start + 12], ' ') AS wording
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 11, 2))) AS start FROM split WHERE is_item AND len(words) > 0)
@@ -37,7 +38,7 @@ WITH split AS (
     )
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place FROM stretches JOIN windows USING (wording))
+    FROM (SELECT *, unnest(range(start, start + size)) AS place FROM stretches JOIN windows USING (wording))
     GROUP BY doc_id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
@@ -98,7 +99,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelt, ",")
 
     return secret_scan.find_secrets(table(spark, data_dir)).select(
         "doc_id",

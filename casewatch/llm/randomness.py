@@ -61,7 +61,8 @@ def _p_values(token: Column, alphabet: Column, values: Column) -> Column:
     n, size = F.size(values), F.length(alphabet)
 
     def sum_over_neighbours(term) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), n - 1), F.lit(0.0), lambda sum_, at: sum_ + term(values[at - 1], values[at]))
+        places = F.sequence(F.lit(1), n - 1)
+        return F.aggregate(places, F.lit(0.0), lambda total, at: total + term(values[at - 1], values[at]))
 
     def add_square(total: Column, character: Column) -> Column:
         return total + F.pow(n - F.length(F.replace(token, character)), 2)

@@ -11,6 +11,7 @@ tokens. Of the tokens dismissed in a band, the expected share of truly random on
 import math
 import operator
 from collections import defaultdict
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -56,13 +57,13 @@ def redact_secrets(
     If there is an `n_chars` column, it is set to the new length of each changed text.
     """
     cut_offs, clean = _dismissal_levels(docs, false_discovery_rate), unused_name()
-    masked = let(text(), lambda whole: let(_secrets(whole, cut_offs), lambda found: _redacted(whole, found, placeholder)))
+    masked = let(text(), lambda whole: let(_secrets(whole, cut_offs), partial(_redacted, whole, placeholder)))
     changes = {"text": F.col(clean)} | ({"n_chars": F.length(clean)} if "n_chars" in docs.columns else {})
     updated = {name: F.coalesce(value, F.col(name)) for name, value in changes.items()}
     return docs.withColumn(clean, masked).withColumns(updated).drop(clean)
 
 
-def _redacted(whole: Column, secrets: Column, placeholder: str) -> Column:
+def _redacted(whole: Column, placeholder: str, secrets: Column) -> Column:
     """The text without its secrets; null if it has none."""
 
     def rebuild(wide: Column, reached: Column) -> Column:
@@ -99,11 +100,15 @@ def _secrets(whole: Column, cut_offs: dict[str, int]) -> Column:
 
     def without_repeats(spans: Column) -> Column:
         def is_news(reached: Column) -> Column:
-            return F.filter(spans, lambda span, at: (span["kind"] != RANDOM) | (at == 0) | (F.get(reached, at - 1) < span["end"]))
+            def stays(span: Column, at: Column) -> Column:
+                return (span["kind"] != RANDOM) | (at == 0) | (F.get(reached, at - 1) < span["end"])
+
+            return F.filter(spans, stays)
 
         return let(running(spans["end"], F.greatest), is_news)
 
-    matches = {kind: _matches(whole, kind, rank, pattern) for rank, (kind, pattern) in enumerate({**PATTERNS, RANDOM: _TOKEN}.items())}
+    patterns = PATTERNS | {RANDOM: _TOKEN}
+    matches = {kind: _matches(whole, kind, rank, patterns[kind]) for rank, kind in enumerate(patterns)}
     matches["assign"] = F.filter(matches["assign"], has_long_value)
     matches[RANDOM] = F.filter(matches[RANDOM], looks_random)
     found = let(F.sort_array(F.concat(*matches.values())), without_repeats)
@@ -115,7 +120,8 @@ def _matches(whole: Column, kind: str, rank: int, pattern: str) -> Column:
 
     def locate(found: Column) -> Column:
         def describe(match: Column, end: Column) -> Column:
-            fields = {"start": end - F.length(match), "rank": F.lit(rank), "end": end, "kind": F.lit(kind), "text": match}
+            place = {"start": end - F.length(match), "rank": F.lit(rank), "end": end}
+            fields = place | {"kind": F.lit(kind), "text": match}
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         gaps = F.when(F.size(found) == 0, found).otherwise(F.slice(F.split(whole, pattern), 1, F.size(found)))

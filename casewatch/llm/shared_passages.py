@@ -54,7 +54,8 @@ def ask(bundle: pa.Table, window: int, n_slots: int) -> pa.Table:
     records = minimizers << 32 | np.minimum.reduceat(labels[order], firsts) << 1 | several
     cuts = run_starts(minimizers >> 32)
     packed = unflatten(records, np.append(cuts, len(records)))
-    return pa.table({"bundle": pa.repeat(bundle["bundle"][0], len(cuts)), "slot": minimizers[cuts] >> 32, "records": packed})
+    askers = pa.repeat(bundle["bundle"][0], len(cuts))
+    return pa.table({"bundle": askers, "slot": minimizers[cuts] >> 32, "records": packed})
 
 
 def answer(questions: pa.Table) -> pa.Table:

@@ -31,6 +31,7 @@ SORT_MEMORY_BYTES = 96 * 1024 * 1024
 # A label with more distinct text than so many shards is split up.
 _MAX_SHARDS_PER_LABEL = 8
 _LAST_ID = np.iinfo(np.int64).max
+_BUNDLES = "row long, doc_id long, text binary, bundle long"
 _ORIGINS = "digest binary, first long, end long, origin long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -75,7 +76,7 @@ def _store_in_bundles(docs: DataFrame, bundle_bytes: int) -> DataFrame:
 
     spark, table = docs.sparkSession, f"bundles_{uuid.uuid4().hex}"
     rows = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), text_bytes())
-    named = rows.toDF("row", "doc_id", "text").mapInArrow(name_bundles, "row long, doc_id long, text binary, bundle long")
+    named = rows.toDF("row", "doc_id", "text").mapInArrow(name_bundles, _BUNDLES)
     writer = named.write.format("parquet").bucketBy(_n_partitions(docs), "bundle")
     writer.saveAsTable(table, path=new_folder(spark, "bundles"), compression="zstd")
     try:
@@ -109,11 +110,12 @@ def _with_digest(passages: DataFrame) -> DataFrame:
 
 
 def _balance(passages: DataFrame, window: int, max_label_bytes: int) -> tuple[DataFrame, int]:
-    """Break the passages of overfull labels into windows labelled by their own hash. Also estimate the distinct bytes."""
+    """Break the passages of overfull labels into windows labelled by their own hash, and estimate the bytes to sort."""
     distinct = passages.select("label", "digest", F.length("passage").alias("n_bytes")).distinct()
     labels = materialize(distinct.groupBy("label").agg(F.sum("n_bytes").alias("n_bytes")))
     is_full = F.col("n_bytes") > max_label_bytes
-    n_full, n_bytes = labels.agg(F.count_if(is_full), F.sum(F.when(is_full, window).otherwise(1) * F.col("n_bytes"))).first()
+    to_sort = F.when(is_full, window).otherwise(1) * F.col("n_bytes")
+    n_full, n_bytes = labels.agg(F.count_if(is_full), F.sum(to_sort)).first()
     if not n_full:
         return passages, n_bytes or 0
     full = broadcast_if_small(labels.where(is_full).select("label"), n_full)

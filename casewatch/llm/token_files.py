@@ -118,7 +118,8 @@ def _write_shard(parts: Iterator[pa.RecordBatch], root: str, position: int, enco
     n_docs = n_tokens = 0
     with ExitStack() as files:
         tokens, offsets, doc_ids = (
-            files.enter_context(system.open_output_stream(f"{stem}.{kind}")) for kind in ("tokens", "offsets", "doc_ids")
+            files.enter_context(system.open_output_stream(f"{stem}.{kind}"))
+            for kind in ("tokens", "offsets", "doc_ids")
         )
         offsets.write(np.zeros(1, "<u8"))
         for part in parts:

@@ -33,7 +33,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\r\n\x0b\x0c"),
     (4, "One"),
-    (5, "﻿ÉTÉ İstanbul ΟΔΟΣ K 東京 😀 a b c\x00d\x1cé <|endoftext|> it's  \n\n end "),
+    (5, "\ufeffÉTÉ İstanbul ΟΔΟΣ \u212a 東京 😀 a\u00a0b\u2003c\x00d\x1ce\u0301 <|endoftext|> it's  \n\n end "),
     (6, prose(6, 80)),
     (6, prose(6, 80)),
     (7, prose(7, 60)),
@@ -48,7 +48,8 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows: list[tuple], **columns: list) -> DataFrame:
     """A table of (doc_id, text) rows in several partitions, with further text columns by name."""
-    table = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
+    doc_ids, texts = [row[0] for row in rows], [row[1] for row in rows]
+    table = {"doc_id": pa.array(doc_ids, pa.int64()), "text": pa.array(texts, pa.string())}
     others = {"lang": ["en"] * len(rows), "source": ["web"] * len(rows)} | columns
     table |= {name: pa.array(values, pa.string()) for name, values in others.items()}
     return spark.createDataFrame(pa.table(table)).repartition(3)

@@ -18,7 +18,7 @@ def write_tables(spark, folder, rows) -> str:
     places = [(None, "x")[at % 2] for at in range(len(rows))]
     docs = documents(spark, rows, lang=places, source=places).withColumn("n_chars", F.length("text").cast("long"))
     with_clashes(docs).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, prose(99, 20))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, prose(99, 20))], ["item_id", "text"]).write.parquet(f"{folder}/benchmark.parquet")
     spark.createDataFrame([(6, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

@@ -11,8 +11,9 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 
 def plain_phrases(text: str | None) -> tuple[int, list[tuple]]:
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    places = [(label, at, at + len(phrase.split()), phrase) for at in range(len(words)) for phrase, label in PHRASES.items()]
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+    places = [(PHRASES[phrase], at, at + len(phrase.split()), phrase) for at in range(len(words)) for phrase in PHRASES]
     return len(words), [place[:3] for place in places if " ".join(words[place[1] : place[2]]) == place[3]]
 
 
@@ -21,7 +22,7 @@ def test_matching_statistics_and_occurrences_equal_plain_searches():
     for _ in range(200):
         sequences = ["".join(generator.choices("abc", k=generator.randint(0, 12))) for _ in range(4)]
         text, automaton = "".join(generator.choices("abcd", k=25)), SuffixAutomaton(sequences)
-        found = {end: automaton.occurrences(state, length, 1) for end, state, length in automaton.matching_statistics(text)}
+        found = {end: automaton.occurrences(*match, 1) for end, *match in automaton.matching_statistics(text)}
         for end in range(1, len(text) + 1):
             assert found.get(end, {}) == {
                 (number, own_end): length
@@ -33,7 +34,8 @@ def test_matching_statistics_and_occurrences_equal_plain_searches():
 
 
 def test_key_phrases_are_found_at_every_place(spark, mixed_rows):
-    rows = [*mixed_rows, (20, "CC cc-BY-nc cc by nc-sa; under the\nMIT_license é"), (21, "apache license version 20, écc by nc")]
+    edges = ["CC cc-BY-nc cc by nc-sa; under the\nMIT_license é", "apache license version 20, écc by nc"]
+    rows = [*mixed_rows, *enumerate(edges, 20)]
     found = find_licenses(with_clashes(documents(spark, rows))).collect()
     assert in_any_order((row.doc_id, row.n_words, list(map(tuple, row.key_phrases))) for row in found) == in_any_order(
         (doc_id, *plain_phrases(text)) for doc_id, text in rows
@@ -43,7 +45,8 @@ def test_key_phrases_are_found_at_every_place(spark, mixed_rows):
 def test_every_template_is_told_from_its_relatives(spark):
     rows = [(at, f"{prose(at, 7)} {template.text} {prose(at, 5)}") for at, template in enumerate(TEMPLATES)]
     found = find_licenses(documents(spark, rows)).orderBy("doc_id").collect()
-    assert [row.licenses for row in found] == [[(each.label, 7, row.n_words - 5, 1.0)] for each, row in zip(TEMPLATES, found)]
+    for template, row in zip(TEMPLATES, found, strict=True):
+        assert row.licenses == [(template.label, 7, row.n_words - 5, 1.0)]
 
 
 def test_edits_are_bridged_but_fragments_and_distant_parts_are_not(spark):
@@ -69,7 +72,8 @@ def test_the_report_sums_up_the_places(spark, corpus_dir):
     for row in queries.table(spark, corpus_dir).collect():
         (n_words, places), found = plain_phrases(row.text), report[row.doc_id]
         starts, labels = [place[1] for place in places], sorted({place[0] for place in places})
-        assert found[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        first, last = min(starts, default=None), max(starts, default=None)
+        assert found[1:6] == (n_words, len(places), first, last, ",".join(labels))
         assert set(labels) <= set(found.labels.split(","))
         assert found.score == bool(found.labels)
     assert {"gpl-3", "all-rights-reserved"} <= {row.labels for row in report.values()}

@@ -59,7 +59,9 @@ def test_the_bound_never_exceeds_the_optimum():
         assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= fewest_bins(lengths.tolist(), capacity)
 
 
-@pytest.mark.parametrize(("lengths", "bound"), [([51] * 10, 10), ([34] * 10, 5), ([26] * 12, 4), ([70] * 4 + [35] * 3, 6)])
+@pytest.mark.parametrize(
+    ("lengths", "bound"), [([51] * 10, 10), ([34] * 10, 5), ([26] * 12, 4), ([70] * 4 + [35] * 3, 6)]
+)
 def test_the_bound_sees_room_that_cannot_be_used(lengths, bound):
     assert lower_bound(np.array(lengths), 100) == bound
 

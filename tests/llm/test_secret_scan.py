@@ -18,7 +18,7 @@ ROWS = [
     *ODD_ROWS,
     (20, "😀é PassWord = 'hunter2' and token:12345 and api_key\"=\"abcdef"),
     (21, f"AKIA{'A' * 15} AKIA{'B' * 16}é{'a' * 23} {'b' * 24}"),
-    (22, f"secret={'0' * 30} token=token =abcdefg toKen=abcdefg"),
+    (22, f"secret={'0' * 30} token=token =abcdefg to\u212aen=abcdefg"),
     (23, " ".join(f"apikey={number:06d}" for number in range(3000))),
 ]
 ORDINARY = [
@@ -68,7 +68,8 @@ def test_the_battery_equals_its_formulas(spark):
 
 def test_random_keys_of_every_encoding_are_found_and_ordinary_tokens_are_not(spark):
     generator = random.Random(0)
-    keys = ["".join(generator.choices(alphabet, k=length)) for alphabet in randomness.ALPHABETS.values() for length in (22, 32, 64) * 10]
+    shapes = [(alphabet, length) for alphabet in randomness.ALPHABETS.values() for length in (22, 32, 64)]
+    keys = ["".join(generator.choices(alphabet, k=length)) for alphabet, length in shapes * 10]
     found = find_secrets(documents(spark, list(enumerate(f"é {token}." for token in keys + ORDINARY * 20)))).collect()
     flagged = {row.text[span.start : span.end] for row in found for span in row.secrets}
     assert flagged <= set(keys)
@@ -76,12 +77,12 @@ def test_random_keys_of_every_encoding_are_found_and_ordinary_tokens_are_not(spa
 
 
 def test_redaction_replaces_each_stretch_once_and_leaves_clean_rows_alone(spark):
-    rows = [(1, f"😀 secret={'0' * 30}﻿and {KEY}"), (2, None), (3, "clean"), (4, f"AKIA{'B' * 16}{'c' * 24} x")]
+    rows = [(1, f"😀 secret={'0' * 30}\ufeffand {KEY}"), (2, None), (3, "clean"), (4, f"AKIA{'B' * 16}{'c' * 24} x")]
     docs = with_clashes(documents(spark, rows)).withColumn("n_chars", F.lit(-1).cast("long"))
     masked = redact_secrets(docs, placeholder="_")
     assert masked.dtypes == docs.dtypes
     assert sorted(masked.select("doc_id", "text", "n_chars").collect()) == [
-        (1, "😀 _﻿and _", 9),
+        (1, "😀 _\ufeffand _", 9),
         (2, None, -1),
         (3, "clean", -1),
         (4, "_ x", 3),

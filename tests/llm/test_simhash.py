@@ -29,7 +29,8 @@ def partition(nodes, links) -> set[frozenset]:
 
 
 def plain_partition(values, distance: int) -> set[frozenset]:
-    return partition(values, [(a, b) for a, b in combinations(set(values), 2) if ((a ^ b) & MASK).bit_count() <= distance])
+    close = [(a, b) for a, b in combinations(set(values), 2) if ((a ^ b) & MASK).bit_count() <= distance]
+    return partition(values, close)
 
 
 def flipped(value: int, bits) -> int:

@@ -14,9 +14,15 @@ def labels_of(spark, pairs):
 
 
 def test_the_same_text_scores_by_its_site_and_sparse_sites_stay_near_the_level_above(spark):
-    sites = [("good", "a", 40, 1), ("spam", "a", 40, 0), ("mixed", "news", 30, 1), ("mixed", "ads", 30, 0), ("new", "a", 1, 0)]
+    sites = [
+        ("good", "a", 40, 1),
+        ("spam", "a", 40, 0),
+        ("mixed", "news", 30, 1),
+        ("mixed", "ads", 30, 0),
+        ("new", "a", 1, 0),
+    ]
     known = [(host, path, quality) for host, path, count, quality in sites for _ in range(count)]
-    texts = [prose(at, 100) if quality else prose(at, 100).replace(" ", " | ") for at, (*_, quality) in enumerate(known)]
+    texts = [prose(at, 100).replace(" ", " " if quality else " | ") for at, (*_, quality) in enumerate(known)]
     probes = [site[:2] for site in sites] + [("good", "other"), ("lone", "a"), (None, "a")]
     hosts, paths = zip(*(place[:2] for place in known + probes))
     texts += [prose(0, 100).replace(" ", " | ", 30)] * len(probes)
@@ -41,11 +47,13 @@ def test_odd_rows_and_labels_all_get_a_score(spark):
 
 def test_empty_tables(spark):
     assert score_quality(documents(spark, []), labels_of(spark, [(1, 1)]), *SITE).collect() == []
-    assert {row.score for row in score_quality(documents(spark, ODD_ROWS[:5]), labels_of(spark, []), *SITE).collect()} == {0.5}
+    unlabelled = score_quality(documents(spark, ODD_ROWS[:5]), labels_of(spark, []), *SITE)
+    assert {row.score for row in unlabelled.collect()} == {0.5}
 
 
 def test_urls_give_host_and_section(spark):
-    urls = spark.createDataFrame([("https://WWW.Example.org/news/1?a=b",), ("http://example.org/top",), ("no url",)], "url string")
+    spelt = ["https://WWW.Example.org/news/1?a=b", "http://example.org/top", "no url"]
+    urls = spark.createDataFrame(zip(spelt), "url string")
     found = urls.select(url_host(F.col("url")), url_section(F.col("url"))).collect()
     assert found == [("example.org", "news"), ("example.org", ""), (None, None)]
 

@@ -64,5 +64,6 @@ def test_the_report_counts_and_digests(spark, sample_data):
     folder = str(sample_data / "sf0.001")
     plain = plain_removals(queries.table(spark, folder).select("doc_id", "text").collect())
     assert in_any_order(queries.substring_removals(spark, folder).collect()) == in_any_order(
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc_id, size, spans, kept in plain
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in plain
     )

@@ -16,7 +16,7 @@ from casewatch.llm.token_files import Shard, read_token_files, write_token_files
 from tests.llm.corpora import documents, in_any_order, with_clashes
 
 # Made-up scraps that meet at every kind of border.
-SCRAPS = [*"    \n\n\t\r.,!'~#aZé東😀7  ́\u0085\x1cΣ", "word", "'s", "'re", " ~", "<|endoftext|>"]
+SCRAPS = [*"    \n\n\t\r.,!'~#aZé東😀7\u00a0\u2003\u0301\u0085\x1cΣ", "word", "'s", "'re", " ~", "<|endoftext|>"]
 
 
 def assert_encodes_like(tokenizer: Tokenizer, n_batches: int) -> None:
@@ -48,7 +48,7 @@ def test_files_give_back_every_row_in_order_of_id(spark, mixed_rows, tmp_path):
     read = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
     stored = [(row.doc_id, np.frombuffer(row.token_ids, "<u4").tolist()) for row in read]
 
-    expected = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids + [2]) for doc_id, text in mixed_rows]
+    expected = [(i, tokenizer.encode(text or "", add_special_tokens=False).ids + [2]) for i, text in mixed_rows]
     assert in_any_order(stored) == in_any_order(expected)
     assert [row.doc_id for row in read] == sorted(i for i, _ in mixed_rows if i is not None) + [None] * 3
     assert [row.start for row in read] == list(accumulate((row.n_tokens for row in read[:-1]), initial=0))
