@@ -1,16 +1,14 @@
 """The two graph computations that record linkage and referral analysis need."""
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.workspace import materialize
+from casewatch.workspace import broadcast_if_small, materialize
 
-# A graph of up to this many links is ranked inside one task, where an iteration takes milliseconds.
-MAX_LINKS_IN_TASK = 1_000_000
+STEPS_PER_CHECKPOINT = 8
 
 
 def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -52,50 +50,31 @@ def _is_star_forest(links: DataFrame, within: Sequence[str]) -> bool:
     return ends.groupBy(*within, "node").agg(tangled).where("tangled").isEmpty()
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_links_in_task: int = MAX_LINKS_IN_TASK,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The weighted PageRank `score` of each `node`, given edges (origin, destination, weight).
 
-    A node without outgoing edges spreads its score over all nodes. Iteration ends when the scores
-    together move by less than `tolerance`. A graph too large for one task is iterated with joins.
+    A node without outgoing edges spreads its score over all nodes. Like the random jump, that adds the
+    same amount everywhere, so a step can add 1 in its place and needs no total. Scaling the result to a
+    sum of 1 gives the same scores. It ends when they move by less than `tolerance` between two checkpoints.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("The damping must be at least 0 and below 1.")
     outflow = edges.groupBy("origin").agg(F.sum("weight").alias("outflow"))
     shares = edges.join(outflow, "origin").selectExpr("origin AS node", "destination", "weight / outflow AS share")
-    links = materialize(nodes.join(shares, "node", "left"))
-    if links.count() > max_links_in_task:
-        return _rank_with_joins(links, damping, tolerance)
-
-    def rank_in_task(graph: pd.DataFrame) -> pd.DataFrame:
-        names, flows = pd.Index(graph["node"].unique()), graph.dropna()
-        origins, destinations = names.get_indexer(flows["node"]), names.get_indexer(flows["destination"])
-        scores, change = np.full(len(names), 1 / len(names)), np.inf
-        while change >= tolerance:
-            passed = damping * np.bincount(destinations, scores[origins] * flows["share"].to_numpy(), len(names))
-            updated = passed + (1 - passed.sum()) / len(names)
-            scores, change = updated, np.abs(updated - scores).sum()
-        return pd.DataFrame({"node": names, "score": scores})
-
-    return links.groupBy().applyInPandas(rank_in_task, links.selectExpr("node", "share AS score").schema)
-
-
-def _rank_with_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    nodes = links.select("node").distinct()
-    n_nodes = nodes.count()
-    scores, change = nodes.withColumn("score", F.lit(1 / n_nodes)), np.inf
+    # An empty link to itself keeps a node that receives nothing.
+    links = broadcast_if_small(materialize(shares.union(nodes.selectExpr("node", "node", "0D"))))
+    scores, change = nodes.selectExpr("node", "1D AS score"), math.inf
     while change >= tolerance:
-        received = (
-            links.join(scores, "node")
-            .groupBy(F.col("destination").alias("node"))
-            .agg((F.sum(F.col("score") * F.col("share")) * damping).alias("passed"))
-        )
-        step = materialize(scores.join(received, "node", "left").fillna({"passed": 0.0}))
-        # What no edge carried, the random jump and the score of dead ends alike, is shared evenly.
-        updated = F.col("passed") + (1 - step.agg(F.sum("passed")).first()[0]) / n_nodes
-        change = step.agg(F.sum(F.abs(updated - F.col("score")))).first()[0]
-        scores = step.select("node", updated.alias("score"))
-    return scores
+        scores = scores.withColumn("before", F.col("score"))
+        for _ in range(STEPS_PER_CHECKPOINT):
+            scores = _pass_scores(scores, links, damping)
+        scores = materialize(scores)
+        total, change = scores.selectExpr("sum(score)", "coalesce(sum(abs(score - before)) / sum(score), 0)").first()
+    return scores.select("node", (F.col("score") / total).alias("score"))
+
+
+def _pass_scores(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    passed = scores.join(links, "node").selectExpr(
+        "destination AS node", "score * share AS score", "IF(node = destination, before, NULL) AS before"
+    )
+    return passed.groupBy("node").agg(F.expr(f"1 + {damping}D * sum(score) AS score"), F.expr("max(before) AS before"))

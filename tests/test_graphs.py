@@ -44,15 +44,13 @@ def test_components_of_chains_cycles_hubs_and_random_graphs(spark):
     assert rows_of(connected_components(edges, ["graph"])) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_links_in_task", [100, 0], ids=["in one task", "with joins"])
-def test_page_rank_reaches_the_fixed_point(spark, max_links_in_task):
+def test_page_rank_reaches_the_fixed_point(spark):
     nodes, edges = list("abcde"), [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("c", "d", 5)]
     scores = page_rank(
         spark.createDataFrame(zip(nodes), ["node"]),
         spark.createDataFrame(edges, ["origin", "destination", "weight"]),
         damping=0.2,
         tolerance=1e-10,
-        max_links_in_task=max_links_in_task,
     )
     assert_same_rows(rows_of(scores), zip(nodes, solved_page_rank(nodes, edges, damping=0.2)))
 
