@@ -3,59 +3,72 @@
 import math
 from itertools import combinations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import codes
 from casewatch.layout import NO, SYMPTOMS, YES
+from casewatch.workspace import materialize
+
+Centres = list[list[float]]
 
 
 def symptom_clusters(cases: DataFrame, n_clusters: int = 4) -> DataFrame:
-    """Each fully answered pattern of symptoms, with its number of cases and its cluster.
+    """Each fully answered pattern of symptoms, with its number of cases and its cluster."""
+    patterns = materialize(
+        cases.where(codes.is_probable())
+        .groupBy(codes.answer_bits(SYMPTOMS, YES).alias("bits"), codes.answer_bits(SYMPTOMS, NO).alias("no"))
+        .agg(F.count("*").alias("weight"))
+        .where(f"bit_count(bits | no) = {len(SYMPTOMS)}")
+    )
+    symptoms = codes.bits_as_digits(F.col("bits"), SYMPTOMS).alias("symptoms")
+    clustered = weighted_k_means(patterns, len(SYMPTOMS), n_clusters)
+    return clustered.select(symptoms, F.col("weight").alias("n_cases"), "cluster_no")
+
 
-    Spark reduces the cases to at most 2^10 weighted patterns, and one task clusters those.
+def weighted_k_means(points: DataFrame, n_axes: int, k: int) -> DataFrame:
+    """Add cluster_no to distinct 0/1 points, given as the `bits` of an integer with an integer `weight`.
+
+    Lloyd's iteration starts from the cheapest split by a few coordinates, so it never ends worse than that.
+    Each step is one aggregation of integers, which makes reruns agree. A missing cluster takes the costliest point.
     """
+    centres, seen = _cheapest_split(points, n_axes, k), []
+    while centres not in seen:
+        seen.append(centres)
+        assigned = points.withColumn("nearest", _nearest(centres))
+        costliest = F.expr("max((weight * nearest.distance AS cost, bits)) AS costliest")
+        clusters = sorted(assigned.groupBy("nearest.cluster_no").agg(_centre(n_axes), costliest).collect())
+        centres = [cluster.centre for cluster in clusters] or centres
+        cost, bits = max((cluster.costliest for cluster in clusters), default=(0, 0))
+        if len(centres) < k and cost > 0:
+            centres.append([bits >> axis & 1 for axis in range(n_axes)])
+    return points.withColumn("cluster_no", _nearest(centres)["cluster_no"])
 
-    def cluster(patterns: pd.DataFrame) -> pd.DataFrame:
-        patterns = patterns.sort_values("symptoms")
-        points = np.array([list(digits) for digits in patterns["symptoms"]], dtype=int)
-        return patterns.assign(cluster_no=weighted_k_means(points, patterns["n_cases"].to_numpy(float), n_clusters))
 
-    return (
-        cases.where(codes.is_probable())
-        .groupBy(codes.answer_bits(SYMPTOMS, YES).alias("yes"), codes.answer_bits(SYMPTOMS, NO).alias("no"))
-        .agg(F.count("*").alias("n_cases"))
-        .where(f"bit_count(yes | no) = {len(SYMPTOMS)}")
-        .select(codes.bits_as_digits(F.col("yes"), SYMPTOMS).alias("symptoms"), "n_cases")
-        .groupBy()
-        .applyInPandas(cluster, "symptoms string, n_cases bigint, cluster_no int")
+def _cheapest_split(points: DataFrame, n_axes: int, k: int) -> Centres:
+    masks = (str(sum(1 << axis for axis in axes)) for axes in combinations(range(n_axes), math.ceil(math.log2(k))))
+    best = (
+        points.selectExpr("*", f"explode(array({', '.join(masks)})) AS mask")
+        .groupBy("mask", F.expr("bits & mask"))
+        .agg(F.sum("weight").alias("size"), _centre(n_axes))
+        .groupBy("mask")
+        .agg(
+            F.expr("sum(bigint(1000 * size * aggregate(centre, 0D, (sum, p) -> sum + p * (1 - p)))) AS cost"),
+            F.expr("sort_array(collect_list((size, centre)), false).centre AS centres"),
+        )
+        .orderBy("cost", "mask")
+        .first()
     )
+    return best.centres[:k] if best else [[0.0] * n_axes]
+
+
+def _centre(n_axes: int) -> Column:
+    means = (f"sum(weight * getbit(bits, {axis})) / sum(weight)" for axis in range(n_axes))
+    return F.expr(f"array({', '.join(means)}) AS centre")
 
 
-def weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Cluster distinct 0/1 points. Nothing is random: every split by a few coordinates serves as a start."""
-    if len(points) <= k:
-        return np.arange(len(points))
-    place_values = 2 ** np.arange(math.ceil(math.log2(k)))
-    choices = combinations(range(points.shape[1]), len(place_values))
-    splits = (points[:, list(axes)] @ place_values % k for axes in choices)
-    _, labels = min((_settle(points, weights, split, k) for split in splits), key=lambda settled: settled[0])
-    return labels
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> tuple[float, np.ndarray]:
-    """Lloyd's iteration to its end, giving cost and labels. An empty cluster takes the costliest point."""
-    while True:
-        membership = (labels == np.arange(k)[:, None]) * weights
-        sizes = membership.sum(axis=1)
-        means = membership @ points / np.where(sizes > 0, sizes, 1)[:, None]
-        distances = ((points[:, None] - means) ** 2).sum(axis=2)
-        own = distances[np.arange(len(points)), labels]
-        if not sizes.all():
-            labels[np.argmax(own * weights)] = np.argmin(sizes)
-        elif (misplaced := distances.min(axis=1) < own - 1e-12).any():
-            labels = np.where(misplaced, distances.argmin(axis=1), labels)
-        else:
-            return own @ weights, labels
+def _nearest(centres: Centres) -> Column:
+    """The squared `distance` to the nearest centre, and its cluster_no."""
+    squares = ([f"pow(getbit(bits, {axis}) - {mean}D, 2)" for axis, mean in enumerate(centre)] for centre in centres)
+    choices = (f"({' + '.join(terms)} AS distance, {number} AS cluster_no)" for number, terms in enumerate(squares))
+    return F.expr(f"array_min(array({', '.join(choices)}))")

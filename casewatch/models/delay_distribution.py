@@ -1,6 +1,7 @@
 """Smooth delay distributions for places with few cases, and the sampling error of an observed curve."""
 
 import math
+import warnings
 from datetime import date
 
 import numpy as np
@@ -8,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.models.fitting import maximize
+from casewatch.models.fitting import FitWarning, maximize
 from casewatch.operators.delay import DEFAULT_RULES, CurveRules, histogram, mature_cases, timed_cases
 from casewatch.operators.places import NOTIFIER, with_roles, with_state
 from casewatch.operators.timeliness import curves_with_national, delays_and_horizons
@@ -16,6 +17,9 @@ from casewatch.operators.timeliness import curves_with_national, delays_and_hori
 MIN_ROWS = 100
 MIN_DISTINCT_DELAYS = 3
 
+# The logs of the median and of sigma are searched within these, as some delays have no most likely log-normal.
+_LOG_LIMITS = np.array([20.0, 5.0])
+
 
 def lognormal_by_state(
     cases: DataFrame, population: DataFrame, snapshot: date | None, rules: CurveRules = DEFAULT_RULES
@@ -49,7 +53,10 @@ def fit_truncated_lognormal(days: np.ndarray, events: np.ndarray, horizons: np.n
         return (events @ _log_normal_mass(starts, ends) - horizons @ _log_normal_mass(-np.inf, ends)) / events.sum()
 
     starts = [(centre, math.log(variance) / 2), (centre, 0.0)]
-    median, sigma = np.exp(maximize(log_likelihood, starts, (-20.0, -5.0), (20.0, 5.0)))
+    peak = maximize(log_likelihood, starts, -_LOG_LIMITS, _LOG_LIMITS)
+    median, sigma = np.exp(peak)
+    if (np.abs(peak) >= _LOG_LIMITS).any():
+        warnings.warn(f"The delay fit ended on a bound: median {median}, sigma {sigma}.", FitWarning, stacklevel=2)
     return median, sigma
 
 

@@ -1,5 +1,6 @@
 """The two ways in which models are fitted: regression in MLlib, and a small likelihood inside a task."""
 
+import warnings
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -18,6 +19,10 @@ _SMALLEST_STEP = 1e-9
 _MAX_STEPS = 200
 
 
+class FitWarning(RuntimeWarning):
+    """A fit gave a point that may not be the most likely one."""
+
+
 def fit_regression(cells: DataFrame, features: Sequence[str], family: str) -> Column | None:
     """Fit a 'binomial' or 'poisson' model to `label` with `weight`, given SQL expressions as features.
 
@@ -45,7 +50,10 @@ def maximize(
     lower: Sequence[float],
     upper: Sequence[float],
 ) -> np.ndarray:
-    """The peak of a smooth function of a few bounded parameters, by damped Newton steps from the best start."""
+    """The peak of a smooth function of a few bounded parameters, by damped Newton steps from the best start.
+
+    It warns if the function is still rising after the last step.
+    """
     point = max((np.clip(start, lower, upper) for start in starts), key=objective)
     for _ in range(_MAX_STEPS):
         slope = _derivative(objective, point)
@@ -61,6 +69,7 @@ def maximize(
             if not np.abs(step).max() > _SMALLEST_STEP:
                 return point
         point = np.clip(point + step, lower, upper)
+    warnings.warn(f"The fit did not settle within {_MAX_STEPS} steps; it stopped at {point}.", FitWarning, stacklevel=2)
     return point
 
 

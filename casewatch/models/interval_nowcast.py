@@ -5,7 +5,7 @@ therefore blends its own scaled count with the level of the weeks before, each w
 precision. The cases still to come are taken as gamma distributed around the unreported part.
 """
 
-from datetime import date, timedelta
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +19,8 @@ from casewatch.operators.timeline import cohort_age
 from casewatch.operators.timeliness import curves_with_national
 from casewatch.workspace import materialize
 
-# Reporting patterns are learned from this many days of mature cohorts.
-HISTORY_DAYS = 365
+# Reporting patterns are learned from all mature cohorts. One that is so many days older counts half.
+HALF_LIFE_DAYS = 365
 # A state's curve is mixed with this many cases' worth of the national one.
 PRIOR_CASES = 20
 # Earlier weeks that inform a week's level, and the weight each keeps per week of distance.
@@ -38,14 +38,14 @@ def nowcast_with_intervals(
     n_weeks: int = 8,
     coverage: float = 0.9,
     rules: CurveRules = DEFAULT_RULES,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Per notifying state and week up to `cut_off`: the known and final counts, an estimate and its interval.
 
     Cases entered after the cut-off count in n_final only.
     """
-    oldest = cut_off - timedelta(days=max(rules.maturity + HISTORY_DAYS, 7 * (n_weeks + LEAD_IN_WEEKS)))
-    recent = cases.where(F.col("dt_sin_pri").between(oldest.isoformat(), cut_off.isoformat()))
-    timed = timed_cases(with_state(recent, population, NOTIFIER), rules)
+    begun = cases.where(F.col("dt_sin_pri") <= cut_off.isoformat())
+    timed = timed_cases(with_state(begun, population, NOTIFIER), rules)
     cohorts = materialize(histogram(timed, "uf", cohort_age(cut_off).alias("age")))
     known = cohorts.where("delay <= age")
     counts = (
@@ -57,7 +57,7 @@ def nowcast_with_intervals(
         states(population)
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(n_weeks + LEAD_IN_WEEKS - 1))))
         .join(counts, ["uf", "weeks_back"], "left")
-        .join(_weekly_shares(known, rules), ["uf", "weeks_back"], "left")
+        .join(_weekly_shares(known, rules, half_life_days), ["uf", "weeks_back"], "left")
         .join(_dispersion(known), "uf", "left")
         .fillna({"n_known": 0, "n_final": 0, "share": 1.0, "dispersion": 1.0})
     )
@@ -78,9 +78,10 @@ def nowcast_with_intervals(
     )
 
 
-def _weekly_shares(known: DataFrame, rules: CurveRules) -> DataFrame:
+def _weekly_shares(known: DataFrame, rules: CurveRules, half_life_days: float) -> DataFrame:
     """The `share` of a week's cases that a state has usually entered when the week lies `weeks_back`."""
-    mature = known.where(F.col("age") >= rules.maturity).groupBy("uf", "delay").agg(F.sum("n").alias("n"))
+    weighted = F.col("n") * F.pow(F.lit(0.5), (F.col("age") - rules.maturity) / half_life_days)
+    mature = known.where(F.col("age") >= rules.maturity).groupBy("uf", "delay").agg(F.sum(weighted).alias("n"))
     return (
         curves_with_national(mature, "uf", rules)
         .groupBy("uf", F.expr("int(dias div 7) AS weeks_back"))

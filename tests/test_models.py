@@ -11,10 +11,12 @@ import pytest
 
 from casewatch.dataset import Dataset
 from casewatch.models import delay_distribution, forecast, interval_nowcast
-from casewatch.models.clinical_pictures import weighted_k_means
+from casewatch.models.clinical_pictures import symptom_clusters, weighted_k_means
+from casewatch.models.fitting import FitWarning, maximize
 from casewatch.models.smoothing import fit_gamma_prior
 from casewatch.queries import estimates, sql
 from casewatch.queries.catalog import QUERIES
+from tests.builders import case, cases_frame
 from tests.comparing import assert_same_rows, connect, rows_of
 from tests.odd_tables import write_odd_tables
 
@@ -136,9 +138,21 @@ def test_clusters_beat_every_split_by_two_symptoms(spark, data_dir):
 
 
 @pytest.mark.parametrize("n_points", [1, 4, 5])
-def test_no_cluster_is_left_empty(n_points):
-    labels = weighted_k_means(np.eye(10, dtype=int)[:n_points], np.arange(1.0, n_points + 1), 4)
-    assert set(labels) == set(range(min(n_points, 4)))
+def test_no_cluster_is_left_empty(spark, n_points):
+    points = spark.createDataFrame([(1 << axis, axis + 1) for axis in range(n_points)], ["bits", "weight"])
+    assert {row.cluster_no for row in weighted_k_means(points, 10, 4).collect()} == set(range(min(n_points, 4)))
+
+
+def test_clusters_do_not_depend_on_how_the_cases_are_partitioned(spark, odd_data):
+    cases = Dataset(spark, odd_data).cases
+    assert rows_of(symptom_clusters(cases)) == rows_of(symptom_clusters(cases.repartition(5)))
+
+
+def test_a_fit_that_does_not_settle_or_ends_on_a_bound_says_so():
+    with pytest.warns(FitWarning, match="did not settle"):
+        maximize(lambda point: point[0], [(0.0,)], [0.0], [np.inf])
+    with pytest.warns(FitWarning, match="bound"):
+        delay_distribution.fit_truncated_lognormal(np.array([0, 1, 200]), np.array([99, 1, 99]), np.array([0, 0, 199]))
 
 
 def test_confirmation_scores_are_calibrated_and_rank_well(spark, realistic):
@@ -225,6 +239,18 @@ def test_nowcasts_never_see_later_entries(spark, sample_data):
     assert_same_rows(rows_of(with_future), rows_of(without))
 
 
+def test_nowcasts_learn_from_cohorts_of_any_age(spark, population):
+    recent, slow_and_old = [case("2024-10-01", 0)] * 20 + [case("2025-04-07", 0)] * 5, [case("2021-02-01", 90)] * 200
+    without, with_old = (
+        interval_nowcast.nowcast_with_intervals(cases_frame(spark, cases), population, date(2025, 4, 12))
+        .where("n_known = 5")
+        .first()
+        for cases in (recent, recent + slow_and_old)
+    )
+    assert without.estimate == pytest.approx(5)
+    assert with_old.estimate > 6
+
+
 @pytest.fixture(scope="module", params=[0, 12])
 def scant_data(request, tmp_path_factory) -> str:
     return str(write_odd_tables(tmp_path_factory.mktemp("scant"), request.param, date(2025, 12, 31)))
