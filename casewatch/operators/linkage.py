@@ -17,12 +17,13 @@ MATCH_FIELDS = (*IDENTITY, "id_mn_resi", "dt_digita")
 MIN_FILLED_FIELDS = 6
 
 
-def link_versions(cases: DataFrame, refresh: DataFrame) -> DataFrame:
+def link_versions(cases: DataFrame, refresh: DataFrame, min_filled_fields: int = MIN_FILLED_FIELDS) -> DataFrame:
     """Pair each case of a new download with its earlier version.
 
     Identical records pair first. Any other new record is linked to the one remaining old record
     that agrees with it in all `MATCH_FIELDS`, or else in all but one. Where that is ambiguous the
-    records stay unlinked, since a wrong history is worse than none.
+    records stay unlinked, since a wrong history is worse than none. So do changed records with fewer
+    than `min_filled_fields` of those fields, which are marked `unmatchable`.
 
     There is one row per pair of distinct records, and `n_cases` says how many cases it stands for.
     `link_kind` is 'unchanged', 'revised', 'added' or 'removed'. Every row of the new download, and
@@ -36,6 +37,7 @@ def link_versions(cases: DataFrame, refresh: DataFrame) -> DataFrame:
         "id_mn_resi",
         case_class().alias("case_class"),
         F.expr("IF(n_old <> n_new, record, NULL) AS record"),
+        (sum(F.col(name).isNotNull().cast("int") for name in MATCH_FIELDS) < min_filled_fields).alias("is_sparse"),
     )
     # The ids are safe to join on because they are stored with the rows.
     records = materialize(
@@ -45,7 +47,7 @@ def link_versions(cases: DataFrame, refresh: DataFrame) -> DataFrame:
     )
     lost = records.where("n_old > n_new").selectExpr("id AS old_id", "form AS old", "n_old - n_new AS old_copies")
     gained = records.where("n_new > n_old").selectExpr("id AS new_id", "form AS new", "n_new - n_old AS new_copies")
-    links = materialize(_match(lost, gained))
+    links = materialize(_match(lost.where("NOT old.is_sparse"), gained.where("NOT new.is_sparse")))
 
     unchanged = records.selectExpr("'unchanged' AS link_kind", "form AS old", "form AS new", "least(n_old, n_new) AS n")
     revised = links.join(lost, "old_id").join(gained, "new_id").selectExpr("'revised'", "old", "new", "n_linked")
@@ -63,6 +65,7 @@ def link_versions(cases: DataFrame, refresh: DataFrame) -> DataFrame:
         "new.case_class AS class_after",
         "coalesce(old.case_class <> new.case_class, false) AS reclassified",
         f"IF(link_kind = 'revised', array_join({differing}, ', '), NULL) AS changed_columns",
+        "link_kind <> 'unchanged' AND coalesce(old.is_sparse, new.is_sparse) AS unmatchable",
     )
 
 
@@ -109,7 +112,7 @@ def _match_keys(form: str) -> Column:
     hashes = f"transform({values}, (value, at) -> xxhash64(at, value))"
     variants = f"transform(array_prepend({hashes}, 0L), (out, at) -> (least(at, 1) AS looseness, whole ^ out AS key))"
     keys = f"aggregate({hashes}, 0L, (so_far, next) -> so_far ^ next, whole -> {variants})"
-    return F.inline(F.expr(f"IF(size(array_compact({values})) >= {MIN_FILLED_FIELDS}, {keys}, NULL)"))
+    return F.inline(F.expr(keys))
 
 
 def _of_closest(aggregate: str) -> Column:

@@ -47,6 +47,12 @@ def test_each_kind_of_revision_is_recognized(spark):
     ]
 
 
+def test_sparse_forms_are_marked_unless_fewer_fields_may_link_them(spark):
+    old, new = (cases_frame(spark, [case(febre=answer)]) for answer in "12")
+    assert rows_of(link_versions(old, new), "link_kind", "unmatchable") == [("added", True), ("removed", True)]
+    assert rows_of(link_versions(old, new, min_filled_fields=4), "link_kind", "unmatchable") == [("revised", False)]
+
+
 def test_every_row_of_both_downloads_is_counted_once(spark, data_dir):
     data = Dataset(spark, data_dir)
     counted = link_versions(data.cases, data.refresh).selectExpr(
