@@ -13,6 +13,14 @@ class MissingColumnError(CaseDataError):
     """A file or table lacks a required column."""
 
 
+class UnclosedQuoteError(CaseDataError):
+    """A stray quote would turn the rest of a large file into one field."""
+
+
+class ChangedSettingsError(CaseDataError):
+    """A refresh was given settings that contradict those under which the stored counts were taken."""
+
+
 class OccupiedOutputError(CaseDataError):
     """An output folder holds files that are not an earlier output, so it must not be overwritten."""
 

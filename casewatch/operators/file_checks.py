@@ -16,6 +16,7 @@ from casewatch.sources.archives import OK, audit_archives, read_zipped_cases, re
 from casewatch.sources.csv_text import decode_cases, with_record_shapes
 from casewatch.sources.files import with_digests
 from casewatch.sources.yearly_csv import check_headers, yearly_pieces
+from casewatch.workspace import broadcast_if_small, materialize
 
 
 def download_regressions(archives: DataFrame) -> DataFrame:
@@ -24,15 +25,15 @@ def download_regressions(archives: DataFrame) -> DataFrame:
     A yearly file normally only grows. `regressed` marks a latest download with fewer records, or an
     earlier last entry, than another: a sound archive of a cut export, which no checksum can reveal.
     """
+    good = materialize(audit_archives(archives).where(F.col("status") == OK))
+    usable = archives.join(broadcast_if_small(good.select("archive_id")), "archive_id", "left_semi")
     contents = (
-        with_dates(read_zipped_cases(archives, ["archive_id"], ["dt_digita"]), "entry")
+        with_dates(read_zipped_cases(usable, ["archive_id"], ["dt_digita"], audited=True), "entry")
         .groupBy("archive_id")
         .agg(F.count("*").alias("n_records"), F.max("entry").alias("last_entry"))
     )
     return (
-        audit_archives(archives)
-        .where(F.col("status") == OK)
-        .join(contents, "archive_id", "left")
+        good.join(contents, "archive_id", "left")
         .fillna({"n_records": 0})
         .groupBy("folder_id", "file_year")
         .agg(

@@ -100,25 +100,30 @@ def recency() -> Column:
     return F.struct("fetched_at", "archive_id")
 
 
+def first_downloads(audited: DataFrame) -> DataFrame:
+    """Of audited archives, the earliest good one of each folder and year."""
+    good = audited.where(F.col("status") == OK).groupBy("folder_id", "file_year")
+    return good.agg(F.min_by(F.struct(*audited.columns), recency()).alias("first")).select("first.*")
+
+
 def read_zipped_cases(
     archives: DataFrame,
     keys: Sequence[str] = ("archive_id", "src_file"),
     columns: Sequence[str] = LISTED_COLUMNS,
-    placeholders: bool = False,
+    audited: bool = False,
     split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
     """The case records of every archive that passes the audit, each with its archive's `keys`.
 
-    The task that holds an archive larger than `split_above` bytes only inflates it; others parse it.
+    Pass `audited` if all are known to be good, which saves inflating them twice. The task that holds
+    an archive larger than `split_above` bytes only inflates it; others parse it.
     """
     named = archives.withColumn("src_file", yearly_file_name(F.col("file_year")))
     is_large = (F.length("content") if is_packed(archives) else F.col("size")) > split_above
     small, large = named.where(~is_large), named.where(is_large)
-    cases = decode_cases(small, keys, columns, _open_csv_if_good, placeholders)
-    if large.isEmpty():
-        return cases
-    blocks = cut_into_blocks(large, keys, _open_csv_if_good)
-    return cases.union(decode_cases(blocks, keys, columns, placeholders=placeholders))
+    unwrap = _open_csv if audited else _open_csv_if_good
+    cases = decode_cases(small, keys, columns, unwrap)
+    return cases if large.isEmpty() else cases.union(decode_cases(cut_into_blocks(large, keys, unwrap), keys, columns))
 
 
 def extract_archives(archives: DataFrame, staging: str) -> DataFrame:

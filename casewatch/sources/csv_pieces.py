@@ -7,6 +7,7 @@ under both assumptions, in parallel. A window over the blocks then settles which
 
 import codecs
 import io
+import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -20,10 +21,12 @@ from casewatch.sources.csv_text import ends_inside_quotes, first_record_length
 from casewatch.sources.files import spread
 from casewatch.workspace import materialize
 
+_EMPTY_LINES = re.compile(rb"(?:\r?\n)*+")
 _BLOCK = pa.schema(
     {
         "path": pa.string(),
         "offset": pa.int64(),
+        "has_text": pa.bool_(),
         "start_if_plain": pa.int64(),
         "start_if_quoted": pa.int64(),
         "ends_quoted_if_plain": pa.bool_(),
@@ -45,6 +48,7 @@ def split_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     offsets = f"sequence(0L, greatest(size - 1, 0), {piece_bytes}L)"
     blocks = files.selectExpr("path", f"explode({offsets}) AS offset", f"{piece_bytes}L AS size")
     in_order = Window.partitionBy("path").orderBy("offset")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     # A block that ends the same way under both assumptions settles the state. From there on, each
     # block that would end quoted after a plain start reverses the state, and any other keeps it.
     reversals = F.count_if("ends_quoted_if_plain").over(Window.partitionBy("path", "settled").orderBy("offset"))
@@ -55,7 +59,9 @@ def split_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
         .withColumn("ends_quoted", reversals % 2 == 1)
         .withColumn("starts_quoted", F.lag("ends_quoted").over(in_order))
         .withColumn("start", F.expr("IF(starts_quoted, start_if_quoted, start_if_plain)"))
-        .where("start IS NOT NULL")
+        # Empty lines may precede the header, and it must stay in the first piece with them.
+        .withColumn("after_header", F.count_if("has_text").over(earlier) > 0)
+        .where("start = 0 OR start IS NOT NULL AND after_header")
         .select("path", "start", F.lead("start").over(in_order).alias("end"))
     )
     header_line = """concat('"', array_join(transform(header, name -> replace(name, '"', '""')), '","'), '"\\n')"""
@@ -73,6 +79,7 @@ def _examine(path: str, offset: int, size: int) -> dict:
     quoted = b'"' + lines
     continued_length = first_record_length(quoted)
     return {
+        "has_text": _EMPTY_LINES.fullmatch(plain) is None,
         "start_if_plain": start,
         "start_if_quoted": continued_length and start + continued_length - 1,
         "ends_quoted_if_plain": ends_inside_quotes(plain),

@@ -11,58 +11,67 @@ import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, nullcontext
+from functools import reduce
 from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from casewatch.errors import UnclosedQuoteError
 from casewatch.layout import LISTED_COLUMNS, MISSING_TOKENS
 from casewatch.sources.files import inspect_files, open_each, source_columns, spread
-from casewatch.sources.stored_tables import PLACEHOLDER, without_placeholders
 
 Unwrap = Callable[[BinaryIO], AbstractContextManager[BinaryIO]]
 
 BLOCK_BYTES = 2 * 1024 * 1024
 RECORDS_PER_BATCH = 5_000
+MAX_RECORD_BYTES = 256 * 1024 * 1024
 
 # A quote is plain text unless it starts a field, and then it runs to the next quote that is not doubled.
-_QUOTING = rb'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
+_QUOTING = rb'(?<=[^,\n])"|"(?:[^"]++|"")*+"'
 _UP_TO_UNCLOSED_QUOTE = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTING)
 _FIRST_RECORD = re.compile(rb'(?:[^"\n]++|%s)*+\n' % _QUOTING)
+# Lines end in LF or CRLF, so any other CR is text. The second pattern matches the fields with a quote or such a CR.
+_LONE_CR = re.compile(rb"\r(?!\n)")
+_SPECIAL_FIELD = re.compile(
+    rb'(?<![^,\n])(?="|[^,\r\n]*+\r(?!\n))(?:"(?P<quoted>(?:[^"]++|"")*+)"?)?(?P<plain>(?:[^,\r\n]++|\r(?!\n))*+)'
+)
 
+_HEADER_BYTES = 1024
 _SHAPE_COUNTS = ("n_columns", "n_records", "n_short", "n_long", "n_multiline")
 
 
 def with_headers(files: DataFrame) -> DataFrame:
-    """Add `header`, the names in each file's first record, and `starts_blank` if empty lines precede it.
-
-    Only the start of a file is read.
-    """
+    """Add `header`, the names in each file's first record. Only the start of a file is read."""
 
     def peek(stream: BinaryIO) -> dict:
-        starts_blank = stream.read(4).removeprefix(codecs.BOM_UTF8).startswith((b"\r", b"\n"))
-        stream.seek(0)
-        return {"header": next(_records(stream), []), "starts_blank": starts_blank}
+        return {"header": _names(_header_and_body(stream, _HEADER_BYTES)[0])}
 
-    return inspect_files(files, peek, pa.schema({"header": pa.list_(pa.string()), "starts_blank": pa.bool_()}))
+    return inspect_files(files, peek, pa.schema({"header": pa.list_(pa.string())}))
 
 
 def with_record_shapes(files: DataFrame) -> DataFrame:
     """Add n_columns and n_records, and how many records are too short, too long or span several lines."""
 
     def measure(stream: BinaryIO) -> dict:
-        records = _records(stream)
-        width = len(next(records, []))
-        counts = dict.fromkeys(_SHAPE_COUNTS, 0) | {"n_columns": width}
-        for record in records:
-            counts["n_records"] += 1
-            counts["n_short"] += len(record) < width
-            counts["n_long"] += len(record) > width
-            counts["n_multiline"] += "\n" in "".join(record)
+        header_line, blocks = _header_and_body(stream, BLOCK_BYTES)
+        names = [str(number) for number, _ in enumerate(_names(header_line))]
+        conversion = arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.binary()))
+        counts = dict.fromkeys(_SHAPE_COUNTS, 0) | {"n_columns": len(names)}
+        for block in filter(None, blocks):
+            table, misfits = _parse(block, names, conversion)
+            counts["n_records"] += len(table) + len(misfits)
+            if b'"' in block:
+                has_break = reduce(pc.or_, (pc.match_substring(column, "\n") for column in table.columns))
+                counts["n_multiline"] += pc.sum(has_break, min_count=0).as_py()
+            for misfit in misfits:
+                counts["n_short" if misfit.actual_columns < len(names) else "n_long"] += 1
+                counts["n_multiline"] += "\n" in misfit.text
         return counts
 
     return inspect_files(files, measure, pa.schema(dict.fromkeys(_SHAPE_COUNTS, pa.int64())))
@@ -73,22 +82,18 @@ def decode_cases(
     keys: Sequence[str],
     columns: Sequence[str] = LISTED_COLUMNS,
     unwrap: Unwrap = nullcontext,
-    placeholders: bool = False,
 ) -> DataFrame:
     """One row per record of each file: the file's `keys`, then `columns` as its own header places them.
 
-    Absent fields and missing values are null. `unwrap` opens the CSV within a file's bytes. With
-    `placeholders`, a file without records gives one row that is marked as a `PLACEHOLDER`.
+    Absent fields and missing values are null. `unwrap` opens the CSV within a file's bytes.
     """
     source = files.select(*keys, *source_columns(files.columns))
-    decoded = pa.schema({**dict.fromkeys(columns, pa.string()), PLACEHOLDER: pa.bool_()})
+    decoded = pa.schema(dict.fromkeys(columns, pa.string()))
 
     def tables_of(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-        placeholder = pa.Table.from_pylist([{PLACEHOLDER: True}], decoded)
         for number, stream in enumerate(open_each(batch)):
             with unwrap(stream) as text:
-                tables = filter(len, _tables(text, decoded))
-                for table in chain([next(tables, placeholder)], tables):
+                for table in filter(len, _tables(text, decoded)):
                     labels = [pa.repeat(batch[key][number], len(table)) for key in keys]
                     yield pa.table(labels + table.columns, names=[*keys, *decoded.names])
 
@@ -96,8 +101,7 @@ def decode_cases(
         return _full_batches(chain.from_iterable(map(tables_of, batches)))
 
     schema = StructType(source.schema.fields[: len(keys)] + from_arrow_schema(decoded).fields)
-    cases = spread(source).mapInArrow(decode, schema)
-    return cases if placeholders else without_placeholders(cases)
+    return spread(source).mapInArrow(decode, schema)
 
 
 def cut_into_blocks(files: DataFrame, keys: Sequence[str], unwrap: Unwrap = nullcontext) -> DataFrame:
@@ -110,7 +114,7 @@ def cut_into_blocks(files: DataFrame, keys: Sequence[str], unwrap: Unwrap = null
             for number, stream in enumerate(open_each(batch)):
                 labels = batch.select(keys).slice(number, 1).columns
                 with unwrap(stream) as text:
-                    header_line, blocks = _header_and_body(text)
+                    header_line, blocks = _header_and_body(text, BLOCK_BYTES)
                     for block_no, block in enumerate(blocks):
                         yield pa.record_batch([*labels, [block_no], [header_line + block]], names=schema.names)
 
@@ -119,7 +123,7 @@ def cut_into_blocks(files: DataFrame, keys: Sequence[str], unwrap: Unwrap = null
 
 def ends_inside_quotes(lines: bytes) -> bool:
     """Whether lines that start a record stop in the middle of a quoted field."""
-    return _UP_TO_UNCLOSED_QUOTE.match(lines).end() < len(lines)
+    return b'"' in lines and _UP_TO_UNCLOSED_QUOTE.match(lines).end() < len(lines)
 
 
 def first_record_length(lines: bytes) -> int | None:
@@ -128,49 +132,56 @@ def first_record_length(lines: bytes) -> int | None:
     return record and record.end()
 
 
-def _records(stream: BinaryIO) -> Iterator[list[str]]:
+def _names(header_line: bytes) -> list[str]:
     csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-    return filter(None, csv.reader(text))
+    return next(csv.reader([header_line.decode()]))
 
 
-def _blocks(stream: BinaryIO) -> Iterator[bytes]:
-    """A file as valid UTF-8 without a byte-order mark, in blocks of whole records."""
+def _blocks(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
+    """A file as valid UTF-8 without a byte-order mark or an unquoted lone CR, in blocks of whole records."""
     if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
         stream.seek(0)
-    while block := stream.read(BLOCK_BYTES) + stream.readline():
-        lines, is_open = [block], ends_inside_quotes(block)
+    while block := stream.read(block_bytes) + stream.readline():
+        rest, is_open = bytearray(), ends_inside_quotes(block)
         while is_open and (line := stream.readline()):
-            lines.append(line)
+            rest += line
             is_open = ends_inside_quotes(b'"' + line)
-        yield b"".join(lines).decode(errors="replace").encode()
+            if len(rest) > MAX_RECORD_BYTES:
+                raise UnclosedQuoteError(f"A quoted field is still open after {MAX_RECORD_BYTES} bytes.")
+        block = (block + rest).decode(errors="replace").encode()
+        yield _SPECIAL_FIELD.sub(_with_cr_quoted, block) if _LONE_CR.search(block) else block
+
 
+def _with_cr_quoted(field: re.Match) -> bytes:
+    """Arrow would end a record at a CR outside quotes."""
+    quoted, plain = field.groups(b"")
+    return b'"%s%s"' % (quoted, plain.replace(b'"', b'""')) if b"\r" in plain else field[0]
 
-def _header_and_body(stream: BinaryIO) -> tuple[bytes, Iterator[bytes]]:
-    blocks = _blocks(stream)
+
+def _header_and_body(stream: BinaryIO, block_bytes: int) -> tuple[bytes, Iterator[bytes]]:
+    blocks = _blocks(stream, block_bytes)
     start = next(filter(None, (block.lstrip(b"\r\n") for block in blocks)), b"")
     header_length = first_record_length(start) or len(start)
     return start[:header_length], chain([start[header_length:]], blocks)
 
 
-def _tables(stream: BinaryIO, wanted: pa.Schema) -> Iterator[pa.Table]:
-    """The wanted columns of a file. Arrow parses the records; those that do not fit the header are fitted first."""
-    header_line, blocks = _header_and_body(stream)
-    header = next(_records(io.BytesIO(header_line)), [""])
+def _parse(records: bytes, names: list[str], conversion: arrow_csv.ConvertOptions) -> tuple[pa.Table, list]:
+    """The records that have one field for each name, and Arrow's description of each of the others."""
     misfits = []
 
     def set_aside(record: arrow_csv.InvalidRow) -> str:
-        misfits.append(record.text)
+        misfits.append(record)
         return "skip"
 
-    def parse(records: bytes) -> pa.Table:
-        return arrow_csv.read_csv(
-            pa.BufferReader(b"\n" + records),
-            arrow_csv.ReadOptions(column_names=header, block_size=len(records) + 2, use_threads=False),
-            arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-            conversion,
-        )
+    reading = arrow_csv.ReadOptions(column_names=names, block_size=len(records) + 2, use_threads=False)
+    parsing = arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside)
+    return arrow_csv.read_csv(pa.BufferReader(b"\n" + records), reading, parsing, conversion), misfits
 
+
+def _tables(stream: BinaryIO, wanted: pa.Schema) -> Iterator[pa.Table]:
+    """The wanted columns of a file. Records that do not fit the header are fitted and parsed again."""
+    header_line, blocks = _header_and_body(stream, BLOCK_BYTES)
+    header = _names(header_line)
     types = {field.name.upper(): field.type for field in wanted}
     conversion = arrow_csv.ConvertOptions(
         column_types=types,
@@ -179,11 +190,11 @@ def _tables(stream: BinaryIO, wanted: pa.Schema) -> Iterator[pa.Table]:
         null_values=MISSING_TOKENS,
         strings_can_be_null=True,
     )
-    for block in blocks:
-        yield parse(block)
+    for block in filter(None, blocks):
+        table, misfits = _parse(block, header, conversion)
+        yield table
         if misfits:
-            yield parse(_fitted(misfits, len(header)))
-            misfits.clear()
+            yield _parse(_fitted([misfit.text for misfit in misfits], len(header)), header, conversion)[0]
 
 
 def _fitted(records: list[str], width: int) -> bytes:

@@ -1,27 +1,24 @@
 """A folder of yearly CSV files whose layouts differ, read as one case table.
 
-Spark binds the columns of a multi-file CSV scan by position, which silently swaps values when a
-year changes its column order. So the files are scanned once as numbered fields, and each row is
-then rearranged by the header of its own file. The plan is the same for any number of layouts.
-Files too large for one task are left out of that scan and decoded in pieces.
+Spark binds the columns of a multi-file CSV scan by position, which silently swaps values when a year
+changes its column order, and it cannot split a file whose fields hold line breaks. So tasks decode
+every file by its own header, with one parser at any size. A large file is shared among tasks in pieces.
 """
 
 import logging
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.columns import record_fields
 from casewatch.errors import MissingColumnError, MissingInputError
-from casewatch.functions.text import is_yearly_file, present_sql, string_array
-from casewatch.layout import FILE_PREFIX, FILE_SUFFIX, LISTED_COLUMNS, REQUIRED_COLUMNS, text_schema
+from casewatch.functions.text import is_yearly_file, string_array
+from casewatch.layout import FILE_PREFIX, FILE_SUFFIX, LISTED_COLUMNS, REQUIRED_COLUMNS
 from casewatch.sources.csv_pieces import split_into_pieces
 from casewatch.sources.csv_text import cut_into_blocks, decode_cases, with_headers
 from casewatch.sources.files import is_packed, list_files, unpack_files
-from casewatch.workspace import broadcast_if_small, materialize
+from casewatch.workspace import materialize
 
 FILE_PATTERN = f"{FILE_PREFIX}*{FILE_SUFFIX}"
 SPLIT_ABOVE_BYTES = 16 * 1024 * 1024
@@ -46,6 +43,12 @@ class YearlyFiles:
         """The other files: folder_id, file_name and their first absent_column."""
         return self.files.where(F.col("absent_column").isNotNull()).select("folder_id", "file_name", "absent_column")
 
+    @property
+    def incomplete(self) -> DataFrame:
+        """The accepted files that lack listed columns: folder_id, file_name and those absent_columns, sorted."""
+        absent = F.sort_array(F.array_except(string_array(name.upper() for name in LISTED_COLUMNS), "header"))
+        return self.accepted.where(F.size(absent) > 0).select("folder_id", "file_name", absent.alias("absent_columns"))
+
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Keep the yearly files of a file table, adding `header` and the first required `absent_column`."""
@@ -66,27 +69,21 @@ def read_yearly_files(
     spark: SparkSession,
     folder: str,
     strict: bool = False,
-    multiline: bool = True,
     columns: Sequence[str] = LISTED_COLUMNS,
     split_above: int = SPLIT_ABOVE_BYTES,
 ) -> YearlyFiles:
     """Read every yearly file of a folder into folder_id, src_file and `columns`, all as text.
 
     A file that lacks a required column gives no rows, or fails the read if `strict`. A file larger
-    than `split_above` bytes is cut into pieces of that size. Pass `multiline=False` if no field
-    holds a line break: Spark then splits large files itself, which saves a pass over them.
+    than `split_above` bytes is cut into pieces of that size. That changes no row.
     """
     files = materialize(check_headers(list_files(spark, folder)))
-    is_accepted = F.col("absent_column").isNull()
-    max_bytes = split_above if multiline else sys.maxsize
-    is_scanned = _fits_scan("file_name", "size", max_bytes)
+    is_accepted, is_large = F.col("absent_column").isNull(), F.col("size") > split_above
     found = files.agg(
         F.count("*").alias("n_files"),
         F.count("absent_column").alias("n_rejected"),
         F.min(F.when(~is_accepted, F.struct("relative_path", "absent_column"))).alias("first_rejected"),
-        F.max(F.when(is_accepted, F.size("header")).otherwise(1)).alias("width"),
-        F.max(F.size(F.split("relative_path", "/"))).alias("depth"),
-        F.every(is_scanned).alias("all_scanned"),
+        F.count_if(is_accepted & is_large).alias("n_large"),
     ).first()
     if found.n_files == 0:
         raise MissingInputError(f"No file in {folder} matches {FILE_PATTERN}.")
@@ -96,73 +93,14 @@ def read_yearly_files(
             raise MissingColumnError(f"{problem}.")
         log.warning("%d of %d files are rejected; for one, %s.", found.n_rejected, found.n_files, problem)
 
-    accepted = files.where(is_accepted).withColumn("src_file", F.col("file_name"))
-    records = _scan_fields(spark, folder, found.width, multiline, max_bytes)
-    cases = _arrange(records, broadcast_if_small(accepted.where(is_scanned), found.n_files), found.depth, columns)
-    if not found.all_scanned:
-        pieces = split_into_pieces(accepted.where(~is_scanned), split_above)
-        cases = cases.union(decode_cases(pieces, ["folder_id", "src_file"], columns))
-    return YearlyFiles(files, cases)
+    pieces = files.where(is_accepted).withColumn("src_file", F.col("file_name"))
+    if found.n_large:
+        cut = split_into_pieces(pieces.where(is_large), split_above)
+        pieces = pieces.where(~is_large).unionByName(cut, allowMissingColumns=True)
+    return YearlyFiles(files, decode_cases(pieces, ["folder_id", "src_file"], columns))
 
 
 def unpack_yearly_files(files: DataFrame, folder: str) -> None:
     """Write the yearly files of a packed table out as a folder tree that `read_yearly_files` reads."""
     yearly = files.where(is_yearly_file(F.col("file_name")))
     unpack_files(yearly, folder, F.format_string("folder_id=%d/file_id=%d", "folder_id", "file_id"))
-
-
-def _fits_scan(name: str, size: str, max_bytes: int) -> Column:
-    """Whether Spark's own reader takes a file. Hadoop cannot open one with a colon in its name."""
-    return (F.col(size) <= max_bytes) & ~F.col(name).contains(":")
-
-
-def _scan_fields(spark: SparkSession, folder: str, width: int, multiline: bool, max_bytes: int) -> DataFrame:
-    """Each record after the header of the files up to a size, as its file's `url` and an array of `fields`."""
-    names = [f"field_{number}" for number in range(width)]
-    # Left to detect line ends, Spark rewrites those inside quotes and trips over files that mix
-    # them. So LF ends a record. The CR of a CRLF is then all that an empty line holds, and
-    # `_value_at` cuts it from the last field of any other.
-    scan = spark.read.csv(
-        str(folder),
-        schema=text_schema(names),
-        header=True,
-        escape='"',
-        lineSep="\n",
-        multiLine=multiline,
-        recursiveFileLookup=True,
-        pathGlobFilter=FILE_PATTERN,
-    )
-    return (
-        scan.where(_fits_scan("_metadata.file_name", "_metadata.file_size", max_bytes))
-        .selectExpr("_metadata.file_path AS url", f"array({', '.join(names)}) AS fields")
-        .where(r"NOT (fields[0] <=> '\r' AND get(fields, 1) IS NULL)")
-    )
-
-
-def _arrange(records: DataFrame, files: DataFrame, depth: int, columns: Sequence[str]) -> DataFrame:
-    """Put the fields of each record in the order of `columns`, by the header of its file."""
-    # The last parts of a path identify a file, however its storage spells the scheme and host.
-    listed_tail, scanned_tail = (F.substring_index(name, "/", -depth - 1) for name in ("path", "url"))
-    same_file = F.url_decode(F.replace(scanned_tail, F.lit("+"), F.lit("%2B"))) == listed_tail
-    # Spark may skip a leading empty line in place of the header, and then delivers the header as a record.
-    layouts = files.withColumns({"positions": _positions(columns), "stray": F.expr("IF(starts_blank, header, NULL)")})
-    is_header = f"stray IS NOT NULL AND stray = transform(stray, (name, at) -> coalesce({_value_at('at')}, ''))"
-    record = F.expr(f"transform(transform(positions, at -> {_value_at('at')}), text -> {present_sql('text')})")
-    return (
-        records.join(layouts, same_file)
-        .where(f"NOT ({is_header})")
-        .withColumn("record", record)
-        .selectExpr("folder_id", "src_file", *record_fields(columns))
-    )
-
-
-def _positions(columns: Sequence[str]) -> Column:
-    """Where each column first stands in a file's `header`, counted from 0; -1 if nowhere."""
-    wanted = string_array(name.upper() for name in columns)
-    return F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-
-
-def _value_at(position: str) -> str:
-    """SQL for one of a record's `fields`, without the line end that may cling to the last."""
-    field, following = f"get(fields, {position})", f"get(fields, {position} + 1)"
-    return rf"IF(endswith({field}, '\r') AND {following} IS NULL, left({field}, length({field}) - 1), {field})"

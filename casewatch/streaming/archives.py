@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from casewatch.layout import LISTED_COLUMNS
 from casewatch.operators.timeline import with_dates
@@ -16,18 +17,19 @@ from casewatch.workspace import broadcast_if_small, materialize
 
 SLOT = ["folder_id", "file_year"]
 _ARCHIVE = "folder_id bigint, file_year int, archive_id bigint"
+_STORED = ", ".join([_ARCHIVE, *(f"{name} string" for name in LISTED_COLUMNS), "batch_id bigint"])
+_DELIVERY = ["archive_id", "batch_id"]
 
 
 @dataclass(frozen=True)
 class LiveCaseTable:
     """Three tables under `path`: `cases`, the archive `held` for each folder and year, and a `quarantine`.
 
-    A partition of `cases` holds one year of a range of folders, and is rewritten when any of them
-    changes. Choose `folders_per_partition` once: many for small folders, 1 for very large ones.
+    An archive's records are written once, with the batch that brought it, and `held` says which ones are
+    current. A batch so costs what arrives. `compact` later frees the space of superseded records.
     """
 
     path: str
-    folders_per_partition: int = 100
 
     def start(self, archives: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a streaming file table of archives, which may arrive in any order."""
@@ -37,26 +39,34 @@ class LiveCaseTable:
     def apply(self, archives: DataFrame, batch_id: int, checkpoint: str) -> None:
         """Take in one batch: a good archive replaces its folder's year unless a newer one is held.
 
-        The winners are recorded before their cases are written, so a replay picks the same ones.
+        Cases are stored before `held` names them, so a reader never misses any. A replay finds the same winners.
         """
-        audited = materialize(audit_archives(archives))
+        audited = materialize(audit_archives(archives)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         is_good = F.col("status") == OK
-        described = [*SLOT, "archive_id", "fetched_at"]
-        bad = audited.where(~is_good).select(*described, "status", F.lit(batch_id).alias("batch_id"))
+        described = [*SLOT, "archive_id", "fetched_at", "batch_id"]
+        good, bad = audited.where(is_good).select(*described), audited.where(~is_good).select(*described, "status")
         stored_tables.replace_partitions(bad, f"{self.path}/quarantine", ["batch_id"])
-        self._held.apply(audited.where(is_good).select(*described), batch_id, f"{checkpoint}/held")
 
-        held = self._held.read(archives.sparkSession)
-        winners = materialize(audited.select("archive_id", "zip_bytes").join(held, "archive_id", "left_semi"))
+        latest = _latest(self._held.read(archives.sparkSession), good)
+        winners = materialize(audited.join(latest, _DELIVERY, "left_semi").select("archive_id", "zip_bytes"))
         won = archives.join(broadcast_if_small(winners), "archive_id", "left_semi")
         # Archives are dealt out to tasks while they are still compressed.
         dealt = won.repartition(task_count(winners, "zip_bytes"), "archive_id")
-        rows = read_zipped_cases(dealt, [*SLOT, "archive_id"], placeholders=True)
-        self._cases.apply(rows, batch_id, f"{checkpoint}/cases")
+        rows = read_zipped_cases(dealt, [*SLOT, "archive_id"], audited=True).withColumn("batch_id", F.lit(batch_id))
+        stored_tables.replace_partitions(rows, f"{self.path}/cases", ["batch_id"])
+        self._held.apply(good, batch_id, f"{checkpoint}/held")
 
     def cases(self, spark: SparkSession) -> DataFrame:
         """The records of the archives held."""
-        return stored_tables.without_placeholders(self._cases.read(spark))
+        return self._stored(spark).join(self._current(spark), _DELIVERY, "left_semi").drop("batch_id")
+
+    def compact(self, spark: SparkSession) -> None:
+        """Rewrite the batches that hold superseded records without them. Run it while the stream is stopped."""
+        stored, current = self._stored(spark), self._current(spark)
+        stale = materialize(stored.join(current, _DELIVERY, "left_anti").select("batch_id").distinct())
+        kept = stored.join(broadcast_if_small(stale), "batch_id", "left_semi").join(current, _DELIVERY, "left_semi")
+        rewritten = stored_tables.with_placeholders(materialize(kept), stale)
+        stored_tables.replace_partitions(rewritten, f"{self.path}/cases", ["batch_id"])
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """The archives that failed the audit, with their status."""
@@ -70,23 +80,22 @@ class LiveCaseTable:
             .groupBy(*SLOT)
             .agg(F.count("*").alias("n_records"), F.max("entry").alias("last_entry"))
         )
-        return self._held.read(spark).drop("fetched_at").join(stored, SLOT, "left").fillna({"n_records": 0})
+        held = self._held.read(spark).select(*SLOT, "archive_id")
+        return held.join(stored, SLOT, "left").fillna({"n_records": 0})
 
-    @property
-    def _cases(self) -> MergedTable:
-        columns = [_ARCHIVE, *(f"{name} string" for name in LISTED_COLUMNS), f"{stored_tables.PLACEHOLDER} boolean"]
-        partition = f"concat(file_year, '_', folder_id div {self.folders_per_partition})"
-        return MergedTable(f"{self.path}/cases", ", ".join(columns), partition, _replace_years)
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return stored_tables.read_without_placeholders(spark, f"{self.path}/cases", StructType.fromDDL(_STORED))
+
+    def _current(self, spark: SparkSession) -> DataFrame:
+        return broadcast_if_small(self._held.read(spark).select(*_DELIVERY))
 
     @property
     def _held(self) -> MergedTable:
-        return MergedTable(f"{self.path}/held", f"{_ARCHIVE}, fetched_at timestamp_ntz", "file_year", _latest)
-
-
-def _replace_years(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    replaced = broadcast_if_small(materialize(arrived.select(*SLOT).distinct()))
-    return stored.join(replaced, SLOT, "left_anti").unionByName(arrived)
+        schema = f"{_ARCHIVE}, fetched_at timestamp_ntz, batch_id bigint"
+        return MergedTable(f"{self.path}/held", schema, "file_year", _latest)
 
 
 def _latest(held: DataFrame, arrived: DataFrame) -> DataFrame:
-    return held.unionByName(arrived).groupBy(*SLOT).agg(F.max(recency()).alias("latest")).select(*SLOT, "latest.*")
+    """The newest archive of each folder and year. One that is delivered again stays with its first batch."""
+    latest = F.max_by(F.struct("fetched_at", *_DELIVERY), F.struct(recency(), -F.col("batch_id")))
+    return held.unionByName(arrived).groupBy(*SLOT).agg(latest.alias("latest")).select(*SLOT, "latest.*")

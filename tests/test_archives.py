@@ -61,9 +61,9 @@ def test_a_large_archive_is_parsed_in_blocks_with_the_same_result(spark, tmp_pat
     contents = [*(audit[0] for audit in AUDITS), zip_of({"a.csv": csv_of(wordy, [*HEADER, "DS_OBS"])})]
     write_files(tmp_path, {download(number, 1): content for number, content in enumerate(contents)})
     archives = list_archives(spark, tmp_path)
-    whole = rows_of(read_zipped_cases(archives, placeholders=True))
-    assert len(whole) == len(AUDITS) + 200
-    assert rows_of(read_zipped_cases(archives, placeholders=True, split_above=20)) == whole
+    whole = rows_of(read_zipped_cases(archives))
+    assert len(whole) == 1 + len(wordy)
+    assert rows_of(read_zipped_cases(archives, split_above=20)) == whole
 
 
 def test_a_worker_that_dies_while_copying_leaves_no_trace(spark, tmp_path, monkeypatch):

@@ -14,7 +14,7 @@ from casewatch.queries import sql
 from casewatch.streaming import indicators, outputs, redelivery
 from casewatch.streaming.archives import LiveCaseTable
 from tests import builders
-from tests.builders import CAPITAL, case, case_table, csv_of, zip_of
+from tests.builders import CAPITAL, case, case_table, csv_of, files_in, zip_of
 from tests.comparing import assert_matches_sql, rows_of
 from tests.odd_tables import odd_cases
 
@@ -69,14 +69,38 @@ def test_a_late_case_joins_two_spells(spark, tmp_path, data):
     assert rows_of(read(spark, tmp_path / "out"))[0] == (CAPITAL, date(2025, 1, 1), date(2025, 1, 29), 3, 0)
 
 
-def test_only_a_newer_good_archive_replaces_its_year(spark, tmp_path, data):
-    def archive(archive_id: int, day: int, content: bytes, year: int = 2025, folder_id: int = 1) -> dict:
-        slot = {"folder_id": folder_id, "file_year": pa.scalar(year, pa.int32())}
-        return slot | {"archive_id": archive_id, "fetched_at": datetime(2026, 5, day), "zip_data": content}
+def archive(archive_id: int, day: int, content: bytes, year: int = 2025, folder_id: int = 1) -> dict:
+    slot = {"folder_id": folder_id, "file_year": pa.scalar(year, pa.int32())}
+    return slot | {"archive_id": archive_id, "fetched_at": datetime(2026, 5, day), "zip_data": content}
+
+
+def holding(*delays: int) -> bytes:
+    return zip_of({"a.csv": csv_of([case(delay=delay) for delay in delays])})
+
+
+def test_a_backlog_takes_several_batches_and_a_new_archive_rewrites_no_case(spark, tmp_path, data):
+    table, stored = LiveCaseTable(str(tmp_path / "live")), tmp_path / "live" / "cases"
 
-    def holding(*delays: int) -> bytes:
-        return zip_of({"a.csv": csv_of([case(delay=delay) for delay in delays])})
+    def take_in(*deliveries: list[dict]) -> None:
+        for arrivals in deliveries:
+            deliver(data.data_dir, "yearly_archives", pa.Table.from_pylist(arrivals))
+        table.start(data.archive_stream(batch_bytes=1), tmp_path / "checkpoint").awaitTermination()
 
+    twice = [archive(1, 5, holding(0, 1)), archive(2, 5, holding(0), folder_id=2)]
+    take_in(twice, twice, [archive(3, 5, holding(0), folder_id=3)])
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+    assert rows_of(table.cases(spark), "archive_id") == [(1,), (1,), (2,), (3,)]
+
+    before = files_in(stored)
+    take_in([archive(4, 6, holding(0)), archive(5, 6, holding(), folder_id=3)])
+    assert before.items() < files_in(stored).items()
+    assert rows_of(table.cases(spark), "archive_id") == [(2,), (4,)]
+    table.compact(spark)
+    assert rows_of(table.cases(spark), "archive_id") == [(2,), (4,)]
+    assert rows_of(spark.read.parquet(str(stored)).select("archive_id").dropna()) == [(2,), (4,)]
+
+
+def test_only_a_newer_good_archive_replaces_its_year(spark, tmp_path, data):
     bystanders = [archive(7, 5, holding(0), folder_id=0), archive(2, 5, holding(0), year=2024)]
     undisturbed = [(0, 2025, 7, 1, date(2025, 1, 5)), (1, 2024, 2, 1, date(2025, 1, 5))]
     # The broken download is made up for the test.

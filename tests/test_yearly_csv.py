@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casewatch.errors import MissingColumnError, MissingInputError
 from casewatch.layout import MISSING_TOKENS, REQUIRED_COLUMNS
+from casewatch.operators.file_checks import record_audit
 from casewatch.plans.ingest import land_cases
 from casewatch.sources.csv_text import BLOCK_BYTES, decode_cases
 from casewatch.sources.files import list_files
@@ -16,7 +17,7 @@ from tests.comparing import in_order, rows_of
 
 REQUIRED = [name.upper() for name in REQUIRED_COLUMNS]
 ONE_LINE_VALUES = ["007", " padded ", "a,b", 'say "hi"', '"', "\\", '\\"', "#", "São", "NA", "na", "", "\t", "null"]
-BROKEN_LINE_VALUES = ["two\nlines", "two\r\nlines", "\n", "gap\n\ngap", "cr\rinside", ',\n",', '\n""\n']
+BROKEN_LINE_VALUES = ["two\nlines", "two\r\nlines", "\n", "gap\n\ngap", "cr\rinside", ',\n",', '\n""\n', "\r", "a\r"]
 
 
 def random_file(draw: random.Random, values: list[str]) -> tuple[str, list[tuple]]:
@@ -41,16 +42,33 @@ def random_file(draw: random.Random, values: list[str]) -> tuple[str, list[tuple
     return draw.choice([text, text.rstrip("\r\n")]), expected
 
 
-@pytest.mark.parametrize("options", [{}, {"multiline": False}, {"split_above": 900}, {"split_above": 11}], ids=str)
+@pytest.mark.parametrize("options", [{}, {"split_above": 900}, {"split_above": 11}], ids=str)
 def test_any_layout_and_dialect_reads_back_exactly(spark, tmp_path, options):
     draw, expected = random.Random(7), []
     for number in range(120):
-        text, records = random_file(draw, ONE_LINE_VALUES + ([] if "multiline" in options else BROKEN_LINE_VALUES))
+        text, records = random_file(draw, ONE_LINE_VALUES + BROKEN_LINE_VALUES)
         write_files(tmp_path, {f"folder_id={number % 3}/CHIKBR{number}.csv": text})
         expected += [(number % 3, f"CHIKBR{number}.csv", *record) for record in records]
     assert rows_of(read_yearly_files(spark, tmp_path, **options).cases) == in_order(expected)
 
 
+@pytest.mark.parametrize("split_above", [1, 7, 40, 10_000])
+def test_carriage_returns_and_repeated_headers_are_data_at_every_piece_size(spark, tmp_path, split_above):
+    header = ",".join(REQUIRED)
+    records = {
+        '"\r",,1,2\n': ("\r", None, "1", "2"),
+        '"a\r",,1,"a\r"\r\n': ("a\r", None, "1", "a\r"),
+        f"{header}\n": tuple(REQUIRED),
+        'a\rb,\r"c,"d"\re,f\r\r\n': ("a\rb", '\r"c', "d\re", "f\r"),
+        "\rshort\n": ("\rshort", None, None, None),
+        "1,2,3,last\r": ("1", "2", "3", "last\r"),
+    }
+    write_files(tmp_path, {"CHIKBR25.csv": f"\r\n{header}\n{''.join(records)}"})
+    cases = read_yearly_files(spark, tmp_path, split_above=split_above).cases
+    assert rows_of(cases, *REQUIRED_COLUMNS) == in_order(records.values())
+    assert rows_of(record_audit(list_files(spark, tmp_path), "file_name")) == [("CHIKBR25.csv", 4, 6, 1, 0, 0)]
+
+
 def test_one_large_file_is_shared_among_tasks_even_with_stray_quotes(spark, tmp_path):
     spelt = {'5" tall': '5" tall', '"1,2,3,4,x\n1,2,3,4,""x"",\n"': '1,2,3,4,x\n1,2,3,4,"x",\n', "plain": "plain"}
     fields = random.Random(2).choices(list(spelt), k=3000)
