@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.layout import CASE_SCHEMA
+from casewatch.operators.delay import DelayHistory
 from casewatch.operators.timeline import StudyPeriod, snapshot_date
 from casewatch.sources.dimensions import CATALOG_COLUMNS, MEMBER_COLUMNS, POPULATION_COLUMNS
 
@@ -14,6 +15,8 @@ PACKED_FILE_SCHEMA = "file_id bigint, folder_id bigint, file_name string, csv_te
 PACKED_ARCHIVE_SCHEMA = (
     "archive_id bigint, folder_id bigint, file_year int, file_name string, fetched_at timestamp_ntz, zip_data binary"
 )
+# A stream works off a backlog in batches of about this size.
+BATCH_BYTES = 16 * 1024**3
 
 
 class Dataset:
@@ -70,13 +73,19 @@ class Dataset:
         """The epi weeks from the start of surveillance to the snapshot."""
         return StudyPeriod(self.snapshot)
 
-    def case_stream(self, table: str = "notifications", **options) -> DataFrame:
-        """A case table as a stream of its present and future files. Options such as `maxBytesPerTrigger` apply."""
-        return self.spark.readStream.schema(CASE_SCHEMA).options(**options).parquet(self._pattern(table))
+    @cached_property
+    def history(self) -> DelayHistory:
+        """The case table's snapshot and delay curve, for jobs that need both."""
+        return DelayHistory(self.cases)
+
+    def case_stream(self, table: str = "notifications", batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """A case table as a stream of its present and future files."""
+        reader = self.spark.readStream.schema(CASE_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(self._pattern(table))
 
-    def archive_stream(self, **options) -> DataFrame:
+    def archive_stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The packed archives as a streaming file table."""
-        reader = self.spark.readStream.schema(PACKED_ARCHIVE_SCHEMA).options(**options)
+        reader = self.spark.readStream.schema(PACKED_ARCHIVE_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(self._pattern("yearly_archives")).withColumnRenamed("zip_data", "content")
 
     def _dimension(self, table: str, columns: dict[str, str]) -> DataFrame:

@@ -1,12 +1,13 @@
 """The reporting-delay curve F(d): the share of cases entered within d days of symptom onset.
 
-Cases are reduced to a histogram inside each task, so a shuffle carries at most one row per day of
-delay, and every window runs over days or yearly files and never over cases.
+Cases are reduced to counts per day inside each task, so the size of a shuffle depends on the calendar,
+and every window runs over days or yearly files and never over cases.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from casewatch.columns import one_row_per
 from casewatch.functions.dates import date_literal, iso_date
 from casewatch.functions.measures import counts_where, percent
-from casewatch.operators.timeline import cohort_age, with_delay
+from casewatch.operators.timeline import StudyPeriod, cohort_age, with_delay
+from casewatch.workspace import materialize
 
 CHECKPOINT_DAYS = (7, 14, 21, 28, 42)
 CURVE_SCHEMA = "dias bigint, f double, n_base bigint, snapshot string"
@@ -84,9 +86,12 @@ def cumulate(counts: DataFrame, keys: Sequence[str] = (), rules: CurveRules = DE
     )
 
 
-def delay_curve(cases: DataFrame, snapshot: date | None, rules: CurveRules = DEFAULT_RULES) -> DataFrame:
-    """The curve as published: dias, f, n_base and snapshot. It has no rows if no case is mature."""
-    return _as_published(histogram(mature_cases(cases, snapshot, rules)), snapshot, rules)
+def delay_curve(cases: DataFrame, snapshot: date | None = None, rules: CurveRules = DEFAULT_RULES) -> DataFrame:
+    """The curve as published: dias, f, n_base and snapshot. It has no rows if no case is mature.
+
+    The snapshot is by default the latest entry, which the same pass over the cases finds.
+    """
+    return curve_of_cohorts(cohort_counts(cases, rules=rules), rules, snapshot)
 
 
 def cohort_counts(cases: DataFrame, *keys: str, rules: CurveRules = DEFAULT_RULES) -> DataFrame:
@@ -99,21 +104,44 @@ def cohort_counts(cases: DataFrame, *keys: str, rules: CurveRules = DEFAULT_RULE
     return with_delay(cases).groupBy(*keys, *cohort).agg(F.count("*").alias("n"), F.max("entry").alias("last_entry"))
 
 
-def curve_of_cohorts(cohorts: DataFrame, rules: CurveRules = DEFAULT_RULES) -> DataFrame:
-    """The `delay_curve` of the cases that `cohort_counts` summarized, at their own snapshot."""
-    snapshot = cohorts.agg(F.max("last_entry")).first()[0]
-    counts = cohorts.where(rules.is_mature(snapshot)).groupBy("delay").agg(F.sum("n").alias("n"))
-    return _as_published(counts, snapshot, rules)
+def curve_of_cohorts(cohorts: DataFrame, rules: CurveRules = DEFAULT_RULES, snapshot: date | None = None) -> DataFrame:
+    """The `delay_curve` of the cases that `cohort_counts` summarized."""
+    curve = _cumulate_mature(cohorts, rules, snapshot)
+    return curve.select("dias", "f", "n_base", iso_date(F.col("snapshot")).alias("snapshot"))
+
+
+class DelayHistory:
+    """The snapshot, study period and curve of a case table, all from one pass over it."""
+
+    def __init__(self, cases: DataFrame, rules: CurveRules = DEFAULT_RULES):
+        self.rules = rules
+        self._cohorts = materialize(cohort_counts(cases, rules=rules))
+
+    @cached_property
+    def snapshot(self) -> date | None:
+        """The latest entry date."""
+        return self._cohorts.agg(F.max("last_entry")).first()[0]
+
+    @cached_property
+    def period(self) -> StudyPeriod:
+        """The epi weeks up to the snapshot."""
+        return StudyPeriod(self.snapshot)
+
+    def share_by_age(self) -> DataFrame:
+        """The curve as `f`, the share of a cohort that is entered at age_days. Its size is fixed by the rules."""
+        mature = self._cohorts.where(self.rules.is_mature(self.snapshot))
+        counts = mature.groupBy("delay").agg(F.sum("n").alias("n"))
+        return cumulate(counts, rules=self.rules).selectExpr("int(dias) AS age_days", "f")
 
 
 def checkpoints(
     cases: DataFrame,
-    snapshot: date | None,
+    snapshot: date | None = None,
     days: Sequence[int] = CHECKPOINT_DAYS,
     rules: CurveRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The percentage of mature cases entered within each of these numbers of days."""
-    curve = cumulate(histogram(mature_cases(cases, snapshot, rules)), rules=rules)
+    curve = _cumulate_mature(cohort_counts(cases, rules=rules), rules, snapshot)
     share = percent(F.col("n_entered"), F.col("n_base"))
     return curve.where(F.col("dias").isin(*days)).select("dias", "n_entered", "n_base", share.alias("pct"))
 
@@ -161,6 +189,18 @@ def snapshot_candidates(cases: DataFrame, rules: CurveRules = DEFAULT_RULES) ->
     )
 
 
-def _as_published(counts: DataFrame, snapshot: date | None, rules: CurveRules) -> DataFrame:
-    stamp = iso_date(date_literal(snapshot))
-    return cumulate(counts, rules=rules).select("dias", "f", "n_base", stamp.alias("snapshot"))
+def _cumulate_mature(cohorts: DataFrame, rules: CurveRules, snapshot: date | None) -> DataFrame:
+    """The `cumulate`d mature cohorts with their snapshot. The window that finds it has one row per onset day."""
+    latest = date_literal(snapshot) if snapshot else F.max("last_entry").over(Window.partitionBy())
+    counts = (
+        cohorts.groupBy("onset", "delay")
+        .agg(F.expr("sum(n) AS n"), F.expr("max(last_entry) AS last_entry"))
+        .groupBy("onset")
+        .agg(F.expr("collect_list((delay, n)) AS delays"), F.expr("max(last_entry) AS last_entry"))
+        .withColumn("snapshot", latest)
+        .where(f"datediff(snapshot, onset) >= {rules.maturity}")
+        .selectExpr("snapshot", "inline(delays)")
+        .groupBy("snapshot", "delay")
+        .agg(F.expr("sum(n) AS n"))
+    )
+    return cumulate(counts, ["snapshot"], rules)

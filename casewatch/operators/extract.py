@@ -10,7 +10,8 @@ from casewatch.functions.epiweeks import number_text, year_text
 from casewatch.functions.measures import totals
 from casewatch.functions.text import crosses_municipalities
 from casewatch.layout import LISTED_COLUMNS
-from casewatch.operators.places import NOTIFIER, RESIDENCE, distinct_members
+from casewatch.operators.places import NOTIFIER, RESIDENCE, distinct_members, regional_cases
+from casewatch.workspace import as_lookup
 
 LABEL_COLUMNS = ("ano_epi", "se", "mun_notif_nome", "mun_resi_nome", "mun_resi_uf", "fora_do_mun")
 EXTRACT_COLUMNS = LISTED_COLUMNS + LABEL_COLUMNS
@@ -23,7 +24,7 @@ def regional_extract(cases: DataFrame, members: DataFrame, keep: Sequence[str] =
     comes from the supplied onset week: the notification year would misplace cases around New Year.
     """
     require_columns(cases)
-    places = distinct_members(members, "nome", "uf")
+    places = as_lookup(distinct_members(members, "nome", "uf"))
     notifiers = places.toDF("notifier", "mun_notif_nome", "mun_notif_uf")
     residences = places.toDF("residence", "mun_resi_nome", "mun_resi_uf")
     labels = {
@@ -34,9 +35,9 @@ def regional_extract(cases: DataFrame, members: DataFrame, keep: Sequence[str] =
     return (
         with_optional_columns(cases, LISTED_COLUMNS)
         .selectExpr(*keep, *LISTED_COLUMNS)
+        .transform(regional_cases, members)
         .join(notifiers, F.col(NOTIFIER) == F.col("notifier"), "left")
         .join(residences, F.col(RESIDENCE) == F.col("residence"), "left")
-        .where("notifier IS NOT NULL OR residence IS NOT NULL")
         .transform(blank_missing, LISTED_COLUMNS)
         .withColumns(labels)
         .selectExpr(*keep, *EXTRACT_COLUMNS)
@@ -58,7 +59,7 @@ def sort_by_epi_week(extract: DataFrame) -> DataFrame:
 def catalog_extracts(cases: DataFrame, catalog: DataFrame) -> DataFrame:
     """The listed columns of each case, once for every region (`regiao`) of a catalog that it touches."""
     require_columns(cases)
-    regions = catalog.groupBy("cod6").agg(F.collect_set("regiao"))
+    regions = as_lookup(catalog.groupBy("cod6").agg(F.collect_set("regiao")))
     touched = "array_union(coalesce(notified_in, lives_in), coalesce(lives_in, notified_in))"
     return (
         with_optional_columns(cases, LISTED_COLUMNS)

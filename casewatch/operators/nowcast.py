@@ -13,7 +13,7 @@ from casewatch.functions.codes import died_of_disease, is_confirmed, is_probable
 from casewatch.functions.dates import date_literal, month_ends
 from casewatch.functions.epiweeks import weeks_of_year
 from casewatch.functions.measures import counts_where, per_100k, totals
-from casewatch.operators.delay import DEFAULT_RULES, CurveRules, delay_curve, timed_cases
+from casewatch.operators.delay import DEFAULT_RULES, CurveRules, DelayHistory, timed_cases
 from casewatch.operators.places import RESIDENCE, distinct_members, each_scope, regional_cases, with_roles
 from casewatch.operators.timeline import StudyPeriod, cohort_age, lies_in, with_delay
 from casewatch.operators.timeliness import curve_as_of
@@ -21,10 +21,9 @@ from casewatch.operators.timeliness import curve_as_of
 RECENT_DAYS = 28
 
 
-def regional_daily(
-    cases: DataFrame, members: DataFrame, snapshot: date | None, rules: CurveRules = DEFAULT_RULES
-) -> DataFrame:
+def regional_daily(cases: DataFrame, members: DataFrame, history: DelayHistory) -> DataFrame:
     """The region's reported and expected cases for each onset day that the curve reaches back to."""
+    snapshot, rules = history.snapshot, history.rules
     earliest = F.date_sub(date_literal(snapshot), rules.max_delay)
     # Valid dates sort as text, so the scan skips old cohorts. That leaves one count per day of the curve.
     recent = cases.where(F.col("dt_sin_pri") >= earliest.cast("string"))
@@ -34,7 +33,7 @@ def regional_daily(
         .agg(F.count("*").alias("n_reported"))
     )
     return (
-        _share_by_age(cases, snapshot, rules)
+        history.share_by_age()
         .join(F.broadcast(reported), "age_days", "left")
         .fillna({"n_reported": 0})
         .select(
@@ -47,15 +46,13 @@ def regional_daily(
     )
 
 
-def municipal_weekly(
-    cases: DataFrame, population: DataFrame, period: StudyPeriod, n_weeks: int = 12, rules: CurveRules = DEFAULT_RULES
-) -> DataFrame:
+def municipal_weekly(cases: DataFrame, population: DataFrame, history: DelayHistory, n_weeks: int = 12) -> DataFrame:
     """Reported and delay-corrected cases and incidence per municipality of residence, for the latest weeks."""
     return (
-        timed_cases(cases.where(lies_in(period.weeks[-n_weeks:])), rules)
-        .groupBy(F.col(RESIDENCE).alias("cod6"), "sem_pri", cohort_age(period.snapshot).alias("age_days"))
+        timed_cases(cases.where(lies_in(history.period.weeks[-n_weeks:])), history.rules)
+        .groupBy(F.col(RESIDENCE).alias("cod6"), "sem_pri", cohort_age(history.snapshot).alias("age_days"))
         .agg(F.count("*").alias("n_reported"))
-        .join(F.broadcast(_share_by_age(cases, period.snapshot, rules)), "age_days", "left")
+        .join(F.broadcast(history.share_by_age()), "age_days", "left")
         .groupBy("cod6", F.col("sem_pri").alias("epi_week"))
         .agg(*totals("n_reported"), _scaled_up("n_reported").alias("nowcast"))
         .join(population.select("cod6", "populacao"), "cod6")
@@ -90,11 +87,9 @@ def backtest(cases: DataFrame, members: DataFrame, period: StudyPeriod, rules: C
     )
 
 
-def situation_report(
-    cases: DataFrame, members: DataFrame, population: DataFrame, period: StudyPeriod, rules: CurveRules = DEFAULT_RULES
-) -> DataFrame:
+def situation_report(cases: DataFrame, members: DataFrame, population: DataFrame, history: DelayHistory) -> DataFrame:
     """Per member: this year's probable cases, severity and incidence, last year to date, and a four-week nowcast."""
-    this_year = F.col("this_year")
+    period, this_year = history.period, F.col("this_year")
     counts = {
         "n_cases": this_year,
         "n_confirmed": this_year & is_confirmed(),
@@ -105,12 +100,12 @@ def situation_report(
     }
     age = cohort_age(period.snapshot)
     per_member = (
-        with_delay(cases.where(is_probable()).join(distinct_members(members), F.col(RESIDENCE) == F.col("cod6")))
+        with_delay(with_roles(cases, members).where(is_probable() & F.col("lives_inside")))
         .withColumn("this_year", lies_in(period.current_weeks))
         .withColumn("age_days", F.when((F.col("delay") >= 0) & (age < RECENT_DAYS), age))
-        .groupBy("cod6", "age_days")
+        .groupBy(F.col(RESIDENCE).alias("cod6"), "age_days")
         .agg(*counts_where(**counts))
-        .join(F.broadcast(_share_by_age(cases, period.snapshot, rules)), "age_days", "left")
+        .join(F.broadcast(history.share_by_age()), "age_days", "left")
     )
     return (
         distinct_members(members, "nome")
@@ -133,10 +128,6 @@ def situation_report(
     )
 
 
-def _share_by_age(cases: DataFrame, snapshot: date | None, rules: CurveRules) -> DataFrame:
-    return delay_curve(cases, snapshot, rules).selectExpr("int(dias) AS age_days", "f")
-
-
 def _scaled_up(count: str) -> Column:
     """Aggregate: the sum of counts over their share `f`. A count without a positive share stays as it is."""
     return F.expr(f"coalesce(sum(coalesce(try_divide({count}, f), {count})), 0)")

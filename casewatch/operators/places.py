@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from casewatch.columns import one_row_per
 from casewatch.errors import DuplicateCodeError
 from casewatch.functions.measures import counts_where
-from casewatch.functions.text import is_digits, normalize_code, present
+from casewatch.functions.text import is_digits, normalize_code, present, sql_strings
+from casewatch.workspace import as_lookup
 
 NOTIFIER = "id_municip"
 RESIDENCE = "id_mn_resi"
+# The codes of a region with up to so many members are written into the plan, where a scan can use them.
+MAX_CODES_IN_FILTER = 10_000
 
 
 def distinct_members(members: DataFrame, *attributes: str) -> DataFrame:
@@ -33,7 +36,7 @@ def states(population: DataFrame) -> DataFrame:
 
 def with_state(rows: DataFrame, population: DataFrame, code_column: str, unknown: str | None = None) -> DataFrame:
     """Add `uf`, the state of a municipality. A row with no known one is dropped, or labelled `unknown`."""
-    lookup = population.select("cod6", "uf").withColumnRenamed("cod6", code_column)
+    lookup = as_lookup(population.select("cod6", "uf").withColumnRenamed("cod6", code_column))
     if unknown is None:
         return rows.join(lookup, code_column)
     return rows.join(lookup, code_column, "left").fillna({"uf": unknown})
@@ -42,16 +45,23 @@ def with_state(rows: DataFrame, population: DataFrame, code_column: str, unknown
 def with_membership(rows: DataFrame, members: DataFrame, code_column: str, flag: str) -> DataFrame:
     """Add `flag`, true where the code equals a member's cod6 exactly and never null."""
     lookup = distinct_members(members).selectExpr(f"cod6 AS {code_column}", f"true AS {flag}")
-    return rows.join(lookup, code_column, "left").withColumn(flag, F.col(flag).isNotNull())
+    return rows.join(as_lookup(lookup), code_column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def with_roles(cases: DataFrame, members: DataFrame) -> DataFrame:
     """Add notified_inside, lives_inside and `regional`, which is either of them.
 
-    These are two equi-joins, because one join on "notifier or residence" would be a nested loop.
+    A filter on them reaches the scan. A region too large for that takes two equi-joins, because one
+    join on "notifier or residence" would be a nested loop.
     """
-    notified = with_membership(cases, members, NOTIFIER, "notified_inside")
-    both = with_membership(notified, members, RESIDENCE, "lives_inside")
+    roles = {"notified_inside": NOTIFIER, "lives_inside": RESIDENCE}
+    codes = [member.cod6 for member in members.select("cod6").dropna().take(MAX_CODES_IN_FILTER + 1)]
+    both = cases
+    for flag, column in roles.items():
+        if 0 < len(codes) <= MAX_CODES_IN_FILTER:
+            both = both.withColumn(flag, F.expr(f"{column} IS NOT NULL AND {column} IN ({sql_strings(codes)})"))
+        else:
+            both = with_membership(both, members, column, flag)
     return both.withColumn("regional", F.col("notified_inside") | F.col("lives_inside"))
 
 

@@ -12,6 +12,7 @@ from casewatch.functions.measures import first_to_reach, totals
 from casewatch.operators.delay import DEFAULT_RULES, CurveRules, cumulate, histogram, mature_cases, timed_cases
 from casewatch.operators.places import NOTIFIER, with_state
 from casewatch.operators.timeline import StudyPeriod, with_dates, with_delay
+from casewatch.workspace import as_lookup
 
 
 def reporting_triangle(cases: DataFrame, population: DataFrame, period: StudyPeriod, max_lag: int = 28) -> DataFrame:
@@ -40,7 +41,7 @@ def curve_by_state(
     cases: DataFrame, population: DataFrame, snapshot: date | None, rules: CurveRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each notifying state's delay curve beside the national one, flagged where its base is small."""
-    states = population.select("cod6", "uf").withColumnRenamed("cod6", NOTIFIER)
+    states = as_lookup(population.select("cod6", "uf").withColumnRenamed("cod6", NOTIFIER))
     counts = histogram(mature_cases(cases, snapshot, rules).join(states, NOTIFIER, "left"), "uf")
     return (
         curves_with_national(counts, "uf", rules)

@@ -26,8 +26,7 @@ def snapshot_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of cases entered within one, two, three, four and six weeks."""
-    data = Dataset(spark, data_dir)
-    return delay.checkpoints(data.cases, data.snapshot)
+    return delay.checkpoints(Dataset(spark, data_dir).cases)
 
 
 def reporting_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +68,13 @@ def notifier_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
 def nowcast_regional_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region's daily cases as they will stand once late entries arrive."""
     data = Dataset(spark, data_dir)
-    return nowcast.regional_daily(data.cases, data.members, data.snapshot)
+    return nowcast.regional_daily(data.cases, data.members, data.history)
 
 
 def nowcast_municipal_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay-corrected cases and incidence of every municipality in the last twelve weeks."""
     data = Dataset(spark, data_dir)
-    return nowcast.municipal_weekly(data.cases, data.population, data.period)
+    return nowcast.municipal_weekly(data.cases, data.population, data.history)
 
 
 def nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +86,4 @@ def nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def situation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's year so far against the last, with a nowcast of recent weeks."""
     data = Dataset(spark, data_dir)
-    return nowcast.situation_report(data.cases, data.members, data.population, data.period)
+    return nowcast.situation_report(data.cases, data.members, data.population, data.history)

@@ -57,6 +57,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def as_lookup(dimension: DataFrame) -> DataFrame:
+    """A dimension ready to be joined to cases. Spark knows the size of one in files; any other is counted."""
+    return dimension if dimension.inputFiles() else broadcast_if_small(dimension)
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark narrow, materialized rows for broadcast if they are few; otherwise joins shuffle them."""
     n_rows = rows.count() if n_rows is None else n_rows

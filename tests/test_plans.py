@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from casewatch import workspace
 from casewatch.dataset import Dataset
-from casewatch.operators import delay, duplicates, extract
+from casewatch.operators import delay, duplicates, extract, places
 from casewatch.queries.catalog import QUERIES
-from tests.builders import case, cases_frame
+from tests.builders import MEMBERS, case, cases_frame
+from tests.comparing import rows_of
 
 # Reports that need nothing but one pass over the cases once the snapshot is known.
 SINGLE_PASS = """
@@ -55,8 +56,9 @@ def test_cases_are_scanned_once_in_the_jvm_and_aggregated_before_any_shuffle(spa
     assert next(step for step in steps_from_case_scan(plan) if re.search("Aggregate|Exchange", step)) == "HashAggregate"
 
 
-def test_the_curve_reads_two_columns_and_parses_each_once(data, plan_of):
-    plan = plan_of(delay.delay_curve(data.cases, data.snapshot), "formatted")
+def test_snapshot_and_curve_take_one_scan_of_two_columns_and_parse_each_once(data, plan_of):
+    plan = plan_of(delay.delay_curve(data.cases), "formatted")
+    assert plan.count("ReadSchema") == 1
     assert "ReadSchema: struct<dt_sin_pri:string,dt_digita:string>" in plan
     assert plan.count("try_cast") == 2
 
@@ -67,6 +69,24 @@ def test_cutting_the_extract_shuffles_no_case(data, plan_of):
     assert "Exchange" not in steps
 
 
+@pytest.mark.parametrize("cut", [extract.regional_extract, places.regional_cases])
+def test_the_region_is_pushed_down_even_for_members_of_unknown_size(spark, data, plan_of, cut):
+    regional = cut(data.cases, spark.createDataFrame(MEMBERS.to_pylist()))
+    assert re.search(r"PushedFilters: .*Or\(.*In\(id_municip.*In\(id_mn_resi", plan_of(regional, "formatted"))
+    assert "Exchange" not in steps_from_case_scan(plan_of(regional))
+
+
+def test_a_population_of_unknown_size_shuffles_no_case(spark, data, plan_of):
+    located = places.with_state(data.cases, spark.createDataFrame(MEMBERS.to_pylist()), places.NOTIFIER)
+    assert "Exchange" not in steps_from_case_scan(plan_of(located))
+
+
+def test_a_region_too_large_for_a_filter_gives_the_same_extract(data, monkeypatch):
+    filtered = rows_of(extract.regional_extract(data.cases, data.members))
+    monkeypatch.setattr(places, "MAX_CODES_IN_FILTER", 3)
+    assert rows_of(extract.regional_extract(data.cases, data.members)) == filtered
+
+
 def test_study_weeks_are_pushed_down_to_the_scan(spark, data, plan_of):
     plan = plan_of(QUERIES["weekly_trend"](spark, data.data_dir), "formatted")
     assert re.search(r"PushedFilters: .*In\(sem_pri", plan)
