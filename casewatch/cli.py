@@ -4,7 +4,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +17,19 @@ from casewatch.functions.dates import checked_format
 from casewatch.functions.measures import mebibytes
 from casewatch.layout import EXPECTED_YEARS, FORM_COLUMNS
 from casewatch.operators import file_checks
-from casewatch.operators.delay import DEFAULT_RULES, CurveRules
 from casewatch.operators.places import require_unique_codes
-from casewatch.plans.ingest import Ingestion, ingest_archives, land_cases
+from casewatch.plans.dashboard import publish_cube
+from casewatch.plans.ingest import Ingestion, audit_folder, ingest_archives, land_cases
 from casewatch.plans.refresh import refresh_outputs
+from casewatch.plans.releases import ReleaseHistory
+from casewatch.plans.settings import CurveSettings
+from casewatch.plans.situation import report_from_archives
 from casewatch.plans.surveillance_run import Publication, RunOptions, run_from_archives, run_from_files
 from casewatch.queries.catalog import QUERIES
 from casewatch.session import build_session
-from casewatch.sources.dimensions import MEMBER_COLUMNS, read_dimension
+from casewatch.sources.dimensions import MEMBER_COLUMNS, POPULATION_COLUMNS, read_dimension
 from casewatch.sources.files import list_files
+from casewatch.sources.stored_tables import write_table
 from casewatch.streaming.archives import LiveCaseTable
 from casewatch.streaming.indicators import start_entry_windows, start_spells, start_weekly_counts
 from casewatch.streaming.outputs import start_curve, start_extract
@@ -45,6 +51,7 @@ log = logging.getLogger("casewatch")
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
     if arguments.command is queries:
         queries()
@@ -60,44 +67,73 @@ def main(argv: Sequence[str] | None = None) -> int:
 def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Validate downloaded archives and land each year's latest good CSV. Fails if a year did not land."""
     ingestion = ingest_archives(spark, arguments.archives, arguments.landing, arguments.years)
-    _print_ingestion(ingestion)
+    _report_ingestion(arguments, ingestion)
     ingestion.check_complete()
 
 
 def check(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Report absent and stray files, changed layouts, ragged records, and whether each folder could be published."""
     files = list_files(spark, arguments.landing)
-    _print("Missing years", file_checks.missing_years(files, arguments.years).where("NOT complete"))
-    _print("Stray files", file_checks.stray_files(files, arguments.years))
-    _print("Layout changes", file_checks.schema_drift(files, "relative_path").drop("file_name"))
-    _print("Records", file_checks.record_audit(files, "relative_path"))
-    _print("Folders", file_checks.folder_guards(files, _members(spark, arguments)))
+    _report(arguments, "Missing years", file_checks.missing_years(files, arguments.years).where("NOT complete"))
+    _report(arguments, "Stray files", file_checks.stray_files(files, arguments.years))
+    _report(arguments, "Layout changes", file_checks.schema_drift(files, "relative_path").drop("file_name"))
+    _report(arguments, "Records", file_checks.record_audit(files, "relative_path"))
+    _report(arguments, "Folders", file_checks.folder_guards(files, _members(spark, arguments)))
 
 
 def land(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Combine yearly CSV files into one Parquet case table, with all the columns that the named queries use."""
-    options = {"columns": FORM_COLUMNS, "strict": arguments.strict, "multiline": arguments.multiline}
-    landed = land_cases(spark, arguments.landing, arguments.table, **options)
-    _print("Rejected files", landed.rejected)
+    landed = land_cases(spark, arguments.landing, arguments.table, columns=FORM_COLUMNS, strict=arguments.strict)
+    _report(arguments, "Rejected files", landed.rejected)
 
 
 def publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the regional extract and the national delay curve from yearly CSV files."""
     members, options = _members(spark, arguments), _run_options(arguments)
-    _print_publication(run_from_files(spark, arguments.landing, arguments.output, members, options))
+    _report_publication(arguments, run_from_files(spark, arguments.landing, arguments.output, members, options))
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Do the whole scheduled run, from downloaded archives to the published outputs."""
     members, options = _members(spark, arguments), _run_options(arguments)
-    publication = run_from_archives(spark, arguments.archives, arguments.output, members, options, _print_ingestion)
-    _print_publication(publication)
+    on_ingested = partial(_report_ingestion, arguments)
+    publication = run_from_archives(spark, arguments.archives, arguments.output, members, options, on_ingested)
+    _report_publication(arguments, publication)
 
 
 def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Republish both outputs from a landed table of some yearly files, keeping what the other years gave before."""
     download, members = spark.read.parquet(arguments.table), _members(spark, arguments)
-    _print("Extract changes", refresh_outputs(download, members, arguments.state, arguments.output))
+    earlier = CurveSettings.load(spark, arguments.output) or CurveSettings.load(spark, arguments.state)
+    settings = _curve_settings(arguments, earlier or CurveSettings())
+    changes = refresh_outputs(download, members, arguments.state, arguments.output, settings)
+    _report(arguments, "Extract changes", changes)
+
+
+def release(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Start a numbered history of releases of both outputs from downloaded archives."""
+    history, members = ReleaseHistory(spark, arguments.output, arguments.years), _members(spark, arguments)
+    number = history.start(audit_folder(spark, arguments.archives), members, _curve_settings(arguments))
+    log.info("Release %d is current.", number)
+
+
+def rerelease(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish the next release, with the settings of the last, if any archive is newer than the one that it used."""
+    number = ReleaseHistory(spark, arguments.output, arguments.years).refresh(audit_folder(spark, arguments.archives))
+    log.info("Release %d is current.", number)
+
+
+def situation(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the clean cases of downloaded archives, and publish the region's situation report on them."""
+    places = _members(spark, arguments), _dimension(spark, arguments.population, POPULATION_COLUMNS)
+    options, on_ingested = RunOptions(arguments.strict, arguments.years), partial(_report_ingestion, arguments)
+    outcome = report_from_archives(arguments.archives, arguments.output, *places, options, on_ingested)
+    _report(arguments, "Rejected files", outcome.rejected)
+
+
+def cube(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish the region's counts by place, period, class, sex and age from a landed table."""
+    publish_cube(spark.read.parquet(arguments.table), _members(spark, arguments), arguments.output)
 
 
 def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -106,6 +142,11 @@ def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     STREAMS[arguments.job](data, arguments.output, arguments.checkpoint, arguments.every).awaitTermination()
 
 
+def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Free the space of superseded archives in the output of a stopped `stream --job cases`."""
+    LiveCaseTable(arguments.output).compact(spark)
+
+
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query over a folder of Parquet tables, and store its result or show the first rows."""
     result = QUERIES[arguments.name](spark, arguments.data)
@@ -128,17 +169,15 @@ def _parser() -> argparse.ArgumentParser:
     region.add_argument("--members", required=True, help="CSV or .parquet table with cod7, cod6, nome and uf")
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--strict", action="store_true", help="fail instead of going on without a file")
-    reading.add_argument(
-        "--single-line", dest="multiline", action="store_false", help="no field holds a line break, so split big files"
-    )
     curve = argparse.ArgumentParser(add_help=False)
-    curve.add_argument("--maturity", type=int, default=DEFAULT_RULES.maturity, help="days until a cohort counts")
-    curve.add_argument("--max-delay", type=int, default=DEFAULT_RULES.max_delay, help="the longest delay, in days")
+    curve.add_argument("--maturity", type=int, help="days until a cohort counts")
+    curve.add_argument("--max-delay", type=int, help="the longest delay, in days")
     curve.add_argument("--snapshot", type=date.fromisoformat, help="YYYY-MM-DD, in place of the latest entry")
-    curve.add_argument("--date-format", type=checked_format, help="such as DD/MM/YYYY, accepted beside YYYY-MM-DD")
+    curve.add_argument("--date-format", type=checked_format, action="append", help="one more, such as DD/MM/YYYY")
 
     parser = argparse.ArgumentParser(prog="casewatch", description=__doc__)
     parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    parser.add_argument("--reports", help="store the reports in this folder as Parquet, in place of printing them")
     commands = parser.add_subparsers(required=True)
 
     def add(command: Callable, paths: Sequence[str], *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -153,10 +192,16 @@ def _parser() -> argparse.ArgumentParser:
     add(land, ["landing", "table"], reading)
     add(publish, ["landing", "output"], region, reading, curve).set_defaults(years=EXPECTED_YEARS)
     add(run, ["archives", "output"], years, region, reading, curve)
-    add(refresh, ["table", "state", "output"], region)
+    add(refresh, ["table", "state", "output"], region, curve)
+    add(release, ["archives", "output"], years, region, curve)
+    add(rerelease, ["archives", "output"], years)
+    reporting = add(situation, ["archives", "output"], years, region, reading)
+    reporting.add_argument("--population", required=True, help="CSV or .parquet table of all municipalities")
+    add(cube, ["table", "output"], region)
     following = add(stream, ["data", "output", "checkpoint"])
     following.add_argument("--job", choices=STREAMS, required=True, help="what to keep current")
     following.add_argument("--every", help='the interval between batches, such as "10 minutes"')
+    add(compact, ["output"])
     add(queries, [])
     named = add(query, [])
     named.add_argument("name", choices=QUERIES, metavar="name", help="one of those that `queries` lists")
@@ -171,37 +216,44 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _members(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.members.endswith(".parquet"):
-        members = spark.read.parquet(arguments.members)
-    else:
-        members = read_dimension(spark, arguments.members, MEMBER_COLUMNS)
-    require_unique_codes(members, "member list")
-    return members
+    return _dimension(spark, arguments.members, MEMBER_COLUMNS)
+
+
+def _dimension(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    places = spark.read.parquet(path) if path.endswith(".parquet") else read_dimension(spark, path, columns)
+    require_unique_codes(places, f"table {path}")
+    return places
 
 
 def _run_options(arguments: argparse.Namespace) -> RunOptions:
-    return RunOptions(
-        strict=arguments.strict,
-        multiline=arguments.multiline,
-        years=arguments.years,
-        rules=CurveRules(arguments.maturity, arguments.max_delay),
-        snapshot=arguments.snapshot,
-        date_format=arguments.date_format,
-    )
-
-
-def _print_ingestion(ingestion: Ingestion) -> None:
-    _print("Bad archives", ingestion.bad_archives)
+    return RunOptions(arguments.strict, arguments.years, _curve_settings(arguments))
+
+
+def _curve_settings(arguments: argparse.Namespace, earlier: CurveSettings = CurveSettings()) -> CurveSettings:
+    """The earlier settings, with those changed that the command line gives."""
+    days = {name: value for name in ("maturity", "max_delay") if (value := getattr(arguments, name)) is not None}
+    formats = tuple(arguments.date_format or earlier.date_formats)
+    return CurveSettings(replace(earlier.rules, **days), arguments.snapshot or earlier.snapshot, formats)
+
+
+def _report_ingestion(arguments: argparse.Namespace, ingestion: Ingestion) -> None:
+    _report(arguments, "Bad archives", ingestion.bad_archives)
     size = mebibytes(F.col("csv_bytes")).alias("mebibytes")
-    _print("Expected years", ingestion.years.select("folder_id", "file_year", "csv_name", "status", size))
+    _report(arguments, "Expected years", ingestion.years.select("folder_id", "file_year", "csv_name", "status", size))
 
 
-def _print_publication(publication: Publication) -> None:
-    _print("Rejected files", publication.rejected)
-    _print("Run report", publication.report)
+def _report_publication(arguments: argparse.Namespace, publication: Publication) -> None:
+    names = F.array_join("absent_columns", ", ")
+    _report(arguments, "Rejected files", publication.rejected)
+    _report(arguments, "Absent columns", publication.incomplete.withColumn("absent_columns", names))
+    _report(arguments, "Silent members", publication.silent)
+    _report(arguments, "Run report", publication.report)
 
 
-def _print(title: str, report: DataFrame) -> None:
+def _report(arguments: argparse.Namespace, title: str, report: DataFrame) -> None:
+    if arguments.reports:
+        write_table(report, f"{arguments.reports}/{title.lower().replace(' ', '_')}")
+        return
     print(f"# {title}", "\t".join(report.columns), sep="\n")
     for row in report.orderBy(report.columns).toLocalIterator():
         print(*("" if value is None else value for value in row), sep="\t")

@@ -3,8 +3,8 @@
 import os
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from casewatch.errors import OccupiedOutputError
 
 # Everything that Spark puts in an output folder: parts, partitions, checksums and markers.
-_OUTPUT_NAMES = "{part-*,*=*,.*,_*}"
+_OUTPUT_NAMES = ("part-*", "*=*", ".*", "_*")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -33,10 +33,38 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless the path is unused or holds Spark's own output, so that a mistyped output path loses nothing."""
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, in order."""
+    system, location = _locate(spark, f"{_escaped(qualified(spark, folder))}/{pattern}")
+    return sorted(entry.getPath().getName() for entry in system.globStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file; None if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file under a hidden name and then rename it, so that a reader never sees part of it."""
     system, location = _locate(spark, path)
-    if system.exists(location) and (system.isFile(location) or _holds_other_files(spark, location.toString())):
+    _, staged = _locate(spark, f"{location.getParent().toString()}/_{uuid.uuid4().hex}")
+    with closing(system.create(staged)) as stream:
+        stream.write(text.encode())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(system, staged, location, overwrite)
+
+
+def require_replaceable(spark: SparkSession, path: str, own_names: Sequence[str] = ()) -> None:
+    """Fail unless the path is unused or holds only Spark's output and `own_names`, so that a typo loses nothing."""
+    system, location = _locate(spark, path)
+    allowed = f"{{{','.join([*_OUTPUT_NAMES, *own_names])}}}"
+    if system.exists(location) and (system.isFile(location) or _holds_others(spark, location.toString(), allowed)):
         raise OccupiedOutputError(f"{path} holds something other than an earlier output.")
 
 
@@ -57,14 +85,18 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _holds_other_files(spark: SparkSession, folder: str) -> bool:
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def _holds_others(spark: SparkSession, folder: str, allowed: str) -> bool:
     def count(pattern: str) -> int:
         system, location = _locate(spark, pattern)
         return len(system.globStatus(location))
 
-    level = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
+    level = _escaped(folder)
     while n_entries := count(f"{level}/*"):
-        if count(f"{level}/{_OUTPUT_NAMES}") < n_entries:
+        if count(f"{level}/{allowed}") < n_entries:
             return True
         level += "/*=*"
     return False

@@ -25,8 +25,8 @@ def valid_date(text: Column) -> Column:
     return F.when(looks_like_date(text) & text.between(EARLIEST_DATE, LATEST_DATE), text.try_cast("date"))
 
 
-def parse_date(text: Column, formats: Sequence[str]) -> Column:
-    """The valid date that possibly padded text names in any of these formats, or null.
+def parse_date(text: Column, formats: Sequence[str], padded: bool = True) -> Column:
+    """The valid date that text names in any of these formats, or null. If `padded`, white space may surround it.
 
     A format is spelt with YYYY, MM and DD, as in "DD/MM/YYYY". A time in it, spelt with hh, mm and ss, is ignored.
     """
@@ -34,7 +34,8 @@ def parse_date(text: Column, formats: Sequence[str]) -> Column:
     parts = [part for spelt in formats for part in re.findall("YYYY|MM|DD", spelt)]
     # Only one format can match, and the groups of all the others are empty.
     groups = ("".join(f"${at}" for at, part in enumerate(parts, 1) if part == name) for name in ISO_FORMAT.split("-"))
-    any_shape = rf"(?sU)\A\s*(?:{'|'.join(shapes)})\s*\z|\A.*"
+    padding = r"\s*" if padded else ""
+    any_shape = rf"(?sU)\A{padding}(?:{'|'.join(shapes)}){padding}\z|\A.*"
     return valid_date(F.regexp_replace(text, any_shape, "-".join(groups)))
 
 

@@ -58,8 +58,18 @@ def ingest_archives(
     Every archive is audited before any is extracted, and a file is moved into place only when it is
     complete. So a bad download or a stopped run never harms a file that landed earlier.
     """
+    return land_archives(audit_folder(spark, archive_folder), landing_folder, years)
+
+
+def audit_folder(spark: SparkSession, archive_folder: str) -> DataFrame:
+    """Audit the yearly archives of a folder now."""
+    return materialize(audit_archives(list_archives(spark, archive_folder)))
+
+
+def land_archives(audited: DataFrame, landing_folder: str, years: Sequence[int] = EXPECTED_YEARS) -> Ingestion:
+    """Do what `ingest_archives` does, for some of the archives that `audit_folder` gave."""
+    spark = audited.sparkSession
     landing = folders.qualified(spark, landing_folder)
-    audited = materialize(audit_archives(list_archives(spark, archive_folder)))
     is_good = F.col("status") == OK
     downloads = audited.groupBy("folder_id", "file_year").agg(
         F.max_by(F.struct("archive_id", "path", "size"), F.when(is_good, recency())).alias("winner"),

@@ -5,27 +5,32 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewatch import folders
 from casewatch.errors import EmptyExtractError, NoMatureCasesError
 from casewatch.layout import text_schema
 from casewatch.operators.delay import CURVE_SCHEMA, DEFAULT_RULES, CurveRules, delay_curve
 from casewatch.operators.extract import EXTRACT_COLUMNS, regional_extract, sort_by_epi_week
-from casewatch.operators.timeline import snapshot_date
-from casewatch.sources.published_csv import read_csv, write_csv
-from casewatch.workspace import cached, materialize
+from casewatch.sources.published_csv import part_names, read_csv, write_csv, write_small_csv
+from casewatch.workspace import materialize, new_folder
 
 # Where a run puts the two outputs within its output folder.
 EXTRACT_FOLDER = "regional_extract"
 CURVE_FOLDER = "delay_curve"
+# The names in those folders that never change: the list of the extract's parts in order, and the whole curve.
+PARTS_FILE = "_parts.txt"
+CURVE_FILE = "curve.csv"
 
 log = logging.getLogger(__name__)
 
 
 def publish_extract(cases: DataFrame, members: DataFrame, folder: str) -> DataFrame:
-    """Overwrite the published extract, unless it would be empty, and return it as it was written."""
+    """Overwrite the published extract, unless it would be empty, and return its rows."""
     # Sorting samples its input first, which would otherwise scan the national table a second time.
-    with cached(regional_extract(cases, members)) as extract:
-        write_extract(checked_extract(extract), folder)
-    return read_extract(cases.sparkSession, folder)
+    staging = new_folder(cases.sparkSession, "extract-rows")
+    regional_extract(cases, members).write.parquet(staging)
+    extract = cases.sparkSession.read.schema(text_schema(EXTRACT_COLUMNS)).parquet(staging)
+    write_extract(checked_extract(extract), folder)
+    return extract
 
 
 def publish_curve(
@@ -35,7 +40,7 @@ def publish_curve(
 
     The snapshot is the latest entry by default. Give one if a mistyped future date would distort it.
     """
-    curve = checked_curve(delay_curve(cases, snapshot or snapshot_date(cases), rules), rules)
+    curve = checked_curve(delay_curve(cases, snapshot, rules), rules)
     write_curve(curve, folder)
     return curve
 
@@ -59,14 +64,17 @@ def checked_curve(curve: DataFrame, rules: CurveRules = DEFAULT_RULES) -> DataFr
 
 
 def write_extract(extract: DataFrame, folder: str) -> None:
-    """Write an extract in order of epi week, under an upper-case header."""
+    """Write an extract in order of epi week, under an upper-case header, and then the list of its parts."""
     ordered = sort_by_epi_week(extract.selectExpr(*EXTRACT_COLUMNS))
     write_csv(ordered.toDF(*(name.upper() for name in EXTRACT_COLUMNS)), folder)
+    parts = part_names(extract.sparkSession, folder)
+    folders.write_text(extract.sparkSession, f"{folder}/{PARTS_FILE}", "".join(f"{name}\n" for name in parts))
 
 
 def write_curve(curve: DataFrame, folder: str) -> None:
     """Write a computed curve, one row per day of delay, as a single file."""
-    write_csv(curve.coalesce(1).sortWithinPartitions("dias"), folder)
+    folders.require_replaceable(curve.sparkSession, folder, [CURVE_FILE])
+    write_small_csv(curve, f"{folder}/{CURVE_FILE}")
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,4 +84,4 @@ def read_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_curve(spark: SparkSession, folder: str) -> DataFrame:
     """A published curve."""
-    return read_csv(spark, folder, CURVE_SCHEMA)
+    return read_csv(spark, f"{folder}/{CURVE_FILE}", CURVE_SCHEMA)

@@ -1,17 +1,19 @@
 """Keeping stored results current when some yearly files are downloaded again.
 
 Each store is partitioned by the yearly file that its rows came from, because that is the unit a
-new download replaces. The other years are neither rewritten nor read again from the case files,
-and applying the same download twice changes nothing.
+new download replaces. A file is known by its name and, if the cases have one, their folder_id. Other
+files are neither rewritten nor read again, and applying the same download twice changes nothing.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewatch.columns import require_columns
+from casewatch.errors import ChangedSettingsError
 from casewatch.layout import CASE_SCHEMA, text_schema
-from casewatch.operators.delay import DEFAULT_RULES, CurveRules, cohort_counts, curve_of_cohorts
+from casewatch.operators.delay import cohort_counts, curve_of_cohorts
 from casewatch.operators.extract import EXTRACT_COLUMNS, regional_extract
 from casewatch.operators.revisions import extract_changes, files_of, store_summary
 from casewatch.plans.publish import (
@@ -22,7 +24,9 @@ from casewatch.plans.publish import (
     write_curve,
     write_extract,
 )
+from casewatch.plans.settings import CurveSettings
 from casewatch.sources import stored_tables
+from casewatch.sources.files import DEFAULT_FOLDER_ID
 from casewatch.workspace import materialize
 
 BY_FILE = ["src_file"]
@@ -39,7 +43,7 @@ class CaseStore:
     def create(self, cases: DataFrame) -> None:
         """Start the table from a full download."""
         require_columns(cases)
-        stored_tables.write_table(cases, self.path, BY_FILE)
+        stored_tables.write_table(_with_folder(cases), self.path, [*BY_FILE, "folder_id"])
 
     def read(self) -> DataFrame:
         """The stored cases."""
@@ -49,7 +53,7 @@ class CaseStore:
         """Replace or add the files of a new download, and summarize the table as it then stands."""
         require_columns(download)
         files = files_of(download)
-        stored_tables.replace_partitions(download, self.path, BY_FILE)
+        stored_tables.replace_partitions(_with_folder(download), self.path, [*BY_FILE, "folder_id"])
         return store_summary(self.read(), files)
 
 
@@ -63,17 +67,17 @@ class ExtractStore:
 
     def create(self, cases: DataFrame) -> None:
         """Start the extract from a full download."""
-        stored_tables.write_table(regional_extract(cases, self.members, BY_FILE), self.path, BY_FILE)
+        stored_tables.write_table(regional_extract(_by_path(cases), self.members, BY_FILE), self.path, BY_FILE)
 
     def read(self) -> DataFrame:
         """The stored extract."""
         schema = text_schema([*BY_FILE, *EXTRACT_COLUMNS])
-        return _with_file_names(stored_tables.read_without_placeholders(self.spark, self.path, schema))
+        return stored_tables.read_without_placeholders(self.spark, self.path, schema)
 
     def refresh(self, download: DataFrame) -> DataFrame:
         """Replace the rows that came from the download's files, and report the change per epi year."""
-        files = files_of(download)
-        incoming = materialize(regional_extract(download, self.members, BY_FILE))
+        files = files_of(_by_path(download))
+        incoming = materialize(regional_extract(_by_path(download), self.members, BY_FILE))
         changes = materialize(extract_changes(self.read(), incoming, files))
         stored_tables.replace_partitions(stored_tables.with_placeholders(incoming, files), self.path, BY_FILE)
         return changes
@@ -93,7 +97,7 @@ class CurveStore:
     spark: SparkSession
     path: str
     folder: str
-    rules: CurveRules = DEFAULT_RULES
+    settings: CurveSettings = CurveSettings()
 
     def create(self, cases: DataFrame) -> DataFrame:
         """Publish the first curve from a full download, and return it."""
@@ -105,7 +109,7 @@ class CurveStore:
 
     def read(self) -> DataFrame:
         """The stored cohort counts."""
-        return _with_file_names(stored_tables.read_table(self.spark, self.path, COHORT_SCHEMA))
+        return stored_tables.read_table(self.spark, self.path, COHORT_SCHEMA)
 
     def refresh(self, download: DataFrame) -> DataFrame:
         """Publish the curve after a new download, and return it beside the curve before."""
@@ -117,33 +121,57 @@ class CurveStore:
         return after.join(before, "dias")
 
     def _count(self, cases: DataFrame) -> DataFrame:
-        return materialize(cohort_counts(cases, *BY_FILE, rules=self.rules))
+        dated = self.settings.with_iso_dates(_by_path(cases))
+        return materialize(cohort_counts(dated, *BY_FILE, rules=self.settings.rules))
 
     def _curve(self, cohorts: DataFrame) -> DataFrame:
-        return checked_curve(curve_of_cohorts(cohorts, self.rules), self.rules)
+        rules = self.settings.rules
+        return checked_curve(curve_of_cohorts(cohorts, rules, self.settings.snapshot), rules)
 
 
-def refresh_outputs(download: DataFrame, members: DataFrame, state_folder: str, output_folder: str) -> DataFrame:
+def refresh_outputs(
+    download: DataFrame,
+    members: DataFrame,
+    state_folder: str,
+    output_folder: str,
+    settings: CurveSettings | None = None,
+) -> DataFrame:
     """Republish the curve and the extract after a download of some years, and report the extract's changes.
 
     The first download starts the two stores in `state_folder`, so it should hold every year. A
-    download that would leave either output empty fails before anything is written.
+    download that would leave either output empty fails before anything is written. Without `settings`,
+    those of the curve in `output_folder` are kept.
     """
     spark = download.sparkSession
+    counted_with = CurveSettings.load(spark, state_folder)
+    settings = settings or CurveSettings.load(spark, output_folder) or counted_with or CurveSettings()
+    if counted_with and not settings.counts_alike(counted_with):
+        raise ChangedSettingsError("Other date formats or another longest delay need a new state folder.")
     extract = ExtractStore(spark, f"{state_folder}/extract", members)
     incoming = regional_extract(download, members, BY_FILE)
-    checked_extract(incoming.union(extract.read().join(files_of(download), BY_FILE, "left_anti")))
+    checked_extract(incoming.union(extract.read().join(files_of(_by_path(download)), BY_FILE, "left_anti")))
 
-    curve = CurveStore(spark, f"{state_folder}/cohorts", f"{output_folder}/{CURVE_FOLDER}")
+    curve = CurveStore(spark, f"{state_folder}/cohorts", f"{output_folder}/{CURVE_FOLDER}", settings)
     if curve.read().isEmpty():
         curve.create(download)
     else:
         curve.refresh(download)
+    for folder in (state_folder, output_folder):
+        settings.save(spark, folder)
     changes = extract.refresh(download)
     extract.publish(f"{output_folder}/{EXTRACT_FOLDER}")
     return changes
 
 
+def _with_folder(cases: DataFrame) -> DataFrame:
+    return cases if "folder_id" in cases.columns else cases.withColumn("folder_id", F.lit(DEFAULT_FOLDER_ID))
+
+
+def _by_path(cases: DataFrame) -> DataFrame:
+    """Put the folder before each src_file, since files of the same name in two folders are two files."""
+    return _with_folder(cases).withColumn("src_file", F.concat_ws("/", "folder_id", "src_file"))
+
+
 def _with_file_names(stored: DataFrame) -> DataFrame:
     """Spark reads an empty partition value back as null, and a file name is never null."""
     return stored.fillna("", BY_FILE)

@@ -1,8 +1,8 @@
 """The scheduled run: from yearly files, or from their archives, to both published outputs and a report."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,13 @@ from casewatch import folders
 from casewatch.functions.text import sql_strings
 from casewatch.layout import EXPECTED_YEARS, LISTED_COLUMNS
 from casewatch.operators import run_report
-from casewatch.operators.delay import CHECKPOINT_DAYS, DEFAULT_RULES, CurveRules, delay_curve
+from casewatch.operators.delay import CHECKPOINT_DAYS, CurveRules, delay_curve
 from casewatch.operators.extract import regional_extract
 from casewatch.operators.places import with_roles
-from casewatch.operators.repairs import repaired_date
 from casewatch.operators.timeline import with_delay
 from casewatch.plans.ingest import Ingestion, ingest_archives
 from casewatch.plans.publish import (
+    CURVE_FILE,
     CURVE_FOLDER,
     EXTRACT_FOLDER,
     checked_curve,
@@ -26,6 +26,7 @@ from casewatch.plans.publish import (
     write_curve,
     write_extract,
 )
+from casewatch.plans.settings import CurveSettings
 from casewatch.sources.stored_tables import read_table, write_table
 from casewatch.sources.yearly_csv import YearlyFiles, read_yearly_files
 from casewatch.workspace import materialize, scratch_folder
@@ -35,26 +36,27 @@ from casewatch.workspace import materialize, scratch_folder
 class RunOptions:
     """How a run treats its input.
 
-    `strict` turns a rejected file or an absent year from a warning into a failure. `multiline` is
-    that of `read_yearly_files`. `snapshot` overrides the latest entry date. `date_format`, such as
-    "DD/MM/YYYY", is accepted for the curve beside YYYY-MM-DD; the extract keeps dates as written.
+    `strict` turns a rejected file or an absent year from a warning into a failure. The `curve`
+    settings leave the extract alone, which keeps dates as they were written.
     """
 
     strict: bool = False
-    multiline: bool = True
     years: Sequence[int] = EXPECTED_YEARS
-    rules: CurveRules = DEFAULT_RULES
-    snapshot: date | None = None
-    date_format: str | None = None
+    curve: CurveSettings = CurveSettings()
 
 
 @dataclass(frozen=True)
 class Publication:
-    """The published `curve`, the `report` as rows of metric, item and amount, and the `rejected` files."""
+    """The published `curve` and the `report` as rows of metric, item and amount.
+
+    `rejected` and `incomplete` name each file's absent columns, and `silent` the members without any case.
+    """
 
     curve: DataFrame
     report: DataFrame
     rejected: DataFrame
+    incomplete: DataFrame
+    silent: DataFrame
 
     def curve_with_totals(self) -> DataFrame:
         """The curve beside the numbers of accepted files, of their cases and of extract rows."""
@@ -75,21 +77,21 @@ def run_from_files(
     input leaves the earlier outputs in place.
     """
     extract_folder, curve_folder = f"{output_folder}/{EXTRACT_FOLDER}", f"{output_folder}/{CURVE_FOLDER}"
-    for folder in (extract_folder, curve_folder):
-        folders.require_replaceable(spark, folder)
-    yearly = read_yearly_files(spark, input_folder, options.strict, options.multiline)
+    folders.require_replaceable(spark, extract_folder)
+    folders.require_replaceable(spark, curve_folder, [CURVE_FILE])
+    yearly, rules = read_yearly_files(spark, input_folder, options.strict), options.curve.rules
     with scratch_folder(spark, "cases") as scratch:
-        national = _stage(yearly.cases, members, options.date_format, f"{scratch}/national")
-        regional = national.where("regional").select("src_file", "form.*")
+        national, regional = stage_cases(yearly.cases, members, options.curve, f"{scratch}/national")
         extract = checked_extract(regional_extract(regional, members))
-        per_file = materialize(_file_counts(national, options.rules))
-        snapshot = options.snapshot or per_file.agg(F.max("last_entry")).first()[0]
-        curve = checked_curve(delay_curve(national, snapshot, options.rules), options.rules)
+        per_file = materialize(_file_counts(national, rules))
+        curve = checked_curve(delay_curve(national, options.curve.snapshot, rules), rules)
         metrics = [*_file_metrics(yearly, per_file, regional), *_run_metrics(per_file, regional, members, curve)]
         report = materialize(reduce(DataFrame.union, metrics))
         write_extract(extract, extract_folder)
         write_curve(curve, curve_folder)
-    return Publication(curve, report, yearly.rejected)
+    options.curve.save(spark, output_folder)
+    silent = members.join(report.where("metric = 'silent_member'"), F.col("cod6") == F.col("item"), "left_semi")
+    return Publication(curve, report, yearly.rejected, yearly.incomplete, silent.select("nome", "cod6"))
 
 
 def run_from_archives(
@@ -100,9 +102,17 @@ def run_from_archives(
     options: RunOptions = RunOptions(),
     on_ingested: Callable[[Ingestion], None] | None = None,
 ) -> Publication:
-    """Validate and extract a folder of archives, then publish as `run_from_files` does.
+    """Land a folder of archives as `landed` does, then publish as `run_from_files` does."""
+    with landed(spark, archive_folder, options, on_ingested) as landing:
+        return run_from_files(spark, landing, output_folder, members, options)
+
+
+@contextmanager
+def landed(
+    spark: SparkSession, archive_folder: str, options: RunOptions, on_ingested: Callable[[Ingestion], None] | None
+) -> Iterator[str]:
+    """Validate and extract archives into a folder of their own, so that nothing left by an earlier run is read.
 
-    The files land in a folder of their own, so nothing left by an earlier or stopped run is read.
     `on_ingested` is given the bad archives and absent years at once, since a later check may fail.
     """
     with scratch_folder(spark, "landing") as landing:
@@ -110,11 +120,14 @@ def run_from_archives(
         if on_ingested:
             on_ingested(ingestion)
         ingestion.check_complete(options.strict)
-        return run_from_files(spark, landing, output_folder, members, options)
+        yield landing
 
 
-def _stage(cases: DataFrame, members: DataFrame, date_format: str | None, path: str) -> DataFrame:
-    """Parse the CSV once, storing two dates of every case and the whole form of regional cases only."""
+def stage_cases(cases: DataFrame, members: DataFrame, settings: CurveSettings, path: str) -> tuple[DataFrame, ...]:
+    """Parse the CSV once, into the two dates of every case and the whole form of the regional ones.
+
+    In both, src_file is `<folder_id>/<file name>`.
+    """
     needed = with_roles(cases, members).selectExpr(
         "concat(folder_id, '/', src_file) AS src_file",
         "dt_sin_pri",
@@ -122,10 +135,9 @@ def _stage(cases: DataFrame, members: DataFrame, date_format: str | None, path:
         "regional",
         f"IF(regional, struct({', '.join(LISTED_COLUMNS)}), NULL) AS form",
     )
-    if date_format:
-        needed = needed.withColumns({name: repaired_date(name, [date_format]) for name in ("dt_sin_pri", "dt_digita")})
-    write_table(needed, path)
-    return read_table(cases.sparkSession, path, needed.schema)
+    write_table(settings.with_iso_dates(needed), path)
+    national = read_table(cases.sparkSession, path, needed.schema)
+    return national.drop("form"), national.where("regional").select("src_file", "form.*")
 
 
 def _file_counts(national: DataFrame, rules: CurveRules) -> DataFrame:
@@ -136,7 +148,6 @@ def _file_counts(national: DataFrame, rules: CurveRules) -> DataFrame:
             F.count("*").alias("rows_read"),
             F.count_if("regional").alias("rows_regional"),
             F.count_if(rules.is_timed()).alias("n_timed"),
-            F.max("entry").alias("last_entry"),
         )
     )
 

@@ -1,29 +1,38 @@
 """From downloads to published outputs. Jobs that work on folders get the packed files written out first."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.dataset import Dataset
 from casewatch.operators import file_checks
-from casewatch.plans import ingest, surveillance_run
+from casewatch.plans import ingest, situation, surveillance_run
+from casewatch.plans.releases import ReleaseHistory
+from casewatch.plans.settings import CurveSettings
 from casewatch.sources import archives
 from casewatch.sources.yearly_csv import unpack_yearly_files
-from casewatch.workspace import new_folder
+from casewatch.workspace import new_folder, scratch_folder
 
 
 def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each downloaded archive can or cannot be used."""
-    audited = archives.audit_archives(archives.list_archives(spark, _archive_folder(spark, data_dir)))
+    with _archive_folder(spark, data_dir) as downloads:
+        audited = ingest.audit_folder(spark, downloads)
     return audited.select("archive_id", "status", "zip_bytes", "n_csv", "csv_member", "csv_bytes")
 
 
 def scan_zipped_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case records inside every good archive, with the download that each came from."""
-    return archives.read_zipped_cases(archives.list_archives(spark, _archive_folder(spark, data_dir)))
+    downloads = new_folder(spark, "archives")
+    archives.unpack_archives(Dataset(spark, data_dir).archives, downloads)
+    return archives.read_zipped_cases(archives.list_archives(spark, downloads))
 
 
 def ingest_yearly_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the latest good archive of each folder and expected year, and say how each year fared."""
-    return ingest.ingest_archives(spark, _archive_folder(spark, data_dir), new_folder(spark, "landing")).years
+    with _archive_folder(spark, data_dir) as downloads:
+        return ingest.ingest_archives(spark, downloads, new_folder(spark, "landing")).years
 
 
 def download_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,29 +68,51 @@ def folder_run_guards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the yearly files, each read by its own header, into one stored case table."""
-    return ingest.land_cases(spark, _file_folder(spark, data_dir), new_folder(spark, "cases")).cases
+    with _file_folder(spark, data_dir) as files:
+        return ingest.land_cases(spark, files, new_folder(spark, "cases")).cases
 
 
 def publish_surveillance_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the extract and the curve of the yearly files, and return the run report."""
-    files, members = _file_folder(spark, data_dir), Dataset(spark, data_dir).members
-    return surveillance_run.run_from_files(spark, files, new_folder(spark, "published"), members).report
+    members, output = Dataset(spark, data_dir).members, new_folder(spark, "published")
+    with _file_folder(spark, data_dir) as files:
+        return surveillance_run.run_from_files(spark, files, output, members).report
 
 
 def archives_to_published_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the archives on, and return the published curve with the size of the run."""
-    downloads, members = _archive_folder(spark, data_dir), Dataset(spark, data_dir).members
-    publication = surveillance_run.run_from_archives(spark, downloads, new_folder(spark, "published"), members)
-    return publication.curve_with_totals()
+    members, output = Dataset(spark, data_dir).members, new_folder(spark, "published")
+    with _archive_folder(spark, data_dir) as downloads:
+        return surveillance_run.run_from_archives(spark, downloads, output, members).curve_with_totals()
+
+
+def archives_to_situation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and clean the archives' cases, and publish the region's situation report on the clean ones."""
+    data, output = Dataset(spark, data_dir), new_folder(spark, "situation")
+    with _archive_folder(spark, data_dir) as downloads:
+        return situation.report_from_archives(downloads, output, data.members, data.population).report
+
+
+def publish_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release each year's first good download and then its latest, and return both published curves."""
+    history = ReleaseHistory(spark, new_folder(spark, "releases"))
+    settings = CurveSettings(date_formats=("DD/MM/YYYY", "YYYYMMDD"))
+    with _archive_folder(spark, data_dir) as downloads:
+        audited = ingest.audit_folder(spark, downloads)
+        history.start(archives.first_downloads(audited), Dataset(spark, data_dir).members, settings)
+        history.refresh(audited)
+    return history.curves()
 
 
-def _archive_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = new_folder(spark, "archives")
-    archives.unpack_archives(Dataset(spark, data_dir).archives, folder)
-    return folder
+@contextmanager
+def _archive_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    with scratch_folder(spark, "archives") as folder:
+        archives.unpack_archives(Dataset(spark, data_dir).archives, folder)
+        yield folder
 
 
-def _file_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = new_folder(spark, "files")
-    unpack_yearly_files(Dataset(spark, data_dir).files, folder)
-    return folder
+@contextmanager
+def _file_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    with scratch_folder(spark, "files") as folder:
+        unpack_yearly_files(Dataset(spark, data_dir).files, folder)
+        yield folder

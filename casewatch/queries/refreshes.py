@@ -17,11 +17,14 @@ def refresh_case_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_extract_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the extract, bring it up to date with the new download, and report the change per epi year."""
-    data = Dataset(spark, data_dir)
+    """Publish the extract, publish it again with the new download, and report the change per epi year."""
+    data, published = Dataset(spark, data_dir), new_folder(spark, "republished-extract")
     store = ExtractStore(spark, new_folder(spark, "extract-store"), data.members)
     store.create(data.cases)
-    return store.refresh(data.refresh)
+    store.publish(published)
+    changes = store.refresh(data.refresh)
+    store.publish(published)
+    return changes
 
 
 def update_delay_curve_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.dataset import Dataset
 from casewatch.operators import places, run_report
+from casewatch.plans.dashboard import publish_cube
 from casewatch.plans.publish import publish_extract
 from casewatch.plans.regions import publish_regions
 from casewatch.sources.dimensions import POPULATION_COLUMNS, read_dimension
@@ -12,7 +13,7 @@ from casewatch.workspace import new_folder
 
 
 def regional_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cases notified in or resident in the region, and return them as written."""
+    """Publish the cases notified in or resident in the region, and return them."""
     data = Dataset(spark, data_dir)
     return publish_extract(data.cases, data.members, new_folder(spark, "extract"))
 
@@ -23,6 +24,12 @@ def extract_all_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_regions(data.cases, data.catalog, new_folder(spark, "regions"))
 
 
+def publish_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the region's counts for every combination of place, period, class, sex and age."""
+    data = Dataset(spark, data_dir)
+    return publish_cube(data.cases, data.members, new_folder(spark, "cube"))
+
+
 def load_region_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members checked against the population figures, which are loaded in their exchange format, CSV."""
     data, figures = Dataset(spark, data_dir), new_folder(spark, "population")

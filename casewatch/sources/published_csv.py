@@ -1,5 +1,8 @@
 """The CSV outputs: UTF-8 with a header, nulls as empty fields, and values that read back unchanged."""
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,6 +20,18 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer.csv(str(folder), mode="overwrite", **_DIALECT)
 
 
+def part_names(spark: SparkSession, folder: str) -> list[str]:
+    """The parts that `write_csv` wrote, in the order of their rows."""
+    return sorted(folders.names(spark, folder, "part-*"), key=lambda name: int(name.split("-")[1]))
+
+
+def write_small_csv(rows: DataFrame, path: str) -> None:
+    """Replace one file, in a single step, by a table with a row per day or member, sorted by its first column."""
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([rows.columns, *sorted(rows.collect(), key=lambda row: row[0])])
+    folders.write_text(rows.sparkSession, path, text.getvalue())
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV with a declared schema. A header that names other columns fails the read."""
     reader = spark.read.options(multiLine=True, nullValue=NULL_MARKER, enforceSchema=False, mode="FAILFAST")

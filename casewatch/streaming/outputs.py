@@ -10,10 +10,9 @@ from casewatch.errors import NoMatureCasesError
 from casewatch.layout import text_schema
 from casewatch.operators.delay import CURVE_SCHEMA, DEFAULT_RULES, CurveRules, cohort_counts, curve_of_cohorts
 from casewatch.operators.extract import EXTRACT_COLUMNS, regional_extract
-from casewatch.plans.publish import checked_curve, read_curve, write_curve
+from casewatch.plans.publish import CURVE_FILE, checked_curve, read_curve, write_curve
 from casewatch.sources.stored_tables import read_table
 from casewatch.streaming.sinks import start
-from casewatch.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +37,7 @@ def start_curve(
 
     def republish(cohorts: DataFrame, batch_id: int) -> None:
         try:
-            with cached(cohorts):
-                write_curve(checked_curve(curve_of_cohorts(cohorts, rules), rules), folder)
+            write_curve(checked_curve(curve_of_cohorts(cohorts, rules), rules), folder)
         except NoMatureCasesError:
             log.info("No case is mature after batch %d, so there is no curve yet.", batch_id)
 
@@ -49,5 +47,5 @@ def start_curve(
 
 def current_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The curve that `start_curve` last published; no rows while there is none."""
-    is_published = folders.exists(spark, folder)
+    is_published = folders.exists(spark, f"{folder}/{CURVE_FILE}")
     return read_curve(spark, folder) if is_published else spark.createDataFrame([], CURVE_SCHEMA)

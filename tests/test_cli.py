@@ -5,7 +5,7 @@ import pytest
 
 from casewatch.cli import main
 from casewatch.plans.publish import CURVE_FOLDER, EXTRACT_FOLDER
-from tests.builders import MEMBERS, case, csv_of, read_published, write_files, zip_of
+from tests.builders import HEADER, MEMBERS, POPULATION, case, csv_of, read_published, write_files, zip_of
 
 
 @pytest.fixture
@@ -67,6 +67,47 @@ def test_a_later_download_of_one_year_updates_the_outputs(command, tmp_path):
     assert read_published(tmp_path / "out" / CURVE_FOLDER)[0]["n_base"] == "2"
 
 
+def test_outputs_keep_their_names_and_the_reports_name_what_is_absent(command, spark, tmp_path):
+    header = [name for name in HEADER if name not in ("FEBRE", "RENAL")]
+    write_files(tmp_path / "landing", {"CHIKBR25.csv": csv_of([case(delay=130)], header)})
+    printed = command("publish @landing @out --members @members.csv")[1]
+    assert "CHIKBR25.csv\tFEBRE, RENAL" in printed and "Vila Queda\t120040" in printed
+
+    assert command("--reports @reports publish @landing @out --members @members.csv") == (0, "")
+    assert spark.read.parquet(str(tmp_path / "reports" / "silent_members")).count() == 5
+    assert [file.name for file in (tmp_path / "out" / CURVE_FOLDER).glob("*.csv")] == ["curve.csv"]
+    extract = tmp_path / "out" / EXTRACT_FOLDER
+    assert (extract / "_parts.txt").read_text().split() == sorted(file.name for file in extract.glob("*.csv"))
+
+
+def test_a_refresh_keeps_the_settings_of_the_published_curve(command, tmp_path):
+    cases = [case(dt_digita="08/01/2025"), case(dt_digita="20250109")]
+    write_files(tmp_path / "landing", {"CHIKBR25.csv": csv_of(cases)})
+    formats = "--date-format DD/MM/YYYY --date-format YYYYMMDD"
+    assert command(f"publish @landing @out --members @members.csv --max-delay 10 --maturity 4 {formats}")[0] == 0
+    published = read_published(tmp_path / "out" / CURVE_FOLDER)
+    assert command("land @landing @table")[0] == 0
+    assert command("refresh @table @state @out --members @members.csv")[0] == 0
+    assert command("refresh @table @state @out --members @members.csv --max-delay 20")[0] == 1
+    assert read_published(tmp_path / "out" / CURVE_FOLDER) == published
+    assert command("refresh @table @state @out --members @members.csv --snapshot 2025-02-01")[0] == 0
+    assert read_published(tmp_path / "out" / CURVE_FOLDER) == [row | {"snapshot": "2025-02-01"} for row in published]
+
+
+def test_releases_reports_and_cubes_have_commands(command, tmp_path):
+    pyarrow.csv.write_csv(POPULATION, tmp_path / "people.csv")
+    assert command("rerelease @archives @history")[0] == 1
+    assert command("release @archives @history --members @members.csv")[0] == 0
+    assert command("rerelease @archives @history")[0] == 0
+    assert (tmp_path / "history" / "current.txt").read_text() == "1\n"
+
+    status, printed = command("situation @archives @out --members @members.csv --population @people.csv")
+    assert status == 0
+    assert "CHIKBR23.csv.zip\tcorrupt" in printed and "CHIKBR24.csv\tID_MN_RESI" in printed
+    assert command("cube @out/clean_cases @cube --members @members.csv")[0] == 0
+    assert (tmp_path / "cube" / "a" / "place_role=notifier" / "area=all").is_dir()
+
+
 def test_a_stream_runs_until_it_has_caught_up(command, tmp_path, odd_data):
     assert command(f"stream {odd_data} @curve @checkpoint --job curve")[0] == 0
     assert len(read_published(tmp_path / "curve")) == 201

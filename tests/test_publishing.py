@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casewatch.errors import EmptyExtractError, MissingColumnError, NoMatureCasesError, OccupiedOutputError
 from casewatch.operators.delay import CurveRules
 from casewatch.operators.extract import EXTRACT_COLUMNS, regional_extract
-from casewatch.plans.publish import CURVE_FOLDER, EXTRACT_FOLDER, publish_curve, publish_extract
+from casewatch.plans.publish import CURVE_FOLDER, EXTRACT_FOLDER, publish_curve, publish_extract, read_extract
 from casewatch.plans.regions import publish_regions, read_regions
 from casewatch.plans.surveillance_run import run_from_files
 from tests.builders import CAPITAL, FAR_CITY, case, cases_frame, csv_of, files_in, read_published, write_files
@@ -119,7 +119,7 @@ def test_published_values_read_back_unchanged(spark, tmp_path, members):
     values += ["two\nlines", "two\r\nlines", "ends\r"]
     published = publish_extract(cases_frame(spark, [case(nu_ano=value) for value in values]), members, tmp_path)
     assert sorted(row["NU_ANO"] for row in read_published(tmp_path)) == sorted(values)
-    assert rows_of(published, "nu_ano") == sorted(zip(values))
+    assert rows_of(published, "nu_ano") == rows_of(read_extract(spark, tmp_path), "nu_ano") == sorted(zip(values))
 
 
 def test_optional_columns_may_be_absent_and_required_ones_may_not(spark, members):

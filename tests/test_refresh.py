@@ -1,11 +1,16 @@
 """Stores that a new download brings up to date."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from casewatch.dataset import Dataset
 from casewatch.errors import EmptyExtractError, NoMatureCasesError
 from casewatch.operators.revisions import MAX_NAMES_IN_FILTER, refresh_diff
+from casewatch.plans.publish import CURVE_FOLDER, EXTRACT_FOLDER, publish_extract
 from casewatch.plans.refresh import CaseStore, CurveStore, ExtractStore, refresh_outputs
+from casewatch.queries import refreshes
 from tests.builders import FAR_CITY, case, cases_frame, files_in, read_published
 from tests.comparing import rows_of
 
@@ -57,6 +62,31 @@ def test_stored_cohorts_mature_as_the_snapshot_advances(spark, tmp_path):
     assert files_in(tmp_path) == before
 
 
+def test_a_file_of_the_same_name_in_another_folder_is_kept(spark, tmp_path, members):
+    def in_folder(folder_id: int, answer: str):
+        return cases_frame(spark, [case(delay=130, febre=answer)]).withColumn("folder_id", F.lit(folder_id))
+
+    store, everything = CaseStore(spark, tmp_path / "cases"), in_folder(1, "old").union(in_folder(2, "other"))
+    for download in (everything, in_folder(1, "new")):
+        store.refresh(download)
+        refresh_outputs(download, members, tmp_path / "state", tmp_path)
+    assert rows_of(store.read(), "febre") == [("new",), ("other",)]
+    assert sorted(row["FEBRE"] for row in read_published(tmp_path / EXTRACT_FOLDER)) == ["new", "other"]
+    assert read_published(tmp_path / CURVE_FOLDER)[0]["n_base"] == "2"
+
+
+def test_the_republished_extract_equals_a_full_rebuild(spark, tmp_path, odd_data):
+    data, shared = Dataset(spark, odd_data), Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("republished-extract-*"))
+    refreshes.republish_extract_after_refresh(spark, str(odd_data))
+    [folder] = set(shared.glob("republished-extract-*")) - earlier
+    current = data.cases.join(data.refresh, "src_file", "left_anti").unionByName(data.refresh)
+    publish_extract(current, data.members, tmp_path)
+    republished, rebuilt = read_published(folder), read_published(tmp_path)
+    assert [(row["ANO_EPI"], row["SE"]) for row in republished] == [(row["ANO_EPI"], row["SE"]) for row in rebuilt]
+    assert sorted(map(repr, republished)) == sorted(map(repr, rebuilt))
+
+
 def test_a_download_that_would_empty_the_extract_changes_nothing(spark, tmp_path, members):
     refresh_outputs(cases_frame(spark, [case(delay=130)]), members, tmp_path / "state", tmp_path / "out")
     before = files_in(tmp_path)
