@@ -34,7 +34,8 @@ def benchmark_overlap(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A window is
     `window_words` consecutive words of a `benchmark` row (item_id, text), or all of them if it has fewer.
     A word is hit if it lies in an occurrence of a window. An item without words matches nothing, and one
-    without an id hits words but is not listed.
+    without an id hits words but is not listed. A null text has no words, repeated rows get the same result,
+    either table may be empty, and columns with the four names are replaced.
     """
     key, found, n_words = unused_name(), unused_name(), unused_name()
     overlaps = _overlaps(docs, benchmark, window_words).select("key", F.struct("n_hit", "item_ids")).toDF(key, found)

@@ -50,6 +50,7 @@ class Encoder:
 
     Texts are cut where pre-tokenizers of the GPT-2 family end a token anyway, and the tokenizer sees only the
     words that are not remembered. A tokenizer that would encode such words differently gets whole texts.
+    As with `encode`, the spelling of a special token in a text gives that token.
     """
 
     def __init__(self, definition: str, end_id: int):

@@ -52,7 +52,9 @@ def find_licenses(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased; places count
     words from 0, end exclusive. `key_phrases` has every exact occurrence of a key phrase. `licenses` has the
-    chains that cover `min_coverage` of a template; where two overlap, the one with more matched words stays.
+    chains that cover `min_coverage` of a template; where two overlap, the one with more matched words stays,
+    then the shorter template. A null text has no words. Every row stays, repeated or not, and columns with
+    the three names are replaced.
     """
     finder = once_per_worker(docs.sparkSession, _Finder, [tuple(template) for template in templates], min_coverage)
     return with_fields(docs, of_each_text(lambda text: finder().find(text), _FINDINGS))

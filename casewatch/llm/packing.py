@@ -47,6 +47,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     """Encode each row, close it with `end_id`, and cut it after every `capacity` tokens.
 
     Returns doc_id, piece (from 0), start (within the document), length, and token_ids as little-endian uint32.
+    A null or empty text is one piece of just `end_id`. Repeated rows and rows without an id are cut like any
+    other, an empty table gives no pieces, and other columns are ignored.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
 
@@ -73,7 +75,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, partition_pieces: i
     """Give every row a sequence_id and an offset there, by its `length` of 1 to `capacity` tokens.
 
     A partition has about `partition_pieces` rows. Exchanges go on until at most one partition is above
-    its bound, or until a round neither saves a sequence nor certifies a partition.
+    its bound, or until a round neither saves a sequence nor certifies a partition. Equal rows each get a
+    place, other columns are kept, and a null or unfitting length is an error.
     """
     item, place = unused_name(), unused_name()
     numbered = materialize(pieces.withColumn(item, F.monotonically_increasing_id()))

@@ -70,6 +70,9 @@ def apply_quality_rules(docs: DataFrame, references: dict[str, Reference], rules
     taking off what chance gives a text of that length. A wrong `lang` therefore does no harm. They are null
     below their minimum length or without references. Only the base rules apply to a `lang` that has no
     reference; a null `lang` is held against the references that exist.
+
+    A null or empty text has counts of zero and fails the base rules. Every row stays, repeated or not, and
+    columns with the added names are replaced.
     """
     plain = [asdict(reference) for reference in references.values()]
     ruler = once_per_worker(docs.sparkSession, _Ruler, plain, asdict(rules))

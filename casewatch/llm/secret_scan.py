@@ -44,6 +44,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 
     Matches of one kind are leftmost and do not overlap; those of different kinds may. An `assign` span
     runs from the keyword to the end of the value. A random token inside a pattern's span is not listed again.
+    A null or empty text has none. Every row stays, repeated or not, and a column named `secrets` is replaced.
     """
     cut_offs = _dismissal_levels(docs, false_discovery_rate)
     return docs.withColumn("secrets", let(text(), lambda whole: _secrets(whole, cut_offs)))

@@ -36,7 +36,8 @@ def near_duplicate_groups(
     """Per input row: doc_id, fingerprint, and as component_id the smallest doc_id of its group.
 
     A group holds all documents joined by a chain of fingerprints that differ in at most `max_distance`
-    bits, so texts without words are one group. component_id is null only if no member has an id.
+    bits, so null, empty and blank texts are one group. component_id is null only if no member has an id.
+    Repeated rows each give a row, an empty table gives none, and other columns are ignored.
     """
     members = _members(docs, shingle_words, max_distance)
     # Both sides are stored tables, so adaptive execution can split the partition of a huge group.
@@ -47,7 +48,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row of each group of near duplicates: the one with the smallest doc_id, and that only once."""
+    """Keep one row of each of the `near_duplicate_groups`, with all of its columns.
+
+    It is the row with the smallest doc_id, a null id coming last. A repeated row is kept once, and a hash of
+    the text decides between rows of one id.
+    """
     key = unused_name()
     first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias(key)
     keepers = _members(docs, shingle_words, max_distance).groupBy("group").agg(first).select(key)

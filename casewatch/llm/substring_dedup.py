@@ -48,6 +48,8 @@ def remove_repeated_substrings(
     Returns doc_id, n_bytes, the maximal `removed` byte spans (end exclusive) and the `kept` bytes of every
     row. Texts are taken as UTF-8, so a cut may fall inside a character. Repeats within one document stay,
     and rows with equal ids take nothing from each other. A row without an id comes after all others.
+    A null text is empty, an empty table gives no rows, and other columns are ignored.
+
     The three sizes change only how the work is divided; a sort spills to the shared folder beyond its memory.
     """
     if window < shared_passages.PIECE_BYTES:

@@ -82,7 +82,8 @@ class Hit(NamedTuple):
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Add `score`, the chance from 0 to 1 that the text is abusive, and the `toxic_terms` that alone make it likely.
 
-    Only the text is read. A text without hits, such as an empty one, scores 0.
+    Only the text is read. A text without hits, such as a null or empty one, scores 0. Every row stays,
+    repeated or not, and columns with the two names are replaced.
     """
     scanner = once_per_worker(docs.sparkSession, Scanner, asdict(model))
     return with_fields(docs, of_each_text(lambda text: scanner().score(text), _SCORE))
