@@ -2,6 +2,10 @@
 
 Every stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of the tables `documents`,
 `labels` and `benchmark`. All stages but the last return the columns that they were given.
+
+Texts are read whole. A null text counts as empty, and all texts without words are near duplicates of each
+other, as are repeated rows, so one of them stays. Nulls and clashing names in other columns change nothing.
+A stage that is given no rows returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
