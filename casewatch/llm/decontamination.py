@@ -21,7 +21,7 @@ WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 # A document is contaminated if at least one word in so many is hit.
 WORDS_PER_HIT = 20
-MAX_BROADCAST_TOKENS = 4_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -82,7 +82,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataF
     prefixes = materialize(_prefixes(windows, shingles))
 
     # Joining on the bare tokens first keeps all but the candidates out of a shuffle with a large benchmark.
-    candidates = shingles.join(_tokens(prefixes), "token").join(broadcast_if_small(prefixes), "token")
+    candidates = shingles.join(_tokens(prefixes), "token").join(_broadcast_if_light(prefixes), "token")
     length, start = F.size("window"), F.col("position") - F.col("offset")
     bounded = candidates.where((length <= F.col("n_words")) & start.between(0, F.col("n_words") - length))
     # The optimizer may test this before the bounds, so the slice must be valid for any candidate.
@@ -136,8 +136,13 @@ def _prefixes(windows: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def _tokens(rows: DataFrame) -> DataFrame:
-    tokens = materialize(rows.select("token").distinct())
-    return F.broadcast(tokens) if tokens.count() <= MAX_BROADCAST_TOKENS else tokens
+    return _broadcast_if_light(materialize(rows.select("token").distinct()))
+
+
+def _broadcast_if_light(rows: DataFrame) -> DataFrame:
+    """Words and lists of items have no fixed width, so these rows are weighed and not counted."""
+    n_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else rows.hint("merge")
 
 
 def _n_covered(sorted_spans: Column) -> Column:

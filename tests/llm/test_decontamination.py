@@ -3,7 +3,6 @@ import re
 import duckdb
 import pytest
 
-from casewatch import workspace
 from casewatch.llm import decontamination, queries
 from casewatch.llm.decontamination import benchmark_overlap, drop_contaminated
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, with_clashes
@@ -59,8 +58,7 @@ def benchmark(spark):
 @pytest.mark.parametrize("is_broadcast", [True, False])
 def test_overlaps_equal_those_of_trying_every_window_everywhere(spark, benchmark, monkeypatch, is_broadcast):
     if not is_broadcast:
-        monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
-        monkeypatch.setattr(decontamination, "MAX_BROADCAST_TOKENS", 0)
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 0)
     found = benchmark_overlap(with_clashes(documents(spark, ROWS)), benchmark)
     rows = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()
     assert in_any_order(rows) == in_any_order(plain_overlap(*row) for row in ROWS)
