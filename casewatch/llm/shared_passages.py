@@ -87,11 +87,30 @@ def cut_passages(bundle: pa.Table, answers: pa.Table, window: int, n_slots: int)
     skipped = ranges(np.zeros_like(n_parts), n_parts) * 2 * STRETCH_BYTES
     lengths = np.minimum(np.repeat(n_windows, n_parts) - skipped, 2 * STRETCH_BYTES) + window - 1
     runs = np.repeat(runs, n_parts)
-    documents, firsts = documents[runs], firsts[runs] + skipped
-
+    return _excerpts(bundle, data, offsets, documents[runs], firsts[runs] + skipped, lengths, labels[runs])
+
+
+def cut_finer(passages: pa.RecordBatch, window: int) -> pa.Table:
+    """Cut passages into their runs of windows with one minimizer, each labelled by that minimizer."""
+    data, offsets = flatten(passages["passage"])
+    sources, firsts, n_windows, minimizers = _segments(data, offsets, window, _LABEL_MASK)
+    text_starts = offsets[:-1] - passages["start"].to_numpy()
+    return _excerpts(passages, data, text_starts, sources, firsts, n_windows + window - 1, minimizers)
+
+
+def _excerpts(
+    rows: pa.Table | pa.RecordBatch,
+    data: np.ndarray,
+    text_starts: np.ndarray,
+    sources: np.ndarray,
+    firsts: np.ndarray,
+    lengths: np.ndarray,
+    labels: np.ndarray,
+) -> pa.Table:
+    """Stretches of `data` as `PASSAGES`, each placed in the text of its source row."""
     passages = [data[first:end].tobytes() for first, end in zip(firsts.tolist(), (firsts + lengths).tolist())]
-    holders = {name: bundle[name].take(documents) for name in ("bundle", "row", "doc_id")}
-    places = {"start": firsts - offsets[documents], "label": labels[runs], "passage": pa.array(passages, pa.binary())}
+    holders = {name: rows[name].take(sources) for name in ("bundle", "row", "doc_id")}
+    places = {"start": firsts - text_starts[sources], "label": labels, "passage": pa.array(passages, pa.binary())}
     return pa.table(holders | places)
 
 

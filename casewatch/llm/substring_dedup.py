@@ -2,7 +2,8 @@
 
 1. `shared_passages` sets aside the text that is proven unique, and labels the rest so that equal
    windows have equal labels.
-2. Identical passages are merged, and the distinct ones are dealt out to shards by label.
+2. Identical passages are merged, and the distinct ones are dealt out to shards by label. The passages
+   of a label that is too full for that, as a huge group of near copies makes it, are cut smaller first.
 3. Each shard is suffix-sorted in external memory. Suffixes that share a whole window are then
    neighbours, which gives every window the earliest document that holds it.
 4. Each document loses the windows that an earlier one holds.
@@ -26,10 +27,9 @@ from casewatch.workspace import broadcast_if_small, materialize, new_folder, scr
 WINDOW_BYTES = 50
 BUNDLE_BYTES = 4 * 1024 * 1024
 SHARD_BYTES = 1024 * 1024
+MAX_LABEL_BYTES = 8 * 1024 * 1024
 SORT_MEMORY_BYTES = 96 * 1024 * 1024
 
-# A label with more distinct text than so many shards is split up.
-_MAX_SHARDS_PER_LABEL = 8
 _LAST_ID = np.iinfo(np.int64).max
 _BUNDLES = "row long, doc_id long, text binary, bundle long"
 _ORIGINS = "digest binary, first long, end long, origin long"
@@ -40,7 +40,7 @@ def remove_repeated_substrings(
     docs: DataFrame,
     window: int = WINDOW_BYTES,
     bundle_bytes: int = BUNDLE_BYTES,
-    shard_bytes: int = SHARD_BYTES,
+    max_label_bytes: int = MAX_LABEL_BYTES,
     sort_memory_bytes: int = SORT_MEMORY_BYTES,
 ) -> DataFrame:
     """Remove each byte covered by a `window`-byte string that also starts in a document with a smaller doc_id.
@@ -55,8 +55,8 @@ def remove_repeated_substrings(
     if window < shared_passages.PIECE_BYTES:
         raise ValueError(f"The window must have at least {shared_passages.PIECE_BYTES} bytes.")
     bundles = _store_in_bundles(docs, bundle_bytes)
-    passages, n_bytes = _balance(_candidate_passages(bundles, window), window, _MAX_SHARDS_PER_LABEL * shard_bytes)
-    n_shards = max(n_bytes // shard_bytes, 4 * _n_partitions(docs))
+    passages, n_bytes = _balance(_candidate_passages(bundles, window), window, max_label_bytes)
+    n_shards = max(n_bytes // SHARD_BYTES, 4 * _n_partitions(docs))
     origins = _find_origins(passages, window, n_shards, sort_memory_bytes)
 
     copied = passages.join(origins.hint("merge"), "digest").where("origin < doc_id")
@@ -102,9 +102,13 @@ def _candidate_passages(bundles: DataFrame, window: int) -> DataFrame:
     questions = by_bundle.applyInArrow(ask, shared_passages.QUESTIONS)
     answered = questions.groupBy("slot").applyInArrow(shared_passages.answer, shared_passages.QUESTIONS)
     passages = by_bundle.cogroup(answered.groupBy("bundle")).applyInArrow(cut, shared_passages.PASSAGES)
-    folder = new_folder(bundles.sparkSession, "passages")
+    return _stored(passages)
+
+
+def _stored(passages: DataFrame) -> DataFrame:
+    folder = new_folder(passages.sparkSession, "passages")
     _with_digest(passages).write.parquet(folder, compression="zstd")
-    return bundles.sparkSession.read.parquet(folder)
+    return passages.sparkSession.read.parquet(folder)
 
 
 def _with_digest(passages: DataFrame) -> DataFrame:
@@ -112,20 +116,36 @@ def _with_digest(passages: DataFrame) -> DataFrame:
 
 
 def _balance(passages: DataFrame, window: int, max_label_bytes: int) -> tuple[DataFrame, int]:
-    """Break the passages of overfull labels into windows labelled by their own hash, and estimate the bytes to sort."""
-    distinct = passages.select("label", "digest", F.length("passage").alias("n_bytes")).distinct()
-    labels = materialize(distinct.groupBy("label").agg(F.sum("n_bytes").alias("n_bytes")))
+    """Cut up the passages of overfull labels: by minimizer, and if need be into single windows.
+
+    Also returns the bytes of the distinct passages that result.
+    """
     is_full = F.col("n_bytes") > max_label_bytes
-    to_sort = F.when(is_full, window).otherwise(1) * F.col("n_bytes")
-    n_full, n_bytes = labels.agg(F.count_if(is_full), F.sum(to_sort)).first()
-    if not n_full:
-        return passages, n_bytes or 0
-    full = broadcast_if_small(labels.where(is_full).select("label"), n_full)
-    skips = F.explode(F.sequence(F.lit(0), F.length("passage") - window))
+    for cut_up in (_by_minimizer, _by_window, None):
+        distinct = passages.select("label", "digest", F.length("passage").alias("n_bytes")).distinct()
+        labels = materialize(distinct.groupBy("label").agg(F.sum("n_bytes").alias("n_bytes")))
+        n_full, n_bytes = labels.agg(F.count_if(is_full), F.sum("n_bytes")).first()
+        if not n_full or not cut_up:
+            break
+        full = broadcast_if_small(labels.where(is_full).select("label"), n_full)
+        parts = _stored(cut_up(passages.join(full, "label", "left_semi"), window))
+        passages = passages.join(full, "label", "left_anti").unionByName(parts)
+    return passages, n_bytes or 0
+
+
+def _by_minimizer(passages: DataFrame, window: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from shared_passages.cut_finer(batch, window).to_batches()
+
+    return passages.mapInArrow(cut, shared_passages.PASSAGES)
+
+
+def _by_window(passages: DataFrame, window: int) -> DataFrame:
     piece = F.substring("passage", F.col("skip") + 1, window)
-    windows = passages.join(full, "label", "left_semi").withColumn("skip", skips)
-    windows = windows.withColumns({"start": F.expr("start + skip"), "label": F.xxhash64(piece), "passage": piece})
-    return passages.join(full, "label", "left_anti").unionByName(_with_digest(windows.drop("skip"))), n_bytes
+    skipping = passages.withColumn("skip", F.explode(F.sequence(F.lit(0), F.length("passage") - window)))
+    moved = {"start": F.expr("start + skip"), "label": F.xxhash64(piece), "passage": piece}
+    return skipping.withColumns(moved).drop("skip")
 
 
 def _find_origins(passages: DataFrame, window: int, n_shards: int, sort_memory_bytes: int) -> DataFrame:

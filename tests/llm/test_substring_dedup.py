@@ -1,10 +1,11 @@
 import hashlib
 import math
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from casewatch.llm import queries
+from casewatch.llm import queries, substring_dedup
 from casewatch.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpora import documents, in_any_order, prose, with_clashes
 
@@ -48,11 +49,21 @@ def test_fifty_bytes_go_and_forty_nine_stay(spark):
     assert [spans for _, _, spans, _ in found] == [[], [], [], [], [(1, 51)], [], [], [(0, 10_000)]]
 
 
-def test_a_large_group_of_near_copies_is_split_without_changing_the_result(spark):
+@pytest.mark.parametrize(("label_bytes", "n_window_cuts"), [(12_000, 0), (80, 1)])
+def test_many_near_copies_are_cut_smaller_with_the_same_result(spark, monkeypatch, label_bytes, n_window_cuts):
+    for name in ("_by_minimizer", "_by_window"):
+        monkeypatch.setattr(substring_dedup, name, Mock(wraps=getattr(substring_dedup, name)))
     words = prose(3, 60).split()
     rows = [(n, " ".join([*words[: n % 60], f"edit{n % 70}", *words[n % 60 :]])) for n in range(150)]
     rows += [(200, prose(4, 20)), (201, prose(4, 20))]
-    assert removals(spark, rows, window=30, shard_bytes=1500, sort_memory_bytes=2**19) == plain_removals(rows, 30)
+    found = removals(spark, rows, window=30, max_label_bytes=label_bytes, sort_memory_bytes=2**19)
+    assert found == plain_removals(rows, 30)
+    assert (substring_dedup._by_minimizer.call_count, substring_dedup._by_window.call_count) == (1, n_window_cuts)
+
+
+def test_sorts_that_spill_to_the_shared_folder_give_the_same_result(spark):
+    rows = [(number, f"{prose(number, 20)} {prose(0, 200)[number:]}") for number in range(4)]
+    assert removals(spark, rows, sort_memory_bytes=2**15) == plain_removals(rows)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
