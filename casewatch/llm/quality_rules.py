@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch.llm.text_profile import CharacterClasses, profile
@@ -15,9 +15,12 @@ from casewatch.workspace import materialize
 
 COMMON_WORDS = 20
 # A language gets a reference if it has this share of the documents, so there are never more than a thousand.
+# The same holds for the families of near copies that are weighted down.
 MIN_LANGUAGE_SHARE = 0.001
 MIN_LANGUAGE_DOCS = 10
 
+# Weights are integers, so that their sums do not depend on the order of rows.
+_FULL_WEIGHT = 1000
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _DISTANCES = ("char_distance", "word_distance")
 _MEASURES = pa.struct([*((name, pa.int64()) for name in _COUNTS), *((name, pa.float64()) for name in _DISTANCES)])
@@ -50,13 +53,25 @@ def learn_references(docs: DataFrame, n_common_words: int = COMMON_WORDS) -> dic
     """The reference of each well-attested `lang`, from all of its documents.
 
     Class shares are medians over documents, so junk does not shift them. Words keep their case and punctuation.
+    A family of near copies weighs no more than the least that a language needs, so it cannot become the norm.
     """
-    sizes = materialize(docs.where(F.col("lang").isNotNull() & text().rlike(r"\S")).groupBy("lang").count())
-    needed = max(MIN_LANGUAGE_DOCS, MIN_LANGUAGE_SHARE * (sizes.agg(F.sum("count")).first()[0] or 0))
-    languages = [row.lang for row in sizes.where(F.col("count") >= needed).collect()]
-    attested = docs.where(F.col("lang").isin(languages)).select("lang", "text")
-    class_shares, n_words = _class_shares(attested)
-    counts = _common_words(attested, n_common_words)
+    split = docs.where(F.col("lang").isNotNull()).select("lang", "text", _words().alias("words"))
+    split = split.withColumn("family", _family())
+    shares = _class_shares(docs.sparkSession).alias("shares")
+    described = materialize(split.select("lang", "family", F.size("words").alias("n_words"), shares)).dropna()
+
+    n_docs = F.col("count")
+    needed = max(MIN_LANGUAGE_DOCS, MIN_LANGUAGE_SHARE * described.count())
+    languages = [row.lang for row in described.groupBy("lang").count().where(n_docs >= needed).collect()]
+    crowds = F.broadcast(described.groupBy("lang", "family").count().where(n_docs > needed))
+
+    def weighed(rows: DataFrame) -> DataFrame:
+        weight = F.coalesce(F.ceil(_FULL_WEIGHT * needed / n_docs), F.lit(_FULL_WEIGHT))
+        attested = rows.where(F.col("lang").isin(languages))
+        return attested.join(crowds, ["lang", "family"], "left").withColumn("weight", weight)
+
+    class_shares, n_words = _typical_shares(weighed(described))
+    counts = _common_words(weighed(split), n_common_words)
     return {
         lang: Reference(class_shares[lang], {word: count / n_words[lang] for word, count in counts[lang].items()})
         for lang in sorted(languages)
@@ -92,29 +107,44 @@ def jensen_shannon(shares: np.ndarray, references: np.ndarray) -> np.ndarray:
     return (both * np.log2(ratios)).sum(axis=(0, 2)) / 2
 
 
-def _class_shares(docs: DataFrame) -> tuple[dict[str, list[float]], dict[str, int]]:
-    """Each language's median class shares and its number of words. Rounding the shares bounds a median's state."""
-    classes = once_per_worker(docs.sparkSession, CharacterClasses)
+def _words() -> Column:
+    return F.regexp_extract_all(text(), F.lit(r"\S+"), 0)
 
-    def describe(value: bytes) -> tuple[int, list[float] | None]:
-        counts, n_words = classes()(value), len(value.split())
-        return n_words, (counts / counts.sum()).round(3).tolist() if n_words else None
 
-    found = of_each_text(describe, pa.struct({"n_words": pa.int64(), "shares": pa.list_(pa.float64())}))
-    shares = docs.select("lang", found.alias("found")).select("lang", "found.n_words", F.posexplode("found.shares"))
+def _family() -> Column:
+    """The least hash of the pairs of `words`, which copies and most near copies share."""
+    return F.array_min(F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1))))
+
+
+def _class_shares(spark: SparkSession) -> Column:
+    """A text's share of each character class. Rounding bounds the state of a median over them."""
+    classes = once_per_worker(spark, CharacterClasses)
+
+    def shares(value: bytes) -> list[float]:
+        counts = classes()(value)
+        return (counts / max(counts.sum(), 1)).round(3).tolist()
+
+    return of_each_text(shares, pa.list_(pa.float64()))
+
+
+def _typical_shares(described: DataFrame) -> tuple[dict[str, list[float]], dict[str, int]]:
+    """Each language's median class shares and its number of words, both weighted."""
+    by_class = described.select("*", F.posexplode("shares")).groupBy("lang", "pos")
+    summaries = by_class.agg(F.percentile("col", 0.5, F.col("weight")), F.expr("sum(n_words * weight)"))
     medians, n_words = defaultdict(list), {}
-    by_class = shares.groupBy("lang", "pos").agg(F.median("col"), F.sum("n_words"))
-    for lang, _, median, total in sorted(by_class.collect()):
-        n_words[lang] = total
+    for lang, _, median, total in sorted(summaries.collect()):
         medians[lang].append(median)
+        n_words[lang] = total
     return medians, n_words
 
 
-def _common_words(docs: DataFrame, n_common_words: int) -> dict[str, dict[bytes, int]]:
-    words = docs.select("lang", F.explode(F.regexp_extract_all(text(), F.lit(r"\S+"), 0)).alias("word"))
+def _common_words(split: DataFrame, n_common_words: int) -> dict[str, dict[bytes, int]]:
+    # A plain `explode` would make Spark split each text once more, to test whether it has any word.
+    words = split.withColumn("word", F.explode_outer("words"))
+    totals = words.groupBy("lang", "word").agg(F.expr("sum(IF(word IS NULL, 0, weight)) AS count")).where("count > 0")
     # Each task passes on only its own best words of a language, so a large language is no burden here.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = words.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= n_common_words)
+    top = totals.withColumn("rank", rank).where(F.col("rank") <= n_common_words)
     counts = defaultdict(dict)
     for lang, word, count, _ in top.collect():
         counts[lang][word.encode()] = count

@@ -65,6 +65,13 @@ def test_junk_diverges_unless_it_is_too_short_to_tell_or_has_no_reference(spark,
     assert judged[5].word_distance is None
 
 
+def test_a_flood_of_near_copies_does_not_become_the_norm(spark):
+    spam = " | ".join(f"BUY{number}" for number in range(100))
+    docs = documents(spark, CLEAN + [(number, f"{spam} | {number}") for number in range(100, 400)])
+    judged = apply_quality_rules(docs, learn_references(docs))
+    assert {row.doc_id for row in judged.where("kept").collect()} == set(range(30))
+
+
 def test_without_documents_there_are_no_references_and_only_base_rules(spark):
     assert learn_references(documents(spark, [])) == {}
     assert apply_quality_rules(documents(spark, []), {}).collect() == []
