@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from casewatch.errors import UnclosedQuoteError
 from casewatch.sources import storage
-from casewatch.sources.csv_text import ends_inside_quotes, first_record_length
+from casewatch.sources.csv_text import MAX_RECORD_BYTES, ends_inside_quotes, first_record_length
 from casewatch.sources.files import spread
 from casewatch.workspace import materialize
 
@@ -65,9 +66,12 @@ def split_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
         .select("path", "start", F.lead("start").over(in_order).alias("end"))
     )
     header_line = """concat('"', array_join(transform(header, name -> replace(name, '"', '""')), '","'), '"\\n')"""
-    return materialize(files.join(pieces, "path")).withColumns(
+    cut = materialize(files.join(pieces, "path")).withColumns(
         {"size": F.expr("coalesce(end, size) - start"), "prefix": F.expr(f"binary(IF(start = 0, '', {header_line}))")}
     )
+    if endless := cut.where(F.col("size") > piece_bytes + MAX_RECORD_BYTES).select("path", "start").first():
+        raise UnclosedQuoteError(f"A record of {endless.path} after byte {endless.start} has no end in sight.")
+    return cut
 
 
 def _examine(path: str, offset: int, size: int) -> dict:

@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from casewatch.operators.graphs import connected_components, page_rank
 from casewatch.queries import indicators

@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from casewatch.errors import MissingColumnError, MissingInputError
+from casewatch.errors import MissingColumnError, MissingInputError, UnclosedQuoteError
 from casewatch.layout import MISSING_TOKENS, REQUIRED_COLUMNS
 from casewatch.operators.file_checks import record_audit
 from casewatch.plans.ingest import land_cases
+from casewatch.sources import csv_pieces
 from casewatch.sources.csv_text import BLOCK_BYTES, decode_cases
 from casewatch.sources.files import list_files
 from casewatch.sources.yearly_csv import read_yearly_files, unpack_yearly_files
@@ -78,6 +79,13 @@ def test_one_large_file_is_shared_among_tasks_even_with_stray_quotes(spark, tmp_
     assert cases.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(fields) / 3
 
 
+def test_a_quote_that_never_closes_fails_before_one_task_takes_the_rest_of_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "MAX_RECORD_BYTES", 1000)
+    write_files(tmp_path, {"CHIKBR25.csv": ",".join(REQUIRED) + '\n1,2,3,"open\n' + "1,2,3,4\n" * 1000})
+    with pytest.raises(UnclosedQuoteError, match="CHIKBR25.csv"):
+        read_yearly_files(spark, tmp_path, split_above=500)
+
+
 def test_a_quoted_field_may_span_blocks(spark, tmp_path):
     remark = '1,""x""\n' * (BLOCK_BYTES // 6)
     write_files(tmp_path, {"long.csv": "NU_ANO,DS_OBS\n" + ("1,\n" * 20_000 + f'2,"{remark}"\n3,"{remark}",\n') * 2})
