@@ -3,17 +3,22 @@
 import csv
 import hashlib
 import io
+import re
 import zipfile
 from collections import defaultdict
+from contextlib import suppress
+from datetime import datetime
+from itertools import product
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from casewatch.functions.epiweeks import VALID_YEARS, weeks_of_year
 from casewatch.layout import EXPECTED_YEARS, MISSING_TOKENS, REQUIRED_COLUMNS
 from casewatch.queries import ingestion, sql, streams
-from tests.builders import HEADER, POPULATION, write_tables
+from tests.builders import HEADER, write_tables
 from tests.comparing import assert_same_rows, connect, in_order, rows_of
 
 
@@ -83,22 +88,78 @@ def test_latest_good_downloads(spark, folder, winners, query):
     assert held == sorted(expected)
 
 
+def header_of(download: dict) -> set[str]:
+    return set(next(csv.reader(download["table"].decode("utf-8-sig").splitlines())))
+
+
+def accepted_among(downloads) -> list[dict]:
+    return [row for row in downloads if {name.upper() for name in REQUIRED_COLUMNS} <= header_of(row)]
+
+
+def cases_of(accepted: list[dict]) -> list[dict]:
+    records = ({name.lower(): record.get(name) for name in HEADER} for row in accepted for record in row["records"])
+    return [{name: None if text in MISSING_TOKENS else text for name, text in record.items()} for record in records]
+
+
+def by_sql(tmp_path, folder, cases: list[dict], *names: str) -> list[list[tuple]]:
+    """What the named queries' statements give if these are the notifications."""
+    places = {name: pq.read_table(folder / f"{name}.parquet") for name in ("region_members", "municipal_population")}
+    table = pa.Table.from_pylist(cases, pq.read_schema(folder / "notifications.parquet"))
+    database = connect(write_tables(tmp_path, notifications=table, **places))
+    return [database.sql(sql.statements()[name]).fetchall() for name in names]
+
+
+def iso_day(text: str, formats: list[str]) -> str | None:
+    for spelling in formats:
+        with suppress(ValueError):
+            day = datetime.strptime(text, spelling)
+            if day.strftime(spelling) == text and "1677-09-22" <= day.date().isoformat() <= "2262-04-11":
+                return day.date().isoformat()
+    return None
+
+
+def respelled(case: dict) -> dict:
+    bare = {name: (text or "").strip() for name, text in case.items()}
+    formats = ["%Y-%m-%d", "%Y%m%d", "%d/%m/%Y", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S"]
+    meant = {name: iso_day(bare[name], formats) for name in ("dt_notific", "dt_sin_pri", "dt_digita", "dt_encerra")}
+    for name in ("id_municip", "id_mn_resi"):
+        meant[name] = re.fullmatch(r"[0-9]{6,7}(\.0)?", bare[name]) and bare[name][:6]
+    if week := re.fullmatch("(2[01][0-9]{2})-?([0-9]{2})", bare["sem_pri"]):
+        meant["sem_pri"] = week[1] + week[2] in weeks_of_year(int(week[1])) and week[1] + week[2]
+    return {name: meant.get(name) or text for name, text in case.items()}
+
+
 def test_whole_run(spark, tmp_path, folder, winners):
-    accepted = [
-        row
-        for row in winners.values()
-        if {name.upper() for name in REQUIRED_COLUMNS}
-        <= set(next(csv.reader(row["table"].decode("utf-8-sig").splitlines())))
-    ]
-    records = [record for row in accepted for record in row["records"]]
-    cases = pa.Table.from_pylist(
-        [{name.lower(): record.get(name) for name in HEADER} for record in records],
-        pq.read_schema(folder / "notifications.parquet"),
-    )
-    members = pq.read_table(folder / "region_members.parquet")
-    write_tables(tmp_path, notifications=cases, region_members=members, municipal_population=POPULATION)
-    database = connect(tmp_path)
-    curve, extract = (database.sql(sql.statements()[name]) for name in ("national_delay_curve", "regional_extract"))
-    sizes = (len(accepted), len(records), len(extract.fetchall()))
+    cases = cases_of(accepted := accepted_among(winners.values()))
+    curve, extract = by_sql(tmp_path, folder, cases, "national_delay_curve", "regional_extract")
     published = rows_of(ingestion.archives_to_published_outputs(spark, str(folder)))
-    assert_same_rows(published, [point + sizes for point in curve.fetchall()])
+    assert_same_rows(published, [(*point, len(accepted), len(cases), len(extract)) for point in curve])
+
+
+def test_situation_of_the_clean_cases(spark, tmp_path, folder, winners):
+    cases = cases_of(accepted_among(winners.values()))
+    repaired = list(map(respelled, cases))
+    kept = list({tuple(case.values()): case for case in repaired}.values())
+    weeks = {week for year in VALID_YEARS for week in weeks_of_year(year)}
+    clean = [case for case in kept if iso_day(case["dt_sin_pri"] or "", ["%Y-%m-%d"]) and case["sem_pri"] in weeks]
+    n_repaired = sum(before != after for before, after in zip(cases, repaired))
+    counts = len(cases), n_repaired, len(cases) - len(kept), len(kept) - len(clean), len(clean)
+    [report] = by_sql(tmp_path, folder, clean, "situation_report")
+    published = rows_of(ingestion.archives_to_situation_report(spark, str(folder)))
+    assert_same_rows(published, [row + counts for row in report])
+
+
+def test_each_release_equals_a_full_run(spark, tmp_path, folder, downloads, winners):
+    earliest = {(row["folder_id"], row["file_year"]): row for row in reversed(downloads) if row["table"]}
+    expected = []
+    for number, files in enumerate([earliest, winners], 1):
+        cases = cases_of(accepted := accepted_among(files.values()))
+        for case, name in product(cases, ["dt_sin_pri", "dt_digita"]):
+            case[name] = iso_day(case[name] or "", ["%d/%m/%Y", "%Y%m%d"]) or case[name]
+        reports = "national_delay_curve", "regional_extract", "silent_municipalities"
+        curve, extract, silent = by_sql(tmp_path, folder, cases, *reports)
+        n_replaced = sum(files[slot] is not earliest[slot] for slot in files)
+        absent = sorted({name for row in accepted for name in set(HEADER) - header_of(row)})
+        lacking = silent[0][-1] if silent else None, ", ".join(absent) or None
+        expected += [(number, *point, len(cases), len(extract), n_replaced, *lacking) for point in curve]
+    assert_same_rows(rows_of(ingestion.publish_release_history(spark, str(folder))), expected)
