@@ -51,13 +51,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file under a hidden name and then rename it, so that a reader never sees part of it."""
     system, location = _locate(spark, path)
-    _, staged = _locate(spark, f"{location.getParent().toString()}/_{uuid.uuid4().hex}")
+    hadoop, name = spark._jvm.org.apache.hadoop.fs, f"_{uuid.uuid4().hex}"
+    staged = hadoop.Path(location.getParent(), name)
     with closing(system.create(staged)) as stream:
         stream.write(text.encode())
-    hadoop = spark._jvm.org.apache.hadoop.fs
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileUtil.rename(system, staged, location, overwrite)
+    # On a local disk this rename leaves the staged file's checksum behind.
+    system.delete(hadoop.Path(location.getParent(), f".{name}.crc"), False)
 
 
 def require_replaceable(spark: SparkSession, path: str, own_names: Sequence[str] = ()) -> None:

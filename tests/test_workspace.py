@@ -25,6 +25,14 @@ def test_a_scratch_folder_is_removed_even_after_a_failure(spark):
     assert not folders.exists(spark, folder)
 
 
+def test_a_small_file_is_replaced_without_leaving_anything_beside_it(spark, tmp_path):
+    assert folders.read_text(spark, tmp_path / "current") is None
+    for text in ("first", "São"):
+        folders.write_text(spark, tmp_path / "current", text)
+        assert folders.read_text(spark, tmp_path / "current") == text
+    assert [file.name for file in tmp_path.iterdir()] == ["current"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
