@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from casewatch import folders
+from casewatch.errors import OccupiedOutputError
 from casewatch.layout import LISTED_COLUMNS
 from casewatch.operators.timeline import with_dates
 from casewatch.sources import stored_tables
@@ -33,6 +35,10 @@ class LiveCaseTable:
 
     def start(self, archives: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a streaming file table of archives, which may arrive in any order."""
+        spark = archives.sparkSession
+        # A new checkpoint numbers its batches from 0 again, and they would overwrite the stored ones.
+        if folders.exists(spark, f"{self.path}/cases") and not folders.exists(spark, f"{checkpoint}/offsets"):
+            raise OccupiedOutputError(f"{self.path} was filled by a stream with another checkpoint.")
         writer = archives.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id, checkpoint))
         return start(writer, checkpoint, every)
 

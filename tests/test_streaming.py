@@ -10,6 +10,7 @@ import pytest
 
 from casewatch.cli import STREAMS
 from casewatch.dataset import Dataset
+from casewatch.errors import OccupiedOutputError
 from casewatch.queries import sql
 from casewatch.streaming import indicators, outputs, redelivery
 from casewatch.streaming.archives import LiveCaseTable
@@ -98,6 +99,8 @@ def test_a_backlog_takes_several_batches_and_a_new_archive_rewrites_no_case(spar
     table.compact(spark)
     assert rows_of(table.cases(spark), "archive_id") == [(2,), (4,)]
     assert rows_of(spark.read.parquet(str(stored)).select("archive_id").dropna()) == [(2,), (4,)]
+    with pytest.raises(OccupiedOutputError):
+        table.start(data.archive_stream(), tmp_path / "another checkpoint")
 
 
 def test_only_a_newer_good_archive_replaces_its_year(spark, tmp_path, data):
