@@ -2,12 +2,13 @@
 
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,8 +17,10 @@ from casewatch.llm.texts import flatten, once_per_worker, unflatten
 # Texts are encoded in slices of this size, which bounds a task's memory.
 SLICE_BYTES = 2 * 1024 * 1024
 
-_MAX_CACHED_WORDS = 1_000_000
-_MAX_CACHED_BYTES = 40
+# About a million words with their ids.
+_MEMORY_BYTES = 28 * 1024 * 1024
+_MAX_CHUNKS = 64
+_KNOWN = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 128
 _SEPARATOR = b" ~"
 # A made-up text with every kind of place where texts are cut.
@@ -60,7 +63,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KNOWN.empty_table()
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
         self._separator_ids = self._ids(_SEPARATOR)
         self._by_word = self._encodes_words_alone()
@@ -70,26 +73,33 @@ class Encoder:
         data, offsets = flatten(texts)
         cuts = _word_cuts(data, offsets) if self._by_word else offsets
         words = unflatten(data, cuts).dictionary_encode()
-        encoded = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, bounds = flatten(encoded.take(words.indices), self.dtype)
+        ids, bounds = flatten(self._recall(words.dictionary).take(words.indices), self.dtype)
         bounds = bounds[np.searchsorted(cuts, offsets)]
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. They are remembered in Arrow, at a sixth of a dictionary's size."""
+        known = self._known
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        calls = (new_words[at : at + _WORDS_PER_CALL] for at in range(0, len(missing), _WORDS_PER_CALL))
+        new_ids = chain.from_iterable(self._encode_words(call.to_numpy(zero_copy_only=False)) for call in calls)
+        learned = pa.array(new_ids, pa.binary())
+        self._remember(pa.table([new_words, learned], _KNOWN))
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([found, missing])] = np.arange(len(words))
+        return pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, learned]).take(order)
+
+    def _remember(self, words: pa.Table) -> None:
+        known = pa.concat_tables([self._known, words])
         # Common words were met first, so room is made by forgetting the latest.
-        for _ in range(min(len(self._known) + len(missing) - _MAX_CACHED_WORDS, len(self._known))):
-            self._known.popitem()
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            group = missing[first : first + _WORDS_PER_CALL]
-            for index, ids in zip(group, self._encode_words([words[index] for index in group])):
-                encoded[index] = ids
-                if len(words[index]) <= _MAX_CACHED_BYTES:
-                    self._known[words[index]] = ids
-        return encoded
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        if known.nbytes > _MEMORY_BYTES:
+            known = known[: len(known) * 3 // 4]
+        self._known = known.combine_chunks() if known["word"].num_chunks > _MAX_CHUNKS else known
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """Words that start with a space or a letter share one call, in which a separator token parts them."""
         joinable = [word for word in words if self._by_word and (word[:1] == b" " or word[:1].isalpha())]
         ids = self._ids(_SEPARATOR.join([*joinable, b""]))

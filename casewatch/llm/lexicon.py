@@ -11,7 +11,7 @@ LENGTHS_FOR_EDITS = (5, 9)
 
 # Digits and signs that are written in place of letters.
 _LOOKALIKES = str.maketrans("013457@$", "oieastas")
-_MAX_STATES = 200_000
+_MAX_STATES = 50_000
 _CACHED_WORDS = 200_000
 
 

@@ -1,5 +1,6 @@
 """Running Python over texts in Arrow batches, and adding what it finds to the documents."""
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator
 from typing import Any, TypeVar
@@ -61,6 +62,9 @@ def once_per_worker(spark: SparkSession, build: Callable[..., Tool], *arguments:
     def tool() -> Tool:
         held = shared.value
         if "tool" not in held:
+            # Workers outlive jobs, and the caches of earlier tools would otherwise pile up in them.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             held["tool"] = build(*held["arguments"])
         return held["tool"]
 

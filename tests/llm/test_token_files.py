@@ -31,7 +31,7 @@ def assert_encodes_like(tokenizer: Tokenizer, n_batches: int) -> None:
 
 @pytest.mark.parametrize("name", [queries.FILE_TOKENIZER, queries.PACKING_TOKENIZER])
 def test_encoding_by_remembered_words_equals_encoding_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(encoding, "_MAX_CACHED_WORDS", 500)
+    monkeypatch.setattr(encoding, "_MEMORY_BYTES", 20_000)
     assert_encodes_like(Tokenizer.from_file(tokenizer_path(name)), 1500)
 
 
