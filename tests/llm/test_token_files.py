@@ -1,16 +1,16 @@
 import random
 import zlib
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer, pre_tokenizers
 
 from casewatch.errors import OccupiedOutputError
-from casewatch.llm import encoding, queries
+from casewatch.llm import encoding, queries, token_files
 from casewatch.llm.encoding import Encoder, tokenizer_path
 from casewatch.llm.token_files import Shard, read_token_files, write_token_files
 from tests.llm.corpora import documents, in_any_order, with_clashes
@@ -60,9 +60,23 @@ def test_files_give_back_every_row_in_order_of_id(spark, mixed_rows, tmp_path):
     assert Shard(tmp_path.as_uri(), shards[0]["shard"], shards[0]["dtype"])[1].tolist() == stored[1][1]
 
 
-def test_wide_ids_are_stored_in_four_bytes_and_a_failed_attempt_is_not_read(spark, tmp_path):
+def test_the_files_of_a_lost_task_are_not_read(spark, tmp_path, monkeypatch):
+    write_shard = token_files._write_shard
+
+    def write_and_fail_once(*arguments) -> dict:
+        shard = write_shard(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+        return shard
+
+    monkeypatch.setattr(token_files, "_write_shard", write_and_fail_once)
+    write_token_files(documents(spark, [(1, ""), (2, "")]), str(tmp_path), tokenizer_path(queries.FILE_TOKENIZER), 2, 1)
+    assert len(list(tmp_path.glob("*.tokens"))) == 2
+    assert [row[:3] for row in read_token_files(spark, str(tmp_path)).collect()] == [(1, 0, 1), (2, 1, 1)]
+
+
+def test_wide_ids_are_stored_in_four_bytes_and_a_corpus_is_never_overwritten(spark, tmp_path):
     path, docs = tokenizer_path(queries.FILE_TOKENIZER), documents(spark, [(1, "")])
-    Path(tmp_path, "shard-000000-lost.tokens").write_bytes(b"left by a lost executor")
     write_token_files(docs, str(tmp_path), path, 70_000)
     assert read_token_files(spark, str(tmp_path)).collect() == [(1, 0, 1, (70_000).to_bytes(4, "little"))]
     with pytest.raises(OccupiedOutputError):
