@@ -129,6 +129,7 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
     at = np.flatnonzero(data[1:-1] < ord("A")) + 1
+    at = at[~is_cut[at + 1]]
     before, here, after = data[at - 1], data[at], data[at + 1]
     is_cut[at[(here == ord(" ")) & _VISIBLE[after] | _MARK[here] & _LETTER[before]]] = True
     is_cut[at[(here == ord("\n")) & _GRAPHIC[before] & _LETTER[after]] + 1] = True

@@ -83,7 +83,9 @@ def slices_by_bytes(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterat
 def flatten(values: pa.Array | pa.ChunkedArray, dtype: np.dtype = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """Binary values laid end to end as numbers, and the offsets at which they start and the last one ends."""
     values = values.cast(pa.large_binary())
-    _, offsets, data = (values := values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values).buffers()
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(data[offsets[0] : offsets[-1]], dtype), (offsets - offsets[0]) // np.dtype(dtype).itemsize
 

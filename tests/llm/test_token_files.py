@@ -1,3 +1,4 @@
+import json
 import random
 import zlib
 from itertools import accumulate
@@ -35,6 +36,13 @@ def test_encoding_by_remembered_words_equals_encoding_whole_texts(name, monkeypa
     assert_encodes_like(Tokenizer.from_file(tokenizer_path(name)), 1500)
 
 
+def test_runs_of_spaces_stay_whole_for_a_tokenizer_that_merges_them():
+    definition = json.loads(Tokenizer.from_file(tokenizer_path(queries.FILE_TOKENIZER)).to_str())
+    definition["model"]["vocab"]["ĠĠ"] = 50_257
+    definition["model"]["merges"].append(["Ġ", "Ġ"])
+    assert_encodes_like(Tokenizer.from_str(json.dumps(definition)), 300)
+
+
 def test_a_tokenizer_that_treats_the_start_of_a_text_specially_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.FILE_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
