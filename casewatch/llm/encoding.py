@@ -66,12 +66,15 @@ class Encoder:
         self._known = _KNOWN.empty_table()
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
         self._separator_ids = self._ids(_SEPARATOR)
-        self._by_word = self._encodes_words_alone()
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # A special token is split off first, so the space before it does not go with it.
+        self._word_starts = _VISIBLE & ~_byte_class(bytes(token[0] for token in added))
+        self._by_word = self._encodes_words_alone(added)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts laid end to end, and the offsets at which the texts start and the last one ends."""
         data, offsets = flatten(texts)
-        cuts = _word_cuts(data, offsets) if self._by_word else offsets
+        cuts = _word_cuts(data, offsets, self._word_starts) if self._by_word else offsets
         words = unflatten(data, cuts).dictionary_encode()
         ids, bounds = flatten(self._recall(words.dictionary).take(words.indices), self.dtype)
         bounds = bounds[np.searchsorted(cuts, offsets)]
@@ -113,24 +116,23 @@ class Encoder:
         [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, self.dtype)
 
-    def _encodes_words_alone(self) -> bool:
+    def _encodes_words_alone(self, added: list[bytes]) -> bool:
         if len(self._separator_ids) != 1:
             return False
-        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = b" a ".join([_PROBE, *added, _PROBE])
-        cuts = _word_cuts(np.frombuffer(probe, np.uint8), np.array([0, len(probe)]))
+        cuts = _word_cuts(np.frombuffer(probe, np.uint8), np.array([0, len(probe)]), self._word_starts)
         by_word = np.concatenate([self._ids(probe[start:end]) for start, end in zip(cuts, cuts[1:])])
         parted = np.concatenate([self._separator_ids, self._ids(b"word")])
         return np.array_equal(by_word, self._ids(probe)) and np.array_equal(parted, self._ids(_SEPARATOR + b"word"))
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Text borders, spaces before something visible, marks after a letter, and line starts between two characters."""
+def _word_cuts(data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray) -> np.ndarray:
+    """Text borders, spaces before a word, marks after a letter, and line starts between two characters."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
     at = np.flatnonzero(data[1:-1] < ord("A")) + 1
     at = at[~is_cut[at + 1]]
     before, here, after = data[at - 1], data[at], data[at + 1]
-    is_cut[at[(here == ord(" ")) & _VISIBLE[after] | _MARK[here] & _LETTER[before]]] = True
+    is_cut[at[(here == ord(" ")) & word_starts[after] | _MARK[here] & _LETTER[before]]] = True
     is_cut[at[(here == ord("\n")) & _GRAPHIC[before] & _LETTER[after]] + 1] = True
     return np.flatnonzero(is_cut)
