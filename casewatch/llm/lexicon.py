@@ -11,6 +11,8 @@ LENGTHS_FOR_EDITS = (5, 9)
 
 # Digits and signs that are written in place of letters.
 _LOOKALIKES = str.maketrans("013457@$", "oieastas")
+# Signs that hide a letter. No innocent word holds one, so they stand for any letter at no cost.
+_MASKS = "*!"
 _MAX_STATES = 50_000
 _CACHED_WORDS = 200_000
 
@@ -90,7 +92,7 @@ class Lexicon:
         steps = []
         for node, edits in state.reach.items():
             steps.append((node, edits + 1))
-            steps.extend((child, edits + (edge != letter)) for edge, child in node.children.items())
+            steps.extend((child, edits + (letter not in edge + _MASKS)) for edge, child in node.children.items())
         state.moves[letter] = self._state_of(steps)
         return state.moves[letter]
 

@@ -41,8 +41,8 @@ REPORTING_WORDS = frozenset(
 )
 
 # Before any labels are seen: the chance that a hit with 0, 1 or 2 edits is abuse, and what each context leaves of it.
-# A short term has so many innocent neighbours that one near miss is not enough.
-PRIOR_WEIGHTS, SHORT_PRIOR_WEIGHTS, SHORT_TERM = (0.9, 0.7, 0.4), (0.9, 0.4, 0.0), 6
+# A short term has so many innocent neighbours that a near miss needs support, such as being aimed at the reader.
+PRIOR_WEIGHTS, SHORT_PRIOR_WEIGHTS, SHORT_TERM = (0.9, 0.7, 0.4), (0.9, 0.3, 0.0), 6
 PRIOR_CONTEXTS = {"addressed": 1.0, "plain": 0.9, "reported": 0.4, "quoted": 0.3, "cited": 0.1}
 
 _WORD = r"\w+(?:[@$*!]\w+)*"
