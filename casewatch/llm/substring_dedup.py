@@ -11,6 +11,7 @@
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ from casewatch.workspace import broadcast_if_small, materialize, new_folder, scr
 WINDOW_BYTES = 50
 BUNDLE_BYTES = 4 * 1024 * 1024
 SHARD_BYTES = 1024 * 1024
-MAX_LABEL_BYTES = 8 * 1024 * 1024
+MAX_LABEL_BYTES = 4 * 1024 * 1024
 SORT_MEMORY_BYTES = 96 * 1024 * 1024
 
+# Among a trillion passages, the chance that any two share so many bytes of SHA-256 is about 10^-15.
+_DIGEST_BYTES = 16
 _LAST_ID = np.iinfo(np.int64).max
 _BUNDLES = "row long, doc_id long, text binary, bundle long"
 _ORIGINS = "digest binary, first long, end long, origin long"
@@ -112,7 +115,7 @@ def _stored(passages: DataFrame) -> DataFrame:
 
 
 def _with_digest(passages: DataFrame) -> DataFrame:
-    return passages.withColumn("digest", F.unhex(F.sha2("passage", 256)))
+    return passages.withColumn("digest", F.substring(F.unhex(F.sha2("passage", 256)), 1, _DIGEST_BYTES))
 
 
 def _balance(passages: DataFrame, window: int, max_label_bytes: int) -> tuple[DataFrame, int]:
@@ -121,16 +124,18 @@ def _balance(passages: DataFrame, window: int, max_label_bytes: int) -> tuple[Da
     Also returns the bytes of the distinct passages that result.
     """
     is_full = F.col("n_bytes") > max_label_bytes
+    settled, total = [], 0
     for cut_up in (_by_minimizer, _by_window, None):
-        distinct = passages.select("label", "digest", F.length("passage").alias("n_bytes")).distinct()
+        distinct = passages.select("label", F.hash("digest"), F.length("passage").alias("n_bytes")).distinct()
         labels = materialize(distinct.groupBy("label").agg(F.sum("n_bytes").alias("n_bytes")))
-        n_full, n_bytes = labels.agg(F.count_if(is_full), F.sum("n_bytes")).first()
+        n_full, n_bytes = labels.agg(F.count_if(is_full), F.sum(F.when(~is_full, F.col("n_bytes")))).first()
+        total += n_bytes or 0
         if not n_full or not cut_up:
             break
         full = broadcast_if_small(labels.where(is_full).select("label"), n_full)
-        parts = _stored(cut_up(passages.join(full, "label", "left_semi"), window))
-        passages = passages.join(full, "label", "left_anti").unionByName(parts)
-    return passages, n_bytes or 0
+        settled.append(passages.join(full, "label", "left_anti"))
+        passages = _stored(cut_up(passages.join(full, "label", "left_semi"), window))
+    return reduce(DataFrame.unionByName, settled, passages), total
 
 
 def _by_minimizer(passages: DataFrame, window: int) -> DataFrame:
