@@ -33,7 +33,8 @@ def _lowest_neighbours(links: DataFrame, within: Sequence[str]) -> DataFrame:
 
 def _large_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Move the low end of every link down to that node's own lowest neighbour."""
-    onward = _lowest_neighbours(links, within).withColumnRenamed("high", "low")
+    # Adaptive execution can split the partition of a hub only if the other side is no pending aggregate.
+    onward = materialize(_lowest_neighbours(links, within)).withColumnRenamed("high", "low")
     return links.join(onward, [*within, "low"], "left").selectExpr(*within, "high", "coalesce(lowest, low) AS low")
 
 
