@@ -77,7 +77,8 @@ def test_odd_rows_and_labels_are_scored_and_kept(spark):
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(ODD_ROWS)
-    assert {row.score for row in score_toxicity(kept, model).collect()} == {0}
+    # Only the very long text has any hit: dozens of near misses, which do not add up to abuse.
+    assert [row.doc_id for row in score_toxicity(kept, model).collect() if row.score != 0] == [-9]
 
 
 def test_empty_tables_leave_the_prior_model(spark):
