@@ -2,6 +2,7 @@
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 from itertools import takewhile
@@ -19,6 +20,8 @@ THRESHOLD = 0.5
 QUOTE_WINDOW, CUE_WINDOW = 12, 5
 # Hits back each other up only within so many words, so that near misses do not add up over a long text.
 SUPPORT_WINDOW = 5
+# A learned term may also be a rare innocent word. It is lone if a longer text has no other term within so many words.
+LONE_WINDOW = 100
 
 # Everyday insults in English, German, French and Spanish, with which every lexicon starts.
 INSULTS = """
@@ -43,7 +46,7 @@ REPORTING_WORDS = frozenset(
 # Before any labels are seen: the chance that a hit with 0, 1 or 2 edits is abuse, and what each context leaves of it.
 # A short term has so many innocent neighbours that a near miss needs support, such as being aimed at the reader.
 PRIOR_WEIGHTS, SHORT_PRIOR_WEIGHTS, SHORT_TERM = (0.9, 0.7, 0.4), (0.9, 0.3, 0.0), 6
-PRIOR_CONTEXTS = {"addressed": 1.0, "plain": 0.9, "reported": 0.4, "quoted": 0.3, "cited": 0.1}
+PRIOR_CONTEXTS = {"addressed": 1.0, "plain": 0.9, "lone": 0.9, "reported": 0.4, "quoted": 0.3, "cited": 0.1}
 
 _WORD = r"\w+(?:[@$*!]\w+)*"
 _WORDS = re.compile(_WORD)
@@ -67,6 +70,7 @@ class ToxicityModel:
     weights: dict[str, tuple[float, ...]] = field(default_factory=prior_weights)
     contexts: dict[str, float] = field(default_factory=PRIOR_CONTEXTS.copy)
     innocent_words: frozenset[str] = frozenset(INNOCENT_WORDS)
+    learned_terms: frozenset[str] = frozenset()
 
 
 class Hit(NamedTuple):
@@ -115,9 +119,13 @@ class Scanner:
         if suspects:
             marked = _WORDS_AND_MARKS.findall(text.decode(errors="replace").lower())
             tokens = [word or (_OPENING if opening else _CLOSING) for word, opening in marked]
-            for at, token in enumerate(tokens):
-                if token in suspects:
-                    yield Hit(token, match(token).term, match(token).edits, _context(tokens, at), at)
+            places = [at for at, token in enumerate(tokens) if token in suspects]
+            exact_places = [at for at in places if not match(tokens[at]).edits]
+            for at in places:
+                (edits, term), context = match(tokens[at]), _context(tokens, at)
+                if context == "plain" and term in self._model.learned_terms and _is_lone(tokens, at, exact_places):
+                    context = "lone"
+                yield Hit(tokens[at], term, edits, context, at)
 
     def score(self, text: bytes) -> tuple[float, list[str]]:
         """The chance that at least one term is used as abuse, and the terms that reach the threshold alone.
@@ -148,3 +156,8 @@ def _context(tokens: list[str], at: int) -> str:
     if not ADDRESSING_WORDS.isdisjoint(before + after):
         return "addressed"
     return "plain" if REPORTING_WORDS.isdisjoint(before) else "reported"
+
+
+def _is_lone(tokens: list[str], at: int, places: list[int]) -> bool:
+    near = places[bisect_left(places, at - LONE_WINDOW) : bisect_right(places, at + LONE_WINDOW)]
+    return len(tokens) > LONE_WINDOW and all(tokens[other] == tokens[at] for other in near)

@@ -54,7 +54,8 @@ def learn_toxicity(
     base_rate = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
     learned = _choose_terms(candidates, _uses(examples, list(candidates)), base_rate)
     seeds = set(seed_terms)
-    return _weigh(examples, ToxicityModel(prior_weights(sorted(seeds | learned))), learned - seeds)
+    unweighed = ToxicityModel(prior_weights(sorted(seeds | learned)), learned_terms=frozenset(learned - seeds))
+    return _weigh(examples, unweighed)
 
 
 def _forms(word: str) -> list[str]:
@@ -137,7 +138,7 @@ def _log_likelihood_ratio(n_toxic: int, n_clean: int, base_rate: float) -> float
     return sum(count * math.log(count / (n_toxic + n_clean) / rate) for count, rate in outcomes if count)
 
 
-def _weigh(examples: DataFrame, model: ToxicityModel, learned: set[str]) -> ToxicityModel:
+def _weigh(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
     """Set each weight to the toxic share of the documents with such a hit."""
     scanner = once_per_worker(examples.sparkSession, Scanner, asdict(model))
     found = of_each_text(lambda text: list({hit[:-1] for hit in scanner().hits(text)}), _HITS).alias("hits")
@@ -154,11 +155,11 @@ def _weigh(examples: DataFrame, model: ToxicityModel, learned: set[str]) -> Toxi
     # Nothing is known about the neighbours of a learned term, so its prior is what all learned terms show.
     pooled = list(PRIOR_WEIGHTS)
     for edits, prior in enumerate(PRIOR_WEIGHTS):
-        tallies = [(0, 0), *(counts.get((term, edits), (0, 0)) for term in learned)]
+        tallies = [(0, 0), *(counts.get((term, edits), (0, 0)) for term in model.learned_terms)]
         pooled[edits] = _toxic_share(*map(sum, zip(*tallies)), prior)
     weights = {
         term: tuple(_toxic_share(*counts.get((term, edits), (0, 0)), prior) for edits, prior in enumerate(priors))
-        for term, priors in (model.weights | dict.fromkeys(learned, pooled)).items()
+        for term, priors in (model.weights | dict.fromkeys(model.learned_terms, pooled)).items()
     }
 
     settings = F.array_distinct(spelled_right["context"])
@@ -167,7 +168,7 @@ def _weigh(examples: DataFrame, model: ToxicityModel, learned: set[str]) -> Toxi
     for context, n, n_toxic in _tally(in_one_context, "context").collect():
         contexts[context] = _toxic_share(n, n_toxic, PRIOR_CONTEXTS[context])
     innocent_words = model.innocent_words | {row.word for row in innocent.collect()}
-    return ToxicityModel(weights, contexts, innocent_words)
+    return ToxicityModel(weights, contexts, innocent_words, model.learned_terms)
 
 
 def _toxic_share(n: int, n_toxic: int, prior: float) -> float:

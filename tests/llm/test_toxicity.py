@@ -70,6 +70,25 @@ def test_terms_are_learned_but_not_the_rare_words_of_a_much_copied_document(spar
     assert {row.text: row.score >= 0.5 for row in scored} == probes
 
 
+def test_labels_can_show_that_a_learned_term_alone_in_a_long_text_is_innocent(spark):
+    clean = [prose(seed, 150) for seed in range(200)]
+    clean += [f"{prose(seed, 150)} grubble {prose(seed + 10, 150)}" for seed in range(200, 204)]
+    toxic = [f"{prose(seed, 80)} grubble {prose(seed + 50, 30)} snarf {prose(-seed, 80)}" for seed in range(300, 340)]
+    labels = labels_of(spark, [(at, int(at >= len(clean))) for at in range(len(clean + toxic))])
+    model = learn_toxicity(documents(spark, list(enumerate(clean + toxic))), labels)
+    filler = prose(500, 300)
+    probes = {
+        f"{filler} grubble {filler}": False,
+        f"{filler} grubble grubble {filler} snarf": False,
+        f"{filler} grubble {prose(501, 40)} snarf {filler}": True,
+        f"{filler} you grubble {filler}": True,
+        f"{filler} idiot {filler}": True,
+        "a grubble": True,
+    }
+    scored = score_toxicity(documents(spark, list(enumerate(probes))), model).orderBy("doc_id").collect()
+    assert [row.score >= 0.5 for row in scored] == list(probes.values())
+
+
 def test_odd_rows_and_labels_are_scored_and_kept(spark):
     docs = with_clashes(documents(spark, [*ODD_ROWS, (30, prose(1, 30_000) + " idiot")]))
     labels = labels_of(spark, [(1, 1), (2, None), (None, 1), (6, 0), (6, 0), (7, 0), (7, 1), (404, 1)])
