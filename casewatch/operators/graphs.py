@@ -1,8 +1,8 @@
 """The two graph computations that record linkage and referral analysis need."""
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +10,8 @@ from casewatch.workspace import broadcast_if_small, materialize
 
 STEPS_PER_CHECKPOINT = 8
 
+_FLOWS = [f"flow_{step}" for step in range(STEPS_PER_CHECKPOINT + 1)]
+
 
 def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Label the nodes of undirected edges (`a`, `b`) with the smallest node they are connected to.
@@ -52,30 +54,58 @@ def _is_star_forest(links: DataFrame, within: Sequence[str]) -> bool:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
-    """The weighted PageRank `score` of each `node`, given edges (origin, destination, weight).
+    """The weighted PageRank `score` of each `node`, given edges (origin, destination, weight) between them.
 
     A node without outgoing edges spreads its score over all nodes. Like the random jump, that adds the
-    same amount everywhere, so a step can add 1 in its place and needs no total. Scaling the result to a
-    sum of 1 gives the same scores. It ends when they move by less than `tolerance` between two checkpoints.
+    same amount everywhere. So every node starts a flow of 1, each step passes the damped flow along the
+    edges, and a score is all the flow that a node has seen, scaled to a sum of 1. The flow still under way
+    bounds the summed error, and it ends when that bound is within `tolerance`.
     """
     if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and below 1.")
+    nodes = nodes.select("node").distinct()
     outflow = edges.groupBy("origin").agg(F.sum("weight").alias("outflow"))
     shares = edges.join(outflow, "origin").selectExpr("origin AS node", "destination", "weight / outflow AS share")
-    # An empty link to itself keeps a node that receives nothing.
+    # An empty link to itself carries a node's earlier flows, and keeps a node that receives nothing.
     links = broadcast_if_small(materialize(shares.union(nodes.selectExpr("node", "node", "0D"))))
-    scores, change = nodes.selectExpr("node", "1D AS score"), math.inf
-    while change >= tolerance:
-        scores = scores.withColumn("before", F.col("score"))
-        for _ in range(STEPS_PER_CHECKPOINT):
-            scores = _pass_scores(scores, links, damping)
-        scores = materialize(scores)
-        total, change = scores.selectExpr("sum(score)", "coalesce(sum(abs(score - before)) / sum(score), 0)").first()
-    return scores.select("node", (F.col("score") / total).alias("score"))
-
-
-def _pass_scores(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    passed = scores.join(links, "node").selectExpr(
-        "destination AS node", "score * share AS score", "IF(node = destination, before, NULL) AS before"
-    )
-    return passed.groupBy("node").agg(F.expr(f"1 + {damping}D * sum(score) AS score"), F.expr("max(before) AS before"))
+    state = nodes.selectExpr("node", "0D AS score", f"1D AS {_FLOWS[0]}")
+    while True:
+        for step in range(STEPS_PER_CHECKPOINT):
+            state = _pass_flow(state, step, links, damping)
+        state, total, under_way = _settle(materialize(state))
+        if under_way <= tolerance * (1 - damping) * total:
+            return state.select("node", (F.col("score") / total).alias("score"))
+
+
+def _pass_flow(state: DataFrame, step: int, links: DataFrame, damping: float) -> DataFrame:
+    own = [f"max(IF(node = destination, {name}, NULL)) AS {name}" for name in ["score", *_FLOWS[: step + 1]]]
+    passed = f"{damping}D * sum({_FLOWS[step]} * share) AS {_FLOWS[step + 1]}"
+    received = state.join(links, "node").groupBy("destination").agg(*map(F.expr, [*own, passed]))
+    return received.withColumnRenamed("destination", "node")
+
+
+def _settle(state: DataFrame) -> tuple[DataFrame, float, float]:
+    """Add the flows to the scores. Also returns the sum of the scores, and the size of the flow that is left.
+
+    Any mix of the flows with weights that add up to 1 can be left to go on. The one of least squares mostly
+    cancels the flow that circles (reduced rank extrapolation; Sidi 2008). It is taken only if it is smaller than
+    the last flow alone, so no graph converges more slowly than the damping promises.
+    """
+    choices = []
+    for mix in (np.eye(len(_FLOWS))[-1], _least_mix(state)):
+        choices.append((f"score + {_mixed(1 - np.cumsum(mix))}", _mixed(mix)))
+    sums = state.selectExpr(*(f"array(nvl(sum(abs({left})), 0), nvl(sum({score}), 0))" for score, left in choices))
+    (under_way, total), (score, left) = min(zip(sums.first(), choices))
+    return state.selectExpr("node", f"{score} AS score", f"{left} AS {_FLOWS[0]}"), total, under_way
+
+
+def _least_mix(state: DataFrame) -> np.ndarray:
+    sums = ", ".join(f"nvl(sum({one} * {other}), 0)" for one in _FLOWS for other in _FLOWS)
+    products = np.reshape(state.selectExpr(f"array({sums})").first()[0], (len(_FLOWS), -1))
+    # The ridge keeps flows apart that are all but parallel, or that have dried up.
+    weights = np.linalg.solve(products + np.diag(1e-13 * products.diagonal() + 1e-200), np.ones(len(_FLOWS)))
+    return weights / weights.sum()
+
+
+def _mixed(weights: np.ndarray) -> str:
+    return " + ".join(f"{weight}D * {flow}" for weight, flow in zip(weights.tolist(), _FLOWS))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from casewatch.operators.graphs import connected_components, page_rank
 from casewatch.queries import indicators
@@ -54,6 +55,30 @@ def test_page_rank_reaches_the_fixed_point(spark):
     assert_same_rows(rows_of(scores), zip(nodes, solved_page_rank(nodes, edges, damping=0.2)))
 
 
+@pytest.mark.parametrize(
+    "pairs",
+    [
+        pytest.param([], id="no edges"),
+        pytest.param([(node, node + 1) for node in range(11)], id="chain"),
+        pytest.param([(node, (node + 1) % 11) for node in range(12)], id="long cycle"),
+        pytest.param([(node, 0) for node in range(12)], id="hub with a loop"),
+    ],
+)
+def test_page_rank_where_flow_dries_up_or_circles(spark, pairs):
+    nodes, edges = list(range(12)), [(*pair, 1) for pair in pairs]
+    scores = page_rank(
+        spark.createDataFrame(zip(nodes + nodes[:3]), ["node"]),
+        spark.createDataFrame(edges, "origin long, destination long, weight long"),
+        damping=0.4,
+    )
+    assert_same_rows(rows_of(scores), zip(nodes, solved_page_rank(nodes, edges, damping=0.4)))
+
+
+def test_page_rank_of_no_nodes(spark):
+    edges = spark.createDataFrame([], "origin long, destination long, weight long")
+    assert page_rank(spark.createDataFrame([], "node long"), edges).collect() == []
+
+
 def test_hub_rank_solves_the_linear_system_of_trips(spark, data_dir):
     database = connect(data_dir)
     nodes = [code for (code,) in database.sql("SELECT cod6 FROM municipal_population").fetchall()]
