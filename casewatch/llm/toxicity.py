@@ -20,7 +20,7 @@ THRESHOLD = 0.5
 QUOTE_WINDOW, CUE_WINDOW = 12, 5
 # Hits back each other up only within so many words, so that near misses do not add up over a long text.
 SUPPORT_WINDOW = 5
-# A learned term may also be a rare innocent word. It is lone if a longer text has no other term within so many words.
+# A learned term may also be a rare innocent word. It is lone if a longer text has no other hit within so many words.
 LONE_WINDOW = 100
 
 # Everyday insults in English, German, French and Spanish, with which every lexicon starts.
@@ -120,10 +120,10 @@ class Scanner:
             marked = _WORDS_AND_MARKS.findall(text.decode(errors="replace").lower())
             tokens = [word or (_OPENING if opening else _CLOSING) for word, opening in marked]
             places = [at for at, token in enumerate(tokens) if token in suspects]
-            exact_places = [at for at in places if not match(tokens[at]).edits]
+            close_matches = [at for at in places if match(tokens[at]).edits <= 1]
             for at in places:
                 (edits, term), context = match(tokens[at]), _context(tokens, at)
-                if context == "plain" and term in self._model.learned_terms and _is_lone(tokens, at, exact_places):
+                if context == "plain" and term in self._model.learned_terms and _is_lone(tokens, at, close_matches):
                     context = "lone"
                 yield Hit(tokens[at], term, edits, context, at)
 
@@ -160,4 +160,4 @@ def _context(tokens: list[str], at: int) -> str:
 
 def _is_lone(tokens: list[str], at: int, places: list[int]) -> bool:
     near = places[bisect_left(places, at - LONE_WINDOW) : bisect_right(places, at + LONE_WINDOW)]
-    return len(tokens) > LONE_WINDOW and all(tokens[other] == tokens[at] for other in near)
+    return len(tokens) > LONE_WINDOW and all(other == at for other in near)

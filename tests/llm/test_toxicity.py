@@ -79,7 +79,9 @@ def test_labels_can_show_that_a_learned_term_alone_in_a_long_text_is_innocent(sp
     filler = prose(500, 300)
     probes = {
         f"{filler} grubble {filler}": False,
-        f"{filler} grubble grubble {filler} snarf": False,
+        f"{filler} grubble {filler} snarf": False,
+        f"{filler} grubble grubble {filler}": True,
+        f"{filler} grubble and gruble {filler}": True,
         f"{filler} grubble {prose(501, 40)} snarf {filler}": True,
         f"{filler} you grubble {filler}": True,
         f"{filler} idiot {filler}": True,
