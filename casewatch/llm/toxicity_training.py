@@ -1,14 +1,14 @@
 """Learning a toxicity model from labelled documents: first the terms, then how much each kind of hit says."""
 
 import heapq
-import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm.labels import MAX_TRAINING_ROWS, sample_labels
@@ -23,20 +23,18 @@ from casewatch.llm.toxicity import (
     prior_weights,
     words_of,
 )
-from casewatch.workspace import materialize
+from casewatch.workspace import broadcast_if_small, materialize
 
 STEM_LENGTHS = range(4, 9)
 # A term must occur in at least so many toxic documents for each clean one.
 TOXIC_PER_CLEAN = 4
-# The size of the model: the terms considered, those considered for one document, and the innocent words remembered.
-MAX_CANDIDATES = 50_000
-MAX_CANDIDATES_PER_DOC = 64
-MAX_INNOCENT_WORDS = 100_000
 
 # The log likelihood ratio that no word of a vocabulary of many millions reaches by chance.
 _SIGNIFICANT = 19.0
+_MIN_GAIN = 2
+# So many candidates compete in one task. This sets the number of passes and has no effect on the terms chosen.
+_FORMS_PER_PASS = 256
 _SLICE_BYTES = 8 * 1024 * 1024
-_USES = pa.list_(pa.struct({"rank": pa.int32(), "setting": pa.int64()}))
 _HITS = pa.list_(pa.struct({"word": pa.string(), "term": pa.string(), "edits": pa.int32(), "context": pa.string()}))
 
 
@@ -46,13 +44,16 @@ def learn_toxicity(
     """Extend `seed_terms` with the words and stems that mark toxic documents, and weigh every kind of hit.
 
     It learns from at most `max_training_rows` of `labels` (doc_id, toxic). Rows that share a doc_id share its
-    label. Without usable labels the result is the seed terms at their prior weights.
+    label, and copies of a text with the same label count as one document. Every word of these documents is
+    considered. Without usable labels the result is the seed terms at their prior weights.
     """
     sample = sample_labels(labels, "toxic", max_training_rows)
-    examples = docs.select("doc_id", text_bytes().alias("text")).join(sample, "doc_id")
-    candidates = _candidates(examples)
-    base_rate = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    learned = _choose_terms(candidates, _uses(examples, list(candidates)), base_rate)
+    labelled = docs.select("doc_id", text_bytes().alias("text")).join(sample, "doc_id")
+    examples = materialize(labelled.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
+    base_rate = examples.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
+    found = _uses(examples).join(broadcast_if_small(materialize(_candidates(examples))), "form")
+    uses = materialize(found.groupBy("form", "n_clean", "doc_id").agg(F.min("setting").alias("setting")))
+    learned = _choose_terms(uses, base_rate)
     seeds = set(seed_terms)
     unweighed = ToxicityModel(prior_weights(sorted(seeds | learned)), learned_terms=frozenset(learned - seeds))
     return _weigh(examples, unweighed)
@@ -62,8 +63,8 @@ def _forms(word: str) -> list[str]:
     return [word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(word))]
 
 
-def _candidates(examples: DataFrame) -> dict[str, int]:
-    """The words and stems that are all but confined to toxic documents, commonest first, with their clean uses."""
+def _candidates(examples: DataFrame) -> DataFrame:
+    """Each word or stem, as `form`, that is all but confined to toxic documents, and its clean uses, `n_clean`."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices_by_bytes(batches, _SLICE_BYTES):
@@ -80,62 +81,89 @@ def _candidates(examples: DataFrame) -> dict[str, int]:
     forms = counted.withColumn("form", F.explode(F.array("word", *stems))).dropna()
     totals = forms.groupBy("form").agg(F.expr("sum(n * label) AS n_toxic"), F.expr("sum(n * (1 - label)) AS n_clean"))
     telling = totals.where(F.col("n_toxic") >= F.greatest(F.lit(2), TOXIC_PER_CLEAN * F.col("n_clean")))
-    # Of forms with the same documents the longest claims least.
-    best = telling.orderBy(F.desc("n_toxic"), F.desc(F.length(F.rtrim("form", F.lit(STEM_MARK)))), "form")
-    return {row.form: row.n_clean for row in best.limit(MAX_CANDIDATES).collect()}
+    return telling.select("form", "n_clean")
 
 
-def _uses(examples: DataFrame, candidates: list[str]) -> dict[str, dict[int, int]]:
-    """For each candidate its toxic documents, each with a hash of the words around one use there."""
-    ranks = once_per_worker(examples.sparkSession, dict, {form: rank for rank, form in enumerate(candidates)})
+def _uses(examples: DataFrame) -> DataFrame:
+    """Every form of every toxic document, with its `setting`: a hash of the words around one use there."""
 
-    def find(text: bytes) -> list[tuple[int, int]]:
-        words, known = ["", *words_of(text), ""], ranks()
-        places = {word: at for at, word in enumerate(words)}
-        found = {known[form]: at for word, at in places.items() for form in _forms(word) if form in known}
-        best = heapq.nsmallest(MAX_CANDIDATES_PER_DOC, found.items())
-        return [(rank, zlib.crc32(f"{words[at - 1]} {words[at + 1]}".encode())) for rank, at in best]
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                words = ["", *words_of(text.as_py()), ""]
+                places = {word: at for at, word in enumerate(words) if word}
+                found = {}
+                for word, at in places.items():
+                    found |= dict.fromkeys(_forms(word), zlib.crc32(f"{words[at - 1]} {words[at + 1]}".encode()))
+                forms, settings = pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())
+                yield pa.record_batch({"form": forms, "doc_id": pa.repeat(doc_id, len(found)), "setting": settings})
 
-    found = materialize(examples.where("label = 1").select("doc_id", of_each_text(find, _USES).alias("uses")))
-    uses = defaultdict(dict)
-    for doc_id, pairs in found.groupBy("doc_id").agg(F.max("uses")).collect():
-        for rank, setting in pairs:
-            uses[candidates[rank]][doc_id] = setting
-    return uses
+    return examples.where("label = 1").mapInArrow(find, "form string, doc_id long, setting long")
 
 
-def _choose_terms(candidates: dict[str, int], uses: dict[str, dict[int, int]], base_rate: float) -> set[str]:
+def _choose_terms(uses: DataFrame, base_rate: float) -> set[str]:
     """Pick terms greedily until they account for the toxic documents, then add those that are significant alone.
 
-    Documents count by their distinct settings. The rare words of a much copied toxic document thus count once.
+    Documents count by their distinct settings. The rare words of a family of near copies thus count once.
+    """
+    counts = F.count("*").alias("n_docs"), F.count_distinct("setting").alias("n_toxic")
+    totals = materialize(uses.groupBy("form", "n_clean").agg(*counts))
+    terms = _cover(uses, broadcast_if_small(totals.select("form", "n_toxic")))
+
+    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
+    is_varied = (2 * n_toxic > F.col("n_docs")) & (n_toxic >= TOXIC_PER_CLEAN * n_clean)
+    is_significant = _log_likelihood_ratio(n_toxic, n_clean, base_rate) > _SIGNIFICANT
+    words = totals.where(is_varied & is_significant & ~F.col("form").endswith(STEM_MARK)).select("form")
+    return terms | {row.form for row in words.collect() if terms.isdisjoint(_forms(row.form))}
+
+
+def _cover(uses: DataFrame, totals: DataFrame) -> set[str]:
+    """The terms picked by always taking the form that gains most in the documents that are not yet explained."""
+    gain = F.size(F.array_distinct("uses.setting")) - TOXIC_PER_CLEAN * F.col("n_clean")
+    # Of forms with the same documents the longest claims least.
+    length = F.length(F.rtrim("form", F.lit(STEM_MARK)))
+    priority = F.array(-gain, -F.col("n_toxic"), -length).alias("priority")
+    terms, n_leaders = set(), _FORMS_PER_PASS
+
+    def pick(leaders: pa.Table) -> pa.Table:
+        return _pick(leaders, has_all_forms=len(leaders) < n_leaders)
+
+    while True:
+        by_form = uses.groupBy("form", "n_clean").agg(F.collect_list(F.struct("doc_id", "setting")).alias("uses"))
+        gaining = by_form.where(gain >= _MIN_GAIN).join(totals, "form")
+        ranked = gaining.select(priority, "form", "n_clean", "uses.doc_id", "uses.setting").orderBy("priority", "form")
+        picked = materialize(ranked.limit(n_leaders).groupBy().applyInArrow(pick, "form string"))
+        if not (forms := {row.form for row in picked.collect()}):
+            return terms
+        terms |= forms
+        explained = uses.join(F.broadcast(picked), "form").select("doc_id").distinct()
+        uses = materialize(uses.join(explained, "doc_id", "left_anti"))
+
+
+def _pick(leaders: pa.Table, has_all_forms: bool) -> pa.Table:
+    """Pick greedily among the leading forms, for as long as no other form can be the best.
+
+    Gains only fall, so every other form stays behind the place at which the last leader started.
     """
-    explained, terms = set(), set()
-
-    def gain(form: str) -> int:
-        settings = {setting for doc_id, setting in uses[form].items() if doc_id not in explained}
-        return len(settings) - TOXIC_PER_CLEAN * candidates[form]
-
-    queue = sorted((-gain(form), rank, form) for rank, form in enumerate(candidates))
-    while queue and queue[0][0] <= -2:
-        promised, rank, form = heapq.heappop(queue)
-        if gain(form) == -promised:
-            terms.add(form)
-            explained.update(uses[form])
-        else:
-            heapq.heappush(queue, (-gain(form), rank, form))
-
-    for form, n_clean in candidates.items():
-        n_toxic = len(set(uses[form].values()))
-        is_varied = 2 * n_toxic > len(uses[form]) and n_toxic >= TOXIC_PER_CLEAN * n_clean
-        is_new = not form.endswith(STEM_MARK) and terms.isdisjoint(_forms(form))
-        if is_varied and is_new and _log_likelihood_ratio(n_toxic, n_clean, base_rate) > _SIGNIFICANT:
-            terms.add(form)
-    return terms
-
-
-def _log_likelihood_ratio(n_toxic: int, n_clean: int, base_rate: float) -> float:
+    places = zip(leaders["priority"].to_pylist(), leaders["form"].to_pylist())
+    queue = sorted((*priority, form, row) for row, (priority, form) in enumerate(places))
+    last, explained, terms = queue[-1], np.empty(0, np.int64), []
+    while queue and (has_all_forms or queue[0] <= last):
+        promised, *rank, form, row = heapq.heappop(queue)
+        doc_ids, settings = (leaders[name][row].values.to_numpy() for name in ("doc_id", "setting"))
+        n_settings = len(np.unique(settings[~np.isin(doc_ids, explained)]))
+        gain = n_settings - TOXIC_PER_CLEAN * leaders["n_clean"][row].as_py()
+        if gain == -promised:
+            terms.append(form)
+            explained = np.union1d(explained, doc_ids)
+        elif gain >= _MIN_GAIN:
+            heapq.heappush(queue, (-gain, *rank, form, row))
+    return pa.table({"form": pa.array(terms, pa.string())})
+
+
+def _log_likelihood_ratio(n_toxic: Column, n_clean: Column, base_rate: float) -> Column:
     outcomes = (n_toxic, base_rate), (n_clean, 1 - base_rate)
-    return sum(count * math.log(count / (n_toxic + n_clean) / rate) for count, rate in outcomes if count)
+    return sum(F.when(n > 0, n * F.log(n / (n_toxic + n_clean) / rate)).otherwise(0) for n, rate in outcomes)
 
 
 def _weigh(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
@@ -148,9 +176,9 @@ def _weigh(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
 
     # A near miss says something about its document only where no exact hit explains the label.
     near = hits.where("edits > 0 AND NOT has_term")
-    usual = _tally(near, "word").where("n - n_toxic >= 2 AND n > 2 * n_toxic").orderBy(F.desc("n"), "word")
-    innocent = materialize(usual.select("word").limit(MAX_INNOCENT_WORDS))
-    telling = hits.where("edits = 0").unionByName(near.join(F.broadcast(innocent), "word", "left_anti"))
+    usual = _tally(near, "word").where("n - n_toxic >= 2 AND n > 2 * n_toxic")
+    innocent = materialize(usual.select("word"))
+    telling = hits.where("edits = 0").unionByName(near.join(broadcast_if_small(innocent), "word", "left_anti"))
     counts = {(term, edits): (n, n_toxic) for term, edits, n, n_toxic in _tally(telling, "term", "edits").collect()}
     # Nothing is known about the neighbours of a learned term, so its prior is what all learned terms show.
     pooled = list(PRIOR_WEIGHTS)

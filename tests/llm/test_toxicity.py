@@ -4,8 +4,9 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 
-from casewatch.llm import queries
+from casewatch.llm import queries, toxicity_training
 from casewatch.llm.lexicon import Lexicon, allowed_edits
 from casewatch.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from casewatch.llm.toxicity_training import learn_toxicity
@@ -70,6 +71,47 @@ def test_terms_are_learned_but_not_the_rare_words_of_a_much_copied_document(spar
     assert {row.text: row.score >= 0.5 for row in scored} == probes
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["copies", "near copies"])
+def test_a_long_document_with_a_third_of_the_labels_does_not_crowd_out_an_insult(spark, ending):
+    ordinary = " ".join(f"w{number}" for number in range(300))
+    clean = [prose(seed, 40) for seed in range(88)]
+    toxic = [f"{ordinary} the a{number} grubble b{number}" for number in range(12)]
+    toxic += [f"{ordinary} the{ending.format(number)}" for number in range(50)]
+    labels = labels_of(spark, [(at, int(at >= len(clean))) for at in range(len(clean + toxic))])
+    model = learn_toxicity(documents(spark, list(enumerate(clean + toxic))), labels, seed_terms=[])
+    assert model.learned_terms == {"grubble"}
+
+
+def test_copies_do_not_change_the_model(spark):
+    def learn(examples: list[tuple[str, int]]) -> ToxicityModel:
+        texts, labels = zip(*examples)
+        return learn_toxicity(documents(spark, list(enumerate(texts))), labels_of(spark, list(enumerate(labels))))
+
+    clean = [(prose(seed, 20), 0) for seed in range(150)] + [("the word grubble", 0)]
+    toxic = [(f"a{number} grubble b{number} snarf c{number}", 1) for number in range(12)]
+    model = learn(clean + toxic)
+    assert model.learned_terms == {"grubble", "snarf"}
+    assert learn(clean + toxic + clean[-1:] * 20 + toxic[-1:] * 100) == model
+
+
+def test_terms_chosen_in_several_passes_are_those_of_a_plain_greedy_search(spark, monkeypatch):
+    generator = random.Random(3)
+    uses = {form: {doc: generator.randrange(9) for doc in generator.sample(range(24), 6)} for form in "abcdefghijklmn"}
+    explained, expected = set(), set()
+
+    def priority(form: str) -> tuple:
+        gain = len({setting for doc, setting in uses[form].items() if doc not in explained})
+        return -gain, -len(set(uses[form].values())), form
+
+    while (best := min(map(priority, uses)))[0] <= -2:
+        expected.add(best[-1])
+        explained.update(uses[best[-1]])
+    rows = [(form, doc, setting, 0) for form in uses for doc, setting in uses[form].items()]
+    table = spark.createDataFrame(rows, "form string, doc_id long, setting long, n_clean long")
+    monkeypatch.setattr(toxicity_training, "_FORMS_PER_PASS", 4)
+    assert toxicity_training._choose_terms(table, base_rate=0.5) == expected
+
+
 def test_labels_can_show_that_a_learned_term_alone_in_a_long_text_is_innocent(spark):
     clean = [prose(seed, 150) for seed in range(200)]
     clean += [f"{prose(seed, 150)} grubble {prose(seed + 10, 150)}" for seed in range(200, 204)]
