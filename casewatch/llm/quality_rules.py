@@ -1,26 +1,28 @@
 """Rule-based quality filtering, by how far a text's distributions lie from those of its corpus's languages."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from casewatch.llm.text_profile import CharacterClasses, profile
-from casewatch.llm.texts import of_each_text, once_per_worker, text, with_fields
-from casewatch.workspace import materialize
+from casewatch.llm.texts import of_each_text, once_per_worker, text, text_bytes, with_fields
+from casewatch.workspace import broadcast_if_small, materialize
 
 COMMON_WORDS = 20
-# A language gets a reference if it has this share of the documents, so there are never more than a thousand.
-# The same holds for the families of near copies that are weighted down.
-MIN_LANGUAGE_SHARE = 0.001
+# A language gets a reference from so many documents on, however large the rest of the corpus is.
 MIN_LANGUAGE_DOCS = 10
+# From so many documents on, a reference also counts for texts that are marked as a better attested language.
+# A handful of junk under a `lang` of its own would otherwise excuse such junk in every language.
+TRUSTED_LANGUAGE_DOCS = 1000
 
 # Weights are integers, so that their sums do not depend on the order of rows.
-_FULL_WEIGHT = 1000
+_FULL_WEIGHT = 1_000_000
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _DISTANCES = ("char_distance", "word_distance")
 _MEASURES = pa.struct([*((name, pa.int64()) for name in _COUNTS), *((name, pa.float64()) for name in _DISTANCES)])
@@ -43,14 +45,18 @@ class Rules:
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's typical share of each character class, and the share of each of its most common words."""
+    """A language's typical share of each character class, and the share of each of its most common words.
+
+    `n_docs` is the evidence for them: the language's documents, with families of near copies weighted down.
+    """
 
     class_shares: list[float]
     word_shares: dict[bytes, float]
+    n_docs: float
 
 
 def learn_references(docs: DataFrame, n_common_words: int = COMMON_WORDS) -> dict[str, Reference]:
-    """The reference of each well-attested `lang`, from all of its documents.
+    """The reference of each `lang` with at least `MIN_LANGUAGE_DOCS` documents, from all of its documents.
 
     Class shares are medians over documents, so junk does not shift them. Words keep their case and punctuation.
     A family of near copies weighs no more than the least that a language needs, so it cannot become the norm.
@@ -61,20 +67,19 @@ def learn_references(docs: DataFrame, n_common_words: int = COMMON_WORDS) -> dic
     described = materialize(split.select("lang", "family", F.size("words").alias("n_words"), shares)).dropna()
 
     n_docs = F.col("count")
-    needed = max(MIN_LANGUAGE_DOCS, MIN_LANGUAGE_SHARE * described.count())
-    languages = [row.lang for row in described.groupBy("lang").count().where(n_docs >= needed).collect()]
-    crowds = F.broadcast(described.groupBy("lang", "family").count().where(n_docs > needed))
+    languages = broadcast_if_small(materialize(described.groupBy("lang").count().where(n_docs >= MIN_LANGUAGE_DOCS)))
+    families = described.groupBy("lang", "family").count()
+    crowds = broadcast_if_small(materialize(families.where(n_docs > MIN_LANGUAGE_DOCS)))
 
     def weighed(rows: DataFrame) -> DataFrame:
-        weight = F.coalesce(F.ceil(_FULL_WEIGHT * needed / n_docs), F.lit(_FULL_WEIGHT))
-        attested = rows.where(F.col("lang").isin(languages))
+        weight = F.coalesce(F.ceil(_FULL_WEIGHT * MIN_LANGUAGE_DOCS / n_docs), F.lit(_FULL_WEIGHT))
+        attested = rows.join(languages, "lang", "left_semi")
         return attested.join(crowds, ["lang", "family"], "left").withColumn("weight", weight)
 
-    class_shares, n_words = _typical_shares(weighed(described))
-    counts = _common_words(weighed(split), n_common_words)
+    summaries = _typical_shares(weighed(described)).join(_common_words(weighed(split), n_common_words), "lang", "left")
     return {
-        lang: Reference(class_shares[lang], {word: count / n_words[lang] for word, count in counts[lang].items()})
-        for lang in sorted(languages)
+        lang: Reference(shares, {word.encode(): count / n_words for word, count in words or []}, weight / _FULL_WEIGHT)
+        for lang, shares, n_words, weight, words in sorted(summaries.collect())
     }
 
 
@@ -82,16 +87,23 @@ def apply_quality_rules(docs: DataFrame, references: dict[str, Reference], rules
     """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, the two distances, base_failed and kept.
 
     char_distance and word_distance are Jensen-Shannon distances (0 to 1) from the nearest reference, after
-    taking off what chance gives a text of that length. A wrong `lang` therefore does no harm. They are null
-    below their minimum length or without references. Only the base rules apply to a `lang` that has no
-    reference; a null `lang` is held against the references that exist.
+    taking off what chance gives a text of that length. A text is held against its own language, those that are
+    attested at least as well, and all with `TRUSTED_LANGUAGE_DOCS`, so a wrong `lang` does no harm to a text in
+    one of these. The distances are null below their minimum length or without references. Only the base rules
+    apply to a `lang` that has no reference; a null `lang` is held against all references.
 
     A null or empty text has counts of zero and fails the base rules. Every row stays, repeated or not, and
     columns with the added names are replaced.
     """
-    plain = [asdict(reference) for reference in references.values()]
+    plain = [asdict(reference) | {"lang": lang} for lang, reference in references.items()]
     ruler = once_per_worker(docs.sparkSession, _Ruler, plain, asdict(rules))
-    measured = with_fields(docs, of_each_text(lambda value: ruler().measure(value), _MEASURES))
+
+    def measure(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        return pa.array([ruler().measure(value.as_py(), lang.as_py()) for value, lang in zip(texts, langs)], _MEASURES)
+
+    # Spark would otherwise run the function a second time for a filter on its result.
+    measures = F.arrow_udf(measure, from_arrow_type(_MEASURES)).asNondeterministic()
+    measured = with_fields(docs, measures(text_bytes(), F.col("lang")))
 
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -127,28 +139,23 @@ def _class_shares(spark: SparkSession) -> Column:
     return of_each_text(shares, pa.list_(pa.float64()))
 
 
-def _typical_shares(described: DataFrame) -> tuple[dict[str, list[float]], dict[str, int]]:
-    """Each language's median class shares and its number of words, both weighted."""
+def _typical_shares(described: DataFrame) -> DataFrame:
+    """Each language's median class shares, its number of words and its number of documents, all weighted."""
     by_class = described.select("*", F.posexplode("shares")).groupBy("lang", "pos")
-    summaries = by_class.agg(F.percentile("col", 0.5, F.col("weight")), F.expr("sum(n_words * weight)"))
-    medians, n_words = defaultdict(list), {}
-    for lang, _, median, total in sorted(summaries.collect()):
-        medians[lang].append(median)
-        n_words[lang] = total
-    return medians, n_words
+    totals = F.expr("sum(n_words * weight) AS n_words"), F.expr("sum(weight) AS weight")
+    medians = by_class.agg(F.percentile("col", 0.5, F.col("weight")).alias("median"), *totals)
+    shares = F.array_sort(F.collect_list(F.struct("pos", "median")))["median"]
+    return medians.groupBy("lang").agg(shares, F.max("n_words"), F.max("weight"))
 
 
-def _common_words(split: DataFrame, n_common_words: int) -> dict[str, dict[bytes, int]]:
+def _common_words(split: DataFrame, n_common_words: int) -> DataFrame:
     # A plain `explode` would make Spark split each text once more, to test whether it has any word.
     words = split.withColumn("word", F.explode_outer("words"))
     totals = words.groupBy("lang", "word").agg(F.expr("sum(IF(word IS NULL, 0, weight)) AS count")).where("count > 0")
     # Each task passes on only its own best words of a language, so a large language is no burden here.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     top = totals.withColumn("rank", rank).where(F.col("rank") <= n_common_words)
-    counts = defaultdict(dict)
-    for lang, word, count, _ in top.collect():
-        counts[lang][word.encode()] = count
-    return counts
+    return top.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("word", "count"))))
 
 
 class _Ruler:
@@ -156,6 +163,10 @@ class _Ruler:
 
     def __init__(self, references: list[dict], rules: dict):
         self._rules, self._classes = Rules(**rules), CharacterClasses()
+        # With the best attested first, a language's texts are held against the first so many rows.
+        references = sorted(references, key=lambda each: -each["n_docs"])
+        order = np.array([-min(each["n_docs"], TRUSTED_LANGUAGE_DOCS) for each in references])
+        self._n_rows = {each["lang"]: n for each, n in zip(references, np.searchsorted(order, order, "right"))}
         self._class_shares = np.array([np.add(each["class_shares"], 1e-9) for each in references])
         self._class_shares /= self._class_shares.sum(axis=-1, keepdims=True)
         vocabulary = {word for each in references for word in each["word_shares"]}
@@ -167,27 +178,28 @@ class _Ruler:
                 self._columns[row, column], self._word_shares[row, column] = self._numbers[word], share
         self._word_shares[:, -1] = np.maximum(1 - self._word_shares.sum(axis=1), 0)
 
-    def measure(self, value: bytes) -> tuple:
+    def measure(self, value: bytes, lang: str | None) -> tuple:
         found = profile(value)
         counts = len(found.words), found.word_chars, found.n_symbols, found.n_dup_lines, found.n_repeat_words
         if not len(self._class_shares):
             return *counts, None, None
-        return *counts, self._char_distance(value), self._word_distance(found.words)
+        rows = slice(self._n_rows.get(lang))
+        return *counts, self._char_distance(value, rows), self._word_distance(found.words, rows)
 
-    def _char_distance(self, value: bytes) -> float | None:
+    def _char_distance(self, value: bytes, rows: slice) -> float | None:
         counts = self._classes(value)
         if (n_chars := int(counts.sum())) < max(self._rules.min_chars_for_distance, 1):
             return None
-        return _nearest(counts, n_chars, self._class_shares)
+        return _nearest(counts, n_chars, self._class_shares[rows])
 
-    def _word_distance(self, words: list[bytes]) -> float | None:
+    def _word_distance(self, words: list[bytes], rows: slice) -> float | None:
         if len(words) < max(self._rules.min_words_for_distance, 1):
             return None
         seen, by_number = Counter(filter(None, map(self._numbers.get, words))), np.zeros(len(self._numbers) + 1)
         by_number[list(seen)] = list(seen.values())
-        counts = by_number[self._columns]
+        counts = by_number[self._columns[rows]]
         counts[:, -1] = len(words) - counts.sum(axis=1)
-        return _nearest(counts, len(words), self._word_shares)
+        return _nearest(counts, len(words), self._word_shares[rows])
 
 
 def _nearest(counts: np.ndarray, total: int, references: np.ndarray) -> float:

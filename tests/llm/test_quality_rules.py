@@ -72,6 +72,28 @@ def test_a_flood_of_near_copies_does_not_become_the_norm(spark):
     assert {row.doc_id for row in judged.where("kept").collect()} == set(range(30))
 
 
+def test_a_small_language_keeps_its_verdicts_when_other_rows_are_added(spark):
+    # The junk is made up for the test.
+    keywords = " ".join(word for word in prose(99, 600).split() if word not in FUNCTION_WORDS)
+    junk = [keywords, prose(98, 60).replace(" ", " | "), *[prose(97, 60).upper()] * 35]
+    rows = CLEAN + list(enumerate(junk, 100))
+    small = documents(spark, rows, lang=["small"] * len(rows))
+    others = spark.range(1000, 81_000).selectExpr("id", "concat('word ', id)", "concat('l', id % 1100)", "'web'")
+    alone, among_others = learn_references(small), learn_references(small.union(others))
+    for found in (alone, among_others):
+        assert {row.doc_id for row in apply_quality_rules(small, found).where("kept").collect()} == set(range(30))
+    assert among_others["small"] == alone["small"]
+    assert len(among_others) == 1101
+
+
+def test_a_small_language_of_junk_excuses_no_other_junk_and_a_wrong_lang_does_no_harm(spark):
+    # The junk is made up for the test.
+    junk = [(number, prose(number, 200).upper()) for number in range(100, 112)]
+    found = learn_references(documents(spark, CLEAN + junk, lang=["en"] * len(CLEAN) + ["junk"] * len(junk)))
+    probes = documents(spark, [(0, prose(99, 300).upper()), (1, prose(99, 300))], lang=["en", "junk"])
+    assert [row.kept for row in apply_quality_rules(probes, found).orderBy("doc_id").collect()] == [False, True]
+
+
 def test_without_documents_there_are_no_references_and_only_base_rules(spark):
     assert learn_references(documents(spark, [])) == {}
     assert apply_quality_rules(documents(spark, []), {}).collect() == []
