@@ -6,7 +6,6 @@ one takes the fuller sequences of both and one the emptier, and both are packed
 together until it frees whole sequences.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,8 +22,6 @@ from casewatch.workspace import broadcast_if_small, materialize
 
 SEQUENCE_TOKENS = 4096
 PARTITION_PIECES = 20_000
-# Exchanges are repeated while they save a sequence or certify a partition for this share of the open partitions.
-MIN_PROGRESS = 0.05
 
 _PIECE = "doc_id long, piece int, start long, length long, token_ids binary"
 _PLACED = "item long, length long, part long, bin long, offset long, n_sequences long, lower_bound long"
@@ -78,8 +75,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, partition_pieces: i
     """Give every row a sequence_id and an offset there, by its `length` of 1 to `capacity` tokens.
 
     A partition has about `partition_pieces` rows. Exchanges go on until at most one partition is above
-    its bound, or until they fall short of `MIN_PROGRESS`. Equal rows each get a place, other columns are
-    kept, and a null or unfitting length is an error.
+    its bound, or until they neither save a sequence nor certify a partition. Equal rows each get a
+    place, other columns are kept, and a null or unfitting length is an error.
     """
     item, place = unused_name(), unused_name()
     numbered = materialize(pieces.withColumn(item, F.monotonically_increasing_id()))
@@ -105,15 +102,15 @@ def _pack_until_certified(items: DataFrame, capacity: int) -> DataFrame:
 
     gap = F.col("n_sequences") - F.col("lower_bound")
     current = materialize(items.groupBy("part").applyInArrow(first_packing, _PLACED))
-    certified, goal = [], math.inf
+    certified, before = [], None
     while True:
         certificates = materialize(_certificates(current))
         n_open, n_sequences, n_open_sequences = certificates.agg(
             F.count_if(gap > 0), F.sum("n_sequences"), F.sum(F.when(gap > 0, F.col("n_sequences")))
         ).first()
-        if n_open < 2 or n_open + n_sequences > goal:
+        if n_open < 2 or before == (n_open, n_sequences):
             return reduce(DataFrame.union, certified, current)
-        goal = n_open + n_open_sequences - MIN_PROGRESS * n_open
+        before = n_open, n_open_sequences
         certified.append(current.where(gap == 0))
         pair = F.floor((F.row_number().over(Window.orderBy(F.xxhash64("part", F.lit(len(certified))))) - 1) / 2)
         pairs = broadcast_if_small(certificates.where(gap > 0).select("part", pair.alias("pair")), n_open)

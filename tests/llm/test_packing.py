@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from casewatch.llm import queries
 from casewatch.llm.bins import best_fit_decreasing, lower_bound
 from casewatch.llm.encoding import tokenizer_path
-from casewatch.llm.packing import cut_into_pieces, pack
+from casewatch.llm.packing import _certificates, cut_into_pieces, pack
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, with_clashes
 
 
@@ -78,6 +78,22 @@ def test_exchanges_between_small_partitions_win_back_sequences(spark):
     assert count_valid_sequences(pieces, 100) < apart
 
 
+def test_exchanges_between_many_partitions_go_on_while_they_gain_anything(spark, monkeypatch):
+    states = []
+
+    def recorded(placed):
+        states.append(_certificates(placed).collect())
+        return _certificates(placed)
+
+    monkeypatch.setattr("casewatch.llm.packing._certificates", recorded)
+    pieces = spark.range(0, 12_000, 1, 1).selectExpr("26 + pmod(hash(id), 20) AS length")
+    pack(pieces, capacity=100, partition_pieces=20)
+    *_, before, after, _ = states
+    was_open, is_open = ([row for row in state if row.n_sequences > row.lower_bound] for state in (before, after))
+    n_saved = sum(row.n_sequences for row in was_open) - sum(row.n_sequences for row in after)
+    assert len(is_open) < 2 or (n_saved, len(is_open)) == (0, len(was_open))
+
+
 def test_odd_rows_are_cut_packed_and_assembled(spark):
     cut = cut_into_pieces(with_clashes(documents(spark, ODD_ROWS)), tokenizer_path("word_bpe_49k.json"), 1, 128)
     packing = pack(cut.selectExpr("*", "'extra' AS item", "'extra' AS offset"), 128, partition_pieces=400)
