@@ -49,12 +49,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file under a hidden name and then rename it, so that a reader never sees part of it."""
+    """Write a small UTF-8 file as `write_bytes` does."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under a hidden name and then rename it, so that a reader never sees part of it."""
     system, location = _locate(spark, path)
     hadoop, name = spark._jvm.org.apache.hadoop.fs, f"_{uuid.uuid4().hex}"
     staged = hadoop.Path(location.getParent(), name)
     with closing(system.create(staged)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileUtil.rename(system, staged, location, overwrite)
