@@ -1,5 +1,6 @@
 """Small corpora for the tests. Every text here is made up."""
 
+import hashlib
 import random
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ FUNCTION_WORDS = "the of and to a in is it".split()
 # Names that the operators use for results and for their own working columns.
 CLASHING_NAMES = """
     fingerprint component_id key group row bundle label start length position item part count words n_words score
-    kept secrets licenses found host path features sequence_id contaminated token hits
+    kept secrets licenses found host path features sequence_id contaminated token hits word n run stretch fault origin
 """.split()
 
 
@@ -63,3 +64,8 @@ def with_clashes(docs: DataFrame) -> DataFrame:
 def in_any_order(rows) -> list[tuple]:
     """Rows as tuples in a fixed order, so that results with nulls and repeats can be compared."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def sha256(text: str) -> str:
+    """The digest of a text's UTF-8, in hex."""
+    return hashlib.sha256(text.encode()).hexdigest()
