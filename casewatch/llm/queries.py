@@ -6,7 +6,7 @@ Texts, token ids and lists are given as digests, so that two runs can be compare
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import packing, quality_rules, secret_scan, simhash, token_files, toxicity
+from casewatch.llm import bpe, packing, quality_rules, secret_scan, simhash, token_files, toxicity
 from casewatch.llm.decontamination import benchmark_overlap
 from casewatch.llm.encoding import tokenizer_path
 from casewatch.llm.labels import is_held_out
@@ -18,6 +18,7 @@ from casewatch.workspace import new_folder
 
 FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
+ROUND_TRIP_TOKENIZER = "byte_bpe_50k.json"
 
 # What `benchmark_contamination` returns, in DuckDB's SQL and without any filtering of candidates.
 BENCHMARK_CONTAMINATION_SQL = r"""
@@ -170,6 +171,18 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document through a lexicon of the corpus's frequent words, and decode its ids again."""
+    docs, tokenizer_file = table(spark, data_dir), tokenizer_path(ROUND_TRIP_TOKENIZER)
+    encoded = bpe.encode_texts(docs, bpe.compile_lexicon(docs, tokenizer_file))
+    return bpe.decode_ids(encoded.select("doc_id", "token_ids"), tokenizer_file).select(
+        "doc_id",
+        _count("token_ids").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
