@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A label and one wording of it. A key phrase is also reported at every place where it stands word for word."""
+    """A label and one wording of it. A key phrase is also reported at every place where it stands word for word.
+
+    `required` lists the phrases of the text, such as a name and a version, that must be found unchanged.
+    """
 
     label: str
     text: str
     is_key_phrase: bool = False
+    required: tuple[str, ...] = ()
 
 
 KEY_PHRASES = [
@@ -20,15 +24,21 @@ KEY_PHRASES = [
 # Short statements and identifiers, by label.
 _NAMES = {
     "mit": ["SPDX-License-Identifier: MIT", "The MIT License (MIT)", "under the terms of the MIT License"],
+    "apache-1.1": ["SPDX-License-Identifier: Apache-1.1", "Apache Software License, Version 1.1"],
     "apache-2": ["SPDX-License-Identifier: Apache-2.0", "Apache License 2.0", "Apache 2.0 License"],
     "bsd-2-clause": ["SPDX-License-Identifier: BSD-2-Clause", "BSD 2-Clause License"],
     "bsd-3-clause": ["SPDX-License-Identifier: BSD-3-Clause", "BSD 3-Clause License"],
     "isc": ["SPDX-License-Identifier: ISC", "under the ISC License"],
+    "gpl-1": ["SPDX-License-Identifier: GPL-1.0", "GNU General Public License, version 1"],
     "gpl-2": ["SPDX-License-Identifier: GPL-2.0", "GNU General Public License, version 2", "GNU GPL v2"],
     "gpl-3": ["SPDX-License-Identifier: GPL-3.0", "GNU General Public License, version 3", "GNU GPL v3"],
+    "lgpl-2": ["SPDX-License-Identifier: LGPL-2.0", "GNU Library General Public License, version 2"],
     "lgpl-2.1": ["SPDX-License-Identifier: LGPL-2.1", "GNU Lesser General Public License, version 2.1"],
     "lgpl-3": ["SPDX-License-Identifier: LGPL-3.0", "GNU Lesser General Public License, version 3"],
     "agpl-3": ["SPDX-License-Identifier: AGPL-3.0", "GNU Affero General Public License, version 3"],
+    "gfdl-1.2": ["SPDX-License-Identifier: GFDL-1.2", "GNU Free Documentation License, Version 1.2"],
+    "gfdl-1.3": ["SPDX-License-Identifier: GFDL-1.3", "GNU Free Documentation License, Version 1.3"],
+    "mpl-1.1": ["SPDX-License-Identifier: MPL-1.1", "Mozilla Public License Version 1.1"],
     "mpl-2": ["SPDX-License-Identifier: MPL-2.0", "Mozilla Public License Version 2.0"],
     "cc-by": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0", "Creative Commons Attribution 3.0"],
     "cc-by-sa": ["CC BY-SA", "Creative Commons Attribution-ShareAlike"],
@@ -45,9 +55,21 @@ _NAMES = {
     ],
 }
 
-_GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}
-    Public License as published by the Free Software Foundation, either version {version} of the License, or
-    (at your option) any later version."""
+# The GNU licences share one notice, which allows later versions or names just one.
+_GNU_LICENSES = [
+    ("gpl-1", "GNU General Public License", "version 1"),
+    ("gpl-2", "GNU General Public License", "version 2"),
+    ("gpl-3", "GNU General Public License", "version 3"),
+    ("lgpl-2", "GNU Library General Public License", "version 2"),
+    ("lgpl-2", "GNU Lesser General Public License", "version 2"),
+    ("lgpl-2.1", "GNU Library General Public License", "version 2.1"),
+    ("lgpl-2.1", "GNU Lesser General Public License", "version 2.1"),
+    ("lgpl-3", "GNU Lesser General Public License", "version 3"),
+    ("agpl-3", "GNU Affero General Public License", "version 3"),
+]
+_GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the {} as published by
+    the Free Software Foundation, {}."""
+_GNU_VERSIONS = ["either {} of the License, or (at your option) any later version", "{}"]
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met: Redistributions of source code must retain the above copyright
     notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the
@@ -70,11 +92,8 @@ _NOTICES = {
         permission.""",
     "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "gpl-2": _GNU_NOTICE.format(kind="General", version="2"),
-    "gpl-3": _GNU_NOTICE.format(kind="General", version="3"),
-    "lgpl-2.1": _GNU_NOTICE.format(kind="Lesser General", version="2.1"),
-    "lgpl-3": _GNU_NOTICE.format(kind="Lesser General", version="3"),
-    "agpl-3": _GNU_NOTICE.format(kind="Affero General", version="3"),
+    "mpl-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+        may not use this file except in compliance with the License. You may obtain a copy of the License at""",
     "mpl-2": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at""",
     "unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
@@ -82,8 +101,21 @@ _NOTICES = {
         binary, for any purpose, commercial or non-commercial, and by any means.""",
 }
 
+# What tells each of these notices from those of other licences that are worded alike.
+_REQUIRED = {
+    "apache-2": ("Apache License", "Version 2.0"),
+    "bsd-3-clause": ("endorse or promote",),
+    "mpl-1.1": ("Mozilla Public License", "Version 1.1"),
+    "mpl-2": ("Mozilla Public License", "2.0"),
+}
+
 TEMPLATES = (
     *KEY_PHRASES,
     *(Template(label, name) for label, names in _NAMES.items() for name in names),
-    *(Template(label, notice) for label, notice in _NOTICES.items()),
+    *(Template(label, notice, required=_REQUIRED.get(label, ())) for label, notice in _NOTICES.items()),
+    *(
+        Template(label, _GNU_NOTICE.format(name, choice.format(version)), required=(name, version))
+        for label, name, version in _GNU_LICENSES
+        for choice in _GNU_VERSIONS
+    ),
 )

@@ -2,11 +2,16 @@
 
 A text is streamed once through the suffix automaton of all templates. Its long matches are chained, in the
 order of the template and across short gaps, and a chain that covers enough of its template is a finding.
+
+Related licences share most of their wording. So a word weighs more the fewer licences use it, every word in a gap
+is charged for, and a chain must hold a template's name and version unchanged.
 """
 
+import math
 import string
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +24,11 @@ from casewatch.llm.texts import of_each_text, once_per_worker, with_fields
 MIN_MATCH_WORDS = 3
 MAX_GAP_WORDS = 12
 MIN_COVERAGE = 0.7
+# The weight of a word that all licences use, and the charge for each word of a text that lies in a gap.
+COMMON_WEIGHT = 100
+GAP_COST = 50
+# Between overlapping chains, each is charged this share of the weight that it leaves uncovered.
+UNCOVERED_SHARE = 0.25
 # A shorter template is a name, in which every word matters.
 MIN_WORDS_FOR_GAPS = 16
 
@@ -36,13 +46,12 @@ _FINDINGS = pa.struct(
 )
 
 
-class _Chain(NamedTuple):
-    """Matches with one template that reach from `start` to `end` of the text, and up to `template_end`."""
+class _Match(NamedTuple):
+    """So many words from `start` of a text on that equal those from `template_start` of a template on."""
 
-    end: int
-    template_end: int
     start: int
-    n_covered: int
+    template_start: int
+    size: int
 
 
 def find_licenses(
@@ -52,9 +61,9 @@ def find_licenses(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased; places count
     words from 0, end exclusive. `key_phrases` has every exact occurrence of a key phrase. `licenses` has the
-    chains that cover `min_coverage` of a template; where two overlap, the one with more matched words stays,
-    then the shorter template. A null text has no words. Every row stays, repeated or not, and columns with
-    the three names are replaced.
+    chains that cover `min_coverage` of a template's weight; where two overlap, the weightier and more complete
+    one stays. A null text has no words, and a very long one is read whole. Every row stays, repeated or not,
+    an empty table gives none, and columns with the three names are replaced.
     """
     finder = once_per_worker(docs.sparkSession, _Finder, [tuple(template) for template in templates], min_coverage)
     return with_fields(docs, of_each_text(lambda text: finder().find(text), _FINDINGS))
@@ -64,55 +73,91 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_FOLDING).split()
 
 
+def word_weights(templates: Sequence[Template]) -> dict[bytes, int]:
+    """The weight of each word of the templates, which rises with the logarithm of its rarity among their labels."""
+    uses = {(word, template.label) for template in templates for word in _words(template.text.encode())}
+    n_labels, counts = len({template.label for template in templates}), Counter(word for word, _ in uses)
+    return {word: round(COMMON_WEIGHT * (1 + math.log(n_labels / count))) for word, count in counts.items()}
+
+
+class _Wording:
+    """A template's words with their weights, and the phrases among them that a chain must hold unchanged."""
+
+    def __init__(self, template: Template, weights: dict[bytes, int], min_coverage: float):
+        self.template, self.words = template, _words(template.text.encode())
+        self._weights = [weights[word] for word in self.words]
+        self.total = sum(self._weights)
+        self._needed = min_coverage * self.total
+        phrases = template.required if len(self.words) >= MIN_WORDS_FOR_GAPS else [template.text]
+        spans = [self._span_of(_words(phrase.encode())) for phrase in phrases]
+        self._joined = {at for span in spans for at in span[1:]}
+        is_required = (any(at in span for span in spans) for at in range(len(self.words)))
+        self._n_required = list(accumulate(is_required, initial=0))
+
+    def chains(self, matches: list[_Match]) -> Iterator[tuple[int, int, int]]:
+        """(weight, start, end) of the best chain up to each matched word, if it is a finding.
+
+        Matches may overlap, so a chain can leave one and enter the next at any word. Of equal chains the shortest wins.
+        """
+        if sum(sum(self._weights[first : first + size]) for _, first, size in matches) < self._needed:
+            return
+        pairs = sorted((start + step, first + step) for start, first, size in matches for step in range(size))
+        recent, n_required = deque(), self._n_required
+        for at, own in pairs:
+            while recent and at - recent[0][0] - 1 > MAX_GAP_WORDS:
+                recent.popleft()
+            ways = [] if n_required[own] else [(0, at)]
+            for last, last_own, weight, start in recent:
+                skips_nothing_required = last_own < own and n_required[last_own + 1] == n_required[own]
+                if last < at and skips_nothing_required and (last + 1 == at or own not in self._joined):
+                    ways.append((weight - GAP_COST * (at - last - 1), start))
+            if ways:
+                weight, start = max(ways)
+                recent.append((at, own, weight := weight + self._weights[own], start))
+                if weight >= self._needed and n_required[own + 1] == n_required[-1]:
+                    yield weight, start, at + 1
+
+    def _span_of(self, phrase: list[bytes]) -> range:
+        for first in range(len(self.words) - len(phrase) + 1):
+            if self.words[first : first + len(phrase)] == phrase:
+                return range(first, first + len(phrase))
+        raise ValueError(f"A template of {self.template.label} lacks a phrase that it requires.")
+
+
 class _Finder:
     def __init__(self, templates: list[tuple], min_coverage: float):
-        self._templates = [Template(*template) for template in templates]
-        wordings = [_words(template.text.encode()) for template in self._templates]
-        self._sizes = [len(words) for words in wordings]
-        self._needed = [size * min_coverage if size >= MIN_WORDS_FOR_GAPS else size for size in self._sizes]
-        self._min_match = max(1, min([MIN_MATCH_WORDS, *self._sizes]))
-        self._automaton = SuffixAutomaton(wordings)
+        named = [Template(*template) for template in templates]
+        weights = word_weights(named)
+        self._wordings = [_Wording(template, weights, min_coverage) for template in named]
+        self._min_match = max(1, min([MIN_MATCH_WORDS, *(len(wording.words) for wording in self._wordings)]))
+        self._automaton = SuffixAutomaton([wording.words for wording in self._wordings])
 
     def find(self, text: bytes) -> tuple[int, list[tuple], list[tuple]]:
         words = _words(text)
         phrases, candidates = [], []
         for number, matches in self._maximal_matches(words).items():
-            (label, _, is_key_phrase), size = self._templates[number], self._sizes[number]
-            if is_key_phrase:
-                phrases.extend((label, match.start, match.end) for match in matches if match.n_covered == size)
-            for chain in _chains(matches):
-                if chain.n_covered >= self._needed[number]:
-                    candidates.append((-chain.n_covered, size, label, chain.start, chain.end))
+            wording = self._wordings[number]
+            label = wording.template.label
+            if wording.template.is_key_phrase:
+                phrases.extend((label, start, start + size) for start, _, size in matches if size == len(wording.words))
+            for weight, start, end in wording.chains(matches):
+                merit = weight - UNCOVERED_SHARE * (wording.total - weight)
+                candidates.append((-merit, label, start, end, weight / wording.total))
         licenses, taken = [], bytearray(len(words))
-        for negated_cover, size, label, start, end in sorted(candidates):
+        for _, label, start, end, coverage in sorted(candidates):
             if not any(taken[start:end]):
                 taken[start:end] = b"\1" * (end - start)
-                licenses.append((label, start, end, -negated_cover / size))
+                licenses.append((label, start, end, coverage))
         return len(words), *(sorted(found, key=lambda each: each[1]) for found in (phrases, licenses))
 
-    def _maximal_matches(self, words: list[bytes]) -> dict[int, list[_Chain]]:
-        """By template, the long matches that cannot be extended, as chains of one link."""
-        longest = {}
+    def _maximal_matches(self, words: list[bytes]) -> dict[int, list[_Match]]:
+        """By template, the long matches that cannot be extended."""
+        sizes = {}
         for end, state, length in self._automaton.matching_statistics(words):
             if length >= self._min_match:
                 for (number, template_end), size in self._automaton.occurrences(state, length, self._min_match).items():
-                    longest[number, end - size, template_end - size] = _Chain(end, template_end, end - size, size)
+                    sizes[number, end - size, template_end - size] = size
         matches = defaultdict(list)
-        for (number, *_), match in longest.items():
-            matches[number].append(match)
+        for (number, *starts), size in sizes.items():
+            matches[number].append(_Match(*starts, size))
         return matches
-
-
-def _chains(matches: list[_Chain]) -> Iterator[_Chain]:
-    """For each match, the chain that ends in it and covers most of the template."""
-    recent: deque[_Chain] = deque()
-    for match in sorted(matches, key=lambda each: each.start):
-        while recent and recent[0].end < match.start - MAX_GAP_WORDS:
-            recent.popleft()
-        best = match
-        for chain in recent:
-            gained = min(match.n_covered, match.end - chain.end, match.template_end - chain.template_end)
-            if gained > 0 and match.start - chain.end <= MAX_GAP_WORDS and chain.n_covered + gained > best.n_covered:
-                best = match._replace(start=chain.start, n_covered=chain.n_covered + gained)
-        recent.append(best)
-        yield best

@@ -1,8 +1,8 @@
 import random
 import re
 
-from casewatch.llm import queries
-from casewatch.llm.license_templates import TEMPLATES
+from casewatch.llm import licenses, queries
+from casewatch.llm.license_templates import TEMPLATES, Template
 from casewatch.llm.licenses import find_licenses
 from casewatch.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import documents, in_any_order, prose, with_clashes
@@ -49,6 +49,59 @@ def test_every_template_is_told_from_its_relatives(spark):
         assert row.licenses == [(template.label, 7, row.n_words - 5, 1.0)]
 
 
+def test_notices_that_differ_only_in_name_or_version_get_their_own_label_or_none(spark):
+    gnu = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU {}
+        Public License as published by the Free Software Foundation; {}. It is distributed without any warranty."""
+    later = "either version {}, or (at your option) any later version"
+    terms = """(the "License"); you may not use this file except in compliance with the License. You may obtain a copy
+        of the License at example.org"""
+    notices = {
+        gnu.format("Library General", later.format("2 of the License")): ["lgpl-2"],
+        gnu.format("Lesser General", later.format("2.1 of the License")): ["lgpl-2.1"],
+        gnu.format("General", later.format("1")): ["gpl-1"],
+        gnu.format("General", "version 3 of the License"): ["gpl-3"],
+        gnu.format("General", "version 3"): ["gpl-3"],
+        gnu.format("General", "either version 3 of the License"): ["gpl-3"],
+        gnu.format("General", later.format("4 of the License")): [],
+        gnu.format("Imaginary General", later.format("2 of the License")): [],
+        f"The contents of this file are subject to the Mozilla Public License Version 1.1 {terms}": ["mpl-1.1"],
+        f"The contents of this file are subject to the Imaginary Public License Version 1.1 {terms}": [],
+        f"Licensed under the Imaginary License, Version 2.0 {terms}": [],
+    }
+    found = find_licenses(documents(spark, list(enumerate(notices)))).collect()
+    assert {row.text: [each.label for each in row.licenses] for row in found} == notices
+
+
+def test_the_best_chain_is_the_best_of_all_alignments(monkeypatch):
+    monkeypatch.setattr(licenses, "MIN_WORDS_FOR_GAPS", 0)
+    monkeypatch.setattr(licenses, "MAX_GAP_WORDS", 2)
+    generator, n_found = random.Random(5), 0
+
+    def alignments(pairs: list[tuple], chain: tuple = ()):
+        yield chain
+        for at, own in pairs:
+            if not chain or 0 < at - chain[-1][0] <= 3 and own > chain[-1][1]:
+                yield from alignments(pairs, (*chain, (at, own)))
+
+    for _ in range(400):
+        wording = "".join(generator.choices("abcde", k=10))
+        phrase = wording[(first := generator.randrange(9)) : first + generator.randrange(3)]
+        text = "".join(generator.choice([letter] * 14 + ["", "x", f"{letter}a", f"{letter}xxx"]) for letter in wording)
+        templates = [Template("own", " ".join(wording), required=(" ".join(phrase),)), Template("other", "a y b y c")]
+        weights = [licenses.word_weights(templates)[letter.encode()] for letter in wording]
+        seeds = [(at, own) for at in range(len(text)) for own in range(8) if text[at : at + 3] == wording[own:][:3]]
+        required, totals = range(wording.index(phrase), wording.index(phrase) + len(phrase)), [0]
+        for chain in alignments(sorted({(at + step, own + step) for at, own in seeds for step in range(3)})):
+            held = [at - own for at, own in chain if own in required]
+            if chain and len(held) == len(required) and len(set(held)) <= 1:
+                n_in_gaps = chain[-1][0] - chain[0][0] + 1 - len(chain)
+                totals.append(sum(weights[own] for _, own in chain) - licenses.GAP_COST * n_in_gaps)
+        *_, found = licenses._Finder(templates, 0.01).find(" ".join(text).encode())
+        assert max((coverage for *_, coverage in found), default=0) == max(totals) / sum(weights)
+        n_found += 0 < max(totals) < sum(weights)
+    assert n_found > 200
+
+
 def test_edits_are_bridged_but_fragments_and_distant_parts_are_not(spark):
     words = max((each.text for each in TEMPLATES if each.label == "mit"), key=len).split()
     texts = [
