@@ -5,8 +5,9 @@ common. A document that contains the window has all of them, so the necessary pr
 Documents are joined on these prefix tokens. The token's place in its window then fixes where the window would
 have to start and end, and the candidates that fit their document are verified word for word.
 
-Everything runs in Spark's own functions, and document words are shuffled only if the benchmark is too large
-to broadcast.
+Everything runs in Spark's own functions. Windows that are light enough are broadcast, and no word is shuffled.
+Otherwise only the places and tokens that pass a Bloom filter are, with common tokens salted, and words are cut
+out afterwards for the candidates alone.
 """
 
 import string
@@ -14,8 +15,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.llm.key_filter import KeyFilter, without_keys
 from casewatch.llm.texts import document_key, text, unused_name, with_fields
-from casewatch.workspace import broadcast_if_small, materialize
+from casewatch.workspace import materialize
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
@@ -34,8 +36,8 @@ def benchmark_overlap(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A window is
     `window_words` consecutive words of a `benchmark` row (item_id, text), or all of them if it has fewer.
     A word is hit if it lies in an occurrence of a window. An item without words matches nothing, and one
-    without an id hits words but is not listed. A null text has no words, repeated rows get the same result,
-    either table may be empty, and columns with the four names are replaced.
+    without an id hits words but is not listed. A null text has no words and a very long one is searched whole.
+    Repeated rows get the same result, either table may be empty, and columns with the four names are replaced.
     """
     key, found, n_words = unused_name(), unused_name(), unused_name()
     overlaps = _overlaps(docs, benchmark, window_words).select("key", F.struct("n_hit", "item_ids")).toDF(key, found)
@@ -58,8 +60,8 @@ def drop_contaminated(
     key = unused_name()
     overlaps = _overlaps(docs, benchmark, window_words)
     contaminated = overlaps.where(_is_contaminated(F.col("n_hit"), F.col("n_words"), words_per_hit))
-    keys = broadcast_if_small(materialize(contaminated.select(F.col("key").alias(key))))
-    return docs.withColumn(key, document_key()).join(keys, key, "left_anti").drop(key)
+    keys = materialize(contaminated.select(F.col("key").alias(key)))
+    return without_keys(docs.withColumn(key, document_key()), keys).drop(key)
 
 
 def _is_contaminated(n_hit: Column, n_words: Column, words_per_hit: int) -> Column:
@@ -76,73 +78,107 @@ def _count_words() -> Column:
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """key, n_words, n_hit and item_ids of the documents in which some window occurs."""
+    texts = docs.select(document_key().alias("key"), "text")
     windows = materialize(_windows(benchmark, window_words))
-    widths = [width for (width,) in windows.select("width").distinct().collect()] or [SHINGLE_WORDS]
-    shingles = _document_shingles(docs, widths, window_words)
+    widths = [width for (width,) in windows.select(_width()).distinct().collect()] or [SHINGLE_WORDS]
+    shingles = _document_shingles(texts, widths)
     prefixes = materialize(_prefixes(windows, shingles))
+    found = _find_in_place(shingles, prefixes) if _is_light(prefixes) else _find_by_shuffle(texts, shingles, prefixes)
 
-    # Joining on the bare tokens first keeps all but the candidates out of a shuffle with a large benchmark.
-    candidates = shingles.join(_tokens(prefixes), "token").join(_broadcast_if_light(prefixes), "token")
-    length, start = F.size("window"), F.col("position") - F.col("offset")
-    bounded = candidates.where((length <= F.col("n_words")) & start.between(0, F.col("n_words") - length))
-    # The optimizer may test this before the bounds, so the slice must be valid for any candidate.
-    in_context = F.slice("context", F.greatest(start - F.col("context_start"), F.lit(0)) + 1, length)
-    occurrences = bounded.where(in_context == F.col("window"))
-
-    span = F.struct(start.alias("start"), (start + length).alias("end"))
-    return occurrences.groupBy("key", "n_words").agg(
+    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
+    return found.groupBy("key", "n_words").agg(
         _n_covered(F.array_sort(F.collect_set(span))).alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        F.array_sort(F.collect_set("item_id")).alias("item_ids"),
     )
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct `window`, the item_ids that have it, and the `width` of its shingles."""
+    """Each distinct pair of a `window` and the item_id that has it."""
     items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words")).where(F.size("words") > 0)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1))))
-    windows = items.withColumn("start", starts).withColumn("window", F.slice("words", F.col("start"), window_words))
-    distinct = windows.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
-    return distinct.withColumn("width", F.least(F.size("window"), F.lit(SHINGLE_WORDS)))
+    window = F.slice("words", F.col("start"), window_words).alias("window")
+    return items.withColumn("start", starts).select(window, "item_id").distinct()
+
+
+def _width() -> Column:
+    """The number of words in each shingle of a `window`."""
+    return F.least(F.size("window"), F.lit(SHINGLE_WORDS))
 
 
 def _shingle(words: str, position: str, width: Column) -> Column:
     return F.xxhash64(*(F.when(width > step, F.get(words, F.col(position) + step)) for step in range(SHINGLE_WORDS)))
 
 
-def _document_shingles(docs: DataFrame, widths: list[int], window_words: int) -> DataFrame:
-    """The `token` of every shingle, with the words around it. Spark cuts those out only for rows that need them."""
-    split = docs.select(document_key().alias("key"), _words().alias("words"))
-    placed = split.select("*", F.posexplode_outer("words").alias("position", "word"))
-    tokens = F.explode(F.array(*(_shingle("words", "position", F.lit(width)) for width in widths)))
-    context_start = F.greatest(F.col("position") - window_words + 1, F.lit(0))
-    return placed.withColumn("token", tokens).select(
-        "key",
-        F.size("words").cast("long").alias("n_words"),
-        "position",
-        "token",
-        context_start.alias("context_start"),
-        F.slice("words", context_start + 1, 2 * window_words - 1).alias("context"),
-    )
+def _with_words(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("words", _words()).withColumn("n_words", F.size("words").cast("long")).drop("text")
+
+
+def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """The `position` and `token` of every shingle. Within a stage, Spark passes on `words` without copying them."""
+    placed = _with_words(texts).select("*", F.posexplode_outer("words").alias("position", "word")).drop("word")
+    tokens = F.array(*(_shingle("words", "position", F.lit(width)) for width in widths))
+    return placed.withColumn("token", F.explode(tokens))
 
 
 def _prefixes(windows: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Add to each window the `token` of its shingle that is rarest in the corpus, and that shingle's `offset`."""
-    placed = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("window") - F.col("width"))))
-    members = placed.withColumn("token", _shingle("window", "offset", F.col("width")))
-    frequencies = materialize(shingles.select("token").join(_tokens(members), "token").groupBy("token").count())
-    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "token", "offset")).alias("rarest")
-    chosen = members.join(frequencies, "token", "left").groupBy("window").agg(rarest)
-    return chosen.join(windows, "window").select("window", "item_ids", "rarest.token", "rarest.offset")
+    """Add to each window the `token` and `offset` of its shingle that is rarest in the corpus, and that `count`.
+
+    A window with a shingle that no document has cannot occur, and is left out.
+    """
+    offsets = F.explode(F.sequence(F.lit(0), F.size("window") - _width()))
+    members = windows.select("window").distinct().withColumn("offset", offsets)
+    members = members.withColumn("token", _shingle("window", "offset", _width()))
+    known = KeyFilter(materialize(members.select("token").distinct()))
+    frequencies = materialize(known.suspects(shingles.select("token"), "token").groupBy("token").count())
+    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token", "offset")).alias("rarest")
+    chosen = members.join(frequencies, "token", "left").groupBy("window").agg(rarest).select("window", "rarest.*")
+    return windows.join(materialize(chosen.where("count > 0")), "window")
+
+
+def _is_light(rows: DataFrame) -> bool:
+    """Words have no fixed width, so these rows are weighed and not counted."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _placements(prefixes: DataFrame, *others: str) -> DataFrame:
+    """Each distinct place that a token has in windows of some `length`. There are few per token."""
+    return prefixes.select("token", "offset", F.size("window").alias("length"), *others).distinct()
+
+
+def _within_bounds(joined: DataFrame) -> DataFrame:
+    """Add the `start` of each candidate, and keep those that fit into their document."""
+    started = joined.withColumn("start", F.col("position") - F.col("offset"))
+    return started.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
+
+
+def _cut_out(candidates: DataFrame) -> DataFrame:
+    # The optimizer may compute this before the bounds are tested, so the slice must be valid for any candidate.
+    return candidates.withColumn("window", F.expr("slice(words, greatest(start, 0) + 1, length)")).drop("words")
+
+
+def _find_in_place(shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
+    candidates = _within_bounds(shingles.join(F.broadcast(_placements(prefixes)), "token"))
+    return _cut_out(candidates).join(F.broadcast(prefixes.select("window", "item_id")), "window")
 
 
-def _tokens(rows: DataFrame) -> DataFrame:
-    return _broadcast_if_light(materialize(rows.select("token").distinct()))
+def _find_by_shuffle(texts: DataFrame, shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """A token gets one salt for each partition's share of all uses that it has, so fewer than that have several."""
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tokens = materialize(prefixes.select("token", "count").distinct())
+    n_salts = F.ceil(F.col("count") * n_partitions / tokens.agg(F.sum("count")).first()[0])
+    salted = prefixes.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
 
+    places = KeyFilter(tokens.select("token")).suspects(shingles.drop("words"), "token")
+    places = places.join(F.broadcast(tokens.where(n_salts > 1)), "token", "left")
+    places = places.withColumn("salt", F.coalesce(F.pmod(F.xxhash64("key", "position"), n_salts), F.lit(0)))
+    candidates = _within_bounds(places.join(_placements(salted, "salt").hint("merge"), ["token", "salt"]))
+    wanted = materialize(candidates.groupBy("key").agg(F.expr("collect_set((start, length, salt)) AS spans")))
 
-def _broadcast_if_light(rows: DataFrame) -> DataFrame:
-    """Words and lists of items have no fixed width, so these rows are weighed and not counted."""
-    n_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    suspects = KeyFilter(wanted.select("key")).suspects(texts, "key")
+    revisited = suspects.join(wanted.hint("broadcast" if _is_light(wanted) else "merge"), "key")
+    excerpts = _cut_out(_with_words(revisited).select("key", "words", "n_words", F.inline("spans")))
+    likely = KeyFilter(prefixes.select("window")).suspects(excerpts, "window")
+    return likely.join(salted.select("window", "salt", "item_id").hint("merge"), ["window", "salt"])
 
 
 def _n_covered(sorted_spans: Column) -> Column:

@@ -1,7 +1,10 @@
 """Small corpora for the tests. Every text here is made up."""
 
 import hashlib
+import io
 import random
+import re
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,3 +72,11 @@ def in_any_order(rows) -> list[tuple]:
 def sha256(text: str) -> str:
     """The digest of a text's UTF-8, in hex."""
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle in the plan of `rows` carries."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue(), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

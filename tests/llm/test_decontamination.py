@@ -5,7 +5,8 @@ import pytest
 
 from casewatch.llm import decontamination, queries
 from casewatch.llm.decontamination import benchmark_overlap, drop_contaminated
-from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, with_clashes
+from casewatch.workspace import materialize
+from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, shuffled_columns, with_clashes
 
 ITEM = " ".join(f"w{number}" for number in range(20))
 ITEMS = [
@@ -64,6 +65,23 @@ def test_overlaps_equal_those_of_trying_every_window_everywhere(spark, benchmark
     assert in_any_order(rows) == in_any_order(plain_overlap(*row) for row in ROWS)
 
 
+def test_a_heavy_benchmark_shuffles_no_words_before_the_candidates_are_known(spark, benchmark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    rows = [(number, f"{prose(number, 30)} {'two words' * (number % 3 == 0)}") for number in range(100, 400)]
+    found = benchmark_overlap(documents(spark, rows), benchmark).where("n_hit = 2")
+    assert sorted(row.doc_id for row in found.collect()) == list(range(102, 400, 3))
+
+    [counts] = (table for table in stored[:3] if table.columns == ["token", "count"])
+    [wanted] = (table for table in stored if "spans" in table.columns)
+    with_tokens = [names for table in (counts, wanted) for names in shuffled_columns(table) if "token" in names]
+    assert set().union(*with_tokens) == {"key", "n_words", "position", "token", "salt", "count", "offset", "length"}
+    # Only the candidates are read again, and their one common token was spread over all partitions.
+    assert wanted.count() == 100
+    assert wanted.selectExpr("explode(spans.salt)").distinct().count() == 8
+
+
 def test_a_twentieth_of_the_words_is_enough_to_be_dropped(spark, benchmark):
     docs = with_clashes(documents(spark, ROWS))
     kept = drop_contaminated(docs, benchmark)
