@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm.anchors import link_close_fingerprints
+from casewatch.llm.key_filter import with_keys, without_keys
 from casewatch.llm.texts import document_key, of_each_text, unused_name
 from casewatch.operators.graphs import connected_components
 from casewatch.workspace import materialize
@@ -37,7 +38,8 @@ def near_duplicate_groups(
 
     A group holds all documents joined by a chain of fingerprints that differ in at most `max_distance`
     bits, so null, empty and blank texts are one group. component_id is null only if no member has an id.
-    Repeated rows each give a row, an empty table gives none, and other columns are ignored.
+    A very long text is hashed whole, a block of shingles at a time. Repeated rows each give a row, an empty
+    table gives none, and other columns are ignored.
     """
     members = _members(docs, shingle_words, max_distance)
     # Both sides are stored tables, so adaptive execution can split the partition of a huge group.
@@ -51,13 +53,19 @@ def drop_near_duplicates(
     """Keep one row of each of the `near_duplicate_groups`, with all of its columns.
 
     It is the row with the smallest doc_id, a null id coming last. A repeated row is kept once, and a hash of
-    the text decides between rows of one id.
+    the text decides between rows of one id. Rows that stand alone pass without being shuffled.
     """
-    key = unused_name()
-    first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias(key)
-    keepers = _members(docs, shingle_words, max_distance).groupBy("group").agg(first).select(key)
-    distinct_rows = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct_rows.join(keepers.hint("merge"), key, "left_semi").drop(key)
+    key, members = unused_name(), materialize(_members(docs, shingle_words, max_distance).drop("fingerprint"))
+    first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("first")
+    crowds = materialize(members.groupBy("group").agg(first, F.count("*").alias("size")).where("size > 1"))
+    copies = members.join(crowds.hint("merge"), "group").groupBy("key", F.expr("key = first AS stays")).count()
+    affected = materialize(copies.where("NOT stays OR count > 1").withColumnRenamed("key", key))
+
+    keyed, repeated = docs.withColumn(key, document_key()), affected.where("stays").select(key)
+    kept = without_keys(keyed, affected.select(key))
+    if not repeated.isEmpty():
+        kept = kept.unionByName(with_keys(keyed, repeated).dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

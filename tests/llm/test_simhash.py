@@ -5,10 +5,11 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from casewatch import workspace
 from casewatch.llm import queries
 from casewatch.llm.anchors import link_close_fingerprints
 from casewatch.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpora import documents, in_any_order, prose, with_clashes
+from tests.llm.corpora import documents, in_any_order, prose, shuffled_columns, with_clashes
 
 MASK = 2**64 - 1
 
@@ -68,7 +69,9 @@ def test_a_crowded_anchor_is_tiled_without_losing_links_or_emitting_all_pairs(sp
     assert len(links) <= 8 * 600
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_one_row_of_each_group_stays(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     text = prose(1, 3000)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (8, None), (9, ""), (None, prose(2, 50))]
     docs = with_clashes(documents(spark, rows))
@@ -77,6 +80,13 @@ def test_one_row_of_each_group_stays(spark):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order([rows[1], rows[4], rows[6]])
 
 
+def test_texts_are_not_shuffled_to_drop_their_copies(spark, sample_data):
+    docs = queries.table(spark, str(sample_data / "sf0.001"))
+    kept = drop_near_duplicates(docs)
+    assert shuffled_columns(kept) == []
+    assert 0 < kept.count() < docs.count()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
