@@ -35,12 +35,16 @@ class Packing:
     certificates: DataFrame
 
     def sequences(self) -> DataFrame:
-        """Each sequence: its pieces' doc_ids and offsets in order, and their token_ids joined."""
-        parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
-        joined = F.unhex(F.array_join(F.transform("parts.token_ids", lambda ids: F.hex(ids)), "")).alias("token_ids")
-        grouped = self.pieces.groupBy("sequence_id").agg(parts)
-        lists = F.expr("parts.doc_id AS doc_ids"), F.expr("parts.offset AS offsets")
-        return grouped.select("sequence_id", *lists, joined)
+        """The `join_pieces` of this packing."""
+        return join_pieces(self.pieces)
+
+
+def join_pieces(placed: DataFrame) -> DataFrame:
+    """Each sequence of packed pieces: its pieces' doc_ids and offsets in order, and their token_ids joined."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
+    joined = F.unhex(F.array_join(F.transform("parts.token_ids", lambda ids: F.hex(ids)), "")).alias("token_ids")
+    lists = F.expr("parts.doc_id AS doc_ids"), F.expr("parts.offset AS offsets")
+    return placed.groupBy("sequence_id").agg(parts).select("sequence_id", *lists, joined)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rule-based quality filtering, by how far a text's distributions lie from those of its corpus's languages."""
+"""Rule-based quality filtering, by how far a text's distributions lie from the reference of its language."""
 
 import math
 from collections import Counter
@@ -6,23 +6,29 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from casewatch.llm.language_references import References
 from casewatch.llm.text_profile import CharacterClasses, profile
-from casewatch.llm.texts import of_each_text, once_per_worker, text, text_bytes, with_fields
-from casewatch.workspace import broadcast_if_small, materialize
-
-COMMON_WORDS = 20
-# A language gets a reference from so many documents on, however large the rest of the corpus is.
-MIN_LANGUAGE_DOCS = 10
-# From so many documents on, a reference also counts for texts that are marked as a better attested language.
-# A handful of junk under a `lang` of its own would otherwise excuse such junk in every language.
-TRUSTED_LANGUAGE_DOCS = 1000
-
-# Weights are integers, so that their sums do not depend on the order of rows.
-_FULL_WEIGHT = 1_000_000
+from casewatch.llm.texts import once_per_worker, text_bytes, unused_name, with_fields
+
+# The commonest words of English, German, French, Spanish, Italian, Portuguese and Dutch.
+FUNCTION_WORDS = frozenset(
+    """
+    the of and to a in is that for it as was with be by on are this from at
+    der die und den von zu das mit sich des auf für ist im dem nicht ein eine
+    de la le et les en un du une que est pour qui dans par pas au sur
+    el y los se del las por con no una su para al
+    di e il che per è non della
+    o do da em um os não uma com
+    van het een dat op te zijn voor
+    """.split()
+)
+# A reference takes about a kilobyte.
+MAX_BROADCAST_LANGUAGES = 20_000
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _DISTANCES = ("char_distance", "word_distance")
 _MEASURES = pa.struct([*((name, pa.int64()) for name in _COUNTS), *((name, pa.float64()) for name in _DISTANCES)])
@@ -32,7 +38,8 @@ _MEASURES = pa.struct([*((name, pa.int64()) for name in _COUNTS), *((name, pa.fl
 class Rules:
     """A text fails the base rules if it is short or mostly repeats itself, and the method if a distance is too large.
 
-    Each distance is judged only from a minimum length on, below which a histogram says too little.
+    Each distance is judged only from a minimum length on, below which a histogram says too little. `function_words`
+    may stand in for the common words that a text lacks, so that prose with a wrong `lang` is not taken for junk.
     """
 
     min_words: int = 50
@@ -41,167 +48,77 @@ class Rules:
     max_word_distance: float = 0.3
     min_chars_for_distance: int = 200
     min_words_for_distance: int = 100
+    function_words: frozenset[str] = FUNCTION_WORDS
 
 
-@dataclass(frozen=True)
-class Reference:
-    """A language's typical share of each character class, and the share of each of its most common words.
-
-    `n_docs` is the evidence for them: the language's documents, with families of near copies weighted down.
-    """
-
-    class_shares: list[float]
-    word_shares: dict[bytes, float]
-    n_docs: float
-
-
-def learn_references(docs: DataFrame, n_common_words: int = COMMON_WORDS) -> dict[str, Reference]:
-    """The reference of each `lang` with at least `MIN_LANGUAGE_DOCS` documents, from all of its documents.
-
-    Class shares are medians over documents, so junk does not shift them. Words keep their case and punctuation.
-    A family of near copies weighs no more than the least that a language needs, so it cannot become the norm.
-    """
-    split = docs.where(F.col("lang").isNotNull()).select("lang", "text", _words().alias("words"))
-    split = split.withColumn("family", _family())
-    shares = _class_shares(docs.sparkSession).alias("shares")
-    described = materialize(split.select("lang", "family", F.size("words").alias("n_words"), shares)).dropna()
-
-    n_docs = F.col("count")
-    languages = broadcast_if_small(materialize(described.groupBy("lang").count().where(n_docs >= MIN_LANGUAGE_DOCS)))
-    families = described.groupBy("lang", "family").count()
-    crowds = broadcast_if_small(materialize(families.where(n_docs > MIN_LANGUAGE_DOCS)))
-
-    def weighed(rows: DataFrame) -> DataFrame:
-        weight = F.coalesce(F.ceil(_FULL_WEIGHT * MIN_LANGUAGE_DOCS / n_docs), F.lit(_FULL_WEIGHT))
-        attested = rows.join(languages, "lang", "left_semi")
-        return attested.join(crowds, ["lang", "family"], "left").withColumn("weight", weight)
-
-    summaries = _typical_shares(weighed(described)).join(_common_words(weighed(split), n_common_words), "lang", "left")
-    return {
-        lang: Reference(shares, {word.encode(): count / n_words for word, count in words or []}, weight / _FULL_WEIGHT)
-        for lang, shares, n_words, weight, words in sorted(summaries.collect())
-    }
-
-
-def apply_quality_rules(docs: DataFrame, references: dict[str, Reference], rules: Rules = Rules()) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, references: References, rules: Rules = Rules()) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, the two distances, base_failed and kept.
 
-    char_distance and word_distance are Jensen-Shannon distances (0 to 1) from the nearest reference, after
-    taking off what chance gives a text of that length. A text is held against its own language, those that are
-    attested at least as well, and all with `TRUSTED_LANGUAGE_DOCS`, so a wrong `lang` does no harm to a text in
-    one of these. The distances are null below their minimum length or without references. Only the base rules
-    apply to a `lang` that has no reference; a null `lang` is held against all references.
+    char_distance and word_distance are Jensen-Shannon distances (0 to 1) from the reference of the text's `lang`,
+    after taking off what chance gives a text of that length. A null or unknown `lang` has the pooled reference, and
+    no text is ever held against another language. A distance is null only below its minimum length, or if the
+    references were learned from no text at all.
 
-    A null or empty text has counts of zero and fails the base rules. Every row stays, repeated or not, and
-    columns with the added names are replaced.
+    A null or empty text has counts of zero and fails the base rules, and a very long one is measured whole. Every
+    row stays, repeated or not, an empty table gives none, and columns with the added names are replaced.
     """
-    plain = [asdict(reference) | {"lang": lang} for lang, reference in references.items()]
-    ruler = once_per_worker(docs.sparkSession, _Ruler, plain, asdict(rules))
+    ruler = once_per_worker(docs.sparkSession, _Ruler, asdict(rules))
+    pooled, lang, reference = references.pooled, unused_name(), unused_name()
 
-    def measure(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        return pa.array([ruler().measure(value.as_py(), lang.as_py()) for value, lang in zip(texts, langs)], _MEASURES)
+    def measure(texts: pa.Array, langs: pa.Array, own_references: pa.Array) -> pa.Array:
+        names = langs.to_pylist()
+        norms = {name: own_references[at].as_py() or pooled for name, at in dict(zip(names, range(len(names)))).items()}
+        return pa.array([ruler().measure(text.as_py(), norms[name]) for text, name in zip(texts, names)], _MEASURES)
 
+    languages = references.languages.select("lang", F.struct("class_shares", "word_shares")).toDF(lang, reference)
+    is_small = languages.count() <= MAX_BROADCAST_LANGUAGES
+    joined = docs.join(languages.hint("broadcast" if is_small else "merge"), F.expr(f"string(lang) = {lang}"), "left")
     # Spark would otherwise run the function a second time for a filter on its result.
     measures = F.arrow_udf(measure, from_arrow_type(_MEASURES)).asNondeterministic()
-    measured = with_fields(docs, measures(text_bytes(), F.col("lang")))
+    measured = with_fields(joined, measures(text_bytes(), lang, reference)).drop(lang, reference)
 
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     is_far = (F.col("char_distance") > rules.max_char_distance) | (F.col("word_distance") > rules.max_word_distance)
-    diverges = F.coalesce(is_far & (F.col("lang").isNull() | F.col("lang").isin(list(references))), F.lit(False))
-    return measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~diverges})
+    return measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~is_far.eqNullSafe(True)})
 
 
 def jensen_shannon(shares: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """The divergence in bits between the distributions in each row of the two arrays."""
+    """The divergence in bits between the distributions along the last axis of the two arrays."""
     both = np.stack(np.broadcast_arrays(shares, references))
     ratios = np.divide(2 * both, both.sum(axis=0), out=np.ones_like(both), where=both > 0)
-    return (both * np.log2(ratios)).sum(axis=(0, 2)) / 2
-
-
-def _words() -> Column:
-    return F.regexp_extract_all(text(), F.lit(r"\S+"), 0)
-
-
-def _family() -> Column:
-    """The least hash of the pairs of `words`, which copies and most near copies share."""
-    return F.array_min(F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1))))
-
-
-def _class_shares(spark: SparkSession) -> Column:
-    """A text's share of each character class. Rounding bounds the state of a median over them."""
-    classes = once_per_worker(spark, CharacterClasses)
-
-    def shares(value: bytes) -> list[float]:
-        counts = classes()(value)
-        return (counts / max(counts.sum(), 1)).round(3).tolist()
-
-    return of_each_text(shares, pa.list_(pa.float64()))
-
-
-def _typical_shares(described: DataFrame) -> DataFrame:
-    """Each language's median class shares, its number of words and its number of documents, all weighted."""
-    by_class = described.select("*", F.posexplode("shares")).groupBy("lang", "pos")
-    totals = F.expr("sum(n_words * weight) AS n_words"), F.expr("sum(weight) AS weight")
-    medians = by_class.agg(F.percentile("col", 0.5, F.col("weight")).alias("median"), *totals)
-    shares = F.array_sort(F.collect_list(F.struct("pos", "median")))["median"]
-    return medians.groupBy("lang").agg(shares, F.max("n_words"), F.max("weight"))
-
-
-def _common_words(split: DataFrame, n_common_words: int) -> DataFrame:
-    # A plain `explode` would make Spark split each text once more, to test whether it has any word.
-    words = split.withColumn("word", F.explode_outer("words"))
-    totals = words.groupBy("lang", "word").agg(F.expr("sum(IF(word IS NULL, 0, weight)) AS count")).where("count > 0")
-    # Each task passes on only its own best words of a language, so a large language is no burden here.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = totals.withColumn("rank", rank).where(F.col("rank") <= n_common_words)
-    return top.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("word", "count"))))
+    return (both * np.log2(ratios)).sum(axis=(0, -1)) / 2
 
 
 class _Ruler:
-    """The references as matrices, one row per language. The last column of the word matrix is all other words."""
-
-    def __init__(self, references: list[dict], rules: dict):
+    def __init__(self, rules: dict):
         self._rules, self._classes = Rules(**rules), CharacterClasses()
-        # With the best attested first, a language's texts are held against the first so many rows.
-        references = sorted(references, key=lambda each: -each["n_docs"])
-        order = np.array([-min(each["n_docs"], TRUSTED_LANGUAGE_DOCS) for each in references])
-        self._n_rows = {each["lang"]: n for each, n in zip(references, np.searchsorted(order, order, "right"))}
-        self._class_shares = np.array([np.add(each["class_shares"], 1e-9) for each in references])
-        self._class_shares /= self._class_shares.sum(axis=-1, keepdims=True)
-        vocabulary = {word for each in references for word in each["word_shares"]}
-        self._numbers = {word: number for number, word in enumerate(sorted(vocabulary), 1)}
-        width = max((len(each["word_shares"]) for each in references), default=0) + 1
-        self._columns, self._word_shares = np.zeros((len(references), width), int), np.zeros((len(references), width))
-        for row, each in enumerate(references):
-            for column, (word, share) in enumerate(each["word_shares"].items()):
-                self._columns[row, column], self._word_shares[row, column] = self._numbers[word], share
-        self._word_shares[:, -1] = np.maximum(1 - self._word_shares.sum(axis=1), 0)
-
-    def measure(self, value: bytes, lang: str | None) -> tuple:
+        self._function_words = {word.encode() for word in self._rules.function_words}
+
+    def measure(self, value: bytes, reference: dict | None) -> tuple:
         found = profile(value)
         counts = len(found.words), found.word_chars, found.n_symbols, found.n_dup_lines, found.n_repeat_words
-        if not len(self._class_shares):
+        if reference is None:
             return *counts, None, None
-        rows = slice(self._n_rows.get(lang))
-        return *counts, self._char_distance(value, rows), self._word_distance(found.words, rows)
+        return *counts, self._char_distance(value, reference), self._word_distance(found.words, reference)
 
-    def _char_distance(self, value: bytes, rows: slice) -> float | None:
+    def _char_distance(self, value: bytes, reference: dict) -> float | None:
         counts = self._classes(value)
-        if (n_chars := int(counts.sum())) < max(self._rules.min_chars_for_distance, 1):
-            return None
-        return _nearest(counts, n_chars, self._class_shares[rows])
+        is_enough = counts.sum() >= max(self._rules.min_chars_for_distance, 1)
+        return _distance(counts, np.array(reference["class_shares"])) if is_enough else None
 
-    def _word_distance(self, words: list[bytes], rows: slice) -> float | None:
+    def _word_distance(self, words: list[bytes], reference: dict) -> float | None:
+        """The histogram has a bar for each common word, and a last one for all other words."""
         if len(words) < max(self._rules.min_words_for_distance, 1):
             return None
-        seen, by_number = Counter(filter(None, map(self._numbers.get, words))), np.zeros(len(self._numbers) + 1)
-        by_number[list(seen)] = list(seen.values())
-        counts = by_number[self._columns[rows]]
-        counts[:, -1] = len(words) - counts.sum(axis=1)
-        return _nearest(counts, len(words), self._word_shares[rows])
+        seen, common = Counter(words), reference["word_shares"]
+        shares = np.array([entry["share"] for entry in common])
+        counts = np.array([seen.pop(entry["word"].encode(), 0) for entry in common], float)
+        if (n_lacking := len(words) * shares.sum() - counts.sum()) > 0:
+            counts += min(n_lacking, sum(map(seen.get, seen.keys() & self._function_words))) * shares / shares.sum()
+        return _distance(np.append(counts, len(words) - counts.sum()), np.append(shares, 1 - shares.sum()))
 
 
-def _nearest(counts: np.ndarray, total: int, references: np.ndarray) -> float:
-    by_chance = (references.shape[1] - 1) / (8 * math.log(2) * total)
-    return math.sqrt(max(jensen_shannon(counts / total, references).min() - by_chance, 0))
+def _distance(counts: np.ndarray, shares: np.ndarray) -> float:
+    by_chance = (len(shares) - 1) / (8 * math.log(2) * counts.sum())
+    return math.sqrt(max(jensen_shannon(counts.clip(0) / counts.sum(), shares.clip(0)) - by_chance, 0))

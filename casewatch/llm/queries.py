@@ -10,6 +10,7 @@ from casewatch.llm import bpe, packing, quality_rules, secret_scan, simhash, tok
 from casewatch.llm.decontamination import benchmark_overlap
 from casewatch.llm.encoding import tokenizer_path
 from casewatch.llm.labels import is_held_out
+from casewatch.llm.language_references import learn_references
 from casewatch.llm.licenses import find_licenses
 from casewatch.llm.site_quality import score_quality
 from casewatch.llm.substring_dedup import remove_repeated_substrings
@@ -82,13 +83,13 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and report each document as it is read back from them."""
     folder = new_folder(spark, "token-files")
     token_files.write_token_files(table(spark, data_dir), folder, tokenizer_path(FILE_TOKENIZER), FILE_END_ID)
-    return _with_checksum(token_files.read_token_files(spark, folder))
+    return _with_checksum(token_files.read_token_files(spark, folder)).drop("token_ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from the corpus's language references, and whether it is kept."""
     docs = table(spark, data_dir)
-    judged = quality_rules.apply_quality_rules(docs, quality_rules.learn_references(docs))
+    judged = quality_rules.apply_quality_rules(docs, learn_references(docs))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "char_distance", "word_distance")
 
@@ -113,13 +114,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return packing_plan(table(spark, data_dir))
+    return packing.pack(checked_pieces(table(spark, data_dir)).drop("token_ids")).pieces
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack documents, keeping a checksum of each piece's ids."""
-    pieces = packing.cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)
-    return packing.pack(_with_checksum(pieces)).pieces
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """Tokenize documents and cut them for packing, with a checksum beside each piece's ids."""
+    return _with_checksum(packing.cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,4 +188,4 @@ def _count(values: Column | str) -> Column:
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return rows.withColumn("ids_crc32", F.crc32("token_ids"))

@@ -1,14 +1,62 @@
+"""The junk here is made up for the test."""
+
+import math
 import re
+import statistics
+import unicodedata
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from casewatch.llm import queries
-from casewatch.llm.quality_rules import apply_quality_rules, jensen_shannon, learn_references
+from casewatch.llm import language_references, quality_rules, queries
+from casewatch.llm.language_references import learn_references
+from casewatch.llm.quality_rules import apply_quality_rules, jensen_shannon
 from tests.llm.corpora import FUNCTION_WORDS, documents, in_any_order, prose, with_clashes
 
 CLEAN = [(number, prose(number, 200)) for number in range(30)]
+KEYWORDS = [word for word in prose(99, 600).split() if word not in FUNCTION_WORDS]
+JUNK = {"keywords": " ".join(KEYWORDS), "bars": prose(98, 60).replace(" ", " | "), "capitals": prose(97, 60).upper()}
+GERMAN = dict(zip(FUNCTION_WORDS, "der die und den von zu das mit".split()))
+UNLISTED = dict(zip(FUNCTION_WORDS, "ja ei se että hän oli kun niin".split()))
+
+
+def translated(text: str, function_words: dict[str, str]) -> str:
+    return " ".join(function_words.get(word, word) for word in text.split())
+
+
+def in_languages(spark, rows: list[tuple]):
+    """A table of (lang, text) rows, numbered from 0."""
+    return documents(spark, [(at, text) for at, (_, text) in enumerate(rows)], lang=[lang for lang, _ in rows])
+
+
+def verdicts(docs, references) -> list[bool]:
+    return [row.kept for row in sorted(apply_quality_rules(docs, references).select("doc_id", "kept").collect())]
+
+
+def plain_classes(text: str) -> np.ndarray:
+    """The counts of the seven classes, for the characters that these tests use."""
+    places = {"Ll": 0, "Lu": 1, "Nd": 3, "Zs": 4, "Po": 5, "Sm": 6}
+    return np.bincount([places[unicodedata.category(character)] for character in text], minlength=7)
+
+
+def plain_medians(texts: list[str]) -> np.ndarray:
+    shares = [(plain_classes(text) / len(text)).round(3) for text in texts]
+    medians = np.array([statistics.median(column) + 1e-9 for column in zip(*shares)])
+    return medians / medians.sum()
+
+
+def commonest(amounts: dict[str, float]) -> dict[str, float]:
+    return {word: amounts[word] for word in sorted(amounts, key=lambda word: (-amounts[word], word))[:20]}
+
+
+def plain_distance(counts: list[float], reference: list[float]) -> float:
+    def entropy(shares) -> float:
+        return -sum(share * math.log2(share) for share in shares if share > 0)
+
+    own = [count / sum(counts) for count in counts]
+    divergence = entropy((a + b) / 2 for a, b in zip(own, reference)) - (entropy(own) + entropy(reference)) / 2
+    return math.sqrt(max(divergence - (len(own) - 1) / (8 * math.log(2) * sum(counts)), 0))
 
 
 def plain_counts(doc_id: int | None, text: str | None) -> tuple:
@@ -43,26 +91,69 @@ def test_divergence_runs_from_nothing_to_one_bit():
 
 
 def test_a_reference_has_the_exact_shares_of_the_commonest_words(references):
-    counts = Counter(word for _, text in CLEAN for word in text.encode().split())
-    top = sorted(counts, key=lambda word: (-counts[word], word))[:20]
-    assert references["en"].word_shares == {word: counts[word] / counts.total() for word in top}
-
-
-def test_junk_diverges_unless_it_is_too_short_to_tell_or_has_no_reference(spark, references):
-    keywords = [word for word in prose(99, 600).split() if word not in FUNCTION_WORDS]
-    cases = [
-        (prose(99, 300), "en", True),
-        (prose(99, 300), None, True),
-        (prose(99, 60).upper(), "en", False),
-        (prose(99, 60).replace(" ", " | "), None, False),
-        (" ".join(keywords), "en", False),
-        (" ".join(keywords[:99]), "en", True),
-        (" ".join(keywords), "rare", True),
-    ]
-    docs = documents(spark, [(at, case[0]) for at, case in enumerate(cases)], lang=[case[1] for case in cases])
-    judged = apply_quality_rules(docs, references).orderBy("doc_id").collect()
-    assert [row.kept for row in judged] == [case[2] for case in cases]
-    assert judged[5].word_distance is None
+    counts = Counter(word for _, text in CLEAN for word in text.split())
+    expected = {word: count / counts.total() for word, count in commonest(counts).items()}
+    assert dict(references.languages.first().word_shares) == pytest.approx(expected, rel=1e-12)
+
+
+def test_distances_and_verdicts_equal_a_plain_computation(spark, monkeypatch):
+    rows = [("en", text) for _, text in CLEAN] + [("de", translated(prose(n, 150), GERMAN)) for n in range(40, 46)]
+    rows += [(lang, text) for lang in ("en", "de", "junk", None) for text in (*JUNK.values(), prose(50, 120), "Short.")]
+    rows += [("one", JUNK["capitals"]), ("en", translated(prose(51, 300), GERMAN)), ("brief", prose(52, 45))]
+    docs = in_languages(spark, rows)
+    split = docs.withColumn("words", language_references._words()).where("size(words) >= 50")
+    n_families = Counter(lang for lang, _ in set(split.select("lang", language_references._family()).collect()))
+
+    texts = {lang: [text for own, text in rows if own == lang and len(text.split()) >= 50] for lang in n_families}
+    counts = {lang: Counter(" ".join(own).split()) for lang, own in texts.items()}
+    n_words = sum(map(Counter.total, counts.values()))
+    pooled = commonest(sum((Counter(commonest(own)) for own in counts.values()), Counter()))
+    expected = []
+    for lang, text in rows:
+        classes, shares = plain_medians(sum(texts.values(), [])), {word: n / n_words for word, n in pooled.items()}
+        if lang and lang in texts:
+            trust, own = (n_families[lang] - 1) / (n_families[lang] + 1), commonest(counts[lang])
+            classes = trust * plain_medians(texts[lang]) + (1 - trust) * classes
+            own = {word: trust * (n / counts[lang].total()) for word, n in own.items()}
+            shares = commonest({word: own.get(word, 0) + (1 - trust) * shares.get(word, 0) for word in own | shares})
+        words, total = text.split(), sum(shares.values())
+        n_lacking = max(total * len(words) - sum(word in shares for word in words), 0)
+        n_filled = min(n_lacking, sum(word in quality_rules.FUNCTION_WORDS - shares.keys() for word in words))
+        bars = [words.count(word) + n_filled * share / total for word, share in shares.items()]
+        by_word = plain_distance([*bars, len(words) - sum(bars)], [*shares.values(), 1 - total])
+        by_char = plain_distance(plain_classes(text), classes) if len(text) >= 200 else None
+        by_word = by_word if len(words) >= 100 else None
+        expected += [by_char, by_word, len(words) >= 50 and (by_char or 0) <= 0.2 and (by_word or 0) <= 0.3]
+
+    learned = learn_references(docs)
+    for limit in (0, 100):
+        monkeypatch.setattr(quality_rules, "MAX_BROADCAST_LANGUAGES", limit)
+        judged = apply_quality_rules(docs, learned).select("doc_id", "char_distance", "word_distance", "kept")
+        assert [value for row in sorted(judged.collect()) for value in row[1:]] == pytest.approx(expected, abs=1e-6)
+
+
+def test_junk_diverges_under_any_lang_unless_it_is_too_short_to_tell(spark, references):
+    cases = {
+        ("en", prose(99, 300)): True,
+        (None, prose(99, 300)): True,
+        ("en", translated(prose(99, 300), GERMAN)): True,
+        ("en", JUNK["capitals"]): False,
+        (None, JUNK["bars"]): False,
+        ("en", JUNK["keywords"]): False,
+        ("rare", JUNK["keywords"]): False,
+        ("en", " ".join(KEYWORDS[:99])): True,
+    }
+    assert verdicts(in_languages(spark, list(cases)), references) == list(cases.values())
+
+
+def test_the_same_junk_is_rejected_in_languages_of_any_size(spark):
+    clean, junk = [("en", prose(seed, 100)) for seed in range(2000, 2100)], []
+    for size in (1, 9, 10, 1000):
+        for name, text in JUNK.items():
+            clean += [(f"{name} among {size}", prose(seed, 100)) for seed in range(1, size)]
+            junk += [(f"{name} among {size}", text), *[(f"only {name} {size}", text)] * size]
+    docs = in_languages(spark, clean + junk)
+    assert verdicts(docs, learn_references(docs)) == [True] * len(clean) + [False] * len(junk)
 
 
 def test_a_flood_of_near_copies_does_not_become_the_norm(spark):
@@ -72,32 +163,29 @@ def test_a_flood_of_near_copies_does_not_become_the_norm(spark):
     assert {row.doc_id for row in judged.where("kept").collect()} == set(range(30))
 
 
-def test_a_small_language_keeps_its_verdicts_when_other_rows_are_added(spark):
-    # The junk is made up for the test.
-    keywords = " ".join(word for word in prose(99, 600).split() if word not in FUNCTION_WORDS)
-    junk = [keywords, prose(98, 60).replace(" ", " | "), *[prose(97, 60).upper()] * 35]
-    rows = CLEAN + list(enumerate(junk, 100))
-    small = documents(spark, rows, lang=["small"] * len(rows))
-    others = spark.range(1000, 81_000).selectExpr("id", "concat('word ', id)", "concat('l', id % 1100)", "'web'")
-    alone, among_others = learn_references(small), learn_references(small.union(others))
-    for found in (alone, among_others):
-        assert {row.doc_id for row in apply_quality_rules(small, found).where("kept").collect()} == set(range(30))
-    assert among_others["small"] == alone["small"]
-    assert len(among_others) == 1101
+def test_a_small_language_keeps_its_verdicts_among_a_thousand_others(spark):
+    texts = [translated(text, UNLISTED) for _, text in CLEAN] + [*JUNK.values(), *[JUNK["capitals"]] * 34]
+    small = [("small", text) for text in texts]
+    others = [(f"l{number % 1100}", prose(number, 50)) for number in range(3300)]
+    for corpus in (small, small + others):
+        found = learn_references(in_languages(spark, corpus))
+        assert verdicts(in_languages(spark, small), found) == [True] * 30 + [False] * 37
+    assert (found.languages.count(), len(found.pooled["word_shares"])) == (1101, 20)
 
 
-def test_a_small_language_of_junk_excuses_no_other_junk_and_a_wrong_lang_does_no_harm(spark):
-    # The junk is made up for the test.
-    junk = [(number, prose(number, 200).upper()) for number in range(100, 112)]
-    found = learn_references(documents(spark, CLEAN + junk, lang=["en"] * len(CLEAN) + ["junk"] * len(junk)))
-    probes = documents(spark, [(0, prose(99, 300).upper()), (1, prose(99, 300))], lang=["en", "junk"])
-    assert [row.kept for row in apply_quality_rules(probes, found).orderBy("doc_id").collect()] == [False, True]
+@pytest.mark.parametrize("n_junk", [12, 1000])
+def test_a_language_of_junk_excuses_no_junk_in_another(spark, n_junk):
+    junk = [("junk", prose(number, 60).upper()) for number in range(100, 100 + n_junk)]
+    found = learn_references(in_languages(spark, [("en", text) for _, text in CLEAN] + junk))
+    probes = in_languages(spark, [("en", prose(99, 300).upper()), ("en", prose(99, 300))])
+    assert verdicts(probes, found) == [False, True]
 
 
 def test_without_documents_there_are_no_references_and_only_base_rules(spark):
-    assert learn_references(documents(spark, [])) == {}
-    assert apply_quality_rules(documents(spark, []), {}).collect() == []
-    assert apply_quality_rules(documents(spark, CLEAN[:1]), {}).first().kept
+    nothing = learn_references(documents(spark, []))
+    assert (nothing.languages.count(), nothing.pooled) == (0, None)
+    assert verdicts(documents(spark, []), nothing) == []
+    assert verdicts(documents(spark, CLEAN[:1]), nothing) == [True]
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, corpus_dir):
