@@ -10,7 +10,7 @@ A stage that is given no rows returns none.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.llm import queries
+from casewatch.llm import packing, queries
 from casewatch.llm.decontamination import drop_contaminated
 from casewatch.llm.secret_scan import redact_secrets
 from casewatch.llm.simhash import drop_near_duplicates
@@ -18,6 +18,8 @@ from casewatch.llm.toxicity import drop_toxic
 from casewatch.llm.toxicity_training import learn_toxicity
 from casewatch.workspace import new_folder
 
+SEQUENCES_FOLDER = "sequences"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the training labels calls abusive."""
@@ -40,8 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return queries.packing_plan(docs)
+    """Tokenize the documents and give each piece, with its token ids, a place in a training sequence."""
+    return packing.pack(queries.checked_pieces(docs)).pieces
 
 
 STAGES = [
@@ -53,10 +55,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder and read by the next."""
-    docs, folder = queries.table(spark, sf_dir), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, and return the packed pieces with their places, token ids and checksums.
+
+    Each stage's result is stored as Parquet under its name in `output`, by default a new folder in the shared one,
+    and is read by the next. `SEQUENCES_FOLDER` there has the finished training sequences, one to a row.
+    """
+    docs, folder = queries.table(spark, sf_dir), output or new_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+    packing.join_pieces(docs).write.parquet(f"{folder}/{SEQUENCES_FOLDER}")
     return docs
