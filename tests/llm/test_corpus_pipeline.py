@@ -1,3 +1,5 @@
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,17 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
     assert sum(row.piece == 0 for row in kept["packing"]) == len(kept["secrets"])
 
 
+def test_the_stored_sequences_hold_every_piece_with_its_checksum(spark, tmp_path):
+    pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, ODD_ROWS + PLANTED), f"{tmp_path}/out").collect()
+    stored = spark.read.parquet(f"{tmp_path}/out/{corpus_pipeline.SEQUENCES_FOLDER}")
+    sequences = {row.sequence_id: row for row in stored.collect()}
+    assert sum(len(row.token_ids) for row in sequences.values()) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        sequence = sequences[piece.sequence_id]
+        assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
+        assert zlib.crc32(sequence.token_ids[4 * piece.offset : 4 * (piece.offset + piece.length)]) == piece.ids_crc32
+
+
 @pytest.mark.parametrize("rows", [[], PLANTED[:1]])
 def test_a_run_in_which_nothing_is_left_ends_empty(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).collect() == []
