@@ -1,7 +1,9 @@
 """Tests of whether a string could have been drawn at random from its alphabet, as Spark expressions."""
 
+import json
+import math
 import operator
-from functools import reduce
+from functools import cache, partial, reduce
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -21,6 +23,22 @@ ALPHABETS = {
     "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
     "base64-url": "-_" + digits + ascii_uppercase + ascii_lowercase,
 }
+# A long token is read so many characters at a time, which bounds the memory of its tests.
+CHUNK_CHARS = 4096
+
+# How names, paths and phrases run: for each style, the percentage of each class of characters after each class.
+_CLASSES = (ascii_lowercase, ascii_uppercase, digits, "+/-_")
+STYLES = {
+    "camelCase": ((78, 16, 5, 1), (88, 8, 3, 1), (12, 45, 41, 2), (25, 55, 17, 3)),
+    "lower_case": ((76, 2, 6, 16), (70, 20, 5, 5), (12, 2, 45, 41), (82, 5, 10, 3)),
+    "UPPER_CASE": ((20, 70, 5, 5), (2, 76, 6, 16), (2, 12, 45, 41), (5, 82, 10, 3)),
+}
+# The letters a to z in a thousand of English. Names are fond of rare letters, most of all at the start of a word,
+# so each count is raised. Within a word, a letter is damped after one of its own sort.
+_PER_THOUSAND = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
+_RAISE_WITHIN, _RAISE_AT_START = 6, 60
+_VOWELS = "aeiouAEIOU"
+_VOWEL_AFTER_VOWEL, _CONSONANT_AFTER_CONSONANT = 0.3, 0.5
 
 # The scale and coefficients of the normal tail in Abramowitz and Stegun, formula 26.2.17.
 _TAIL_SCALE = 0.2316419
@@ -35,48 +53,103 @@ def encoding(token: Column) -> Column:
 
 
 def battery(token: Column, encoding_name: Column) -> Column:
-    """The p-values `uniformity`, `runs` and `serial` of a token of two or more characters, were it random.
+    """The p-values of a token of two or more characters, were it random.
 
     - uniformity: Pearson's chi-squared over the alphabet, which finds characters that recur too often;
     - runs: the number of switches between the alphabet's lower and upper half;
-    - serial: the correlation between each character's place in the alphabet and the next one's.
+    - serial: the correlation between each character's place in the alphabet and the next one's;
+    - class_runs: how much likelier its runs of cases, digits, vowels and consonants are in a name than by chance.
+      By Markov's inequality, the inverse of that ratio is a p-value at any length. The best of the `STYLES` counts.
     """
-    alphabets = F.create_map(*(F.lit(part) for pair in ALPHABETS.items() for part in pair))
-
-    def with_alphabet(alphabet: Column) -> Column:
-        size = F.length(alphabet)
-        centred = F.transform(F.split(token, ""), lambda character: F.instr(alphabet, character) - (size + 1) / 2)
-        return let(centred, lambda values: _p_values(token, alphabet, values))
-
-    return let(F.try_element_at(alphabets, encoding_name), with_alphabet)
+    models = json.dumps({name: _model(alphabet) for name, alphabet in ALPHABETS.items()})
+    shape = "map<string, struct<alphabet: string, rows: array<int>, log_ratios: array<array<double>>>>"
+    model = F.try_element_at(F.from_json(F.lit(models), shape), encoding_name)
+    return let(model, lambda own: let(_neighbour_sums(token, own), partial(_p_values, token, own["alphabet"])))
 
 
 def combined_p(tests: Column) -> Column:
-    """One p-value for a battery. The two tests of order overlap, so Bonferroni's rule joins them before Fisher's."""
+    """One p-value for a battery. Tests that overlap are joined by Bonferroni's rule, independent ones by Fisher's."""
     order = F.least(2 * tests["runs"], 2 * tests["serial"], F.lit(1.0))
-    return let(F.greatest(tests["uniformity"] * order, F.lit(_SMALLEST_P)), lambda both: both * (1 - F.log(both)))
+    general = let(F.greatest(tests["uniformity"] * order, F.lit(_SMALLEST_P)), lambda both: both * (1 - F.log(both)))
+    return F.least(2 * general, 2 * F.greatest(tests["class_runs"], F.lit(_SMALLEST_P)), F.lit(1.0))
+
+
+def chances_in_names(previous: str, alphabet: str, style: str) -> list[float]:
+    """The chance of each character of an alphabet to follow `previous` in a name of one of the `STYLES`."""
+
+    def weight(character: str) -> float:
+        if not character.isalpha():
+            return 1.0
+        count = _PER_THOUSAND[ascii_lowercase.index(character.lower())]
+        if not previous.isalpha() or previous.islower() and character.isupper():
+            return count + _RAISE_AT_START
+        damping = _VOWEL_AFTER_VOWEL if character in _VOWELS else _CONSONANT_AFTER_CONSONANT
+        return (count + _RAISE_WITHIN) * (damping if (previous in _VOWELS) == (character in _VOWELS) else 1)
+
+    shares, totals = STYLES[style][_class_of(previous)], [sum(map(weight, members)) for members in _CLASSES]
+    chances = [shares[_class_of(each)] * weight(each) / totals[_class_of(each)] for each in alphabet]
+    return [chance / sum(chances) for chance in chances]
+
+
+def _class_of(character: str) -> int:
+    return next(number for number, members in enumerate(_CLASSES) if character in members)
+
+
+@cache
+def _model(alphabet: str) -> dict:
+    """By style, the log ratio of name to chance for each pair of neighbours. Characters that act alike share a row."""
+    sorts = [(_class_of(character), character in _VOWELS) for character in alphabet]
+    examples = dict(zip(sorts, alphabet))
+    chances = (sum((chances_in_names(each, alphabet, style) for each in examples.values()), []) for style in STYLES)
+    return {
+        "alphabet": alphabet,
+        "rows": [list(examples).index(sort) * len(alphabet) for sort in sorts],
+        "log_ratios": [[round(math.log(chance * len(alphabet)), 4) for chance in own] for own in chances],
+    }
+
+
+def _neighbour_sums(token: Column, model: Column) -> Column:
+    """Over all pairs of neighbours: the signs and values of their centred products, and each style's log ratio."""
+
+    def of_chunk(places: Column, middle: Column) -> Column:
+        def add_pair(sums: Column, at: Column) -> Column:
+            left, right = places[at - 1], places[at]
+            product, pair = (left - middle) * (right - middle), model["rows"][left] + right
+            terms = F.signum(product), product, *(model["log_ratios"][style][pair] for style in range(len(STYLES)))
+            return F.array(*(sums[number] + term for number, term in enumerate(terms)))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(places) - 1), zeros, add_pair)
+
+    def of_bytes(data: Column, alphabet: Column) -> Column:
+        def add_chunk(sums: Column, start: Column) -> Column:
+            # A slice of bytes, unlike one of a string, does not cost the length of all that lies before it.
+            characters = F.split(F.substring(data, start, CHUNK_CHARS + 1).cast("string"), "")
+            places = F.transform(characters, lambda character: F.instr(alphabet, character) - 1)
+            middle = (F.length(alphabet) - 1) / 2
+            return F.zip_with(sums, let(places, lambda own: let(middle, partial(of_chunk, own))), operator.add)
+
+        return F.aggregate(F.sequence(F.lit(1), F.length(data) - 1, F.lit(CHUNK_CHARS)), zeros, add_chunk)
 
+    zeros = F.lit([0.0] * (2 + len(STYLES)))
+    return let(token.cast("binary"), lambda data: let(model["alphabet"], partial(of_bytes, data)))
 
-def _p_values(token: Column, alphabet: Column, values: Column) -> Column:
-    n, size = F.size(values), F.length(alphabet)
 
-    def sum_over_neighbours(term) -> Column:
-        places = F.sequence(F.lit(1), n - 1)
-        return F.aggregate(places, F.lit(0.0), lambda total, at: total + term(values[at - 1], values[at]))
+def _p_values(token: Column, alphabet: Column, sums: Column) -> Column:
+    n, size = F.octet_length(token), F.length(alphabet)
 
     def add_square(total: Column, character: Column) -> Column:
-        return total + F.pow(n - F.length(F.replace(token, character)), 2)
+        return total + F.pow(n - F.octet_length(F.replace(token, character)), 2)
 
     chi_squared = F.aggregate(F.split(alphabet, ""), F.lit(0.0), add_square) * size / n - n
     # The cube root of a chi-squared variable is close to normal (Wilson and Hilferty 1931).
     variance = 2 / (9 * (size - 1))
     uniformity = (F.cbrt(chi_squared / (size - 1)) - 1 + variance) / F.sqrt(variance)
-    runs = sum_over_neighbours(lambda left, right: F.signum(left * right)) / F.sqrt(n - 1)
-    serial = sum_over_neighbours(operator.mul) / ((size * size - 1) / 12) / F.sqrt(n - 1)
+    runs, serial = sums[0] / F.sqrt(n - 1), sums[1] / ((size * size - 1) / 12) / F.sqrt(n - 1)
     return F.struct(
         let(uniformity, _normal_tail).alias("uniformity"),
         (2 * let(F.abs(runs), _normal_tail)).alias("runs"),
         (2 * let(F.abs(serial), _normal_tail)).alias("serial"),
+        F.least(len(STYLES) * F.exp(-F.array_max(F.slice(sums, 3, len(STYLES)))), F.lit(1.0)).alias("class_runs"),
     )
 
 

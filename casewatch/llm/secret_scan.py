@@ -1,7 +1,8 @@
 """Finding credentials in texts, by known patterns and by randomness, in Spark's own functions only.
 
 Any long token that mixes letters and digits may be a key. A battery of tests (`randomness`) gives each a
-p-value under the hypothesis that it is random. Identifiers, paths and placeholders fail; the rest are reported.
+p-value under the hypothesis that it is random. Names, paths and placeholders nearly always fail, since their
+letters and cases run as in words. The rest are reported.
 
 How small a p-value must be for a token to be dismissed is set by the Benjamini-Hochberg procedure over the
 whole corpus, separately for each encoding and band of lengths, because the tests have far more power on long
@@ -11,6 +12,7 @@ tokens. Of the tokens dismissed in a band, the expected share of truly random on
 import math
 import operator
 from collections import defaultdict
+from collections.abc import Callable
 from functools import partial
 from itertools import accumulate
 
@@ -33,37 +35,53 @@ MIN_TOKEN_CHARS = 20
 FALSE_DISCOVERY_RATE = 0.05
 PLACEHOLDER = "[SECRET]"
 
-_TOKEN = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_TOKEN_CHARS},}}"
+_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 # P-values are rounded up to a grid with so many levels for each factor of ten, which keeps the procedure valid.
 _LEVELS_PER_DECADE = 10
 _DEEPEST_LEVEL = 150
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, min_token_chars: int = MIN_TOKEN_CHARS
+) -> DataFrame:
     """Add `secrets`, an array of (kind, start, end) in code points, end exclusive, by start and then kind.
 
     Matches of one kind are leftmost and do not overlap; those of different kinds may. An `assign` span
     runs from the keyword to the end of the value. A random token inside a pattern's span is not listed again.
-    A null or empty text has none. Every row stays, repeated or not, and a column named `secrets` is replaced.
+    Tokens are tested from `min_token_chars` on. A lower minimum finds shorter keys, at the price of more false
+    alarms, since the tests lose power on short tokens.
+
+    A null or empty text has no secrets. Texts and tokens may be of any length, and need a few times their own size
+    in memory. Every row stays, repeated or not, an empty table gives none, and a column named `secrets` is replaced.
     """
-    cut_offs = _dismissal_levels(docs, false_discovery_rate)
-    return docs.withColumn("secrets", let(text(), lambda whole: _secrets(whole, cut_offs)))
+    return docs.withColumn("secrets", let(text(), _finder(docs, false_discovery_rate, min_token_chars)))
 
 
 def redact_secrets(
-    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, placeholder: str = PLACEHOLDER
+    docs: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    placeholder: str = PLACEHOLDER,
+    min_token_chars: int = MIN_TOKEN_CHARS,
 ) -> DataFrame:
     """Replace each stretch of overlapping or touching secrets in `text`. Other texts, null ones too, are unchanged.
 
     If there is an `n_chars` column, it is set to the new length of each changed text.
     """
-    cut_offs, clean = _dismissal_levels(docs, false_discovery_rate), unused_name()
-    masked = let(text(), lambda whole: let(_secrets(whole, cut_offs), partial(_redacted, whole, placeholder)))
+    find, clean = _finder(docs, false_discovery_rate, min_token_chars), unused_name()
+    masked = let(text(), lambda whole: let(find(whole), partial(_redacted, whole, placeholder)))
     changes = {"text": F.col(clean)} | ({"n_chars": F.length(clean)} if "n_chars" in docs.columns else {})
     updated = {name: F.coalesce(value, F.col(name)) for name, value in changes.items()}
     return docs.withColumn(clean, masked).withColumns(updated).drop(clean)
 
 
+def _finder(docs: DataFrame, rate: float, min_token_chars: int) -> Callable[[Column], Column]:
+    """The function that gives a text's secrets, with the cut-offs of this corpus."""
+    if min_token_chars < 2:
+        raise ValueError("A token needs at least two characters to be tested.")
+    token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{min_token_chars},}}"
+    return partial(_secrets, token=token, cut_offs=_dismissal_levels(docs, token, rate))
+
+
 def _redacted(whole: Column, placeholder: str, secrets: Column) -> Column:
     """The text without its secrets; null if it has none."""
 
@@ -87,7 +105,7 @@ def _redacted(whole: Column, placeholder: str, secrets: Column) -> Column:
     return F.when(F.size(secrets) > 0, cleaned)
 
 
-def _secrets(whole: Column, cut_offs: dict[str, int]) -> Column:
+def _secrets(whole: Column, token: str, cut_offs: dict[str, int]) -> Column:
     def has_long_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match["text"], PATTERNS["assign"], 2)) >= MIN_ASSIGNED_CHARS
 
@@ -108,7 +126,7 @@ def _secrets(whole: Column, cut_offs: dict[str, int]) -> Column:
 
         return let(running(spans["end"], F.greatest), is_news)
 
-    patterns = PATTERNS | {RANDOM: _TOKEN}
+    patterns = PATTERNS | {RANDOM: token}
     matches = {kind: _matches(whole, kind, rank, patterns[kind]) for rank, kind in enumerate(patterns)}
     matches["assign"] = F.filter(matches["assign"], has_long_value)
     matches[RANDOM] = F.filter(matches[RANDOM], looks_random)
@@ -143,16 +161,16 @@ def _verdict(token: Column) -> Column:
 
     # Words have no digits, and not the many changes of case that a key of letters alone has.
     is_mixed = token.rlike("[0-9]") & token.rlike("[A-Za-z]")
-    changes_case = F.regexp_count(token, F.lit("[a-z][A-Z]")) * 6 >= F.length(token)
+    changes_case = F.length(token) - F.length(F.regexp_replace(token, "[a-z][A-Z]", ".")) >= F.length(token) / 6
     return F.when(is_mixed | changes_case, let(randomness.encoding(token), judge))
 
 
-def _dismissal_levels(docs: DataFrame, rate: float) -> dict[str, int]:
+def _dismissal_levels(docs: DataFrame, token: str, rate: float) -> dict[str, int]:
     """For each band with any dismissal, the level from which tokens are dismissed.
 
-    What is collected is a histogram of at most 9 encodings by 54 lengths by 151 levels.
+    What is collected is a histogram of at most 9 encodings by 61 lengths by 151 levels.
     """
-    tokens = docs.select(F.explode(F.regexp_extract_all(text(), F.lit(_TOKEN), 0)).alias("token"))
+    tokens = docs.select(F.explode(F.regexp_extract_all(text(), F.lit(token), 0)).alias("token"))
     histogram = defaultdict(list)
     for verdict, count in tokens.groupBy(_verdict(F.col("token"))).count().collect():
         if verdict:

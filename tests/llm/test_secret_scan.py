@@ -1,15 +1,20 @@
 """Every credential here is made up for the test."""
 
+import base64
 import hashlib
+import math
 import random
 import re
-from collections import Counter
+import subprocess
+import sys
+from collections import Counter, defaultdict
+from pathlib import Path
 from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
 
-from casewatch.llm import queries, randomness
+from casewatch.llm import queries, randomness, secret_scan
 from casewatch.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, with_clashes
 
@@ -29,7 +34,44 @@ ORDINARY = [
     "the-best-restaurants-in-the-city-2024",
     "Donaudampfschifffahrtsgesellschaft",
     "12345678901234567890123",
+    "convertUtf8ToBase64String",
+    "AbstractOAuth2TokenProvider",
+    "Win32ProcessStartupInfo",
 ]
+NAME_WORDS = """
+    get set read write parse build create update check load query fetch merge verify default maximum buffer stream
+    client server request response handler factory config context manager index json http url max job key zip lock
+    cache queue thread pool size count offset window matrix pixel quick proxy block chunk async
+""".split()
+NUMBERED_WORDS = "utf8 base64 sha256 md5 x509 ipv6 int32 v2 oauth2 s3 h264 win32 log4j 2024 i18n float64".split()
+# It runs apart from the other tests, because the size of a JVM's heap is fixed at its start.
+HUGE_TOKEN_JOB = """
+import sys
+from casewatch.llm.secret_scan import redact_secrets
+from casewatch.session import build_session
+spark = build_session({"spark.master": "local[2]", "spark.driver.memory": "1800m"})
+print(redact_secrets(spark.read.text(sys.argv[1]).toDF("text")).first().text[:100])
+"""
+
+
+def ordinary_names(count: int, generator: random.Random) -> list[str]:
+    """Names and paths as programmers write them, each with a number in it."""
+    names = []
+    for number in range(count):
+        words = [*generator.sample(NAME_WORDS, 3), generator.choice(NUMBERED_WORDS)]
+        while len("".join(words)) < 20:
+            words.append(generator.choice(NAME_WORDS))
+        generator.shuffle(words)
+        titled = "".join(map(str.capitalize, words))
+        joined = [sign.join(words) for sign in "_-/"]
+        styles = [titled, titled[0].lower() + titled[1:], joined[0].upper(), *joined]
+        names.append(styles[number % len(styles)])
+    return names
+
+
+def flagged_among(spark, tokens: list[str], **settings) -> set[str]:
+    docs = documents(spark, list(enumerate(f"é {token}." for token in tokens)))
+    return {row.text[span.start : span.end] for row in find_secrets(docs, **settings).collect() for span in row.secrets}
 
 
 def plain_spans(text: str | None) -> list[tuple]:
@@ -51,31 +93,74 @@ def test_pattern_spans_equal_those_of_plain_regular_expressions(spark):
     )
 
 
-def test_the_battery_equals_its_formulas(spark):
-    alphabet = randomness.ALPHABETS["base62"]
-    values, n, tail = [alphabet.index(character) - 30.5 for character in KEY], len(KEY), NormalDist().cdf
-    chi_squared = sum((Counter(KEY)[character] - n / 62) ** 2 / (n / 62) for character in alphabet)
-    products = [left * right for left, right in zip(values, values[1:])]
-    n_switches = sum(product < 0 for product in products)
-    expected = (
-        tail((1 - 2 / 549 - (chi_squared / 61) ** (1 / 3)) / (2 / 549) ** 0.5),
-        2 * tail(-abs(n_switches - (n - 1) / 2) / ((n - 1) / 4) ** 0.5),
-        2 * tail(-abs(sum(products)) / ((62**2 - 1) / 12) / (n - 1) ** 0.5),
-    )
-    tests = spark.range(1).select(randomness.battery(F.lit(KEY), randomness.encoding(F.lit(KEY)))).first()[0]
-    assert tuple(tests) == pytest.approx(expected, abs=1e-6)
+@pytest.mark.parametrize("chunk_chars", [1, 9, 26, 4096])
+def test_the_battery_equals_its_formulas_however_a_token_is_cut(spark, monkeypatch, chunk_chars):
+    monkeypatch.setattr(randomness, "CHUNK_CHARS", chunk_chars)
+    alphabet, tail, token = randomness.ALPHABETS["base62"], NormalDist().cdf, F.col("token")
+    tokens = spark.createDataFrame([(KEY,), ("getUserAccountSettings2Handler",)], "token string")
+    for token, tests in tokens.select(token, randomness.battery(token, randomness.encoding(token))).collect():
+        values, n = [alphabet.index(character) - 30.5 for character in token], len(token)
+        chi_squared = sum((Counter(token)[character] - n / 62) ** 2 / (n / 62) for character in alphabet)
+        products = [left * right for left, right in zip(values, values[1:])]
+        n_switches = sum(product < 0 for product in products)
+        expected = (
+            tail((1 - 2 / 549 - (chi_squared / 61) ** (1 / 3)) / (2 / 549) ** 0.5),
+            2 * tail(-abs(n_switches - (n - 1) / 2) / ((n - 1) / 4) ** 0.5),
+            2 * tail(-abs(sum(products)) / ((62**2 - 1) / 12) / (n - 1) ** 0.5),
+        )
+        assert tests[:3] == pytest.approx(expected, abs=1e-6)
+        pairs = list(zip(token, token[1:]))
+        ratios = (
+            math.prod(62 * randomness.chances_in_names(a, alphabet, style)[alphabet.index(b)] for a, b in pairs)
+            for style in randomness.STYLES
+        )
+        assert tests.class_runs == pytest.approx(min(1, 3 / max(ratios)), rel=2e-3)
 
 
 def test_random_keys_of_every_encoding_are_found_and_ordinary_tokens_are_not(spark):
     generator = random.Random(0)
     shapes = [(alphabet, length) for alphabet in randomness.ALPHABETS.values() for length in (22, 32, 64)]
     keys = ["".join(generator.choices(alphabet, k=length)) for alphabet, length in shapes * 10]
-    found = find_secrets(documents(spark, list(enumerate(f"é {token}." for token in keys + ORDINARY * 20)))).collect()
-    flagged = {row.text[span.start : span.end] for row in found for span in row.secrets}
+    flagged = flagged_among(spark, keys + ORDINARY * 20)
     assert flagged <= set(keys)
     assert len(flagged) >= 0.93 * len(keys)
 
 
+def test_dismissals_equal_a_plain_benjamini_hochberg_and_few_names_are_false_alarms(spark):
+    generator = random.Random(1)
+    shapes = [(randomness.ALPHABETS[name], length) for name in ("base62", "base64-url") for length in (20, 27, 30, 44)]
+    keys = {"".join(generator.choices(alphabet, k=length)) for alphabet, length in shapes * 75}
+    names, token = set(ordinary_names(600, generator)), F.col("token")
+    tokens = spark.createDataFrame(zip(keys | names), "token string").where(secret_scan._verdict(token).isNotNull())
+    tested = tokens.withColumn("encoding", randomness.encoding(token))
+    tested = tested.withColumn("tests", randomness.battery(token, F.col("encoding")))
+    bands, expected = defaultdict(list), set()
+    for text, encoding, p_value in tested.select(token, "encoding", randomness.combined_p(F.col("tests"))).collect():
+        rounded_up = 10 ** (math.ceil(10 * math.log10(p_value)) / 10)
+        bands[encoding, math.floor(2 * math.log2(len(text) / 20))].append((rounded_up, text))
+    for band in map(sorted, bands.values()):
+        ranks = (rank for rank, (p_value, _) in enumerate(band, 1) if p_value <= 0.05 * rank / len(band))
+        expected.update(text for _, text in band[max(ranks, default=0) :])
+
+    assert flagged_among(spark, [*keys, *names]) == expected
+    assert len(expected & names) <= 0.02 * len(names)
+    assert len(expected & keys) >= 0.95 * len(keys)
+
+
+def test_a_lower_minimum_length_finds_shorter_keys(spark):
+    tokens = [KEY[:14], "readUtf8Stream", KEY[:11]]
+    assert flagged_among(spark, tokens) == set()
+    assert flagged_among(spark, tokens, min_token_chars=12) == {KEY[:14]}
+
+
+def test_a_token_of_many_megabytes_is_judged_whole_in_a_small_heap(tmp_path):
+    image = base64.b64encode(random.Random(0).randbytes(18 * 1024 * 1024))
+    (tmp_path / "page.txt").write_bytes(b"An image, " + image + b", ends here.")
+    command = [sys.executable, "-c", HUGE_TOKEN_JOB, str(tmp_path / "page.txt")]
+    job = subprocess.run(command, cwd=Path(__file__).parents[2], capture_output=True, text=True, timeout=900)
+    assert job.stdout.splitlines()[-1:] == ["An image, [SECRET], ends here."], job.stderr[-2000:]
+
+
 def test_redaction_replaces_each_stretch_once_and_leaves_clean_rows_alone(spark):
     rows = [(1, f"😀 secret={'0' * 30}\ufeffand {KEY}"), (2, None), (3, "clean"), (4, f"AKIA{'B' * 16}{'c' * 24} x")]
     docs = with_clashes(documents(spark, rows)).withColumn("n_chars", F.lit(-1).cast("long"))
