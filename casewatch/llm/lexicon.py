@@ -18,7 +18,7 @@ _CACHED_WORDS = 200_000
 
 
 class Match(NamedTuple):
-    """A term, and the insertions, deletions and substitutions that turn the word into it."""
+    """A term, and the insertions, deletions, substitutions and swaps of neighbours that turn the word into it."""
 
     edits: int
     term: str
@@ -39,10 +39,13 @@ class _Node:
 
 
 class _State:
-    """The trie nodes that the letters read so far can reach, each with the least edits that takes."""
+    """The trie nodes that the letters read so far can reach, each with the least edits that takes.
 
-    def __init__(self, reach: dict[_Node, int]):
-        self.reach = reach
+    `swaps` has the (letter, node, edits) that are reached if that letter comes next and changes places with the last.
+    """
+
+    def __init__(self, reach: dict[_Node, int], swaps: frozenset[tuple[str, _Node, int]]):
+        self.reach, self.swaps = reach, swaps
         self.moves: dict[str, _State] = {}
         reached = (Match(edits, term) for node, edits in reach.items() for term in node.terms)
         ending = [match for match in reached if match.edits <= allowed_edits(match.term)]
@@ -85,18 +88,20 @@ class Lexicon:
         return min(found) if found else None
 
     def _restart(self) -> None:
-        self._states: dict[frozenset, _State] = {}
+        self._states: dict[tuple, _State] = {}
         self._start = self._state_of([(self._root, 0)])
 
     def _move(self, state: _State, letter: str) -> _State:
-        steps = []
+        steps, swaps = [(node, edits) for skipped, node, edits in state.swaps if skipped == letter], set()
         for node, edits in state.reach.items():
             steps.append((node, edits + 1))
             steps.extend((child, edits + (letter not in edge + _MASKS)) for edge, child in node.children.items())
-        state.moves[letter] = self._state_of(steps)
+            beyond = ((edge, child.children.get(letter)) for edge, child in node.children.items())
+            swaps.update((edge, target, edits + 1) for edge, target in beyond if target and edits < target.budget)
+        state.moves[letter] = self._state_of(steps, frozenset(swaps))
         return state.moves[letter]
 
-    def _state_of(self, steps: list[tuple[_Node, int]]) -> _State:
+    def _state_of(self, steps: list[tuple[_Node, int]], swaps: frozenset = frozenset()) -> _State:
         """The state with these nodes, and with those reached from them by leaving out letters of a term."""
         reach = {}
         while steps:
@@ -105,7 +110,7 @@ class Lexicon:
                 reach[node] = edits
                 if edits < node.budget:
                     steps.extend((child, edits + 1) for child in node.children.values())
-        key = frozenset(reach.items())
+        key = frozenset(reach.items()), swaps
         if key not in self._states:
-            self._states[key] = _State(reach)
+            self._states[key] = _State(reach, swaps)
         return self._states[key]

@@ -55,14 +55,14 @@ def fit_evidence(examples: np.ndarray, labels: np.ndarray, feature_column: Colum
         return F.lit(0.0), log_odds
     centres, scales = examples.mean(axis=0), np.maximum(examples.std(axis=0), 0.01)
     design = np.column_stack([(examples - centres) / scales, np.ones(len(labels))])
-    *weights, intercept = _logistic_regression(design, labels)
+    *weights, intercept = logistic_regression(design, labels)
     slopes = np.array(weights) / scales
     terms = (feature_column[index] * slope for index, slope in enumerate(slopes.tolist()))
     return sum(terms, F.lit(float(intercept - slopes @ centres - log_odds))), log_odds
 
 
-def _logistic_regression(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Newton's method with halved steps. The ridge makes the loss strictly convex, so it converges."""
+def logistic_regression(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The weight of each column, by Newton's method with halved steps. The ridge makes sure that it converges."""
 
     def loss(weights: np.ndarray) -> float:
         return np.logaddexp(0, (1 - 2 * labels) * (design @ weights)).sum() + RIDGE / 2 * weights @ weights

@@ -1,27 +1,35 @@
-"""Scoring texts for abuse: lexicon terms, however misspelled, weighed by the words around them."""
+"""Scoring texts for abuse: lexicon terms, however misspelled, weighed by the words around them.
+
+A word that is merely close to an insult is usually just another word. Such a near miss counts for less the more
+common its spelling is in the corpus, and near misses never add up. Only labels can make one condemn a text.
+"""
 
 import math
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
-from itertools import takewhile
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.llm.lexicon import STEM_MARK, Lexicon
+from casewatch.llm.lexicon import STEM_MARK, Lexicon, allowed_edits
 from casewatch.llm.texts import of_each_text, once_per_worker, with_fields
 
 THRESHOLD = 0.5
 # The words on either side of a hit in which quotation marks are looked for, and cue words.
 QUOTE_WINDOW, CUE_WINDOW = 12, 5
-# Hits back each other up only within so many words, so that near misses do not add up over a long text.
+# Hits back each other up only within so many words.
 SUPPORT_WINDOW = 5
-# A learned term may also be a rare innocent word. It is lone if a longer text has no other hit within so many words.
-LONE_WINDOW = 100
+# In the density around a hit, a word counts for less with its distance: by a factor of e in so many words.
+DENSITY_SCALE = 100
+
+# How a word matches a term. A variant has two neighbours swapped, a letter doubled or undoubled, or a plural's s,
+# which seldom gives another word. The other kinds are near misses, and often do.
+KINDS = EXACT, VARIANT, ONE_EDIT, TWO_EDITS = range(4)
 
 # Everyday insults in English, German, French and Spanish, with which every lexicon starts.
 INSULTS = """
@@ -29,11 +37,8 @@ INSULTS = """
     motherfucker pathetic scum scumbag stupid trash worthless
     arschloch dummkopf hurensohn vollidiot abruti connard imbécile salope estúpido gilipollas idiota pendejo
 """.split()
-# Innocent words within a few edits of those insults.
-INNOCENT_WORDS = """
-    apathetic batch birch blown boron botch brash bustard butch closer crash crown discussing disguising disrupting
-    ditch flown hitch idiom laser loner loper loses lover lower mormon pitch poser witch
-""".split()
+# Ordinary words that are variants of those insults.
+INNOCENT_WORDS = ["looser"]
 # Words that aim a term at the reader, and words that only report or mention it.
 ADDRESSING_WORDS = frozenset("you your yours yourself u du dich dein deine tu toi vous tú eres usted".split())
 REPORTING_WORDS = frozenset(
@@ -43,10 +48,11 @@ REPORTING_WORDS = frozenset(
     """.split()
 )
 
-# Before any labels are seen: the chance that a hit with 0, 1 or 2 edits is abuse, and what each context leaves of it.
-# A short term has so many innocent neighbours that a near miss needs support, such as being aimed at the reader.
-PRIOR_WEIGHTS, SHORT_PRIOR_WEIGHTS, SHORT_TERM = (0.9, 0.7, 0.4), (0.9, 0.3, 0.0), 6
-PRIOR_CONTEXTS = {"addressed": 1.0, "plain": 0.9, "lone": 0.9, "reported": 0.4, "quoted": 0.3, "cited": 0.1}
+# Before any labels are seen: the chance that a hit of each kind is abuse, and what each context leaves of it.
+# Short terms and stems have the most innocent neighbours.
+PRIOR_WEIGHTS, SHORT_PRIOR_WEIGHTS, SHORT_TERM = (0.9, 0.7, 0.45, 0.25), (0.9, 0.7, 0.2, 0.0), 6
+PRIOR_CONTEXTS = {"addressed": 1.0, "plain": 0.9, "reported": 0.4, "quoted": 0.3, "cited": 0.1}
+PRIOR_SUPPORT = (3.0, 0.0)
 
 _WORD = r"\w+(?:[@$*!]\w+)*"
 _WORDS = re.compile(_WORD)
@@ -56,7 +62,7 @@ _SCORE = pa.struct({"score": pa.float64(), "toxic_terms": pa.list_(pa.string())}
 
 
 def prior_weights(terms: Iterable[str] = INSULTS) -> dict[str, tuple[float, ...]]:
-    """Each term's chance of abuse by the number of edits, before any labels are seen."""
+    """Each term's chance of abuse by the kind of hit, before any labels are seen."""
     return {
         term: SHORT_PRIOR_WEIGHTS if len(term) <= SHORT_TERM or term.endswith(STEM_MARK) else PRIOR_WEIGHTS
         for term in terms
@@ -65,29 +71,44 @@ def prior_weights(terms: Iterable[str] = INSULTS) -> dict[str, tuple[float, ...]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`weights` has each term's chance of abuse by the number of edits. The default is the model without any labels."""
+    """What is known about abuse. The default is the model without any labels or corpus.
+
+    - weights: each term's chance of abuse by the kind of hit;
+    - contexts: what each context leaves of that chance;
+    - common_spellings: for misspellings that are too common to be only that, the share of their uses that may be;
+    - support: a learned term may also be a rare innocent word, which then stands far from other hits and is aimed at
+      nobody. These are the intercept and slope of the log odds that it is not, as a line in the hit's `log_density`.
+    """
 
     weights: dict[str, tuple[float, ...]] = field(default_factory=prior_weights)
     contexts: dict[str, float] = field(default_factory=PRIOR_CONTEXTS.copy)
     innocent_words: frozenset[str] = frozenset(INNOCENT_WORDS)
     learned_terms: frozenset[str] = frozenset()
+    common_spellings: dict[str, float] = field(default_factory=dict)
+    support: tuple[float, float] = PRIOR_SUPPORT
 
 
 class Hit(NamedTuple):
-    """A word of a text that matches a term, and how it is used there."""
+    """A word of a text that matches a term, and how it is used there.
+
+    `log_density` compares the weight of the hits around it, per word, with that of one sure hit in an endless text.
+    """
 
     word: str
     term: str
-    edits: int
+    kind: int
     context: str
     place: int
+    weight: float
+    log_density: float
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Add `score`, the chance from 0 to 1 that the text is abusive, and the `toxic_terms` that alone make it likely.
 
-    Only the text is read. A text without hits, such as a null or empty one, scores 0. Every row stays,
-    repeated or not, and columns with the two names are replaced.
+    Only the text is read, and a very long one is read whole and scores as its worst passage does. A text without
+    hits, such as a null or empty one, scores 0. Every row stays, repeated or not, an empty table gives none, and
+    columns with the two names are replaced.
     """
     scanner = once_per_worker(docs.sparkSession, Scanner, asdict(model))
     return with_fields(docs, of_each_text(lambda text: scanner().score(text), _SCORE))
@@ -104,6 +125,19 @@ def words_of(text: bytes) -> list[str]:
     return _WORDS.findall(text.decode(errors="replace").lower())
 
 
+def spelling(word: str, term: str) -> str:
+    """As much of a matching word as its term can account for. That is all of it unless the term is a stem."""
+    return word[: len(term) + allowed_edits(term)]
+
+
+def kind_of_match(word: str, term: str, edits: int) -> int:
+    """Which of the `KINDS` a match is."""
+    if edits != 1:
+        return TWO_EDITS if edits else EXACT
+    undoubled = [[letter for letter, _ in groupby(each)] for each in (word, term)]
+    return VARIANT if sorted(word) == sorted(term) or undoubled[0] == undoubled[1] or word == f"{term}s" else ONE_EDIT
+
+
 class Scanner:
     """A model, given as a dictionary, made ready to read texts inside a task."""
 
@@ -111,40 +145,58 @@ class Scanner:
         self._model = ToxicityModel(**model)
         self._lexicon = Lexicon(self._model.weights)
 
-    def hits(self, text: bytes) -> Iterator[Hit]:
-        """Every use of a term or of a misspelling of one."""
-        match, innocent = self._lexicon.match, self._model.innocent_words
-        matching = filter(match, set(words_of(text)))
-        suspects = {word for word in matching if word not in innocent or not match(word).edits}
-        if suspects:
-            marked = _WORDS_AND_MARKS.findall(text.decode(errors="replace").lower())
-            tokens = [word or (_OPENING if opening else _CLOSING) for word, opening in marked]
-            places = [at for at, token in enumerate(tokens) if token in suspects]
-            close_matches = [at for at in places if match(tokens[at]).edits <= 1]
-            for at in places:
-                (edits, term), context = match(tokens[at]), _context(tokens, at)
-                if context == "plain" and term in self._model.learned_terms and _is_lone(tokens, at, close_matches):
-                    context = "lone"
-                yield Hit(tokens[at], term, edits, context, at)
+    def hits(self, text: bytes) -> list[Hit]:
+        """Every use of a term or of a misspelling of one, in order."""
+        model, match, suspects = self._model, self._lexicon.match, {}
+        for word in filter(match, set(words_of(text))):
+            edits, term = match(word)
+            if not edits or word not in model.innocent_words:
+                kind = kind_of_match(word, term, edits)
+                share = model.common_spellings.get(spelling(word, term), 1) if edits else 1
+                suspects[word] = term, kind, share * model.weights[term][kind]
+        if not suspects:
+            return []
+        marked = _WORDS_AND_MARKS.findall(text.decode(errors="replace").lower())
+        tokens = [word or (_OPENING if opening else _CLOSING) for word, opening in marked]
+        weights = {at: suspects[token][2] for at, token in enumerate(tokens) if token in suspects}
+        return [
+            Hit(tokens[at], *suspects[tokens[at]][:2], _context(tokens, at), at, weights[at], log_density)
+            for at, log_density in _log_densities(weights, len(tokens)).items()
+        ]
 
     def score(self, text: bytes) -> tuple[float, list[str]]:
         """The chance that at least one term is used as abuse, and the terms that reach the threshold alone.
 
-        The strongest cluster of hits decides. In it each term counts once, or twice where it is aimed at the
-        reader. A context weighs all its terms together, so that no number of quoted insults amounts to abuse.
+        The strongest cluster of hits decides. In it each term counts once, and of all near misses the strongest.
+        A context weighs all its terms together, so that no number of quoted insults amounts to abuse.
         """
-        clusters: dict[tuple[int, str], dict[str, float]] = {}
+        model, clusters, terms = self._model, defaultdict(dict), set()
         start = end = 0
         for hit in self.hits(text):
-            start, end = start if hit.place <= end else hit.place, hit.place + SUPPORT_WINDOW
-            found, doubt = clusters.setdefault((start, hit.context), {}), 1 - self._model.weights[hit.term][hit.edits]
-            found[hit.term] = max(found.get(hit.term, 0), 1 - doubt ** (2 if hit.context == "addressed" else 1))
-        score, terms = 0.0, set()
-        for (_, context), found in clusters.items():
-            factor = self._model.contexts[context]
-            score = max(score, factor * (1 - math.prod(1 - weight for weight in found.values())))
-            terms.update(term for term, weight in found.items() if factor * weight >= THRESHOLD)
-        return score, sorted(terms)
+            start, end, chance = start if hit.place <= end else hit.place, hit.place + SUPPORT_WINDOW, hit.weight
+            if hit.term in model.learned_terms and hit.context != "addressed":
+                chance *= (1 + math.tanh((model.support[0] + model.support[1] * hit.log_density) / 2)) / 2
+            found, witness = clusters[start, hit.context], hit.term if hit.kind <= VARIANT else None
+            found[witness] = max(found.get(witness, 0), chance)
+            if model.contexts[hit.context] * chance >= THRESHOLD:
+                terms.add(hit.term)
+        scores = (
+            model.contexts[context] * (1 - math.prod(1 - chance for chance in found.values()))
+            for (_, context), found in clusters.items()
+        )
+        return max(scores, default=0.0), sorted(terms)
+
+
+def _log_densities(weights: dict[int, float], n_tokens: int) -> dict[int, float]:
+    """For each hit, taken as sure, the fading sum of the weights around it, over that of all words from the middle."""
+    fading, sums = math.exp(-1 / DENSITY_SCALE), dict.fromkeys(weights, 1.0)
+    for places in (list(weights), list(reversed(weights))):
+        carried = 0.0
+        for last, at in zip(places, places[1:]):
+            carried = (carried + weights[last]) * fading ** abs(at - last)
+            sums[at] += carried
+    exposure = 1 - math.exp(-n_tokens / (2 * DENSITY_SCALE))
+    return {at: math.log(total / exposure) for at, total in sums.items()}
 
 
 def _context(tokens: list[str], at: int) -> str:
@@ -156,8 +208,3 @@ def _context(tokens: list[str], at: int) -> str:
     if not ADDRESSING_WORDS.isdisjoint(before + after):
         return "addressed"
     return "plain" if REPORTING_WORDS.isdisjoint(before) else "reported"
-
-
-def _is_lone(tokens: list[str], at: int, places: list[int]) -> bool:
-    near = places[bisect_left(places, at - LONE_WINDOW) : bisect_right(places, at + LONE_WINDOW)]
-    return len(tokens) > LONE_WINDOW and all(other == at for other in near)

@@ -1,41 +1,52 @@
 """Learning a toxicity model from labelled documents: first the terms, then how much each kind of hit says."""
 
-import heapq
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from casewatch.llm.labels import MAX_TRAINING_ROWS, sample_labels
-from casewatch.llm.lexicon import STEM_MARK
+from casewatch.llm.lexicon import STEM_MARK, Lexicon
+from casewatch.llm.quality_model import logistic_regression
 from casewatch.llm.texts import of_each_text, once_per_worker, slices_by_bytes, text_bytes
 from casewatch.llm.toxicity import (
+    EXACT,
     INSULTS,
     PRIOR_CONTEXTS,
+    PRIOR_SUPPORT,
     PRIOR_WEIGHTS,
     Scanner,
     ToxicityModel,
     prior_weights,
+    spelling,
     words_of,
 )
 from casewatch.workspace import broadcast_if_small, materialize
 
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 # A term must occur in at least so many toxic documents for each clean one.
 TOXIC_PER_CLEAN = 4
+# How often one spelling can plausibly be meant as a term: a few times in any corpus, for a share of the term's own
+# uses, and for a share of all matches. Fewer spellings than the inverse of that last share can be more common.
+PLAUSIBLE_USES, PLAUSIBLE_OF_TERM, PLAUSIBLE_OF_ALL = 2, 0.1, 1e-5
 
 # The log likelihood ratio that no word of a vocabulary of many millions reaches by chance.
 _SIGNIFICANT = 19.0
+# The same among the few hundred words that begin with the same letters as a term, such as its inflections.
+_SIGNIFICANT_RELATIVE, _RELATIVE_LETTERS = 7.0, 4
 _MIN_GAIN = 2
-# So many candidates compete in one task. This sets the number of passes and has no effect on the terms chosen.
-_FORMS_PER_PASS = 256
+# The spread of the prior on the two coefficients of `support`.
+_SUPPORT_SPREAD = 4.0
 _SLICE_BYTES = 8 * 1024 * 1024
-_HITS = pa.list_(pa.struct({"word": pa.string(), "term": pa.string(), "edits": pa.int32(), "context": pa.string()}))
+_HIT = {"word": pa.string(), "term": pa.string(), "kind": pa.int32(), "context": pa.string()}
+_HITS = pa.list_(pa.struct(_HIT | {"log_density": pa.float64()}))
+_MATCH = pa.struct({"spelling": pa.string(), "term": pa.string(), "setting": pa.int64()})
 
 
 def learn_toxicity(
@@ -45,18 +56,23 @@ def learn_toxicity(
 
     It learns from at most `max_training_rows` of `labels` (doc_id, toxic). Rows that share a doc_id share its
     label, and copies of a text with the same label count as one document. Every word of these documents is
-    considered. Without usable labels the result is the seed terms at their prior weights.
+    considered. How common each misspelling is, is counted over all of `docs`. Without usable labels the result
+    has the seed terms at their prior weights, and from an empty table it is the default model.
     """
-    sample = sample_labels(labels, "toxic", max_training_rows)
+    sample, seeds = sample_labels(labels, "toxic", max_training_rows), set(seed_terms)
     labelled = docs.select("doc_id", text_bytes().alias("text")).join(sample, "doc_id")
     examples = materialize(labelled.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
     base_rate = examples.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
     found = _uses(examples).join(broadcast_if_small(materialize(_candidates(examples))), "form")
     uses = materialize(found.groupBy("form", "n_clean", "doc_id").agg(F.min("setting").alias("setting")))
-    learned = _choose_terms(uses, base_rate)
-    seeds = set(seed_terms)
-    unweighed = ToxicityModel(prior_weights(sorted(seeds | learned)), learned_terms=frozenset(learned - seeds))
-    return _weigh(examples, unweighed)
+    learned = frozenset(_choose_terms(uses, base_rate, seeds) - seeds)
+    model = _weigh(examples, ToxicityModel(prior_weights(sorted(seeds | learned)), learned_terms=learned))
+    return replace(model, common_spellings=_common_spellings(docs, list(model.weights)))
+
+
+def _setting(words: list[str], at: int) -> int:
+    """A hash of the words on either side of a place. Copies and near copies of a text repeat their settings."""
+    return zlib.crc32(" ".join([*words[at - 1 : at], "", *words[at + 1 : at + 2]]).encode())
 
 
 def _forms(word: str) -> list[str]:
@@ -85,80 +101,67 @@ def _candidates(examples: DataFrame) -> DataFrame:
 
 
 def _uses(examples: DataFrame) -> DataFrame:
-    """Every form of every toxic document, with its `setting`: a hash of the words around one use there."""
+    """Every form of every toxic document, with the `_setting` of one use there."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = ["", *words_of(text.as_py()), ""]
-                places = {word: at for at, word in enumerate(words) if word}
-                found = {}
-                for word, at in places.items():
-                    found |= dict.fromkeys(_forms(word), zlib.crc32(f"{words[at - 1]} {words[at + 1]}".encode()))
+                words, found = words_of(text.as_py()), {}
+                for word, at in dict(zip(words, range(len(words)))).items():
+                    found |= dict.fromkeys(_forms(word), _setting(words, at))
                 forms, settings = pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())
                 yield pa.record_batch({"form": forms, "doc_id": pa.repeat(doc_id, len(found)), "setting": settings})
 
     return examples.where("label = 1").mapInArrow(find, "form string, doc_id long, setting long")
 
 
-def _choose_terms(uses: DataFrame, base_rate: float) -> set[str]:
-    """Pick terms greedily until they account for the toxic documents, then add those that are significant alone.
+def _choose_terms(uses: DataFrame, base_rate: float, seeds: Iterable[str] = ()) -> set[str]:
+    """Pick terms until they and the seeds account for the toxic documents, then add those that are significant alone.
 
     Documents count by their distinct settings. The rare words of a family of near copies thus count once.
     """
     counts = F.count("*").alias("n_docs"), F.count_distinct("setting").alias("n_toxic")
     totals = materialize(uses.groupBy("form", "n_clean").agg(*counts))
-    terms = _cover(uses, broadcast_if_small(totals.select("form", "n_toxic")))
+    seeded = uses.where(F.col("form").isin(*seeds)).select("doc_id")
+    unexplained = uses.join(seeded, "doc_id", "left_anti")
+    terms = _cover(unexplained.join(broadcast_if_small(totals.select("form", "n_toxic")), "form"))
 
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     is_varied = (2 * n_toxic > F.col("n_docs")) & (n_toxic >= TOXIC_PER_CLEAN * n_clean)
-    is_significant = _log_likelihood_ratio(n_toxic, n_clean, base_rate) > _SIGNIFICANT
-    words = totals.where(is_varied & is_significant & ~F.col("form").endswith(STEM_MARK)).select("form")
-    return terms | {row.form for row in words.collect() if terms.isdisjoint(_forms(row.form))}
+    words = totals.where(is_varied & ~F.col("form").endswith(STEM_MARK))
+    evidence = _log_likelihood_ratio(n_toxic, n_clean, base_rate)
 
+    def new_terms(condition: Column) -> set[str]:
+        return {form for (form,) in words.where(condition).select("form").collect() if terms.isdisjoint(_forms(form))}
 
-def _cover(uses: DataFrame, totals: DataFrame) -> set[str]:
-    """The terms picked by always taking the form that gains most in the documents that are not yet explained."""
-    gain = F.size(F.array_distinct("uses.setting")) - TOXIC_PER_CLEAN * F.col("n_clean")
-    # Of forms with the same documents the longest claims least.
-    length = F.length(F.rtrim("form", F.lit(STEM_MARK)))
-    priority = F.array(-gain, -F.col("n_toxic"), -length).alias("priority")
-    terms, n_leaders = set(), _FORMS_PER_PASS
+    terms |= new_terms(evidence > _SIGNIFICANT)
+    is_relative = F.substring("form", 1, _RELATIVE_LETTERS).isin(*(term[:_RELATIVE_LETTERS] for term in terms))
+    return terms | new_terms(is_relative & (evidence > _SIGNIFICANT_RELATIVE))
 
-    def pick(leaders: pa.Table) -> pa.Table:
-        return _pick(leaders, has_all_forms=len(leaders) < n_leaders)
-
-    while True:
-        by_form = uses.groupBy("form", "n_clean").agg(F.collect_list(F.struct("doc_id", "setting")).alias("uses"))
-        gaining = by_form.where(gain >= _MIN_GAIN).join(totals, "form")
-        ranked = gaining.select(priority, "form", "n_clean", "uses.doc_id", "uses.setting").orderBy("priority", "form")
-        picked = materialize(ranked.limit(n_leaders).groupBy().applyInArrow(pick, "form string"))
-        if not (forms := {row.form for row in picked.collect()}):
-            return terms
-        terms |= forms
-        explained = uses.join(F.broadcast(picked), "form").select("doc_id").distinct()
-        uses = materialize(uses.join(explained, "doc_id", "left_anti"))
 
+def _cover(uses: DataFrame) -> set[str]:
+    """The terms picked by always taking the form that gains most in the documents that are not yet explained.
 
-def _pick(leaders: pa.Table, has_all_forms: bool) -> pa.Table:
-    """Pick greedily among the leading forms, for as long as no other form can be the best.
-
-    Gains only fall, so every other form stays behind the place at which the last leader started.
+    Gains only fall, so a form that is the best of every one of its documents will be taken whatever comes first.
+    Each pass takes all such forms, from grouped counts alone.
     """
-    places = zip(leaders["priority"].to_pylist(), leaders["form"].to_pylist())
-    queue = sorted((*priority, form, row) for row, (priority, form) in enumerate(places))
-    last, explained, terms = queue[-1], np.empty(0, np.int64), []
-    while queue and (has_all_forms or queue[0] <= last):
-        promised, *rank, form, row = heapq.heappop(queue)
-        doc_ids, settings = (leaders[name][row].values.to_numpy() for name in ("doc_id", "setting"))
-        n_settings = len(np.unique(settings[~np.isin(doc_ids, explained)]))
-        gain = n_settings - TOXIC_PER_CLEAN * leaders["n_clean"][row].as_py()
-        if gain == -promised:
-            terms.append(form)
-            explained = np.union1d(explained, doc_ids)
-        elif gain >= _MIN_GAIN:
-            heapq.heappush(queue, (-gain, *rank, form, row))
-    return pa.table({"form": pa.array(terms, pa.string())})
+    # Of forms with the same documents the longest claims least.
+    length = F.length(F.rtrim("form", F.lit(STEM_MARK)))
+    gain, terms = F.col("n_settings") - TOXIC_PER_CLEAN * F.col("n_clean"), set()
+    standing = F.struct(F.array(-gain, -F.col("n_toxic"), -length).alias("priority"), "form", "n_docs")
+    counts = F.count("*").alias("n_docs"), F.count_distinct("setting").alias("n_settings")
+    while True:
+        uses = materialize(uses)
+        gaining = uses.groupBy("form", "n_clean", "n_toxic").agg(*counts).where(gain >= _MIN_GAIN)
+        standings = materialize(gaining.select("form", standing.alias("standing")))
+        if not (n_forms := standings.count()):
+            return terms
+        uses = uses.join(broadcast_if_small(standings, n_forms), "form")
+        favourites = uses.groupBy("doc_id").agg(F.min("standing").alias("best"))
+        picked = materialize(favourites.groupBy("best.form", "best.n_docs").count().where("count = n_docs"))
+        terms.update(forms := [row.form for row in picked.collect()])
+        explained = uses.join(broadcast_if_small(picked, len(forms)), "form").select("doc_id")
+        uses = uses.drop("standing").join(explained, "doc_id", "left_anti")
 
 
 def _log_likelihood_ratio(n_toxic: Column, n_clean: Column, base_rate: float) -> Column:
@@ -167,26 +170,26 @@ def _log_likelihood_ratio(n_toxic: Column, n_clean: Column, base_rate: float) ->
 
 
 def _weigh(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
-    """Set each weight to the toxic share of the documents with such a hit."""
-    scanner = once_per_worker(examples.sparkSession, Scanner, asdict(model))
-    found = of_each_text(lambda text: list({hit[:-1] for hit in scanner().hits(text)}), _HITS).alias("hits")
-    scanned = materialize(examples.select("doc_id", "label", found))
-    spelled_right = F.filter("hits", lambda hit: hit["edits"] == 0)
+    """Set each weight to the toxic share of the documents with such a hit, and then fit the support."""
+    spelled_right = F.filter("hits", lambda hit: hit["kind"] == EXACT)
+    is_learned = F.transform(spelled_right, lambda hit: hit["term"].isin(*model.learned_terms))
+    # The texts whose exact hits are all of learned terms are read again once the hits have their weights.
+    kept_text = F.when(F.array_min(is_learned), F.col("text"))
+    scanned = materialize(_with_hits(examples, model).withColumn("text", kept_text))
     hits = scanned.select("doc_id", "label", (F.size(spelled_right) > 0).alias("has_term"), F.inline("hits"))
 
-    # A near miss says something about its document only where no exact hit explains the label.
-    near = hits.where("edits > 0 AND NOT has_term")
-    usual = _tally(near, "word").where("n - n_toxic >= 2 AND n > 2 * n_toxic")
-    innocent = materialize(usual.select("word"))
-    telling = hits.where("edits = 0").unionByName(near.join(broadcast_if_small(innocent), "word", "left_anti"))
-    counts = {(term, edits): (n, n_toxic) for term, edits, n, n_toxic in _tally(telling, "term", "edits").collect()}
+    # A misspelling says something about its document only where no exact hit explains the label.
+    exact, near = hits.where(F.col("kind") == EXACT), hits.where("NOT has_term")
+    innocent = materialize(_tally(near, "word").where("n - n_toxic >= 2 AND n > 2 * n_toxic").select("word"))
+    telling = exact.unionByName(near.join(broadcast_if_small(innocent), "word", "left_anti"))
+    counts = {(term, kind): (n, n_toxic) for term, kind, n, n_toxic in _tally(telling, "term", "kind").collect()}
     # Nothing is known about the neighbours of a learned term, so its prior is what all learned terms show.
     pooled = list(PRIOR_WEIGHTS)
-    for edits, prior in enumerate(PRIOR_WEIGHTS):
-        tallies = [(0, 0), *(counts.get((term, edits), (0, 0)) for term in model.learned_terms)]
-        pooled[edits] = _toxic_share(*map(sum, zip(*tallies)), prior)
+    for kind, prior in enumerate(PRIOR_WEIGHTS):
+        tallies = [(0, 0), *(counts.get((term, kind), (0, 0)) for term in model.learned_terms)]
+        pooled[kind] = _toxic_share(*map(sum, zip(*tallies)), prior)
     weights = {
-        term: tuple(_toxic_share(*counts.get((term, edits), (0, 0)), prior) for edits, prior in enumerate(priors))
+        term: tuple(_toxic_share(*counts.get((term, kind), (0, 0)), prior) for kind, prior in enumerate(priors))
         for term, priors in (model.weights | dict.fromkeys(model.learned_terms, pooled)).items()
     }
 
@@ -196,7 +199,57 @@ def _weigh(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
     for context, n, n_toxic in _tally(in_one_context, "context").collect():
         contexts[context] = _toxic_share(n, n_toxic, PRIOR_CONTEXTS[context])
     innocent_words = model.innocent_words | {row.word for row in innocent.collect()}
-    return ToxicityModel(weights, contexts, innocent_words, model.learned_terms)
+    weighed = replace(model, weights=weights, contexts=contexts, innocent_words=innocent_words)
+    return replace(weighed, support=_fit_support(scanned.dropna(subset="text"), weighed))
+
+
+def _with_hits(examples: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add the distinct `hits` of each text, each with its greatest density."""
+    scanner = once_per_worker(examples.sparkSession, Scanner, asdict(model))
+
+    def distinct_hits(text: bytes) -> list[tuple]:
+        ascending = sorted(scanner().hits(text), key=lambda hit: hit.log_density)
+        return list({hit[: len(_HIT)]: (*hit[: len(_HIT)], hit.log_density) for hit in ascending}.values())
+
+    return examples.withColumn("hits", of_each_text(distinct_hits, _HITS))
+
+
+def _fit_support(examples: DataFrame, model: ToxicityModel) -> tuple[float, float]:
+    """The logistic line from a text's densest exact hit to its label. More hits never count against abuse."""
+    peak = F.expr(f"round(array_max(filter(hits, hit -> hit.kind = {EXACT}).log_density), 2) AS peak")
+    histogram = _with_hits(examples, model).select(peak, "label").groupBy("peak", "label").count().collect()
+    if not histogram:
+        return PRIOR_SUPPORT
+    peaks, labels, counts = zip(*sorted(histogram))
+    design = _SUPPORT_SPREAD * np.column_stack([np.ones(sum(counts)), np.repeat(peaks, counts)])
+    intercept, slope = _SUPPORT_SPREAD * logistic_regression(design, np.repeat(labels, counts))
+    if slope < 0:
+        [intercept], slope = _SUPPORT_SPREAD * logistic_regression(design[:, :1], np.repeat(labels, counts)), 0
+    return float(intercept), float(slope)
+
+
+def _common_spellings(docs: DataFrame, terms: list[str]) -> dict[str, float]:
+    """For each misspelling with more distinct settings in the corpus than are plausible, the share that is."""
+    lexicon = once_per_worker(docs.sparkSession, Lexicon, terms)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        match = lexicon().match
+        for part in slices_by_bytes(batches, _SLICE_BYTES):
+            found = set()
+            for words in map(words_of, part["text"].to_pylist()):
+                if suspects := set(filter(match, set(words))):
+                    for at in (at for at, word in enumerate(words) if word in suspects):
+                        edits, term = match(words[at])
+                        found.add((spelling(words[at], term) if edits else None, term, _setting(words, at)))
+            yield pa.RecordBatch.from_struct_array(pa.array(found, _MATCH))
+
+    matches = docs.select(text_bytes().alias("text")).mapInArrow(find, from_arrow_schema(pa.schema(_MATCH)))
+    counts = materialize(matches.distinct().groupBy("spelling", "term").count())
+    n_matches = counts.agg(F.sum("count")).first()[0] or 0
+    exact = F.broadcast(counts.where("spelling IS NULL").selectExpr("term", "count AS n_exact"))
+    plausible = PLAUSIBLE_USES + PLAUSIBLE_OF_TERM * F.zeroifnull("n_exact") + PLAUSIBLE_OF_ALL * n_matches
+    shares = counts.dropna().join(exact, "term", "left").withColumn("share", plausible / F.col("count"))
+    return dict(shares.where("share < 1").groupBy("spelling").agg(F.min("share")).collect())
 
 
 def _toxic_share(n: int, n_toxic: int, prior: float) -> float:

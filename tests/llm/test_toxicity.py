@@ -1,18 +1,35 @@
 """The insults and conversations here are made up for the test."""
 
+import math
 import random
 import zlib
+from dataclasses import asdict
+from functools import cache
 
 import numpy as np
 import pytest
 
 from casewatch.llm import queries, toxicity_training
 from casewatch.llm.lexicon import Lexicon, allowed_edits
-from casewatch.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
+from casewatch.llm.toxicity import Scanner, ToxicityModel, drop_toxic, score_toxicity
 from casewatch.llm.toxicity_training import learn_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, with_clashes
 
-ABUSE = ["You are an idiot.", "what a MORRON you are", "such a st*pid l0ser", "worthlesss", 'He said "hi". Idiot. "No"']
+ABUSE = [
+    "You are an idiot.",
+    "what a MORRON you are",
+    "such a st*pid l0ser",
+    "worthlesss",
+    'He said "hi". Idiot. "No"',
+    "You are an idoit.",
+    "You morons!",
+]
+PLAIN_ENGLISH = [
+    "If you lose your password, reset it here.",
+    "Can you see the moon tonight?",
+    "Check your slope before skiing.",
+    "You lose your crown, your ditch, your slope, your moon and your jackals.",
+]
 NO_ABUSE = [
     'She wrote "you stupid idiot, you worthless moron" in her novel.',
     "«Scum» stood on the wall.",
@@ -20,16 +37,42 @@ NO_ABUSE = [
     "The crown came closer in a crash.",
     "a scam in the slum",
     "Mr Moran came.",
+    *PLAIN_ENGLISH,
 ]
 
 
+@cache
 def edit_distance(left: str, right: str) -> int:
-    row = list(range(len(right) + 1))
-    for number, letter in enumerate(left, 1):
-        above, row = row, [number]
-        for at, other in enumerate(right):
-            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (letter != other)))
-    return row[-1]
+    if not left or not right:
+        return len(left + right)
+    ways = [edit_distance(left[1:], right) + 1, edit_distance(left, right[1:]) + 1]
+    if len(left) > 1 and left[:2] == right[1::-1]:
+        ways.append(edit_distance(left[2:], right[2:]) + 1)
+    return min(*ways, edit_distance(left[1:], right[1:]) + (left[0] != right[0]))
+
+
+def plain_score(words: list[str], model: ToxicityModel) -> float:
+    """The score of a text without quotation marks, from every word against every term and every other hit."""
+    hits = {}
+    for at, word in enumerate(words):
+        edits, term = min((edit_distance(word, term), term) for term in model.weights)
+        if edits <= allowed_edits(term):
+            swapped = [term[:n] + term[n + 1] + term[n] + term[n + 2 :] for n in range(len(term) - 1)]
+            variants = [*swapped, *(term[: n + 1] + term[n:] for n in range(len(term))), f"{term}s", "gruble"]
+            kind = 0 if word == term else 1 if word in variants else edits + 1
+            hits[at] = term, kind, model.weights[term][kind] * model.common_spellings.get(word, 1)
+    chances = {}
+    for at, (term, kind, weight) in hits.items():
+        mass = 1 + sum(hit[2] * math.exp(-abs(at - other) / 100) for other, hit in hits.items() if other != at)
+        density = mass / (1 - math.exp(-len(words) / 200))
+        odds = math.exp(model.support[0]) * density ** model.support[1]
+        first = next(n for n in reversed(hits) if n <= at and not hits.keys() & range(n - 5, n))
+        before, after = words[max(at - 5, 0) : at], words[at + 1 : at + 6]
+        context = "addressed" if "you" in before + after else "reported" if "said" in before else "plain"
+        witnesses = chances.setdefault((first, context), {}).setdefault(term if kind < 2 else None, [])
+        witnesses.append(weight * (odds / (1 + odds) if term in model.learned_terms and context != "addressed" else 1))
+    doubts = {cluster: math.prod(1 - max(each) for each in found.values()) for cluster, found in chances.items()}
+    return max((model.contexts[context] * (1 - doubt) for (_, context), doubt in doubts.items()), default=0)
 
 
 def labels_of(spark, pairs):
@@ -59,6 +102,23 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     assert scored[2].toxic_terms == ["loser", "stupid"]
 
 
+def test_scores_equal_a_plain_computation(spark):
+    weights = {"idiot": (0.95, 0.6, 0.2, 0), "worthless": (0.8, 0.7, 0.4, 0.3), "grubble": (0.9, 0.5, 0.1, 0)}
+    learned = {"learned_terms": frozenset({"grubble"}), "support": (-2.0, 3.0), "common_spellings": {"idiots": 0.25}}
+    model, generator = ToxicityModel(weights, **learned), random.Random(4)
+    telling = "idiot idoit idiots idiom worthless wortless wordless grubble gruble grumble you said".split()
+    texts = [generator.choices(telling + ["so"] * generator.choice([3, 40, 900]), k=length) for length in range(300)]
+    scored = score_toxicity(documents(spark, list(enumerate(map(" ".join, texts)))), model).orderBy("doc_id")
+    assert [row.score for row in scored.collect()] == pytest.approx([plain_score(words, model) for words in texts])
+
+
+def test_a_spelling_that_is_common_in_the_corpus_is_no_misspelling_but_copies_do_not_make_it_common(spark):
+    texts = [f"mr{number} clowns around{number}" for number in range(40)] + ["you idoit"] * 40
+    model = learn_toxicity(documents(spark, list(enumerate(texts))), labels_of(spark, []))
+    assert model.common_spellings == {"clowns": pytest.approx(2 / 40, rel=1e-3)}
+    assert [Scanner(asdict(model)).score(text)[1] for text in (b"you clowns", b"you idoit")] == [[], ["idiot"]]
+
+
 def test_terms_are_learned_but_not_the_rare_words_of_a_much_copied_document(spark):
     clean = [f"{prose(seed, 60)} grobble" for seed in range(150)]
     toxic = [f"{prose(seed, 30)} grubble {prose(-seed - 900, 30)}" for seed in range(200, 212)]
@@ -94,7 +154,7 @@ def test_copies_do_not_change_the_model(spark):
     assert learn(clean + toxic + clean[-1:] * 20 + toxic[-1:] * 100) == model
 
 
-def test_terms_chosen_in_several_passes_are_those_of_a_plain_greedy_search(spark, monkeypatch):
+def test_terms_chosen_in_several_passes_are_those_of_a_plain_greedy_search(spark):
     generator = random.Random(3)
     uses = {form: {doc: generator.randrange(9) for doc in generator.sample(range(24), 6)} for form in "abcdefghijklmn"}
     explained, expected = set(), set()
@@ -108,7 +168,6 @@ def test_terms_chosen_in_several_passes_are_those_of_a_plain_greedy_search(spark
         explained.update(uses[best[-1]])
     rows = [(form, doc, setting, 0) for form in uses for doc, setting in uses[form].items()]
     table = spark.createDataFrame(rows, "form string, doc_id long, setting long, n_clean long")
-    monkeypatch.setattr(toxicity_training, "_FORMS_PER_PASS", 4)
     assert toxicity_training._choose_terms(table, base_rate=0.5) == expected
 
 
@@ -132,6 +191,11 @@ def test_labels_can_show_that_a_learned_term_alone_in_a_long_text_is_innocent(sp
     scored = score_toxicity(documents(spark, list(enumerate(probes))), model).orderBy("doc_id").collect()
     assert [row.score >= 0.5 for row in scored] == list(probes.values())
 
+    scanner = Scanner(asdict(model))
+    by_length = [scanner.score(f"{'so ' * n}grubble{' so' * n}".encode())[0] for n in range(400)]
+    assert by_length[0] > 0.5 > by_length[-1]
+    assert all(0 <= shorter - longer < 0.02 for shorter, longer in zip(by_length, by_length[1:]))
+
 
 def test_odd_rows_and_labels_are_scored_and_kept(spark):
     docs = with_clashes(documents(spark, [*ODD_ROWS, (30, prose(1, 30_000) + " idiot")]))
@@ -149,10 +213,15 @@ def test_empty_tables_leave_the_prior_model(spark):
     assert score_toxicity(documents(spark, [])).collect() == []
 
 
-def test_held_out_accuracy(spark, sample_data):
-    folder = str(sample_data / "sf0.1")
+def test_held_out_accuracy_and_plain_english_under_the_learned_model(spark, sample_data, monkeypatch):
+    folder, models = str(sample_data / "sf0.1"), []
+    monkeypatch.setattr(queries, "learn_toxicity", lambda *tables: models.append(learn_toxicity(*tables)) or models[0])
     rows = queries.toxicity_scores(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
+    assert np.mean([row.predicted for row in rows if row.held_out and row.toxic]) >= 0.9
     # Some of the sample's junk is labelled toxic although garbling has left none of its abuse.
     assert np.mean([row.predicted for row in rows if row.held_out and row.toxic and row.quality]) > 0.95
     assert np.mean([row.predicted for row in rows if row.held_out and not row.toxic]) < 0.01
+
+    scanner = Scanner(asdict(models[0]))
+    assert [text for text in ABUSE + PLAIN_ENGLISH if scanner.score(text.encode())[0] >= 0.5] == ABUSE
