@@ -4,7 +4,7 @@ Each window of a text has a *minimizer*, the least hash of its 24-byte pieces (R
 windows have equal minimizers, so a window whose minimizer occurs in no other document is proven unique.
 Collisions only add candidates.
 
-Documents come in *bundles* of a few megabytes. Every bundle asks once about each of its minimizers,
+Documents come in *bundles* of some megabytes. Every bundle asks once about each of its minimizers,
 however often it holds it, and offers the label of the stretch of text where it found it. The smallest
 offer wins. The minimizers of a copied stretch thus get one label, and its windows travel as one passage.
 """

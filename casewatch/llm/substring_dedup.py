@@ -4,11 +4,12 @@
    windows have equal labels.
 2. Identical passages are merged, and the distinct ones are dealt out to shards by label. The passages
    of a label that is too full for that, as a huge group of near copies makes it, are cut smaller first.
-3. Each shard is suffix-sorted in external memory. Suffixes that share a whole window are then
-   neighbours, which gives every window the earliest document that holds it.
+3. Each shard is streamed through a suffix sort in external memory. Suffixes that share a whole window are
+   then neighbours, which gives every window the earliest document that holds it.
 4. Each document loses the windows that an earlier one holds.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from functools import reduce
@@ -16,33 +17,34 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from casewatch.llm import shared_passages
-from casewatch.llm.induced_sort import sorted_suffixes
+from casewatch.llm.shard_search import LAST_ID, ORIGINS, find_origins
 from casewatch.llm.spill import Spill
-from casewatch.llm.texts import flatten, run_starts, slices_by_bytes, text_bytes, unflatten
+from casewatch.llm.texts import flatten, text_bytes, unflatten
 from casewatch.workspace import broadcast_if_small, materialize, new_folder, scratch_folder
 
 WINDOW_BYTES = 50
-BUNDLE_BYTES = 4 * 1024 * 1024
+# Every bundle sends a row of questions to every slot. Both grow with the root of the input, so that there is one
+# such row for so many bytes of text, until a bundle is as large as a task should hold. That is at two terabytes.
+BYTES_PER_QUESTION_ROW = 8 * 1024
+MAX_BUNDLE_BYTES = 128 * 1024 * 1024
 SHARD_BYTES = 1024 * 1024
 MAX_LABEL_BYTES = 4 * 1024 * 1024
 SORT_MEMORY_BYTES = 96 * 1024 * 1024
 
 # Among a trillion passages, the chance that any two share so many bytes of SHA-256 is about 10^-15.
 _DIGEST_BYTES = 16
-_LAST_ID = np.iinfo(np.int64).max
 _BUNDLES = "row long, doc_id long, text binary, bundle long"
-_ORIGINS = "digest binary, first long, end long, origin long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeated_substrings(
     docs: DataFrame,
     window: int = WINDOW_BYTES,
-    bundle_bytes: int = BUNDLE_BYTES,
+    bundle_bytes: int | None = None,
     max_label_bytes: int = MAX_LABEL_BYTES,
     sort_memory_bytes: int = SORT_MEMORY_BYTES,
 ) -> DataFrame:
@@ -51,14 +53,18 @@ def remove_repeated_substrings(
     Returns doc_id, n_bytes, the maximal `removed` byte spans (end exclusive) and the `kept` bytes of every
     row. Texts are taken as UTF-8, so a cut may fall inside a character. Repeats within one document stay,
     and rows with equal ids take nothing from each other. A row without an id comes after all others.
-    A null text is empty, an empty table gives no rows, and other columns are ignored.
+    A null text is empty, and a very long one is searched whole. An empty table gives no rows, and other columns
+    are ignored.
 
-    The three sizes change only how the work is divided; a sort spills to the shared folder beyond its memory.
+    The three sizes change only how the work is divided. That of a bundle follows from the input's by default, and
+    a sort spills to the shared folder beyond its memory.
     """
     if window < shared_passages.PIECE_BYTES:
         raise ValueError(f"The window must have at least {shared_passages.PIECE_BYTES} bytes.")
-    bundles = _store_in_bundles(docs, bundle_bytes)
-    passages, n_bytes = _balance(_candidate_passages(bundles, window), window, max_label_bytes)
+    input_bytes = docs.agg(F.sum(F.length(text_bytes()))).first()[0] or 1
+    bundle_bytes = bundle_bytes or min(math.isqrt(input_bytes * BYTES_PER_QUESTION_ROW), MAX_BUNDLE_BYTES)
+    bundles, n_slots = _store_in_bundles(docs, bundle_bytes), math.ceil(input_bytes / bundle_bytes)
+    passages, n_bytes = _balance(_candidate_passages(bundles, window, n_slots), window, max_label_bytes)
     n_shards = max(n_bytes // SHARD_BYTES, 4 * _n_partitions(docs))
     origins = _find_origins(passages, window, n_shards, sort_memory_bytes)
 
@@ -76,8 +82,12 @@ def _store_in_bundles(docs: DataFrame, bundle_bytes: int) -> DataFrame:
     """Number the rows and store them bucketed by bundle, so that no later step shuffles whole texts."""
 
     def name_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices_by_bytes(batches, bundle_bytes):
-            yield part.append_column("bundle", pa.repeat(part["row"][0], len(part)))
+        first_row, n_bytes = None, 0
+        for batch in batches:
+            first_row = batch["row"][0].as_py() if first_row is None else first_row
+            offsets = np.cumsum([n_bytes, *pc.binary_length(batch["text"]).to_pylist()])
+            yield batch.append_column("bundle", pa.array(first_row + offsets[:-1] // bundle_bytes))
+            n_bytes = offsets[-1]
 
     spark, table = docs.sparkSession, f"bundles_{uuid.uuid4().hex}"
     rows = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), text_bytes())
@@ -91,20 +101,26 @@ def _store_in_bundles(docs: DataFrame, bundle_bytes: int) -> DataFrame:
         spark.sql(f"DROP TABLE {table}")
 
 
-def _candidate_passages(bundles: DataFrame, window: int) -> DataFrame:
-    """Every passage that may be repeated, with its place, its label and the `digest` of its bytes."""
-    n_slots = bundles.select("bundle").distinct().count()
-    by_bundle = bundles.withColumn("doc_id", F.coalesce("doc_id", F.lit(_LAST_ID))).groupBy("bundle")
+def _by_bundle(bundles: DataFrame) -> GroupedData:
+    return bundles.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID))).groupBy("bundle")
+
 
+def _questions(bundles: DataFrame, window: int, n_slots: int) -> DataFrame:
     def ask(bundle: pa.Table) -> pa.Table:
         return shared_passages.ask(bundle, window, n_slots)
 
+    return _by_bundle(bundles).applyInArrow(ask, shared_passages.QUESTIONS)
+
+
+def _candidate_passages(bundles: DataFrame, window: int, n_slots: int) -> DataFrame:
+    """Every passage that may be repeated, with its place, its label and the `digest` of its bytes."""
+
     def cut(bundle: pa.Table, answers: pa.Table) -> pa.Table:
         return shared_passages.cut_passages(bundle, answers, window, n_slots)
 
-    questions = by_bundle.applyInArrow(ask, shared_passages.QUESTIONS)
+    questions = _questions(bundles, window, n_slots)
     answered = questions.groupBy("slot").applyInArrow(shared_passages.answer, shared_passages.QUESTIONS)
-    passages = by_bundle.cogroup(answered.groupBy("bundle")).applyInArrow(cut, shared_passages.PASSAGES)
+    passages = _by_bundle(bundles).cogroup(answered.groupBy("bundle")).applyInArrow(cut, shared_passages.PASSAGES)
     return _stored(passages)
 
 
@@ -159,47 +175,10 @@ def _find_origins(passages: DataFrame, window: int, n_shards: int, sort_memory_b
     shards = _with_digest(distinct).withColumn("shard", F.pmod(F.xxhash64("label"), F.lit(n_shards))).drop("label")
     with scratch_folder(passages.sparkSession, "suffix-sort") as folder:
 
-        def search(shard: pa.Table) -> pa.Table:
-            return _origins_in_shard(shard, window, Spill(folder, sort_memory_bytes))
-
-        return materialize(shards.groupBy("shard").applyInArrow(search, _ORIGINS))
-
-
-def _origins_in_shard(shard: pa.Table, window: int, spill: Spill) -> pa.Table:
-    # The byte after each passage only keeps runs of one character short. No window reaches it.
-    data, offsets = flatten(pc.binary_join_element_wise(shard["passage"].cast(pa.binary()), b"", b"\xff"))
-    doc_ids, ranks = np.unique(shard["doc_id"].to_numpy(), return_inverse=True)
-    no_window = len(doc_ids)
-    earliest = np.repeat(ranks.astype(np.int32), np.diff(offsets))
-    for back in range(1, window + 1):
-        earliest[offsets[1:] - back] = no_window
-
-    for positions, firsts in _equal_windows(data, window, spill):
-        holders = earliest[positions]
-        least = np.repeat(np.minimum.reduceat(holders, firsts), np.diff(firsts, append=len(positions)))
-        earliest[positions] = np.where(holders == no_window, no_window, least)
-
-    changes = run_starts(earliest)
-    real = np.flatnonzero(earliest[changes] != no_window)
-    passages = np.searchsorted(offsets, changes[real], "right") - 1
-    return pa.table(
-        {
-            "digest": shard["digest"].take(passages),
-            "first": changes[real] - offsets[passages],
-            "end": changes[real + 1] + window - 1 - offsets[passages],
-            "origin": doc_ids[earliest[changes[real]]],
-        }
-    )
-
+        def search(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return find_origins(shard, window, Spill(folder, sort_memory_bytes))
 
-def _equal_windows(data: np.ndarray, window: int, spill: Spill) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of sorted suffixes, and where in each block the groups with a common first window start."""
-    unfinished = np.empty(0, np.int64)
-    for positions, shared in sorted_suffixes([data], window, spill):
-        firsts = np.flatnonzero(np.concatenate([np.arange(len(unfinished)) == 0, shared < window]))
-        finished, unfinished = np.split(np.concatenate([unfinished, positions]), [firsts.max(initial=0)])
-        yield finished, firsts[:-1]
-    yield unfinished, np.zeros(1, np.int64)
+        return materialize(shards.groupBy("shard").applyInArrow(search, ORIGINS))
 
 
 def _apply_cuts(bundle: pa.Table, cuts: pa.Table) -> pa.Table:

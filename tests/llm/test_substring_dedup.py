@@ -1,11 +1,16 @@
 import hashlib
 import math
+import random
 import re
+from collections import defaultdict
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 from casewatch.llm import queries, substring_dedup
+from casewatch.llm.shard_search import find_origins
+from casewatch.llm.spill import Spill
 from casewatch.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpora import documents, in_any_order, prose, with_clashes
 
@@ -66,6 +71,37 @@ def test_sorts_that_spill_to_the_shared_folder_give_the_same_result(spark):
     assert removals(spark, rows, sort_memory_bytes=2**15) == plain_removals(rows)
 
 
+def test_a_shard_of_several_times_the_memory_is_streamed(tmp_path):
+    generator, earliest, expected = random.Random(0), {}, {}
+    sentences = [prose(seed, 12).encode() for seed in range(1500)] + [b"z" * 900] * 15
+    passages = [b" ".join(generator.choices(sentences, k=8)) for _ in range(1500)]
+    for doc_id, passage in enumerate(passages):
+        expected[doc_id] = [earliest.setdefault(passage[at : at + 50], doc_id) for at in range(len(passage) - 49)]
+    shard_bytes, order = sum(map(len, passages)), generator.sample(range(1500), 1500)
+    rows = pa.table({"passage": passages, "doc_id": range(1500), "digest": [b"%d" % n for n in range(1500)]})
+    spill = Spill(f"file:{tmp_path}", shard_bytes // 4)
+    spill.block_rows = 2048
+    found = defaultdict(list)
+    for batch in find_origins(iter(rows.take(order).to_batches(40)), 50, spill):
+        assert len(set(batch["digest"].to_pylist())) <= 40
+        for digest, first, end, origin in zip(*batch.to_pydict().values()):
+            assert first == len(found[int(digest)])
+            found[int(digest)] += [origin] * (end - first - 49)
+    assert found == expected
+    assert spill.n_files > 100
+
+
+def test_question_rows_grow_in_step_with_the_input(spark, monkeypatch):
+    def n_question_rows(n_docs: int) -> int:
+        docs = spark.range(0, n_docs, 1, 2).selectExpr("id AS doc_id", "sha2(string(id), 512) AS text")
+        monkeypatch.setattr(substring_dedup, "_candidate_passages", stop := Mock(side_effect=InterruptedError))
+        with pytest.raises(InterruptedError):
+            remove_repeated_substrings(docs)
+        return substring_dedup._questions(*stop.call_args.args).count()
+
+    assert n_question_rows(80_000) / n_question_rows(40_000) == pytest.approx(2, rel=0.1)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_any_window(spark, rows):
     assert removals(spark, rows) == plain_removals(rows)
