@@ -37,6 +37,8 @@ INSULTS = """
     motherfucker pathetic scum scumbag stupid trash worthless
     arschloch dummkopf hurensohn vollidiot abruti connard imbécile salope estúpido gilipollas idiota pendejo
 """.split()
+# Those of them that are more often meant literally. Until labels say otherwise, one alone condemns no text.
+EVERYDAY_WORDS = frozenset("clown disgusting scum trash".split())
 # Ordinary words that are variants of those insults.
 INNOCENT_WORDS = ["looser"]
 # Words that aim a term at the reader, and words that only report or mention it.
@@ -51,6 +53,7 @@ REPORTING_WORDS = frozenset(
 # Before any labels are seen: the chance that a hit of each kind is abuse, and what each context leaves of it.
 # Short terms and stems have the most innocent neighbours.
 PRIOR_WEIGHTS, SHORT_PRIOR_WEIGHTS, SHORT_TERM = (0.9, 0.7, 0.45, 0.25), (0.9, 0.7, 0.2, 0.0), 6
+EVERYDAY_PRIOR_WEIGHTS = (0.45, 0.35, 0.1, 0.0)
 PRIOR_CONTEXTS = {"addressed": 1.0, "plain": 0.9, "reported": 0.4, "quoted": 0.3, "cited": 0.1}
 PRIOR_SUPPORT = (3.0, 0.0)
 
@@ -63,10 +66,13 @@ _SCORE = pa.struct({"score": pa.float64(), "toxic_terms": pa.list_(pa.string())}
 
 def prior_weights(terms: Iterable[str] = INSULTS) -> dict[str, tuple[float, ...]]:
     """Each term's chance of abuse by the kind of hit, before any labels are seen."""
-    return {
-        term: SHORT_PRIOR_WEIGHTS if len(term) <= SHORT_TERM or term.endswith(STEM_MARK) else PRIOR_WEIGHTS
-        for term in terms
-    }
+
+    def prior(term: str) -> tuple[float, ...]:
+        if term in EVERYDAY_WORDS:
+            return EVERYDAY_PRIOR_WEIGHTS
+        return SHORT_PRIOR_WEIGHTS if len(term) <= SHORT_TERM or term.endswith(STEM_MARK) else PRIOR_WEIGHTS
+
+    return {term: prior(term) for term in terms}
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ ABUSE = [
     'He said "hi". Idiot. "No"',
     "You are an idoit.",
     "You morons!",
+    "you disgusting clown",
 ]
 PLAIN_ENGLISH = [
     "If you lose your password, reset it here.",
@@ -37,6 +38,8 @@ NO_ABUSE = [
     "The crown came closer in a crash.",
     "a scam in the slum",
     "Mr Moran came.",
+    "Can you take out the trash?",
+    "The clown made the children laugh.",
     *PLAIN_ENGLISH,
 ]
 
@@ -113,10 +116,10 @@ def test_scores_equal_a_plain_computation(spark):
 
 
 def test_a_spelling_that_is_common_in_the_corpus_is_no_misspelling_but_copies_do_not_make_it_common(spark):
-    texts = [f"mr{number} clowns around{number}" for number in range(40)] + ["you idoit"] * 40
+    texts = [f"game{number} losers of{number}" for number in range(40)] + ["you idoit"] * 40
     model = learn_toxicity(documents(spark, list(enumerate(texts))), labels_of(spark, []))
-    assert model.common_spellings == {"clowns": pytest.approx(2 / 40, rel=1e-3)}
-    assert [Scanner(asdict(model)).score(text)[1] for text in (b"you clowns", b"you idoit")] == [[], ["idiot"]]
+    assert model.common_spellings == {"losers": pytest.approx(2 / 40, rel=1e-3)}
+    assert [Scanner(asdict(model)).score(text)[1] for text in (b"you losers", b"you idoit")] == [[], ["idiot"]]
 
 
 def test_terms_are_learned_but_not_the_rare_words_of_a_much_copied_document(spark):
