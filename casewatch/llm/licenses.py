@@ -99,7 +99,8 @@ class _Wording:
 
         Matches may overlap, so a chain can leave one and enter the next at any word. Of equal chains the shortest wins.
         """
-        if sum(sum(self._weights[first : first + size]) for _, first, size in matches) < self._needed:
+        matched = {first + step for first, size in {match[1:] for match in matches} for step in range(size)}
+        if sum(self._weights[own] for own in matched) < self._needed:
             return
         pairs = sorted((start + step, first + step) for start, first, size in matches for step in range(size))
         recent, n_required = deque(), self._n_required
