@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.llm.key_filter import KeyFilter, without_keys
+from casewatch.llm.key_filter import KeyFilter, join_few
 from casewatch.llm.texts import document_key, text, unused_name, with_fields
 from casewatch.workspace import materialize
 
@@ -61,7 +61,7 @@ def drop_contaminated(
     overlaps = _overlaps(docs, benchmark, window_words)
     contaminated = overlaps.where(_is_contaminated(F.col("n_hit"), F.col("n_words"), words_per_hit))
     keys = materialize(contaminated.select(F.col("key").alias(key)))
-    return without_keys(docs.withColumn(key, document_key()), keys).drop(key)
+    return join_few(docs.withColumn(key, document_key()), keys, "left_anti").drop(key)
 
 
 def _is_contaminated(n_hit: Column, n_words: Column, words_per_hit: int) -> Column:

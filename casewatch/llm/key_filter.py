@@ -45,18 +45,14 @@ class KeyFilter:
         return slot, reduce(lambda one, other: one.bitwiseOR(other), bits)
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is in the one column of a stored table. Hardly any other row is shuffled."""
-    [key] = keys.columns
-    if keys.count() <= workspace.MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    return KeyFilter(keys).suspects(rows, key).join(keys.hint("merge"), key, "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is not in the one column of a stored table. Hardly any of them is shuffled."""
-    [key] = keys.columns
-    if keys.count() <= workspace.MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(keys), key, "left_anti")
-    known = KeyFilter(keys)
-    return known.others(rows, key).unionByName(known.suspects(rows, key).join(keys.hint("merge"), key, "left_anti"))
+def join_few(rows: DataFrame, partners: DataFrame, how: str) -> DataFrame:
+    """A left, left_semi or left_anti join on the first column of a narrow, stored table that few of the rows match.
+
+    The table is broadcast if it is small. If not, the rows that its filter clears still go around the shuffle.
+    """
+    key = partners.columns[0]
+    if partners.count() <= workspace.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(partners), key, how)
+    known = KeyFilter(partners.select(key))
+    joined = known.suspects(rows, key).join(partners.hint("merge"), key, how)
+    return joined if how == "left_semi" else joined.unionByName(known.others(rows, key), allowMissingColumns=True)

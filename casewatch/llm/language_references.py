@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casewatch.llm.key_filter import join_few
 from casewatch.llm.text_profile import CharacterClasses
 from casewatch.llm.texts import of_each_text, once_per_worker, text
-from casewatch.workspace import broadcast_if_small, materialize
+from casewatch.workspace import materialize
 
 COMMON_WORDS = 20
 # Shorter texts say too little about their language, and longer words are never among the common ones.
@@ -52,11 +53,11 @@ def learn_references(docs: DataFrame, n_common_words: int = COMMON_WORDS) -> Ref
     shares = _class_shares(docs.sparkSession).alias("shares")
     described = materialize(split.select("lang", "family", "n_words", shares)).where(f"n_words >= {MIN_TEXT_WORDS}")
     families = materialize(described.groupBy("lang", "family").count())
-    crowds = broadcast_if_small(families.where(F.col("count") > FAMILY_TEXTS).drop("lang"))
+    crowds = families.where(F.col("count") > FAMILY_TEXTS).drop("lang")
 
     def weighed(rows: DataFrame) -> DataFrame:
         weight = F.coalesce(F.ceil(_FULL_WEIGHT * FAMILY_TEXTS / F.col("count")), F.lit(_FULL_WEIGHT))
-        return rows.join(crowds, "family", "left").withColumn("weight", weight)
+        return join_few(rows, crowds, "left").withColumn("weight", weight)
 
     common = materialize(_commonest(_word_counts(weighed(split)), n_common_words))
     pooled_common = _commonest(common.groupBy(_no_lang(), "word").agg(F.expr("sum(count) AS count")), n_common_words)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm.anchors import link_close_fingerprints
-from casewatch.llm.key_filter import with_keys, without_keys
+from casewatch.llm.key_filter import join_few
 from casewatch.llm.texts import document_key, of_each_text, unused_name
 from casewatch.operators.graphs import connected_components
 from casewatch.workspace import materialize
@@ -62,9 +62,9 @@ def drop_near_duplicates(
     affected = materialize(copies.where("NOT stays OR count > 1").withColumnRenamed("key", key))
 
     keyed, repeated = docs.withColumn(key, document_key()), affected.where("stays").select(key)
-    kept = without_keys(keyed, affected.select(key))
+    kept = join_few(keyed, affected.select(key), "left_anti")
     if not repeated.isEmpty():
-        kept = kept.unionByName(with_keys(keyed, repeated).dropDuplicates([key]))
+        kept = kept.unionByName(join_few(keyed, repeated, "left_semi").dropDuplicates([key]))
     return kept.drop(key)
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from casewatch import workspace
-from casewatch.llm.key_filter import KeyFilter, with_keys, without_keys
+from casewatch.llm.key_filter import KeyFilter, join_few
 
 
 def test_a_filter_passes_all_of_its_keys_and_few_others(spark):
@@ -12,8 +12,14 @@ def test_a_filter_passes_all_of_its_keys_and_few_others(spark):
 
 
 @pytest.mark.parametrize("max_rows", [0, 10_000])
-def test_rows_are_told_apart_exactly_with_or_without_a_broadcast(spark, monkeypatch, max_rows):
+def test_joins_give_the_same_rows_with_or_without_a_broadcast(spark, monkeypatch, max_rows):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", max_rows)
-    rows, keys = spark.range(9000).selectExpr("nullif(id, 0) AS id"), spark.range(0, 20_000, 3)
-    assert {row.id for row in with_keys(rows, keys).collect()} == set(range(3, 9000, 3))
-    assert {row.id for row in without_keys(rows, keys).collect()} == {None, *(n for n in range(9000) if n % 3)}
+    rows, ids = spark.range(9000).selectExpr("nullif(id, 0) AS id"), [None, *range(1, 9000)]
+    partners, values = spark.range(0, 20_000, 3).selectExpr("id", "-id AS value"), {n: -n for n in range(0, 20_000, 3)}
+    expected = {
+        "left": [(number, values.get(number)) for number in ids],
+        "left_semi": [(number,) for number in ids if number in values],
+        "left_anti": [(number,) for number in ids if number not in values],
+    }
+    for how, plain in expected.items():
+        assert in_any_order(join_few(rows, partners, how).collect()) == in_any_order(plain)
