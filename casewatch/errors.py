@@ -33,5 +33,13 @@ class EmptyExtractError(CaseDataError):
     """No case touches the region, which usually means that the code format changed."""
 
 
+class HeldReleaseError(CaseDataError):
+    """The latest downloads of a folder did not pass the checks for a release."""
+
+
+class UnsettledFitError(CaseDataError):
+    """A model's likelihood was still rising when its fit ended, so its parameters cannot be trusted."""
+
+
 class NoMatureCasesError(CaseDataError):
     """No onset cohort is old enough to estimate the delay curve."""

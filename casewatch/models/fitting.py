@@ -1,6 +1,5 @@
 """The two ways in which models are fitted: regression in MLlib, and a small likelihood inside a task."""
 
-import warnings
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -9,6 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.errors import UnsettledFitError
 from casewatch.workspace import materialize
 
 RIDGE_PENALTY = 1e-4
@@ -16,11 +16,11 @@ RIDGE_PENALTY = 1e-4
 _INVERSE_LINKS = {"binomial": "1 / (1 + exp(-({})))", "poisson": "exp({})"}
 _DIFFERENCE = 1e-4
 _SMALLEST_STEP = 1e-9
-_MAX_STEPS = 200
+_MAX_STEPS = 2000
 
 
 class FitWarning(RuntimeWarning):
-    """A fit gave a point that may not be the most likely one."""
+    """The most likely point of a fit lies on a bound of its parameters."""
 
 
 def fit_regression(cells: DataFrame, features: Sequence[str], family: str) -> Column | None:
@@ -52,7 +52,8 @@ def maximize(
 ) -> np.ndarray:
     """The peak of a smooth function of a few bounded parameters, by damped Newton steps from the best start.
 
-    It warns if the function is still rising after the last step.
+    It raises UnsettledFitError if the function is still rising after the last step. Inside a task that fails the
+    job, where a warning would only reach an executor's log.
     """
     point = max((np.clip(start, lower, upper) for start in starts), key=objective)
     for _ in range(_MAX_STEPS):
@@ -69,8 +70,7 @@ def maximize(
             if not np.abs(step).max() > _SMALLEST_STEP:
                 return point
         point = np.clip(point + step, lower, upper)
-    warnings.warn(f"The fit did not settle within {_MAX_STEPS} steps; it stopped at {point}.", FitWarning, stacklevel=2)
-    return point
+    raise UnsettledFitError(f"The fit did not settle within {_MAX_STEPS} steps; it stopped at {point}.")
 
 
 def _derivative(function: Callable, point: np.ndarray) -> np.ndarray:

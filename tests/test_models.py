@@ -8,8 +8,10 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
 from casewatch.dataset import Dataset
+from casewatch.errors import UnsettledFitError
 from casewatch.models import delay_distribution, forecast, interval_nowcast
 from casewatch.models.clinical_pictures import symptom_clusters, weighted_k_means
 from casewatch.models.fitting import FitWarning, maximize
@@ -149,12 +151,20 @@ def test_clusters_do_not_depend_on_how_the_cases_are_partitioned(spark, odd_data
 
 
 def test_a_fit_that_does_not_settle_or_ends_on_a_bound_says_so():
-    with pytest.warns(FitWarning, match="did not settle"):
+    with pytest.raises(UnsettledFitError, match="did not settle"):
         maximize(lambda point: point[0], [(0.0,)], [0.0], [np.inf])
     with pytest.warns(FitWarning, match="bound"):
         delay_distribution.fit_truncated_lognormal(np.array([0, 1, 200]), np.array([99, 1, 99]), np.array([0, 0, 199]))
 
 
+def test_a_fit_that_does_not_settle_inside_a_task_reaches_the_caller(spark):
+    def fit(rows):
+        return rows.assign(id=maximize(lambda point: point[0], [(0.0,)], [0.0], [np.inf])[0])
+
+    with pytest.raises(PythonException, match="UnsettledFitError"):
+        spark.range(1).groupBy("id").applyInPandas(fit, "id double").collect()
+
+
 def test_confirmation_scores_are_calibrated_and_rank_well(spark, realistic):
     result = estimates.confirmation_model(spark, realistic)
     rows = ask(
