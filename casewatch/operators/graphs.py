@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casewatch.workspace import broadcast_if_small, materialize
 
 STEPS_PER_CHECKPOINT = 8
+LINKS_PER_TASK = 1_000_000
 
 _FLOWS = [f"flow_{step}" for step in range(STEPS_PER_CHECKPOINT + 1)]
 
@@ -53,13 +54,14 @@ def _is_star_forest(links: DataFrame, within: Sequence[str]) -> bool:
     return ends.groupBy(*within, "node").agg(tangled).where("tangled").isEmpty()
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The weighted PageRank `score` of each `node`, given edges (origin, destination, weight) between them.
 
     A node without outgoing edges spreads its score over all nodes. Like the random jump, that adds the
     same amount everywhere. So every node starts a flow of 1, each step passes the damped flow along the
     edges, and a score is all the flow that a node has seen, scaled to a sum of 1. The flow still under way
-    bounds the summed error, and it ends when that bound is within `tolerance`.
+    bounds the summed error, and it ends when that bound is within `tolerance`. Each step runs in one task for every
+    `LINKS_PER_TASK` links.
     """
     if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and below 1.")
@@ -67,12 +69,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     outflow = edges.groupBy("origin").agg(F.sum("weight").alias("outflow"))
     shares = edges.join(outflow, "origin").selectExpr("origin AS node", "destination", "weight / outflow AS share")
     # An empty link to itself carries a node's earlier flows, and keeps a node that receives nothing.
-    links = broadcast_if_small(materialize(shares.union(nodes.selectExpr("node", "node", "0D"))))
+    links = materialize(shares.union(nodes.selectExpr("node", "node", "0D")))
+    n_links = links.count()
+    links, n_tasks = broadcast_if_small(links, n_links), n_links // LINKS_PER_TASK + 1
     state = nodes.selectExpr("node", "0D AS score", f"1D AS {_FLOWS[0]}")
     while True:
+        # Starting from a stored table, every pass has the same plan, and Spark compiles its code only once.
+        state = materialize(state)
         for step in range(STEPS_PER_CHECKPOINT):
-            state = _pass_flow(state, step, links, damping)
-        state, total, under_way = _settle(materialize(state))
+            state = _pass_flow(state.coalesce(n_tasks), step, links, damping)
+        state, total, under_way = _settle(materialize(state).coalesce(n_tasks))
         if under_way <= tolerance * (1 - damping) * total:
             return state.select("node", (F.col("score") / total).alias("score"))
 
