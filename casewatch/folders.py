@@ -9,7 +9,9 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from casewatch.errors import OccupiedOutputError
+from casewatch.errors import MissingInputError, OccupiedOutputError
+
+CURRENT_FILE = "current.txt"
 
 # Everything that Spark puts in an output folder: parts, partitions, checksums and markers.
 _OUTPUT_NAMES = ("part-*", "*=*", ".*", "_*")
@@ -87,6 +89,24 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
         system.delete(location, True)
 
 
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The path of what `next_version` last completed in a folder."""
+    if (name := read_text(spark, f"{folder}/{CURRENT_FILE}")) is None:
+        raise MissingInputError(f"Nothing has been published in {folder}.")
+    return f"{folder}/{name}"
+
+
+@contextmanager
+def next_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The path to write a folder's next content to. It becomes current only if the block ends without error.
+
+    Two sub-folders take turns, and `CURRENT_FILE` names the one to read.
+    """
+    name = "b" if read_text(spark, f"{folder}/{CURRENT_FILE}") == "a" else "a"
+    yield f"{folder}/{name}"
+    write_text(spark, f"{folder}/{CURRENT_FILE}", name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

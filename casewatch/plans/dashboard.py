@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from casewatch import folders
 from casewatch.columns import one_row_per, require_columns, with_optional_columns
-from casewatch.errors import MissingInputError
 from casewatch.functions import codes
 from casewatch.functions.epiweeks import is_valid_week, year_text
 from casewatch.functions.measures import counts_where, totals
@@ -17,7 +16,6 @@ from casewatch.sources.stored_tables import clustered, read_table, write_table
 from casewatch.workspace import materialize
 
 ALL = "all"
-CURRENT_FILE = "current.txt"
 
 _DIMENSIONS = ("place_role", "area", "period", "case_class", "sex", "age_band")
 _COUNTS = ("n_cases", "n_hospitalized", "n_deaths", "n_cross")
@@ -34,18 +32,14 @@ def publish_cube(cases: DataFrame, members: DataFrame, folder: str) -> DataFrame
     """
     spark = cases.sparkSession
     cells = _roll_up(checked_extract(materialize(_finest_cells(cases, members))))
-    target = "b" if folders.read_text(spark, f"{folder}/{CURRENT_FILE}") == "a" else "a"
-    write_table(clustered(cells, "place_role", "area"), f"{folder}/{target}", ["place_role", "area"])
-    folders.write_text(spark, f"{folder}/{CURRENT_FILE}", target)
+    with folders.next_version(spark, folder) as target:
+        write_table(clustered(cells, "place_role", "area"), target, ["place_role", "area"])
     return read_cube(spark, folder)
 
 
 def read_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The current cube. A filter on place_role and area reads only their files."""
-    current = folders.read_text(spark, f"{folder}/{CURRENT_FILE}")
-    if current is None:
-        raise MissingInputError(f"{folder} holds no cube.")
-    return read_table(spark, f"{folder}/{current}", _SCHEMA)
+    return read_table(spark, folders.current_version(spark, folder), _SCHEMA)
 
 
 def _finest_cells(cases: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """The regional extract, its dimensions and the reports on it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewatch.dataset import Dataset
 from casewatch.operators import places, run_report
 from casewatch.plans.dashboard import publish_cube
+from casewatch.plans.open_data import publish_open_cases
 from casewatch.plans.publish import publish_extract
 from casewatch.plans.regions import publish_regions
 from casewatch.sources.dimensions import POPULATION_COLUMNS, read_dimension
@@ -30,6 +32,13 @@ def publish_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_cube(data.cases, data.members, new_folder(spark, "cube"))
 
 
+def publish_k_anonymous_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the region's cases with place, time, age and sex coarsened until five share each combination."""
+    data = Dataset(spark, data_dir)
+    rows, n_withheld = publish_open_cases(data.cases, data.members, new_folder(spark, "open-cases"))
+    return rows.withColumn("n_withheld", F.lit(n_withheld).cast("bigint"))
+
+
 def load_region_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members checked against the population figures, which are loaded in their exchange format, CSV."""
     data, figures = Dataset(spark, data_dir), new_folder(spark, "population")
