@@ -29,7 +29,7 @@ class Ingestion:
     @property
     def bad_archives(self) -> DataFrame:
         """The downloads that cannot be used, with the reason as their status."""
-        return self.archives.where(F.col("status") != OK).select("folder_id", "file_year", "path", "status")
+        return bad_archives(self.archives)
 
     @property
     def not_landed(self) -> DataFrame:
@@ -40,14 +40,24 @@ class Ingestion:
         """Name the expected years that did not land: in an error if `strict`, else in a warning."""
         if self.years.isEmpty():
             raise MissingInputError("The archive folder holds no yearly archive.")
-        gaps = self.not_landed.groupBy("file_year").agg(F.count("*"), F.min("folder_id")).collect()
-        if not gaps:
-            return
-        described = (f"{year} (in {n} folder(s), the first being {first})" for year, n, first in sorted(gaps))
-        message = f"Expected years did not land: {', '.join(described)}."
-        if strict:
-            raise MissingInputError(message)
-        log.warning(message)
+        name_absent_years(self.not_landed, strict)
+
+
+def bad_archives(audited: DataFrame) -> DataFrame:
+    """The audited archives that cannot be used, with the reason as their status."""
+    return audited.where(F.col("status") != OK).select("folder_id", "file_year", "path", "status")
+
+
+def name_absent_years(not_landed: DataFrame, strict: bool) -> None:
+    """Name the years among rows of folder_id and file_year, if any: in an error if `strict`, else in a warning."""
+    gaps = not_landed.groupBy("file_year").agg(F.count("*"), F.min("folder_id")).collect()
+    if not gaps:
+        return
+    described = (f"{year} (in {n} folder(s), the first being {first})" for year, n, first in sorted(gaps))
+    message = f"Expected years did not land: {', '.join(described)}."
+    if strict:
+        raise MissingInputError(message)
+    log.warning(message)
 
 
 def ingest_archives(

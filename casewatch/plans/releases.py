@@ -18,16 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch import folders
-from casewatch.errors import ChangedSettingsError, MissingInputError
+from casewatch.errors import ChangedSettingsError, MissingColumnError, MissingInputError
 from casewatch.layout import EXPECTED_YEARS
 from casewatch.operators.delay import cohort_counts, curve_of_cohorts
 from casewatch.operators.extract import regional_extract
 from casewatch.operators.revisions import files_of
 from casewatch.operators.run_report import silent_members
 from casewatch.plans import publish
-from casewatch.plans.ingest import land_archives
+from casewatch.plans.ingest import land_archives, name_absent_years
 from casewatch.plans.settings import CurveSettings
-from casewatch.plans.surveillance_run import stage_cases
+from casewatch.plans.surveillance_run import stage_cases, warn_of_undated
 from casewatch.sources.archives import OK, recency
 from casewatch.sources.stored_tables import write_table
 from casewatch.sources.yearly_csv import read_yearly_files
@@ -44,11 +44,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ReleaseHistory:
-    """The releases in `folder`. Archives are given as `ingest.audit_folder` lists them."""
+    """The releases in `folder`. Archives are given as `ingest.audit_folder` lists them.
+
+    A release that lacks an expected year of any folder, or that has a rejected file, says so in a warning. If
+    `strict`, it fails instead and does not become current.
+    """
 
     spark: SparkSession
     folder: str
     years: Sequence[int] = EXPECTED_YEARS
+    strict: bool = False
 
     def current(self) -> int:
         """The number of the current release; 0 before the first."""
@@ -60,6 +65,7 @@ class ReleaseHistory:
             if settings != CurveSettings.load(self.spark, self._path(number)):
                 raise ChangedSettingsError(f"The releases in {self.folder} were started with other settings.")
             return self.refresh(archives)
+        self._check_complete(archives, self._usable(archives))
         self._release(1, self._usable(archives), members, settings)
         return self._make_current(1)
 
@@ -72,6 +78,7 @@ class ReleaseHistory:
         if not number:
             raise MissingInputError(f"{self.folder} holds no release to refresh.")
         held = self._table(number, "files").select(*_SLOT, recency().alias("held"))
+        self._check_complete(archives, held.select(_SLOT).union(self._usable(archives).select(_SLOT)))
         newer = self._usable(archives).join(held, _SLOT, "left").where(F.isnull("held") | (recency() > F.col("held")))
         if not (newer := materialize(newer.drop("held"))).isEmpty():
             members, settings = self._table(number, "members"), CurveSettings.load(self.spark, self._path(number))
@@ -88,7 +95,14 @@ class ReleaseHistory:
             curve = publish.read_curve(self.spark, f"{self._path(number)}/{publish.CURVE_FOLDER}")
             return curve.select(F.lit(number).alias("release_no"), "*", *facts)
 
-        return reduce(DataFrame.union, map(described, range(1, self.current() + 1)))
+        if not (last := self.current()):
+            raise MissingInputError(f"{self.folder} holds no release.")
+        return reduce(DataFrame.union, map(described, range(1, last + 1)))
+
+    def _check_complete(self, archives: DataFrame, landed: DataFrame) -> None:
+        known = archives.select("folder_id").union(landed.select("folder_id")).distinct()
+        expected = known.withColumn("file_year", F.explode(F.lit(sorted(set(self.years)))))
+        name_absent_years(expected.join(landed, _SLOT, "left_anti"), self.strict)
 
     def _release(self, number: int, archives: DataFrame, members: DataFrame, settings: CurveSettings) -> None:
         path, n_replaced = self._path(number), 0
@@ -99,11 +113,14 @@ class ReleaseHistory:
                 n_replaced = self._table(number - 1, "files").join(arrived, "src_file", "left_semi").count()
                 for name, rows in tables.items():
                     kept = self._table(number - 1, name).join(arrived, "src_file", "left_anti")
-                    tables[name] = rows.unionByName(kept)
+                    tables[name] = rows.unionByName(kept, allowMissingColumns=True)
             for name, rows in (tables | {"members": members}).items():
                 write_table(rows, f"{path}/{name}")
 
         files, cohorts, extract = (self._table(number, name) for name in ("files", "cohorts", "extract"))
+        if self.strict and (rejected := files.select("src_file", "absent_column").dropna().first()):
+            raise MissingColumnError("{} lacks the required column {}.".format(*rejected))
+        warn_of_undated(cohorts.groupBy("src_file").agg(F.count("delay").alias("n_timed")).where("n_timed = 0"))
         curve = publish.checked_curve(curve_of_cohorts(cohorts, settings.rules, settings.snapshot), settings.rules)
         publish.write_extract(publish.checked_extract(extract), f"{path}/{publish.EXTRACT_FOLDER}")
         publish.write_curve(curve, f"{path}/{publish.CURVE_FOLDER}")
@@ -122,6 +139,7 @@ class ReleaseHistory:
             .withColumn("src_file", F.concat_ws("/", "folder_id", "file_name"))
             .join(archives.select(*_SLOT, "archive_id", "fetched_at"), [*_SLOT, "archive_id"])
             .join(yearly.incomplete, ["folder_id", "file_name"], "left")
+            .join(yearly.rejected, ["folder_id", "file_name"], "left")
         )
         cohorts = cohort_counts(national, "src_file", rules=settings.rules)
         return {"files": files, "cohorts": cohorts, "extract": regional_extract(regional, members, ["src_file"])}

@@ -1,5 +1,6 @@
 """The scheduled run: from yearly files, or from their archives, to both published outputs and a report."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -31,6 +32,10 @@ from casewatch.sources.stored_tables import read_table, write_table
 from casewatch.sources.yearly_csv import YearlyFiles, read_yearly_files
 from casewatch.workspace import materialize, scratch_folder
 
+_FOLDER_AND_FILE = "concat(folder_id, '/', src_file)"
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -50,6 +55,7 @@ class Publication:
     """The published `curve` and the `report` as rows of metric, item and amount.
 
     `rejected` and `incomplete` name each file's absent columns, and `silent` the members without any case.
+    `undated` names the files that have records but add no valid delay to the curve.
     """
 
     curve: DataFrame
@@ -57,6 +63,7 @@ class Publication:
     rejected: DataFrame
     incomplete: DataFrame
     silent: DataFrame
+    undated: DataFrame
 
     def curve_with_totals(self) -> DataFrame:
         """The curve beside the numbers of accepted files, of their cases and of extract rows."""
@@ -84,6 +91,7 @@ def run_from_files(
         national, regional = stage_cases(yearly.cases, members, options.curve, f"{scratch}/national")
         extract = checked_extract(regional_extract(regional, members))
         per_file = materialize(_file_counts(national, rules))
+        warn_of_undated(undated := per_file.where("n_timed = 0").select("src_file", "rows_read"))
         curve = checked_curve(delay_curve(national, options.curve.snapshot, rules), rules)
         metrics = [*_file_metrics(yearly, per_file, regional), *_run_metrics(per_file, regional, members, curve)]
         report = materialize(reduce(DataFrame.union, metrics))
@@ -91,7 +99,7 @@ def run_from_files(
         write_curve(curve, curve_folder)
     options.curve.save(spark, output_folder)
     silent = members.join(report.where("metric = 'silent_member'"), F.col("cod6") == F.col("item"), "left_semi")
-    return Publication(curve, report, yearly.rejected, yearly.incomplete, silent.select("nome", "cod6"))
+    return Publication(curve, report, yearly.rejected, yearly.incomplete, silent.select("nome", "cod6"), undated)
 
 
 def run_from_archives(
@@ -123,13 +131,15 @@ def landed(
         yield landing
 
 
-def stage_cases(cases: DataFrame, members: DataFrame, settings: CurveSettings, path: str) -> tuple[DataFrame, ...]:
+def stage_cases(
+    cases: DataFrame, members: DataFrame, settings: CurveSettings, path: str, origin: str = _FOLDER_AND_FILE
+) -> tuple[DataFrame, DataFrame]:
     """Parse the CSV once, into the two dates of every case and the whole form of the regional ones.
 
-    In both, src_file is `<folder_id>/<file name>`.
+    In both, src_file is the SQL expression `origin`, by default `<folder_id>/<file name>`.
     """
     needed = with_roles(cases, members).selectExpr(
-        "concat(folder_id, '/', src_file) AS src_file",
+        f"{origin} AS src_file",
         "dt_sin_pri",
         "dt_digita",
         "regional",
@@ -140,6 +150,13 @@ def stage_cases(cases: DataFrame, members: DataFrame, settings: CurveSettings, p
     return national.drop("form"), national.where("regional").select("src_file", "form.*")
 
 
+def warn_of_undated(files: DataFrame) -> None:
+    """Log each file, named in the first column, that has records but no valid delay."""
+    if log.isEnabledFor(logging.WARNING):
+        for name, *_ in files.toLocalIterator():
+            log.warning("%s has records but no valid delay. Are its dates in another format?", name)
+
+
 def _file_counts(national: DataFrame, rules: CurveRules) -> DataFrame:
     return (
         with_delay(national)

@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from casewatch.errors import EmptyExtractError, MissingInputError, NoMatureCasesError
+from casewatch.errors import EmptyExtractError, MissingColumnError, MissingInputError, NoMatureCasesError
 from casewatch.plans import situation
 from casewatch.plans.dashboard import publish_cube, read_cube
 from casewatch.plans.ingest import audit_folder
@@ -49,6 +49,27 @@ def test_a_refresh_gives_one_checked_release_with_the_earlier_settings(spark, tm
     ]
 
 
+def test_a_release_names_what_it_lacks_and_a_strict_one_fails_on_it(spark, tmp_path, members, caplog):
+    inbox = download(tmp_path / "in", 1, 1, [case(delay=130)])
+    lenient, strict = (ReleaseHistory(spark, str(tmp_path / "out"), (2024, 2025), each) for each in (False, True))
+    with pytest.raises(MissingInputError, match="did not land: 2024"):
+        strict.start(audit_folder(spark, inbox), members)
+    with pytest.raises(MissingInputError, match="holds no release"):
+        strict.curves()
+    assert lenient.start(audit_folder(spark, inbox), members) == 1
+    assert "did not land: 2024 (in 1 folder(s)" in caplog.text
+
+    def of_last_year(day: int, text: str):
+        name = f"folder_id=1/fetched_at=2026-05-0{day}T00_00_00/CHIKBR24.csv.zip"
+        return audit_folder(spark, builders.write_files(tmp_path / "later", {name: builders.zip_of({"a.csv": text})}))
+
+    with pytest.raises(MissingColumnError, match="CHIKBR24.csv lacks the required column ID_MN_RESI"):
+        strict.refresh(of_last_year(2, "ID_MUNICIP\n1\n"))
+    assert strict.current() == 1
+    assert strict.refresh(of_last_year(3, csv_of([case(dt_digita="08/01/2025")]))) == 2
+    assert "1/CHIKBR24.csv has records but no valid delay" in caplog.text
+
+
 def test_cases_are_respelled_then_merged_then_quarantined(spark, tmp_path, members, population):
     inbox, output = tmp_path / "in", tmp_path / "out"
     download(inbox, 1, 1, [case(), case(sem_pri="202554"), case("2024-01-08", sem_pri="202402")])
