@@ -17,9 +17,12 @@ from casewatch.functions.dates import checked_format
 from casewatch.functions.measures import mebibytes
 from casewatch.layout import EXPECTED_YEARS, FORM_COLUMNS
 from casewatch.operators import file_checks
+from casewatch.operators.anonymity import MIN_GROUP_SIZE
 from casewatch.operators.places import require_unique_codes
 from casewatch.plans.dashboard import publish_cube
-from casewatch.plans.ingest import Ingestion, audit_folder, ingest_archives, land_cases
+from casewatch.plans.gate import ReleaseGate
+from casewatch.plans.ingest import Ingestion, audit_folder, bad_archives, ingest_archives, land_cases
+from casewatch.plans.open_data import publish_open_cases
 from casewatch.plans.refresh import refresh_outputs
 from casewatch.plans.releases import ReleaseHistory
 from casewatch.plans.settings import CurveSettings
@@ -27,6 +30,7 @@ from casewatch.plans.situation import report_from_archives
 from casewatch.plans.surveillance_run import Publication, RunOptions, run_from_archives, run_from_files
 from casewatch.queries.catalog import QUERIES
 from casewatch.session import build_session
+from casewatch.sources.archives import list_archives
 from casewatch.sources.dimensions import MEMBER_COLUMNS, POPULATION_COLUMNS, read_dimension
 from casewatch.sources.files import list_files
 from casewatch.sources.stored_tables import write_table
@@ -112,15 +116,31 @@ def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def release(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Start a numbered history of releases of both outputs from downloaded archives."""
-    history, members = ReleaseHistory(spark, arguments.output, arguments.years), _members(spark, arguments)
-    number = history.start(audit_folder(spark, arguments.archives), members, _curve_settings(arguments))
-    log.info("Release %d is current.", number)
+    history, audited = _history(spark, arguments)
+    log.info("Release %d is current.", history.start(audited, _members(spark, arguments), _curve_settings(arguments)))
 
 
 def rerelease(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the next release, with the settings of the last, if any archive is newer than the one that it used."""
-    number = ReleaseHistory(spark, arguments.output, arguments.years).refresh(audit_folder(spark, arguments.archives))
-    log.info("Release %d is current.", number)
+    history, audited = _history(spark, arguments)
+    log.info("Release %d is current.", history.refresh(audited))
+
+
+def gate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Judge each folder's new downloads day by day, and release those that pass. Fails if a latest one is held."""
+    releases = ReleaseGate(spark, arguments.output, arguments.years, _curve_settings(arguments))
+    decisions = releases.judge(list_archives(spark, arguments.archives), _members(spark, arguments))
+    _report(arguments, "Bad archives", releases.bad_archives())
+    _report(arguments, "Rejected files", releases.rejected_files())
+    _report(arguments, "Decisions", decisions)
+    releases.check_latest()
+
+
+def share(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish the region's cases of a landed table for open use, coarsened until none stands out."""
+    cases, members = spark.read.parquet(arguments.table), _members(spark, arguments)
+    published = publish_open_cases(cases, members, arguments.output, arguments.min_group_size)
+    log.info("%d rows are withheld.", published.n_withheld)
 
 
 def situation(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -193,8 +213,11 @@ def _parser() -> argparse.ArgumentParser:
     add(publish, ["landing", "output"], region, reading, curve).set_defaults(years=EXPECTED_YEARS)
     add(run, ["archives", "output"], years, region, reading, curve)
     add(refresh, ["table", "state", "output"], region, curve)
-    add(release, ["archives", "output"], years, region, curve)
-    add(rerelease, ["archives", "output"], years)
+    add(release, ["archives", "output"], years, region, reading, curve)
+    add(rerelease, ["archives", "output"], years, reading)
+    add(gate, ["archives", "output"], years, region, curve)
+    sharing = add(share, ["table", "output"], region)
+    sharing.add_argument("--min-group-size", type=int, default=MIN_GROUP_SIZE, help="the cases that must look alike")
     reporting = add(situation, ["archives", "output"], years, region, reading)
     reporting.add_argument("--population", required=True, help="CSV or .parquet table of all municipalities")
     add(cube, ["table", "output"], region)
@@ -225,6 +248,13 @@ def _dimension(spark: SparkSession, path: str, columns: dict[str, str]) -> DataF
     return places
 
 
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> tuple[ReleaseHistory, DataFrame]:
+    """The release history, and the audit of the archives, whose bad ones are reported at once."""
+    audited = audit_folder(spark, arguments.archives)
+    _report(arguments, "Bad archives", bad_archives(audited))
+    return ReleaseHistory(spark, arguments.output, arguments.years, arguments.strict), audited
+
+
 def _run_options(arguments: argparse.Namespace) -> RunOptions:
     return RunOptions(arguments.strict, arguments.years, _curve_settings(arguments))
 
@@ -246,6 +276,7 @@ def _report_publication(arguments: argparse.Namespace, publication: Publication)
     names = F.array_join("absent_columns", ", ")
     _report(arguments, "Rejected files", publication.rejected)
     _report(arguments, "Absent columns", publication.incomplete.withColumn("absent_columns", names))
+    _report(arguments, "Undated files", publication.undated)
     _report(arguments, "Silent members", publication.silent)
     _report(arguments, "Run report", publication.report)
 

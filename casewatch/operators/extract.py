@@ -44,14 +44,14 @@ def regional_extract(cases: DataFrame, members: DataFrame, keep: Sequence[str] =
     )
 
 
-def sort_by_epi_week(extract: DataFrame) -> DataFrame:
-    """Order by epi year and week as text, nulls last.
+def sort_by_epi_week(extract: DataFrame, *first: str) -> DataFrame:
+    """Order by the `first` columns, and then by epi year and week as text, nulls last.
 
     Ties are split by the partition they come from, so a very large week is shared among tasks.
     """
     return (
         extract.withColumn("origin", F.spark_partition_id())
-        .orderBy(F.asc_nulls_last("ano_epi"), F.asc_nulls_last("se"), "origin")
+        .orderBy(*first, F.asc_nulls_last("ano_epi"), F.asc_nulls_last("se"), "origin")
         .drop("origin")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casewatch.dataset import Dataset
 from casewatch.operators import file_checks
 from casewatch.plans import ingest, situation, surveillance_run
+from casewatch.plans.gate import ReleaseGate
 from casewatch.plans.releases import ReleaseHistory
 from casewatch.plans.settings import CurveSettings
 from casewatch.sources import archives
@@ -104,6 +105,13 @@ def publish_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.curves()
 
 
+def gate_scheduled_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide for each folder and day of downloads whether its extract and curve become its current release."""
+    gate, members = ReleaseGate(spark, new_folder(spark, "gate")), Dataset(spark, data_dir).members
+    with _archive_folder(spark, data_dir) as downloads:
+        return gate.judge(archives.list_archives(spark, downloads), members)
+
+
 @contextmanager
 def _archive_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
     with scratch_folder(spark, "archives") as folder:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from casewatch.functions.text import yearly_file_name
 from casewatch.layout import FILE_PREFIX, LISTED_COLUMNS
 from casewatch.sources import storage
-from casewatch.sources.csv_text import cut_into_blocks, decode_cases
+from casewatch.sources.csv_text import cut_into_blocks, decode_cases, read_header
 from casewatch.sources.files import inspect_files, is_packed, list_files, open_each, path_label, spread, unpack_files
 
 OK = "ok"
@@ -95,6 +95,19 @@ def audit_archives(archives: DataFrame) -> DataFrame:
     return inspect_files(archives, _audit, _AUDIT)
 
 
+def describe_tables(good_archives: DataFrame) -> DataFrame:
+    """Add the `header` and csv_sha256 of the CSV in each archive, without extracting it."""
+
+    def describe(stream: BinaryIO) -> dict:
+        with _open_csv(stream) as table:
+            header = read_header(table)
+            table.seek(0)
+            return {"header": header, "csv_sha256": hashlib.file_digest(table, "sha256").hexdigest()}
+
+    findings = pa.schema({"header": pa.list_(pa.string()), "csv_sha256": pa.string()})
+    return inspect_files(good_archives, describe, findings)
+
+
 def recency() -> Column:
     """What orders the downloads of one folder and year: the fetch time, then the id."""
     return F.struct("fetched_at", "archive_id")

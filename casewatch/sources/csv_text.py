@@ -48,11 +48,13 @@ _SHAPE_COUNTS = ("n_columns", "n_records", "n_short", "n_long", "n_multiline")
 
 def with_headers(files: DataFrame) -> DataFrame:
     """Add `header`, the names in each file's first record. Only the start of a file is read."""
+    findings = pa.schema({"header": pa.list_(pa.string())})
+    return inspect_files(files, lambda stream: {"header": read_header(stream)}, findings)
 
-    def peek(stream: BinaryIO) -> dict:
-        return {"header": _names(_header_and_body(stream, _HEADER_BYTES)[0])}
 
-    return inspect_files(files, peek, pa.schema({"header": pa.list_(pa.string())}))
+def read_header(stream: BinaryIO) -> list[str]:
+    """Inside a task: the names in the first record of a file."""
+    return _names(_header_and_body(stream, _HEADER_BYTES)[0])
 
 
 def with_record_shapes(files: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,11 +14,11 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 NULL_MARKER = "\uffff"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a folder with one CSV part per partition. The names of the parts keep the row order."""
     folders.require_replaceable(rows.sparkSession, folder)
     writer = rows.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.csv(str(folder), mode="overwrite", **_DIALECT)
+    writer.partitionBy(*partition_by).csv(str(folder), mode="overwrite", **_DIALECT)
 
 
 def part_names(spark: SparkSession, folder: str) -> list[str]:

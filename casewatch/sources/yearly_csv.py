@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.errors import MissingColumnError, MissingInputError
@@ -52,9 +52,13 @@ class YearlyFiles:
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Keep the yearly files of a file table, adding `header` and the first required `absent_column`."""
-    required = string_array(name.upper() for name in REQUIRED_COLUMNS)
     headed = with_headers(files.where(is_yearly_file(F.col("file_name"))))
-    return headed.withColumn("absent_column", F.get(F.array_except(required, "header"), 0))
+    return headed.withColumn("absent_column", first_absent_column())
+
+
+def first_absent_column() -> Column:
+    """The first required column that a file's `header` lacks; null if it has all."""
+    return F.get(F.array_except(string_array(name.upper() for name in REQUIRED_COLUMNS), "header"), 0)
 
 
 def yearly_pieces(files: DataFrame, piece_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:

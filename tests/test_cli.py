@@ -80,6 +80,14 @@ def test_outputs_keep_their_names_and_the_reports_name_what_is_absent(command, s
     assert (extract / "_parts.txt").read_text().split() == sorted(file.name for file in extract.glob("*.csv"))
 
 
+def test_a_file_whose_dates_have_another_format_is_pointed_out(command, tmp_path, caplog):
+    files = {"CHIKBR24.csv": csv_of([case(dt_digita="08/01/2025")] * 2), "CHIKBR25.csv": csv_of([case(delay=130)])}
+    write_files(tmp_path / "landing", files | {"CHIKBR26.csv": csv_of([])})
+    status, printed = command("publish @landing @out --members @members.csv")
+    assert status == 0 and "# Undated files\nsrc_file\trows_read\n0/CHIKBR24.csv\t2\n\n" in printed
+    assert caplog.text.count("has records but no valid delay") == 1
+
+
 def test_a_refresh_keeps_the_settings_of_the_published_curve(command, tmp_path):
     cases = [case(dt_digita="08/01/2025"), case(dt_digita="20250109")]
     write_files(tmp_path / "landing", {"CHIKBR25.csv": csv_of(cases)})
@@ -97,6 +105,8 @@ def test_a_refresh_keeps_the_settings_of_the_published_curve(command, tmp_path):
 def test_releases_reports_and_cubes_have_commands(command, tmp_path):
     pyarrow.csv.write_csv(POPULATION, tmp_path / "people.csv")
     assert command("rerelease @archives @history")[0] == 1
+    status, printed = command("release @archives @history --members @members.csv --strict")
+    assert status == 1 and "CHIKBR23.csv.zip\tcorrupt" in printed
     assert command("release @archives @history --members @members.csv")[0] == 0
     assert command("rerelease @archives @history")[0] == 0
     assert (tmp_path / "history" / "current.txt").read_text() == "1\n"
@@ -106,6 +116,8 @@ def test_releases_reports_and_cubes_have_commands(command, tmp_path):
     assert "CHIKBR23.csv.zip\tcorrupt" in printed and "CHIKBR24.csv\tID_MN_RESI" in printed
     assert command("cube @out/clean_cases @cube --members @members.csv")[0] == 0
     assert (tmp_path / "cube" / "a" / "place_role=notifier" / "area=all").is_dir()
+    assert command("share @out/clean_cases @open --members @members.csv --min-group-size 2")[0] == 0
+    assert len(read_published(tmp_path / "open" / "a")) == 2
 
 
 def test_a_stream_runs_until_it_has_caught_up(command, tmp_path, odd_data):

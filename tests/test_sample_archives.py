@@ -7,7 +7,7 @@ import re
 import zipfile
 from collections import defaultdict
 from contextlib import suppress
-from datetime import datetime
+from datetime import date, datetime
 from itertools import product
 
 import pandas as pd
@@ -163,3 +163,37 @@ def test_each_release_equals_a_full_run(spark, tmp_path, folder, downloads, winn
         lacking = silent[0][-1] if silent else None, ", ".join(absent) or None
         expected += [(number, *point, len(cases), len(extract), n_replaced, *lacking) for point in curve]
     assert_same_rows(rows_of(ingestion.publish_release_history(spark, str(folder))), expected)
+
+
+def test_the_gate_equals_a_plain_replay_of_each_day(spark, folder, downloads):
+    codes = set(pq.read_table(folder / "region_members.parquet")["cod6"].to_pylist())
+    days, landed, current, expected = defaultdict(list), defaultdict(dict), {}, []
+    for row in downloads:
+        days[row["folder_id"], row["fetched_at"].date()].append(row)
+
+    def dates_of(files: list[dict]) -> list[tuple]:
+        texts = ([case["dt_sin_pri"] or "", case["dt_digita"] or ""] for case in cases_of(files))
+        return [tuple(iso_day(text, ["%Y-%m-%d"]) and date.fromisoformat(text) for text in pair) for pair in texts]
+
+    def timed_onsets(files: list[dict]) -> list[date]:
+        return [onset for onset, entry in dates_of(files) if onset and entry and 0 <= (entry - onset).days <= 200]
+
+    for (folder_id, day), fetched in days.items():
+        landed[folder_id] |= {row["file_year"]: row for row in fetched if row["table"]}
+        files = dict(sorted(landed[folder_id].items()))
+        accepted = accepted_among(files.values())
+        absent = [year for year in EXPECTED_YEARS if year not in files]
+        rejected = [year for year, row in files.items() if row not in accepted]
+        undated = [row["file_year"] for row in accepted if row["records"] and not timed_onsets([row])]
+        n_extract = sum(not codes.isdisjoint([case["id_municip"], case["id_mn_resi"]]) for case in cases_of(accepted))
+        snapshot = max((entry for _, entry in dates_of(accepted) if entry), default=None)
+        n_base = sum((snapshot - onset).days >= 120 for onset in timed_onsets(accepted))
+        tables, (held_tables, *release) = [row["table"] for row in files.values()], current.get(folder_id, [None] * 5)
+        reasons = {"incomplete": absent, "missing_column": rejected, "empty_extract": not n_extract}
+        reasons |= {"no_mature_rows": not n_base, "unchanged": tables == held_tables, "released": True}
+        if (status := next(filter(reasons.get, reasons))) == "released":
+            _, *release = current[folder_id] = tables, day, n_extract, n_base, snapshot.isoformat()
+        lists = (", ".join(map(str, years)) or None for years in (absent, rejected, undated))
+        expected.append((folder_id, day, sum(not row["table"] for row in fetched), *lists, status, *release))
+    assert rows_of(ingestion.gate_scheduled_releases(spark, str(folder))) == in_order(expected)
+    assert {"incomplete", "unchanged", "released"} <= {row[6] for row in expected}
