@@ -41,6 +41,7 @@ _SIGNIFICANT = 19.0
 # The same among the few hundred words that begin with the same letters as a term, such as its inflections.
 _SIGNIFICANT_RELATIVE, _RELATIVE_LETTERS = 7.0, 4
 _MIN_GAIN = 2
+_SALTS = 16
 # The spread of the prior on the two coefficients of `support`.
 _SUPPORT_SPREAD = 4.0
 _SLICE_BYTES = 8 * 1024 * 1024
@@ -115,19 +116,25 @@ def _uses(examples: DataFrame) -> DataFrame:
     return examples.where("label = 1").mapInArrow(find, "form string, doc_id long, setting long")
 
 
+def _count_uses(uses: DataFrame, *keys: str) -> DataFrame:
+    """n_uses and the distinct n_settings for each key. A common key is summed under several salts first."""
+    by_setting = uses.groupBy(*keys, "setting").agg(F.expr("count(*) AS n_uses"), F.expr("1 AS n_settings"))
+    sums = F.expr("sum(n_uses) AS n_uses"), F.expr("sum(n_settings) AS n_settings")
+    return by_setting.groupBy(*keys, F.col("setting") % _SALTS).agg(*sums).groupBy(*keys).agg(*sums)
+
+
 def _choose_terms(uses: DataFrame, base_rate: float, seeds: Iterable[str] = ()) -> set[str]:
     """Pick terms until they and the seeds account for the toxic documents, then add those that are significant alone.
 
     Documents count by their distinct settings. The rare words of a family of near copies thus count once.
     """
-    counts = F.count("*").alias("n_docs"), F.count_distinct("setting").alias("n_toxic")
-    totals = materialize(uses.groupBy("form", "n_clean").agg(*counts))
+    totals = materialize(_count_uses(uses, "form", "n_clean").withColumnRenamed("n_settings", "n_toxic"))
     seeded = uses.where(F.col("form").isin(*seeds)).select("doc_id")
     unexplained = uses.join(seeded, "doc_id", "left_anti")
     terms = _cover(unexplained.join(broadcast_if_small(totals.select("form", "n_toxic")), "form"))
 
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
-    is_varied = (2 * n_toxic > F.col("n_docs")) & (n_toxic >= TOXIC_PER_CLEAN * n_clean)
+    is_varied = (2 * n_toxic > F.col("n_uses")) & (n_toxic >= TOXIC_PER_CLEAN * n_clean)
     words = totals.where(is_varied & ~F.col("form").endswith(STEM_MARK))
     evidence = _log_likelihood_ratio(n_toxic, n_clean, base_rate)
 
@@ -148,17 +155,16 @@ def _cover(uses: DataFrame) -> set[str]:
     # Of forms with the same documents the longest claims least.
     length = F.length(F.rtrim("form", F.lit(STEM_MARK)))
     gain, terms = F.col("n_settings") - TOXIC_PER_CLEAN * F.col("n_clean"), set()
-    standing = F.struct(F.array(-gain, -F.col("n_toxic"), -length).alias("priority"), "form", "n_docs")
-    counts = F.count("*").alias("n_docs"), F.count_distinct("setting").alias("n_settings")
+    standing = F.struct(F.array(-gain, -F.col("n_toxic"), -length).alias("priority"), "form", "n_uses")
     while True:
         uses = materialize(uses)
-        gaining = uses.groupBy("form", "n_clean", "n_toxic").agg(*counts).where(gain >= _MIN_GAIN)
+        gaining = _count_uses(uses, "form", "n_clean", "n_toxic").where(gain >= _MIN_GAIN)
         standings = materialize(gaining.select("form", standing.alias("standing")))
         if not (n_forms := standings.count()):
             return terms
         uses = uses.join(broadcast_if_small(standings, n_forms), "form")
         favourites = uses.groupBy("doc_id").agg(F.min("standing").alias("best"))
-        picked = materialize(favourites.groupBy("best.form", "best.n_docs").count().where("count = n_docs"))
+        picked = materialize(favourites.groupBy("best.form", "best.n_uses").count().where("count = n_uses"))
         terms.update(forms := [row.form for row in picked.collect()])
         explained = uses.join(broadcast_if_small(picked, len(forms)), "form").select("doc_id")
         uses = uses.drop("standing").join(explained, "doc_id", "left_anti")
@@ -244,11 +250,11 @@ def _common_spellings(docs: DataFrame, terms: list[str]) -> dict[str, float]:
             yield pa.RecordBatch.from_struct_array(pa.array(found, _MATCH))
 
     matches = docs.select(text_bytes().alias("text")).mapInArrow(find, from_arrow_schema(pa.schema(_MATCH)))
-    counts = materialize(matches.distinct().groupBy("spelling", "term").count())
-    n_matches = counts.agg(F.sum("count")).first()[0] or 0
-    exact = F.broadcast(counts.where("spelling IS NULL").selectExpr("term", "count AS n_exact"))
+    counts = materialize(_count_uses(matches, "spelling", "term"))
+    n_matches = counts.agg(F.sum("n_settings")).first()[0] or 0
+    exact = F.broadcast(counts.where("spelling IS NULL").selectExpr("term", "n_settings AS n_exact"))
     plausible = PLAUSIBLE_USES + PLAUSIBLE_OF_TERM * F.zeroifnull("n_exact") + PLAUSIBLE_OF_ALL * n_matches
-    shares = counts.dropna().join(exact, "term", "left").withColumn("share", plausible / F.col("count"))
+    shares = counts.dropna().join(exact, "term", "left").withColumn("share", plausible / F.col("n_settings"))
     return dict(shares.where("share < 1").groupBy("spelling").agg(F.min("share")).collect())
 
 
