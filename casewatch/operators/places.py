@@ -4,6 +4,8 @@
 its check digit, which gives cod6. `population` has one row per cod6 of the whole country.
 """
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ RESIDENCE = "id_mn_resi"
 # The codes of a region with up to so many members are written into the plan, where a scan can use them.
 MAX_CODES_IN_FILTER = 10_000
 
+# A run tests several tables against the same members, whose codes are fetched only once.
+_fetched_codes: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
+
 
 def distinct_members(members: DataFrame, *attributes: str) -> DataFrame:
     """cod6 and these attributes, one row per code, so that a lookup can never multiply cases.
@@ -55,8 +60,9 @@ def with_roles(cases: DataFrame, members: DataFrame) -> DataFrame:
     join on "notifier or residence" would be a nested loop.
     """
     roles = {"notified_inside": NOTIFIER, "lives_inside": RESIDENCE}
-    codes = [member.cod6 for member in members.select("cod6").dropna().take(MAX_CODES_IN_FILTER + 1)]
-    both = cases
+    if members not in _fetched_codes:
+        _fetched_codes[members] = [code for (code,) in members.select("cod6").dropna().take(MAX_CODES_IN_FILTER + 1)]
+    both, codes = cases, _fetched_codes[members]
     for flag, column in roles.items():
         if 0 < len(codes) <= MAX_CODES_IN_FILTER:
             both = both.withColumn(flag, F.expr(f"{column} IS NOT NULL AND {column} IN ({sql_strings(codes)})"))

@@ -76,7 +76,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def unpack_archives(archives: DataFrame, folder: str) -> None:
     """Write a table of packed archives out as the folder tree that `list_archives` reads."""
     sub_folder = F.format_string(
-        "folder_id=%d/file_year=%d/fetched_at=%s/archive_id=%d",
+        "folder_id=%d/file_year=%d&fetched_at=%s&archive_id=%d",
         "folder_id",
         "file_year",
         F.translate(F.col("fetched_at").cast("string"), " :", "T_"),

@@ -69,8 +69,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def path_label(name: str) -> Column:
-    """The value of a `name=value` folder in a listed file's path; empty if there is none."""
-    return F.regexp_extract("relative_path", f"(?:^|/){name}=([^/]*)/", 1)
+    """The value of a `name=value` folder in a listed file's path, or empty. One folder may join several with `&`."""
+    return F.regexp_extract("relative_path", f"(?:^|[/&]){name}=([^/&]*)[/&]", 1)
 
 
 def is_packed(files: DataFrame) -> bool:
