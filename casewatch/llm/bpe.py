@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from casewatch import folders
 from casewatch.llm.byte_pairs import Merger, WordSplitter, read_rules
-from casewatch.llm.texts import flatten, once_per_worker, slices_by_bytes, text, unflatten
+from casewatch.llm.texts import flatten, once_per_worker, text, unflatten
 from casewatch.llm.transducer import Transducer, compile_transducer
+from casewatch.sources import storage
 from casewatch.workspace import new_folder
 
 LEXICON_WORDS = 100_000
 LEXICON_WORD_BYTES = 32
 
-_SLICE_BYTES = 1024 * 1024
 _IDS_PER_STEP = 1 << 19
 
 
@@ -51,8 +51,8 @@ def compile_lexicon(
     splitter = once_per_worker(docs.sparkSession, WordSplitter, list(added))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices_by_bytes(batches, _SLICE_BYTES):
-            counts = pa.record_batch(splitter().split(part["text"])[0].value_counts().flatten(), names=["word", "n"])
+        for words, _ in (block for batch in batches for block in splitter().split(batch["text"])):
+            counts = pa.record_batch(words.value_counts().flatten(), names=["word", "n"])
             yield counts.filter(pc.less_equal(pc.binary_length(counts["word"]), LEXICON_WORD_BYTES))
 
     def build(frequent: pa.Table) -> pa.Table:
@@ -77,13 +77,12 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     may be of any length. Bytes that are not UTF-8 count as U+FFFD. Every row stays, repeated or not, an empty table
     gives none, and a column named `token_ids` is replaced.
     """
-    docs.sparkSession.sparkContext.addFile(lexicon.path)
-    name = posixpath.basename(lexicon.path)
-    encoder = once_per_worker(docs.sparkSession, _Encoder, name, *_rules(lexicon.tokenizer_file))
+    if not _is_mounted(lexicon.path):
+        docs.sparkSession.sparkContext.addFile(lexicon.path)
+    encoder = once_per_worker(docs.sparkSession, _Encoder, lexicon.path, *_rules(lexicon.tokenizer_file))
 
     def encode(texts: pa.Array) -> pa.Array:
-        parts = slices_by_bytes([pa.record_batch({"text": texts})], _SLICE_BYTES)
-        return pa.concat_arrays([encoder().encode(part["text"]) for part in parts])
+        return encoder().encode(texts)
 
     return docs.withColumn("token_ids", _once(encode, "array<int>")(_valid_bytes()))
 
@@ -111,20 +110,34 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 class _Encoder:
-    def __init__(self, file_name: str, spellings: list[bytes], merges: np.ndarray, added: dict[bytes, int]):
+    def __init__(self, path: str, spellings: list[bytes], merges: np.ndarray, added: dict[bytes, int]):
         self._splitter, self._merger = WordSplitter(list(added)), Merger(spellings, merges)
-        self._lexicon = Transducer(SparkFiles.get(file_name))
+        own_path = storage.locate(path)[1] if _is_mounted(path) else SparkFiles.get(posixpath.basename(path))
+        self._lexicon = Transducer(own_path)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        words, bounds = self._splitter.split(texts)
+        ids, starts, n_ids = [pa.array([], pa.int32())], [], 0
+        for words, firsts in self._splitter.split(texts):
+            by_word = self._encode_words(words)
+            starts.extend(n_ids + by_word.offsets.to_numpy()[firsts])
+            ids.append(by_word.flatten())
+            n_ids += len(ids[-1])
+        starts.extend([n_ids] * (len(texts) + 1 - len(starts)))
+        return pa.ListArray.from_arrays(np.array(starts), pa.concat_arrays(ids))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         coded = words.dictionary_encode()
         is_known, known_words, known_ids = self._lexicon.look_up(*flatten(coded.dictionary))
         unseen = np.flatnonzero(~is_known)
         merged_words, merged_ids = self._merger.merge(*flatten(coded.dictionary.take(unseen)))
         owners, ids = np.append(known_words, unseen[merged_words]), np.append(known_ids, merged_ids)
         order = np.argsort(owners, kind="stable")
-        by_word = _lists(owners[order], ids[order], len(is_known)).take(coded.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
+        return _lists(owners[order], ids[order], len(is_known)).take(coded.indices)
+
+
+def _is_mounted(path: str) -> bool:
+    """Whether a shared file can be mapped where it is. Spark hands any other to each executor."""
+    return path.startswith("file:")
 
 
 def _rules(tokenizer_file: str) -> tuple[list[bytes], np.ndarray, dict[bytes, int]]:

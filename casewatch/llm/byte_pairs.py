@@ -5,7 +5,8 @@ import json
 import re
 import sys
 from array import array
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from casewatch.llm.texts import flatten, run_starts, unflatten
 
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+# Texts are split so many bytes at a time, however long they are.
+STEP_BYTES = 1024 * 1024
 
 _UNSEEN, _LETTER, _NUMBER, _SIGN, _SPACE = range(5)
 # A vocabulary spells the printable bytes of Latin-1 as themselves, and the others as the code points from 256 on.
@@ -61,21 +64,37 @@ class WordSplitter:
     def __init__(self, added: list[bytes]):
         self._added = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True))) or b"(?!)")
         self._classes = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
+        # No cut depends on bytes further ahead than an added token and four characters.
+        self._reach = max(map(len, added), default=0) + 16
 
-    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of valid UTF-8 texts, and the places among them at which the texts start and the last one ends."""
+    def split(self, texts: pa.Array, step_bytes: int = STEP_BYTES) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Blocks of the words of valid UTF-8 texts, each with the places among them at which a text starts.
+
+        Empty texts at the very end start in no block. A step leaves its last words to the next, since they may
+        depend on what follows, and it grows until it holds a whole word.
+        """
         data, offsets = flatten(texts)
+        start, size = 0, step_bytes
+        while start < len(data):
+            end = min(start + size, len(data))
+            while end < len(data) and data[end] & 0xC0 == 0x80:
+                end += 1
+            cuts = start + self._word_bounds(data[start:end], np.unique(offsets.clip(start, end)) - start)
+            cuts = cuts if end == len(data) else cuts[cuts <= end - self._reach]
+            if len(cuts) > 1:
+                yield unflatten(data, cuts), np.searchsorted(cuts, offsets[(offsets >= start) & (offsets < cuts[-1])])
+            start, size = (cuts[-1], step_bytes) if len(cuts) > 1 else (start, 2 * size)
+
+    def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         whole, starts = data.tobytes(), np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        bounds = offsets.tolist()
-        spans = [found.span() for text in zip(bounds, bounds[1:]) for found in self._added.finditer(whole, *text)]
+        spans = [found.span() for text in pairwise(offsets.tolist()) for found in self._added.finditer(whole, *text)]
         added = np.searchsorted(starts, np.array(spans, np.int64).reshape(-1, 2))
         is_border = np.zeros(len(starts), bool)
         is_border[np.searchsorted(starts, offsets)] = is_border[added] = True
         is_cut = self._cuts(np.frombuffer(whole.decode().encode("utf-32-le"), "<u4"), is_border)
         for first, end in added:
             is_cut[first + 1 : end] = False
-        cuts = starts[is_cut]
-        return unflatten(data, cuts), np.searchsorted(cuts, offsets)
+        return starts[is_cut]
 
     def _cuts(self, characters: np.ndarray, is_border: np.ndarray) -> np.ndarray:
         classes, is_cut = self._classify(characters), is_border.copy()

@@ -175,10 +175,13 @@ def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document through a lexicon of the corpus's frequent words, and decode its ids again."""
     docs, tokenizer_file = table(spark, data_dir), tokenizer_path(ROUND_TRIP_TOKENIZER)
     encoded = bpe.encode_texts(docs, bpe.compile_lexicon(docs, tokenizer_file))
-    return bpe.decode_ids(encoded.select("doc_id", "token_ids"), tokenizer_file).select(
+    decoded = bpe.decode_ids(encoded.select("doc_id", "token_ids"), tokenizer_file)
+    # Spelling the whole list, as [1,2,3], takes far less memory than a string for each id.
+    spelled = decoded.withColumn("listed", F.replace(F.col("token_ids").cast("string"), F.lit(" ")).cast("binary"))
+    return spelled.select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.substring("listed", 2, F.length("listed") - 2), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -1,4 +1,5 @@
 import random
+import re
 import sys
 from collections import Counter
 from os.path import commonprefix
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from casewatch.llm import queries
+from casewatch.llm import bpe, queries
 from casewatch.llm.bpe import compile_lexicon, decode_ids, encode_texts
 from casewatch.llm.byte_pairs import WordSplitter, read_rules
 from casewatch.llm.encoding import tokenizer_path
@@ -52,13 +53,29 @@ def test_the_transducer_holds_exactly_its_words_in_the_fewest_states(tmp_path):
     assert transducer.n_states == len(set(map(remainder, prefixes))) + 1 < len(prefixes) / 2
 
 
+def assert_cut_like_the_library(tokenizer: Tokenizer, texts: list[str], step_bytes: int) -> None:
+    words, starts, special = [], [], "<|endoftext|>"
+    for block, firsts in WordSplitter([special.encode()]).split(pa.array(texts, pa.binary()), step_bytes):
+        starts.extend(len(words) + firsts)
+        words.extend(block.cast(pa.string()).to_pylist())
+
+    def plain(part: str) -> list[str]:
+        spans = [(0, None)] if part == special else (span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(part))
+        return [part[slice(*span)] for span in spans]
+
+    expected = [sum(map(plain, re.split(f"({re.escape(special)})", text)), []) for text in texts]
+    assert [words[first:end] for first, end in zip(starts, [*starts[1:], None])] == expected
+
+
 def test_words_are_cut_like_those_of_the_library_across_unicode(tokenizer):
-    codes = [*range(0x3100), *range(0x3100, 0xD800, 37), *range(0xE000, sys.maxunicode, 101)]
-    texts = [f"a{chr(code)}1{chr(code)} {chr(code)}{chr(code)}'s{chr(code)}" for code in codes]
-    words, bounds = WordSplitter([]).split(pa.array(texts, pa.binary()))
-    found = pa.ListArray.from_arrays(bounds, words.cast(pa.string())).to_pylist()
-    split = tokenizer.pre_tokenizer.pre_tokenize_str
-    assert found == [[text[slice(*span)] for _, span in split(text)] for text in texts]
+    codes = map(chr, [*range(0x3100), *range(0x3100, 0xD800, 37), *range(0xE000, sys.maxunicode, 101)])
+    assert_cut_like_the_library(tokenizer, [f"a{code}1{code} {code}{code}'s{code}" for code in codes], 100_000)
+
+
+def test_a_long_text_is_cut_the_same_in_small_steps(tokenizer):
+    generator = random.Random(3)
+    texts = ["".join(generator.choices([*FRAGMENTS, "z" * 150], k=length)) for length in (0, 9000, 0, 0, 3, 2000)]
+    assert_cut_like_the_library(tokenizer, texts, 40)
 
 
 @pytest.mark.parametrize("max_words", [0, 300, 100_000])
@@ -86,6 +103,13 @@ def test_the_lexicon_holds_the_most_frequent_words(spark, mixed_rows, tokenizer,
     assert held == {word: tokenizer.encode(word.decode()).ids for word in frequent}
 
 
+def test_a_lexicon_that_is_not_on_a_mounted_disk_is_handed_to_the_executors(spark, tokenizer, tokenizer_file):
+    docs = documents(spark, [(1, "one two one")])
+    # A path without its scheme stands in for one in a remote store.
+    elsewhere = bpe.Lexicon(tokenizer_file, compile_lexicon(docs, tokenizer_file).path.removeprefix("file:"))
+    assert encode_texts(docs, elsewhere).first().token_ids == tokenizer.encode("one two one").ids
+
+
 def test_any_ids_decode_as_in_the_library(spark, tokenizer, tokenizer_file):
     generator = random.Random(2)
     lists = [generator.choices([*range(400), 50_256, 50_257, 10**6], k=generator.randint(0, 9)) for _ in range(2000)]
