@@ -89,8 +89,9 @@ def _tiled(visits: DataFrame, cell_words: int) -> DataFrame:
         wanted = F.ceil(F.sum(letters) / (_TILE_LETTERS[role] * cell_words))
         return F.least(F.count(letters), wanted).alias(f"n_{role}")
 
-    grids = materialize(rows.groupBy(_CELL).agg(*map(n_tiles, _TILE_LETTERS)).where("n_resident > 0"))
-    rows = rows.join(broadcast_if_small(grids), _CELL)
+    # A word that has a cell to itself, as a very long one does, has nothing to search there.
+    grids = rows.groupBy(_CELL).agg(*map(n_tiles, _TILE_LETTERS), F.expr("count_if(role = 'searching') AS n_words"))
+    rows = rows.join(broadcast_if_small(materialize(grids.where("n_resident > 0 AND n_words > 1"))), _CELL)
     for role in _TILE_LETTERS:
         own, every = F.pmod(F.xxhash64("word"), f"n_{role}"), F.sequence(F.lit(0), F.col(f"n_{role}") - 1)
         rows = rows.withColumn(f"{role}_tile", F.explode(F.when(F.col("role") == role, F.array(own)).otherwise(every)))
