@@ -34,7 +34,7 @@ STEM_LENGTHS = range(3, 9)
 TOXIC_PER_CLEAN = 4
 # How often one spelling can plausibly be meant as a term: a few times in any corpus, for a share of the term's own
 # uses, and for a share of all matches. Fewer spellings than the inverse of that last share can be more common.
-PLAUSIBLE_USES, PLAUSIBLE_OF_TERM, PLAUSIBLE_OF_ALL = 2, 0.1, 1e-5
+PLAUSIBLE_USES, PLAUSIBLE_OF_TERM, PLAUSIBLE_OF_ALL = 10, 0.1, 1e-5
 
 # The log likelihood ratio that no word of a vocabulary of many millions reaches by chance.
 _SIGNIFICANT = 19.0

@@ -118,7 +118,7 @@ def test_scores_equal_a_plain_computation(spark):
 def test_a_spelling_that_is_common_in_the_corpus_is_no_misspelling_but_copies_do_not_make_it_common(spark):
     texts = [f"game{number} losers of{number}" for number in range(40)] + ["you idoit"] * 40
     model = learn_toxicity(documents(spark, list(enumerate(texts))), labels_of(spark, []))
-    assert model.common_spellings == {"losers": pytest.approx(2 / 40, rel=1e-3)}
+    assert model.common_spellings == {"losers": pytest.approx(10 / 40, rel=1e-3)}
     assert [Scanner(asdict(model)).score(text)[1] for text in (b"you losers", b"you idoit")] == [[], ["idiot"]]
 
 
