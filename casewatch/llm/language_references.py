@@ -98,7 +98,7 @@ def _word_counts(split: DataFrame) -> DataFrame:
     # A plain `explode`, or a filter on the length, would make Spark split each text once more.
     words = split.withColumn("word", F.explode_outer("words"))
     counts = f"n_words >= {MIN_TEXT_WORDS} AND octet_length(word) <= {MAX_WORD_BYTES}"
-    total = F.expr(f"sum(decimal(IF({counts}, weight, 0))) AS count")
+    total = F.expr(f"sum(IF({counts}, weight, 0)) AS count")
     return words.groupBy("lang", "word").agg(total).where("count > 0")
 
 
@@ -114,8 +114,9 @@ def _distributions(described: DataFrame, common: DataFrame) -> DataFrame:
     median = F.percentile("col", 0.5, F.col("weight")) + _LEAST_SHARE
     medians = by_class.agg(median.alias("median"), F.expr("sum(decimal(n_words) * weight) AS n_words"))
     classes = medians.groupBy("lang", "n_words").agg(F.expr("array_sort(collect_list((pos, median))) AS classes"))
-    words = common.groupBy(F.expr("lang AS spoken")).agg(F.expr("array_sort(collect_list((rank, word, count))) AS top"))
-    return classes.join(words, F.expr("lang <=> spoken"), "left").selectExpr(
+    words = common.groupBy("lang").agg(F.expr("array_sort(collect_list((rank, word, count))) AS top"))
+    both = classes.unionByName(words, allowMissingColumns=True).groupBy("lang")
+    return both.agg(*(F.max(name).alias(name) for name in ("n_words", "classes", "top"))).selectExpr(
         "lang",
         "transform(classes.median, it -> it / aggregate(classes.median, 0D, (a, b) -> a + b)) AS class_shares",
         "transform(nvl(top, array()), it -> (it.word AS word, double(it.count) / n_words AS share)) AS word_shares",

@@ -2,6 +2,7 @@ import pytest
 
 from casewatch import workspace
 from casewatch.llm.key_filter import KeyFilter, join_few
+from tests.llm.corpora import in_any_order
 
 
 def test_a_filter_passes_all_of_its_keys_and_few_others(spark):
