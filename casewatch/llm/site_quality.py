@@ -42,7 +42,8 @@ def score_quality(
     that the document is good, with path_rate as the prior and its text as the evidence.
 
     A null host or path gives no site evidence at that level. Without usable labels every score is one half.
-    A null text is scored as the empty one, repeated rows each count, and other columns are ignored.
+    A null text is scored as the empty one, and a very long one is measured whole. Repeated rows each count, an
+    empty table gives no rows, and other columns are ignored.
     """
     features = quality_model.features(docs.sparkSession)
     described = materialize(docs.select("doc_id", host, path, features).toDF("doc_id", "host", "path", "features"))

@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +39,48 @@ def test_the_same_text_scores_by_its_site_and_sparse_sites_stay_near_the_level_a
     assert lone.path_rate == pytest.approx(unknown.path_rate) == pytest.approx(0.5, abs=0.03)
 
 
+def test_strengths_rates_and_scores_equal_a_plain_computation(spark):
+    generator, sites, qualities = random.Random(0), [], []
+    for host in [*"abcdefghijkl", None]:
+        host_share = generator.betavariate(3, 2)
+        for path in ("news", "shop", "forum", None):
+            share, size = generator.betavariate(9 * host_share, 9 - 9 * host_share), generator.choice([1, 2, 30, 60])
+            sites += [(host, path)] * size
+            qualities += [int(generator.random() < share) for _ in range(size)]
+    n_bars = [generator.randrange(12) + 10 * (1 - quality) for quality in qualities]
+    rows = [(at, prose(at, 60).replace(" ", " | ", count)) for at, count in enumerate(n_bars)]
+    docs = documents(spark, rows, source=[site[0] for site in sites], lang=[site[1] for site in sites])
+    scored = score_quality(docs, labels_of(spark, list(enumerate(qualities))[::2]), *SITE).orderBy("doc_id").collect()
+
+    def posterior(scores: list[float], left_out: list[float], prior: float, strength: float) -> float:
+        return (sum(scores) - sum(left_out) + strength * prior) / (len(scores) - len(left_out) + strength)
+
+    def strength(groups: list[tuple[list[float], float]]) -> float:
+        counts = [(len(scores), sum(scores), mean) for scores, mean in groups if len(scores) > 1]
+        excess = sum((good - n * mean) ** 2 / (n * mean * (1 - mean)) - 1 for n, good, mean in counts)
+        return sum(n - 1 for n, *_ in counts) / excess - 1
+
+    hosts, paths = defaultdict(list), defaultdict(list)
+    for row in (row for row in scored if row.host):
+        hosts[row.host].append(row.text_score)
+        if row.path:
+            paths[row.host, row.path].append(row.text_score)
+    overall = (sum(row.text_score for row in scored) + 1) / (len(scored) + 2)
+    of_hosts = strength([(own, overall) for own in hosts.values()])
+    of_paths = strength([(own, posterior(hosts[host], own, overall, of_hosts)) for (host, _), own in paths.items()])
+    assert 2 < of_hosts < 100 and 2 < of_paths < 100
+
+    labelled_odds = (qualities[::2].count(1) + 1) / (qualities[::2].count(0) + 1)
+    for row in scored:
+        own = [row.text_score]
+        host_rate = posterior(hosts.get(row.host, own), own, overall, of_hosts)
+        path_rate = posterior(paths.get((row.host, row.path), own), own, host_rate, of_paths)
+        odds = row.text_score / (1 - row.text_score) / labelled_odds * path_rate / (1 - path_rate)
+        assert (row.host_rate, row.path_rate, row.score) == pytest.approx((host_rate, path_rate, odds / (1 + odds)))
+    with_sites, by_text = (np.array([row[name] for row in scored]) - qualities for name in ("score", "text_score"))
+    assert np.mean(with_sites**2) < np.mean(by_text**2)
+
+
 def test_odd_rows_and_labels_all_get_a_score(spark):
     places = [(None, "x")[at % 2] for at in range(len(ODD_ROWS))]
     docs = with_clashes(documents(spark, ODD_ROWS, source=places, lang=sorted(places, key=str)))
