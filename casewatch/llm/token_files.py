@@ -41,8 +41,8 @@ def write_token_files(
 
     Without `n_shards`, shards are sized like shuffle partitions. Rows with equal ids are ordered by a hash of
     their text, repeated rows are all stored, and rows without an id come last. A null or empty text is just
-    `end_id`, an empty table is a corpus without shards, and other columns are ignored. The folder must not
-    hold a finished corpus already.
+    `end_id`, and a very long one is stored whole in one shard. An empty table is a corpus without shards, and
+    other columns are ignored. The folder must not hold a finished corpus already.
     """
     spark = docs.sparkSession
     root = folders.qualified(spark, folder)

@@ -50,6 +50,7 @@ def test_every_template_is_told_from_its_relatives(spark):
 
 
 def test_notices_that_differ_only_in_name_or_version_get_their_own_label_or_none(spark):
+    # The "Imaginary" licences and version 4 are made up for the test.
     gnu = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU {}
         Public License as published by the Free Software Foundation; {}. It is distributed without any warranty."""
     later = "either version {}, or (at your option) any later version"
