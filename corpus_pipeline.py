@@ -43,7 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give each piece, with its token ids, a place in a training sequence."""
-    return packing.pack(queries.checked_pieces(docs)).pieces
+    placed = packing.pack(queries.checked_pieces(docs)).pieces
+    return placed.select(*placed.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [
