@@ -22,11 +22,13 @@ DECISION_COLUMNS = [
     *("current_since", "n_extract", "n_base", "snapshot"),
 ]
 
+_SUMMARY = ("download", "run", "csv_sha256", "absent_column", "n_records", "n_timed", "n_regional", "last_entry")
+
 
 def candidate_files(downloads: DataFrame, years: Sequence[int]) -> DataFrame:
     """Per folder, day with any download and expected year: that day's n_bad, and the summary of the file in use."""
     is_good = F.col("status") == OK
-    summary = F.struct("download", "csv_sha256", "absent_column", "n_records", "n_timed", "n_regional", "last_entry")
+    summary = F.struct(*_SUMMARY)
     latest = downloads.where(is_good).groupBy(*CANDIDATE, "file_year").agg(F.max_by(summary, recency()).alias("file"))
     so_far = Window.partitionBy("folder_id", "file_year").orderBy("run_date")
     return (

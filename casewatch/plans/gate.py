@@ -15,7 +15,7 @@ step. One that stops before that is simply repeated.
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import NamedTuple
@@ -76,9 +76,9 @@ class ReleaseGate:
         name = F.concat_ws("/", "folder_id", "file_year", "fetched_at", "archive_id")
         fresh = archives.withColumns({"download": name, "run_date": F.to_date("fetched_at")})
         if number > 1:
-            fresh = fresh.join(self._all_runs("downloads", number - 1), "download", "left_anti")
+            fresh = fresh.join(self._downloads(number - 1), "download", "left_anti")
         if not (fresh := materialize(fresh)).isEmpty():
-            self._summarize(fresh, members, self._path(number))
+            self._summarize(number, fresh, members)
             self._release(number, fresh.groupBy("folder_id").agg(F.min("run_date").alias("first_day")))
             folders.write_text(self.spark, f"{self._path(number)}/{TERMS_FILE}", terms)
             folders.write_text(self.spark, f"{self.folder}/{LAST_RUN_FILE}", f"{number}\n")
@@ -96,12 +96,12 @@ class ReleaseGate:
 
     def bad_archives(self) -> DataFrame:
         """Every download that cannot be used, with the reason as its status."""
-        downloads = self._all_runs("downloads", self._finished_run())
+        downloads = self._downloads(self._finished_run())
         return downloads.where(F.col("status") != OK).select(*CANDIDATE, "file_year", "path", "status")
 
     def rejected_files(self) -> DataFrame:
         """Every good download whose file lacks a required column, with the first such column."""
-        downloads = self._all_runs("downloads", self._finished_run())
+        downloads = self._downloads(self._finished_run())
         return downloads.select(*CANDIDATE, "file_year", "path", "absent_column").dropna(subset="absent_column")
 
     def current_release(self, folder_id: int) -> Release:
@@ -126,9 +126,9 @@ class ReleaseGate:
         if held := _named(latest.where(~F.col("status").isin(RELEASED, UNCHANGED)).select(reason)):
             raise HeldReleaseError(f"Candidates are held back:{held}")
 
-    def _summarize(self, fresh: DataFrame, members: DataFrame, path: str) -> None:
+    def _summarize(self, number: int, fresh: DataFrame, members: DataFrame) -> None:
         """Store all that any later candidate needs of these archives."""
-        audited = materialize(audit_archives(fresh))
+        path, audited = self._path(number), materialize(audit_archives(fresh))
         good = audited.where((F.col("status") == OK) & F.col("file_year").isin(*self.years))
         tables = materialize(describe_tables(good).withColumn("absent_column", first_absent_column()))
         cases = read_zipped_cases(tables.where("absent_column IS NULL"), ["download"], audited=True)
@@ -138,7 +138,7 @@ class ReleaseGate:
             for name, rows in [("cohorts", cohorts), ("regional", regional_extract(regional, members, ["src_file"]))]:
                 write_table(rows.withColumnRenamed("src_file", "download"), f"{path}/{name}")
 
-        cohorts, extract = (self.spark.read.parquet(f"{path}/{name}") for name in ("cohorts", "regional"))
+        cohorts, extract = (self._table(name, [number]) for name in ("cohorts", "regional"))
         counts = (
             cohorts.selectExpr("download", "last_entry", "n AS n_records", "IF(delay IS NULL, 0, n) AS n_timed")
             .unionByName(extract.selectExpr("download", "1 AS n_regional"), allowMissingColumns=True)
@@ -147,31 +147,33 @@ class ReleaseGate:
         )
         described = audited.join(tables.select("download", "csv_sha256", "absent_column"), "download", "left")
         summaries = described.join(counts, "download", "left").fillna(0, ["n_records", "n_timed", "n_regional"])
-        write_table(summaries, f"{path}/downloads")
+        write_table(summaries.withColumn("run", F.lit(number)), f"{path}/downloads")
 
     def _release(self, number: int, changed: DataFrame) -> None:
         """Judge each changed folder from its first_day on, and write the outputs of what is released."""
-        path, downloads = self._path(number), self._all_runs("downloads", number)
+        path, downloads = self._path(number), self._downloads(number)
         files = deciding.candidate_files(downloads.join(changed, "folder_id", "left_semi"), self.years)
         files = materialize(files.join(changed, "folder_id").where("run_date >= first_day"))
         described = materialize(deciding.describe_candidates(files, self.settings.snapshot))
-        whole, cohorts = described.where(deciding.is_whole()), self._all_runs("cohorts", number)
+        # Runs whose downloads have all been superseded are not read.
+        in_use = {number, *(run for (run,) in files.select("run").dropna().distinct().collect())}
+        whole, cohorts = described.where(deciding.is_whole()), self._table("cohorts", in_use)
         curves = materialize(deciding.candidate_curves(whole, files, cohorts, self.settings.rules))
         bases = curves.where("dias = 0").select(*CANDIDATE, F.col("n_base").alias("own_base"))
         candidates = described.join(bases, CANDIDATE, "left").withColumn("run", F.lit(number))
         if number > 1:
-            earlier = self.spark.read.parquet(f"{self._path(number - 1)}/candidates")
+            earlier = self._table("candidates", [number - 1])
             candidates = candidates.unionByName(earlier.join(described, CANDIDATE, "left_anti"))
         write_table(candidates, f"{path}/candidates")
 
         released = materialize(self._decided(number).where((F.col("status") == RELEASED) & (F.col("run") == number)))
         sources = files.select(*CANDIDATE, "download").join(released, CANDIDATE, "left_semi")
-        extracts = sort_by_epi_week(self._all_runs("regional", number).join(sources, "download"), *CANDIDATE)
+        extracts = sort_by_epi_week(self._table("regional", in_use).join(sources, "download"), *CANDIDATE)
         header = (F.col(name).alias(name.upper()) for name in EXTRACT_COLUMNS)
         write_csv(extracts.select(*CANDIDATE, *header), f"{path}/extracts", CANDIDATE)
         own_curves = curves.join(released, CANDIDATE, "left_semi").repartition(*CANDIDATE)
         write_csv(own_curves.sortWithinPartitions(*CANDIDATE, "dias"), f"{path}/curves", CANDIDATE)
-        self._warn(self.spark.read.parquet(f"{path}/downloads"), released)
+        self._warn(self._table("downloads", [number]), released)
 
     def _warn(self, downloads: DataFrame, released: DataFrame) -> None:
         warn_of_undated(downloads.where("n_records > 0 AND n_timed = 0").select("path"))
@@ -190,10 +192,13 @@ class ReleaseGate:
         return terms
 
     def _decided(self, number: int | None = None) -> DataFrame:
-        return deciding.decide(self.spark.read.parquet(f"{self._path(number or self._finished_run())}/candidates"))
+        return deciding.decide(self._table("candidates", [number or self._finished_run()]))
 
-    def _all_runs(self, name: str, last: int) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self._path(number)}/{name}" for number in range(1, last + 1)))
+    def _downloads(self, last_run: int) -> DataFrame:
+        return self._table("downloads", range(1, last_run + 1))
+
+    def _table(self, name: str, runs: Iterable[int]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self._path(number)}/{name}" for number in runs))
 
     def _last_run(self) -> int:
         return int(folders.read_text(self.spark, f"{self.folder}/{LAST_RUN_FILE}") or 0)
