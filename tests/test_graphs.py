@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from casewatch.operators import graphs
 from casewatch.operators.graphs import connected_components, page_rank
 from casewatch.queries import indicators
 from tests.comparing import assert_same_rows, connect, rows_of
@@ -44,7 +45,9 @@ def test_components_of_chains_cycles_hubs_and_random_graphs(spark):
     assert rows_of(connected_components(edges, ["graph"])) == sorted(expected)
 
 
-def test_page_rank_reaches_the_fixed_point(spark):
+@pytest.mark.parametrize("links_per_task", [2, 1_000_000])
+def test_page_rank_reaches_the_fixed_point(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", links_per_task)
     nodes, edges = list("abcde"), [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("c", "d", 5)]
     scores = page_rank(
         spark.createDataFrame(zip(nodes), ["node"]),
