@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch import folders
@@ -23,7 +23,7 @@ from casewatch.llm.byte_pairs import Merger, WordSplitter, read_rules
 from casewatch.llm.texts import flatten, once_per_worker, text, unflatten
 from casewatch.llm.transducer import Transducer, compile_transducer
 from casewatch.sources import storage
-from casewatch.workspace import new_folder
+from casewatch.workspace import materialize, new_folder
 
 LEXICON_WORDS = 100_000
 LEXICON_WORD_BYTES = 32
@@ -61,7 +61,7 @@ def compile_lexicon(
         return pa.table({"file": [compile_transducer(entries | {word: [number] for word, number in added.items()})]})
 
     counts = docs.select(_valid_bytes().alias("text")).mapInArrow(count, "word binary, n long")
-    frequent = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(max_words)
+    frequent = _most_frequent(materialize(counts.groupBy("word").agg(F.sum("n").alias("n"))), max_words)
     built = frequent.groupBy().applyInArrow(build, "file binary").collect()
     content = built[0].file if built else compile_transducer({word: [number] for word, number in added.items()})
     spark = docs.sparkSession
@@ -135,6 +135,14 @@ class _Encoder:
         return _lists(owners[order], ids[order], len(is_known)).take(coded.indices)
 
 
+def _most_frequent(totals: DataFrame, max_words: int) -> DataFrame:
+    """A plain top-k would send `max_words` rows from every partition to one task. A histogram gives the bar first."""
+    histogram = totals.groupBy("n").count()
+    ranked = histogram.withColumn("rank", F.sum("count").over(Window.orderBy(F.desc("n"))))
+    least = ranked.where(F.col("rank") >= max_words).agg(F.max("n")).first()[0] or 0
+    return totals.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(max_words)
+
+
 def _is_mounted(path: str) -> bool:
     """Whether a shared file can be mapped where it is. Spark hands any other to each executor."""
     return path.startswith("file:")
