@@ -114,7 +114,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return packing.pack(checked_pieces(table(spark, data_dir)).drop("token_ids")).pieces
+    return packing_plan(table(spark, data_dir))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Tokenize and pack documents, keeping only a checksum of each piece's ids."""
+    return packing.pack(checked_pieces(docs).drop("token_ids")).pieces
 
 
 def checked_pieces(docs: DataFrame) -> DataFrame:
