@@ -7,20 +7,21 @@ that it does not hold, so the ids are those of the `tokenizers` library whatever
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch import folders
-from casewatch.llm.byte_pairs import Merger, WordSplitter, read_rules
-from casewatch.llm.texts import flatten, once_per_worker, text, unflatten
+from casewatch.llm.byte_pairs import STEP_BYTES, Merger, WordSplitter, read_rules
+from casewatch.llm.texts import flatten, once_per_worker, slices_by_bytes, text
 from casewatch.llm.transducer import Transducer, compile_transducer
 from casewatch.sources import storage
 from casewatch.workspace import materialize, new_folder
@@ -28,7 +29,7 @@ from casewatch.workspace import materialize, new_folder
 LEXICON_WORDS = 100_000
 LEXICON_WORD_BYTES = 32
 
-_IDS_PER_STEP = 1 << 19
+_IDS_PER_STEP = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -70,43 +71,44 @@ def compile_lexicon(
     return Lexicon(tokenizer_file, path)
 
 
-def encode_texts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add `token_ids`: what `Tokenizer.encode(text, add_special_tokens=False)` gives without truncation or padding.
+def encode_texts(docs: DataFrame, lexicon: Lexicon, decode_again: bool = False) -> DataFrame:
+    """Each row's doc_id and `token_ids`: what `Tokenizer.encode(text, add_special_tokens=False)` gives, uncut.
 
-    As there, the spelling of a special token gives that token. A null or empty text has no ids, and a text or word
-    may be of any length. Bytes that are not UTF-8 count as U+FFFD. Every row stays, repeated or not, an empty table
-    gives none, and a column named `token_ids` is replaced.
+    As there, the spelling of a special token gives that token. With `decode_again` the result also has the
+    `decoded` of `decode_ids`, at the cost of one Python worker to a task and not two.
+
+    A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. A very long text is encoded in
+    steps, and a very long word needs about a hundred times its size in memory. Repeated rows each give a row, an
+    empty table gives none, and other columns are ignored.
     """
+    spark, rules = docs.sparkSession, _rules(lexicon.tokenizer_file)
     if not _is_mounted(lexicon.path):
-        docs.sparkSession.sparkContext.addFile(lexicon.path)
-    encoder = once_per_worker(docs.sparkSession, _Encoder, lexicon.path, *_rules(lexicon.tokenizer_file))
+        spark.sparkContext.addFile(lexicon.path)
+    encoder = once_per_worker(spark, _Encoder, lexicon.path, *rules)
+    decoder = once_per_worker(spark, _Decoder, rules[0])
 
-    def encode(texts: pa.Array) -> pa.Array:
-        return encoder().encode(texts)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices_by_bytes(batches, STEP_BYTES // 2):
+            encoded = pa.record_batch({"doc_id": part["doc_id"], "token_ids": encoder().encode(part["text"])})
+            yield encoded.append_column("decoded", decoder().decode(encoded["token_ids"])) if decode_again else encoded
 
-    return docs.withColumn("token_ids", _once(encode, "array<int>")(_valid_bytes()))
+    result = "doc_id long, token_ids array<int>" + (", decoded string" if decode_again else "")
+    return docs.select(F.col("doc_id").cast("long"), _valid_bytes().alias("text")).mapInArrow(encode, result)
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add `decoded`: what `Tokenizer.decode(token_ids, skip_special_tokens=False)` gives.
+    """Each row's doc_id and `decoded`: what `Tokenizer.decode(token_ids, skip_special_tokens=False)` gives.
 
     As there, unknown ids are left out and bytes that form no character become U+FFFD. Null ids are left out too,
-    so a null or empty list gives the empty text. Every row stays, and a column named `decoded` is replaced.
+    so a null or empty list gives the empty text. Repeated rows each give a row, and other columns are ignored.
     """
-    vocabulary = once_per_worker(rows.sparkSession, pa.array, [*_rules(tokenizer_file)[0], b""], pa.large_binary())
+    decoder = once_per_worker(rows.sparkSession, _Decoder, _rules(tokenizer_file)[0])
 
-    def decode(lists: pa.Array) -> pa.Array:
-        spellings, sizes = vocabulary(), lists.value_lengths().fill_null(0).to_numpy()
-        bounds = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _IDS_PER_STEP, prepend=-1, append=-1))
-        texts = []
-        for first, end in zip(bounds, bounds[1:]):
-            ids = lists[first:end].flatten().fill_null(-1).to_numpy()
-            data, offsets = flatten(spellings.take(np.minimum(ids.astype(np.uint64), len(spellings) - 1)))
-            joined = unflatten(data, offsets[np.append(0, np.cumsum(sizes[first:end]))])
-            texts.append(pa.array([value.decode(errors="replace") for value in joined.to_pylist()], pa.string()))
-        return pa.concat_arrays(texts)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": decoder().decode(batch["token_ids"])})
 
-    return rows.withColumn("decoded", _once(decode, "string")("token_ids"))
+    return rows.select(F.col("doc_id").cast("long"), "token_ids").mapInArrow(decode, "doc_id long, decoded string")
 
 
 class _Encoder:
@@ -135,6 +137,25 @@ class _Encoder:
         return _lists(owners[order], ids[order], len(is_known)).take(coded.indices)
 
 
+class _Decoder:
+    def __init__(self, spellings: list[bytes]):
+        # The last spelling stands for every unknown id.
+        self._spellings = pa.array([*spellings, b""], pa.large_binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids, sizes = lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+        firsts = np.cumsum(sizes) - sizes
+        joined, starts = bytearray(), []
+        for first in range(0, len(ids), _IDS_PER_STEP):
+            step = np.minimum(ids[first : first + _IDS_PER_STEP].astype(np.uint64), len(self._spellings) - 1)
+            data, offsets = flatten(self._spellings.take(step))
+            starts.extend(len(joined) + offsets[firsts[(firsts >= first) & (firsts < first + len(step))] - first])
+            joined += data.data
+        starts.extend([len(joined)] * (len(lists) + 1 - len(starts)))
+        texts = (joined[start:end].decode(errors="replace") for start, end in pairwise(starts))
+        return pa.array(texts, pa.string(), size=len(lists))
+
+
 def _most_frequent(totals: DataFrame, max_words: int) -> DataFrame:
     """A plain top-k would send `max_words` rows from every partition to one task. A histogram gives the bar first."""
     histogram = totals.groupBy("n").count()
@@ -159,8 +180,3 @@ def _valid_bytes() -> Column:
 def _lists(owners: np.ndarray, ids: np.ndarray, n_words: int) -> pa.ListArray:
     """The list of ids of each word, from (word, id) in order."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_words + 1)), ids.astype(np.int32))
-
-
-def _once(function: Callable, result: str) -> Callable[..., Column]:
-    # Spark would otherwise run the function again for each use of its result.
-    return F.arrow_udf(function, result).asNondeterministic()

@@ -179,8 +179,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document through a lexicon of the corpus's frequent words, and decode its ids again."""
     docs, tokenizer_file = table(spark, data_dir), tokenizer_path(ROUND_TRIP_TOKENIZER)
-    encoded = bpe.encode_texts(docs, bpe.compile_lexicon(docs, tokenizer_file))
-    decoded = bpe.decode_ids(encoded.select("doc_id", "token_ids"), tokenizer_file)
+    decoded = bpe.encode_texts(docs, bpe.compile_lexicon(docs, tokenizer_file), decode_again=True)
     # Spelling the whole list, as [1,2,3], takes far less memory than a string for each id.
     spelled = decoded.withColumn("listed", F.replace(F.col("token_ids").cast("string"), F.lit(" ")).cast("binary"))
     return spelled.select(

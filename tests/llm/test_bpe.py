@@ -16,7 +16,7 @@ from casewatch.llm.byte_pairs import WordSplitter, read_rules
 from casewatch.llm.encoding import tokenizer_path
 from casewatch.llm.texts import flatten
 from casewatch.llm.transducer import Transducer, compile_transducer
-from tests.llm.corpora import documents, in_any_order, sha256, with_clashes
+from tests.llm.corpora import documents, in_any_order, prose, sha256, with_clashes
 
 FRAGMENTS = [*"  \n\t''sSstdm1²é東😀.!\xa0\x85\x1c\u0301\u2003", "re", "ve", "ll", "the", "<|endoftext|>", "<|end"]
 
@@ -83,11 +83,10 @@ def test_ids_equal_those_of_the_library_with_any_lexicon(spark, mixed_rows, toke
     generator = random.Random(max_words)
     texts = ["".join(generator.choices(FRAGMENTS, k=generator.randint(0, 12))) for _ in range(3000)]
     texts += ["".join(generator.choices(letters, k=20_000)) for letters in ("ab", "etaoin", "=-", " ", "東京é", "0123")]
-    rows = mixed_rows + list(enumerate(texts, 10_000))
+    rows = mixed_rows + list(enumerate([*texts, prose(1, 1000) * 200], 10_000))
     docs = with_clashes(documents(spark, rows)).selectExpr("*", "'extra' AS token_ids", "0 AS decoded")
-    found = decode_ids(encode_texts(docs, compile_lexicon(docs, tokenizer_file, max_words)), tokenizer_file)
-    assert found.columns == docs.columns
-    assert in_any_order(found.select("doc_id", "token_ids", "decoded").collect()) == in_any_order(
+    found = encode_texts(docs, compile_lexicon(docs, tokenizer_file, max_words), decode_again=True)
+    assert in_any_order(found.collect()) == in_any_order(
         (doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids, text or "") for doc_id, text in rows
     )
 
@@ -113,7 +112,7 @@ def test_a_lexicon_that_is_not_on_a_mounted_disk_is_handed_to_the_executors(spar
 def test_any_ids_decode_as_in_the_library(spark, tokenizer, tokenizer_file):
     generator = random.Random(2)
     lists = [generator.choices([*range(400), 50_256, 50_257, 10**6], k=generator.randint(0, 9)) for _ in range(2000)]
-    rows = spark.createDataFrame(zip([*lists, None, [None, 64, -1]]), "token_ids array<int>")
+    rows = spark.createDataFrame(enumerate([*lists, None, [None, 64, -1]]), "doc_id long, token_ids array<int>")
     expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
     assert [row.decoded for row in decode_ids(rows, tokenizer_file).collect()] == [*expected, "", "a"]
 
@@ -121,8 +120,9 @@ def test_any_ids_decode_as_in_the_library(spark, tokenizer, tokenizer_file):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_any_word(spark, tokenizer_file, rows):
     docs = documents(spark, rows)
-    found = decode_ids(encode_texts(docs, compile_lexicon(docs, tokenizer_file)), tokenizer_file)
-    assert found.select("token_ids", "decoded").collect() == [([], "")] * len(rows)
+    encoded = encode_texts(docs, compile_lexicon(docs, tokenizer_file))
+    assert sorted(encoded.collect()) == [(doc_id, []) for doc_id, _ in rows]
+    assert sorted(decode_ids(encoded, tokenizer_file).collect()) == [(doc_id, "") for doc_id, _ in rows]
 
 
 def test_a_tokenizer_of_another_kind_is_refused():
