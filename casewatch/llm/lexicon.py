@@ -1,9 +1,13 @@
 """Matching words against a lexicon despite misspellings, by Levenshtein automata (Schulz and Mihov 2002)."""
 
+import sys
 from collections.abc import Iterable
-from functools import lru_cache
+from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+
 # A term that ends in this mark is a stem: it matches every longer word that begins like it.
 STEM_MARK = "*"
 # The lengths from which a term tolerates one edit, and two.
@@ -14,7 +18,7 @@ _LOOKALIKES = str.maketrans("013457@$", "oieastas")
 # Signs that hide a letter. No innocent word holds one, so they stand for any letter at no cost.
 _MASKS = "*!"
 _MAX_STATES = 50_000
-_CACHED_WORDS = 200_000
+_N_CODE_POINTS = sys.maxunicode + 1
 
 
 class Match(NamedTuple):
@@ -44,10 +48,12 @@ class _State:
     `swaps` has the (letter, node, edits) that are reached if that letter comes next and changes places with the last.
     """
 
-    def __init__(self, reach: dict[_Node, int], swaps: frozenset[tuple[str, _Node, int]]):
+    __slots__ = "best_stem", "best_word", "moves", "reach", "swaps"
+
+    def __init__(self, reach: frozenset[tuple[_Node, int]], swaps: frozenset[tuple[str, _Node, int]]):
         self.reach, self.swaps = reach, swaps
         self.moves: dict[str, _State] = {}
-        reached = (Match(edits, term) for node, edits in reach.items() for term in node.terms)
+        reached = (Match(edits, term) for node, edits in reach for term in node.terms)
         ending = [match for match in reached if match.edits <= allowed_edits(match.term)]
         self.best_word = min((match for match in ending if not match.term.endswith(STEM_MARK)), default=None)
         self.best_stem = min((match for match in ending if match.term.endswith(STEM_MARK)), default=None)
@@ -70,14 +76,11 @@ class Lexicon:
             for node in path:
                 node.budget = max(node.budget, allowed_edits(term))
         self._restart()
-        self.match = lru_cache(_CACHED_WORDS)(self._match)
 
-    def _match(self, word: str) -> Match | None:
+    def match(self, word: str) -> Match | None:
         """The term that is fewest edits away from a lower-case word; of several, the first in the alphabet."""
-        if len(self._states) > _MAX_STATES:
-            self._restart()
         state, found = self._start, []
-        for letter in word if word.isalpha() else word.translate(_LOOKALIKES):
+        for letter in word:
             if state.best_stem:
                 found.append(state.best_stem)
             state = state.moves.get(letter) or self._move(state, letter)
@@ -87,19 +90,42 @@ class Lexicon:
             found.append(state.best_word)
         return min(found) if found else None
 
+    def matching(self, code_points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The numbers of the words that have a `match`. All walk in step, so a shared beginning is walked once."""
+        if len(self._states) > _MAX_STATES:
+            self._restart()
+        is_match, words, places = np.zeros(len(starts), bool), np.arange(len(starts)), starts
+        states, own = [self._start], np.zeros(len(starts), np.int64)
+        while len(words):
+            steps = pa.array(own * _N_CODE_POINTS + code_points[places]).dictionary_encode()
+            origins, letters = (part.tolist() for part in np.divmod(steps.dictionary.to_numpy(), _N_CODE_POINTS))
+            moves = zip(map(states.__getitem__, origins), map(chr, letters))
+            states = [state.moves.get(letter) or self._move(state, letter) for state, letter in moves]
+            own, places = steps.indices.to_numpy().astype(np.int64), places + 1
+            ends_word, ends_stem, is_alive = (
+                np.fromiter(map(bool, map(attrgetter(name), states)), bool)[own]
+                for name in ("best_word", "best_stem", "reach")
+            )
+            goes_on = places < ends[words]
+            is_match[words] = np.where(goes_on, ends_stem, ends_word)
+            onward = np.flatnonzero(goes_on & is_alive & ~ends_stem)
+            words, own, places = words[onward], own[onward], places[onward]
+        return np.flatnonzero(is_match)
+
     def _restart(self) -> None:
         self._states: dict[tuple, _State] = {}
         self._start = self._state_of([(self._root, 0)])
 
-    def _move(self, state: _State, letter: str) -> _State:
+    def _move(self, state: _State, written: str) -> _State:
+        letter = written.translate(_LOOKALIKES)
         steps, swaps = [(node, edits) for skipped, node, edits in state.swaps if skipped == letter], set()
-        for node, edits in state.reach.items():
+        for node, edits in state.reach:
             steps.append((node, edits + 1))
             steps.extend((child, edits + (letter not in edge + _MASKS)) for edge, child in node.children.items())
             beyond = ((edge, child.children.get(letter)) for edge, child in node.children.items())
             swaps.update((edge, target, edits + 1) for edge, target in beyond if target and edits < target.budget)
-        state.moves[letter] = self._state_of(steps, frozenset(swaps))
-        return state.moves[letter]
+        state.moves[written] = self._state_of(steps, frozenset(swaps))
+        return state.moves[written]
 
     def _state_of(self, steps: list[tuple[_Node, int]], swaps: frozenset = frozenset()) -> _State:
         """The state with these nodes, and with those reached from them by leaving out letters of a term."""
@@ -112,5 +138,5 @@ class Lexicon:
                     steps.extend((child, edits + 1) for child in node.children.values())
         key = frozenset(reach.items()), swaps
         if key not in self._states:
-            self._states[key] = _State(reach, swaps)
+            self._states[key] = _State(*key)
         return self._states[key]

@@ -2,7 +2,7 @@
 
 import gc
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, TypeVar
 
 import numpy as np
@@ -52,6 +52,16 @@ def of_each_text(measure: Callable[[bytes], Any], result: pa.DataType) -> Column
     return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()(text_bytes())
 
 
+def of_many_texts(measure: Callable[[list[bytes]], Iterable], result: pa.DataType, slice_bytes: int) -> Column:
+    """Like `of_each_text`, for a `measure` that takes about `slice_bytes` of documents at a time."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = slices_by_bytes([pa.record_batch({"text": texts})], slice_bytes)
+        return pa.array([value for part in parts for value in measure(part["text"].to_pylist())], result)
+
+    return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()(text_bytes())
+
+
 def once_per_worker(spark: SparkSession, build: Callable[..., Tool], *arguments: Any) -> Callable[[], Tool]:
     """A function that gives `build(*arguments)` inside tasks. The tasks of one worker share the object and its caches.
 
@@ -71,7 +81,7 @@ def once_per_worker(spark: SparkSession, build: Callable[..., Tool], *arguments:
     return tool
 
 
-def slices_by_bytes(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+def slices_by_bytes(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most `max_bytes` of `text`, plus one document."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()

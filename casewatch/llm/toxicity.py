@@ -6,18 +6,20 @@ common its spelling is in the corpus, and near misses never add up. Only labels
 
 import math
 import re
+import sys
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field
+from functools import cache
 from itertools import groupby, takewhile
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from casewatch.llm.lexicon import STEM_MARK, Lexicon, allowed_edits
-from casewatch.llm.texts import of_each_text, once_per_worker, with_fields
+from casewatch.llm.texts import of_many_texts, once_per_worker, with_fields
 
 THRESHOLD = 0.5
 # The words on either side of a hit in which quotation marks are looked for, and cue words.
@@ -57,7 +59,11 @@ EVERYDAY_PRIOR_WEIGHTS = (0.45, 0.35, 0.1, 0.0)
 PRIOR_CONTEXTS = {"addressed": 1.0, "plain": 0.9, "reported": 0.4, "quoted": 0.3, "cited": 0.1}
 PRIOR_SUPPORT = (3.0, 0.0)
 
-_WORD = r"\w+(?:[@$*!]\w+)*"
+# Texts are scanned in slices of this size, which bounds a task's memory.
+SLICE_BYTES = 512 * 1024
+
+_INNER_SIGNS = "@$*!"
+_WORD = rf"\w+(?:[{_INNER_SIGNS}]\w+)*"
 _WORDS = re.compile(_WORD)
 _WORDS_AND_MARKS = re.compile(rf"""(?P<word>{_WORD})|(?P<opening>«|(?<![\w.,!?])["'“„‘](?=\w))|[»"'”“’](?!\w)""")
 _OPENING, _CLOSING = _MARKS = ["«", "»"]
@@ -117,13 +123,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     columns with the two names are replaced.
     """
     scanner = once_per_worker(docs.sparkSession, Scanner, asdict(model))
-    return with_fields(docs, of_each_text(lambda text: scanner().score(text), _SCORE))
+    return with_fields(docs, of_many_texts(lambda texts: scanner().scores(texts), _SCORE, SLICE_BYTES))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with their own columns."""
     scanner = once_per_worker(docs.sparkSession, Scanner, asdict(model))
-    return docs.where(of_each_text(lambda text: scanner().score(text)[0], pa.float64()) < F.lit(threshold))
+    return docs.where(of_many_texts(lambda texts: scanner().scores(texts), _SCORE, SLICE_BYTES)["score"] < threshold)
 
 
 def words_of(text: bytes) -> list[str]:
@@ -131,6 +137,26 @@ def words_of(text: bytes) -> list[str]:
     return _WORDS.findall(text.decode(errors="replace").lower())
 
 
+def matching_words(lexicon: Lexicon, texts: list[bytes]) -> Iterator[tuple[int, str, str, str]]:
+    """(number of the text, word before, word, word after) for each of the `words_of` the texts that matches."""
+    lowered = [f"{text.decode(errors='replace').lower()}\n" for text in texts]
+    whole = "".join(lowered)
+    code_points = np.frombuffer(whole.encode("utf-32-le"), "<u4")
+    in_word = _word_characters().take(code_points)
+    between = np.flatnonzero(in_word[:-2] & ~in_word[1:-1] & in_word[2:]) + 1
+    in_word[between] = np.isin(code_points[between], list(map(ord, _INNER_SIGNS)))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+    owners = np.searchsorted(np.cumsum(list(map(len, lowered))), starts, "right")
+    for at in lexicon.matching(code_points, starts, ends).tolist():
+        around = ((other, 0 <= other < len(starts) and owners[other] == owners[at]) for other in (at - 1, at, at + 1))
+        yield owners[at], *(whole[starts[other] : ends[other]] if is_own else "" for other, is_own in around)
+
+
+@cache
+def _word_characters() -> np.ndarray:
+    return np.fromiter((each.isalnum() or each == "_" for each in map(chr, range(sys.maxunicode + 1))), bool)
+
+
 def spelling(word: str, term: str) -> str:
     """As much of a matching word as its term can account for. That is all of it unless the term is a stem."""
     return word[: len(term) + allowed_edits(term)]
@@ -151,14 +177,24 @@ class Scanner:
         self._model = ToxicityModel(**model)
         self._lexicon = Lexicon(self._model.weights)
 
-    def hits(self, text: bytes) -> list[Hit]:
-        """Every use of a term or of a misspelling of one, in order."""
-        model, match, suspects = self._model, self._lexicon.match, {}
-        for word in filter(match, set(words_of(text))):
-            edits, term = match(word)
+    def hits(self, texts: list[bytes]) -> Iterator[list[Hit]]:
+        """For each text, every use of a term or of a misspelling of one, in order."""
+        matching = [set() for _ in texts]
+        for number, _, word, _ in matching_words(self._lexicon, texts):
+            matching[number].add(word)
+        return map(self._hits_in, texts, matching)
+
+    def scores(self, texts: list[bytes]) -> list[tuple[float, list[str]]]:
+        """For each text, the chance that a term is used as abuse, and the terms that reach the threshold alone."""
+        return list(map(self._score, self.hits(texts)))
+
+    def _hits_in(self, text: bytes, matching: set[str]) -> list[Hit]:
+        model, suspects = self._model, {}
+        for word in matching:
+            edits, term = self._lexicon.match(word)
             if not edits or word not in model.innocent_words:
-                kind = kind_of_match(word, term, edits)
-                share = model.common_spellings.get(spelling(word, term), 1) if edits else 1
+                kind = kind_of_match(spelled := spelling(word, term), term, edits)
+                share = model.common_spellings.get(spelled, 1) if edits else 1
                 suspects[word] = term, kind, share * model.weights[term][kind]
         if not suspects:
             return []
@@ -170,15 +206,14 @@ class Scanner:
             for at, log_density in _log_densities(weights, len(tokens)).items()
         ]
 
-    def score(self, text: bytes) -> tuple[float, list[str]]:
-        """The chance that at least one term is used as abuse, and the terms that reach the threshold alone.
+    def _score(self, hits: list[Hit]) -> tuple[float, list[str]]:
+        """The strongest cluster of hits decides. In it each term counts once, and of all near misses the strongest.
 
-        The strongest cluster of hits decides. In it each term counts once, and of all near misses the strongest.
         A context weighs all its terms together, so that no number of quoted insults amounts to abuse.
         """
         model, clusters, terms = self._model, defaultdict(dict), set()
         start = end = 0
-        for hit in self.hits(text):
+        for hit in hits:
             start, end, chance = start if hit.place <= end else hit.place, hit.place + SUPPORT_WINDOW, hit.weight
             if hit.term in model.learned_terms and hit.context != "addressed":
                 chance *= (1 + math.tanh((model.support[0] + model.support[1] * hit.log_density) / 2)) / 2
@@ -194,7 +229,7 @@ class Scanner:
 
 
 def _log_densities(weights: dict[int, float], n_tokens: int) -> dict[int, float]:
-    """For each hit, taken as sure, the fading sum of the weights around it, over that of all words from the middle."""
+    """For each hit, taken as sure, the fading sum of the weights around it, scaled up for a text with fewer words."""
     fading, sums = math.exp(-1 / DENSITY_SCALE), dict.fromkeys(weights, 1.0)
     for places in (list(weights), list(reversed(weights))):
         carried = 0.0

@@ -14,15 +14,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from casewatch.llm.labels import MAX_TRAINING_ROWS, sample_labels
 from casewatch.llm.lexicon import STEM_MARK, Lexicon
 from casewatch.llm.quality_model import logistic_regression
-from casewatch.llm.texts import of_each_text, once_per_worker, slices_by_bytes, text_bytes
+from casewatch.llm.texts import of_many_texts, once_per_worker, slices_by_bytes, text_bytes
 from casewatch.llm.toxicity import (
     EXACT,
     INSULTS,
     PRIOR_CONTEXTS,
     PRIOR_SUPPORT,
     PRIOR_WEIGHTS,
+    SLICE_BYTES,
+    Hit,
     Scanner,
     ToxicityModel,
+    matching_words,
     prior_weights,
     spelling,
     words_of,
@@ -42,9 +45,9 @@ _SIGNIFICANT = 19.0
 _SIGNIFICANT_RELATIVE, _RELATIVE_LETTERS = 7.0, 4
 _MIN_GAIN = 2
 _SALTS = 16
+_COUNTED_BYTES = 4 * 1024 * 1024
 # The spread of the prior on the two coefficients of `support`.
 _SUPPORT_SPREAD = 4.0
-_SLICE_BYTES = 8 * 1024 * 1024
 _HIT = {"word": pa.string(), "term": pa.string(), "kind": pa.int32(), "context": pa.string()}
 _HITS = pa.list_(pa.struct(_HIT | {"log_density": pa.float64()}))
 _MATCH = pa.struct({"spelling": pa.string(), "term": pa.string(), "setting": pa.int64()})
@@ -71,9 +74,9 @@ def learn_toxicity(
     return replace(model, common_spellings=_common_spellings(docs, list(model.weights)))
 
 
-def _setting(words: list[str], at: int) -> int:
+def _setting(before: str, after: str) -> int:
     """A hash of the words on either side of a place. Copies and near copies of a text repeat their settings."""
-    return zlib.crc32(" ".join([*words[at - 1 : at], "", *words[at + 1 : at + 2]]).encode())
+    return zlib.crc32(f"{before} {after}".encode())
 
 
 def _forms(word: str) -> list[str]:
@@ -84,7 +87,7 @@ def _candidates(examples: DataFrame) -> DataFrame:
     """Each word or stem, as `form`, that is all but confined to toxic documents, and its clean uses, `n_clean`."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices_by_bytes(batches, _SLICE_BYTES):
+        for part in slices_by_bytes(batches, _COUNTED_BYTES):
             counts = defaultdict(Counter)
             for text, label in zip(part["text"].to_pylist(), part["label"].to_pylist()):
                 counts[label].update(set(words_of(text)))
@@ -107,9 +110,9 @@ def _uses(examples: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words, found = words_of(text.as_py()), {}
-                for word, at in dict(zip(words, range(len(words)))).items():
-                    found |= dict.fromkeys(_forms(word), _setting(words, at))
+                words, found = ["", *words_of(text.as_py()), ""], {}
+                for word, at in {word: at for at, word in enumerate(words) if word}.items():
+                    found |= dict.fromkeys(_forms(word), _setting(words[at - 1], words[at + 1]))
                 forms, settings = pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())
                 yield pa.record_batch({"form": forms, "doc_id": pa.repeat(doc_id, len(found)), "setting": settings})
 
@@ -213,11 +216,12 @@ def _with_hits(examples: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the distinct `hits` of each text, each with its greatest density."""
     scanner = once_per_worker(examples.sparkSession, Scanner, asdict(model))
 
-    def distinct_hits(text: bytes) -> list[tuple]:
-        ascending = sorted(scanner().hits(text), key=lambda hit: hit.log_density)
+    def distinct(hits: list[Hit]) -> list[tuple]:
+        ascending = sorted(hits, key=lambda hit: hit.log_density)
         return list({hit[: len(_HIT)]: (*hit[: len(_HIT)], hit.log_density) for hit in ascending}.values())
 
-    return examples.withColumn("hits", of_each_text(distinct_hits, _HITS))
+    found = of_many_texts(lambda texts: map(distinct, scanner().hits(texts)), _HITS, SLICE_BYTES)
+    return examples.withColumn("hits", found)
 
 
 def _fit_support(examples: DataFrame, model: ToxicityModel) -> tuple[float, float]:
@@ -239,14 +243,11 @@ def _common_spellings(docs: DataFrame, terms: list[str]) -> dict[str, float]:
     lexicon = once_per_worker(docs.sparkSession, Lexicon, terms)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        match = lexicon().match
-        for part in slices_by_bytes(batches, _SLICE_BYTES):
+        for part in slices_by_bytes(batches, SLICE_BYTES):
             found = set()
-            for words in map(words_of, part["text"].to_pylist()):
-                if suspects := set(filter(match, set(words))):
-                    for at in (at for at, word in enumerate(words) if word in suspects):
-                        edits, term = match(words[at])
-                        found.add((spelling(words[at], term) if edits else None, term, _setting(words, at)))
+            for _, before, word, after in matching_words(lexicon(), part["text"].to_pylist()):
+                edits, term = lexicon().match(word)
+                found.add((spelling(word, term) if edits else None, term, _setting(before, after)))
             yield pa.RecordBatch.from_struct_array(pa.array(found, _MATCH))
 
     matches = docs.select(text_bytes().alias("text")).mapInArrow(find, from_arrow_schema(pa.schema(_MATCH)))

@@ -11,7 +11,7 @@ import pytest
 
 from casewatch.llm import queries, toxicity_training
 from casewatch.llm.lexicon import Lexicon, allowed_edits
-from casewatch.llm.toxicity import Scanner, ToxicityModel, drop_toxic, score_toxicity
+from casewatch.llm.toxicity import Scanner, ToxicityModel, drop_toxic, matching_words, score_toxicity, words_of
 from casewatch.llm.toxicity_training import learn_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, with_clashes
 
@@ -99,6 +99,16 @@ def test_the_automaton_finds_what_comparing_with_every_term_finds():
         assert lexicon.match(text) == min(close, default=None)
 
 
+def test_walking_all_words_in_step_finds_those_that_match_alone():
+    generator, lexicon, expected = random.Random(1), Lexicon(["abba", "ababé", "béa*", "bbabé*", "aéaébabab"]), []
+    texts = ["".join(generator.choices("aaAbbbéÉ4@*!_İ² .", k=length % 90)).encode() for length in range(2000)]
+    for number, words in enumerate(map(words_of, texts)):
+        triples = zip(["", *words], words, [*words[1:], ""])
+        expected.extend((number, *triple) for triple in triples if lexicon.match(triple[1]))
+    assert list(matching_words(lexicon, texts)) == expected
+    assert len(expected) > 300
+
+
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     scored = score_toxicity(documents(spark, list(enumerate(ABUSE + NO_ABUSE)))).orderBy("doc_id").collect()
     assert [row.text for row in scored if row.score >= 0.5] == ABUSE
@@ -119,7 +129,7 @@ def test_a_spelling_that_is_common_in_the_corpus_is_no_misspelling_but_copies_do
     texts = [f"game{number} losers of{number}" for number in range(40)] + ["you idoit"] * 40
     model = learn_toxicity(documents(spark, list(enumerate(texts))), labels_of(spark, []))
     assert model.common_spellings == {"losers": pytest.approx(10 / 40, rel=1e-3)}
-    assert [Scanner(asdict(model)).score(text)[1] for text in (b"you losers", b"you idoit")] == [[], ["idiot"]]
+    assert [terms for _, terms in Scanner(asdict(model)).scores([b"you losers", b"you idoit"])] == [[], ["idiot"]]
 
 
 def test_terms_are_learned_but_not_the_rare_words_of_a_much_copied_document(spark):
@@ -194,8 +204,8 @@ def test_labels_can_show_that_a_learned_term_alone_in_a_long_text_is_innocent(sp
     scored = score_toxicity(documents(spark, list(enumerate(probes))), model).orderBy("doc_id").collect()
     assert [row.score >= 0.5 for row in scored] == list(probes.values())
 
-    scanner = Scanner(asdict(model))
-    by_length = [scanner.score(f"{'so ' * n}grubble{' so' * n}".encode())[0] for n in range(400)]
+    texts = [f"{'so ' * n}grubble{' so' * n}".encode() for n in range(400)]
+    by_length = [score for score, _ in Scanner(asdict(model)).scores(texts)]
     assert by_length[0] > 0.5 > by_length[-1]
     assert all(0 <= shorter - longer < 0.02 for shorter, longer in zip(by_length, by_length[1:]))
 
@@ -226,5 +236,5 @@ def test_held_out_accuracy_and_plain_english_under_the_learned_model(spark, samp
     assert np.mean([row.predicted for row in rows if row.held_out and row.toxic and row.quality]) > 0.95
     assert np.mean([row.predicted for row in rows if row.held_out and not row.toxic]) < 0.01
 
-    scanner = Scanner(asdict(models[0]))
-    assert [text for text in ABUSE + PLAIN_ENGLISH if scanner.score(text.encode())[0] >= 0.5] == ABUSE
+    scores = Scanner(asdict(models[0])).scores([text.encode() for text in ABUSE + PLAIN_ENGLISH])
+    assert [text for text, (score, _) in zip(ABUSE + PLAIN_ENGLISH, scores) if score >= 0.5] == ABUSE
