@@ -101,6 +101,12 @@ def test_stopped_runs_and_late_archives_end_in_the_same_releases(spark, tmp_path
         gate.judge(later, members.limit(3))
 
 
+def test_a_day_with_nothing_but_an_error_page_is_held(spark, tmp_path, members):
+    gate = ReleaseGate(spark, str(tmp_path / "out"), (2024, 2025))
+    decisions = gate.judge(list_archives(spark, inbox(tmp_path / "in", [(1, 1, 25, None)])), members)
+    assert by_day(decisions) == [(1, 1, 1, "2024, 2025", None, None, "incomplete", *[None] * 4)]
+
+
 def test_each_case_is_shared_at_the_first_level_that_hides_it(spark, tmp_path, members, monkeypatch):
     woman = {"cs_sexo": "F", "nu_idade_n": "4034"}
     cases = [
