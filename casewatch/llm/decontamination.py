@@ -25,7 +25,8 @@ SHINGLE_WORDS = 3
 WORDS_PER_HIT = 20
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but its letters and digits.
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 
 
 def benchmark_overlap(
@@ -69,7 +70,9 @@ def _is_contaminated(n_hit: Column, n_words: Column, words_per_hit: int) -> Colu
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(text(), string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    # The pass that lowers the case also blanks the separators, and a split at one character needs no regex engine.
+    blanked = F.translate(text(), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(blanked, " "), "")
 
 
 def _count_words() -> Column:

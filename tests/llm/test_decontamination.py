@@ -32,6 +32,8 @@ ROWS = [
     (26, "again " * 40),
     (26, "again " * 40),
     (None, "two words"),
+    (27, " ".join(f"two{chr(code)}words" for code in [*range(256), 0x2028, 0x212A, 0x1F600])),
+    (28, "\x00two\x00\x7f words\x00"),
 ]
 
 
