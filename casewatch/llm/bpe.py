@@ -57,8 +57,7 @@ def compile_lexicon(
             yield counts.filter(pc.less_equal(pc.binary_length(counts["word"]), LEXICON_WORD_BYTES))
 
     def build(frequent: pa.Table) -> pa.Table:
-        owners, ids = Merger(spellings, merges).merge(*flatten(frequent["word"]))
-        entries = dict(zip(frequent["word"].to_pylist(), _lists(owners, ids, len(frequent)).to_pylist()))
+        entries = dict(zip(frequent["word"].to_pylist(), Merger(spellings, merges).merge(frequent["word"]).to_pylist()))
         return pa.table({"file": [compile_transducer(entries | {word: [number] for word, number in added.items()})]})
 
     counts = docs.select(_valid_bytes().alias("text")).mapInArrow(count, "word binary, n long")
@@ -77,9 +76,9 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon, decode_again: bool = False)
     As there, the spelling of a special token gives that token. With `decode_again` the result also has the
     `decoded` of `decode_ids`, at the cost of one Python worker to a task and not two.
 
-    A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. A very long text is encoded in
-    steps, and a very long word needs about a hundred times its size in memory. Repeated rows each give a row, an
-    empty table gives none, and other columns are ignored.
+    A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. A very long text or word is
+    encoded in steps, so only its bytes and ids are held whole. Repeated rows each give a row, an empty table gives
+    none, and other columns are ignored.
     """
     spark, rules = docs.sparkSession, _rules(lexicon.tokenizer_file)
     if not _is_mounted(lexicon.path):
@@ -129,12 +128,10 @@ class _Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         coded = words.dictionary_encode()
-        is_known, known_words, known_ids = self._lexicon.look_up(*flatten(coded.dictionary))
-        unseen = np.flatnonzero(~is_known)
-        merged_words, merged_ids = self._merger.merge(*flatten(coded.dictionary.take(unseen)))
-        owners, ids = np.append(known_words, unseen[merged_words]), np.append(known_ids, merged_ids)
-        order = np.argsort(owners, kind="stable")
-        return _lists(owners[order], ids[order], len(is_known)).take(coded.indices)
+        is_known, owners, ids = self._lexicon.look_up(*flatten(coded.dictionary))
+        known, merged = _lists(owners, ids, len(is_known)), self._merger.merge(coded.dictionary.filter(~is_known))
+        places = np.where(is_known, np.arange(len(known)), len(known) + np.cumsum(~is_known) - 1)
+        return pa.concat_arrays([known, merged]).take(places[coded.indices.to_numpy()])
 
 
 class _Decoder:
@@ -178,5 +175,6 @@ def _valid_bytes() -> Column:
 
 
 def _lists(owners: np.ndarray, ids: np.ndarray, n_words: int) -> pa.ListArray:
-    """The list of ids of each word, from (word, id) in order."""
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_words + 1)), ids.astype(np.int32))
+    """The list of ids of each word, from (word, id) with the ids of one word in their order."""
+    order = np.argsort(owners, kind="stable")
+    return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(n_words + 1)), ids[order].astype(np.int32))

@@ -6,17 +6,20 @@ import re
 import sys
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
-from casewatch.llm.texts import flatten, run_starts, unflatten
+from casewatch.llm.texts import flatten, ranges, run_starts, unflatten
 
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-# Texts are split so many bytes at a time, however long they are.
+# Texts are split and merged so many bytes at a time, however long they and their words are.
 STEP_BYTES = 1024 * 1024
+# A long word goes through the heap so many bytes at a time.
+HEAP_BYTES = 4096
 
 _UNSEEN, _LETTER, _NUMBER, _SIGN, _SPACE = range(5)
 # A vocabulary spells the printable bytes of Latin-1 as themselves, and the others as the code points from 256 on.
@@ -26,6 +29,7 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 }
 # Words up to this size are merged side by side, one merge a pass; longer ones alone, with a heap.
 _SHORT_WORD_BYTES = 64
+_CACHED_STRETCHES = 64
 
 
 def read_rules(definition: str) -> tuple[list[bytes], np.ndarray, dict[bytes, int]]:
@@ -71,19 +75,20 @@ class WordSplitter:
         """Blocks of the words of valid UTF-8 texts, each with the places among them at which a text starts.
 
         Empty texts at the very end start in no block. A step leaves its last words to the next, since they may
-        depend on what follows, and it grows until it holds a whole word.
+        depend on what follows. If no word ends in it, the next step resumes inside that word's run.
         """
         data, offsets = flatten(texts)
-        start, size = 0, step_bytes
+        start = resumed = 0
         while start < len(data):
-            end = min(start + size, len(data))
-            while end < len(data) and data[end] & 0xC0 == 0x80:
-                end += 1
-            cuts = start + self._word_bounds(data[start:end], np.unique(offsets.clip(start, end)) - start)
+            end = _character_start(data, resumed + max(step_bytes, 3 * self._reach))
+            cuts = resumed + self._word_bounds(data[resumed:end], np.unique(offsets.clip(resumed, end)) - resumed)
             cuts = cuts if end == len(data) else cuts[cuts <= end - self._reach]
             if len(cuts) > 1:
+                cuts[0] = start
                 yield unflatten(data, cuts), np.searchsorted(cuts, offsets[(offsets >= start) & (offsets < cuts[-1])])
-            start, size = (cuts[-1], step_bytes) if len(cuts) > 1 else (start, 2 * size)
+                start = resumed = cuts[-1]
+            else:
+                resumed = _character_start(data, end - 2 * self._reach)
 
     def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         whole, starts = data.tobytes(), np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
@@ -126,9 +131,11 @@ class WordSplitter:
 class Merger:
     """Merges the bytes of words into tokens: always the pair of least rank, and of equal pairs the leftmost."""
 
-    def __init__(self, spellings: list[bytes], merges: np.ndarray):
+    def __init__(self, spellings: list[bytes], merges: np.ndarray, heap_bytes: int = HEAP_BYTES):
+        # The stretches of a word that repeats itself, such as a rule of dashes, are merged only once.
+        self._heap_bytes, self._merge_stretch = heap_bytes, lru_cache(_CACHED_STRETCHES)(self._merge_alone)
         single = {spelling: number for number, spelling in reversed(list(enumerate(spellings))) if len(spelling) == 1}
-        self._byte_ids = np.array([single[bytes([byte])] for byte in range(256)], np.int64)
+        self._byte_ids = np.array([single[bytes([byte])] for byte in range(256)], np.int32)
         self._never, self._results = len(merges), merges[:, 2].copy()
         self._rank_of = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges.tolist())}
         self._pairs, self._ranks = np.array([*sorted(self._rank_of.items()), (1 << 62, self._never)]).T.copy()
@@ -136,32 +143,53 @@ class Merger:
         for left, right, _ in merges.tolist():
             self._may_join[spellings[left][-1], spellings[right][0]] = True
 
-    def merge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(word, id) in order, for words that are laid end to end.
-
-        Words are first cut between bytes that no merge joins, which leaves little of a very long one.
-        """
+    def merge(self, words: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+        """The ids of each word. Words are first cut into pieces, between bytes that no merge joins."""
+        data, offsets = flatten(words)
         is_start = np.ones(len(data) + 1, bool)
         is_start[1:-1] = ~self._may_join[data[:-1], data[1:]]
         is_start[offsets] = True
-        starts = np.flatnonzero(is_start)
-        sizes = np.diff(starts)
         # Each token stands at the place of its first byte, and -1 at those of the others.
-        tokens = self._byte_ids[data]
+        tokens, first = self._byte_ids[data], 0
+        while first < len(data):
+            end = min(first + STEP_BYTES, len(data))
+            end += is_start[end:].argmax()
+            self._merge_pieces(data[first:end], tokens[first:end], np.flatnonzero(is_start[first : end + 1]))
+            first = end
+        is_token = tokens >= 0
+        return pa.ListArray.from_arrays(np.searchsorted(np.flatnonzero(is_token), offsets), tokens[is_token])
+
+    def _merge_pieces(self, data: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> None:
+        sizes = np.diff(starts)
         for piece in np.flatnonzero(sizes > _SHORT_WORD_BYTES):
             own = slice(*starts[piece : piece + 2])
-            tokens[own] = self._merge_alone(array("q", tokens[own].tobytes()))
-        places = np.flatnonzero(np.repeat(sizes <= _SHORT_WORD_BYTES, sizes))
-        self._merge_side_by_side(tokens, places, np.cumsum(is_start)[places])
-        places = np.flatnonzero(tokens >= 0)
-        return np.searchsorted(offsets, places, "right") - 1, tokens[places]
+            self._merge_in_stretches(data[own], tokens[own])
+        short = np.flatnonzero(sizes <= _SHORT_WORD_BYTES)
+        self._merge_side_by_side(tokens, ranges(starts[short], sizes[short]), np.repeat(short, sizes[short]))
+
+    def _merge_in_stretches(self, data: np.ndarray, tokens: np.ndarray) -> None:
+        """Merge each stretch together with the last tokens before it, taking more until the first of them stays.
+
+        Any two neighbouring tokens then come from one merging. That makes the result exact: the first merge to
+        join two of them in the whole piece would have joined them there too.
+        """
+        for done in range(0, len(data), self._heap_bytes):
+            first, end = done, done + self._heap_bytes
+            while True:
+                first = max(done - 2 * (done - first) - self._heap_bytes // 64 - 1, 0)
+                while tokens[first] < 0:
+                    first -= 1
+                merged = self._merge_stretch(data[first:end].tobytes())
+                if first == 0 or merged[0] == tokens[first]:
+                    break
+            tokens[first:end] = merged
 
     def _merge_side_by_side(self, tokens: np.ndarray, places: np.ndarray, pieces: np.ndarray) -> None:
         ranks, stale = np.empty(len(places), np.int64), np.arange(len(places))
         while len(places):
             ranks[stale] = self._never
             stale = stale[(stale + 1 < len(places)) & (pieces.take(stale + 1, mode="clip") == pieces[stale])]
-            pairs = tokens[places[stale]] << 32 | tokens[places[stale + 1]]
+            pairs = tokens[places[stale]].astype(np.int64) << 32 | tokens[places[stale + 1]]
             found = np.searchsorted(self._pairs, pairs)
             ranks[stale] = np.where(self._pairs[found] == pairs, self._ranks[found], self._never)
 
@@ -174,8 +202,8 @@ class Merger:
             stays[at + 1], changed[at], changed[at - 1] = False, True, True
             places, pieces, ranks, stale = places[stays], pieces[stays], ranks[stays], np.flatnonzero(changed[stays])
 
-    def _merge_alone(self, tokens: array) -> array:
-        size = len(tokens)
+    def _merge_alone(self, stretch: bytes) -> array:
+        tokens, size = array("i", self._byte_ids[np.frombuffer(stretch, np.uint8)].tobytes()), len(stretch)
         before, after = array("i", range(-1, size)), array("i", range(1, size + 1))
 
         def entry(at: int) -> int | None:
@@ -194,3 +222,10 @@ class Merger:
                     if found is not None:
                         heapq.heappush(queue, found)
         return tokens
+
+
+def _character_start(data: np.ndarray, at: int) -> int:
+    """The first place from `at` on where a UTF-8 character starts, or the end of the data."""
+    while at < len(data) and data[at] & 0xC0 == 0x80:
+        at += 1
+    return min(at, len(data))

@@ -1,6 +1,8 @@
+import base64
 import random
 import re
 import sys
+import tracemalloc
 from collections import Counter
 from os.path import commonprefix
 from pathlib import Path
@@ -10,9 +12,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from casewatch.llm import bpe, queries
+from casewatch.llm import bpe, byte_pairs, queries
 from casewatch.llm.bpe import compile_lexicon, decode_ids, encode_texts
-from casewatch.llm.byte_pairs import WordSplitter, read_rules
+from casewatch.llm.byte_pairs import Merger, WordSplitter, read_rules
 from casewatch.llm.encoding import tokenizer_path
 from casewatch.llm.texts import flatten
 from casewatch.llm.transducer import Transducer, compile_transducer
@@ -78,6 +80,51 @@ def test_a_long_text_is_cut_the_same_in_small_steps(tokenizer):
     assert_cut_like_the_library(tokenizer, texts, 40)
 
 
+@pytest.mark.parametrize("step_bytes", [1, 101, 250])
+def test_runs_longer_than_a_step_are_cut_the_same(tokenizer, step_bytes):
+    generator = random.Random(step_bytes)
+
+    def run() -> str:
+        return generator.choice([*FRAGMENTS, "'!", "\n "]) * generator.choice([1, 1, generator.randint(2, 300)])
+
+    texts = ["".join(run() for _ in range(n_runs)) for n_runs in (2000, 0, *[1, 2, 3] * 100)]
+    assert_cut_like_the_library(tokenizer, texts, step_bytes)
+
+
+@pytest.mark.parametrize("heap_bytes", [1, 7, 200])
+def test_a_long_word_is_merged_the_same_in_short_stretches(tokenizer, tokenizer_file, monkeypatch, heap_bytes):
+    monkeypatch.setattr(byte_pairs, "STEP_BYTES", 100)
+    generator, alphabets = random.Random(heap_bytes), ["a", "ab", "aaaaaaaaab", "etaoin", "-", "=-", "東京é", "0", "0123"]
+    words = ["".join(generator.choices(letters, k=generator.randint(0, 700))) for letters in alphabets * 4]
+    merger = Merger(*read_rules(Path(tokenizer_file).read_text(encoding="utf-8"))[:2], heap_bytes)
+    assert merger.merge(pa.array(words)).to_pylist() == [tokenizer.encode(word).ids for word in words]
+
+
+def test_a_last_byte_may_change_every_token_before_it():
+    # Later pairs are merged first, so the word is paired off from its end.
+    spellings = [bytes([byte]) for byte in range(256)] + [bytes([byte, byte + 1]) for byte in range(255)]
+    merger = Merger(spellings, np.array([(byte, byte + 1, 256 + byte) for byte in reversed(range(255))]), 10)
+    found = merger.merge(pa.array([bytes(range(200)), bytes(range(201))])).to_pylist()
+    assert found == [[*range(256, 456, 2)], [0, *range(257, 457, 2)]]
+
+
+@pytest.mark.parametrize("kind", ["rule", "image"])
+def test_a_huge_word_needs_a_small_multiple_of_its_size(tokenizer_file, monkeypatch, kind):
+    monkeypatch.setattr(byte_pairs, "STEP_BYTES", 1 << 16)
+    text = b"=" * (1 << 21) if kind == "rule" else base64.b64encode(random.Random(0).randbytes(3 << 19))
+    spellings, merges, added = read_rules(Path(tokenizer_file).read_text(encoding="utf-8"))
+    splitter, merger, texts = WordSplitter(list(added)), Merger(spellings, merges), pa.array([text])
+    tracemalloc.start()
+    try:
+        n_split = sum(len(flatten(words)[0]) for words, _ in splitter.split(texts, 1 << 16))
+        ids = merger.merge(texts).flatten()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_split == len(text) and b"".join(map(spellings.__getitem__, ids.to_numpy().tolist())) == text
+    assert peak < 16 * len(text)
+
+
 @pytest.mark.parametrize("max_words", [0, 300, 100_000])
 def test_ids_equal_those_of_the_library_with_any_lexicon(spark, mixed_rows, tokenizer, tokenizer_file, max_words):
     generator = random.Random(max_words)
