@@ -7,12 +7,14 @@ class Template(NamedTuple):
     """A label and one wording of it. A key phrase is also reported at every place where it stands word for word.
 
     `required` lists the phrases of the text, such as a name and a version, that must be found unchanged.
+    A cross-reference is a clause of a licence that names others. Neither it nor the names in it are findings.
     """
 
     label: str
     text: str
     is_key_phrase: bool = False
     required: tuple[str, ...] = ()
+    is_cross_reference: bool = False
 
 
 KEY_PHRASES = [
@@ -109,6 +111,25 @@ _REQUIRED = {
     "mpl-2": ("Mozilla Public License", "2.0"),
 }
 
+# The clauses in which a licence names others, without putting anything under them.
+_CROSS_REFERENCES = {
+    "lgpl-2": [
+        """you must alter all the notices that refer to this License, so that they refer to the ordinary GNU General
+        Public License, version 2, instead of to this License."""
+    ],
+    "mpl-2": [
+        """"Secondary License" means either the GNU General Public License, Version 2.0, the GNU Lesser General Public
+        License, Version 2.1, the GNU Affero General Public License, Version 3.0, or any later versions of those
+        licenses."""
+    ],
+    "gfdl-1.3": [
+        '"CC-BY-SA" means the Creative Commons Attribution-Share Alike 3.0 license',
+        "may republish an MMC contained in the site under CC-BY-SA",
+    ],
+}
+# What tells the longer of these clauses from a real choice among the licences that they name.
+_REFERRING_WORDS = {"lgpl-2": ("refer to the ordinary",), "mpl-2": ("Secondary License means",)}
+
 TEMPLATES = (
     *KEY_PHRASES,
     *(Template(label, name) for label, names in _NAMES.items() for name in names),
@@ -118,4 +139,9 @@ TEMPLATES = (
         for label, name, version in _GNU_LICENSES
         for choice in _GNU_VERSIONS
     ),
+    *(
+        Template(label, clause, required=_REFERRING_WORDS.get(label, ()), is_cross_reference=True)
+        for label, clauses in _CROSS_REFERENCES.items()
+        for clause in clauses
+    ),
 )

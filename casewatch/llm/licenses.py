@@ -4,7 +4,8 @@ A text is streamed once through the suffix automaton of all templates. Its long
 order of the template and across short gaps, and a chain that covers enough of its template is a finding.
 
 Related licences share most of their wording. So a word weighs more the fewer licences use it, every word in a gap
-is charged for, and a chain must hold a template's name and version unchanged.
+is charged for, and a chain must hold a template's name and version unchanged. Some licences name others. Those
+clauses have templates too, which outweigh the names inside them and are not reported.
 """
 
 import math
@@ -62,8 +63,8 @@ def find_licenses(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased; places count
     words from 0, end exclusive. `key_phrases` has every exact occurrence of a key phrase. `licenses` has the
     chains that cover `min_coverage` of a template's weight; where two overlap, the weightier and more complete
-    one stays. A null text has no words, and a very long one is read whole. Every row stays, repeated or not,
-    an empty table gives none, and columns with the three names are replaced.
+    one stays, and a cross-reference that wins is left out. A null text has no words, and a very long one is read
+    whole. Every row stays, repeated or not, an empty table gives none, and columns with the three names are replaced.
     """
     finder = once_per_worker(docs.sparkSession, _Finder, [tuple(template) for template in templates], min_coverage)
     return with_fields(docs, of_each_text(lambda text: finder().find(text), _FINDINGS))
@@ -143,12 +144,13 @@ class _Finder:
                 phrases.extend((label, start, start + size) for start, _, size in matches if size == len(wording.words))
             for weight, start, end in wording.chains(matches):
                 merit = weight - UNCOVERED_SHARE * (wording.total - weight)
-                candidates.append((-merit, label, start, end, weight / wording.total))
+                candidates.append((-merit, label, start, end, weight / wording.total, number))
         licenses, taken = [], bytearray(len(words))
-        for _, label, start, end, coverage in sorted(candidates):
+        for _, label, start, end, coverage, number in sorted(candidates):
             if not any(taken[start:end]):
                 taken[start:end] = b"\1" * (end - start)
-                licenses.append((label, start, end, coverage))
+                if not self._wordings[number].template.is_cross_reference:
+                    licenses.append((label, start, end, coverage))
         return len(words), *(sorted(found, key=lambda each: each[1]) for found in (phrases, licenses))
 
     def _maximal_matches(self, words: list[bytes]) -> dict[int, list[_Match]]:

@@ -46,7 +46,26 @@ def test_every_template_is_told_from_its_relatives(spark):
     rows = [(at, f"{prose(at, 7)} {template.text} {prose(at, 5)}") for at, template in enumerate(TEMPLATES)]
     found = find_licenses(documents(spark, rows)).orderBy("doc_id").collect()
     for template, row in zip(TEMPLATES, found, strict=True):
-        assert row.licenses == [(template.label, 7, row.n_words - 5, 1.0)]
+        assert row.licenses == ([] if template.is_cross_reference else [(template.label, 7, row.n_words - 5, 1.0)])
+
+
+def test_a_licence_that_names_others_gets_only_its_own_label(spark):
+    family = """the GNU General Public License, Version 2.0, the GNU Lesser General Public License, Version 2.1, the GNU
+        Affero General Public License, Version 3.0, or any later versions of those licenses."""
+    secondary = f'Mozilla Public License Version 2.0. 1.12. "Secondary License" means either {family}'
+    conversion = """GNU LESSER GENERAL PUBLIC LICENSE Version 2.1. To do this, you must alter all the notices that refer
+        to this License, so that they refer to the ordinary GNU General Public License, version 2, instead of to this
+        License."""
+    texts = {
+        secondary: ["mpl-2"],
+        conversion: ["lgpl-2.1"],
+        f"{conversion} The tools are under the GNU General Public License, version 2.": ["lgpl-2.1", "gpl-2"],
+        f"You may use it under either {family}": ["gpl-2", "lgpl-2.1", "agpl-3"],
+        "The operator may republish an MMC contained in the site under CC-BY-SA on the same site.": [],
+        "Anyone may republish this site under CC-BY-SA.": ["cc-by-sa"],
+    }
+    found = find_licenses(documents(spark, list(enumerate(texts)))).collect()
+    assert {row.text: [each.label for each in row.licenses] for row in found} == texts
 
 
 def test_notices_that_differ_only_in_name_or_version_get_their_own_label_or_none(spark):
