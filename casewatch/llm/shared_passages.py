@@ -23,7 +23,7 @@ QUESTIONS = "bundle long, slot long, records binary"
 PASSAGES = "bundle long, row long, doc_id long, start long, label long, passage binary"
 
 # A record has 32 bits of a minimizer, whose slot holds further bits, a 31-bit label and this flag.
-_IN_SEVERAL_DOCUMENTS = 1
+IN_SEVERAL_DOCUMENTS = 1
 _LABEL_MASK = (1 << 31) - 1
 _WINDOWS_PER_STEP = 32_768
 # Odd multipliers that scatter bits well.
@@ -64,22 +64,33 @@ def answer(questions: pa.Table) -> pa.Table:
     ordered = np.sort(records)
     firsts = run_starts(ordered >> 32)
     winners = ordered[firsts]
-    winners = winners[(np.diff(firsts, append=len(ordered)) > 1) | (winners & _IN_SEVERAL_DOCUMENTS > 0)]
+    winners = winners[(np.diff(firsts, append=len(ordered)) > 1) | (winners & IN_SEVERAL_DOCUMENTS > 0)]
     answered, places = _look_up(records >> 32, winners >> 32)
     cuts = np.searchsorted(answered, offsets)
     return questions.set_column(2, "records", unflatten(winners[places], cuts)).filter(np.diff(cuts) > 0)
 
 
+def minimizers_of(slots: np.ndarray, records: np.ndarray) -> np.ndarray:
+    """The whole minimizer of each record, given its slot."""
+    return slots << 32 | (records >> 32) & 0xFFFFFFFF
+
+
+def winners_of(minimizers: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of the minimizers that the (slot, records) rows answer, and the winning record of each."""
+    records, cuts = flatten(answers["records"], np.int64)
+    shared = minimizers_of(np.repeat(answers["slot"].to_numpy(), np.diff(cuts)), records)
+    order = np.argsort(shared, kind="stable")
+    found, places = _look_up(minimizers, shared[order])
+    return found, records[order[places]]
+
+
 def cut_passages(bundle: pa.Table, answers: pa.Table, window: int, n_slots: int) -> pa.Table:
     """The bytes of each run of windows whose minimizers were answered with one label, a stretch at most."""
     data, offsets = flatten(bundle["text"])
     segments = _segments(data, offsets, window, n_slots)
-    answers = answers.sort_by("slot")
-    records, cuts = flatten(answers["records"], np.int64)
-    shared = np.repeat(answers["slot"].to_numpy(), np.diff(cuts)) << 32 | (records >> 32) & 0xFFFFFFFF
-    found, places = _look_up(segments.minimizer, shared)
+    found, winners = winners_of(segments.minimizer, answers)
     documents, firsts, sizes, _ = (column[found] for column in segments)
-    labels = records[places] >> 1 & _LABEL_MASK
+    labels = winners >> 1 & _LABEL_MASK
 
     runs = run_starts(documents, labels, found - np.arange(len(found)))
     n_windows = np.add.reduceat(sizes, runs)

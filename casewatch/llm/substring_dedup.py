@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from casewatch.llm import shared_passages
+from casewatch.llm import relays, shared_passages
 from casewatch.llm.shard_search import LAST_ID, ORIGINS, find_origins
 from casewatch.llm.spill import Spill
 from casewatch.llm.texts import flatten, text_bytes, unflatten
@@ -29,8 +29,10 @@ from casewatch.workspace import broadcast_if_small, materialize, new_folder, scr
 WINDOW_BYTES = 50
 # Every bundle sends a row of questions to every slot. Both grow with the root of the input, so that there is one
 # such row for so many bytes of text, until a bundle is as large as a task should hold. That is at two terabytes.
+# With more slots than that, the questions go through `relays`, whose two hops each keep to that rate up to 32 petabytes.
 BYTES_PER_QUESTION_ROW = 8 * 1024
 MAX_BUNDLE_BYTES = 128 * 1024 * 1024
+MAX_DIRECT_SLOTS = MAX_BUNDLE_BYTES // BYTES_PER_QUESTION_ROW
 SHARD_BYTES = 1024 * 1024
 MAX_LABEL_BYTES = 4 * 1024 * 1024
 SORT_MEMORY_BYTES = 96 * 1024 * 1024
@@ -47,6 +49,7 @@ def remove_repeated_substrings(
     bundle_bytes: int | None = None,
     max_label_bytes: int = MAX_LABEL_BYTES,
     sort_memory_bytes: int = SORT_MEMORY_BYTES,
+    max_direct_slots: int = MAX_DIRECT_SLOTS,
 ) -> DataFrame:
     """Remove each byte covered by a `window`-byte string that also starts in a document with a smaller doc_id.
 
@@ -56,15 +59,16 @@ def remove_repeated_substrings(
     A null text is empty, and a very long one is searched whole. An empty table gives no rows, and other columns
     are ignored.
 
-    The three sizes change only how the work is divided. That of a bundle follows from the input's by default, and
-    a sort spills to the shared folder beyond its memory.
+    The four sizes change only how the work is divided. That of a bundle follows from the input's by default, a sort
+    spills to the shared folder beyond its memory, and beyond `max_direct_slots` the bundles ask through relays.
     """
     if window < shared_passages.PIECE_BYTES:
         raise ValueError(f"The window must have at least {shared_passages.PIECE_BYTES} bytes.")
     input_bytes = docs.agg(F.sum(F.length(text_bytes()))).first()[0] or 1
     bundle_bytes = bundle_bytes or min(math.isqrt(input_bytes * BYTES_PER_QUESTION_ROW), MAX_BUNDLE_BYTES)
     bundles, n_slots = _store_in_bundles(docs, bundle_bytes), math.ceil(input_bytes / bundle_bytes)
-    passages, n_bytes = _balance(_candidate_passages(bundles, window, n_slots), window, max_label_bytes)
+    find_candidates = _candidate_passages if n_slots <= max_direct_slots else _relayed_passages
+    passages, n_bytes = _balance(find_candidates(bundles, window, n_slots), window, max_label_bytes)
     n_shards = max(n_bytes // SHARD_BYTES, 4 * _n_partitions(docs))
     origins = _find_origins(passages, window, n_shards, sort_memory_bytes)
 
@@ -124,6 +128,17 @@ def _candidate_passages(bundles: DataFrame, window: int, n_slots: int) -> DataFr
     return _stored(passages)
 
 
+def _relayed_passages(bundles: DataFrame, window: int, n_slots: int) -> DataFrame:
+    """The same passages as `_candidate_passages`, with questions and answers carried by relays."""
+
+    def cut(bundle: pa.Table, parcels: pa.Table) -> pa.Table:
+        return shared_passages.cut_passages(bundle, relays.unpack(parcels), window, n_slots)
+
+    answered = relays.answered_parcels(relays.send(_by_bundle(bundles), window, n_slots), n_slots)
+    passages = _by_bundle(bundles).cogroup(answered.groupBy("bundle")).applyInArrow(cut, shared_passages.PASSAGES)
+    return _stored(passages)
+
+
 def _stored(passages: DataFrame) -> DataFrame:
     folder = new_folder(passages.sparkSession, "passages")
     _with_digest(passages).write.parquet(folder, compression="zstd")

@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pytest
 
-from casewatch.llm import queries, substring_dedup
+from casewatch.llm import queries, relays, substring_dedup
 from casewatch.llm.shard_search import find_origins
 from casewatch.llm.spill import Spill
 from casewatch.llm.substring_dedup import remove_repeated_substrings
@@ -102,6 +102,28 @@ def test_question_rows_grow_in_step_with_the_input(spark, monkeypatch):
     assert n_question_rows(80_000) / n_question_rows(40_000) == pytest.approx(2, rel=0.1)
 
 
+def test_relays_give_the_removals_of_a_table_of_all_windows(spark, mixed_rows):
+    assert removals(spark, mixed_rows, bundle_bytes=3_000, max_direct_slots=4) == plain_removals(mixed_rows)
+
+
+def test_relays_with_nothing_to_carry(spark):
+    rows = [(1, None), (2, "short"), (3, prose(1, 40))]
+    assert removals(spark, rows, bundle_bytes=4, max_direct_slots=0) == plain_removals(rows)
+
+
+def test_relays_give_the_same_labels_in_far_fewer_rows(spark):
+    rows = [(n, f"{prose(n + 100, 150)} {prose(0, 30)} {prose(n % 40, 30)}") for n in range(400)]
+    bundles, n_slots = substring_dedup._store_in_bundles(documents(spark, rows), 6_000), 100
+    direct = substring_dedup._candidate_passages(bundles, 50, n_slots).orderBy("row", "start").collect()
+    assert substring_dedup._relayed_passages(bundles, 50, n_slots).orderBy("row", "start").collect() == direct
+    assert {row.doc_id for row in direct} == set(range(400))
+
+    parcels = relays.send(substring_dedup._by_bundle(bundles), 50, n_slots)
+    n_askers = [row["count"] for row in relays.merged_questions(parcels).groupBy("slot").count().collect()]
+    assert max(n_askers) <= math.isqrt(n_slots)
+    assert parcels.count() + sum(n_askers) < substring_dedup._questions(bundles, 50, n_slots).count() / 3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_any_window(spark, rows):
     assert removals(spark, rows) == plain_removals(rows)
