@@ -9,6 +9,11 @@ from casewatch.errors import MissingColumnError
 from casewatch.functions.text import present_sql
 from casewatch.layout import REQUIRED_COLUMNS
 
+# The columns that stand for a record between `pack_record` and `unpack_record`.
+PACKED_RECORD = ("packed", "verbatim")
+
+_SEPARATOR = "'\\u001f'"
+
 
 def absent_columns(table: DataFrame, wanted: Collection[str]) -> list[str]:
     """The wanted lower-case names that the table has in no letter case, in the order given."""
@@ -38,9 +43,30 @@ def blank_missing(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def as_record(columns: Sequence[str]) -> Column:
     """Text columns as one array, `record`, with missing values as null.
 
-    Spark groups by one such array two to three times faster than by forty separate columns.
+    The values are cleaned in a loop, since one expression for each generates a method too long for the JVM to compile.
     """
-    return F.expr(f"array({', '.join(present_sql(f'`{name}`') for name in columns)}) AS record")
+    values = ", ".join(f"`{name}`" for name in columns)
+    return F.expr(f"transform(array({values}), value -> {present_sql('value')}) AS record")
+
+
+def pack_record(rows: DataFrame) -> DataFrame:
+    """Replace the `record` of `as_record` by `PACKED_RECORD`, a much smaller key that is equal just for equal records.
+
+    An array spends 16 bytes on a one-digit code, and the joined text `packed` two. A record that could not be
+    split out of that text again, as it holds the separator or broken UTF-8, also keeps its array in `verbatim`.
+    """
+    splits = f"is_valid_utf8(packed) AND NOT contains(array_join(record, ''), {_SEPARATOR})"
+    return (
+        rows.withColumn("packed", F.expr(f"array_join(record, {_SEPARATOR}, '')"))
+        .withColumn("verbatim", F.expr(f"IF({splits}, NULL, record)"))
+        .drop("record")
+    )
+
+
+def unpack_record(rows: DataFrame) -> DataFrame:
+    """Undo `pack_record`."""
+    record = f"coalesce(verbatim, transform(split(packed, {_SEPARATOR}), value -> IF(value = '', NULL, value)))"
+    return rows.withColumn("record", F.expr(record)).drop(*PACKED_RECORD)
 
 
 def record_fields(columns: Sequence[str]) -> list[str]:

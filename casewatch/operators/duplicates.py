@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.columns import as_record, blank_missing, record_fields
+from casewatch.columns import PACKED_RECORD, as_record, blank_missing, pack_record, record_fields, unpack_record
+from casewatch.functions.text import present
 from casewatch.operators.graphs import connected_components
 from casewatch.operators.timeline import with_dates
 from casewatch.workspace import materialize
@@ -11,6 +12,12 @@ from casewatch.workspace import materialize
 PATIENT = ("id_mn_resi", "cs_sexo", "ano_nasc")
 # What stays the same when a case is delivered again with a later outcome.
 IDENTITY = ("dt_notific", "dt_sin_pri", "id_municip", "id_unidade", "ano_nasc", "nu_idade_n", "cs_sexo")
+# Few different records agree in all of these. The choice affects only how many rows are compared in full.
+SCREENED_FIELDS = (*IDENTITY, "id_mn_resi", "dt_digita")
+# Up to this many rows, shuffling them all is cheaper than screening them for repeats first.
+MAX_UNSCREENED_ROWS = 1_000_000
+# The screen has at most 2 ** SLOT_BITS slots of 64 bits. Beyond some ten million repeated records it clears fewer rows.
+SLOT_BITS = 20
 
 
 def first_deliveries(cases: DataFrame) -> DataFrame:
@@ -18,19 +25,49 @@ def first_deliveries(cases: DataFrame) -> DataFrame:
 
     Missing values are null in the result, since copies may spell them differently. Copies are
     merged inside each task, so a record repeated very often is shuffled only once per task.
+    A large table is read three times, so that records which surely occur once need no shuffle at all.
     """
     origin = [name for name in ("src_file", "folder_id") if name in cases.columns]
     fields = [name for name in cases.columns if name not in (*origin, "n_copies")]
+    if cases.count() <= MAX_UNSCREENED_ROWS:
+        kept = _merge_copies(cases.select(*origin, as_record(fields)), origin)
+    else:
+        telling = [name for name in fields if name.lower() in SCREENED_FIELDS] or fields
+        single, suspects = (rows.select(*origin, as_record(fields)) for rows in _screen_for_repeats(cases, telling))
+        kept = _merge_copies(suspects, origin).unionByName(single.selectExpr("*", "1L AS n_copies"))
+    return kept.selectExpr(*origin, *record_fields(fields), "n_copies")
+
+
+def _merge_copies(records: DataFrame, origin: list[str]) -> DataFrame:
+    """Each distinct `record` with its least origin and its n_copies there, found by comparing whole records."""
     return (
-        cases.groupBy(*origin, as_record(fields))
+        pack_record(records)
+        .groupBy(*origin, *PACKED_RECORD)
         .agg(F.count("*").alias("n_copies"))
         # The minimum of a text is found by sorting, and a leading hash settles almost every comparison.
-        .groupBy(F.xxhash64("record"), "record")
+        .groupBy(F.xxhash64(*PACKED_RECORD), *PACKED_RECORD)
         .agg(F.min(F.struct(*origin, "n_copies")).alias("first"))
-        .selectExpr(*(f"first.{name}" for name in origin), *record_fields(fields), "first.n_copies")
+        .select("first.*", *PACKED_RECORD)
+        .transform(unpack_record)
     )
 
 
+def _screen_for_repeats(cases: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely share these fields with no other, and the rest. Only hashes are shuffled to tell which.
+
+    Every hash that occurs twice sets three bits of one slot in a Bloom filter. Copies share their hash, so all of
+    them find their bits set. A row that does so by chance is merely compared for nothing.
+    """
+    slot = f"shiftrightunsigned(_hash, {64 - SLOT_BITS}) AS _slot"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
+    hashed = cases.withColumn("_hash", F.xxhash64(*map(present, fields)))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    slots = materialize(repeated.groupBy(F.expr(slot)).agg(F.expr(f"bit_or({bits}) AS _marks")))
+    screened = hashed.selectExpr("*", slot, f"{bits} AS _bits").join(F.broadcast(slots), "_slot", "left")
+    is_suspect = F.expr("(_marks & _bits) <=> _bits")
+    return screened.where(~is_suspect), screened.where(is_suspect)
+
+
 def deduplication_report(cases: DataFrame, kept: DataFrame) -> DataFrame:
     """Per file, its rows split into those `kept`, copies of an earlier file's, and repeats within it."""
     delivered = cases.groupBy("src_file").agg(F.count("*").alias("n_rows"))

@@ -1,8 +1,13 @@
 """What the cleaning jobs store."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from casewatch.operators import duplicates
 from casewatch.plans import curate
 from tests.builders import case, cases_frame
-from tests.comparing import rows_of
+from tests.comparing import in_order, rows_of
+from tests.measuring import shuffled_bytes
 
 
 def test_typed_and_quarantined_rows_add_up_to_the_input(spark, tmp_path, odd_data):
@@ -34,6 +39,33 @@ def test_one_copy_is_kept_in_the_first_file_and_a_second_pass_drops_nothing(spar
     assert rows_of(curate.store_deduplicated(kept, tmp_path / "twice"), "n_rows", "n_kept") == [(1, 1), (1, 1)]
 
 
+def test_records_that_occur_once_in_a_large_table_are_not_shuffled(spark):
+    n_rows = 1_010_000
+    cases = spark.range(n_rows).selectExpr("'CHIKBR25.csv' AS src_file", "string(id % 1000000) AS id_unidade")
+    by_copies = duplicates.first_deliveries(cases).groupBy("n_copies").count()
+    assert rows_of(by_copies) == [(1, 990_000), (2, 10_000)]
+    assert 0 < shuffled_bytes(by_copies) < 4 * n_rows
+
+
+@pytest.mark.parametrize("slot_bits", [1, 20])
+def test_screening_keeps_the_same_rows_however_full_the_screen_is(spark, odd_data, monkeypatch, slot_bits):
+    cases = spark.read.parquet(str(odd_data / "notifications.parquet"))
+    unscreened = rows_of(duplicates.first_deliveries(cases))
+    monkeypatch.setattr(duplicates, "MAX_UNSCREENED_ROWS", 0)
+    monkeypatch.setattr(duplicates, "SLOT_BITS", slot_bits)
+    assert rows_of(duplicates.first_deliveries(cases)) == unscreened
+    assert len(unscreened) < cases.count()
+
+
+def test_control_characters_and_broken_text_stay_distinct_and_unchanged(spark):
+    # Made up for the test: values in hex that hold a unit separator, or bytes that are no UTF-8.
+    pairs = [("311F", "32"), ("31", "1F32"), ("FF", None), ("FE", None), ("C3", "A9"), (None, "31"), ("31", None)]
+    values = spark.createDataFrame(pairs * 2, "febre string, ds_obs string")
+    cases = values.selectExpr("'CHIKBR25.csv' AS src_file", *(f"string(unhex({n})) AS {n}" for n in values.columns))
+    kept = duplicates.first_deliveries(cases).select(F.hex("febre"), F.hex("ds_obs"), "n_copies")
+    assert rows_of(kept) == in_order((*pair, 2) for pair in pairs)
+
+
 def test_only_unambiguous_spellings_are_repaired(spark, tmp_path):
     misspelt = case(dt_sin_pri="05/01/2025", dt_digita="20250105", sem_pri="2025-02", id_municip=" 1100107")
     hopeless = case(dt_sin_pri="31/02/2025", dt_digita="NA", sem_pri="2502", id_municip="11001", id_mn_resi="110010x")
