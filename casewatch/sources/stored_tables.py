@@ -1,6 +1,9 @@
 """Partitioned Parquet tables whose partitions are replaced whole."""
 
-from collections.abc import Sequence
+import threading
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +12,12 @@ from pyspark.sql.types import StructType
 from casewatch import folders
 
 PLACEHOLDER = "is_placeholder"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Enough for a partition per year. A task that meets more partitions sorts the rest of its rows.
+MAX_OPEN_FILES = 32
+
+_running_writes: Counter[SparkSession] = Counter()
+_setting_lock = threading.Lock()
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -54,4 +63,29 @@ def read_without_placeholders(spark: SparkSession, path: str, schema: StructType
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
-    rows.write.option("partitionOverwriteMode", scope).parquet(str(path), "overwrite", list(partition_by) or None)
+    with _open_file_per_partition(rows.sparkSession):
+        rows.write.option("partitionOverwriteMode", scope).parquet(str(path), "overwrite", list(partition_by) or None)
+
+
+@contextmanager
+def _open_file_per_partition(spark: SparkSession) -> Iterator[None]:
+    """Have tasks write each row straight to its partition's file, unless the session has its own setting.
+
+    By default a task first sorts all its rows by partition. Case rows are some thirty times larger in
+    that sort than in Parquet, so a large task spills. Spark reads the setting both to plan a write and to run
+    it, so it stays until the last of the overlapping writes has ended. An application that runs partitioned
+    writes of its own in other threads should set it for the whole session.
+    """
+    with _setting_lock:
+        if is_ours := spark in _running_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+            _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _setting_lock:
+            if is_ours:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)
