@@ -12,8 +12,9 @@ from casewatch.plans.gate import ReleaseGate
 from casewatch.plans.releases import ReleaseHistory
 from casewatch.plans.settings import CurveSettings
 from casewatch.sources import archives
+from casewatch.sources.files import unpacking_folder
 from casewatch.sources.yearly_csv import unpack_yearly_files
-from casewatch.workspace import new_folder, scratch_folder
+from casewatch.workspace import new_folder
 
 
 def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +115,13 @@ def gate_scheduled_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @contextmanager
 def _archive_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    with scratch_folder(spark, "archives") as folder:
+    with unpacking_folder(spark, "archives") as folder:
         archives.unpack_archives(Dataset(spark, data_dir).archives, folder)
         yield folder
 
 
 @contextmanager
 def _file_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    with scratch_folder(spark, "files") as folder:
+    with unpacking_folder(spark, "files") as folder:
         unpack_yearly_files(Dataset(spark, data_dir).files, folder)
         yield folder

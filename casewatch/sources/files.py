@@ -8,6 +8,7 @@ columns, a listed row stands for the prefix followed by `size` bytes from that p
 import hashlib
 import io
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -20,12 +21,14 @@ from casewatch import folders
 from casewatch.errors import MissingInputError
 from casewatch.functions.measures import totals
 from casewatch.sources import storage
-from casewatch.workspace import materialize
+from casewatch.workspace import materialize, scratch_folder
 
 # Files that lie in no folder_id=<n> folder belong to this one.
 DEFAULT_FOLDER_ID = 0
 BYTES_PER_TASK = 128 * 1024 * 1024
 MAX_TASKS = 200_000
+# The driver removes this many sub-folders sooner than it could start tasks for them.
+MAX_REMOVED_IN_TURN = 200
 
 # A folder's entry has no size.
 _ENTRY = pa.schema({"relative_path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
@@ -152,3 +155,23 @@ def unpack_files(files: DataFrame, folder: str, sub_folder: Column) -> None:
     with folders.temporary_folder(files.sparkSession, root, "_staging") as staging:
         written = files.select(sub_folder, "file_name", "content").mapInArrow(write, "file_name string")
         written.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def unpacking_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new `scratch_folder` for very many files. Tasks empty it, as the driver would take one file at a time."""
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = storage.locate(folder)
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                with suppress(FileNotFoundError):
+                    system.delete_dir(f"{path}/{name}")
+            yield batch
+
+    with scratch_folder(spark, label) as folder:
+        yield folder
+        names = [entry.base_name for entry in storage.children(folder) if not entry.is_file]
+        if len(names) > MAX_REMOVED_IN_TURN:
+            removed = spark.createDataFrame(pa.table({"name": names})).mapInArrow(remove, "name string")
+            removed.write.format("noop").mode("append").save()

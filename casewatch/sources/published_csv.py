@@ -2,23 +2,43 @@
 
 import csv
 import io
-from collections.abc import Sequence
+import json
+import posixpath
+import re
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casewatch import folders
+from casewatch.sources import storage
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no text contains, an empty field is null and a quoted empty one stays text.
 NULL_MARKER = "\uffff"
+# What Spark escapes in the name of a partition's folder, and what it puts there for no value.
+_ESCAPED_IN_NAMES = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a folder with one CSV part per partition. The names of the parts keep the row order."""
+    """Overwrite a folder with one CSV part per partition. The names of the parts keep the row order.
+
+    With `partition_by`, the parts lie in `name=value` sub-folders. Each appears there once it is complete, and
+    `_SUCCESS` once all are.
+    """
     folders.require_replaceable(rows.sparkSession, folder)
-    writer = rows.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.partitionBy(*partition_by).csv(str(folder), mode="overwrite", **_DIALECT)
+    if partition_by:
+        _write_sub_folders(rows, folders.qualified(rows.sparkSession, folder), partition_by)
+    else:
+        rows.write.csv(str(folder), mode="overwrite", **_DIALECT, **_UNTRIMMED)
 
 
 def part_names(spark: SparkSession, folder: str) -> list[str]:
@@ -37,3 +57,49 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     """Read CSV with a declared schema. A header that names other columns fails the read."""
     reader = spark.read.options(multiLine=True, nullValue=NULL_MARKER, enforceSchema=False, mode="FAILFAST")
     return reader.csv(str(path), schema=schema, **_DIALECT)
+
+
+def _write_sub_folders(rows: DataFrame, root: str, partition_by: Sequence[str]) -> None:
+    """Spark formats the lines, and each task puts its own parts in place. A repeated task replaces them.
+
+    Spark's partitioned writer is slow for thousands of small parts: the driver moves them one by one, and on a
+    mounted disk Hadoop starts a process for every file and folder, to set its permissions.
+    """
+    columns = [name for name in rows.columns if name not in partition_by]
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerow(columns)
+    header = text.getvalue().encode()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():05d}-c000.csv"
+        for key, runs in groupby(chain.from_iterable(map(_runs_of_lines, batches)), itemgetter(0)):
+            with storage.open_to_replace(f"{root}/{_sub_folder(partition_by, key)}/{name}", staging) as part:
+                part.write(header)
+                part.writelines(content for _, content in runs)
+        yield from ()
+
+    values = F.array(*(F.col(name).cast("string") for name in partition_by))
+    line = F.concat(F.to_csv(F.struct(*columns), _DIALECT | _UNTRIMMED), F.lit("\n")).cast("binary")
+    lines = (
+        rows.select(F.to_json(values), line, F.monotonically_increasing_id())
+        .toDF("key", "line", "position")
+        .sortWithinPartitions("key", "position")
+    )
+    with folders.temporary_folder(rows.sparkSession, posixpath.dirname(root), "_staging") as staging:
+        # This writer gets no row. It only replaces the earlier output before the tasks run, and marks the end.
+        written = lines.mapInArrow(write, "key string, line string")
+        written.write.option("partitionOverwriteMode", "static").partitionBy("key").csv(root, mode="overwrite")
+
+
+def _sub_folder(names: Sequence[str], key: str) -> str:
+    """The path that Spark gives the partition whose values are in the JSON list `key`."""
+    values = (_ESCAPED_IN_NAMES.sub(lambda sign: f"%{ord(sign[0]):02X}", text or _NO_VALUE) for text in json.loads(key))
+    return "/".join(f"{name}={value}" for name, value in zip(names, values))
+
+
+def _runs_of_lines(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Each key of a sorted batch, with its lines joined."""
+    runs, lines = pc.run_end_encode(batch["key"]), batch["line"].to_pylist()
+    ends = runs.run_ends.to_pylist()
+    for key, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+        yield key, b"".join(lines[start:end])

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from casewatch import folders, workspace
-from casewatch.sources import storage
+from casewatch.sources import files, storage
+from tests.builders import write_files
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -50,3 +51,14 @@ def test_a_local_session_gets_a_folder_of_its_own():
 @pytest.mark.parametrize("path", ["/data/50% off", "/data/50% off/", "file:/data/50% off", "file:///data/50% off/"])
 def test_every_spelling_of_a_path_names_the_same_place(spark, path):
     assert storage.locate(folders.qualified(spark, path))[1] == "/data/50% off"
+
+
+def test_tasks_empty_a_large_unpacking_folder_and_nothing_beside_it(spark):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    with workspace.scratch_folder(spark, "files") as neighbour:
+        with files.unpacking_folder(spark, "files") as folder:
+            names = (f"folder_id={number}/CHIKBR25.csv" for number in range(files.MAX_REMOVED_IN_TURN + 1))
+            write_files(Path(storage.locate(folder)[1]), dict.fromkeys(names, ""))
+            earlier = set(jobs())
+        assert set(jobs()) - earlier
+        assert not folders.exists(spark, folder) and folders.exists(spark, neighbour)
