@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.columns import as_record, record_fields
+from casewatch.columns import PACKED_RECORD, as_record, pack_record, record_fields, unpack_record
 from casewatch.functions.codes import is_confirmed, is_probable
 from casewatch.functions.epiweeks import is_valid_week
 from casewatch.functions.measures import totals
@@ -32,10 +32,14 @@ def superseded(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def occurrences(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Each distinct `key` and `record` of these columns, with how often each side holds it: n_old and n_new."""
-    old, new = (side.select(key, as_record(columns)) for side in (old, new))
+    """Each distinct `key` and `record` of these columns, with how often each side holds it: n_old and n_new.
+
+    A task holds every distinct record that it reads while it counts them, so they are counted packed.
+    """
+    old, new = (pack_record(side.select(key, as_record(columns))) for side in (old, new))
     sides = old.selectExpr("*", "1 AS n_old", "0 AS n_new").union(new.selectExpr("*", "0", "1"))
-    return sides.groupBy(key, "record").agg(*totals("n_old", "n_new"))
+    counted = sides.groupBy(key, *PACKED_RECORD).agg(*totals("n_old", "n_new"))
+    return unpack_record(counted).select(key, "record", "n_old", "n_new")
 
 
 def refresh_diff(cases: DataFrame, refresh: DataFrame) -> DataFrame:

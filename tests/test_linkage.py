@@ -3,9 +3,12 @@
 from pyspark.sql import functions as F
 
 from casewatch.dataset import Dataset
+from casewatch.operators import linkage
 from casewatch.operators.linkage import link_versions
+from casewatch.workspace import materialize
 from tests.builders import SUBURB, case, cases_frame
 from tests.comparing import rows_of
+from tests.measuring import shuffled_bytes
 
 
 def patient(name: str, **fields) -> dict:
@@ -71,3 +74,11 @@ def test_known_corrections_of_sample_cases_are_recovered(spark, sample_data):
     n_linked, n_wrong = links.agg(F.count("*"), F.count_if(F.col("changed_columns").contains("sem_pri"))).first()
     assert n_linked >= 0.98 * len(old)
     assert n_wrong <= 0.002 * n_linked
+
+
+def test_records_take_little_memory_while_the_downloads_are_compared(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(linkage, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    old, new = (cases_frame(spark, [patient(str(number), febre=answer) for number in range(100)]) for answer in "12")
+    assert rows_of(link_versions(old, new), "link_kind", "changed_columns") == [("revised", "febre")] * 100
+    assert 0 < shuffled_bytes(steps[0]) < 200 * 250
