@@ -13,6 +13,7 @@ from casewatch.plans.refresh import CaseStore, CurveStore, ExtractStore, refresh
 from casewatch.queries import refreshes
 from tests.builders import FAR_CITY, case, cases_frame, files_in, read_published
 from tests.comparing import rows_of
+from tests.measuring import shuffled_bytes
 
 OLD_FILE, NEW_FILE = "CHIKBR24.csv", "CHIKBR26.csv"
 
@@ -101,3 +102,22 @@ def test_a_download_of_any_number_of_files_is_compared_with_just_those(spark, n_
     old = [case(src_file=f"CHIKBR{number}.csv") for number in range(n_files + 1)]
     changes = refresh_diff(cases_frame(spark, old), cases_frame(spark, old[1:] * 2))
     assert rows_of(changes, "n_old", "n_new") == [(1, 2)] * n_files
+
+
+def test_the_change_feed_counts_records_in_little_memory(spark):
+    old = [case(nu_idade_n=str(4000 + age)) for age in range(100)]
+    changes = refresh_diff(cases_frame(spark, old), cases_frame(spark, [*old[1:], case()]))
+    assert rows_of(changes, "nu_idade_n", "n_old", "n_new") == [("4000", 1, 0), (None, 0, 1)]
+    assert 0 < shuffled_bytes(changes) < 200 * 250
+
+
+def test_text_that_moves_to_the_next_field_is_a_change(spark):
+    # Made up for the test: answers that hold a unit separator.
+    old = [case(febre="1\x1f", mialgia="2"), case(febre="1"), case(febre="\x1f", mialgia="NA")]
+    new = [case(febre="1", mialgia="\x1f2"), case(mialgia="1"), case(febre="\x1f", mialgia="")]
+    assert rows_of(refresh_diff(cases_frame(spark, old), cases_frame(spark, new)), "febre", "mialgia", "n_new") == [
+        ("1", "\x1f2", 1),
+        ("1", None, 0),
+        ("1\x1f", "2", 0),
+        (None, "1", 1),
+    ]
