@@ -1,5 +1,6 @@
 """What changed between two downloads. Case files have no key, so a new download replaces its file whole."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,10 @@ from casewatch.operators.timeline import with_dates
 from casewatch.workspace import broadcast_if_small, materialize
 
 MAX_NAMES_IN_FILTER = 100
+# A task that counts records gets about this many rows, whatever the size of the downloads.
+ROWS_PER_TASK = 500_000
+# Rows are tallied in this many slots, by their hash, to find records with too many copies for one task.
+N_SLOTS = 4096
 
 
 def files_of(download: DataFrame) -> DataFrame:
@@ -34,14 +39,27 @@ def superseded(rows: DataFrame, files: DataFrame) -> DataFrame:
 def occurrences(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Each distinct `key` and `record` of these columns, with how often each side holds it: n_old and n_new.
 
-    A task holds every distinct record that it reads while it counts them, so they are counted packed.
+    A task holds every distinct record that it counts, and nearly all are distinct. So they are packed and dealt out
+    to enough tasks first, and only then counted. Both sides are read once beforehand to tally their rows. Those of
+    a crowded slot are merged where they are read, so that the copies of one record never flood a task.
     """
-    old, new = (pack_record(side.select(key, as_record(columns))) for side in (old, new))
+    slot = F.pmod(F.xxhash64(key, *columns), N_SLOTS).alias("slot")
+    old, new = (pack_record(side.select(key, slot, as_record(columns))) for side in (old, new))
     sides = old.selectExpr("*", "1 AS n_old", "0 AS n_new").union(new.selectExpr("*", "0", "1"))
-    counted = sides.groupBy(key, *PACKED_RECORD).agg(*totals("n_old", "n_new"))
+    tally = dict(sides.groupBy("slot").count().collect())
+    n_rows = sum(tally.values())
+    if crowded := [number for number, size in tally.items() if size > n_rows / N_SLOTS + ROWS_PER_TASK]:
+        is_crowded = F.col("slot").isin(crowded)
+        sides = _count_copies(sides.where(is_crowded), key).unionByName(sides.where(~is_crowded).drop("slot"))
+    n_tasks = max(sides.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    counted = _count_copies(sides.drop("slot").repartition(n_tasks, key, *PACKED_RECORD), key)
     return unpack_record(counted).select(key, "record", "n_old", "n_new")
 
 
+def _count_copies(sides: DataFrame, key: str) -> DataFrame:
+    return sides.groupBy(key, *PACKED_RECORD).agg(*totals("n_old", "n_new"))
+
+
 def refresh_diff(cases: DataFrame, refresh: DataFrame) -> DataFrame:
     """The change feed: the records that the new download holds more or less often than the old one."""
     return (

@@ -5,15 +5,27 @@ from pyspark.sql import DataFrame
 
 def shuffled_bytes(rows: DataFrame) -> int:
     """Compute the rows, and return the size in memory of all that passed through a shuffle."""
+    return sum(step.metrics().apply("dataSize").value() for step in _executed(rows, "Exchange"))
+
+
+def groups_per_task(rows: DataFrame) -> float:
+    """Compute the rows, and return the mean number of groups that a task held in the fullest aggregation."""
+    return max(
+        step.metrics().apply("numOutputRows").value() / step.execute().getNumPartitions()
+        for step in _executed(rows, "HashAggregate")
+    )
+
+
+def _executed(rows: DataFrame, name: str) -> list:
     rows.collect()
-    return _shuffled_below(rows._jdf.queryExecution().executedPlan())
+    return [step for step in _steps_below(rows._jdf.queryExecution().executedPlan()) if step.nodeName() == name]
 
 
-def _shuffled_below(step) -> int:
+def _steps_below(step) -> list:
     name = step.nodeName()
     if name == "AdaptiveSparkPlan":
-        return _shuffled_below(step.executedPlan())
+        return _steps_below(step.executedPlan())
     if name.endswith("QueryStage"):
-        return _shuffled_below(step.plan())
-    own, children = step.metrics().apply("dataSize").value() if name == "Exchange" else 0, step.children()
-    return own + sum(_shuffled_below(children.apply(at)) for at in range(children.size()))
+        return _steps_below(step.plan())
+    children = step.children()
+    return [step, *(below for at in range(children.size()) for below in _steps_below(children.apply(at)))]

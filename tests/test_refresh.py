@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from casewatch.dataset import Dataset
 from casewatch.errors import EmptyExtractError, NoMatureCasesError
+from casewatch.operators import revisions
 from casewatch.operators.revisions import MAX_NAMES_IN_FILTER, refresh_diff
 from casewatch.plans.publish import CURVE_FOLDER, EXTRACT_FOLDER, publish_extract
 from casewatch.plans.refresh import CaseStore, CurveStore, ExtractStore, refresh_outputs
 from casewatch.queries import refreshes
 from tests.builders import FAR_CITY, case, cases_frame, files_in, read_published
 from tests.comparing import rows_of
-from tests.measuring import shuffled_bytes
+from tests.measuring import groups_per_task, shuffled_bytes
 
 OLD_FILE, NEW_FILE = "CHIKBR24.csv", "CHIKBR26.csv"
 
@@ -111,6 +112,25 @@ def test_the_change_feed_counts_records_in_little_memory(spark):
     assert 0 < shuffled_bytes(changes) < 200 * 250
 
 
+@pytest.mark.parametrize("n_cases", [1000, 4000])
+def test_a_task_holds_no_more_records_as_the_downloads_grow(spark, monkeypatch, n_cases):
+    monkeypatch.setattr(revisions, "ROWS_PER_TASK", 200)
+    cases = [case(nu_idade_n=str(number)) for number in range(n_cases + 1)]
+    changes = refresh_diff(*(cases_frame(spark, side).coalesce(1) for side in (cases[:-1], cases[1:])))
+    assert rows_of(changes, "nu_idade_n", "n_old", "n_new") == [("0", 1, 0), (str(n_cases), 0, 1)]
+    assert 0 < groups_per_task(changes) <= 200
+
+
+def test_a_crowd_of_copies_is_counted_exactly_without_being_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "ROWS_PER_TASK", 200)
+    steady = [case(febre="1")] * 1000 + [case(febre="2")]
+    old = [case()] * 1000 + [case(febre="NA"), case(febre="9"), *steady]
+    new = [case(febre="")] * 2000 + [case(), *steady]
+    changes = refresh_diff(*(cases_frame(spark, side).coalesce(2) for side in (old, new)))
+    assert rows_of(changes, "febre", "n_old", "n_new") == [("9", 1, 0), (None, 1001, 2001)]
+    assert 0 < shuffled_bytes(changes) < 20 * 250
+
+
 def test_text_that_moves_to_the_next_field_is_a_change(spark):
     # Made up for the test: answers that hold a unit separator.
     old = [case(febre="1\x1f", mialgia="2"), case(febre="1"), case(febre="\x1f", mialgia="NA")]
